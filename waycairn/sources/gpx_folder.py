@@ -1,0 +1,17 @@
+"""A folder of uploaded GPX files as a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waycairn.sources.files import qualified
+
+
+def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``gpx_path`` relative to the folder and ``gpx_xml`` of every ``.gpx`` file below it."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[gG][pP][xX]")
+    return files.select(
+        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("gpx_path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("gpx_xml"),
+    )
