@@ -1,0 +1,202 @@
+"""The command line: run a job against a warehouse, or a ready-made query."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from waycairn.operators import extracts, seeds
+from waycairn.operators.dossiers import Lookups
+from waycairn.plans import audit, graph, intake, places, planning, review, vectors
+from waycairn.queries.catalog import all_queries
+from waycairn.queries.places import latest_run
+from waycairn.session import build_session
+from waycairn.sources.audit_jsonl import write_audit_jsonl
+from waycairn.sources.gpx_folder import read_gpx_folder
+from waycairn.sources.open_data import LiveServices
+from waycairn.sources.raw import RawTables
+from waycairn.sources.scratch import staging_scope
+from waycairn.sources.warehouse import Warehouse
+from waycairn.streaming import audit as audit_streams
+from waycairn.streaming import events as event_streams
+from waycairn.streaming import places as place_streams
+
+
+@dataclass(frozen=True)
+class Jobs:
+    """Every public method is a command. What it returns is printed, or awaited if it is a stream."""
+
+    raw: RawTables
+    warehouse: Warehouse
+    options: argparse.Namespace
+
+    def bootstrap(self) -> list[str]:
+        """Create the core tables if they are absent."""
+        places.bootstrap(self.warehouse)
+        return self.warehouse.table_names()
+
+    def full_load(self) -> str:
+        """Ingest the listed places, and rebuild silver, gold and vectors."""
+        count = self._pipeline().full_load(self._listed(), *self._answers(extracts.FIRST_LOAD))
+        return f"{count} gold places"
+
+    def refresh(self) -> places.RefreshSummary:
+        """Refresh the listed and recently demanded places."""
+        return self._pipeline().refresh(self._listed(), *self._answers(extracts.REFRESH))
+
+    def backfill(self) -> None:
+        """Load all captured runs into bronze, silver and gold."""
+        self._pipeline().backfill(self.raw.read("place_responses"))
+
+    def merge_graph(self) -> None:
+        """Merge the stored bronze and silver into the place graph."""
+        pipeline = self._pipeline()
+        graph.merge_facts(self.warehouse, pipeline.bronze.read(), pipeline.silver.read())
+
+    def upsert_vectors(self) -> None:
+        """Merge the upsert calls into the vector collection."""
+        vectors.apply_upserts(self.warehouse, self.raw.read("vector_calls"))
+
+    def compact_vectors(self) -> None:
+        """Keep only each place's newest vector."""
+        vectors.compact(self.warehouse)
+
+    def import_tracks(self) -> str:
+        """Import GPX files from the raw table, or from --folder."""
+        folder = self.options.folder
+        files = read_gpx_folder(self.raw.spark, folder) if folder else self.raw.read("gpx_files")
+        return f"{intake.import_tracks(self.warehouse, files).where('NOT readable').count()} unreadable files"
+
+    def accept_forms(self) -> str:
+        """Turn forms into requests, using the imported tracks."""
+        forms, lookups = self.raw.read("intake_forms"), self._lookups()
+        accepted = intake.accept_forms(self.warehouse, forms, lookups.geo_features, lookups.track_summaries)
+        return f"{accepted.count()} accepted requests"
+
+    def plan(self) -> str:
+        """Plan the raw and the accepted requests that have no dossier yet."""
+        requests = self.raw.read("plan_requests").unionByName(self.warehouse.table(intake.REQUESTS).read())
+        waiting = requests.join(self.warehouse.table(planning.DOSSIERS).read(), "plan_id", "left_anti")
+        stored = planning.plan_requests(self.warehouse, waiting, self._lookups(), self.raw.read("phrases"))
+        return f"{stored.count()} dossiers"
+
+    def apply_decisions(self) -> None:
+        """Apply the decisions among the stage events to the stored dossiers."""
+        dossiers = self.warehouse.table(planning.DOSSIERS).read()
+        review.apply_decisions(self.warehouse, dossiers, self.raw.read("stage_events"))
+
+    def write_reports(self) -> None:
+        """Write the queued reports of the plans that are still approved."""
+        review.write_reports(self.warehouse, review.awaiting_report(self.warehouse))
+
+    def seal_audit(self) -> str:
+        """Take over the raw audit log, and seal its pending events and the outbox."""
+        trail, log = audit.AuditTrail(self.warehouse), self.raw.read("audit_log")
+        trail.adopt(log)
+        return f"{trail.seal(log) + trail.seal()} events sealed"
+
+    def export_audit(self) -> None:
+        """Export the sealed audit trail as JSON lines to the new --folder."""
+        write_audit_jsonl(audit.AuditTrail(self.warehouse).table.read(), self._required("folder"))
+
+    def stream_gold(self) -> StreamingQuery:
+        """Merge raw answers into gold as they land."""
+        return self._follow(place_streams.merge_into_gold, "place_responses")
+
+    def stream_progress(self) -> StreamingQuery:
+        """Plan requests as they arrive, and publish their stage events."""
+        return self._follow(partial(event_streams.publish_progress, lookups=self._lookups()), "plan_requests")
+
+    def stream_deliveries(self) -> StreamingQuery:
+        """Deliver stage events to the agents that subscribe to them."""
+        return self._follow(event_streams.route_to_agents, "stage_events")
+
+    def stream_readiness(self) -> StreamingQuery:
+        """Track which plans are ready for their next step."""
+        return self._follow(event_streams.track_readiness, "stage_events")
+
+    def stream_health(self) -> StreamingQuery:
+        """Count stage events by the hour."""
+        return self._follow(event_streams.monitor_stages, "stage_events")
+
+    def stream_status(self) -> StreamingQuery:
+        """Follow each plan's status in the audit log."""
+        return self._follow(audit_streams.track_status, "audit_log")
+
+    def stream_seal(self) -> StreamingQuery:
+        """Seal pending audit events as they arrive."""
+        return self._follow(audit_streams.seal_arrivals, "audit_log")
+
+    def _pipeline(self) -> places.PlacePipeline:
+        return places.PlacePipeline(self.warehouse)
+
+    def _listed(self) -> DataFrame:
+        return seeds.listed_places(self.raw.read("geo_features"))
+
+    def _lookups(self) -> Lookups:
+        tables = map(self.raw.read, ("service_replies", "weather_days", "geo_features", "sightings"))
+        return Lookups(self.warehouse.table(intake.TRACK_SUMMARIES).read(), *tables)
+
+    def _answers(self, extent: extracts.Extent) -> tuple[places.Answerer, str]:
+        """Where the calls of a run are answered from, and the run's time."""
+        if self.options.answers == "captured":
+            run_ts = self.options.run_ts or latest_run(self.raw)
+            return places.captured(self.raw.read("place_responses"), run_ts), run_ts
+        run_ts = self.options.run_ts or datetime.now(UTC).replace(tzinfo=None).isoformat()
+        if self.options.answers == "live":
+            return LiveServices(self._required("user_agent"), extent), run_ts
+        return places.extracted(self.raw.read("geo_features"), self.raw.read("sightings"), extent), run_ts
+
+    def _follow(self, job: Callable[..., StreamingQuery], table: str) -> StreamingQuery:
+        return job(self.warehouse, self.raw.stream(table), every=self.options.every)
+
+    def _required(self, option: str) -> str:
+        if not getattr(self.options, option):
+            raise SystemExit(f"this command needs --{option.replace('_', '-')}")
+        return getattr(self.options, option)
+
+
+def _parser() -> argparse.ArgumentParser:
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="the folder of raw tables")
+    job = argparse.ArgumentParser(add_help=False, parents=[data])
+    job.add_argument("--namespace", required=True, help="the catalog namespace of the warehouse")
+    job.add_argument("--location", help="where its tables are stored (default: the catalog's choice)")
+    job.add_argument("--run-ts", help="the time of a load or refresh, as ISO text in UTC")
+    job.add_argument("--answers", choices=["captured", "extracts", "live"], default="captured")
+    job.add_argument("--user-agent", help="who is asking, for --answers live")
+    job.add_argument("--folder", help="the folder to import from or export to")
+    job.add_argument("--every", help="a stream's interval, such as '1 minute' (default: catch up and stop)")
+
+    parser = argparse.ArgumentParser(prog="waycairn", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, method in vars(Jobs).items():
+        if not name.startswith("_"):
+            commands.add_parser(name.replace("_", "-"), help=method.__doc__, parents=[job]).set_defaults(job=method)
+    query = commands.add_parser("query", help="Run a ready-made query.", parents=[data])
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--out", help="a new folder for the result as Parquet (default: show some rows)")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = _parser().parse_args(arguments)
+    spark = build_session()
+    with staging_scope(spark):
+        if options.command == "query":
+            rows = all_queries()[options.name](spark, options.data)
+            outcome = rows.write.parquet(options.out) if options.out else rows.show()
+        else:
+            warehouse = Warehouse(spark, options.namespace, options.location)
+            outcome = options.job(Jobs(RawTables(spark, options.data), warehouse, options))
+        if isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()
+        elif outcome is not None:
+            print(outcome)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # 2**27 + 1, which splits a double into two halves whose products are exact (Dekker, 1971).
 _SPLITTER = 134217729.0
+# No double has a significant digit beyond this decimal.
+_MAX_DECIMALS = 325
 
 
 def round_exact(value: Column, decimals: int) -> Column:
@@ -34,12 +36,5 @@ def fixed_decimals(value: Column, decimals: int) -> Column:
 def plain_decimal(value: Column) -> Column:
     """The shortest text that identifies the double, with a decimal point and no exponent."""
     text = value.cast("string")
-    sign = F.regexp_extract(text, "^-?", 0)
-    digits = F.regexp_replace(text, r"^-|\.|0?E.*", "")
-    exponent = F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
-    tiny = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    fraction = F.nullif(F.substr(digits, exponent + 2), F.lit(""))
-    huge = F.concat(
-        sign, F.rpad(digits, exponent + 1, "0"), F.lit("."), F.coalesce(fraction, F.lit("0"))
-    )
-    return F.when(exponent < 0, tiny).when(exponent > 0, huge).otherwise(text)
+    spelled_out = F.format_string(f"%.{_MAX_DECIMALS}f", value)
+    return F.when(text.contains("E"), F.regexp_replace(spelled_out, r"(?<=\d)0++$", "")).otherwise(text)

@@ -40,9 +40,9 @@ def parse_date(text: Column) -> Column:
 
 def parse_clock_time(text: Column) -> Column:
     """Seconds since midnight for exactly ``HH:MM`` or ``HH:MM:SS``, else null."""
-    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (1, 4, 7))
-    total = hours * SECONDS_PER_HOUR + minutes * 60 + F.coalesce(seconds, F.lit(0))
-    return F.when(text.rlike(_CLOCK_TIME), total)
+    padded = F.concat(text, F.lit(":00"))
+    hours, minutes, seconds = (F.substring(padded, start, 2).try_cast("int") for start in (1, 4, 7))
+    return F.when(text.rlike(_CLOCK_TIME), hours * SECONDS_PER_HOUR + minutes * 60 + seconds)
 
 
 def clock_text(seconds: Column) -> Column:

@@ -67,11 +67,10 @@ def along_tracks(points: DataFrame, features: DataFrame, touch_km: float = TOUCH
     obstacles = (
         features.where(kind.isin("node", "way"))
         .withColumn("code", F.explode(codes))
-        .select("feature_id", "code", F.inline(positions))
+        .select("feature_id", "code", F.inline(positions).alias("at_lat", "at_lon"))
     )
-    walked = points.select("gpx_path", "position", F.col("lat").alias("at_lat"), F.col("lon").alias("at_lon"))
     return (
-        within_radius(walked, obstacles, touch_km)
+        within_radius(obstacles, points.select("gpx_path", "position", "lat", "lon"), touch_km)
         .groupBy("gpx_path", "code")
         .agg(
             F.count_distinct("feature_id").alias("features"),

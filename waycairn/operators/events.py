@@ -1,7 +1,4 @@
-"""Stage events: progress messages on topics of the form ``<prefix>/plan/<plan_id>/<stage>``.
-
-Except for ``stage_latency``, every operator here takes a stream as well as a batch.
-"""
+"""Stage events: progress messages on topics of the form ``<prefix>/plan/<plan_id>/<stage>``."""
 
 from __future__ import annotations
 
@@ -121,27 +118,30 @@ def readiness(events: DataFrame, required: Mapping[str, Sequence[str]] = REQUIRE
     return plan_events(events).groupBy("plan_id").agg(*columns, missing.alias("missing_stages"))
 
 
-def hourly_health(events: DataFrame) -> DataFrame:
-    """Per hour and stage: ``deliveries``, distinct ``events``, and how many are ``unreadable``.
-
-    There is no watermark, since an event counts however late it comes. To keep the state small, an
-    event is remembered by a digest instead of its text.
-    """
+def tally_events(events: DataFrame) -> DataFrame:
+    """Each distinct event as a ``digest``, with its hour, stage, ``copies`` and whether it is ``readable``."""
     identity = F.to_json(F.struct("topic", "message", F.unix_micros("ts")))
-    classified = with_topic_parts(events).select(
+    return with_topic_parts(events.groupBy("topic", "message", "ts").agg(F.count("*").alias("copies"))).select(
+        F.unhex(F.sha2(identity, 256)).alias("digest"),
         utc_hour_start(F.col("ts")).alias("hour_start"),
         F.coalesce("stage", F.lit(MALFORMED)).alias("stage"),
-        F.unhex(F.sha2(identity, 256)).alias("digest"),
         is_json_object(F.col("message")).alias("readable"),
+        "copies",
     )
-    delivered = classified.select("hour_start", "stage")
-    first_seen = classified.dropDuplicates(["digest"]).drop("digest")
+
+
+def hourly_health(tallies: DataFrame) -> DataFrame:
+    """Per hour and stage: ``deliveries``, distinct ``events``, and how many of those are ``unreadable``.
+
+    ``tallies`` may hold the results of ``tally_events`` for any number of batches.
+    """
     return (
-        union_all([delivered, first_seen])
+        tallies.groupBy("digest", "hour_start", "stage", "readable")
+        .agg(F.sum("copies").alias("copies"))
         .groupBy("hour_start", "stage")
         .agg(
-            F.count_if(F.col("readable").isNull()).alias("deliveries"),
-            F.count("readable").alias("events"),
+            F.sum("copies").alias("deliveries"),
+            F.count("*").alias("events"),
             F.count_if(~F.col("readable")).alias("unreadable"),
         )
     )

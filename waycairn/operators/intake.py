@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waycairn.functions.geo import is_unresolved, point
 from waycairn.functions.payloads import read_json
@@ -11,16 +14,23 @@ from waycairn.functions.text import or_empty, strip
 from waycairn.functions.times import parse_clock_time, parse_date, utc_date
 from waycairn.operators import surroundings
 from waycairn.operators.activities import DEFAULT_ACTIVITY
+from waycairn.operators.completions import Model, with_completion
 from waycairn.operators.relational import first_per_group, look_up, with_computed
 from waycairn.operators.spatial import rank_nearby
 from waycairn.operators.tracks import endpoint
-from waycairn.schemas import ACTIVITIES, INTAKE_FIELDS
+from waycairn.schemas import ACTIVITIES, INTAKE_FIELDS, RAW_SCHEMAS
 from waycairn.sources.scratch import staged
 
 DEFAULT_TIMES = {"start_time": "09:00", "end_time": "14:00"}
 PLACE_FIELDS = ("departure_origin", "activity_start", "activity_end")
 ENDS = ("start", "end")
 
+EXTRACTION_INSTRUCTION = (
+    f"Read this description of an outing. Return one JSON object with the string members {', '.join(INTAKE_FIELDS)}, "
+    f"and nothing else. The activity is one of {', '.join(ACTIVITIES)}. Dates look like 2024-01-31 and times "
+    "like 14:30. Leave a member empty rather than guess."
+)
+
 _OPENING_FENCE = r"\A(```json)?(```)?"
 _CLOSING_FENCE = r"```\z"
 
@@ -29,6 +39,17 @@ def _is_typed_form() -> Column:
     return F.col("intake_mode") == "template"
 
 
+def forms_from_descriptions(descriptions: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Have a model read each free-text ``description``, and return conversational forms.
+
+    The input also has a form's ``form_id``, ``submitted_at``, ``lang`` and ``gpx_path``. Where every
+    model fails the reply is null, and the form later gets the defaults.
+    """
+    read = with_completion(descriptions, F.lit(EXTRACTION_INSTRUCTION), or_empty(F.col("description")), models)
+    forms = read.withColumns({"intake_mode": F.lit("conversational"), "form": F.lit(None)})
+    return forms.to(StructType.fromDDL(RAW_SCHEMAS["intake_forms"]))
+
+
 def fields_in_reply(reply: Column) -> Column:
     """The fields in a model's reply, or null unless it is one JSON object, fenced or not."""
     unfenced = F.regexp_replace(F.regexp_replace(strip(reply), _OPENING_FENCE, ""), _CLOSING_FENCE, "")

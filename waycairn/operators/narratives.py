@@ -1,15 +1,23 @@
-"""What a language model is told when it writes about a plan's place."""
+"""Having a language model write about a plan's place, from the gathered facts only."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.functions.text import mapped, non_empty
+from waycairn.functions.text import mapped, non_empty, or_empty
+from waycairn.operators.completions import Model, with_completion
 from waycairn.operators.phrases import FALLBACK_LANGUAGE, LANGUAGES
 
 LISTED_NAMES = 6
 
+INSTRUCTION = (
+    "Describe this place to someone who is about to visit it, in two short paragraphs that cover its "
+    "past, its scenery and its wildlife. State nothing that the given facts do not state."
+)
+
 
 def grounding_text(facts: Column, start_label: Column) -> Column:
     """The labelled facts that a narrative may use. If no lookup was made, it just names the start."""
@@ -39,3 +47,15 @@ def with_grounding(plans: DataFrame) -> DataFrame:
     """Add ``grounding`` and ``hint_language`` to requests that have their ``place_facts``."""
     grounding = grounding_text(F.col("place_facts"), F.col("activity_start.label"))
     return plans.withColumns({"grounding": grounding, "hint_language": hint_language(F.col("lang"))})
+
+
+def narrated(dossiers: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """The dossiers that have facts but no narrative yet, each with one; ``''`` if every model failed.
+
+    Plans with the same start and language share a prompt, so a popular place is written about once.
+    """
+    facts = grounding_text(F.col("place_facts"), F.col("inputs.activity_start.label"))
+    in_language = F.concat(F.lit("Use no language but "), hint_language(F.col("lang")), F.lit("."))
+    waiting = dossiers.where((F.col("narrative") == "") & (facts != ""))
+    written = with_completion(waiting, F.concat_ws(" ", F.lit(INSTRUCTION), in_language), facts, models)
+    return written.withColumn("narrative", or_empty(F.col("reply"))).select(*dossiers.columns)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waycairn.sources.files import input_file_count
+
 
 def look_up(rows: DataFrame, entries: DataFrame, on: Mapping[str, Column]) -> DataFrame:
     """Left-join ``entries`` to ``rows``; ``on`` gives the rows' value for each key column.
@@ -58,11 +60,19 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that come from fewer files than there are cores, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+    if rows.isStreaming or not 0 < input_file_count(rows) < cores:
         return rows
     return rows.repartition(cores)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, ahead of work that is far larger than their bytes.
+
+    Adaptive execution would merge such small partitions, but leaves an explicit number alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -14,6 +14,7 @@ from waycairn.functions.text import mapped, non_empty
 from waycairn.functions.times import clock_text
 from waycairn.operators.relational import numbered_items
 
+LAST_SECTION = "advisory"
 ADVISORY = (
     "Treat this report as a guide, not a promise of safety. Check the weather and access again "
     "shortly before you go, and decide for yourself on the day."
@@ -91,6 +92,6 @@ def report_lines(dossiers: DataFrame) -> DataFrame:
         F.transform("access_notes", restriction),
         F.transform(present(non_empty(F.col("narrative"))), plain("narrative")),
         F.transform("place_facts.citations", plain("sources")),
-        F.array(_line("advisory", F.lit(""), "%s%s", F.lit(ADVISORY))),
+        F.array(_line(LAST_SECTION, F.lit(""), "%s%s", F.lit(ADVISORY))),
     )
     return numbered_items(dossiers, ["plan_id"], lines).withColumnRenamed("ord", "line_no")

@@ -1,6 +1,8 @@
 """Spatial search as equi-joins on grid cells, exact at the poles and across the antimeridian."""
 
-from waycairn.operators.spatial.nearest import Layer, as_lists, rank_nearby
+from waycairn.operators.spatial.grid import Crowding
+from waycairn.operators.spatial.layers import Layer
+from waycairn.operators.spatial.nearest import as_lists, rank_nearby
 from waycairn.operators.spatial.radius import summarize_nearby, within_radius
 
-__all__ = ["Layer", "as_lists", "rank_nearby", "summarize_nearby", "within_radius"]
+__all__ = ["Crowding", "Layer", "as_lists", "rank_nearby", "summarize_nearby", "within_radius"]

@@ -10,50 +10,63 @@ A *candidate* is a row (``lat``, ``lon``) in its own cell.
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.functions.geo import EARTH_RADIUS_KM, haversine_km, millimetres
-from waycairn.sources.scratch import staged_with_count
+from waycairn.operators import tiles
+from waycairn.operators.relational import spread_by
+from waycairn.sources.scratch import staged, staged_with, staged_with_count
 
 POINT_KEY = ("at_lat", "at_lon")
 AXES = ("x", "y", "z")
 
 # Added to every coarse test, so that rounding never discards what the exact test would keep.
 SLACK_KM = 2e-6
-# A cell is crowded when it has more than this many probes and more than this many candidates.
-# Joining all other cells gives at most this many pairs per input row.
-CROWD = 256
-# A crowded cell is cut into this many parts along each axis.
+# A crowded cell is cut into this many parts along each axis, until its parts are small enough.
 SPLIT = 8
 # After this many cuts a cell is about a millimetre wide.
 MAX_DEPTH = 8
 
 
+class Crowding(NamedTuple):
+    """When a cell is crowded, and how finely it is then divided. Results do not depend on this.
+
+    A cell is crowded if its probes and its candidates both number more than ``side`` and make more
+    than ``pairs`` pairs. All other cells together give a bounded number of pairs per input row.
+    """
+
+    side: int = 64
+    pairs: int = 4_000_000
+    part_rows: int = 256
+    tile_rows: int = 1024
+
+
 def with_position(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Add ``x``, ``y`` and ``z`` for ``lat`` and ``lon``, dropping rows that lack either."""
     lat, lon = F.radians(f"{prefix}lat"), F.radians(f"{prefix}lon")
     unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     located = F.col(f"{prefix}lat").isNotNull() & F.col(f"{prefix}lon").isNotNull()
-    return rows.where(located).withColumns(
-        {prefix + axis: value * EARTH_RADIUS_KM for axis, value in zip(AXES, unit)}
-    )
+    return rows.where(located).withColumns({prefix + axis: value * EARTH_RADIUS_KM for axis, value in zip(AXES, unit)})
 
 
 def own_cell(radius_km: Column, scope: Column, depth: int = 0) -> Column:
     """A candidate's cell after ``depth`` cuts. Cells with different ``scope`` never match."""
     width = _width(radius_km) / float(SPLIT**depth)
-    return F.xxhash64(scope, *(F.floor(F.col(axis) / width) for axis in AXES))
+    return F.xxhash64(scope, F.lit(depth), *(F.floor(F.col(axis) / width) for axis in AXES))
 
 
-def probed_cells(radius_km: Column, scope: Column) -> Column:
-    """A generator of the eight uncut cells that hold everything in range of a search point."""
+def with_probed_cells(points: DataFrame, radius_km: Column, scope: Column) -> DataFrame:
+    """Repeat each positioned search point for the eight uncut cells that hold all in its range."""
     width = _width(radius_km)
-    lows = [F.floor(F.col(f"at_{axis}") / width - 0.5) for axis in AXES]
-    corners = product(*((low, low + 1) for low in lows))
-    return F.explode(F.array(*(F.xxhash64(scope, *corner) for corner in corners)))
+    indexes = (F.floor(F.col(f"at_{axis}") / width - 0.5) + F.getbit("corner", F.lit(bit)) for bit, axis in enumerate(AXES))
+    return (
+        points.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .select(*points.columns, F.xxhash64(scope, F.lit(0), *indexes).alias("cell"))
+    )
 
 
 def _width(radius_km: Column) -> Column:
@@ -65,41 +78,31 @@ def chord_within(reach_km: Column) -> Column:
     return _length([F.col(axis) - F.col(f"at_{axis}") for axis in AXES]) <= reach_km + SLACK_KM
 
 
+def exactly_within(radius_km: Column) -> Column:
+    """The deciding test of a pair. Only pairs near the rim need the costly exact distance."""
+    safe_chord = F.sin(radius_km / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM) - 2 * SLACK_KM
+    return chord_within(safe_chord) | (millimetres(pair_distance_km()) <= millimetres(radius_km))
+
+
 def pair_distance_km() -> Column:
     """The exact distance between a pair's search point and its candidate."""
     return haversine_km(F.col("at_lat"), F.col("at_lon"), F.col("lat"), F.col("lon"))
 
 
-def distance_within(radius_km: Column) -> Column:
-    """The exact test of a pair that has its ``distance_km``."""
-    return millimetres(F.col("distance_km")) <= millimetres(radius_km)
-
-
-def bounding_box() -> list[Column]:
-    """Aggregates for the box around a cell's candidates."""
-    return [
-        bound(axis).alias(f"{name}_{axis}")
-        for axis in AXES
-        for name, bound in (("min", F.min), ("max", F.max))
-    ]
-
-
 def least_distance_km() -> Column:
-    """Nothing in the row's bounding box is nearer to its search point than this."""
-    return _length([F.greatest(below, above, F.lit(0.0)) for below, above in _box_offsets()])
+    """Nothing in the visited cell is nearer to the search point than this."""
+    return _length([F.greatest(below, above, F.lit(0.0)) for below, above in _box_offsets()]) - SLACK_KM
 
 
 def greatest_distance_km() -> Column:
-    """Nothing in the row's bounding box is farther from its search point than this."""
+    """Nothing in the visited cell is farther from the search point than this."""
     chord = _length([F.least(below, above) for below, above in _box_offsets()])
-    return F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+    # An upper bound of the arc over that chord, which spares an arcsine.
+    return chord * (1 + (chord / (2 * EARTH_RADIUS_KM)) ** 2) + SLACK_KM
 
 
 def _box_offsets() -> list[tuple[Column, Column]]:
-    return [
-        (F.col(f"min_{axis}") - F.col(f"at_{axis}"), F.col(f"at_{axis}") - F.col(f"max_{axis}"))
-        for axis in AXES
-    ]
+    return [(F.col(f"min_{axis}") - F.col(f"at_{axis}"), F.col(f"at_{axis}") - F.col(f"max_{axis}")) for axis in AXES]
 
 
 def _length(offsets: list[Column]) -> Column:
@@ -107,18 +110,19 @@ def _length(offsets: list[Column]) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
-def crowded_cells(probes: DataFrame, candidates: DataFrame, crowd: int) -> DataFrame | None:
-    """The crowded cells with their ``probes`` and ``candidates`` counts, or None if there are none.
+def crowded_cells(probes: DataFrame, candidates: DataFrame, crowding: Crowding) -> DataFrame | None:
+    """The crowded cells, or None if there are none.
 
     Probes are counted first. They are the smaller side, and often settle the question alone.
     """
 
     def busy(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.count("*").alias(name)).where(F.col(name) > crowd)
+        return rows.groupBy("cell").agg(F.count("*").cast("double").alias(name)).where(F.col(name) > crowding.side)
 
     if busy(probes, "probes").isEmpty():
         return None
-    cells, count = staged_with_count(busy(probes, "probes").join(busy(candidates, "candidates"), "cell"))
+    both = busy(probes, "probes").join(busy(candidates, "candidates"), "cell")
+    cells, count = staged_with_count(both.where(F.col("probes") * F.col("candidates") > crowding.pairs).select("cell"))
     return cells if count else None
 
 
@@ -130,3 +134,56 @@ def inside(rows: DataFrame, cells: DataFrame) -> DataFrame:
 def outside(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """The rows whose cell is none of ``cells``."""
     return rows.join(cells, "cell", "left_anti")
+
+
+class Cut(NamedTuple):
+    """The parts into which the crowded cells of one depth are cut.
+
+    ``cells`` has each part's ``parent``, bounding box and ``size``, and whether it ``is_cut`` again.
+    ``members`` are their candidates.
+    """
+
+    cells: DataFrame
+    members: DataFrame
+
+
+def cuts(
+    candidates: DataFrame, cell_at: Callable[[int], Column], part_rows: int, summaries: Sequence[Column] = ()
+) -> Iterator[Cut]:
+    """Cut the cells of ``candidates`` level by level, until no part holds more than ``part_rows``."""
+    bounds = [pick(axis).alias(f"{pick.__name__}_{axis}") for axis in (*AXES, "lat", "lon") for pick in (F.min, F.max)]
+    divisible = (F.col("min_lat") < F.col("max_lat")) | (F.col("min_lon") < F.col("max_lon"))
+    members = candidates
+    for depth in range(1, MAX_DEPTH + 1):
+        members = members.withColumns({"parent": F.col("cell"), "cell": cell_at(depth)})
+        cells, found = staged_with(
+            members.groupBy("cell", "parent")
+            .agg(F.count("*").alias("size"), *bounds, *summaries)
+            .withColumn("is_cut", (F.col("size") > part_rows) & divisible & F.lit(depth < MAX_DEPTH)),
+            to_cut=F.count_if("is_cut"),
+        )
+        yield Cut(cells, members.drop("parent"))
+        if not found["to_cut"]:
+            return
+        members = inside(candidates.withColumn("cell", cell_at(depth)), cells.where("is_cut"))
+
+
+def visit(probes: DataFrame, cells: DataFrame) -> DataFrame:
+    """Pair each probe of a cut cell with the parts of that cell."""
+    return probes.withColumnRenamed("cell", "parent").join(cells, "parent").drop("parent")
+
+
+def join_in_tiles(probes: DataFrame, candidates: DataFrame, tile_rows: int) -> DataFrame:
+    """Join on ``cell``, spreading a cell with many probes or candidates over many tasks.
+
+    Such a cell is small in bytes but large in pairs, which adaptive execution does not notice.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(tiles.block_count(F.count("*"), tile_rows).alias(name))
+
+    layout = staged(blocks(probes, "left_blocks").join(blocks(candidates, "right_blocks"), "cell"))
+    left = tiles.left_tiles(probes.join(layout, "cell"), F.struct(*probes.columns))
+    right = tiles.right_tiles(candidates.join(layout, "cell"), F.struct(*candidates.columns))
+    tile = ["cell", *tiles.TILE]
+    return spread_by(left, *tile).join(spread_by(right, *tile), tile)

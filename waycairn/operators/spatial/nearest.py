@@ -1,91 +1,49 @@
-"""The best few items around each point, for several kinds of item in one join.
-
-Around a popular place both the search points and the items grow with the data, and pairing them all
-would be quadratic. Such cells are cut into smaller ones. Each small cell puts forward one real item
-as a witness. Once a point has enough witnesses in range, the worst of them bounds its answer, and
-every cell that cannot beat that bound is skipped unread. The result stays exact.
-"""
+"""The best few items around each point, for several kinds of item in one join."""
 
 from __future__ import annotations
 
-import math
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.functions.arrays import or_no_items
-from waycairn.functions.geo import EARTH_RADIUS_KM, millimetres
+from waycairn.functions.geo import millimetres
 from waycairn.operators.relational import top_per_group, union_all
-from waycairn.operators.spatial import grid
-from waycairn.operators.spatial.grid import POINT_KEY
-from waycairn.sources.scratch import staged
-
-_SEARCH_KEY = [*POINT_KEY, "layer"]
-
-
-@dataclass(frozen=True, eq=False)
-class Layer:
-    """One kind of item to look for.
-
-    Attributes:
-        name: Names the layer in the result.
-        where: Selects the layer's rows.
-        fields: What is returned for an item. Rows equal in these are one item, and they break ties
-            in the order given.
-        keep: How many items are kept per point.
-        radius_km: How far an item may be.
-        box_deg: Instead of a radius, how far each coordinate may differ. Boxes do not wrap.
-        priority: A non-null number that ranks items, least first, instead of their distance.
-        outline: Further vertices of a row. An item is as near as its nearest position.
-        scattered: Whether several rows may give one item different positions.
-    """
-
-    name: str
-    where: Column
-    fields: Mapping[str, Column]
-    keep: int
-    radius_km: float | None = None
-    box_deg: float | None = None
-    priority: Column | None = None
-    outline: Column | None = None
-    scattered: bool = False
-
-    def __post_init__(self) -> None:
-        if (self.radius_km is None) == (self.box_deg is None):
-            raise ValueError("a layer needs either radius_km or box_deg")
-
-    @property
-    def reach_km(self) -> float:
-        """The radius, or that of a circle around the box."""
-        if self.box_deg is None:
-            return float(self.radius_km)
-        return math.radians(self.box_deg) * EARTH_RADIUS_KM * math.sqrt(2)
+from waycairn.operators.spatial import crowds, grid
+from waycairn.operators.spatial.grid import POINT_KEY, Crowding
+from waycairn.operators.spatial.layers import SEARCH_KEY, Layer, LayerSet
 
 
 def rank_nearby(
-    points: DataFrame, rows: DataFrame, layers: Sequence[Layer], crowd: int = grid.CROWD
+    points: DataFrame, rows: DataFrame, wanted: Sequence[Layer], crowding: Crowding = Crowding()
 ) -> DataFrame:
-    """The kept items of every layer for each distinct point (``at_lat``, ``at_lon``).
+    """The kept items of every wanted layer for each distinct point (``at_lat``, ``at_lon``).
 
-    ``rows`` needs ``lat`` and ``lon`` and is read once for all layers. The result has the point,
-    ``layer``, ``ord`` from 1, ``distance_km`` and the layers' fields.
+    ``rows`` need ``lat`` and ``lon``. The result has the point, ``layer``, ``ord`` from 1,
+    ``distance_km`` and the layers' fields. Ordinary cells are simply joined; crowded ones are
+    searched by branch and bound.
     """
-    search = _Search(layers)
-    probes, candidates = search.probes(points), search.candidates(rows)
-    pairs = []
-    for depth in range(1, grid.MAX_DEPTH + 1):
-        crowded = grid.crowded_cells(probes, candidates, crowd)
-        if crowded is None:
-            break
-        pairs.append(search.pairs(grid.outside(probes, crowded), grid.outside(candidates, crowded)))
-        probes, candidates = search.cut(grid.inside(probes, crowded), grid.inside(candidates, crowded), depth)
-    pairs.append(search.pairs(probes, candidates))
-    return search.best(union_all(pairs), search.scattered).select(
-        *POINT_KEY, search.per_layer(lambda layer: layer.name).alias("layer"), "ord", "distance_km", *search.fields
+    layers = LayerSet(wanted)
+    probes, candidates = layers.probes(points), layers.candidates(rows)
+    crowded = grid.crowded_cells(probes, candidates, crowding)
+    parts = []
+    if crowded is not None:
+        crowd = grid.inside(probes, crowded), grid.inside(candidates, crowded)
+        parts.append(crowds.promising_pairs(layers, *crowd, crowding))
+        probes, candidates = grid.outside(probes, crowded), grid.outside(candidates, crowded)
+    parts.append(probes.join(candidates.drop("layer"), "cell").where(grid.chord_within(layers.radius_km)))
+
+    item = [*SEARCH_KEY, "priority", *layers.fields]
+    in_range = layers.box_admits() & grid.exactly_within(layers.radius_km)
+    pairs = union_all(part.where(in_range).select(*item, grid.pair_distance_km().alias("distance_km")) for part in parts)
+    if layers.many_positions:
+        pairs = pairs.groupBy(*item).agg(F.min("distance_km").alias("distance_km"))
+    scored = pairs.withColumn("score", F.coalesce("priority", millimetres(F.col("distance_km"))))
+    return (
+        top_per_group(scored, SEARCH_KEY, ["score", *layers.fields], layers.most_kept)
+        .where(F.col("ord") <= layers.keep)
+        .withColumn("layer", layers.per_layer(lambda layer: layer.name))
+        .select(*SEARCH_KEY, "ord", "distance_km", *layers.fields)
     )
 
 
@@ -101,141 +59,3 @@ def as_lists(points: DataFrame, hits: DataFrame, fields: Mapping[str, Sequence[s
 
     everything = union_all([hits, points.select(*POINT_KEY)])
     return everything.groupBy(*POINT_KEY).agg(*(listed(*entry) for entry in fields.items()))
-
-
-class _Search:
-    """The steps of ``rank_nearby``. Rows carry the position of their layer in ``layer``."""
-
-    def __init__(self, layers: Sequence[Layer]):
-        self.layers = layers
-        self.fields = list(dict.fromkeys(name for layer in layers for name in layer.fields))
-        self.scattered = any(layer.scattered or layer.outline is not None for layer in layers)
-        self.most_kept = max(layer.keep for layer in layers)
-        self.keep = self.per_layer(lambda layer: layer.keep)
-        self.radius_km = self.per_layer(lambda layer: layer.reach_km)
-
-    def per_layer(self, setting: Callable[[Layer], object]) -> Column:
-        """The setting of the row's own layer."""
-        choice = F
-        for position, layer in enumerate(self.layers):
-            choice = choice.when(F.col("layer") == position, setting(layer))
-        return choice
-
-    def probes(self, points: DataFrame) -> DataFrame:
-        """Eight probes per point and layer. ``reach_km`` and ``worst_priority`` bound the answer."""
-        layers = F.explode(F.lit(list(range(len(self.layers)))))
-        return (
-            grid.with_position(points.select(*POINT_KEY), "at_")
-            .withColumn("layer", layers)
-            .withColumns({"reach_km": self.radius_km, "worst_priority": F.lit(math.inf)})
-            .withColumn("cell", grid.probed_cells(F.col("reach_km"), F.col("layer")))
-        )
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """One row per layer, item and position."""
-        memberships = [F.when(layer.where, position) for position, layer in enumerate(self.layers)]
-        members = (
-            rows.where(reduce(operator.or_, (layer.where for layer in self.layers)))
-            .withColumn("layer", F.explode(F.array(*memberships)))
-            .where(F.col("layer").isNotNull())
-        )
-        item = [
-            "layer",
-            self.per_layer(lambda layer: layer.priority).cast("double").alias("priority"),
-            *(self._field(name) for name in self.fields),
-        ]
-        if any(layer.outline is not None for layer in self.layers):
-            outline = or_no_items(self.per_layer(lambda layer: layer.outline))
-            placed = members.select(*item, F.inline(F.concat(F.array(F.struct("lat", "lon")), outline)))
-        else:
-            placed = members.select(*item, "lat", "lon")
-        # Where ``best`` merges an item's positions, it merges the copies of a row as well.
-        placed = placed if self.scattered else placed.distinct()
-        return grid.with_position(placed).withColumn("cell", grid.own_cell(self.radius_km, F.col("layer")))
-
-    def _field(self, name: str) -> Column:
-        return self.per_layer(lambda layer: layer.fields.get(name)).alias(name)
-
-    def pairs(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The pairs that are in range."""
-        return self._in_range(probes.join(candidates.drop("layer"), "cell"))
-
-    def _in_range(self, pairs: DataFrame) -> DataFrame:
-        ranked_by_distance = F.col("priority").isNull()
-        promising = grid.chord_within(F.col("reach_km")) & (
-            ranked_by_distance | (F.col("priority") <= F.col("worst_priority"))
-        )
-        if any(layer.box_deg is not None for layer in self.layers):
-            box = self.per_layer(lambda layer: layer.box_deg)
-            lat, lon = (
-                F.col(axis).between(F.col(f"at_{axis}") - box, F.col(f"at_{axis}") + box)
-                for axis in ("lat", "lon")
-            )
-            promising &= box.isNull() | (lat & lon)
-        return (
-            pairs.where(promising)
-            .select(*_SEARCH_KEY, "priority", *self.fields, grid.pair_distance_km().alias("distance_km"))
-            .where(grid.distance_within(self.radius_km))
-        )
-
-    def best(self, pairs: DataFrame, merge_positions: bool) -> DataFrame:
-        """The kept items per point and layer, numbered in ``ord``."""
-        if merge_positions:
-            pairs = pairs.groupBy(*_SEARCH_KEY, "priority", *self.fields).agg(
-                F.min("distance_km").alias("distance_km")
-            )
-        scored = pairs.withColumn("score", F.coalesce("priority", millimetres(F.col("distance_km"))))
-        ranked = top_per_group(scored, _SEARCH_KEY, ["score", *self.fields], self.most_kept)
-        return ranked.where(F.col("ord") <= self.keep)
-
-    def cut(self, probes: DataFrame, candidates: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-        """Move crowded probes and candidates into smaller cells, dropping hopeless probes."""
-        if depth == 1:
-            candidates = self._thinned(candidates)
-        smaller_cell = grid.own_cell(self.radius_km, F.col("parent"), depth)
-        candidates = staged(candidates.withColumnRenamed("cell", "parent").withColumn("cell", smaller_cell))
-        visits = (
-            probes.withColumnRenamed("cell", "parent")
-            .join(staged(self._witnesses(candidates)), "parent")
-            .where(grid.least_distance_km() <= F.col("reach_km") + grid.SLACK_KM)
-        )
-        return staged(self._still_promising(visits).select(*probes.columns)), candidates.drop("parent")
-
-    def _thinned(self, candidates: DataFrame) -> DataFrame:
-        """Items at the very same spot rank alike from everywhere, so only the first few can win."""
-        distinct = candidates.distinct() if self.scattered else candidates
-        return top_per_group(distinct, ["lat", "lon", "layer"], [self._rank()], self.most_kept).drop("ord")
-
-    def _rank(self) -> Column:
-        return F.struct("priority", *self.fields)
-
-    def _witnesses(self, candidates: DataFrame) -> DataFrame:
-        """Per cell its bounding box and one item: the best by priority, or else an arbitrary one."""
-        choice = F.struct(F.when(F.col("priority").isNotNull(), self._rank()), F.xxhash64("lat", "lon"))
-        witness = F.struct("priority", *self.fields, "lat", "lon", *grid.AXES)
-        return (
-            candidates.groupBy("cell", "parent")
-            .agg(*grid.bounding_box(), F.min_by(witness, choice).alias("witness"))
-            .select("*", "witness.*")
-            .drop("witness")
-        )
-
-    def _still_promising(self, visits: DataFrame) -> DataFrame:
-        """Tighten each search to its last kept witness, and keep the cells that can still match it."""
-        bounds = (
-            self.best(self._in_range(visits), self.scattered)
-            .where(F.col("ord") == self.keep)
-            .select(*_SEARCH_KEY, self._rank().alias("last_rank"), F.col("distance_km").alias("last_km"))
-        )
-        by_distance = F.col("priority").isNull()
-        return (
-            visits.join(staged(bounds), _SEARCH_KEY, "left")
-            .withColumns(
-                {
-                    "reach_km": F.least("reach_km", F.when(by_distance, F.col("last_km"))),
-                    "worst_priority": F.least("worst_priority", "last_rank.priority"),
-                }
-            )
-            .where(grid.least_distance_km() <= F.col("reach_km") + grid.SLACK_KM)
-            .where(by_distance | F.col("last_rank").isNull() | (self._rank() <= F.col("last_rank")))
-        )

@@ -3,49 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.operators import tiles
-from waycairn.operators.relational import union_all
+from waycairn.operators.relational import spread_by, union_all
 from waycairn.operators.spatial import grid
-from waycairn.operators.spatial.grid import POINT_KEY
+from waycairn.operators.spatial.grid import POINT_KEY, Crowding
 from waycairn.sources.scratch import staged
 
-# Rows per side of one tile of a crowded cell.
-TILE_ROWS = 2048
 
-
-def within_radius(
-    points: DataFrame, rows: DataFrame, radius_km: float, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def within_radius(points: DataFrame, rows: DataFrame, radius_km: float, crowding: Crowding = Crowding()) -> DataFrame:
     """Every pair of a point (``at_lat``, ``at_lon``) and a row (``lat``, ``lon``) in range.
 
-    The result has the columns of both sides, which must not share a name, and ``distance_km``. A
-    crowded cell is small in bytes but large in pairs, which adaptive execution does not notice, so
-    it is cut into tiles here.
+    The result has the columns of both sides, which must not share a name, and ``distance_km``.
+    Points are repeated for eight cells, so they should be the smaller side.
     """
     probes, candidates = _gridded(points, rows, radius_km)
-    keys = ["cell"]
-    crowded = grid.crowded_cells(probes, candidates, min(grid.CROWD, tile_rows))
-    if crowded is not None:
-        keys += tiles.TILE
-        blocks = crowded.select(
-            "cell",
-            tiles.block_count(F.col("probes"), tile_rows).alias("left_blocks"),
-            tiles.block_count(F.col("candidates"), tile_rows).alias("right_blocks"),
-        )
-        partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-        def sized(side: DataFrame) -> DataFrame:
-            return side.join(blocks, "cell", "left").fillna(1, ["left_blocks", "right_blocks"])
-
-        probes = tiles.left_tiles(sized(probes), F.struct(*points.columns)).repartition(partitions, *keys)
-        candidates = tiles.right_tiles(sized(candidates), F.struct(*rows.columns)).repartition(partitions, *keys)
-    return _in_range(probes.join(candidates, keys), radius_km).select(
-        *points.columns, *rows.columns, "distance_km"
-    )
+    if grid.crowded_cells(probes, candidates, crowding) is None:
+        pairs = probes.join(candidates, "cell")
+    else:
+        pairs = grid.join_in_tiles(probes, candidates, crowding.tile_rows)
+    distance = grid.pair_distance_km().alias("distance_km")
+    return _in_range(pairs, radius_km).select(*points.columns, *rows.columns, distance)
 
 
 def summarize_nearby(
@@ -54,7 +35,7 @@ def summarize_nearby(
     radius_km: float,
     summaries: Sequence[Column],
     merges: Sequence[Column],
-    crowd: int = grid.CROWD,
+    crowding: Crowding = Crowding(),
 ) -> DataFrame:
     """Aggregate the rows in range of each distinct point; a point without any has no row.
 
@@ -62,47 +43,38 @@ def summarize_nearby(
     smaller ones. Those wholly inside a point's circle hand over one ready summary, and only the
     ones on its rim are opened.
     """
-    probes, candidates = _gridded(points.select(*POINT_KEY), rows, radius_km)
 
-    def row_by_row(probes: DataFrame, candidates: DataFrame) -> DataFrame:
-        return _in_range(probes.join(candidates, "cell"), radius_km).groupBy(*POINT_KEY).agg(*summaries)
-
-    parts = []
-    for depth in range(1, grid.MAX_DEPTH + 1):
-        crowded = grid.crowded_cells(probes, candidates, crowd)
-        if crowded is None:
-            break
-        parts.append(row_by_row(grid.outside(probes, crowded), grid.outside(candidates, crowded)))
-        candidates = staged(
-            grid.inside(candidates, crowded)
-            .withColumn("parent", F.col("cell"))
-            .withColumn("cell", grid.own_cell(F.lit(radius_km), F.col("parent"), depth))
-        )
-        cells = staged(candidates.groupBy("cell", "parent").agg(*grid.bounding_box(), *summaries))
-        visits = (
-            grid.inside(probes, crowded)
-            .withColumnRenamed("cell", "parent")
-            .join(cells, "parent")
-            .where(grid.least_distance_km() <= radius_km + grid.SLACK_KM)
-        )
-        covered = grid.greatest_distance_km() <= radius_km - grid.SLACK_KM
+    def summed(pairs: DataFrame) -> DataFrame:
+        return _in_range(pairs, radius_km).groupBy(*POINT_KEY).agg(*summaries)
+
+    probes, candidates = _gridded(points.select(*POINT_KEY), rows, radius_km)
+    crowded = grid.crowded_cells(probes, candidates, crowding)
+    if crowded is None:
+        return summed(probes.join(candidates, "cell")).groupBy(*POINT_KEY).agg(*merges)
+
+    parts = [summed(grid.outside(probes, crowded).join(grid.outside(candidates, crowded), "cell"))]
+    probes, candidates = grid.inside(probes, crowded), staged(grid.inside(candidates, crowded))
+    rim_probes, rim_members = [], []
+    cell_at = partial(grid.own_cell, F.lit(radius_km), F.lit(0))
+    for cut in grid.cuts(candidates, cell_at, crowding.part_rows, summaries):
+        visits = grid.visit(spread_by(probes, *POINT_KEY), cut.cells).where(grid.least_distance_km() <= radius_km)
+        covered = grid.greatest_distance_km() <= radius_km
         parts.append(visits.where(covered).select(*parts[0].columns))
-        probes = staged(visits.where(~covered).select(*probes.columns))
-    parts.append(row_by_row(probes, candidates))
+        rim = staged(visits.where(~covered).select(*probes.columns, "is_cut"))
+        rim_probes.append(rim.where(~F.col("is_cut")).drop("is_cut"))
+        rim_members.append(cut.members)
+        probes = rim.where("is_cut").drop("is_cut")
+    parts.append(summed(grid.join_in_tiles(union_all(rim_probes), union_all(rim_members), crowding.tile_rows)))
     return union_all(parts).groupBy(*POINT_KEY).agg(*merges)
 
 
 def _gridded(points: DataFrame, rows: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
     radius, scope = F.lit(radius_km), F.lit(0)
     return (
-        grid.with_position(points, "at_").withColumn("cell", grid.probed_cells(radius, scope)),
+        grid.with_probed_cells(grid.with_position(points, "at_"), radius, scope),
         grid.with_position(rows).withColumn("cell", grid.own_cell(radius, scope)),
     )
 
 
 def _in_range(pairs: DataFrame, radius_km: float) -> DataFrame:
-    return (
-        pairs.where(grid.chord_within(F.lit(radius_km)))
-        .withColumn("distance_km", grid.pair_distance_km())
-        .where(grid.distance_within(F.lit(radius_km)))
-    )
+    return pairs.where(grid.chord_within(F.lit(radius_km)) & grid.exactly_within(F.lit(radius_km)))

@@ -56,7 +56,8 @@ def _parse(files: DataFrame) -> DataFrame:
     readable = parsed["rejected"].isNull() & has_points(1) & has_points(-1) & located
 
     rows = spread(files.select("gpx_path", "gpx_xml"))
-    rows = rows.withColumn("xml", F.regexp_replace("gpx_xml", _NAMESPACE_PREFIX, "$1"))
+    unprefixed = F.regexp_replace("gpx_xml", _NAMESPACE_PREFIX, "$1")
+    rows = rows.withColumn("xml", F.when(F.col("gpx_xml").contains(":trk"), unprefixed).otherwise(F.col("gpx_xml")))
     document = F.from_xml(xml, _GPX, {"columnNameOfCorruptRecord": "rejected"})
     rows = with_computed(rows, "parsed", F.when(~xml.rlike(_TEXT_AFTER_ROOT), document))
     rows = with_computed(rows, "segments", F.flatten(F.transform(parsed["trk"], segments_of)))

@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.functions.text import content_uuid
-from waycairn.operators import curation, seeds
+from waycairn.operators import curation, extracts, seeds
 from waycairn.operators.vectors.embeddings import DIMENSIONS, DOCUMENT_PREFIX, EncoderLoader, embed
 from waycairn.plans.audit import AUDIT_EVENT
 from waycairn.schemas import HTTP_OK, RAW_SCHEMAS
@@ -59,6 +59,11 @@ def captured(responses: DataFrame, run_ts: str) -> Answerer:
     return lambda calls: seeds.answer_from(calls, responses.where(F.col("ingested_at") == run_ts))
 
 
+def extracted(features: DataFrame, sightings: DataFrame, extent: extracts.Extent = extracts.REFRESH) -> Answerer:
+    """Answer calls from bulk extracts of the services' data."""
+    return lambda calls: extracts.answer_from_extracts(calls, features, sightings, extent)
+
+
 class PlacePipeline:
     """The jobs that maintain the place tables of one warehouse. Tables are created on first use."""
 
@@ -141,16 +146,26 @@ class PlacePipeline:
     def restore_bronze(self, archive: DataFrame) -> int:
         """Append the archive's rows that bronze lacks, repeated ones included; return how many.
 
-        Row counts show which runs are unfinished, and only those are compared row by row.
+        Row counts show which runs are complete. Only a run that was cut off halfway through its
+        commit is compared row by row.
         """
-        if self.bronze.has_files():
-            stored = self.bronze.read()
-            unfinished = archive.groupBy("ingested_at").count().exceptAll(stored.groupBy("ingested_at").count())
-            wanted, present = (
-                rows.join(unfinished, "ingested_at", "left_semi").select(*stored.columns) for rows in (archive, stored)
-            )
-            archive = wanted.exceptAll(present)
-        return self.bronze.append(archive)
+        if not self.bronze.has_files():
+            return self.bronze.append(archive)
+        stored = self.bronze.read()
+        archive = archive.select(*stored.columns)
+        landed = stored.groupBy("ingested_at").agg(F.count("*").alias("landed"))
+        is_missing, is_partial = F.col("landed").isNull(), F.col("landed") < F.col("count")
+        runs, found = staged_with(
+            archive.groupBy("ingested_at").count().join(landed, "ingested_at", "left"), partial=F.count_if(is_partial)
+        )
+
+        def of_runs(rows: DataFrame, which: Column) -> DataFrame:
+            return rows.join(runs.where(which), "ingested_at", "left_semi")
+
+        lacking = of_runs(archive, is_missing)
+        if found["partial"]:
+            lacking = lacking.union(of_runs(archive, is_partial).exceptAll(of_runs(stored, is_partial)))
+        return self.bronze.append(lacking)
 
     def catch_up_silver(self) -> int:
         """Append the pairs of all bronze runs that silver lacks; return how many."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.operators import advice
+from waycairn.operators.completions import Model
 from waycairn.operators.dossiers import DRAFT, Lookups, draft_dossiers
+from waycairn.operators.narratives import narrated
 from waycairn.plans import audit
 from waycairn.schemas import POINT
 from waycairn.sources.warehouse import TableSpec, Warehouse
@@ -60,5 +64,16 @@ def plan_requests(
     dossiers = warehouse.table(DOSSIERS)
     dossiers.upsert(draft_dossiers(requests, lookups, catalogue, limits), keys=requests)
     status = F.struct(F.lit(DRAFT).alias("status"))
-    audit.record(warehouse, requests, "system", F.lit("draft_ready"), F.current_timestamp(), status)
+    audit.record(warehouse, dossiers.read(), "system", F.lit("draft_ready"), F.current_timestamp(), status)
+    return dossiers.read()
+
+
+def write_narratives(warehouse: Warehouse, models: Mapping[str, Model]) -> DataFrame:
+    """Fill in the missing narratives of the stored dossiers, and return all of them.
+
+    This is a job of its own so that planning never waits for a model. Running it again asks only
+    about the dossiers on which the models failed.
+    """
+    dossiers = warehouse.table(DOSSIERS)
+    dossiers.upsert(narrated(dossiers.read(), models))
     return dossiers.read()

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.operators import reviews
-from waycairn.operators.reports import report_lines
+from waycairn.operators.reports import LAST_SECTION, report_lines
 from waycairn.plans import audit
+from waycairn.plans.planning import DOSSIERS
 from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
@@ -64,16 +65,39 @@ def only_approved(rows: DataFrame, status: DataFrame) -> DataFrame:
     return rows.join(status.where(F.col("status") == reviews.APPROVED), "plan_id", "left_semi")
 
 
+def awaiting_report(warehouse: Warehouse) -> DataFrame:
+    """The stored dossiers that are queued for a report, still approved, and without a whole one."""
+    finished = warehouse.table(REPORTS).read().where(F.col("section") == LAST_SECTION)
+    return (
+        only_approved(warehouse.table(DOSSIERS).read(), warehouse.table(PLANS).read())
+        .join(warehouse.table(REPORT_QUEUE).read(), "plan_id", "left_semi")
+        .join(finished, "plan_id", "left_anti")
+    )
+
+
+def reviewed_dossiers(warehouse: Warehouse) -> DataFrame:
+    """The stored dossiers with their current ``status``, and ``pdf_path`` once there is a report.
+
+    Both live in narrow tables of their own, so that a decision never rewrites the wide dossiers.
+    """
+    decided = warehouse.table(PLANS).read().select("plan_id", F.col("status").alias("decided"))
+    return (
+        warehouse.table(DOSSIERS)
+        .read()
+        .join(decided, "plan_id", "left")
+        .join(_report_paths(warehouse), "plan_id", "left")
+        .withColumn("status", F.coalesce("decided", "status"))
+        .drop("decided")
+    )
+
+
 def write_reports(warehouse: Warehouse, dossiers: DataFrame) -> DataFrame:
     """Write and audit the report of each dossier that has none yet; return all stored lines."""
     reports = warehouse.table(REPORTS)
     lines = report_lines(dossiers).withColumn("shard", _shard(F.col("plan_id")))
     reports.insert_new(lines.sortWithinPartitions("shard", "plan_id", "line_no"))
-
-    where = F.format_string("%s/shard=%d#%s", F.lit(REPORTS.name), "shard", "plan_id")
-    headers = reports.read().where(F.col("line_no") == 1)
     audit.record(
-        warehouse, headers, "system", F.lit("pdf_generated"), F.current_timestamp(), F.struct(where.alias("pdf_path"))
+        warehouse, _report_paths(warehouse), "system", F.lit("pdf_generated"), F.current_timestamp(), F.struct("pdf_path")
     )
     return reports.read().drop("shard")
 
@@ -84,5 +108,10 @@ def read_report(warehouse: Warehouse, plan_id: str) -> DataFrame:
     return warehouse.table(REPORTS).read().where(wanted).drop("shard").orderBy("line_no")
 
 
+def _report_paths(warehouse: Warehouse) -> DataFrame:
+    path = F.format_string("%s/shard=%d#%s", F.lit(REPORTS.name), "shard", "plan_id")
+    return warehouse.table(REPORTS).read().where(F.col("line_no") == 1).select("plan_id", path.alias("pdf_path"))
+
+
 def _shard(plan_id: Column) -> Column:
     return (F.crc32(plan_id) % REPORT_SHARDS).cast("int")

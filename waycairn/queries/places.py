@@ -9,7 +9,7 @@ from waycairn.operators import curation, seeds
 from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.relational import spread, union_all
 from waycairn.plans.audit import AUDIT_EVENT
-from waycairn.plans.places import BRONZE, PlacePipeline, RefreshSummary, bootstrap, captured
+from waycairn.plans.places import BRONZE, PlacePipeline, RefreshSummary, bootstrap, captured, extracted
 from waycairn.sources.raw import RawTables
 from waycairn.sources.warehouse import Warehouse
 
@@ -89,6 +89,15 @@ def refresh_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return captured(raw.read("place_responses"), run_ts)(calls).withColumn("ingested_at", F.lit(run_ts))
 
 
+def refresh_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows of a refresh that is answered from the map and wildlife extracts, with no calls."""
+    raw = RawTables(spark, data_dir)
+    run_ts = latest_run(raw)
+    answer = extracted(raw.read("geo_features"), raw.read("sightings"))
+    bronze = answer(seeds.service_calls(_places_due(raw, run_ts), curation.SOURCES))
+    return curation.curate_runs(bronze.withColumn("ingested_at", F.lit(run_ts)))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after a first ingest: one raw article answer per listed place."""
     raw, pipeline = RawTables(spark, data_dir), PlacePipeline(Warehouse.scratch(spark))

@@ -61,7 +61,7 @@ def stream_audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seal pending events onto the global chain as they arrive, and return their new links."""
     raw, trail = RawTables(spark, data_dir), AuditTrail(Warehouse.scratch(spark))
     trail.adopt(raw.read("audit_log"))
-    audit.seal_arrivals(trail, raw.stream("audit_log").where(F.col("hash").isNull())).awaitTermination()
+    audit.seal_arrivals(trail.warehouse, raw.stream("audit_log")).awaitTermination()
     return trail.sealed_here().select("event_id", "plan_id", "action", "ts", "seq", "prev_hash", "hash")
 
 

@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. Their names, which may be millions, stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it exists."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     system.mkdirs(path)
 
 
 def make_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which must not exist yet."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     system.create(path, False).close()

@@ -6,12 +6,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waycairn.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -45,6 +52,8 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(folder)
+    if (made := _staged_in_scope.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -59,3 +68,21 @@ def staged_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Stage ``rows`` and return them with their number."""
     stored, measured = staged_with(rows, count=F.count("*"))
     return stored, measured["count"]
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``staged`` creates within the block, once the block ends.
+
+    This keeps a long-running stream from filling the shared folder. Nothing that was staged inside
+    may be read afterwards.
+    """
+    made: list[str] = []
+    token = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for own_folder in made:
+            system, path = files.locate(spark, own_folder)
+            system.delete(path, True)

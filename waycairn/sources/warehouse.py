@@ -123,7 +123,7 @@ class Table:
 
     def has_files(self) -> bool:
         """False if nothing was ever written, which is known without running a job."""
-        return bool(self.read().inputFiles())
+        return files.input_file_count(self.read()) > 0
 
     def superseded_folders(self) -> list[str]:
         """Version folders that the table no longer reads, for a retention job to expire."""

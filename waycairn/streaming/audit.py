@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waycairn.operators.reviews import status_from_audit
 from waycairn.plans.audit import AuditTrail
 from waycairn.sources.warehouse import TableSpec, Warehouse
-from waycairn.streaming.sinks import LiveTable, start
+from waycairn.streaming.sinks import LiveTable, for_each_batch
 
 PLAN_STATUS = TableSpec(
     "plan_status", "plan_id string, status string, event_id string, decided_ts string", key=("plan_id",)
 )
 
 
-def seal_arrivals(trail: AuditTrail, pending: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Extend the global chain batch by batch; a late event joins the end.
+def seal_arrivals(warehouse: Warehouse, audit: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Extend the global chain by the unsealed events of each batch; a late event joins the end.
 
     Each batch starts from the stored head and skips stored events, so a replay or a restart neither
     repeats an event nor forks the chain.
     """
-
-    def seal(batch: DataFrame, _batch_id: int) -> None:
-        trail.seal(batch)
-
-    return start(pending.writeStream.foreachBatch(seal), trail.table.home, every)
+    trail, pending = AuditTrail(warehouse), audit.where(F.col("hash").isNull())
+    return for_each_batch(pending, lambda batch, _batch_id: trail.seal(batch), trail.table.home, every)
 
 
 def track_status(warehouse: Warehouse, audit: DataFrame, every: str | None = None) -> StreamingQuery:

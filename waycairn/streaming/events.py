@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waycairn.functions.times import utc_date
 from waycairn.operators import advice, events
 from waycairn.operators.dossiers import Lookups, enrich
 from waycairn.schemas import RAW_SCHEMAS
 from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import TableSpec, Warehouse
-from waycairn.streaming.sinks import LiveTable, start
+from waycairn.streaming.sinks import LiveTable, for_each_batch, start
 
 PUBLISHED = TableSpec("stage_event", RAW_SCHEMAS["stage_events"], key=("topic",))
 STAGE_HEALTH = TableSpec(
@@ -21,6 +22,12 @@ STAGE_HEALTH = TableSpec(
     "hour_start timestamp, stage string, deliveries bigint, events bigint, unreadable bigint",
     key=("hour_start", "stage"),
 )
+EVENT_TALLIES = TableSpec(
+    "stage_event_tally",
+    "digest binary, hour_start timestamp, stage string, readable boolean, copies bigint, batch_id bigint, day date",
+    key=("digest", "batch_id"),
+    partition_by="day",
+)
 _DELIVERY = "plan_id string, stage string, message string, ts timestamp, subscriber string"
 
 Stages = Mapping[str, Sequence[str]]
@@ -36,7 +43,7 @@ def publish_progress(
         plans = advice.with_risk_flags(enrich(staged(batch), lookups))
         published.insert_new(events.progress_events(plans).withColumn("ts", F.current_timestamp()))
 
-    return start(requests.writeStream.foreachBatch(publish), published.home, every)
+    return for_each_batch(requests, publish, published.home, every)
 
 
 def route_to_agents(
@@ -76,5 +83,18 @@ def track_readiness(
 
 
 def monitor_stages(warehouse: Warehouse, stage_events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the live table ``STAGE_HEALTH`` of hourly counts per stage."""
-    return LiveTable(warehouse, STAGE_HEALTH).follow(events.hourly_health(stage_events), every)
+    """Keep the live table ``STAGE_HEALTH`` of hourly counts per stage.
+
+    An event counts however late it comes, so a state store would have to hold every event for good.
+    Events are tallied in a table by day instead, and a batch recounts only the hours that it touches.
+    """
+    tallies = warehouse.table(EVENT_TALLIES)
+
+    def recounted(batch: DataFrame, batch_id: int) -> DataFrame:
+        this_batch = F.col("batch_id") == batch_id
+        filed = {"batch_id": F.lit(batch_id), "day": utc_date(F.col("hour_start"))}
+        tallies.insert_new(events.tally_events(batch).withColumns(filed).hint("rebalance", "day"), among=this_batch)
+        touched = tallies.read().where(this_batch).select("day", "hour_start").distinct()
+        return events.hourly_health(tallies.read().join(touched, touched.columns, "left_semi"))
+
+    return LiveTable(warehouse, STAGE_HEALTH).follow(stage_events, every, recounted)

@@ -24,7 +24,7 @@ def merge_into_gold(warehouse: Warehouse, bronze: DataFrame, every: str | None =
     gold = LiveTable(warehouse, LIVE_GOLD)
     runs = (F.min("ingested_at").alias("first_run"), F.max("ingested_at").alias("last_run"))
 
-    def merged(batch: DataFrame) -> DataFrame:
+    def merged(batch: DataFrame, _batch_id: int) -> DataFrame:
         arrived = curation.gold_places(curation.mentions(batch), *runs)
         if not gold.table.has_files():
             return arrived

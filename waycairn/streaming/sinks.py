@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waycairn.operators.relational import first_per_group
+from waycairn.sources.scratch import staging_scope
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 COMPACT_EVERY = 100
@@ -25,6 +26,18 @@ def start(writer: DataStreamWriter, home: str, every: str | None) -> StreamingQu
     return writer.option("checkpointLocation", f"{home}/checkpoint").trigger(**trigger).start()
 
 
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], home: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream that hands each batch's new or changed rows, and its number, to ``handle``."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with staging_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy), home, every)
+
+
 class LiveTable:
     """A keyed table that a stream keeps current.
 
@@ -55,13 +68,14 @@ class LiveTable:
         self,
         stream: DataFrame,
         every: str | None,
-        changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        changes_of: Callable[[DataFrame, int], DataFrame] = lambda batch, _batch_id: batch,
     ) -> StreamingQuery:
         """Upsert the changes of each batch of ``stream``."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: self.upsert(changes_of(batch), batch_id)
-        )
-        return start(writer, self.table.home, every)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self.upsert(changes_of(batch, batch_id), batch_id)
+
+        return for_each_batch(stream, apply, self.table.home, every)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.key, [F.desc("batch_id")])
