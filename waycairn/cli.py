@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waycairn.operators import extracts, seeds
@@ -188,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     with staging_scope(spark):
         if options.command == "query":
             rows = all_queries()[options.name](spark, options.data)

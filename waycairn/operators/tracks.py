@@ -20,13 +20,20 @@ LOOP_KM = 0.3
 _GPX = """trk array<struct<trkseg: array<struct<
     trkpt: array<struct<_lat: string, _lon: string, ele: string>>>>>>, rejected string"""
 _NAMESPACE_PREFIX = r"(</?)[\w.-]++:(?=(?:gpx|trk|trkseg|trkpt|ele)[\s/>])"
-# The XML reader stops at the end of the root element, so what follows it is checked here.
-_TEXT_AFTER_ROOT = r"(?s)</gpx\s*>(?!(?>\s+|<!--.*?-->|<\?.*?\?>)*+\z)"
+_NOT_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_TEXT_AFTER_ROOT = r"</gpx\s*>\s*+\S"
 
 
 def _number(text: Column) -> Column:
+    """A finite number, else null. A bare cast would also take ``NaN`` and Java's ``12f``."""
     value = text.try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when((F.substring(text, -1, 1) <= "9") & (F.abs(value) < float("inf")), value)
+
+
+def _ends_with_root(xml: Column) -> Column:
+    """The XML reader stops at the end of the root element, so what follows it is checked here."""
+    markup = F.regexp_replace(xml, _NOT_MARKUP, "")
+    return ~(xml.rlike(_TEXT_AFTER_ROOT) & markup.rlike(_TEXT_AFTER_ROOT))
 
 
 def _parse(files: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def _parse(files: DataFrame) -> DataFrame:
     unprefixed = F.regexp_replace("gpx_xml", _NAMESPACE_PREFIX, "$1")
     rows = rows.withColumn("xml", F.when(F.col("gpx_xml").contains(":trk"), unprefixed).otherwise(F.col("gpx_xml")))
     document = F.from_xml(xml, _GPX, {"columnNameOfCorruptRecord": "rejected"})
-    rows = with_computed(rows, "parsed", F.when(~xml.rlike(_TEXT_AFTER_ROOT), document))
+    rows = with_computed(rows, "parsed", F.when(_ends_with_root(xml), document))
     rows = with_computed(rows, "segments", F.flatten(F.transform(parsed["trk"], segments_of)))
     return rows.select("gpx_path", F.when(readable, segments).alias("segments"))
 

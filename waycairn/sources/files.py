@@ -12,12 +12,6 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The absolute form of a path, with its scheme."""
-    system, path = locate(spark, location)
-    return system.makeQualified(path).toString()
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, path = locate(spark, pattern)

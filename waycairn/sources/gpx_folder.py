@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waycairn.sources.files import qualified
+from waycairn.sources.files import locate
 
 
 def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``gpx_path`` relative to the folder and ``gpx_xml`` of every ``.gpx`` file below it."""
+    """``gpx_path`` relative to the folder and ``gpx_xml`` of every ``.gpx`` file below it.
+
+    Spark lists a file of zero bytes but never opens it. Such files are added from the listing, so
+    that they are reported as unreadable like any other broken upload.
+    """
+    system, path = locate(spark, folder)
+    root = system.makeQualified(path)
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[gG][pP][xX]")
-    return files.select(
-        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("gpx_path"),
+    opened = files.select(
+        F.substr("path", F.lit(len(root.toString()) + 2)).alias("gpx_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("gpx_xml"),
     )
+    prefix = f"{root.toUri().getPath()}/"
+    names = [(unquote(urlsplit(uri).path).removeprefix(prefix), "") for uri in files.inputFiles()]
+    listed = spark.createDataFrame(names, opened.schema)
+    return opened.union(listed.join(opened, "gpx_path", "left_anti"))
