@@ -23,35 +23,34 @@ def _status_after(decision: Column) -> Column:
     return F.coalesce(mapped(decision, STATUS_AFTER), F.lit(DRAFT))
 
 
-def checked_decisions(events: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each distinct decision event, with the ``problem`` that makes it invalid, or null."""
-    message = read_json(F.col("message"), "struct<decision: string, note: string>")
+def decisions_in(events: DataFrame) -> DataFrame:
+    """Each distinct decision event, with the ``problem`` that its message has, or null."""
     distinct = plan_events(events).where(F.col("stage") == DECISION_STAGE).select("plan_id", "message", "ts").distinct()
-    known = plans.select("plan_id", F.lit(True).alias("known"))
-    problem = (
-        F.when(F.col("said").isNull(), "unreadable message")
-        .when(~or_empty(F.col("said.decision")).isin(*DECISIONS), "unknown decision")
-        .when(F.col("known").isNull(), "unknown plan")
-    )
-    return (
-        with_computed(distinct, "said", message)
-        .join(known, "plan_id", "left")
-        .select(
-            content_uuid(F.col("plan_id"), F.col("message"), F.unix_micros("ts")).alias("decision_id"),
-            "plan_id",
-            "ts",
-            "said.decision",
-            or_empty(F.col("said.note")).alias("note"),
-            "message",
-            problem.alias("problem"),
-        )
+    said = read_json(F.col("message"), "struct<decision: string, note: string>")
+    is_known = or_empty(F.col("said.decision")).isin(*DECISIONS)
+    return with_computed(distinct, "said", said).select(
+        content_uuid(F.col("plan_id"), F.col("message"), F.unix_micros("ts")).alias("decision_id"),
+        "plan_id",
+        "ts",
+        "said.decision",
+        or_empty(F.col("said.note")).alias("note"),
+        "message",
+        F.when(F.col("said").isNull(), "unreadable message").when(~is_known, "unknown decision").alias("problem"),
     )
 
 
+def checked_against(decisions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Give a ``problem`` to the decisions whose plan is not among ``plans``, too."""
+    known = plans.select("plan_id", F.lit(True).alias("known"))
+    problem = F.coalesce("problem", F.when(F.col("known").isNull(), "unknown plan"))
+    return decisions.join(known, "plan_id", "left").withColumn("problem", problem).drop("known")
+
+
 def review_status(plans: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Every plan's status and review history, from valid ``decisions`` in any order."""
+    """Every plan's status and review history, from the sound ones of ``decisions``, in any order."""
     in_order = F.struct("ts", "decision", "note")
-    reviewed = decisions.groupBy("plan_id").agg(
+    sound = decisions.where(F.col("decision").isin(*DECISIONS))
+    reviewed = sound.groupBy("plan_id").agg(
         F.max(F.when(F.col("decision").isin(*STATUS_AFTER), in_order)).alias("deciding"),
         F.max(in_order).alias("last"),
         F.count("*").alias("decisions"),

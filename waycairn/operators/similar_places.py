@@ -70,10 +70,14 @@ def _with_common_names(rare_pairs: DataFrame, common: DataFrame, keep: int) -> D
     candidates = staged(
         union_all([rare_pairs, hopeful.select(*_PAIR)]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
     )
+    # Going through the smaller place's names keeps a huge place from being listed once per partner.
+    is_smaller, place, other = F.col("size") <= F.col("other_size"), F.col("place"), F.col("other_place")
+    roles = {"smaller": F.when(is_smaller, place).otherwise(other), "larger": F.when(is_smaller, other).otherwise(place)}
     held = common.select("place", "poi")
     in_common = (
-        candidates.join(held, "place")
-        .join(held.withColumnRenamed("place", "other_place"), ["other_place", "poi"], "left_semi")
+        candidates.withColumns(roles)
+        .join(held.toDF("smaller", "poi"), "smaller")
+        .join(held.toDF("larger", "poi"), ["larger", "poi"], "left_semi")
         .select(*_PAIR, F.lit(1).alias("shared"))
     )
     return candidates.unionByName(in_common).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))

@@ -134,7 +134,7 @@ def with_weather(requests: DataFrame, weather_days: DataFrame, national: bool =
 def warned_altitude_m(weather: Column, elevation_m: Column) -> Column:
     """The start's altitude in whole metres if it is high and the global forecast is used."""
     high = (weather["source"] == FORECAST) & (elevation_m > HIGH_ALTITUDE_M)
-    return F.when(high, elevation_m.cast("int"))
+    return F.when(high, elevation_m.try_cast("int"))
 
 
 def weather_warnings(weather: Column, altitude_m: Column) -> Column:

@@ -46,7 +46,7 @@ def apply_decisions(warehouse: Warehouse, plans: DataFrame, stage_events: DataFr
     Status is derived from the whole decision log, so events may come in any order, in any number of
     runs, and more than once. Each approval queues a report.
     """
-    checked = staged(reviews.checked_decisions(stage_events, plans))
+    checked = staged(reviews.checked_against(reviews.decisions_in(stage_events), plans))
     valid = checked.where(F.col("problem").isNull())
     warehouse.table(INVALID_DECISIONS).insert_new(checked.where(F.col("problem").isNotNull()))
     log = warehouse.table(DECISION_LOG)

@@ -218,8 +218,8 @@ def dossier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the approved requests, write their reports, and return the stored lines."""
     raw = RawTables(spark, data_dir)
     requests = raw.read("plan_requests")
-    decisions = reviews.checked_decisions(raw.read("stage_events"), requests).where(F.col("problem").isNull())
-    approved = staged(review.only_approved(requests, reviews.review_status(requests, decisions)))
+    status = reviews.review_status(requests, reviews.decisions_in(raw.read("stage_events")))
+    approved = staged(review.only_approved(requests, status))
     # A report lists no species, so the largest table need not be read.
     drafts = dossiers.draft_dossiers(approved, replace(lookups_in(raw), sightings=None), raw.read("phrases"))
     return review.write_reports(Warehouse.scratch(spark), drafts)

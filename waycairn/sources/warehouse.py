@@ -123,6 +123,8 @@ class Table:
 
     def has_files(self) -> bool:
         """False if nothing was ever written, which is known without running a job."""
+        if self.spec.partition_by:
+            return bool(self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1))
         return files.input_file_count(self.read()) > 0
 
     def superseded_folders(self) -> list[str]:

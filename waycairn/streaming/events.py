@@ -12,7 +12,7 @@ from waycairn.functions.times import utc_date
 from waycairn.operators import advice, events
 from waycairn.operators.dossiers import Lookups, enrich
 from waycairn.schemas import RAW_SCHEMAS
-from waycairn.sources.scratch import staged
+from waycairn.sources.scratch import staged, staged_with
 from waycairn.sources.warehouse import TableSpec, Warehouse
 from waycairn.streaming.sinks import LiveTable, for_each_batch, start
 
@@ -91,10 +91,11 @@ def monitor_stages(warehouse: Warehouse, stage_events: DataFrame, every: str | N
     tallies = warehouse.table(EVENT_TALLIES)
 
     def recounted(batch: DataFrame, batch_id: int) -> DataFrame:
-        this_batch = F.col("batch_id") == batch_id
         filed = {"batch_id": F.lit(batch_id), "day": utc_date(F.col("hour_start"))}
-        tallies.insert_new(events.tally_events(batch).withColumns(filed).hint("rebalance", "day"), among=this_batch)
-        touched = tallies.read().where(this_batch).select("day", "hour_start").distinct()
-        return events.hourly_health(tallies.read().join(touched, touched.columns, "left_semi"))
+        arrived, touched = staged_with(events.tally_events(batch).withColumns(filed), days=F.collect_set("day"))
+        on_those_days = F.col("day").isin(list(touched["days"]))
+        tallies.insert_new(arrived.hint("rebalance", "day"), among=on_those_days & (F.col("batch_id") == batch_id))
+        hours = arrived.select("hour_start").distinct()
+        return events.hourly_health(tallies.read().where(on_those_days).join(hours, "hour_start", "left_semi"))
 
     return LiveTable(warehouse, STAGE_HEALTH).follow(stage_events, every, recounted)
