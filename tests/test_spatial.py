@@ -2,16 +2,19 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import haversine, tuples
 from waycairn.operators.spatial import Crowding, Layer, rank_nearby, summarize_nearby, within_radius
+from waycairn.operators.spatial.pruning import Rules, contending_pairs
 
 CENTRES = [(40.7, -4.0), (0.0, 0.0), (12.0, 179.99), (89.98, 30.0), (-90.0, 0.0)]
-# So low that these small tables take every step that a huge crowd would.
-TIGHT = Crowding(side=3, pairs=50, part_rows=24, tile_rows=8)
-BOTH_WAYS = pytest.mark.parametrize("crowding", [Crowding(), TIGHT], ids=["plain", "crowded"])
+# So low that these small tables take every step that a large and a huge crowd would.
+TILED = Crowding(pairs=50, tile_probes=8, tile_candidates=100, fan_out=100)
+CUT = Crowding(pairs=50, tile_probes=2, tile_candidates=16, fan_out=2)
+EVERY_WAY = pytest.mark.parametrize("crowding", [Crowding(), TILED, CUT], ids=["joined", "tiled", "cut"])
 SCHEMA = "id bigint, name string, votes int, lat double, lon double, outline array<struct<lat: double, lon: double>>"
 
 
@@ -56,7 +59,7 @@ def search(tables, world, layers, crowding):
     return lambda layer, field: sorted((h.at_lat, h.at_lon, h.ord, h[field]) for h in hits if h.layer == layer)
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_nearest_box_and_priority_layers_share_one_search(tables, world, crowding):
     spots, items = world
     everything, fields = F.lit(True), {"id": F.col("id")}
@@ -86,7 +89,7 @@ def test_nearest_box_and_priority_layers_share_one_search(tables, world, crowdin
     assert found("voted", "id") == ranked(spots, 6, voted)
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_an_item_with_many_positions_is_as_near_as_the_nearest(tables, world, crowding):
     spots, items = world
     layers = [
@@ -108,7 +111,7 @@ def test_an_item_with_many_positions_is_as_near_as_the_nearest(tables, world, cr
     assert found("names", "name") == ranked(spots, 10, lambda spot: nearest_per_item(spot, named, 8))
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_radius_join_gives_every_pair_once(tables, world, crowding):
     spots, items = world
     points, rows = tables.of("at_lat double, at_lon double", spots), tables.of(SCHEMA, items).drop("outline")
@@ -116,7 +119,7 @@ def test_radius_join_gives_every_pair_once(tables, world, crowding):
     assert sorted(tuples(within_radius(points, rows, 6, crowding), "at_lat", "at_lon", "id")) == sorted(expected)
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_summaries_count_every_row_in_range_once(tables, world, crowding):
     spots, items = world
     points, rows = tables.of("at_lat double, at_lon double", spots), tables.of(SCHEMA, items).drop("outline")
@@ -125,6 +128,44 @@ def test_summaries_count_every_row_in_range_once(tables, world, crowding):
     assert sorted(tuples(totals)) == [(*spot, sum(ids)) for spot, ids in in_range.items() if ids]
 
 
+def positions(draw, count, width):
+    lat, lon = draw.normal(40.7, width, count), draw.normal(-4.0, width, count)
+    north, east = np.radians(lat), np.radians(lon)
+    unit = (np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north))
+    return np.column_stack([*(6371 * axis for axis in unit), lat, lon])
+
+
+@pytest.mark.parametrize(
+    "rules, spots_per_item",
+    [
+        (Rules("id", 5, 8.0, None, False), 1),
+        (Rules("id", 5, 1.5, None, False), 6),
+        (Rules("id", 5, 15.8, 0.1, False), 1),
+        (Rules("id", 5, 10.0, None, True), 1),
+    ],
+    ids=["nearest", "outlines", "box", "priority"],
+)
+def test_pruning_a_tile_leaves_the_best_pairs_and_hardly_any_others(rules, spots_per_item):
+    draw = np.random.default_rng(3)
+    points, spots = positions(draw, 300, 0.15), positions(draw, 1800, 0.04)
+    items = np.arange(len(spots)) // spots_per_item
+
+    best = set()
+    for row, point in enumerate(points[:, 3:].tolist()):
+        found = {}
+        for column, spot in enumerate(spots[:, 3:].tolist()):
+            distance = haversine(point, spot)
+            boxed = rules.box_deg is None or all(abs(a - b) <= rules.box_deg for a, b in zip(point, spot))
+            if distance <= rules.radius_km and boxed:
+                entry = (column if rules.by_priority else distance, column)
+                found[items[column]] = min(entry, found.get(items[column], entry))
+        best |= {(row, column) for _, column in sorted(found.values())[: rules.keep]}
+
+    left = set(zip(*contending_pairs(points, spots, items, rules).tolist()))
+    assert best <= left
+    assert len(left) <= 1.02 * len(best)
+
+
 def test_the_radius_is_inclusive_to_the_millimetre(tables):
     degrees_per_km = 1 / haversine((0, 0), (1, 0))
     rows = tables.of("lat double, lon double", [(distance * degrees_per_km, 0.0) for distance in (8.0000004, 8.0000006)])

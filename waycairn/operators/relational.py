@@ -25,9 +25,7 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Mapping[str, Column]) -> Da
     return rows.withColumn("entry_key", row_key).join(keyed, "entry_key", "left").drop("entry_key")
 
 
-def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``ord``.
 
     Spark applies this limit inside every input partition before it shuffles, so a hot group sends
@@ -37,6 +35,14 @@ def top_per_group(
     return rows.withColumn("ord", position).where(F.col("ord") <= count)
 
 
+def top_distinct_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Like ``top_per_group``, but rows that tie in ``order`` are copies, and count once."""
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    is_first_copy = F.rank().over(in_order) == F.row_number().over(in_order)
+    numbered = rows.withColumns({"ord": F.dense_rank().over(in_order), "is_first_copy": is_first_copy})
+    return numbered.where((F.col("ord") <= count) & F.col("is_first_copy")).drop("is_first_copy")
+
+
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, by, order, 1).drop("ord")

@@ -1,128 +1,114 @@
-"""Finding each point's best items in crowded cells without pairing it with all of them.
+"""Pairing each point with its best items, however many points and items share a cell.
 
 Around a popular place both the search points and the items grow with the data, so all their pairs
-would be quadratic. Such cells are cut into ever smaller parts, and every point walks down through
-them with a bound on its answer (branch and bound). A part that lies wholly in range and holds enough
-items tightens the bound: by its farthest corner where items rank by distance (``reach_km``), and by
-its last shortlisted item where they rank by priority (``worst_rank``). Parts that cannot meet the
-bound are skipped unread, so the result stays exact.
+would be quadratic. A cell is therefore handled in one of three ways, all of them exact:
+
+* An ordinary cell is simply joined.
+* A crowded cell is dealt into tiles of bounded size, and only the pairs that can be kept leave a tile.
+* A cell that needs many blocks on both sides is cut into parts. Each part sends a shortlist of its
+  first items ahead, which gives every point a provisional answer. A point then goes on only into the
+  parts that could still improve that answer, and those parts are handled as cells in turn.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from waycairn.operators import tiles
 from waycairn.operators.relational import spread_by, top_per_group, union_all
-from waycairn.operators.spatial import grid
+from waycairn.operators.spatial import grid, pruning
 from waycairn.operators.spatial.layers import SEARCH_KEY, LayerSet
-from waycairn.sources.scratch import staged
-
-
-def promising_pairs(layers: LayerSet, probes: DataFrame, candidates: DataFrame, crowding: grid.Crowding) -> DataFrame:
-    """Pairs of crowded probes and candidates that include every pair which can be kept."""
-    distinct_items = F.count_distinct(F.xxhash64(*layers.fields)) if layers.many_positions else F.count("*")
-    candidates = staged(_thinned(layers, candidates))
-    no_rank = F.lit(None).cast(candidates.select(_rank(layers)).schema[0].dataType)
-    probes = probes.withColumns({"reach_km": layers.radius_km, "worst_rank": no_rank})
-
-    arrived, members = [], []
-    for cut in grid.cuts(candidates, layers.cell_at, crowding.part_rows, [distinct_items.alias("items")]):
-        cells = cut.cells.withColumns({"first_rank": no_rank, "last_rank": no_rank})
-        if layers.any_priority:
-            shortlists = staged(_first_items(layers, cut.members.where(_by_priority(layers)), ["cell"]))
-            cells = cut.cells.join(_shortlist_ends(layers, shortlists), "cell", "left")
-            members.append(shortlists.withColumn("cell", _shortlist_of(F.col("cell"))))
-        moved = staged(_descend(layers, probes, cells))
-        arrived.append(moved.where(~F.col("is_cut")))
-        members.append(cut.members)
-        probes = moved.where("is_cut").select(*probes.columns)
-
-    probes = staged(_tightened(layers, union_all(arrived)))
-    pairs = grid.join_in_tiles(probes, union_all(members).drop("layer"), crowding.tile_rows)
-    return pairs.where(grid.chord_within(F.col("reach_km")) & _can_beat_bound(_rank(layers)))
-
-
-def _by_priority(layers: LayerSet) -> Column:
-    return layers.per_layer(lambda layer: layer.priority is not None)
-
-
-def _rank(layers: LayerSet) -> Column:
-    """An item's priority with its first tie-breaker, which is enough to bound a search."""
-    return F.struct("priority", layers.fields[0])
-
-
-def _can_beat_bound(rank: Column) -> Column:
-    return F.col("worst_rank").isNull() | (rank <= F.col("worst_rank"))
-
-
-def _shortlist_of(cell: Column) -> Column:
-    """The id under which a cell's best items by priority stand in for the whole cell."""
-    return F.xxhash64(cell)
-
-
-def _first_items(layers: LayerSet, candidates: DataFrame, by: list[str]) -> DataFrame:
-    ranked = top_per_group(candidates, by, ["priority", *layers.fields], layers.most_kept)
-    return ranked.where(F.col("ord") <= layers.keep).drop("ord")
-
-
-def _thinned(layers: LayerSet, candidates: DataFrame) -> DataFrame:
-    """Items at the very same spot rank alike from everywhere, so only the first few can win."""
-    return _first_items(layers, candidates.distinct() if layers.many_positions else candidates, ["lat", "lon", "layer"])
-
-
-def _shortlist_ends(layers: LayerSet, shortlists: DataFrame) -> DataFrame:
-    rank = _rank(layers)
-    return shortlists.groupBy("cell").agg(F.min(rank).alias("first_rank"), F.max(rank).alias("last_rank"))
-
-
-def _descend(layers: LayerSet, probes: DataFrame, cells: DataFrame) -> DataFrame:
-    """Move probes into the parts of their cell that can still matter, with tightened bounds."""
-    near, far = grid.least_distance_km(), grid.greatest_distance_km()
-    promising = (near <= F.col("reach_km")) & layers.box_admits("max_", "min_") & _can_beat_bound(F.col("first_rank"))
-    covered = (far <= layers.radius_km) & layers.box_admits("min_", "max_")
-    probes = spread_by(probes, *SEARCH_KEY)
-
-    bounds = {"reach_km": F.min(F.when(~_by_priority(layers), far))}
-    if layers.any_priority:
-        bounds["worst_rank"] = F.min("last_rank")
-    tighter = (
-        grid.visit(probes, cells)
-        .where((F.col("items") >= layers.keep) & (far <= F.col("reach_km")) & covered)
-        .groupBy(*SEARCH_KEY)
-        .agg(*(bound.alias(f"new_{name}") for name, bound in bounds.items()))
+from waycairn.sources.scratch import staged, staged_with
+
+
+def promising_pairs(
+    layers: LayerSet, probes: DataFrame, candidates: DataFrame, crowding: grid.Crowding, depth: int = 0
+) -> DataFrame:
+    """Pairs in range, as ``LayerSet.matches`` gives them, that include every pair which can be kept."""
+    crowded = grid.crowded_cells(probes, candidates, crowding)
+    is_cut = (F.least("left_blocks", "right_blocks") > crowding.fan_out) & F.lit(depth < grid.MAX_DEPTH)
+    layout, cells = staged_with(
+        grid.tile_layout(crowded, crowding.tile_probes, crowding.tile_candidates),
+        crowded=F.count("*"),
+        cut=F.count_if(is_cut),
     )
-    bounded = probes.join(tighter, SEARCH_KEY, "left")
-    bounded = bounded.withColumns({name: F.least(name, f"new_{name}") for name in bounds})
-    shortlisted = _by_priority(layers) & covered
-    return (
-        grid.visit(bounded, cells)
-        .where(promising)
-        .withColumn("cell", F.when(shortlisted, _shortlist_of(F.col("cell"))).otherwise(F.col("cell")))
-        .select(
-            *probes.columns,
-            (F.col("is_cut") & ~shortlisted).alias("is_cut"),
-            near.alias("near_km"),
-            far.alias("far_km"),
-            F.when(covered, F.col("items")).otherwise(0).alias("sure_items"),
-        )
-    )
-
-
-def _tightened(layers: LayerSet, arrived: DataFrame) -> DataFrame:
-    """A last bound: the nearest parts that hold enough items together, where none can be in two."""
-    countable = layers.per_layer(lambda layer: layer.priority is None and not layer.many_positions)
-    search = Window.partitionBy(*SEARCH_KEY)
-    enough = F.sum("sure_items").over(search.orderBy("far_km").rowsBetween(Window.unboundedPreceding, 0)) >= layers.keep
-    return (
-        spread_by(arrived, *SEARCH_KEY)
-        .withColumn("enough_km", F.when(countable & enough, F.col("far_km")))
-        .withColumns(
-            {
-                "reach_km": F.min(F.least("reach_km", "enough_km")).over(search),
-                "worst_rank": F.min("worst_rank").over(search),
-            }
-        )
-        .where(F.col("near_km") <= F.col("reach_km"))
-        .drop("is_cut", "near_km", "far_km", "sure_items", "enough_km")
+    if not cells["crowded"]:
+        return _joined(layers, probes, candidates)
+
+    ordinary = _joined(layers, grid.outside(probes, layout), grid.outside(candidates, layout))
+    # Copies of a row would all be dealt into the same tile.
+    candidates = grid.inside(candidates, layout).distinct()
+    if not cells["cut"]:
+        return ordinary.union(_tiled(layers, probes, candidates, layout))
+
+    candidates, cut = staged(candidates), layout.where(is_cut)
+    members = grid.inside(candidates, cut).withColumn("part", layers.cell_at(depth + 1))
+    shortlists = top_per_group(members, ["part"], layers.precedence, layers.most_kept)
+    shortlists = staged(shortlists.where(F.col("ord") <= layers.keep))
+    whole = _tiled(layers, probes, candidates, layout.where(~is_cut))
+    sent_ahead = _tiled(layers, probes, shortlists, cut.withColumn("right_blocks", F.lit(1).cast("bigint")))
+    provisional = staged(layers.ranked(union_all([ordinary, whole, sent_ahead])))
+
+    onward = staged(_unsettled(layers, grid.inside(probes, cut), provisional, _open_parts(layers, members, shortlists)))
+    by_part = members.drop("cell").withColumnRenamed("part", "cell")
+    return promising_pairs(layers, onward, by_part, crowding, depth + 1).unionByName(provisional.drop("ord"))
+
+
+def _joined(layers: LayerSet, probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    return layers.matches(probes.join(candidates.drop("layer"), "cell"))
+
+
+def _tiled(layers: LayerSet, probes: DataFrame, candidates: DataFrame, layout: DataFrame) -> DataFrame:
+    """The pairs in the cells of ``layout`` that are among a point's best within their tile."""
+    probe_fields, candidate_fields = probes.drop("cell").schema, candidates.drop("cell", "layer").schema
+    probe_names, candidate_names, rules = probe_fields.names, candidate_fields.names, layers.rules
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        probe_rows, candidate_rows = _rows_to_pair(asking, offered, rules)
+        left, right = asking.select(probe_names).take(probe_rows), offered.select(candidate_names).take(candidate_rows)
+        return pa.table([*left.columns, *right.columns], names=[*probe_names, *candidate_names])
+
+    left = tiles.left_tiles(probes.join(layout, "cell"), F.struct(*grid.POINT_KEY))
+    right = tiles.right_tiles(candidates.join(layout, "cell"), F.struct("lat", "lon", *layers.item_keys))
+    tiled = left.groupBy(*grid.TILE_KEY).cogroup(right.groupBy(*grid.TILE_KEY))
+    return layers.matches(tiled.applyInArrow(search, StructType([*probe_fields, *candidate_fields])))
+
+
+def _rows_to_pair(probes: pa.Table, candidates: pa.Table, layer_rules: list[pruning.Rules]) -> np.ndarray:
+    if not len(probes) or not len(candidates):
+        return np.empty((2, 0), np.int64)
+    rules = layer_rules[probes["layer"][0].as_py()]
+    order = ["priority", rules.item_key]
+    spots = candidates.select([*order, *grid.POSITION]).to_pandas().sort_values(order)
+    # Items at the very same spot rank alike from everywhere, so only the first few can win.
+    spots = spots.groupby(["lat", "lon"], sort=False).head(rules.keep)
+    points = np.column_stack([probes[f"at_{name}"] for name in grid.POSITION])
+    items = pd.factorize(spots[rules.item_key])[0]
+    point_rows, spot_rows = pruning.contending_pairs(points, spots[list(grid.POSITION)].to_numpy(), items, rules)
+    return np.stack([point_rows, spots.index[spot_rows]])
+
+
+def _open_parts(layers: LayerSet, members: DataFrame, shortlists: DataFrame) -> DataFrame:
+    """The parts that their shortlist does not exhaust, with the last item on it (``last_sent``)."""
+    full = shortlists.where(F.col("ord") == layers.keep).select("part", F.struct(*layers.precedence).alias("last_sent"))
+    several_spots = (F.col("min_lat") < F.col("max_lat")) | (F.col("min_lon") < F.col("max_lon"))
+    return grid.parts_of(members).where(several_spots).join(full, "part")
+
+
+def _unsettled(layers: LayerSet, probes: DataFrame, provisional: DataFrame, parts: DataFrame) -> DataFrame:
+    """Probes into those ``parts`` whose remaining items could displace a point's last provisional one."""
+    last_kept = provisional.where(F.col("ord") == layers.keep).select(
+        *SEARCH_KEY, F.struct(*layers.precedence).alias("last_kept"), F.col("distance_km").alias("last_km")
     )
+    near = grid.least_distance_km()
+    in_reach = (near <= layers.radius_km) & layers.box_admits("max_", "min_")
+    by_distance = F.col("last_kept.priority").isNull()
+    could_win = F.when(by_distance, near <= F.col("last_km")).otherwise(F.col("last_sent") < F.col("last_kept"))
+    visits = grid.visit(spread_by(probes.join(last_kept, SEARCH_KEY, "left"), *SEARCH_KEY), parts)
+    wanted = F.col("cell").isNotNull() & in_reach & (F.col("last_kept").isNull() | could_win)
+    return visits.where(wanted).select(*probes.columns)

@@ -10,7 +10,6 @@ A *candidate* is a row (``lat``, ``lon``) in its own cell.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,31 +17,35 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.geo import EARTH_RADIUS_KM, haversine_km, millimetres
 from waycairn.operators import tiles
-from waycairn.operators.relational import spread_by
-from waycairn.sources.scratch import staged, staged_with, staged_with_count
+from waycairn.operators.relational import look_up
 
 POINT_KEY = ("at_lat", "at_lon")
 AXES = ("x", "y", "z")
+POSITION = (*AXES, "lat", "lon")
+TILE_KEY = ("cell", *tiles.TILE)
 
 # Added to every coarse test, so that rounding never discards what the exact test would keep.
 SLACK_KM = 2e-6
-# A crowded cell is cut into this many parts along each axis, until its parts are small enough.
+# A cell is cut into this many parts along each axis.
 SPLIT = 8
 # After this many cuts a cell is about a millimetre wide.
 MAX_DEPTH = 8
 
 
 class Crowding(NamedTuple):
-    """When a cell is crowded, and how finely it is then divided. Results do not depend on this.
+    """How much work one cell may hold before it is divided. Results do not depend on this.
 
-    A cell is crowded if its probes and its candidates both number more than ``side`` and make more
-    than ``pairs`` pairs. All other cells together give a bounded number of pairs per input row.
+    Attributes:
+        pairs: A cell is crowded if its probes and candidates make more pairs than this.
+        tile_probes: The probes in one tile of a search for the best few items.
+        tile_candidates: The candidates in such a tile.
+        fan_out: A crowded cell is cut into parts instead of repeating its rows more often than this.
     """
 
-    side: int = 64
-    pairs: int = 4_000_000
-    part_rows: int = 256
-    tile_rows: int = 1024
+    pairs: int = 250_000
+    tile_probes: int = 4_096
+    tile_candidates: int = 131_072
+    fan_out: int = 8
 
 
 def with_position(rows: DataFrame, prefix: str = "") -> DataFrame:
@@ -62,26 +65,23 @@ def own_cell(radius_km: Column, scope: Column, depth: int = 0) -> Column:
 def with_probed_cells(points: DataFrame, radius_km: Column, scope: Column) -> DataFrame:
     """Repeat each positioned search point for the eight uncut cells that hold all in its range."""
     width = _width(radius_km)
-    indexes = (F.floor(F.col(f"at_{axis}") / width - 0.5) + F.getbit("corner", F.lit(bit)) for bit, axis in enumerate(AXES))
-    return (
-        points.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        .select(*points.columns, F.xxhash64(scope, F.lit(0), *indexes).alias("cell"))
+    indexes = (
+        F.floor(F.col(f"at_{axis}") / width - 0.5) + F.getbit("corner", F.lit(bit)) for bit, axis in enumerate(AXES)
     )
+    corners = points.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    return corners.select(*points.columns, F.xxhash64(scope, F.lit(0), *indexes).alias("cell"))
 
 
 def _width(radius_km: Column) -> Column:
     return (radius_km + SLACK_KM) * 2
 
 
-def chord_within(reach_km: Column) -> Column:
-    """A cheap first test of a pair: a straight line is never longer than the way over the surface."""
-    return _length([F.col(axis) - F.col(f"at_{axis}") for axis in AXES]) <= reach_km + SLACK_KM
-
-
-def exactly_within(radius_km: Column) -> Column:
-    """The deciding test of a pair. Only pairs near the rim need the costly exact distance."""
-    safe_chord = F.sin(radius_km / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM) - 2 * SLACK_KM
-    return chord_within(safe_chord) | (millimetres(pair_distance_km()) <= millimetres(radius_km))
+def pair_in_range(radius_km: Column) -> Column:
+    """Whether a pair is in range. The straight line between them decides all but those on the rim."""
+    chord = _length([F.col(axis) - F.col(f"at_{axis}") for axis in AXES])
+    safe_chord = F.sin(radius_km / (2 * EARTH_RADIUS_KM)) * (2 * EARTH_RADIUS_KM) - SLACK_KM
+    exactly = millimetres(pair_distance_km()) <= millimetres(radius_km)
+    return (chord <= radius_km + SLACK_KM) & ((chord <= safe_chord) | exactly)
 
 
 def pair_distance_km() -> Column:
@@ -90,12 +90,12 @@ def pair_distance_km() -> Column:
 
 
 def least_distance_km() -> Column:
-    """Nothing in the visited cell is nearer to the search point than this."""
+    """Nothing in the visited part is nearer to the search point than this."""
     return _length([F.greatest(below, above, F.lit(0.0)) for below, above in _box_offsets()]) - SLACK_KM
 
 
 def greatest_distance_km() -> Column:
-    """Nothing in the visited cell is farther from the search point than this."""
+    """Nothing in the visited part is farther from the search point than this."""
     chord = _length([F.least(below, above) for below, above in _box_offsets()])
     # An upper bound of the arc over that chord, which spares an arcsine.
     return chord * (1 + (chord / (2 * EARTH_RADIUS_KM)) ** 2) + SLACK_KM
@@ -110,20 +110,25 @@ def _length(offsets: list[Column]) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
-def crowded_cells(probes: DataFrame, candidates: DataFrame, crowding: Crowding) -> DataFrame | None:
-    """The crowded cells, or None if there are none.
-
-    Probes are counted first. They are the smaller side, and often settle the question alone.
-    """
+def crowded_cells(probes: DataFrame, candidates: DataFrame, crowding: Crowding) -> DataFrame:
+    """Each crowded ``cell`` with its numbers of ``probes`` and ``candidates``. Only counts are shuffled."""
+    is_probe = F.col("is_probe")
+    return (
+        probes.select("cell", F.lit(True).alias("is_probe"))
+        .union(candidates.select("cell", F.lit(False)))
+        .groupBy("cell")
+        .agg(F.count_if(is_probe).alias("probes"), F.count_if(~is_probe).alias("candidates"))
+        .where(F.col("probes").cast("double") * F.col("candidates") > crowding.pairs)
+    )
 
-    def busy(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.count("*").cast("double").alias(name)).where(F.col(name) > crowding.side)
 
-    if busy(probes, "probes").isEmpty():
-        return None
-    both = busy(probes, "probes").join(busy(candidates, "candidates"), "cell")
-    cells, count = staged_with_count(both.where(F.col("probes") * F.col("candidates") > crowding.pairs).select("cell"))
-    return cells if count else None
+def tile_layout(cells: DataFrame, tile_probes: int, tile_candidates: int) -> DataFrame:
+    """Into how many blocks the probes (left) and candidates (right) of counted cells are dealt."""
+    return cells.select(
+        "cell",
+        tiles.block_count(F.col("probes"), tile_probes).alias("left_blocks"),
+        tiles.block_count(F.col("candidates"), tile_candidates).alias("right_blocks"),
+    )
 
 
 def inside(rows: DataFrame, cells: DataFrame) -> DataFrame:
@@ -136,54 +141,17 @@ def outside(rows: DataFrame, cells: DataFrame) -> DataFrame:
     return rows.join(cells, "cell", "left_anti")
 
 
-class Cut(NamedTuple):
-    """The parts into which the crowded cells of one depth are cut.
+def parts_of(members: DataFrame, *summaries: Column) -> DataFrame:
+    """The bounding box and any ``summaries`` of each ``part`` into which ``members`` cut their ``cell``."""
+    box = [pick(axis).alias(f"{end}_{axis}") for axis in POSITION for end, pick in (("min", F.min), ("max", F.max))]
+    return members.groupBy("part", "cell").agg(*box, *summaries)
 
-    ``cells`` has each part's ``parent``, bounding box and ``size``, and whether it ``is_cut`` again.
-    ``members`` are their candidates.
-    """
 
-    cells: DataFrame
-    members: DataFrame
+def visit(probes: DataFrame, parts: DataFrame) -> DataFrame:
+    """Move each probe into every part of its cell, and give it that part's columns.
 
-
-def cuts(
-    candidates: DataFrame, cell_at: Callable[[int], Column], part_rows: int, summaries: Sequence[Column] = ()
-) -> Iterator[Cut]:
-    """Cut the cells of ``candidates`` level by level, until no part holds more than ``part_rows``."""
-    bounds = [pick(axis).alias(f"{pick.__name__}_{axis}") for axis in (*AXES, "lat", "lon") for pick in (F.min, F.max)]
-    divisible = (F.col("min_lat") < F.col("max_lat")) | (F.col("min_lon") < F.col("max_lon"))
-    members = candidates
-    for depth in range(1, MAX_DEPTH + 1):
-        members = members.withColumns({"parent": F.col("cell"), "cell": cell_at(depth)})
-        cells, found = staged_with(
-            members.groupBy("cell", "parent")
-            .agg(F.count("*").alias("size"), *bounds, *summaries)
-            .withColumn("is_cut", (F.col("size") > part_rows) & divisible & F.lit(depth < MAX_DEPTH)),
-            to_cut=F.count_if("is_cut"),
-        )
-        yield Cut(cells, members.drop("parent"))
-        if not found["to_cut"]:
-            return
-        members = inside(candidates.withColumn("cell", cell_at(depth)), cells.where("is_cut"))
-
-
-def visit(probes: DataFrame, cells: DataFrame) -> DataFrame:
-    """Pair each probe of a cut cell with the parts of that cell."""
-    return probes.withColumnRenamed("cell", "parent").join(cells, "parent").drop("parent")
-
-
-def join_in_tiles(probes: DataFrame, candidates: DataFrame, tile_rows: int) -> DataFrame:
-    """Join on ``cell``, spreading a cell with many probes or candidates over many tasks.
-
-    Such a cell is small in bytes but large in pairs, which adaptive execution does not notice.
+    A cell has at most ``SPLIT ** 3`` parts, so they travel as one list and the join adds no rows.
     """
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(tiles.block_count(F.count("*"), tile_rows).alias(name))
-
-    layout = staged(blocks(probes, "left_blocks").join(blocks(candidates, "right_blocks"), "cell"))
-    left = tiles.left_tiles(probes.join(layout, "cell"), F.struct(*probes.columns))
-    right = tiles.right_tiles(candidates.join(layout, "cell"), F.struct(*candidates.columns))
-    tile = ["cell", *tiles.TILE]
-    return spread_by(left, *tile).join(spread_by(right, *tile), tile)
+    listed = parts.groupBy("cell").agg(F.collect_list(F.struct(*parts.drop("cell").columns)).alias("parts"))
+    visits = look_up(probes, listed, {"cell": F.col("cell")})
+    return visits.select(*probes.drop("cell").columns, F.inline_outer("parts")).withColumnRenamed("part", "cell")

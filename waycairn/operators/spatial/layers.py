@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.functions.arrays import or_no_items
-from waycairn.functions.geo import EARTH_RADIUS_KM
+from waycairn.functions.geo import EARTH_RADIUS_KM, millimetres
+from waycairn.operators.relational import top_distinct_per_group
 from waycairn.operators.spatial import grid
+from waycairn.operators.spatial.pruning import Rules
 
 SEARCH_KEY = [*grid.POINT_KEY, "layer"]
 
@@ -25,8 +27,8 @@ class Layer:
     Attributes:
         name: Names the layer in the result.
         where: Selects the layer's rows.
-        fields: What is returned for an item. Rows equal in these are one item, and they break ties
-            in the order given.
+        fields: What is returned for an item. The first field, which is never null, identifies it
+            and breaks ties. Rows that are equal in it must be equal in the others.
         keep: How many items are kept per point.
         radius_km: How far an item may be.
         box_deg: Instead of a radius, how far each coordinate may differ. Boxes do not wrap.
@@ -51,6 +53,11 @@ class Layer:
         if self.priority is not None and self.many_positions:
             raise ValueError("items that are ranked by priority must have a single position")
 
+    @property
+    def item_key(self) -> str:
+        """The field that identifies an item."""
+        return next(iter(self.fields))
+
     @property
     def many_positions(self) -> bool:
         """Whether an item can lie at more than one position."""
@@ -70,8 +77,13 @@ class LayerSet:
     def __init__(self, layers: Sequence[Layer]):
         self.layers = layers
         self.fields = list(dict.fromkeys(name for layer in layers for name in layer.fields))
-        self.many_positions = any(layer.many_positions for layer in layers)
-        self.any_priority = any(layer.priority is not None for layer in layers)
+        self.item_keys = list(dict.fromkeys(layer.item_key for layer in layers))
+        # The order among items that are equally near.
+        self.precedence = ["priority", *self.item_keys]
+        self.rules = [
+            Rules(layer.item_key, layer.keep, layer.reach_km, layer.box_deg, layer.priority is not None)
+            for layer in layers
+        ]
         self.most_kept = max(layer.keep for layer in layers)
         self.keep = self.per_layer(lambda layer: layer.keep)
         self.radius_km = self.per_layer(lambda layer: layer.reach_km)
@@ -95,7 +107,7 @@ class LayerSet:
         return grid.with_probed_cells(searches, self.radius_km, F.col("layer"))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
-        """One row per layer, item and position, from a single scan of ``rows``."""
+        """Each row once per layer that it is in and position that it has, from a single scan of ``rows``."""
         memberships = [F.when(layer.where, index) for index, layer in enumerate(self.layers)]
         members = (
             rows.where(reduce(operator.or_, (layer.where for layer in self.layers)))
@@ -111,10 +123,22 @@ class LayerSet:
             placed = placed.select("*", F.inline_outer("positions")).drop("positions")
         else:
             placed = members.select(*item, "lat", "lon")
-        # Where an item's positions are merged later, the copies of a row are merged with them.
-        placed = placed if self.many_positions else placed.distinct()
         return grid.with_position(placed).withColumn("cell", self.cell_at(0))
 
+    def matches(self, pairs: DataFrame) -> DataFrame:
+        """The search, the item and ``distance_km`` of each pair of a probe and a candidate in its range."""
+        in_range = pairs.where(self.box_admits() & grid.pair_in_range(self.radius_km))
+        return in_range.select(*SEARCH_KEY, "priority", *self.fields, grid.pair_distance_km().alias("distance_km"))
+
+    def ranked(self, matches: DataFrame) -> DataFrame:
+        """Each search's kept items, numbered in ``ord``. An item counts once, at its nearest match."""
+        if any(layer.many_positions for layer in self.layers):
+            items = matches.groupBy(*SEARCH_KEY, "priority", *self.fields)
+            matches = items.agg(F.min("distance_km").alias("distance_km"))
+        scored = matches.withColumn("score", F.coalesce("priority", millimetres(F.col("distance_km"))))
+        best = top_distinct_per_group(scored, SEARCH_KEY, ["score", *self.item_keys], self.most_kept)
+        return best.where(F.col("ord") <= self.keep).drop("score")
+
     def box_admits(self, at_least: str = "", at_most: str = "") -> Column:
         """Whether ``<at_least>lat`` reaches the box's lower edge and ``<at_most>lat`` stays below its
         upper one, and likewise for ``lon``. True in a layer without a box."""

@@ -7,11 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.functions.geo import millimetres
-from waycairn.operators.relational import top_per_group, union_all
-from waycairn.operators.spatial import crowds, grid
+from waycairn.operators.relational import union_all
+from waycairn.operators.spatial.crowds import promising_pairs
 from waycairn.operators.spatial.grid import POINT_KEY, Crowding
-from waycairn.operators.spatial.layers import SEARCH_KEY, Layer, LayerSet
+from waycairn.operators.spatial.layers import Layer, LayerSet
 
 
 def rank_nearby(
@@ -20,31 +19,12 @@ def rank_nearby(
     """The kept items of every wanted layer for each distinct point (``at_lat``, ``at_lon``).
 
     ``rows`` need ``lat`` and ``lon``. The result has the point, ``layer``, ``ord`` from 1,
-    ``distance_km`` and the layers' fields. Ordinary cells are simply joined; crowded ones are
-    searched by branch and bound.
+    ``distance_km`` and the layers' fields.
     """
     layers = LayerSet(wanted)
-    probes, candidates = layers.probes(points), layers.candidates(rows)
-    crowded = grid.crowded_cells(probes, candidates, crowding)
-    parts = []
-    if crowded is not None:
-        crowd = grid.inside(probes, crowded), grid.inside(candidates, crowded)
-        parts.append(crowds.promising_pairs(layers, *crowd, crowding))
-        probes, candidates = grid.outside(probes, crowded), grid.outside(candidates, crowded)
-    parts.append(probes.join(candidates.drop("layer"), "cell").where(grid.chord_within(layers.radius_km)))
-
-    item = [*SEARCH_KEY, "priority", *layers.fields]
-    in_range = layers.box_admits() & grid.exactly_within(layers.radius_km)
-    pairs = union_all(part.where(in_range).select(*item, grid.pair_distance_km().alias("distance_km")) for part in parts)
-    if layers.many_positions:
-        pairs = pairs.groupBy(*item).agg(F.min("distance_km").alias("distance_km"))
-    scored = pairs.withColumn("score", F.coalesce("priority", millimetres(F.col("distance_km"))))
-    return (
-        top_per_group(scored, SEARCH_KEY, ["score", *layers.fields], layers.most_kept)
-        .where(F.col("ord") <= layers.keep)
-        .withColumn("layer", layers.per_layer(lambda layer: layer.name))
-        .select(*SEARCH_KEY, "ord", "distance_km", *layers.fields)
-    )
+    hits = layers.ranked(promising_pairs(layers, layers.probes(points), layers.candidates(rows), crowding))
+    name = layers.per_layer(lambda layer: layer.name).alias("layer")
+    return hits.select(*POINT_KEY, name, "ord", "distance_km", *layers.fields)
 
 
 def as_lists(points: DataFrame, hits: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waycairn.operators import tiles
 from waycairn.operators.relational import spread_by, union_all
 from waycairn.operators.spatial import grid
-from waycairn.operators.spatial.grid import POINT_KEY, Crowding
-from waycairn.sources.scratch import staged
+from waycairn.operators.spatial.grid import POINT_KEY, TILE_KEY, Crowding
+from waycairn.sources.scratch import staged, staged_with_count
 
 
 def within_radius(points: DataFrame, rows: DataFrame, radius_km: float, crowding: Crowding = Crowding()) -> DataFrame:
     """Every pair of a point (``at_lat``, ``at_lon``) and a row (``lat``, ``lon``) in range.
 
     The result has the columns of both sides, which must not share a name, and ``distance_km``.
-    Points are repeated for eight cells, so they should be the smaller side.
+    Points are repeated for eight cells, so they should be the smaller side. A crowded cell is small
+    in bytes but large in pairs, which adaptive execution does not notice, so it is joined in tiles.
     """
     probes, candidates = _gridded(points, rows, radius_km)
-    if grid.crowded_cells(probes, candidates, crowding) is None:
-        pairs = probes.join(candidates, "cell")
+    side = math.isqrt(crowding.pairs)
+    layout, crowded = staged_with_count(grid.tile_layout(grid.crowded_cells(probes, candidates, crowding), side, side))
+    if crowded:
+        left = tiles.left_tiles(probes.join(layout, "cell", "left"), F.struct(*points.columns))
+        right = tiles.right_tiles(candidates.join(layout, "cell", "left"), F.struct(*rows.columns))
+        pairs = spread_by(left, *TILE_KEY).join(spread_by(right, *TILE_KEY), list(TILE_KEY))
     else:
-        pairs = grid.join_in_tiles(probes, candidates, crowding.tile_rows)
-    distance = grid.pair_distance_km().alias("distance_km")
-    return _in_range(pairs, radius_km).select(*points.columns, *rows.columns, distance)
+        pairs = probes.join(candidates, "cell")
+    in_range = pairs.where(grid.pair_in_range(F.lit(radius_km)))
+    return in_range.select(*points.columns, *rows.columns, grid.pair_distance_km().alias("distance_km"))
 
 
 def summarize_nearby(
@@ -40,41 +46,36 @@ def summarize_nearby(
     """Aggregate the rows in range of each distinct point; a point without any has no row.
 
     ``summaries`` aggregate rows, and ``merges`` combine such summaries. Crowded cells are cut into
-    smaller ones. Those wholly inside a point's circle hand over one ready summary, and only the
-    ones on its rim are opened.
+    parts. Those wholly inside a point's circle hand over one ready summary, and only the ones on its
+    rim are opened, or cut again.
     """
 
-    def summed(pairs: DataFrame) -> DataFrame:
-        return _in_range(pairs, radius_km).groupBy(*POINT_KEY).agg(*summaries)
+    def summed(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+        pairs = probes.join(candidates, "cell").where(grid.pair_in_range(F.lit(radius_km)))
+        return pairs.groupBy(*POINT_KEY).agg(*summaries)
 
     probes, candidates = _gridded(points.select(*POINT_KEY), rows, radius_km)
-    crowded = grid.crowded_cells(probes, candidates, crowding)
-    if crowded is None:
-        return summed(probes.join(candidates, "cell")).groupBy(*POINT_KEY).agg(*merges)
-
-    parts = [summed(grid.outside(probes, crowded).join(grid.outside(candidates, crowded), "cell"))]
-    probes, candidates = grid.inside(probes, crowded), staged(grid.inside(candidates, crowded))
-    rim_probes, rim_members = [], []
-    cell_at = partial(grid.own_cell, F.lit(radius_km), F.lit(0))
-    for cut in grid.cuts(candidates, cell_at, crowding.part_rows, summaries):
-        visits = grid.visit(spread_by(probes, *POINT_KEY), cut.cells).where(grid.least_distance_km() <= radius_km)
-        covered = grid.greatest_distance_km() <= radius_km
-        parts.append(visits.where(covered).select(*parts[0].columns))
-        rim = staged(visits.where(~covered).select(*probes.columns, "is_cut"))
-        rim_probes.append(rim.where(~F.col("is_cut")).drop("is_cut"))
-        rim_members.append(cut.members)
-        probes = rim.where("is_cut").drop("is_cut")
-    parts.append(summed(grid.join_in_tiles(union_all(rim_probes), union_all(rim_members), crowding.tile_rows)))
-    return union_all(parts).groupBy(*POINT_KEY).agg(*merges)
+    worth_cutting = F.least("probes", "candidates") > crowding.fan_out
+    covered = grid.greatest_distance_km() <= radius_km
+    found = []
+    for depth in range(1, grid.MAX_DEPTH + 1):
+        cut, count = staged_with_count(grid.crowded_cells(probes, candidates, crowding).where(worth_cutting))
+        if not count:
+            break
+        found.append(summed(grid.outside(probes, cut), grid.outside(candidates, cut)))
+        members = staged(grid.inside(candidates, cut).withColumn("part", _cell(radius_km, depth)))
+        parts = staged(grid.parts_of(members, *summaries))
+        visits = grid.visit(spread_by(grid.inside(probes, cut), *POINT_KEY), parts)
+        found.append(visits.where(covered).select(*found[0].columns))
+        probes = staged(visits.where(~covered & (grid.least_distance_km() <= radius_km)).select(*probes.columns))
+        candidates = members.drop("cell").withColumnRenamed("part", "cell")
+    return union_all([*found, summed(probes, candidates)]).groupBy(*POINT_KEY).agg(*merges)
+
+
+def _cell(radius_km: float, depth: int = 0) -> Column:
+    return grid.own_cell(F.lit(radius_km), F.lit(0), depth)
 
 
 def _gridded(points: DataFrame, rows: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
-    radius, scope = F.lit(radius_km), F.lit(0)
-    return (
-        grid.with_probed_cells(grid.with_position(points, "at_"), radius, scope),
-        grid.with_position(rows).withColumn("cell", grid.own_cell(radius, scope)),
-    )
-
-
-def _in_range(pairs: DataFrame, radius_km: float) -> DataFrame:
-    return pairs.where(grid.chord_within(F.lit(radius_km)) & grid.exactly_within(F.lit(radius_km)))
+    probes = grid.with_probed_cells(grid.with_position(points, "at_"), F.lit(radius_km), F.lit(0))
+    return probes, grid.with_position(rows).withColumn("cell", _cell(radius_km))

@@ -1,4 +1,8 @@
-"""Cutting the work within one join key into tiles of bounded size."""
+"""Cutting the work within one join key into tiles of bounded size.
+
+The left rows of a key are dealt into ``left_blocks`` blocks and its right rows into ``right_blocks``.
+A tile is one block of each side, so any left and right row meet in exactly one tile.
+"""
 
 from __future__ import annotations
 
@@ -19,13 +23,14 @@ def left_tiles(rows: DataFrame, identity: Column) -> DataFrame:
 
 
 def right_tiles(rows: DataFrame, identity: Column) -> DataFrame:
-    """The mirror image of ``left_tiles``: any left and right row meet in exactly one tile."""
+    """Put each row in one of ``right_blocks`` blocks, repeated for each of ``left_blocks``."""
     return _tiles(rows, identity, "right", "left")
 
 
 def _tiles(rows: DataFrame, identity: Column, own: str, other: str) -> DataFrame:
+    own_blocks, other_blocks = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
     return (
-        rows.withColumn(f"{own}_block", F.pmod(F.xxhash64(identity), F.col(f"{own}_blocks")))
-        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        rows.withColumn(f"{own}_block", F.pmod(F.xxhash64(identity), own_blocks))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
         .drop("left_blocks", "right_blocks")
     )
