@@ -7,7 +7,7 @@ import pytest
 from tests.support import by_key, gpx, haversine, tuples
 from waycairn.operators import access, tracks
 from waycairn.plans.intake import TRACK_POINTS, import_tracks
-from waycairn.sources.gpx_folder import read_gpx_folder
+from waycairn.sources.gpx import read_gpx_folder
 
 ONE_POINT = gpx([(1, 2)])
 READABLE = [
@@ -64,6 +64,13 @@ def test_steps_stay_within_segments_and_use_heights_where_both_exist(tables):
     ]
 
 
+def test_a_very_long_recording_is_read_whole(tables):
+    document = gpx([(0, step / 10_000, step % 2) for step in range(150_001)])
+    km = round(150 * math.hypot(haversine((0, 0), (0, 0.0001)) * 1000, 1), 2)
+    summary = tracks.track_summaries(files(tables, document))
+    assert tuples(summary, "point_count", "distance_km", "ascent_m") == [(150_001, km, 75_000)]
+
+
 def test_a_folder_is_imported_and_a_file_that_comes_again_is_replaced(spark, tables, warehouse, tmp_path):
     folder = tmp_path / "my uploads"
     (folder / "june").mkdir(parents=True)

@@ -18,7 +18,7 @@ from waycairn.queries.catalog import all_queries
 from waycairn.queries.places import latest_run
 from waycairn.session import build_session
 from waycairn.sources.audit_jsonl import write_audit_jsonl
-from waycairn.sources.gpx_folder import read_gpx_folder
+from waycairn.sources.gpx import read_gpx_folder
 from waycairn.sources.open_data import LiveServices
 from waycairn.sources.raw import RawTables
 from waycairn.sources.scratch import staging_scope

@@ -9,126 +9,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.functions.arrays import or_no_items
 from waycairn.functions.geo import distance_km
 from waycairn.functions.numbers import round_exact
-from waycairn.operators.relational import spread, with_computed
+from waycairn.operators.relational import spread
+from waycairn.sources.gpx import points_in
 
 # Start and end closer than this make a loop.
 LOOP_KM = 0.3
 
-_GPX = """trk array<struct<trkseg: array<struct<
-    trkpt: array<struct<_lat: string, _lon: string, ele: string>>>>>>, rejected string"""
-_NAMESPACE_PREFIX = r"(</?)[\w.-]++:(?=(?:gpx|trk|trkseg|trkpt|ele)[\s/>])"
-_NOT_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
-_TEXT_AFTER_ROOT = r"</gpx\s*>\s*+\S"
+STEP_MEASURES = ("length_m", "climb_m", "drop_m")
 
 
-def _number(text: Column) -> Column:
-    """A finite number, else null. A bare cast would also take ``NaN`` and Java's ``12f``."""
-    value = text.try_cast("double")
-    return F.when((F.substring(text, -1, 1) <= "9") & (F.abs(value) < float("inf")), value)
+def measured_points(files: DataFrame) -> DataFrame:
+    """Each point with its ``position`` from 1 in the file, and the step that leads to it.
 
-
-def _ends_with_root(xml: Column) -> Column:
-    """The XML reader stops at the end of the root element, so what follows it is checked here."""
-    markup = F.regexp_replace(xml, _NOT_MARKUP, "")
-    return ~(xml.rlike(_TEXT_AFTER_ROOT) & markup.rlike(_TEXT_AFTER_ROOT))
-
-
-def _parse(files: DataFrame) -> DataFrame:
-    """``gpx_path`` and the file's ``segments`` in order, or null for an unreadable file.
-
-    A file is unreadable if it is not well-formed, if a point has no position, or if it lacks a
-    first or last point, which is what a truncated recording looks like.
+    The step is the metres covered, climbed and dropped since the segment's previous point; unknown
+    heights count as flat. An unreadable file keeps one row of nulls.
     """
-    xml, parsed, segments = F.col("xml"), F.col("parsed"), F.col("segments")
-
-    def typed(point: Column) -> Column:
-        members = {"lat": "_lat", "lon": "_lon", "ele": "ele"}
-        return F.struct(*(_number(point[member]).alias(name) for name, member in members.items()))
-
-    def segments_of(track: Column, trk: Column) -> Column:
-        def numbered(segment: Column, seg: Column) -> Column:
-            points = F.transform(or_no_items(segment["trkpt"]), typed)
-            return F.struct(trk.alias("trk"), seg.alias("seg"), points.alias("points"))
-
-        return F.transform(or_no_items(track["trkseg"]), numbered)
-
-    def has_points(end: int) -> Column:
-        track = F.try_element_at(parsed["trk"], F.lit(end))
-        return F.array_size(F.try_element_at(track["trkseg"], F.lit(end))["trkpt"]) > 0
-
-    located = F.forall(F.flatten(segments["points"]), lambda p: p["lat"].isNotNull() & p["lon"].isNotNull())
-    readable = parsed["rejected"].isNull() & has_points(1) & has_points(-1) & located
-
-    rows = spread(files.select("gpx_path", "gpx_xml"))
-    unprefixed = F.regexp_replace("gpx_xml", _NAMESPACE_PREFIX, "$1")
-    rows = rows.withColumn("xml", F.when(F.col("gpx_xml").contains(":trk"), unprefixed).otherwise(F.col("gpx_xml")))
-    document = F.from_xml(xml, _GPX, {"columnNameOfCorruptRecord": "rejected"})
-    rows = with_computed(rows, "parsed", F.when(_ends_with_root(xml), document))
-    rows = with_computed(rows, "segments", F.flatten(F.transform(parsed["trk"], segments_of)))
-    return rows.select("gpx_path", F.when(readable, segments).alias("segments"))
-
-
-def _points(files: DataFrame) -> DataFrame:
-    """Each ``point`` with its ``previous`` one; an unreadable file keeps one row of nulls."""
-
-    def paired(segment: Column) -> Column:
-        def with_previous(point: Column, pt: Column) -> Column:
-            return F.struct(
-                segment["trk"].alias("trk"),
-                segment["seg"].alias("seg"),
-                pt.alias("pt"),
-                point.alias("point"),
-                F.get(segment["points"], pt - 1).alias("previous"),
-            )
-
-        return F.transform(segment["points"], with_previous)
-
-    entries = F.posexplode_outer(F.flatten(F.transform("segments", paired))).alias("index", "entry")
-    position = (F.col("index") + 1).cast("bigint").alias("position")
-    return _parse(files).select("gpx_path", entries).select("gpx_path", position, "entry.*")
-
-
-def _step_measures() -> dict[str, Column]:
-    """Metres covered, climbed and dropped since the previous point. Unknown heights count as flat."""
-    flat = distance_km(F.col("previous"), F.col("point")) * 1000
-    rise = F.coalesce(F.col("point.ele") - F.col("previous.ele"), F.lit(0.0))
-    return {
-        "length_m": F.sqrt(flat**2 + rise**2),
-        "climb_m": F.when(rise > 0, rise).otherwise(0.0),
-        "drop_m": F.when(rise < 0, -rise).otherwise(0.0),
-    }
+    parsed = spread(files.select("gpx_path", "gpx_xml")).withColumn("points", points_in(F.col("gpx_xml")))
+    shifted = F.slice(F.array_prepend("points", F.lit(None)), 1, F.array_size("points"))
+    pairs = F.arrays_zip(F.col("points").alias("point"), shifted.alias("previous"))
+
+    point = F.col("pair.point")
+    previous = F.when(point["pt"] > 0, F.col("pair.previous"))
+    flat = distance_km(previous, point) * 1000
+    rise = F.coalesce(point["ele"] - previous["ele"], F.lit(0.0))
+    return parsed.select("gpx_path", F.posexplode_outer(pairs).alias("index", "pair")).select(
+        "gpx_path",
+        (F.col("index") + 1).cast("bigint").alias("position"),
+        "pair.point.*",
+        F.sqrt(flat**2 + rise**2).alias("length_m"),
+        F.when(rise > 0, rise).otherwise(0.0).alias("climb_m"),
+        F.when(rise < 0, -rise).otherwise(0.0).alias("drop_m"),
+    )
 
 
 def track_points(files: DataFrame) -> DataFrame:
-    """The points of all readable files, with their ``position`` from 1 within the file."""
-    points = _points(files).where(F.col("position").isNotNull())
-    return points.select("gpx_path", "position", "trk", "seg", "pt", "point.*")
+    """The points of all readable files."""
+    return measured_points(files).where(F.col("position").isNotNull()).drop(*STEP_MEASURES)
 
 
 def track_steps(files: DataFrame) -> DataFrame:
     """The step that ends at each point. Steps never cross from one segment to the next."""
-    steps = _points(files).where(F.col("pt") > 0)
-    measures = (value.alias(name) for name, value in _step_measures().items())
-    return steps.select("gpx_path", "trk", "seg", "pt", *measures)
+    return measured_points(files).where(F.col("pt") > 0).select("gpx_path", "trk", "seg", "pt", *STEP_MEASURES)
 
 
 def track_summaries(files: DataFrame) -> DataFrame:
     """One row per file: whether it is ``readable`` and, if so, its figures and endpoints."""
-    totals = (
-        _points(files)
-        .groupBy("gpx_path")
-        .agg(
-            F.max("position").alias("point_count"),
-            *(F.sum(value).alias(name) for name, value in _step_measures().items()),
-            *(
-                pick(f"point.{axis}", "position").alias(f"{end}_{axis}")
-                for end, pick in (("start", F.min_by), ("end", F.max_by))
-                for axis in ("lat", "lon")
-            ),
-        )
+    return summarize_points(measured_points(files))
+
+
+def summarize_points(points: DataFrame) -> DataFrame:
+    """The ``track_summaries`` of files whose ``measured_points`` are already at hand."""
+    totals = points.groupBy("gpx_path").agg(
+        F.max("position").alias("point_count"),
+        *(F.sum(name).alias(name) for name in STEP_MEASURES),
+        *(
+            pick(axis, "position").alias(f"{end}_{axis}")
+            for end, pick in (("start", F.min_by), ("end", F.max_by))
+            for axis in ("lat", "lon")
+        ),
     )
     readable = F.col("point_count").isNotNull()
 

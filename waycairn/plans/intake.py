@@ -34,9 +34,10 @@ def import_tracks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     A file that was imported before is replaced. An unreadable one is reported in its summary.
     """
-    warehouse.table(TRACK_POINTS).upsert(tracks.track_points(files), keys=files)
+    points = staged(tracks.measured_points(files))
+    warehouse.table(TRACK_POINTS).upsert(points.where(F.col("position").isNotNull()), keys=files)
     summaries = warehouse.table(TRACK_SUMMARIES)
-    summaries.upsert(tracks.track_summaries(files), keys=files)
+    summaries.upsert(tracks.summarize_points(points), keys=files)
     return summaries.read()
 
 
