@@ -22,8 +22,8 @@ def chain_of(places):
     return {place: {f"{places[0]}{n}", f"{places[0]}{n + 1}"} for n, place in enumerate(places)}
 
 
-@pytest.mark.parametrize("common_places", [1, 6, 1000])
-def test_similar_places_are_exact_however_common_the_names(tables, common_places):
+@pytest.mark.parametrize("common_places, sorted_names", [(1, 1000), (6, 1000), (6, 3), (1000, 1000)])
+def test_similar_places_are_exact_however_common_the_names(tables, common_places, sorted_names):
     draw = random.Random(11)
     sets = {
         f"p{number:03d}": {f"n{int(draw.paretovariate(0.45)) % 120}" for _ in range(draw.randint(1, 7))}
@@ -35,7 +35,8 @@ def test_similar_places_are_exact_however_common_the_names(tables, common_places
         best = sorted((-shared / union, -shared, other) for shared, union, other in overlaps if shared)[:5]
         expected += [(place, n, other, -shared, -score) for n, (score, shared, other) in enumerate(best, start=1)]
 
-    assert_same_rows(tuples(similar_places(links_of(tables, sets), common_places=common_places)), expected)
+    similar = similar_places(links_of(tables, sets), common_places=common_places, sorted_names=sorted_names)
+    assert_same_rows(tuples(similar), expected)
 
 
 def test_areas_follow_long_chains_and_hubs(tables):
@@ -67,8 +68,9 @@ def test_hops_take_the_nearest_and_then_the_least_origin(tables):
 
 def test_merging_again_changes_nothing_and_labels_keep_names_apart(tables, warehouse):
     facts = [("Hill", "Kite", "wikipedia"), ("Hill", "Kite", "gbif"), ("Hill", "", "wikipedia")] * 2
+    silver = tables.of("place string, poi string, source string", facts)
     for _ in range(2):
-        graph.merge_facts(warehouse, names(tables, ["Bare"]), tables.of("place string, poi string, source string", facts))
+        graph.merge_facts(warehouse, names(tables, ["Bare"]), silver)
 
     edges = warehouse.table(graph.EDGES).read()
     assert tuples(edges) == [("Hill", "HAS_POI", "Kite"), ("Hill", "OBSERVED", "Kite")]

@@ -6,6 +6,7 @@ the one place where the audit trail needs Python, and it runs on Arrow batches.
 
 import json
 import re
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,7 @@ def canonical_texts(payloads: pd.Series, member: str | None = None) -> list[str]
     # Numbers are read as bytes, which keeps their spelling and tells them apart from strings.
     decoder = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode, parse_constant=_refuse)
 
+    @cache
     def canonical(payload: str | None) -> str:
         try:
             value = decoder.decode(payload or "")

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waycairn.operators.audit.bodies import event_body
-from waycairn.operators.relational import look_up, union_all
-from waycairn.sources.scratch import staged, staged_with
+from waycairn.operators.audit.bodies import distinct_events, event_body
+from waycairn.operators.relational import look_up
+from waycairn.sources.scratch import StagedSeries, staged, staged_with
 
 LEG_EVENTS = 500_000
 
@@ -47,43 +47,41 @@ def chain_head(audit: DataFrame) -> Head:
 def link_events(
     events: DataFrame, chain_by: str | None = None, head: Head = Head(), leg_events: int = LEG_EVENTS
 ) -> DataFrame:
-    """Chain distinct events in ``(ts, event_id)`` order, per ``chain_by`` or all in one chain.
+    """Chain events in ``(ts, event_id)`` order, per ``chain_by`` or all in one chain; copies count once.
 
-    Every chain continues from ``head``. Adds ``seq``, ``prev_hash``, ``hash``, and ``is_head`` for
-    the last event of a chain.
+    Every chain continues from ``head``. The result has the events' content, ``seq``, ``prev_hash``,
+    ``hash``, and ``is_head`` for the last event of a chain.
     """
-    events = events.withColumn("chain", F.col(chain_by) if chain_by else F.lit(""))
-    lengths = events.groupBy("chain").agg(F.count("*").alias("length"))
-    long_chains = lengths.where(F.col("length") > leg_events)
-    events = events.withColumns(
-        {"body": event_body(), "seq": F.lit(head.seq).cast("bigint"), "prev_hash": F.lit(head.hash)}
-    )
+    chain = (F.col(chain_by) if chain_by else F.lit("")).alias("chain")
+    # Counting copies too can only overstate a length, and it keeps payloads out of this pass.
+    long_chains = events.groupBy(chain).count().where(F.col("count") > leg_events)
+    start = {"seq": F.lit(head.seq).cast("bigint"), "prev_hash": F.lit(head.hash)}
+    events = distinct_events(events).withColumns({"chain": chain, "body": event_body(), **start})
     if long_chains.isEmpty():
         return _link(events).drop("chain")
-    long_chains, total = staged_with(long_chains, events=F.sum("length"))
+    long_chains, total = staged_with(long_chains, events=F.sum("count"))
     events = staged(events)
     short = _link(events.join(long_chains, "chain", "left_anti"))
-    legs = _relay(events.join(long_chains, "chain"), math.ceil(total["events"] / leg_events))
-    long = union_all(legs).withColumn("is_head", F.col("seq") == F.col("length") + head.seq)
-    return union_all([short, long]).drop("chain", "length")
+    long = _relay(events.join(long_chains, "chain", "left_semi"), math.ceil(total["events"] / leg_events))
+    return short.unionByName(long).drop("chain")
 
 
-def _relay(events: DataFrame, ranges: int) -> Iterator[DataFrame]:
+def _relay(events: DataFrame, ranges: int) -> DataFrame:
     """Cut chains into ``ranges`` sorted stretches, and link the n-th leg of all chains at a time."""
     ranged = staged(events.repartitionByRange(ranges, *_ORDER).withColumn("range", F.spark_partition_id()))
-    stretches = ranged.select("chain", "range").distinct()
-    leg_number = F.row_number().over(Window.partitionBy("chain").orderBy("range"))
-    stretches, longest = staged_with(stretches.withColumn("leg", leg_number), legs=F.max("leg"))
-    by_leg = staged(ranged.join(stretches, ["chain", "range"]).drop("range"), "leg")
+    in_order = Window.partitionBy("chain").orderBy("range")
+    numbering = {"leg": F.row_number().over(in_order), "is_last_leg": F.lead("range").over(in_order).isNull()}
+    legs, longest = staged_with(ranged.select("chain", "range").distinct().withColumns(numbering), legs=F.max("leg"))
+    by_leg = staged(ranged.join(legs, ["chain", "range"]).drop("range"), "leg")
 
-    linked = None
+    done, linked = StagedSeries(events.sparkSession), None
     for number in range(1, longest["legs"] + 1):
         leg = by_leg.where(F.col("leg") == number).drop("leg")
         if linked is not None:
-            heads = linked.groupBy("chain").agg(F.max("seq").alias("seq"), F.max_by("hash", "seq").alias("prev_hash"))
+            heads = linked.where("is_head").select("chain", "seq", F.col("hash").alias("prev_hash"))
             leg = look_up(leg.drop("seq", "prev_hash"), heads, {"chain": F.col("chain")})
-        linked = staged(_link(leg))
-        yield linked
+        linked = done.add(_link(leg))
+    return done.read().withColumn("is_head", F.col("is_head") & F.col("is_last_leg")).drop("is_last_leg")
 
 
 def _link(events: DataFrame) -> DataFrame:

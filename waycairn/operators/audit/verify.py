@@ -46,14 +46,17 @@ def verify(audit: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.count_if("own").alias("holders"), F.count_if(~F.col("own")).alias("followers"))
     )
+    # Nearly every link has one holder and one follower, so only the others are joined back.
+    holders, followers = (F.coalesce(name, F.lit(1)) for name in ("holders", "followers"))
+    irregular = digests.where((followers > 1) | ((followers == 1) & (holders != 1)))
     starts_chain = F.col("prev_hash") == ""
-    other_holders = F.col("holders") - (F.col("hash") == F.col("prev_hash")).cast("int")
-    return look_up(rehashed(audit), digests, {"digest": F.col("prev_hash")}).select(
+    other_holders = holders - (F.col("hash") == F.col("prev_hash")).cast("int")
+    return look_up(rehashed(audit), irregular, {"digest": F.col("prev_hash")}).select(
         "event_id",
         "plan_id",
         "hash_ok",
         (starts_chain | (other_holders > 0)).alias("link_ok"),
-        (~starts_chain & (F.col("followers") > 1)).alias("forked"),
+        (~starts_chain & (followers > 1)).alias("forked"),
         "copies",
     )
 

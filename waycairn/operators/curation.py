@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.payloads import read_json
 from waycairn.functions.text import first_non_empty, or_empty
-from waycairn.operators.relational import union_all, with_computed
+from waycairn.operators.relational import first_per_group, union_all, with_computed
 from waycairn.schemas import CALL_FAILED, HTTP_OK
 
 ARTICLES = "wikipedia_geosearch"
@@ -71,15 +71,10 @@ def mentions(bronze: DataFrame) -> DataFrame:
 
 def curate_runs(bronze: DataFrame) -> DataFrame:
     """Silver as refreshes accumulate it: one row per run, place and name, over all three sources."""
-    rank = F.array_position(F.lit(list(SOURCES)), F.col("source")).alias("rank")
-    silver_sources = F.lit([SILVER_ARTICLES, OBSERVATIONS, OCCURRENCES])
-    source = F.element_at(silver_sources, F.col("first.rank").cast("int")).alias("source")
-    return (
-        mentions(bronze)
-        .groupBy("poi", "place", "ingested_at")
-        .agg(F.min(F.struct(rank, "lat", "lon")).alias("first"))
-        .select("place", "first.lat", "first.lon", "poi", source, "ingested_at")
-    )
+    ranked = mentions(bronze).withColumn("rank", F.array_position(F.lit(list(SOURCES)), F.col("source")).cast("int"))
+    firsts = first_per_group(ranked, ["poi", "place", "ingested_at"], ["rank", "lat", "lon"])
+    source = F.element_at(F.lit([SILVER_ARTICLES, OBSERVATIONS, OCCURRENCES]), F.col("rank"))
+    return firsts.select(*PLACE_KEY, "poi", source.alias("source"), "ingested_at")
 
 
 def curate_articles(bronze: DataFrame) -> DataFrame:
@@ -87,21 +82,26 @@ def curate_articles(bronze: DataFrame) -> DataFrame:
 
     Every bronze row is read, whatever its status, because an error status may carry a good body.
     """
-    source = F.lit(SILVER_ARTICLES).alias("source")
-    return (
-        bronze.withColumn("poi", F.explode(article_titles(F.col("payload"))))
-        .groupBy("poi", "place")
-        .agg(F.min(F.struct("ingested_at", "lat", "lon")).alias("first"))
-        .select("place", "first.lat", "first.lon", "poi", source, "first.ingested_at")
-    )
+    titles = bronze.withColumn("poi", F.explode(article_titles(F.col("payload"))))
+    firsts = first_per_group(titles, ["poi", "place"], ["ingested_at", "lat", "lon"])
+    return firsts.select(*PLACE_KEY, "poi", F.lit(SILVER_ARTICLES).alias("source"), "ingested_at")
 
 
-def gold_places(silver: DataFrame, *extras: Column) -> DataFrame:
-    """The sorted set of names (``pois``) per place and position, plus any ``extras`` aggregates.
+def gold_places(silver: DataFrame) -> DataFrame:
+    """The sorted set of names (``pois``) per place and position."""
+    return _gathered(silver.select("poi", *PLACE_KEY).distinct())
 
-    Sets are built in every input partition first, so repeats of a popular place are never shuffled.
-    """
-    return silver.groupBy(*PLACE_KEY).agg(F.sort_array(F.collect_set("poi")).alias("pois"), *extras)
+
+def gold_places_with_runs(silver: DataFrame) -> DataFrame:
+    """Like ``gold_places``, with the ``first_run`` and ``last_run`` that gave the place a name."""
+    run = F.col("ingested_at")
+    names = silver.groupBy("poi", *PLACE_KEY).agg(F.min(run).alias("first"), F.max(run).alias("last"))
+    return _gathered(names, F.min("first").alias("first_run"), F.max("last").alias("last_run"))
+
+
+def _gathered(names: DataFrame, *extras: Column) -> DataFrame:
+    """Repeats are gone before names are gathered, so a popular place's task gets only its result."""
+    return names.groupBy(*PLACE_KEY).agg(F.sort_array(F.collect_list("poi")).alias("pois"), *extras)
 
 
 def place_document() -> Column:

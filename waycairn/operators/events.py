@@ -43,16 +43,23 @@ REQUIRED_STAGES = {
 _QUANTILE_ACCURACY = 10_000
 
 
+def _is_well_formed(prefix: str) -> Column:
+    return F.col("topic").rlike(rf"\A{re.escape(prefix)}/plan/[^/]+/[^/]+\z")
+
+
+def _topic_parts() -> dict[str, Column]:
+    last_two = F.substring_index("topic", "/", -2)
+    return {"plan_id": F.substring_index(last_two, "/", 1), "stage": F.substring_index("topic", "/", -1)}
+
+
 def with_topic_parts(events: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """Add ``plan_id`` and ``stage``; both are null for a foreign or malformed topic."""
-    pattern = rf"\A{re.escape(prefix)}/plan/([^/]+)/([^/]+)\z"
-    plan_id, stage = (non_empty(F.regexp_extract("topic", pattern, group)) for group in (1, 2))
-    return events.withColumns({"plan_id": plan_id, "stage": stage})
+    return events.withColumns({name: F.when(_is_well_formed(prefix), part) for name, part in _topic_parts().items()})
 
 
 def plan_events(events: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """The events with a well-formed topic, with their ``plan_id`` and ``stage``."""
-    return with_topic_parts(events, prefix).where(F.col("stage").isNotNull())
+    return events.where(_is_well_formed(prefix)).withColumns(_topic_parts())
 
 
 def progress_events(plans: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
@@ -120,14 +127,15 @@ def readiness(events: DataFrame, required: Mapping[str, Sequence[str]] = REQUIRE
 
 def tally_events(events: DataFrame) -> DataFrame:
     """Each distinct event as a ``digest``, with its hour, stage, ``copies`` and whether it is ``readable``."""
-    identity = F.to_json(F.struct("topic", "message", F.unix_micros("ts")))
-    return with_topic_parts(events.groupBy("topic", "message", "ts").agg(F.count("*").alias("copies"))).select(
+    # The topic's length says where it ends, and a null message differs from an empty one by a separator.
+    identity = F.concat_ws(" ", F.unix_micros("ts"), F.octet_length("topic"), "topic", "message")
+    described = with_topic_parts(events).select(
         F.unhex(F.sha2(identity, 256)).alias("digest"),
         utc_hour_start(F.col("ts")).alias("hour_start"),
         F.coalesce("stage", F.lit(MALFORMED)).alias("stage"),
         is_json_object(F.col("message")).alias("readable"),
-        "copies",
     )
+    return described.groupBy(*described.columns).agg(F.count("*").alias("copies"))
 
 
 def hourly_health(tallies: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The catalogue is folded into one row per language and one per activity, and joined to the plans.
 Lists can then be translated in place, without exploding and regrouping them. No join is hinted:
-Spark broadcasts the catalogue as long as it measures small.
+Spark broadcasts the catalogue as long as it measures small, and splits the hot keys otherwise.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waycairn.operators.relational import look_up
+
 FALLBACK_LANGUAGE = "en"
 
 # The supported language codes and their English names.
@@ -38,12 +40,8 @@ def with_phrasebook(rows: DataFrame, phrases: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("text_key", "text"))))
     )
     fallback = F.when(~F.col("lang").eqNullSafe(FALLBACK_LANGUAGE), FALLBACK_LANGUAGE)
-    return (
-        rows.join(book.toDF("lang", "own_phrases"), "lang", "left")
-        .withColumn("fallback_lang", fallback)
-        .join(book.toDF("fallback_lang", "fallback_phrases"), "fallback_lang", "left")
-        .drop("fallback_lang")
-    )
+    rows = look_up(rows, book.toDF("lang", "own_phrases"), {"lang": F.col("lang")})
+    return look_up(rows, book.toDF("lang", "fallback_phrases"), {"lang": fallback})
 
 
 def translated(key: Column) -> Column:
@@ -74,4 +72,4 @@ def with_base_kit(requests: DataFrame, phrases: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(slot))["text_key"].alias(f"{section}_kit")
 
     kits = phrases.select("text_key", F.inline("kit_slots")).groupBy("activity_type").agg(*map(keys_of, KIT_SECTIONS))
-    return requests.join(kits, "activity_type", "left")
+    return look_up(requests, kits, {"activity_type": F.col("activity_type")})

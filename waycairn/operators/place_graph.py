@@ -6,14 +6,12 @@ name would link every pair of its places. All walks go through the shared names
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.operators.curation import SILVER_ARTICLES
-from waycairn.operators.relational import look_up, top_per_group, union_all
-from waycairn.sources.scratch import staged, staged_with, staged_with_count
+from waycairn.operators.relational import look_up, top_per_group
+from waycairn.sources.scratch import StagedSeries, staged
 
 PLACE, POI, SPECIES = "Place", "POI", "Species"
 HAS_POI, OBSERVED = "HAS_POI", "OBSERVED"
@@ -99,18 +97,18 @@ def hops_from(origins: DataFrame, places: DataFrame, links: DataFrame) -> DataFr
     A breadth-first search from all origins at once. Links go both ways, so a neighbour of the
     frontier is new unless it lies in the frontier or in the level before it.
     """
-    frontier = places.join(origins, "place", "left_semi").select("place", F.col("place").alias("origin"))
-    levels = []
-    for hops in count():
-        frontier, reached = staged_with_count(frontier.withColumn("hops", F.lit(hops)))
-        levels.append(frontier)
-        if not reached:
-            break
+    shared_names = links.groupBy("poi").count().where(F.col("count") > 1)
+    links = staged(look_up(links, shared_names, {"poi": F.col("poi")}).dropna(subset=["count"]).drop("count"))
+    levels = StagedSeries(places.sparkSession)
+    at_origin = places.join(origins, "place", "left_semi").select("place", F.col("place").alias("origin"))
+    previous = frontier = levels.add(at_origin.withColumn("hops", F.lit(0)))
+    while levels.sizes[-1]:
         via = links.join(frontier, "place").groupBy("poi").agg(F.min("origin").alias("origin"))
-        neighbours = look_up(links, via, {"poi": F.col("poi")}).where(F.col("origin").isNotNull())
-        frontier = (
+        neighbours = look_up(links, via, {"poi": F.col("poi")}).dropna(subset=["origin"])
+        reached = (
             neighbours.groupBy("place")
             .agg(F.min("origin").alias("origin"))
-            .join(union_all(levels[-2:]), "place", "left_anti")
+            .join(frontier.union(previous), "place", "left_anti")
         )
-    return places.join(union_all(levels), "place", "left").select("place", "hops", "origin")
+        previous, frontier = frontier, levels.add(reached.withColumn("hops", F.lit(len(levels.sizes))))
+    return places.join(levels.read(), "place", "left").select("place", "hops", "origin")

@@ -20,11 +20,15 @@ from waycairn.sources.scratch import staged, staged_with
 
 # A name is common when more than this many places have it.
 COMMON_PLACES = 32
+# The most names of one place that a task sorts.
+SORTED_NAMES = 1_000_000
 
 _PAIR = ["place", "size", "other_place", "other_size"]
 
 
-def similar_places(links: DataFrame, keep: int = 5, common_places: int = COMMON_PLACES) -> DataFrame:
+def similar_places(
+    links: DataFrame, keep: int = 5, common_places: int = COMMON_PLACES, sorted_names: int = SORTED_NAMES
+) -> DataFrame:
     """``place, ord, other_place, shared, jaccard`` from distinct ``place, poi`` links."""
     sizes = links.groupBy("place").agg(F.count("*").alias("size"))
     holders = links.groupBy("poi").agg(F.count("*").alias("places"))
@@ -35,7 +39,7 @@ def similar_places(links: DataFrame, keep: int = 5, common_places: int = COMMON_
     rare = entries.where(~is_common)
     pairs = _meet(rare, rare).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
     if found["common"]:
-        pairs = _with_common_names(staged(pairs), entries.where(is_common), keep)
+        pairs = _with_common_names(staged(pairs), staged(_with_tails(entries.where(is_common), sorted_names)), keep)
     return _best(pairs, keep).select("place", "ord", "other_place", "shared", "jaccard")
 
 
@@ -53,16 +57,29 @@ def _best(pairs: DataFrame, keep: int) -> DataFrame:
     return top_per_group(scored, ["place"], [F.desc("jaccard"), F.desc("shared"), "other_place"], keep)
 
 
-def _with_common_names(rare_pairs: DataFrame, common: DataFrame, keep: int) -> DataFrame:
-    """Add the pairs that only common names make, and count common names into every ``shared``."""
-    # A name's "tail" is the name together with the place's commoner ones, known by a 128-bit digest.
-    tail = Window.partitionBy("place").orderBy(F.desc("places"), "poi").rowsBetween(Window.unboundedPreceding, 0)
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "poi")).over(tail) for half in range(2)))
-    tails = staged(common.withColumns({"tail": digest, "tail_size": F.count("*").over(tail)}))
+def _with_tails(common: DataFrame, sorted_names: int) -> DataFrame:
+    """Add each name's ``tail``, a 128-bit digest of it and the place's commoner names, and ``tail_size``.
+
+    A place with over ``sorted_names`` names is not sorted in one task. Each of its tails counts as
+    unique and as long as can be, which only makes the thinning more careful.
+    """
+    is_huge = F.col("size") > sorted_names
+    by_place = Window.partitionBy("place", F.when(is_huge, F.col("poi")))
+    tail = by_place.orderBy(F.desc("places"), "poi").rowsBetween(Window.unboundedPreceding, 0)
+    halves = (F.xxhash64(F.lit(half), "poi", F.when(is_huge, F.col("place"))) for half in range(2))
+    return common.withColumns(
+        {
+            "tail": F.struct(*(F.bit_xor(half).over(tail) for half in halves)),
+            "tail_size": F.when(is_huge, F.col("size")).otherwise(F.count("*").over(tail)),
+        }
+    )
 
+
+def _with_common_names(rare_pairs: DataFrame, tails: DataFrame, keep: int) -> DataFrame:
+    """Add the pairs that only common names make, and count common names into every ``shared``."""
     floors = _best(rare_pairs, keep).where(F.col("ord") == keep).select("place", F.col("jaccard").alias("floor"))
     floor = F.zeroifnull("floor")
-    seekers = tails.join(floors, "place", "left").where(F.col("tail_size") / F.col("size") >= floor)
+    seekers = look_up(tails, floors, {"place": F.col("place")}).where(F.col("tail_size") / F.col("size") >= floor)
     # One more than is kept, because a place may be among the best of its own kind.
     stand_ins = staged(top_per_group(tails, ["tail", "poi"], ["size", "place"], keep + 1))
     hopeful = _meet(seekers, stand_ins).where(_jaccard(F.least("tail_size", "other_size")) >= floor)
@@ -72,8 +89,11 @@ def _with_common_names(rare_pairs: DataFrame, common: DataFrame, keep: int) -> D
     )
     # Going through the smaller place's names keeps a huge place from being listed once per partner.
     is_smaller, place, other = F.col("size") <= F.col("other_size"), F.col("place"), F.col("other_place")
-    roles = {"smaller": F.when(is_smaller, place).otherwise(other), "larger": F.when(is_smaller, other).otherwise(place)}
-    held = common.select("place", "poi")
+    roles = {
+        "smaller": F.when(is_smaller, place).otherwise(other),
+        "larger": F.when(is_smaller, other).otherwise(place),
+    }
+    held = tails.select("place", "poi")
     in_common = (
         candidates.withColumns(roles)
         .join(held.toDF("smaller", "poi"), "smaller")

@@ -18,6 +18,7 @@ from waycairn.operators.access import access_codes, access_notes
 from waycairn.operators.relational import look_up, union_all
 from waycairn.operators.replies import ADMIN_PARTS, label_of
 from waycairn.operators.spatial import Layer, as_lists, rank_nearby, summarize_nearby
+from waycairn.sources.scratch import staged
 
 # The knowledge-base types that count as heritage.
 HERITAGE_TYPES = (
@@ -56,7 +57,9 @@ _HIT_TYPES = {
 _SKETCH_BITS = 12
 
 
-def _feature_layer(name: str, where: Column, radius_km: float, keep: int, outlined: bool = False, **fields: Column) -> Layer:
+def _feature_layer(
+    name: str, where: Column, radius_km: float, keep: int, outlined: bool = False, **fields: Column
+) -> Layer:
     fields = {"feature_id": F.col("feature_id"), **fields}
     return Layer(name, where, fields, keep, radius_km, outline=F.col("outline") if outlined else None)
 
@@ -125,8 +128,9 @@ def observations(radius_km: float = 10, keep: int = 30) -> Layer:
 
 
 def distinct_starts(requests: DataFrame) -> DataFrame:
-    """The start positions that ``requests`` use, each once, as search points."""
-    return requests.select(*(value.alias(name) for name, value in at(F.col("activity_start")).items())).distinct()
+    """The start positions that ``requests`` use, each once. A search reads them often, so they are staged."""
+    position = at(F.col("activity_start"))
+    return staged(requests.withColumns(position).select(*position).distinct())
 
 
 def at(location: Column) -> dict[str, Column]:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.relational import first_per_group, look_up
 from waycairn.operators.vectors.embeddings import DIMENSIONS
+from waycairn.operators.vectors.matrices import unit_matrix
 
 
 def cosine(a: Column, b: Column) -> Column:
-    """The cosine similarity of two non-zero vectors, in double precision."""
+    """The cosine similarity of two equally long, non-null vectors, in double precision.
 
-    def dot(left: Column, right: Column) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+    Spark interprets ``aggregate`` and ``zip_with`` element by element, which is far slower than this.
+    """
+
+    @F.arrow_udf(DoubleType())
+    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array((unit_matrix(left) * unit_matrix(right)).sum(axis=1))
 
-    return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
+    return similarity(a, b)
 
 
 def vector_problem(vector: Column, dimensions: int = DIMENSIONS) -> Column:
@@ -58,16 +64,14 @@ def mark_stale(points: DataFrame) -> DataFrame:
 
     A point whose place or position is unknown cannot be matched to another, and is always kept.
     """
-    identified = F.col("place").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    group = (*PLACE_KEY, "lone_id")
-    points = points.withColumn("lone_id", F.when(~identified, F.col("point_id")))
-    survivors = newest(points, *group).select(
-        *group, F.col("point_id").alias("kept_id"), F.col("vector").alias("kept_vector")
+    survivors = newest(points.dropna(subset=list(PLACE_KEY)), *PLACE_KEY).select(
+        *PLACE_KEY, F.col("point_id").alias("kept_id"), F.col("vector").alias("kept_vector")
     )
-    kept = F.col("point_id") == F.col("kept_id")
-    similarity = F.when(kept, 1.0).otherwise(cosine(F.col("vector"), F.col("kept_vector")))
+    kept_id = F.coalesce("kept_id", "point_id")
+    kept = F.col("point_id") == kept_id
+    similarity = F.when(kept, 1.0).otherwise(cosine(F.col("vector"), F.coalesce("kept_vector", "vector")))
     return (
-        look_up(points, survivors, {name: F.col(name) for name in group})
-        .withColumns({"kept": kept, "similarity": similarity})
-        .drop("lone_id", "kept_vector")
+        look_up(points, survivors, {name: F.col(name) for name in PLACE_KEY})
+        .withColumns({"kept_id": kept_id, "kept": kept, "similarity": similarity})
+        .drop("kept_vector")
     )

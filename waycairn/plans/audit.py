@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.text import content_uuid
 from waycairn.functions.times import iso_instant
-from waycairn.operators.audit.bodies import distinct_events
 from waycairn.operators.audit.chain import LEG_EVENTS, chain_head, link_events
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
@@ -56,6 +55,7 @@ class AuditTrail:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table(_SEQUENCED)
+        self._sealed_up_to = 0
 
     def adopt(self, audit: DataFrame) -> int:
         """Store the already sealed events of another log unchanged; return how many were new."""
@@ -65,12 +65,19 @@ class AuditTrail:
     def seal(self, pending: DataFrame | None = None, leg_events: int = LEG_EVENTS) -> int:
         """Chain the events that are not stored yet onto the head; return how many.
 
-        ``pending`` defaults to the outbox. Stored rows are never changed.
+        ``pending`` defaults to the outbox. Stored rows are never changed, and few of them are read:
+        copies of an event share its time, and the head is no older than the last one seen here.
         """
         pending = self.warehouse.table(AUDIT_OUTBOX).read() if pending is None else pending
+        earliest, latest = pending.agg(F.min("ts"), F.max("ts")).first()
+        if earliest is None:
+            return 0
         stored = self.table.read()
-        new = distinct_events(pending).join(stored.select("event_id"), "event_id", "left_anti")
-        return self.table.append(link_events(new, head=chain_head(stored), leg_events=leg_events))
+        new = pending.join(stored.where(F.col("ts").between(earliest, latest)), "event_id", "left_anti")
+        head = chain_head(stored.where(F.col("seq") >= self._sealed_up_to) if self._sealed_up_to else stored)
+        count = self.table.append(link_events(new, head=head, leg_events=leg_events))
+        self._sealed_up_to = head.seq + count
+        return count
 
     def sealed_here(self) -> DataFrame:
         """The events that ``seal`` appended, as opposed to adopted ones."""

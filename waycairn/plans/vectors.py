@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waycairn.operators.vectors import collection
 from waycairn.operators.vectors.embeddings import DIMENSIONS
+from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 COLLECTION = TableSpec(
@@ -34,14 +35,14 @@ def apply_upserts(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
         written = F.struct("refreshed_at", "call_id")
         stored = points.read().select("point_id", written.alias("stored"))
         is_newer = F.col("stored").isNull() | (written > F.col("stored"))
-        incoming = incoming.join(stored, "point_id", "left").where(is_newer)
+        incoming = staged(incoming.join(stored, "point_id", "left").where(is_newer))
     points.upsert(incoming)
     return points.read()
 
 
 def compact(warehouse: Warehouse) -> DataFrame:
-    """Keep only the newest point of each place; return every earlier point, marked by ``mark_stale``."""
+    """Keep only the newest point of each place; return what ``mark_stale`` says of every point."""
     points = warehouse.table(COLLECTION)
-    marked = collection.mark_stale(points.read())
-    points.replace(marked.where("kept"))
+    marked = staged(collection.mark_stale(points.read()).drop("vector"))
+    points.replace(points.read().join(marked.where(~F.col("kept")), "point_id", "left_anti"))
     return marked

@@ -32,7 +32,7 @@ def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_chain_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trail rebuilt as one hash chain per plan, with each chain's head marked."""
-    links = chain.link_events(bodies.distinct_events(_log(spark, data_dir)), chain_by="plan_id")
+    links = chain.link_events(_log(spark, data_dir), chain_by="plan_id")
     return links.select("event_id", "plan_id", "seq", "prev_hash", "hash", "is_head")
 
 

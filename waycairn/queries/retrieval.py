@@ -51,8 +51,8 @@ def search_places_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored collection after merging the upserts of the earlier refreshes, and then the latest."""
     calls, warehouse = _calls(spark, data_dir), Warehouse.scratch(spark)
-    micros = F.unix_micros("refreshed_at")
-    earlier = micros < calls.agg(F.max(micros)).first()[0]
+    latest_micros = calls.agg(F.max(F.unix_micros("refreshed_at"))).first()[0] or 0
+    earlier = F.col("refreshed_at") < F.timestamp_micros(F.lit(latest_micros))
     vectors.apply_upserts(warehouse, calls.where(earlier))
     points = vectors.apply_upserts(warehouse, calls.where(~earlier))
     return points.withColumn("vector_dim", F.size("vector")).drop("vector")

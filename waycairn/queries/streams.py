@@ -21,7 +21,7 @@ def stream_publish_stage_events(spark: SparkSession, data_dir: str) -> DataFrame
     """Plan requests as they arrive, and return the progress events that were published."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     events.publish_progress(warehouse, raw.stream("plan_requests"), lookups_in(raw)).awaitTermination()
-    return warehouse.table(events.PUBLISHED).read()
+    return warehouse.table(events.PUBLISHED).read().drop("batch_id")
 
 
 def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:

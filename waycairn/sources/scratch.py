@@ -43,18 +43,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _new_staging_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "staged")
+    if (made := _staged_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage and computes the rows once. Unlike ``checkpoint()`` it also gives the
     optimizer their true size, and lets later reads prune columns and partitions.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    if (made := _staged_in_scope.get()) is not None:
-        made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, _new_staging_folder(rows.sparkSession), *partition_by)
 
 
 def staged_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -70,6 +77,28 @@ def staged_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
+class StagedSeries:
+    """The alike results of a loop's passes, staged in one folder so that they read back as one scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = _new_staging_folder(spark)
+        self._schema = None
+        self.sizes: list[int] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Stage the next result, note its number of rows in ``sizes``, and return it."""
+        written = Observation()
+        stored = _write_and_read(rows.observe(written, F.count("*").alias("rows")), f"{self._folder}/{len(self.sizes)}")
+        self._schema = stored.schema
+        self.sizes.append(written.get["rows"])
+        return stored
+
+    def read(self) -> DataFrame:
+        """The rows of all results so far."""
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that ``staged`` creates within the block, once the block ends.

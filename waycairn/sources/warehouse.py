@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from waycairn.sources import files
 from waycairn.sources.scratch import new_folder
 
+_log = logging.getLogger(__name__)
+
 _NAMESPACE = re.compile(r"\w+(\.\w+)?", re.ASCII)
 _COMPLETE = "_COMPLETE"
 
@@ -82,10 +85,13 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return how many. One bad row refuses them all."""
-        rows.sparkSession.catalog.refreshTable(self.name)
-        written = Observation()
-        self._conform(rows, self.read().columns, written).write.insertInto(self.name)
-        return written.get["rows"]
+        # A stream's batches belong to a session of their own, which may remember an older version.
+        session, written = rows.sparkSession, Observation()
+        session.catalog.refreshTable(self.name)
+        self._conform(rows, session.table(self.name).columns, written).write.insertInto(self.name)
+        count = written.get["rows"]
+        _log.info("%s: appended %d rows", self.name, count)
+        return count
 
     def insert_new(self, rows: DataFrame, among: Column | None = None) -> int:
         """Append the rows whose key is not stored yet, which makes a repeated job harmless.
@@ -107,19 +113,21 @@ class Table:
         count = written.get["rows"]
         if count or not unless_empty:
             self._publish(version)
+            _log.info("%s: replaced by version %d with %d rows", self.name, version, count)
         return count
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Insert rows with a new key and replace those with a known one.
 
-        Where the rows are costly to compute, ``keys`` may give their keys more cheaply.
+        The table is only rewritten if some key is known. Where the rows are costly to compute,
+        ``keys`` may give their keys more cheaply.
         """
         keys = (rows if keys is None else keys).select(*self.spec.key)
-        rows = rows.select(*self.schema.names)
-        if self.has_files():
+        if not self.has_files() or self.read().join(keys, keys.columns, "left_semi").isEmpty():
+            self.append(rows)
+        else:
             others = self.read().join(keys, keys.columns, "left_anti")
-            rows = rows.unionByName(others.select(*self.schema.names))
-        self.replace(rows)
+            self.replace(rows.select(*self.schema.names).union(others.select(*self.schema.names)))
 
     def has_files(self) -> bool:
         """False if nothing was ever written, which is known without running a job."""
@@ -133,9 +141,16 @@ class Table:
         return [self._folder(old) for old in sorted(self._versions(complete=False)) if old < current]
 
     def _conform(self, rows: DataFrame, stored_names: list[str], written: Observation) -> DataFrame:
-        types = {field.name: field.dataType for field in self.schema}
-        values = [F.col(name).cast(types[name]) if name in types else F.lit(None) for name in stored_names]
-        rows = rows.select(values).toDF(*stored_names)
+        given = dict(rows.dtypes)
+
+        def typed(name: str) -> Column:
+            if name not in self.schema.names:
+                return F.lit(None)
+            declared = self.schema[name].dataType
+            # Even a cast that only changes nullability would rebuild a nested value field by field.
+            return F.col(name) if given.get(name) == declared.simpleString() else F.col(name).cast(declared)
+
+        rows = rows.select([typed(name).alias(name) for name in stored_names])
         required = [f"{field.name} IS NOT NULL" for field in self.schema if not field.nullable]
         first = F.col(stored_names[0])
         for check in (*required, *self.spec.checks):

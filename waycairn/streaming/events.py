@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waycairn.functions.times import utc_date
+from waycairn.functions.times import utc_date, utc_hour_start
 from waycairn.operators import advice, events
 from waycairn.operators.dossiers import Lookups, enrich
 from waycairn.schemas import RAW_SCHEMAS
@@ -16,7 +16,7 @@ from waycairn.sources.scratch import staged, staged_with
 from waycairn.sources.warehouse import TableSpec, Warehouse
 from waycairn.streaming.sinks import LiveTable, for_each_batch, start
 
-PUBLISHED = TableSpec("stage_event", RAW_SCHEMAS["stage_events"], key=("topic",))
+PUBLISHED = TableSpec("stage_event", f"{RAW_SCHEMAS['stage_events']}, batch_id bigint", key=("topic",))
 STAGE_HEALTH = TableSpec(
     "stage_health",
     "hour_start timestamp, stage string, deliveries bigint, events bigint, unreadable bigint",
@@ -24,9 +24,9 @@ STAGE_HEALTH = TableSpec(
 )
 EVENT_TALLIES = TableSpec(
     "stage_event_tally",
-    "digest binary, hour_start timestamp, stage string, readable boolean, copies bigint, batch_id bigint, day date",
+    "digest binary, hour_start timestamp, stage string, readable boolean, copies bigint, batch_id bigint, week date",
     key=("digest", "batch_id"),
-    partition_by="day",
+    partition_by="week",
 )
 _DELIVERY = "plan_id string, stage string, message string, ts timestamp, subscriber string"
 
@@ -39,9 +39,10 @@ def publish_progress(
     """Plan requests as they arrive, and append one event per plan and stage to ``PUBLISHED``."""
     published = warehouse.table(PUBLISHED)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         plans = advice.with_risk_flags(enrich(staged(batch), lookups))
-        published.insert_new(events.progress_events(plans).withColumn("ts", F.current_timestamp()))
+        stamped = events.progress_events(plans).withColumns({"ts": F.current_timestamp(), "batch_id": F.lit(batch_id)})
+        published.insert_new(stamped, among=F.col("batch_id") == batch_id)
 
     return for_each_batch(requests, publish, published.home, every)
 
@@ -86,16 +87,17 @@ def monitor_stages(warehouse: Warehouse, stage_events: DataFrame, every: str | N
     """Keep the live table ``STAGE_HEALTH`` of hourly counts per stage.
 
     An event counts however late it comes, so a state store would have to hold every event for good.
-    Events are tallied in a table by day instead, and a batch recounts only the hours that it touches.
+    Events are tallied in a table by week instead, and a batch recounts only the hours that it touches.
     """
     tallies = warehouse.table(EVENT_TALLIES)
+    week = F.trunc(utc_date(F.col("hour_start")), "week")
 
     def recounted(batch: DataFrame, batch_id: int) -> DataFrame:
-        filed = {"batch_id": F.lit(batch_id), "day": utc_date(F.col("hour_start"))}
-        arrived, touched = staged_with(events.tally_events(batch).withColumns(filed), days=F.collect_set("day"))
-        on_those_days = F.col("day").isin(list(touched["days"]))
-        tallies.insert_new(arrived.hint("rebalance", "day"), among=on_those_days & (F.col("batch_id") == batch_id))
-        hours = arrived.select("hour_start").distinct()
-        return events.hourly_health(tallies.read().where(on_those_days).join(hours, "hour_start", "left_semi"))
+        hours = batch.select(utc_hour_start(F.col("ts")).alias("hour_start")).distinct()
+        hours, touched = staged_with(hours, weeks=F.collect_set(week))
+        in_those_weeks = F.col("week").isin(list(touched["weeks"]))
+        arrived = events.tally_events(batch).withColumns({"batch_id": F.lit(batch_id), "week": week})
+        tallies.insert_new(arrived, among=in_those_weeks & (F.col("batch_id") == batch_id))
+        return events.hourly_health(tallies.read().where(in_those_weeks).join(hours, "hour_start", "left_semi"))
 
     return LiveTable(warehouse, STAGE_HEALTH).follow(stage_events, every, recounted)

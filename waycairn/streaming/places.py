@@ -22,10 +22,9 @@ def merge_into_gold(warehouse: Warehouse, bronze: DataFrame, every: str | None =
     union, so repeats, replays and arrival order change nothing.
     """
     gold = LiveTable(warehouse, LIVE_GOLD)
-    runs = (F.min("ingested_at").alias("first_run"), F.max("ingested_at").alias("last_run"))
 
     def merged(batch: DataFrame, _batch_id: int) -> DataFrame:
-        arrived = curation.gold_places(curation.mentions(batch), *runs)
+        arrived = curation.gold_places_with_runs(curation.mentions(batch))
         if not gold.table.has_files():
             return arrived
         stored = gold.read(batch.select(*gold.key).distinct()).select(*gold.key, F.struct("*").alias("stored"))
