@@ -23,34 +23,29 @@ from waycairn.operators import tiles
 from waycairn.operators.relational import spread_by, top_per_group, union_all
 from waycairn.operators.spatial import grid, pruning
 from waycairn.operators.spatial.layers import SEARCH_KEY, LayerSet
-from waycairn.sources.scratch import staged, staged_with
+from waycairn.sources.scratch import staged
 
 
 def promising_pairs(
     layers: LayerSet, probes: DataFrame, candidates: DataFrame, crowding: grid.Crowding, depth: int = 0
 ) -> DataFrame:
     """Pairs in range, as ``LayerSet.matches`` gives them, that include every pair which can be kept."""
-    crowded = grid.crowded_cells(probes, candidates, crowding)
-    is_cut = (F.least("left_blocks", "right_blocks") > crowding.fan_out) & F.lit(depth < grid.MAX_DEPTH)
-    layout, cells = staged_with(
-        grid.tile_layout(crowded, crowding.tile_probes, crowding.tile_candidates),
-        crowded=F.count("*"),
-        cut=F.count_if(is_cut),
-    )
-    if not cells["crowded"]:
-        return _joined(layers, probes, candidates)
+    census = grid.take_census(probes, candidates, crowding)
+    if not census.crowded_cells:
+        return layers.matches(census.join(probes, candidates.drop("layer")))
 
-    ordinary = _joined(layers, grid.outside(probes, layout), grid.outside(candidates, layout))
+    layout = census.layout
+    ordinary = layers.matches(census.join(grid.outside(probes, layout), grid.outside(candidates, layout).drop("layer")))
     # Copies of a row would all be dealt into the same tile.
     candidates = grid.inside(candidates, layout).distinct()
-    if not cells["cut"]:
+    if not census.oversized_cells or depth == grid.MAX_DEPTH:
         return ordinary.union(_tiled(layers, probes, candidates, layout))
 
-    candidates, cut = staged(candidates), layout.where(is_cut)
+    candidates, cut = staged(candidates), layout.where(census.is_oversized)
     members = grid.inside(candidates, cut).withColumn("part", layers.cell_at(depth + 1))
     shortlists = top_per_group(members, ["part"], layers.precedence, layers.most_kept)
     shortlists = staged(shortlists.where(F.col("ord") <= layers.keep))
-    whole = _tiled(layers, probes, candidates, layout.where(~is_cut))
+    whole = _tiled(layers, probes, candidates, layout.where(~census.is_oversized))
     sent_ahead = _tiled(layers, probes, shortlists, cut.withColumn("right_blocks", F.lit(1).cast("bigint")))
     provisional = staged(layers.ranked(union_all([ordinary, whole, sent_ahead])))
 
@@ -59,10 +54,6 @@ def promising_pairs(
     return promising_pairs(layers, onward, by_part, crowding, depth + 1).unionByName(provisional.drop("ord"))
 
 
-def _joined(layers: LayerSet, probes: DataFrame, candidates: DataFrame) -> DataFrame:
-    return layers.matches(probes.join(candidates.drop("layer"), "cell"))
-
-
 def _tiled(layers: LayerSet, probes: DataFrame, candidates: DataFrame, layout: DataFrame) -> DataFrame:
     """The pairs in the cells of ``layout`` that are among a point's best within their tile."""
     probe_fields, candidate_fields = probes.drop("cell").schema, candidates.drop("cell", "layer").schema

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waycairn.functions.geo import EARTH_RADIUS_KM, haversine_km, millimetres
 from waycairn.operators import tiles
 from waycairn.operators.relational import look_up
+from waycairn.sources.scratch import staged
 
 POINT_KEY = ("at_lat", "at_lon")
 AXES = ("x", "y", "z")
@@ -30,6 +31,8 @@ SLACK_KM = 2e-6
 SPLIT = 8
 # After this many cuts a cell is about a millimetre wide.
 MAX_DEPTH = 8
+# No more probes than this are broadcast, which is about 40 MB.
+BROADCAST_PROBES = 500_000
 
 
 class Crowding(NamedTuple):
@@ -42,7 +45,7 @@ class Crowding(NamedTuple):
         fan_out: A crowded cell is cut into parts instead of repeating its rows more often than this.
     """
 
-    pairs: int = 250_000
+    pairs: int = 1_000_000
     tile_probes: int = 4_096
     tile_candidates: int = 131_072
     fan_out: int = 8
@@ -110,25 +113,52 @@ def _length(offsets: list[Column]) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
-def crowded_cells(probes: DataFrame, candidates: DataFrame, crowding: Crowding) -> DataFrame:
-    """Each crowded ``cell`` with its numbers of ``probes`` and ``candidates``. Only counts are shuffled."""
-    is_probe = F.col("is_probe")
-    return (
+class Census(NamedTuple):
+    """What counting the two sides of a grid join found.
+
+    Attributes:
+        layout: The crowded cells, with the blocks that their probes (left) and candidates (right) need.
+        is_oversized: Selects those of them that need more than ``fan_out`` blocks on both sides.
+        crowded_cells: How many cells are crowded.
+        oversized_cells: How many are oversized.
+        probe_rows: How many probes there are in all cells.
+    """
+
+    layout: DataFrame
+    is_oversized: Column
+    crowded_cells: int
+    oversized_cells: int
+    probe_rows: int
+
+    def join(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Join counted probes and candidates on ``cell``.
+
+        Spark's size estimates do not see that points were repeated, so the count picks the strategy.
+        """
+        return probes.hint("broadcast" if self.probe_rows <= BROADCAST_PROBES else "merge").join(candidates, "cell")
+
+
+def take_census(probes: DataFrame, candidates: DataFrame, crowding: Crowding) -> Census:
+    """Count probes and candidates by cell. Only positions are read, and only counts are shuffled."""
+    is_probe, found = F.col("is_probe"), Observation()
+    is_crowded = F.col("probes").cast("double") * F.col("candidates") > crowding.pairs
+    is_oversized = F.least("left_blocks", "right_blocks") > crowding.fan_out
+    cells = (
         probes.select("cell", F.lit(True).alias("is_probe"))
         .union(candidates.select("cell", F.lit(False)))
         .groupBy("cell")
         .agg(F.count_if(is_probe).alias("probes"), F.count_if(~is_probe).alias("candidates"))
-        .where(F.col("probes").cast("double") * F.col("candidates") > crowding.pairs)
-    )
-
-
-def tile_layout(cells: DataFrame, tile_probes: int, tile_candidates: int) -> DataFrame:
-    """Into how many blocks the probes (left) and candidates (right) of counted cells are dealt."""
-    return cells.select(
-        "cell",
-        tiles.block_count(F.col("probes"), tile_probes).alias("left_blocks"),
-        tiles.block_count(F.col("candidates"), tile_candidates).alias("right_blocks"),
+        .withColumn("left_blocks", tiles.block_count(F.col("probes"), crowding.tile_probes))
+        .withColumn("right_blocks", tiles.block_count(F.col("candidates"), crowding.tile_candidates))
+        .observe(
+            found,
+            F.count_if(is_crowded).alias("crowded_cells"),
+            F.count_if(is_crowded & is_oversized).alias("oversized_cells"),
+            F.zeroifnull(F.sum("probes")).alias("probe_rows"),
+        )
     )
+    layout = staged(cells.where(is_crowded).select("cell", "left_blocks", "right_blocks"))
+    return Census(layout, is_oversized, **found.get)
 
 
 def inside(rows: DataFrame, cells: DataFrame) -> DataFrame:

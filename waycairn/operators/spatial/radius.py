@@ -24,13 +24,13 @@ def within_radius(points: DataFrame, rows: DataFrame, radius_km: float, crowding
     """
     probes, candidates = _gridded(points, rows, radius_km)
     side = math.isqrt(crowding.pairs)
-    layout, crowded = staged_with_count(grid.tile_layout(grid.crowded_cells(probes, candidates, crowding), side, side))
-    if crowded:
-        left = tiles.left_tiles(probes.join(layout, "cell", "left"), F.struct(*points.columns))
-        right = tiles.right_tiles(candidates.join(layout, "cell", "left"), F.struct(*rows.columns))
-        pairs = spread_by(left, *TILE_KEY).join(spread_by(right, *TILE_KEY), list(TILE_KEY))
+    census = grid.take_census(probes, candidates, crowding._replace(tile_probes=side, tile_candidates=side))
+    if census.crowded_cells:
+        left = tiles.left_tiles(probes.join(census.layout, "cell", "left"), F.struct(*points.columns))
+        right = tiles.right_tiles(candidates.join(census.layout, "cell", "left"), F.struct(*rows.columns))
+        pairs = spread_by(left, *TILE_KEY).hint("merge").join(spread_by(right, *TILE_KEY), list(TILE_KEY))
     else:
-        pairs = probes.join(candidates, "cell")
+        pairs = census.join(probes, candidates)
     in_range = pairs.where(grid.pair_in_range(F.lit(radius_km)))
     return in_range.select(*points.columns, *rows.columns, grid.pair_distance_km().alias("distance_km"))
 
@@ -50,26 +50,25 @@ def summarize_nearby(
     rim are opened, or cut again.
     """
 
-    def summed(probes: DataFrame, candidates: DataFrame) -> DataFrame:
-        pairs = probes.join(candidates, "cell").where(grid.pair_in_range(F.lit(radius_km)))
-        return pairs.groupBy(*POINT_KEY).agg(*summaries)
-
-    probes, candidates = _gridded(points.select(*POINT_KEY), rows, radius_km)
-    worth_cutting = F.least("probes", "candidates") > crowding.fan_out
-    covered = grid.greatest_distance_km() <= radius_km
-    found = []
-    for depth in range(1, grid.MAX_DEPTH + 1):
-        cut, count = staged_with_count(grid.crowded_cells(probes, candidates, crowding).where(worth_cutting))
-        if not count:
-            break
-        found.append(summed(grid.outside(probes, cut), grid.outside(candidates, cut)))
-        members = staged(grid.inside(candidates, cut).withColumn("part", _cell(radius_km, depth)))
+    def summed(pairs: DataFrame) -> DataFrame:
+        return pairs.where(grid.pair_in_range(F.lit(radius_km))).groupBy(*POINT_KEY).agg(*summaries)
+
+    def partial_summaries(probes: DataFrame, candidates: DataFrame, depth: int) -> list[DataFrame]:
+        census = grid.take_census(probes, candidates, crowding._replace(tile_probes=1, tile_candidates=1))
+        if not census.oversized_cells or depth == grid.MAX_DEPTH:
+            return [summed(census.join(probes, candidates))]
+
+        cut, covered = census.layout.where(census.is_oversized), grid.greatest_distance_km() <= radius_km
+        uncut = summed(census.join(grid.outside(probes, cut), grid.outside(candidates, cut)))
+        members = staged(grid.inside(candidates, cut).withColumn("part", _cell(radius_km, depth + 1)))
         parts = staged(grid.parts_of(members, *summaries))
         visits = grid.visit(spread_by(grid.inside(probes, cut), *POINT_KEY), parts)
-        found.append(visits.where(covered).select(*found[0].columns))
-        probes = staged(visits.where(~covered & (grid.least_distance_km() <= radius_km)).select(*probes.columns))
-        candidates = members.drop("cell").withColumnRenamed("part", "cell")
-    return union_all([*found, summed(probes, candidates)]).groupBy(*POINT_KEY).agg(*merges)
+        on_rim = staged(visits.where(~covered & (grid.least_distance_km() <= radius_km)).select(*probes.columns))
+        by_part = members.drop("cell").withColumnRenamed("part", "cell")
+        return [uncut, visits.where(covered).select(*uncut.columns), *partial_summaries(on_rim, by_part, depth + 1)]
+
+    found = partial_summaries(*_gridded(points.select(*POINT_KEY), rows, radius_km), depth=0)
+    return union_all(found).groupBy(*POINT_KEY).agg(*merges)
 
 
 def _cell(radius_km: float, depth: int = 0) -> Column:
