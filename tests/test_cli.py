@@ -2,7 +2,9 @@
 
 import pytest
 
+from tests.support import NOON
 from waycairn.cli import main
+from waycairn.schemas import DESCRIPTIONS
 from waycairn.sources.raw import RawTables
 
 
@@ -32,20 +34,35 @@ def test_place_commands(run, rows_in):
     for command in ("merge-graph", "upsert-vectors", "compact-vectors", "stream-gold"):
         run(command)
     assert all(map(rows_in, ("place_facts", "graph_edge", "vector_point", "gold_place_live")))
+    assert len(run("search", "old bridge").splitlines()) == 5
     with pytest.raises(SystemExit, match="--user-agent"):
         run("refresh", "--answers", "live")
 
 
-def test_planning_commands(spark, small_data_dir, run, rows_in, tmp_path):
+def test_planning_commands(spark, small_data_dir, warehouse, run, rows_in, tmp_path):
     for command in ("import-tracks", "accept-forms", "plan", "apply-decisions", "write-reports", "seal-audit"):
         run(command)
-    run("export-audit", "--folder", str(tmp_path / "export"))
+    run("export-audit", str(tmp_path / "export"))
 
     raw_requests = RawTables(spark, small_data_dir).read("plan_requests").count()
     assert rows_in("dossier") == raw_requests + rows_in("plan_request")
     assert rows_in("report_line") > 0
     assert spark.read.text(str(tmp_path / "export")).count() == rows_in("audit_event") > rows_in("audit_outbox")
     assert run("seal-audit") == "0 events sealed"
+    assert run("verify-audit").startswith(f"{rows_in('audit_event')} events")
+    reported = spark.table(f"{warehouse.namespace}.report_line").first().plan_id
+    assert run("show-report", reported).startswith("Outing report")
+
+
+def test_model_commands(tables, run, rows_in, tmp_path, monkeypatch):
+    # A stand-in for a language model, made up for the test.
+    monkeypatch.setattr("waycairn.cli.jobs.ChatModel", lambda *_: lambda *_: '{"activity_type": "padel"}')
+    model = ("--model", "https://example.org/chat", "small")
+    tables.of(DESCRIPTIONS, [(1, NOON, "en", None, "A game of padel")]).write.parquet(str(tmp_path / "texts"))
+
+    assert run("accept-descriptions", str(tmp_path / "texts"), *model) == "1 accepted requests"
+    assert rows_in("plan_request") == 1
+    assert run("write-narratives", *model) == "0 dossiers without a narrative"
 
 
 def test_a_query_is_written_to_a_new_folder(spark, small_data_dir, tmp_path):

@@ -13,6 +13,7 @@ from waycairn.operators.vectors import clustering, embeddings, search, text_sear
 from waycairn.plans import vectors
 from waycairn.queries import retrieval
 from waycairn.queries.sql_forms import sql_for
+from waycairn.sources.onnx_model import OnnxEncoder
 
 
 def unit(matrix):
@@ -49,7 +50,7 @@ def test_a_model_replaces_the_default_under_the_same_prefixes_and_scaling(tables
     # A stand-in for a model, made up for the test: it knows that a tarn is a lake.
     def load():
         cues = [("lake", "tarn"), ("peak",), ("search_query: ",), ("search_document: ",)]
-        return lambda texts: np.array([[7.0 * any(c in text for c in cue) for cue in cues] + [0] * 764 for text in texts])
+        return lambda texts: [[7.0 * any(c in text for c in cue) for cue in cues] + [0] * 764 for text in texts]
 
     places = tables.of("place string, lat double, lon double", [("tarn", 1.0, 1.0), ("peak", 2.0, 2.0)])
     places = embeddings.embed(places, F.col("place"), embeddings.DOCUMENT_PREFIX, load)
@@ -60,6 +61,46 @@ def test_a_model_replaces_the_default_under_the_same_prefixes_and_scaling(tables
     assert tuples(found, "id", "place", F.round("score", 9)) == [(1, "tarn", 0.5), (2, "tarn", 0.5)]
 
 
+def protobuf(*fields):
+    """A message from (number, value) pairs whose values are small integers, text or bytes."""
+
+    def varint(value):
+        return bytes([value]) if value < 128 else bytes([value % 128 + 128]) + varint(value // 128)
+
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(number * 8) + varint(value)
+        content = value.encode() if isinstance(value, str) else value
+        return varint(number * 8 + 2) + varint(len(content)) + content
+
+    return b"".join(field(*entry) for entry in fields)
+
+
+def test_a_pretrained_model_reads_long_texts_whole(tables, tmp_path):
+    pytest.importorskip("onnxruntime")
+    tokenizers = pytest.importorskip("tokenizers")
+    # A model made up for the test: one ONNX Gather that looks up a direction for each word.
+    directions = {"[UNK]": axis(0, 0), "[CLS]": axis(0), "lake": axis(1), "tarn": axis(1), "peak": axis(2)}
+    vocabulary = {word: number for number, word in enumerate(directions)}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "[UNK]"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.post_processor = tokenizers.processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    weights = np.array(list(directions.values()), np.float32)
+    graph = protobuf(
+        (1, protobuf((1, "table"), (1, "input_ids"), (2, "states"), (4, "Gather"))),
+        (5, protobuf((1, len(weights)), (1, 768), (2, 1), (8, "table"), (9, weights.tobytes()))),
+        (11, protobuf((1, "input_ids"), (2, protobuf((1, protobuf((1, 7))))))),
+        (12, protobuf((1, "states"), (2, protobuf((1, protobuf((1, 1))))))),
+    )
+    (tmp_path / "model.onnx").write_bytes(protobuf((1, 8), (7, graph), (8, protobuf((2, 13)))))
+
+    texts = tables.of("id int, text string", [(1, "lake"), (2, "peak " * 8 + "tarn")])
+    embedded = embeddings.embed(texts, F.col("text"), "", OnnxEncoder(str(tmp_path), window_tokens=4))
+    found = by_key(embedded, "id", F.slice("vector", 1, 3))
+    assert found == {1: pytest.approx(unit([1, 1, 0])), 2: pytest.approx(unit([3, 1, 8]))}
+
+
 def test_a_model_of_the_wrong_size_is_refused(tables):
     rows = tables.of("text string", [("a",)])
     with pytest.raises(Exception, match="expected 768 numbers"):

@@ -17,6 +17,7 @@ from waycairn.operators import activities, phrases
 from waycairn.operators import weather as panels
 
 WARNING, CAUTION, INFO = "warning", "caution", "info"
+PROVISIONS, WATER = "nutrition_hydration", "water"
 NO_ADVICE = "No advice can be given without a route, the weather and the outing's times."
 
 
@@ -107,22 +108,24 @@ def with_risk_flags(plans: DataFrame, limits: Thresholds = DEFAULTS) -> DataFram
     return with_hydration(plans, limits).withColumn("risk_flags", flags)
 
 
+def risk_key(code: Column) -> Column:
+    """The text key of a risk flag's message."""
+    return F.concat(F.lit("risk_"), code)
+
+
 def worded_flags(flags: Column) -> Column:
     """The flags with ``lang_used`` and ``message``, for a row that has its phrasebook."""
 
     def worded(flag: Column) -> Column:
-        key, value = F.concat(F.lit("risk_"), flag["code"]), fixed_decimals(flag["measure"], 0)
+        key, value = risk_key(flag["code"]), fixed_decimals(flag["measure"], 0)
         message = phrases.filled(phrases.translated(key), t=value, p=value, w=value)
         return flag.withField("lang_used", phrases.language_used(key)).withField("message", message)
 
     return F.transform(flags, worded)
 
 
-def checklist(limits: Thresholds = DEFAULTS) -> Column:
-    """The ordered ``(section, text_key, item)`` entries of a plan.
-
-    The row needs its weather, hydration, base kit and phrasebook.
-    """
+def checklist_keys(limits: Thresholds = DEFAULTS) -> dict[str, Column]:
+    """The ordered text keys of each checklist section, for a row with weather, hydration and base kit."""
     high, low, _, rain = _conditions(F.col("weather"), limits)
     on_foot = activities.family(F.col("activity_type")) == activities.FOOT
     extras = present(
@@ -131,20 +134,26 @@ def checklist(limits: Thresholds = DEFAULTS) -> Column:
         F.when(rain >= limits.rain_pct, "extra_waterproof"),
         F.when(on_foot & (F.col("end_time") >= limits.dusk_hour * SECONDS_PER_HOUR), "extra_headtorch"),
     )
+    return {
+        "personal": F.concat(or_no_items(F.col("personal_kit")), extras),
+        "activity_specific": or_no_items(F.col("activity_specific_kit")),
+        PROVISIONS: present(F.lit(WATER), F.when(F.col("needs_food"), "food")),
+    }
 
-    def entries(section: str, keys: Column, **values: Column) -> Column:
+
+def checklist(limits: Thresholds = DEFAULTS) -> Column:
+    """The ordered ``(section, text_key, item)`` entries of a row that also has its phrasebook."""
+
+    def entries(section: str, keys: Column) -> Column:
         def entry(key: Column) -> Column:
-            item = phrases.filled(phrases.translated(key), **values)
+            item = phrases.translated(key)
+            if section == PROVISIONS:
+                item = phrases.filled(item, n=F.when(key == WATER, F.format_string("%.1f", "litres")))
             return F.struct(F.lit(section).alias("section"), key.alias("text_key"), item.alias("item"))
 
         return F.transform(keys, entry)
 
-    return F.concat(
-        entries("personal", F.concat(or_no_items(F.col("personal_kit")), extras)),
-        entries("activity_specific", or_no_items(F.col("activity_specific_kit"))),
-        entries("nutrition_hydration", F.lit(["water"]), n=F.format_string("%.1f", "litres")),
-        entries("nutrition_hydration", present(F.when(F.col("needs_food"), "food"))),
-    )
+    return F.concat(*(entries(section, keys) for section, keys in checklist_keys(limits).items()))
 
 
 def with_recommendation(plans: DataFrame, catalogue: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:

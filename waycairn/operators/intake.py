@@ -42,8 +42,8 @@ def _is_typed_form() -> Column:
 def forms_from_descriptions(descriptions: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Have a model read each free-text ``description``, and return conversational forms.
 
-    The input also has a form's ``form_id``, ``submitted_at``, ``lang`` and ``gpx_path``. Where every
-    model fails the reply is null, and the form later gets the defaults.
+    The input has the columns of ``DESCRIPTIONS``. Where every model fails the reply is null, and the
+    form later gets the defaults.
     """
     read = with_completion(descriptions, F.lit(EXTRACTION_INSTRUCTION), or_empty(F.col("description")), models)
     forms = read.withColumns({"intake_mode": F.lit("conversational"), "form": F.lit(None)})

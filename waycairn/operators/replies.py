@@ -6,7 +6,9 @@ before any shuffle, so payload text never leaves the task that read it.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -215,6 +217,11 @@ def _answer(service: str) -> Column:
     return F.when(succeeded, READERS[service](F.col("payload")))
 
 
+def is_usable() -> Column:
+    """Whether a reply succeeded and its service's reader accepts it."""
+    return reduce(operator.or_, (_answer(service).isNotNull() for service in READERS))
+
+
 def read_replies(replies: DataFrame, *services: str) -> DataFrame:
     """Every reply of ``services``, which must answer alike, with its ``answer`` or null."""
     asked = replies.where(F.col("service").isin(*services))

@@ -42,7 +42,8 @@ def _with_weather(raw: RawTables) -> DataFrame:
     return weather.with_weather(raw.read("plan_requests"), raw.read("weather_days"))
 
 
-def _with_route_and_weather(raw: RawTables) -> DataFrame:
+def with_route_and_weather(raw: RawTables) -> DataFrame:
+    """Every request with its route, weather readings and panel."""
     return weather.with_weather(_with_route(raw), raw.read("weather_days"))
 
 
@@ -121,14 +122,14 @@ def hydration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safety rules that each plan's weather, route and activity set off."""
-    plans = advice.with_risk_flags(_with_route_and_weather(RawTables(spark, data_dir)))
+    plans = advice.with_risk_flags(with_route_and_weather(RawTables(spark, data_dir)))
     return numbered_items(plans, ["plan_id"], "risk_flags").drop("ord")
 
 
 def localized_risk_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every risk flag worded in the user's language, else in English, else as its key."""
     raw = RawTables(spark, data_dir)
-    plans = phrases.with_phrasebook(advice.with_risk_flags(_with_route_and_weather(raw)), raw.read("phrases"))
+    plans = phrases.with_phrasebook(advice.with_risk_flags(with_route_and_weather(raw)), raw.read("phrases"))
     return plans.select("plan_id", F.inline(advice.worded_flags(F.col("risk_flags")))).drop("code", "measure")
 
 
@@ -142,7 +143,7 @@ def equipment_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """For plans made without a forecast, which risk flags change once there is one."""
-    changes = advice.recheck_weather(_with_route_and_weather(RawTables(spark, data_dir)))
+    changes = advice.recheck_weather(with_route_and_weather(RawTables(spark, data_dir)))
     return changes.withColumns({name: joined(F.col(name)) for name in ("raised", "cleared")})
 
 

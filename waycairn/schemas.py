@@ -46,6 +46,9 @@ CALL_FAILED = -1
 POINT = "struct<lat: double, lon: double, label: string>"
 _FORM = f"struct<{', '.join(f'{field}: string' for field in INTAKE_FIELDS)}>"
 
+# Outings that users describe in their own words, before a language model has read them.
+DESCRIPTIONS = "form_id bigint, submitted_at timestamp, lang string, gpx_path string, description string"
+
 RAW_SCHEMAS = {
     "place_responses": """
         place string, lat double, lon double, source string, status int, payload string,

@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Planning has more generated classes than the default 100, and a stream reuses them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has one user, so sessions need no class loaders of their own, which slow compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -19,9 +23,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` overrides or adds to them."""
     builder = SparkSession.builder.appName("waycairn")
     if master:
