@@ -57,7 +57,9 @@ def _defaults(table, index):
         "stage_events": dict(message="{}", ts=minutes(index)),
         "sightings": dict(sighting_id=index, source="gbif", basis_of_record="HUMAN_OBSERVATION", lat=40.78, lon=-3.96),
         "geo_features": dict(feature_id=index, kind="node", lat=40.78, lon=-3.96, listed=False),
-        "weather_days": dict(reading_id=index, provider="forecast", lat=40.75, lon=-3.95, valid_on=TODAY, issued_at=NOON),
+        "weather_days": dict(
+            reading_id=index, provider="forecast", lat=40.75, lon=-3.95, valid_on=TODAY, issued_at=NOON
+        ),
         "vector_calls": dict(call_id=index, kind="upsert", point_id=f"v{index}", refreshed_at=NOON),
         "phrases": dict(texts={}, kit_slots=[]),
     }[table]
@@ -98,8 +100,10 @@ def tuples(rows, *columns):
             return 0, float(f"{value:.7g}") if isinstance(value, float) else value
         return 1 + (value is None), str(value)
 
-    utc = [column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in rows.columns]
-    return sorted(zip(*(column.to_pylist() for column in utc)), key=lambda row: [sortable(value) for value in row])
+    def values(column):
+        return (column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column).to_pylist()
+
+    return sorted(zip(*map(values, rows.columns)), key=lambda row: [sortable(value) for value in row])
 
 
 def by_key(rows, key, value):

@@ -125,7 +125,8 @@ def test_each_plan_has_its_own_chain(spark, data_dir, log):
 def test_long_chains_are_relayed_in_legs(tables):
     draw = random.Random(3)
     plans = ["hot"] * 70 + ["warm"] * 30 + [f"p{n % 9}" for n in range(25)]
-    events = tables.rows("audit_log", *(dict(plan_id=plan, ts=minutes(draw.randrange(40)).isoformat()) for plan in plans))
+    timed = (dict(plan_id=plan, ts=minutes(draw.randrange(40)).isoformat()) for plan in plans)
+    events = tables.rows("audit_log", *timed)
     rows = bodies.distinct_events(tables("audit_log", *events))
 
     assert tuples(chain.link_events(rows, "plan_id", leg_events=20), *LINK, "is_head") == chains_per_plan(events)

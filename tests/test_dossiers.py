@@ -20,7 +20,8 @@ def decision(plan_id, verdict, minute, note=None):
 
 @pytest.fixture
 def lookups(tables):
-    article = dict(kind="article", name="Old Bridge", tags={"extract": "Built long ago.", "url": "https://example.org/b"})
+    tags = {"extract": "Built long ago.", "url": "https://example.org/b"}
+    article = dict(kind="article", name="Old Bridge", tags=tags)
     return Lookups(
         track_summaries=track_summaries(tables("gpx_files")),
         service_replies=tables("service_replies"),

@@ -19,9 +19,13 @@ def test_richness_is_close_to_the_exact_count(spark, data_dir):
 
 
 def test_richness_holds_for_many_taxa_and_ignores_repeats_and_nulls(spark, tables):
-    places = tables.of("place string, lat double, lon double", [("rich", 0.0, 0.0), ("blank", 5.0, 0.0), ("bare", 9.0, 0.0)])
+    spots = [("rich", 0.0, 0.0), ("blank", 5.0, 0.0), ("bare", 9.0, 0.0)]
+    places = tables.of("place string, lat double, lon double", spots)
     sightings = spark.range(90_000).selectExpr(
-        "if(id < 80000, id % 20000, NULL) AS taxon_id", "if(id < 80000, 0d, 5d) AS lat", "0d AS lon", "date(NULL) AS observed_on"
+        "if(id < 80000, id % 20000, NULL) AS taxon_id",
+        "if(id < 80000, 0d, 5d) AS lat",
+        "0d AS lon",
+        "date(NULL) AS observed_on",
     )
     assert tuples(species_richness(places, sightings), "place", "taxa") == [
         ("bare", 0),

@@ -73,7 +73,8 @@ def test_only_exactly_one_json_object_is_accepted(tables):
 
 
 def test_a_member_of_the_wrong_type_does_not_spoil_the_others(tables):
-    parsed = applied(tables, "string", ['{"n": [1], "a": "x", "A": "y"}'], payloads.read_json, "struct<n: double, a: string>")
+    mistyped = '{"n": [1], "a": "x", "A": "y"}'
+    parsed = applied(tables, "string", [mistyped], payloads.read_json, "struct<n: double, a: string>")
     assert parsed == [{"n": None, "a": "x"}]
 
 

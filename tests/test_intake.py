@@ -74,7 +74,8 @@ def test_a_typed_place_beats_the_track_only_on_a_form(tables, features):
 
 
 def test_each_form_is_accepted_and_audited_or_quarantined_exactly_once(tables, warehouse, features):
-    forms = tables("intake_forms", dict(form_id=255, form=dict(activity_start="Peña")), dict(form=dict(start_time="x")))
+    sound, malformed = dict(form_id=255, form=dict(activity_start="Peña")), dict(form=dict(start_time="x"))
+    forms = tables("intake_forms", sound, malformed)
     for _ in range(2):
         accept_forms(warehouse, forms, features, track_summaries(tables("gpx_files")))
 

@@ -109,7 +109,10 @@ def test_weather_falls_back_to_the_forecast_but_never_to_the_baseline(tables):
         "weather_days",
         dict(issued_at=minutes(1), temp_max_c=None),
         dict(temp_max_c=20.0),
-        *(dict(provider="archive", valid_on=day, temp_max_c=5.0) for day in (date(2023, 2, 2), date(2023, 2, 28), days[3])),
+        *(
+            dict(provider="archive", valid_on=day, temp_max_c=5.0)
+            for day in (date(2023, 2, 2), date(2023, 2, 28), days[3])
+        ),
     )
     plans = weather.with_weather(tables("plan_requests", *(dict(activity_date=day) for day in days)), readings)
     assert tuples(plans, "plan_id", "weather.source", "weather.temp_max_c", "weather.is_forecast") == [

@@ -59,7 +59,8 @@ def test_legs_round_on_the_exact_value(tables):
 def test_labels_follow_our_order_and_contexts_the_answers(tables):
     address = {"country": "Spain", "city": "Town", "road": "Lane", "state": "", "county": "Spain", "postcode": "1"}
     assert answers(tables, "reverse_local", {"name": "", "address": address}, {}) == ["Lane", ""]
-    assert answers(tables, "reverse_admin", {"address": {**address, "municipality": "M"}}, {}) == ["Spain, Spain, M", ""]
+    with_municipality = {"address": {**address, "municipality": "M"}}
+    assert answers(tables, "reverse_admin", with_municipality, {}) == ["Spain, Spain, M", ""]
 
 
 def test_a_failed_retry_hides_an_earlier_success(tables):

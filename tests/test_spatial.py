@@ -37,7 +37,8 @@ def world():
     for number, (lat, lon) in enumerate(scatter(draw, 300)):
         outline = [{"lat": lat * 0.9995, "lon": lon}] if number % 4 == 0 else None
         items.append((number, f"n{draw.randrange(60)}", draw.randrange(4), lat, lon, outline))
-    items += items[:40] + [(9001, "lost", 9, None, -4.0, None), (9002, "rim", 9, None, None, [{"lat": 40.7, "lon": -4.0}])]
+    items += items[:40]
+    items += [(9001, "lost", 9, None, -4.0, None), (9002, "rim", 9, None, None, [{"lat": 40.7, "lon": -4.0}])]
     return sorted(set(scatter(draw, 25))), items
 
 
@@ -168,7 +169,7 @@ def test_pruning_a_tile_leaves_the_best_pairs_and_hardly_any_others(rules, spots
 
 def test_the_radius_is_inclusive_to_the_millimetre(tables):
     degrees_per_km = 1 / haversine((0, 0), (1, 0))
-    rows = tables.of("lat double, lon double", [(distance * degrees_per_km, 0.0) for distance in (8.0000004, 8.0000006)])
+    rows = tables.of("lat double, lon double", [(away * degrees_per_km, 0.0) for away in (8.0000004, 8.0000006)])
     assert within_radius(tables.of("at_lat double, at_lon double", [(0.0, 0.0)]), rows, 8).count() == 1
 
 

@@ -88,7 +88,8 @@ def test_each_subscriber_gets_every_matching_row_once(feed, warehouse):
     repeated = event("a", "route", 0, None)
     others = [event("b", "weather", 1), event("b/c", "route", 1), event("b", "route\n", 1), event("b", "route", 1)]
     feed(events.route_to_agents, "stage_events", [repeated], [repeated, *others], subscriptions=subscriptions)
-    assert tuples(events.read_deliveries(warehouse, "mapper"), "plan_id", "message") == [("a", None), ("a", None), ("b", "{}")]
+    delivered = events.read_deliveries(warehouse, "mapper")
+    assert tuples(delivered, "plan_id", "message") == [("a", None), ("a", None), ("b", "{}")]
     assert events.read_deliveries(warehouse, "idle").count() == 0
 
 

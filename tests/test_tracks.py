@@ -80,7 +80,8 @@ def test_a_folder_is_imported_and_a_file_that_comes_again_is_replaced(spark, tab
     (folder / "notes.txt").write_text("not a track")
 
     summaries = import_tracks(warehouse, read_gpx_folder(spark, str(folder)))
-    assert by_key(summaries, "gpx_path", "point_count") == {"june/peña 1.GPX": 2, "broken.gpx": None, "empty.gpx": None}
+    counts = by_key(summaries, "gpx_path", "point_count")
+    assert counts == {"june/peña 1.GPX": 2, "broken.gpx": None, "empty.gpx": None}
     import_tracks(warehouse, tables("gpx_files", dict(gpx_path="june/peña 1.GPX", gpx_xml=ONE_POINT)))
     assert warehouse.table(TRACK_POINTS).read().count() == 1
 

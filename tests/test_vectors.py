@@ -139,6 +139,15 @@ def test_the_index_finds_nine_in_ten_true_neighbours(spark, size):
     assert all(found[pair] == pytest.approx(exact[pair], abs=1e-9) for pair in found.keys() & exact.keys())
 
 
+def test_the_index_opens_more_groups_where_vectors_do_not_cluster(tables):
+    draw = np.random.default_rng(4)
+    points, queries = draw.normal(size=(2500, 48)), draw.normal(size=(400, 48))
+    best = np.argsort(-unit(queries) @ unit(points).T, axis=1)[:, :5]
+    found = tuples(search.indexed_search(frame(tables, "q", queries), frame(tables, "p", points), ["p"]), "q", "p")
+    assert len(found) == best.size
+    assert sum(p in best[q] for q, p in found) >= 0.9 * best.size
+
+
 def test_the_stored_points_settle_into_sixteen_themes(spark, data_dir):
     stored = {row["point_id"]: row["vector"] for row in run_sql(sql_for("stored_points"), data_dir).to_pylist()}
     ids, groups, similarities = zip(*tuples(retrieval.vector_clusters(spark, data_dir).drop("place")))

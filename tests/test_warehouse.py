@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import explained, tuples
-from waycairn.operators.relational import look_up, top_per_group
+from waycairn.operators.relational import look_up, top_distinct_per_group, top_per_group
 from waycairn.plans.audit import AUDIT_EVENT
 from waycairn.queries.places import bootstrap_tables
 from waycairn.sources import scratch
@@ -58,6 +58,15 @@ def test_insert_new_and_upsert_are_idempotent(notes, warehouse):
     assert len(table.superseded_folders()) == 2
 
 
+def test_an_upsert_of_only_new_keys_rewrites_nothing(notes, warehouse):
+    table = warehouse.table(NOTES)
+    table.upsert(notes((1, "a")))
+    first_files = set(table.read().inputFiles())
+    table.upsert(notes((2, "b")))
+    assert tuples(table.read()) == [(1, "a"), (2, "b")]
+    assert first_files < set(table.read().inputFiles())
+
+
 def test_a_failed_or_empty_replacement_keeps_the_old_rows_even_for_a_new_catalog(spark, notes, warehouse):
     table = warehouse.table(NOTES)
     table.replace(notes((1, "kept")))
@@ -117,7 +126,8 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     session.conf.set("spark.sql.shuffle.partitions", 32)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    rows = session.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    numbers = session.range(0, 90_000, numPartitions=8)
+    rows = numbers.selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     sizes = rows.groupBy("key").count()
 
     def splits(joined):
@@ -128,5 +138,6 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     assert not splits(rows.join(sizes, "key", "left"))
 
 
-def test_top_rows_are_limited_before_the_shuffle(notes):
-    assert "Partial" in explained(top_per_group(notes((1, "a"), (2, "a")), ["text"], ["id"], 1))
+@pytest.mark.parametrize("top", [top_per_group, top_distinct_per_group])
+def test_top_rows_are_limited_before_the_shuffle(notes, top):
+    assert "Partial" in explained(top(notes((1, "a"), (2, "a")), ["text"], ["id"], 1))

@@ -1,7 +1,7 @@
 """The canonical JSON text that an event's hash covers.
 
-``to_json`` cannot write it: it leaves out the spaces, and re-spells numbers such as 1.0. This is
-the one place where the audit trail needs Python, and it runs on Arrow batches.
+``to_json`` cannot write it: it leaves out the spaces, and re-spells numbers such as 1.0. So it is
+written in Python, on Arrow batches.
 """
 
 import json

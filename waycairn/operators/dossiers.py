@@ -82,7 +82,10 @@ def stored_access_notes() -> Column:
 
 
 def replay(
-    requests: DataFrame, service_replies: DataFrame, track_summaries: DataFrame, limits: advice.Thresholds = advice.DEFAULTS
+    requests: DataFrame,
+    service_replies: DataFrame,
+    track_summaries: DataFrame,
+    limits: advice.Thresholds = advice.DEFAULTS,
 ) -> DataFrame:
     """Rebuild route, weather, access notes and risk flags from the answers stored with each plan.
 

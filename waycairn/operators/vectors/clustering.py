@@ -44,7 +44,7 @@ _NO_GROUPS = Grouping(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
 
 def learn_groups(points: DataFrame, groups: int) -> Grouping:
     """Settled, non-empty groups: ``groups`` of them, or one per direction if there are fewer."""
-    sample = _sample(points, min(_checked(groups) * _SEEDS_PER_GROUP, MAX_GROUPS))
+    sample = sample_vectors(points, min(_checked(groups) * _SEEDS_PER_GROUP, MAX_GROUPS))
     if not len(sample):
         return _NO_GROUPS
     anchors, previous = _spread_out(sample, groups), None
@@ -64,7 +64,7 @@ def learn_groups(points: DataFrame, groups: int) -> Grouping:
 
 def rough_groups(points: DataFrame, groups: int, passes: int = 2) -> Grouping:
     """Up to ``groups`` groups after a few passes, which is enough to narrow a search."""
-    anchors, grouping = _sample(points, _checked(groups)), _NO_GROUPS
+    anchors, grouping = sample_vectors(points, _checked(groups)), _NO_GROUPS
     for _ in range(passes if len(anchors) else 0):
         grouping, _ = _regroup(points, anchors)
         anchors = grouping.centres
@@ -97,12 +97,12 @@ def _most_similar(similarities: np.ndarray) -> np.ndarray:
     return similarities.round(12).argmax(axis=1)
 
 
-def _sample(points: DataFrame, size: int) -> np.ndarray:
-    """Starting centres: the ``size`` distinct vectors with the least hashes."""
+def sample_vectors(points: DataFrame, size: int) -> np.ndarray:
+    """A repeatable sample as a matrix: the ``size`` distinct vectors with the least hashes."""
     hashed = points.select("vector", F.xxhash64("vector").alias("hash"))
     chosen = hashed.select("hash").distinct().orderBy("hash").limit(size)
     sample = hashed.join(chosen, "hash", "left_semi").dropDuplicates(["hash"]).toArrow()
-    return unit_matrix(sample.sort_by("hash")["vector"]) if len(sample) else _NO_GROUPS.anchors
+    return unit_matrix(sample.sort_by("hash")["vector"])
 
 
 def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
@@ -142,7 +142,9 @@ def _regroup(points: DataFrame, anchors: np.ndarray, previous: Grouping | None =
             before = groups if earlier is None else _most_similar(vectors @ earlier.T)
             unsettled = similarities.max(axis=1) - similarities[np.arange(len(batch)), before] > MARGIN
             terms = np.column_stack([np.rint(vectors * _FIXED_POINT), np.ones(len(batch)), unsettled])
-            np.add.at(totals, groups, terms.astype(np.int64))
+            by_group = groups.argsort()
+            used, firsts = np.unique(groups[by_group], return_index=True)
+            totals[used] += np.add.reduceat(terms[by_group].astype(np.int64), firsts)
         slots = np.flatnonzero(totals)
         yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
 

@@ -14,6 +14,8 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as a double-precision matrix of unit rows."""
+    """A column of equally long vectors as a double-precision matrix of unit rows."""
+    if not len(vectors):
+        return np.empty((0, 0))
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return unit_rows(values.astype(np.float64).reshape(len(vectors), -1))

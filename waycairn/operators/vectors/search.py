@@ -12,13 +12,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waycairn.operators import tiles
 from waycairn.operators.relational import top_per_group
 from waycairn.operators.vectors import clustering
+from waycairn.operators.vectors.clustering import Grouping
 from waycairn.operators.vectors.matrices import unit_matrix
 from waycairn.sources.scratch import staged, staged_with_count
 
@@ -29,6 +30,8 @@ _SCORE_STEPS = 1e9
 _QUERIES_PER_PRODUCT = 512
 # An indexed search looks at no fewer than this many points per result that is asked for.
 _CANDIDATES_PER_RESULT = 12
+# This many queries are tried against all points, to learn how many groups must be opened.
+_TRIAL_QUERIES = 128
 
 
 def exact_search(
@@ -58,20 +61,25 @@ def indexed_search(
     points: DataFrame,
     point_key: Sequence[str],
     keep: int = 5,
-    probes: int | None = None,
+    recall: float = 0.97,
     tile_vectors: int = TILE_VECTORS,
 ) -> DataFrame:
     """Like ``exact_search``, but each query only meets the points of its most similar groups.
 
-    The points are split into about sqrt(n) groups (an inverted file), of which a query opens
-    ``probes``, by default about the square root again. Scores are exact; a neighbour in an unopened
-    group is missed. A large or much-asked group is cut into tiles like any other work.
+    The points are split into about sqrt(n) groups (an inverted file). With many queries, a trial with
+    a few of them shows how many groups must be opened to find ``recall`` of the true neighbours. With
+    few, it is about the square root again. Scores are exact; a neighbour in an unopened group is
+    missed. A large or much-asked group is cut into tiles like any other work.
     """
+    queries, query_count = staged_with_count(queries)
     points, point_count = staged_with_count(points)
     if not point_count:
         return exact_search(queries, points, point_key, keep)
     grouping = clustering.rough_groups(points, min(math.isqrt(point_count), clustering.MAX_GROUPS))
-    probes = probes or math.isqrt(len(grouping.sizes)) + 2
+    if query_count > 2 * _TRIAL_QUERIES:
+        probes = _probes_needed(clustering.sample_vectors(queries, _TRIAL_QUERIES), points, grouping, keep, recall)
+    else:
+        probes = math.isqrt(len(grouping.sizes)) + 2
     visits = staged(_with_probed_groups(queries, grouping, probes, keep * _CANDIDATES_PER_RESULT))
     visits = visits.withColumn("cluster_id", F.explode("probed")).drop("probed")
     group_size = F.lit(grouping.sizes)[F.col("cluster_id")]
@@ -85,15 +93,36 @@ def indexed_search(
     return _search_tiles(visits, members, point_key, keep)
 
 
-def _with_probed_groups(queries: DataFrame, grouping: clustering.Grouping, probes: int, min_points: int) -> DataFrame:
+def _groups_by_similarity(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-(queries @ centres.T).round(12), axis=1, kind="stable")
+
+
+def _probes_needed(trial: np.ndarray, points: DataFrame, grouping: Grouping, keep: int, recall: float) -> int:
+    """How many groups the ``trial`` queries have to open to find ``recall`` of their true neighbours."""
+    probes_to_reach = _groups_by_similarity(trial, grouping.centres).argsort(axis=1) + 1
+    shared = points.sparkSession.sparkContext.broadcast((trial, probes_to_reach, grouping.anchors))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, needed, anchors = shared.value
+        for batch in batches:
+            stored = unit_matrix(batch["vector"])
+            query_rows, point_rows, scores = _best_in_tile(asked, stored, keep)
+            groups = _groups_by_similarity(stored[point_rows], anchors)[:, 0]
+            yield pa.record_batch({"query": query_rows, "score": scores, "probes": needed[query_rows, groups]})
+
+    found = points.select("vector").mapInArrow(neighbours, "query bigint, score double, probes bigint")
+    best = top_per_group(found, ["query"], [_best_first(), "probes"], keep)
+    return math.ceil(best.agg(F.percentile("probes", recall)).first()[0])
+
+
+def _with_probed_groups(queries: DataFrame, grouping: Grouping, probes: int, min_points: int) -> DataFrame:
     """Add ``probed``: the best ``probes`` groups, and more while they hold under ``min_points``."""
     shared = queries.sparkSession.sparkContext.broadcast((grouping.centres, grouping.sizes))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, sizes = shared.value
         for batch in batches:
-            similarities = (unit_matrix(batch["vector"]) @ centres.T).round(12)
-            ranked = np.argsort(-similarities, axis=1, kind="stable")
+            ranked = _groups_by_similarity(unit_matrix(batch["vector"]), centres)
             needed = (sizes[ranked].cumsum(axis=1) < min_points).sum(axis=1) + 1
             probed = [groups[: max(count, probes)].tolist() for groups, count in zip(ranked, needed)]
             yield batch.append_column("probed", pa.array(probed, pa.list_(pa.int32())))
@@ -110,7 +139,8 @@ def _search_tiles(queries: DataFrame, points: DataFrame, point_key: Sequence[str
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by(in_key_order)
-        query_rows, point_rows, scores = _best_in_tile(asked["vector"], stored["vector"], keep)
+        matrices = unit_matrix(asked["vector"]), unit_matrix(stored["vector"])
+        query_rows, point_rows, scores = _best_in_tile(*matrices, keep)
         matches = {name: asked[name].take(query_rows) for name in query_names}
         matches |= {name: stored[name].take(point_rows) for name in point_names}
         return pa.table({**matches, "score": scores})
@@ -122,22 +152,22 @@ def _search_tiles(queries: DataFrame, points: DataFrame, point_key: Sequence[str
         .cogroup(tiles.right_tiles(points, F.struct(*point_key)).groupBy(*tile))
         .applyInArrow(search, StructType([*query_fields, *point_fields]).add("score", "double").toNullable())
     )
-    best_first = [F.rint(F.col("score") * _SCORE_STEPS).desc(), *point_key]
-    return top_per_group(matches, query_names, best_first, keep)
+    return top_per_group(matches, query_names, [_best_first(), *point_key], keep)
+
+
+def _best_first() -> Column:
+    return F.rint(F.col("score") * _SCORE_STEPS).desc()
 
 
-def _best_in_tile(
-    queries: pa.ChunkedArray, points: pa.ChunkedArray, keep: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_in_tile(queries: np.ndarray, points: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, point row and score of each query's best points; ties go to the earlier row."""
     keep = min(keep, len(points))
     best, scores = np.empty((len(queries), keep), np.int64), np.empty((len(queries), keep))
     if best.size:
-        stored = unit_matrix(points)
         for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
             rows = slice(start, start + _QUERIES_PER_PRODUCT)
-            product = unit_matrix(queries[rows]) @ stored.T
-            rank = np.arange(len(stored)) - np.rint(product * _SCORE_STEPS) * len(stored)
+            product = queries[rows] @ points.T
+            rank = np.arange(len(points)) - np.rint(product * _SCORE_STEPS) * len(points)
             best[rows] = np.argpartition(rank, keep - 1, axis=1)[:, :keep]
             scores[rows] = np.take_along_axis(product, best[rows], axis=1)
     return np.repeat(np.arange(len(queries)), keep), best.ravel(), scores.ravel()

@@ -96,9 +96,8 @@ def write_reports(warehouse: Warehouse, dossiers: DataFrame) -> DataFrame:
     reports = warehouse.table(REPORTS)
     lines = report_lines(dossiers).withColumn("shard", _shard(F.col("plan_id")))
     reports.insert_new(lines.sortWithinPartitions("shard", "plan_id", "line_no"))
-    audit.record(
-        warehouse, _report_paths(warehouse), "system", F.lit("pdf_generated"), F.current_timestamp(), F.struct("pdf_path")
-    )
+    paths = _report_paths(warehouse)
+    audit.record(warehouse, paths, "system", F.lit("pdf_generated"), F.current_timestamp(), F.struct("pdf_path"))
     return reports.read().drop("shard")
 
 

@@ -69,8 +69,9 @@ def call_url(extent: Extent = REFRESH) -> Column:
 
 def http_get(url: str, user_agent: str, timeout_s: float) -> tuple[int, str]:
     """The status and body of a GET request, also for an error status."""
+    request = urllib.request.Request(url, headers={"User-Agent": user_agent})
     try:
-        response = urllib.request.urlopen(urllib.request.Request(url, headers={"User-Agent": user_agent}), timeout=timeout_s)
+        response = urllib.request.urlopen(request, timeout=timeout_s)
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
