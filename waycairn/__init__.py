@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few Python helpers that run inside tasks travel with the job, so executors need no install.
+# They must import what they call by name: going through one of our modules would ship all of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

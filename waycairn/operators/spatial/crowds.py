@@ -12,8 +12,6 @@ would be quadratic. A cell is therefore handled in one of three ways, all of the
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from waycairn.operators import tiles
 from waycairn.operators.relational import spread_by, top_per_group, union_all
-from waycairn.operators.spatial import grid, pruning
+from waycairn.operators.spatial import grid
 from waycairn.operators.spatial.layers import SEARCH_KEY, LayerSet
+from waycairn.operators.spatial.pruning import rows_to_pair
 from waycairn.sources.scratch import staged
 
 
@@ -60,7 +59,7 @@ def _tiled(layers: LayerSet, probes: DataFrame, candidates: DataFrame, layout: D
     probe_names, candidate_names, rules = probe_fields.names, candidate_fields.names, layers.rules
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        probe_rows, candidate_rows = _rows_to_pair(asking, offered, rules)
+        probe_rows, candidate_rows = rows_to_pair(asking, offered, rules)
         left, right = asking.select(probe_names).take(probe_rows), offered.select(candidate_names).take(candidate_rows)
         return pa.table([*left.columns, *right.columns], names=[*probe_names, *candidate_names])
 
@@ -70,20 +69,6 @@ def _tiled(layers: LayerSet, probes: DataFrame, candidates: DataFrame, layout: D
     return layers.matches(tiled.applyInArrow(search, StructType([*probe_fields, *candidate_fields])))
 
 
-def _rows_to_pair(probes: pa.Table, candidates: pa.Table, layer_rules: list[pruning.Rules]) -> np.ndarray:
-    if not len(probes) or not len(candidates):
-        return np.empty((2, 0), np.int64)
-    rules = layer_rules[probes["layer"][0].as_py()]
-    order = ["priority", rules.item_key]
-    spots = candidates.select([*order, *grid.POSITION]).to_pandas().sort_values(order)
-    # Items at the very same spot rank alike from everywhere, so only the first few can win.
-    spots = spots.groupby(["lat", "lon"], sort=False).head(rules.keep)
-    points = np.column_stack([probes[f"at_{name}"] for name in grid.POSITION])
-    items = pd.factorize(spots[rules.item_key])[0]
-    point_rows, spot_rows = pruning.contending_pairs(points, spots[list(grid.POSITION)].to_numpy(), items, rules)
-    return np.stack([point_rows, spots.index[spot_rows]])
-
-
 def _open_parts(layers: LayerSet, members: DataFrame, shortlists: DataFrame) -> DataFrame:
     """The parts that their shortlist does not exhaust, with the last item on it (``last_sent``)."""
     full = shortlists.where(F.col("ord") == layers.keep).select("part", F.struct(*layers.precedence).alias("last_sent"))

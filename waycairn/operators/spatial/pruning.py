@@ -8,10 +8,12 @@ and only ever keep too much; Spark applies the exact ones to what is left.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from waycairn.functions.geo import EARTH_RADIUS_KM
 from waycairn.operators.spatial.grid import AXES, POSITION, SLACK_KM
@@ -29,6 +31,21 @@ class Rules(NamedTuple):
     by_priority: bool
 
 
+def rows_to_pair(probes: pa.Table, candidates: pa.Table, layer_rules: Sequence[Rules]) -> np.ndarray:
+    """Row numbers in a tile's ``probes``, and below them those of the distinct ``candidates`` to pair with."""
+    if not len(probes) or not len(candidates):
+        return np.empty((2, 0), np.int64)
+    rules = layer_rules[probes["layer"][0].as_py()]
+    order = ["priority", rules.item_key]
+    spots = candidates.select([*order, *POSITION]).to_pandas().sort_values(order)
+    # Items at the very same spot rank alike from everywhere, so only the first few can win.
+    spots = spots.groupby(["lat", "lon"], sort=False).head(rules.keep)
+    points = np.column_stack([probes[f"at_{name}"] for name in POSITION])
+    items = pd.factorize(spots[rules.item_key])[0]
+    point_rows, spot_rows = contending_pairs(points, spots[list(POSITION)].to_numpy(), items, rules)
+    return np.stack([point_rows, spots.index[spot_rows]])
+
+
 def contending_pairs(points: np.ndarray, spots: np.ndarray, items: np.ndarray, rules: Rules) -> np.ndarray:
     """Two rows of indexes, into ``points`` and ``spots``, that hold every pair which can be kept.
 

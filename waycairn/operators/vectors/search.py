@@ -25,6 +25,8 @@ from waycairn.sources.scratch import staged, staged_with_count
 
 # Vectors per side of a tile: 50 MB each at 768 dimensions in double precision.
 TILE_VECTORS = 8192
+# Tiles shrink, but no further than this, while there are too few to occupy all cores.
+_SMALLEST_TILE = 1024
 # Scores are ranked at 9 decimals, so that equal vectors tie and the point's key decides.
 _SCORE_STEPS = 1e9
 _QUERIES_PER_PRODUCT = 512
@@ -48,10 +50,12 @@ def exact_search(
     """
     queries, query_count = staged_with_count(queries)
     points, point_count = staged_with_count(points)
+    pairs_per_core = query_count * point_count // queries.sparkSession.sparkContext.defaultParallelism
+    side = min(tile_vectors, max(math.isqrt(pairs_per_core), _SMALLEST_TILE))
     layout = {
         "cluster_id": F.lit(0),
-        "left_blocks": tiles.block_count(F.lit(query_count), tile_vectors),
-        "right_blocks": tiles.block_count(F.lit(point_count), tile_vectors),
+        "left_blocks": tiles.block_count(F.lit(query_count), side),
+        "right_blocks": tiles.block_count(F.lit(point_count), side),
     }
     return _search_tiles(queries.withColumns(layout), points.withColumns(layout), point_key, keep)
 
