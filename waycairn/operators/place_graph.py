@@ -95,7 +95,8 @@ def hops_from(origins: DataFrame, places: DataFrame, links: DataFrame) -> DataFr
     """Each place's least number of ``hops`` to one of ``origins``, and the least such ``origin``.
 
     A breadth-first search from all origins at once. Links go both ways, so a neighbour of the
-    frontier is new unless it lies in the frontier or in the level before it.
+    frontier is new unless it lies in the frontier or in the level before it. Both steps of a hop are
+    staged, so Spark sees when they have become small and stops shuffling the links.
     """
     shared_names = links.groupBy("poi").count().where(F.col("count") > 1)
     links = staged(look_up(links, shared_names, {"poi": F.col("poi")}).dropna(subset=["count"]).drop("count"))
@@ -103,10 +104,10 @@ def hops_from(origins: DataFrame, places: DataFrame, links: DataFrame) -> DataFr
     at_origin = places.join(origins, "place", "left_semi").select("place", F.col("place").alias("origin"))
     previous = frontier = levels.add(at_origin.withColumn("hops", F.lit(0)))
     while levels.sizes[-1]:
-        via = links.join(frontier, "place").groupBy("poi").agg(F.min("origin").alias("origin"))
-        neighbours = look_up(links, via, {"poi": F.col("poi")}).dropna(subset=["origin"])
+        via = staged(links.join(frontier, "place").groupBy("poi").agg(F.min("origin").alias("origin")))
         reached = (
-            neighbours.groupBy("place")
+            links.join(via, "poi")
+            .groupBy("place")
             .agg(F.min("origin").alias("origin"))
             .join(frontier.union(previous), "place", "left_anti")
         )
