@@ -17,7 +17,7 @@ from waycairn.operators import activities, phrases
 from waycairn.operators import weather as panels
 
 WARNING, CAUTION, INFO = "warning", "caution", "info"
-PROVISIONS, WATER = "nutrition_hydration", "water"
+WATER = "water"
 NO_ADVICE = "No advice can be given without a route, the weather and the outing's times."
 
 
@@ -137,7 +137,7 @@ def checklist_keys(limits: Thresholds = DEFAULTS) -> dict[str, Column]:
     return {
         "personal": F.concat(or_no_items(F.col("personal_kit")), extras),
         "activity_specific": or_no_items(F.col("activity_specific_kit")),
-        PROVISIONS: present(F.lit(WATER), F.when(F.col("needs_food"), "food")),
+        "nutrition_hydration": present(F.lit(WATER), F.when(F.col("needs_food"), "food")),
     }
 
 
@@ -146,9 +146,8 @@ def checklist(limits: Thresholds = DEFAULTS) -> Column:
 
     def entries(section: str, keys: Column) -> Column:
         def entry(key: Column) -> Column:
-            item = phrases.translated(key)
-            if section == PROVISIONS:
-                item = phrases.filled(item, n=F.when(key == WATER, F.format_string("%.1f", "litres")))
+            text = phrases.translated(key)
+            item = F.when(key == WATER, phrases.filled(text, n=F.format_string("%.1f", "litres"))).otherwise(text)
             return F.struct(F.lit(section).alias("section"), key.alias("text_key"), item.alias("item"))
 
         return F.transform(keys, entry)

@@ -1,29 +1,31 @@
 """Building hash chains.
 
-A hash needs the one before it, so a chain can only be built in order. Everything else runs in
-parallel: the bodies, the sort, and different chains. A long chain is run as a relay of bounded legs
-that hand over only their last hash, so no task holds more than one leg, and a lost executor repeats
-no more than one.
+A hash needs the one before it, so a chain's hashes can only be found in order. Everything else runs
+in parallel: the bodies, the sort, and different chains. A long chain is cut into legs of bounded
+size. A relay runs through them and keeps only the hash with which each leg starts, and then all legs
+are linked at once. No task holds more than one leg, and a lost executor repeats no more than one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.operators.audit.bodies import distinct_events, event_body
-from waycairn.operators.relational import look_up
 from waycairn.sources.scratch import StagedSeries, staged, staged_with
 
-LEG_EVENTS = 500_000
+LEG_EVENTS = 250_000
 
-_ORDER = ("chain", "ts", "event_id")
+_ORDER = ("ts", "event_id")
+# All long chains together are sorted into ranges. A leg is what one chain has in one range.
+_LEG = ["chain", "range"]
 
 
 class Head(NamedTuple):
@@ -39,7 +41,7 @@ def chain_head(audit: DataFrame) -> Head:
     Late events are chained after newer ones, so where events have a ``seq``, that outranks time.
     """
     seq = F.zeroifnull("seq") if "seq" in audit.columns else F.lit(0)
-    last = F.max(F.struct(seq.alias("seq"), "ts", "event_id", "hash"))
+    last = F.max(F.struct(seq.alias("seq"), *_ORDER, "hash"))
     event = audit.where(F.col("hash").isNotNull()).agg(last).first()[0]
     return Head(event.hash, event.seq) if event else Head()
 
@@ -52,60 +54,84 @@ def link_events(
     Every chain continues from ``head``. The result has the events' content, ``seq``, ``prev_hash``,
     ``hash``, and ``is_head`` for the last event of a chain.
     """
-    chain = (F.col(chain_by) if chain_by else F.lit("")).alias("chain")
+    chain = F.col(chain_by) if chain_by else F.lit("")
     # Counting copies too can only overstate a length, and it keeps payloads out of this pass.
-    long_chains = events.groupBy(chain).count().where(F.col("count") > leg_events)
-    start = {"seq": F.lit(head.seq).cast("bigint"), "prev_hash": F.lit(head.hash)}
-    events = distinct_events(events).withColumns({"chain": chain, "body": event_body(), **start})
+    long_chains = events.groupBy(chain.alias("chain")).count().where(F.col("count") > leg_events)
+    events = distinct_events(events).withColumns({"chain": chain, "body": event_body()})
     if long_chains.isEmpty():
-        return _link(events).drop("chain")
+        return _link(_starting_at(events, head), ["chain"])
+
     long_chains, total = staged_with(long_chains, events=F.sum("count"))
     events = staged(events)
-    short = _link(events.join(long_chains, "chain", "left_anti"))
-    long = _relay(events.join(long_chains, "chain", "left_semi"), math.ceil(total["events"] / leg_events))
-    return short.unionByName(long).drop("chain")
+    short, long = (events.join(long_chains, "chain", how) for how in ("left_anti", "left_semi"))
+    long = long.repartitionByRange(math.ceil(total["events"] / leg_events), "chain", *_ORDER)
+    long = staged(long.withColumn("range", F.spark_partition_id()), "range")
+    legs = _link(long.join(_relay(long, head), _LEG), _LEG)
+    legs = legs.withColumn("is_head", F.col("is_head") & F.col("next_range").isNull()).drop("next_range")
+    return _link(_starting_at(short, head), ["chain"]).unionByName(legs)
+
+
+def _starting_at(rows: DataFrame, head: Head) -> DataFrame:
+    return rows.withColumns({"seq": F.lit(head.seq).cast("bigint"), "prev_hash": F.lit(head.hash)})
+
 
+def _next_hash(previous: str, body: str) -> str:
+    return hashlib.sha256((previous + body).encode()).hexdigest()
 
-def _relay(events: DataFrame, ranges: int) -> DataFrame:
-    """Cut chains into ``ranges`` sorted stretches, and link the n-th leg of all chains at a time."""
-    ranged = staged(events.repartitionByRange(ranges, *_ORDER).withColumn("range", F.spark_partition_id()))
+
+def _relay(events: DataFrame, head: Head) -> DataFrame:
+    """Each leg's starting ``seq`` and ``prev_hash``. The n-th legs of all chains are run together."""
     in_order = Window.partitionBy("chain").orderBy("range")
-    numbering = {"leg": F.row_number().over(in_order), "is_last_leg": F.lead("range").over(in_order).isNull()}
-    legs, longest = staged_with(ranged.select("chain", "range").distinct().withColumns(numbering), legs=F.max("leg"))
-    by_leg = staged(ranged.join(legs, ["chain", "range"]).drop("range"), "leg")
-
-    done, linked = StagedSeries(events.sparkSession), None
-    for number in range(1, longest["legs"] + 1):
-        leg = by_leg.where(F.col("leg") == number).drop("leg")
-        if linked is not None:
-            heads = linked.where("is_head").select("chain", "seq", F.col("hash").alias("prev_hash"))
-            leg = look_up(leg.drop("seq", "prev_hash"), heads, {"chain": F.col("chain")})
-        linked = done.add(_link(leg))
-    return done.read().withColumn("is_head", F.col("is_head") & F.col("is_last_leg")).drop("is_last_leg")
-
-
-def _link(events: DataFrame) -> DataFrame:
-    """Link each chain's events, which all carry its starting point in ``seq`` and ``prev_hash``."""
-    passed_on = [name for name in events.columns if name not in ("body", "seq", "prev_hash")]
+    numbering = {"turn": F.row_number().over(in_order), "next_range": F.lead("range").over(in_order)}
+    legs = staged(events.select(*_LEG).distinct().withColumns(numbering))
+    hands_over = F.col("next_range").isNotNull()
+    schedule = legs.where(hands_over).groupBy("turn").agg(F.collect_set("range")).collect()
+
+    starts = StagedSeries(events.sparkSession)
+    running = starts.add(_starting_at(legs.where(F.col("turn") == 1), head))
+    for _, ranges in sorted(schedule):
+        handed_over = (
+            events.where(F.col("range").isin(ranges))
+            .join(running.where(hands_over), _LEG)
+            .select("chain", "next_range", "seq", "prev_hash", *_ORDER, "body")
+            .groupBy("chain")
+            .applyInArrow(_hand_over, "chain string, range int, seq bigint, prev_hash string")
+        )
+        running = starts.add(legs.join(handed_over, _LEG))
+    return starts.read().drop("turn")
+
+
+def _hand_over(leg: pa.Table) -> pa.Table:
+    bodies = leg.select([*_ORDER, "body"]).sort_by([(name, "ascending") for name in _ORDER])["body"]
+    return pa.table(
+        {
+            "chain": leg["chain"][:1],
+            "range": leg["next_range"][:1],
+            "seq": [leg["seq"][0].as_py() + len(leg)],
+            "prev_hash": [reduce(_next_hash, bodies.to_numpy(), leg["prev_hash"][0].as_py())],
+        }
+    )
+
+
+def _link(events: DataFrame, stretch: Sequence[str]) -> DataFrame:
+    """Link the events of each ``stretch``, which all carry its starting ``seq`` and ``prev_hash``."""
+    passed_on = events.drop(*stretch, "body", "seq", "prev_hash").columns
     schema = events.select(*passed_on, "seq", "prev_hash").schema.add("hash", "string").add("is_head", "boolean")
 
     def link_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seq = previous = None
         for batch in batches:
             links = []
-            rows = zip(*(batch[name].to_pylist() for name in ("seq", "prev_hash", "body", "is_head")))
-            for first_seq, first_hash, body, is_head in rows:
+            given = batch.select(["seq", "prev_hash", "body", "is_head"]).to_pandas()
+            for first_seq, first_hash, body, is_head in given.itertuples(index=False, name=None):
                 if previous is None:
                     seq, previous = first_seq, first_hash
                 seq += 1
-                digest = hashlib.sha256((previous + body).encode()).hexdigest()
+                digest = _next_hash(previous, body)
                 links.append((seq, previous, digest, is_head))
                 previous = None if is_head else digest
             added = dict(zip(("seq", "prev_hash", "hash", "is_head"), zip(*links)))
             yield pa.record_batch({name: batch[name] for name in passed_on} | added)
 
-    return events.withColumn("is_head", _is_last()).sortWithinPartitions(*_ORDER).mapInArrow(link_sorted, schema)
-
-
-def _is_last() -> Column:
-    return F.lead("event_id").over(Window.partitionBy("chain").orderBy("ts", "event_id")).isNull()
+    is_last = F.lead("event_id").over(Window.partitionBy(*stretch).orderBy(*_ORDER)).isNull()
+    return events.withColumn("is_head", is_last).sortWithinPartitions(*stretch, *_ORDER).mapInArrow(link_sorted, schema)

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from waycairn.functions.arrays import present
 from waycairn.functions.numbers import plain_decimal
 from waycairn.functions.payloads import is_json_object
-from waycairn.functions.text import non_empty
 from waycairn.functions.times import utc_hour_start
 from waycairn.operators import advice
 from waycairn.operators.dossiers import DRAFT
-from waycairn.operators.relational import union_all
 
 TOPIC_PREFIX = "outing"
 MALFORMED = "(malformed)"
