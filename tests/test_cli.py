@@ -26,14 +26,16 @@ def rows_in(spark, warehouse):
     return count
 
 
-def test_place_commands(run, rows_in):
+def test_place_commands(spark, warehouse, run, rows_in):
     assert "gold_place" in run("bootstrap")
     assert run("full-load").endswith("gold places")
     run("backfill")
     assert "failed_rows=0" in run("refresh", "--answers", "extracts", "--run-ts", "2024-03-11T06:00:00")
     for command in ("merge-graph", "upsert-vectors", "compact-vectors", "stream-gold"):
         run(command)
-    assert all(map(rows_in, ("place_facts", "graph_edge", "vector_point", "gold_place_live")))
+    assert all(map(rows_in, ("place_facts", "graph_edge", "vector_point", "gold_place_live", "refresh_run")))
+    first = spark.table(f"{warehouse.namespace}.graph_edge").where("rel = 'HAS_POI'").orderBy("target").first()
+    assert run("related-pois", first.place).startswith(first.target.strip())
     assert len(run("search", "old bridge").splitlines()) == 5
     with pytest.raises(SystemExit, match="--user-agent"):
         run("refresh", "--answers", "live")
@@ -47,6 +49,8 @@ def test_planning_commands(spark, small_data_dir, warehouse, run, rows_in, tmp_p
     raw_requests = RawTables(spark, small_data_dir).read("plan_requests").count()
     assert rows_in("dossier") == raw_requests + rows_in("plan_request")
     assert rows_in("report_line") > 0
+    run("export-dossiers", str(tmp_path / "dossiers"))
+    assert spark.read.text(str(tmp_path / "dossiers")).count() == rows_in("dossier")
     assert spark.read.text(str(tmp_path / "export")).count() == rows_in("audit_event") > rows_in("audit_outbox")
     assert run("seal-audit") == "0 events sealed"
     assert run("verify-audit").startswith(f"{rows_in('audit_event')} events")

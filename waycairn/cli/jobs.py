@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waycairn.operators import extracts, seeds
+from waycairn.operators import extracts, place_graph, seeds
 from waycairn.operators.audit.verify import verify
 from waycairn.operators.completions import Model
 from waycairn.operators.dossiers import Lookups
@@ -69,6 +69,11 @@ class Jobs:
         pipeline = self._pipeline()
         graph.merge_facts(self.warehouse, pipeline.bronze.read(), pipeline.silver.read())
 
+    def related_pois(self, place: str) -> str:
+        """List the first points of interest of one place in the stored graph."""
+        links = place_graph.poi_links(self.warehouse.table(graph.EDGES).read().where(F.col("place") == place))
+        return "\n".join(row.poi for row in place_graph.related_pois(links).orderBy("ord").collect())
+
     def upsert_vectors(self) -> None:
         """Merge the upsert calls into the vector collection."""
         vectors.apply_upserts(self.warehouse, self.raw.read("vector_calls"))
@@ -116,6 +121,10 @@ class Jobs:
         """Print one plan's report."""
         return "\n".join(line.printed for line in review.read_report(self.warehouse, plan_id).collect())
 
+    def export_dossiers(self, destination: str) -> None:
+        """Export all dossiers as JSON lines, with their current status and the path of their report."""
+        review.reviewed_dossiers(self.warehouse).write.json(destination)
+
     def seal_audit(self) -> str:
         """Take over the raw audit log, and seal its pending events and the outbox."""
         trail, log = audit.AuditTrail(self.warehouse), self.raw.read("audit_log")

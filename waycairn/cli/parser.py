@@ -38,6 +38,7 @@ _ARGUMENTS = {
     ),
     "source": ("source", {"help": "a folder of Parquet files"}),
     "destination": ("destination", {"help": "a folder that does not exist yet"}),
+    "place": ("place", {}),
     "plan_id": ("plan_id", {}),
     "text": ("text", {}),
 }

@@ -26,9 +26,11 @@ def within_radius(points: DataFrame, rows: DataFrame, radius_km: float, crowding
     side = math.isqrt(crowding.pairs)
     census = grid.take_census(probes, candidates, crowding._replace(tile_probes=side, tile_candidates=side))
     if census.crowded_cells:
-        left = tiles.left_tiles(probes.join(census.layout, "cell", "left"), F.struct(*points.columns))
-        right = tiles.right_tiles(candidates.join(census.layout, "cell", "left"), F.struct(*rows.columns))
-        pairs = spread_by(left, *TILE_KEY).hint("merge").join(spread_by(right, *TILE_KEY), list(TILE_KEY))
+        left = tiles.left_tiles(probes.join(census.layout, "cell"), F.struct(*points.columns))
+        right = tiles.right_tiles(candidates.join(census.layout, "cell"), F.struct(*rows.columns))
+        tiled = spread_by(left, *TILE_KEY).hint("merge").join(spread_by(right, *TILE_KEY), list(TILE_KEY))
+        ordinary = census.join(grid.outside(probes, census.layout), grid.outside(candidates, census.layout))
+        pairs = ordinary.unionByName(tiled.drop(*tiles.TILE))
     else:
         pairs = census.join(probes, candidates)
     in_range = pairs.where(grid.pair_in_range(F.lit(radius_km)))

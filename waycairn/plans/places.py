@@ -31,6 +31,11 @@ PLACE_VECTORS = TableSpec(
     key=("id",),
     checks=(f"size(vector) = {DIMENSIONS}",),
 )
+REFRESH_LOG = TableSpec(
+    "refresh_run",
+    """run_ts string, places bigint, demand_events bigint, bronze_rows bigint, failed_rows bigint,
+    silver_rows bigint, gold_places bigint, vectors bigint""",
+)
 
 # Gives calls (place, lat, lon, source) their ``status`` and ``payload``.
 Answerer = Callable[[DataFrame], DataFrame]
@@ -106,7 +111,7 @@ class PlacePipeline:
         """Land all sources for listed and recently demanded places, and add the run to the history.
 
         Demand comes from ``audit``, by default the warehouse's audit table. If that is missing or
-        empty, the listed places are refreshed alone.
+        empty, the listed places are refreshed alone. The summary is also appended to ``REFRESH_LOG``.
         """
         audit = self.warehouse.table(AUDIT_EVENT).read() if audit is None else audit
         places, chosen = staged_with(
@@ -119,7 +124,7 @@ class PlacePipeline:
         landed = self.bronze.read().where(this_run)
         silver_rows = self.silver.insert_new(curation.curate_runs(landed), among=this_run)
         gold_places = self.publish_gold(self.silver.read(), run_ts)
-        return RefreshSummary(
+        summary = RefreshSummary(
             run_ts=run_ts,
             **chosen,
             bronze_rows=bronze_rows,
@@ -128,6 +133,9 @@ class PlacePipeline:
             gold_places=gold_places,
             vectors=gold_places,
         )
+        figures = (F.lit(value).alias(name) for name, value in summary._asdict().items())
+        self.warehouse.table(REFRESH_LOG).append(self.warehouse.spark.range(0, 1, numPartitions=1).select(*figures))
+        return summary
 
     def backfill(self, archive: DataFrame) -> None:
         """Load every run of an archive of raw answers into bronze, silver and gold."""

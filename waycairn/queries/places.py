@@ -9,7 +9,7 @@ from waycairn.operators import curation, seeds
 from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.relational import spread, union_all
 from waycairn.plans.audit import AUDIT_EVENT
-from waycairn.plans.places import BRONZE, PlacePipeline, RefreshSummary, bootstrap, captured, extracted
+from waycairn.plans.places import BRONZE, REFRESH_LOG, PlacePipeline, RefreshSummary, bootstrap, captured, extracted
 from waycairn.sources.raw import RawTables
 from waycairn.sources.warehouse import Warehouse
 
@@ -149,9 +149,8 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing report of that refresh: how many places, rows and vectors it handled."""
-    _, (run_ts, *counts) = _replay_refresh(RawTables(spark, data_dir))
-    values = (F.lit(run_ts), *(F.lit(count).cast("bigint") for count in counts))
-    return spark.range(0, 1, numPartitions=1).select(*values).toDF(*RefreshSummary._fields)
+    pipeline, _ = _replay_refresh(RawTables(spark, data_dir))
+    return pipeline.warehouse.table(REFRESH_LOG).read()
 
 
 def source_health_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
