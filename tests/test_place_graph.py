@@ -22,11 +22,14 @@ def chain_of(places):
     return {place: {f"{places[0]}{n}", f"{places[0]}{n + 1}"} for n, place in enumerate(places)}
 
 
-@pytest.mark.parametrize("common_places, sorted_names", [(1, 1000), (6, 1000), (6, 3), (1000, 1000)])
-def test_similar_places_are_exact_however_common_the_names(tables, common_places, sorted_names):
+@pytest.mark.parametrize(
+    "most_draws, common_places, sorted_names",
+    [(7, 1, 1000), (7, 6, 1000), (7, 6, 3), (7, 1000, 1000), (30, 6, 1000)],
+)
+def test_similar_places_are_exact_however_common_the_names(tables, most_draws, common_places, sorted_names):
     draw = random.Random(11)
     sets = {
-        f"p{number:03d}": {f"n{int(draw.paretovariate(0.45)) % 120}" for _ in range(draw.randint(1, 7))}
+        f"p{number:03d}": {f"n{int(draw.paretovariate(0.45)) % 120}" for _ in range(draw.randint(1, most_draws))}
         for number in range(250)
     }
     expected = []

@@ -1,13 +1,16 @@
 """For each place, the few others whose points of interest overlap most with its own (exact Jaccard).
 
 Pairing the places of every name would be quadratic for a name that many places share. Only rare
-names are paired in full, at a bounded cost per row. Common names are thinned in two ways that lose
-no result:
-
-* Rare names already give most places a floor for their last kept score. A place skips a common name
-  when even sharing it and all commoner ones could not reach that floor (prefix filtering).
-* Places that hold the same names from some common name onward are interchangeable to anyone who
-  first meets them there, except for size and name. Only the best few of them can be kept.
+names are paired in full, at a bounded cost per row. Any other pair has to be found at the least
+common name that it shares, where only each place's *tail* still matters: that name and the place's
+commoner ones. This allows three savings that lose no result:
+
+* Places with the same tail are interchangeable, except for size and name. Only the best few of them
+  stand in for all.
+* If a name still has many stand-ins, short tails are not paired. They list every set of names that
+  they could share, and meet only the best few holders of each set.
+* The partners found so far give a place a floor for its last kept score. It skips a name when even
+  sharing the whole tail could not reach that floor (prefix filtering).
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waycairn.operators.relational import look_up, top_per_group, union_all
-from waycairn.sources.scratch import staged, staged_with
+from waycairn.operators.relational import look_up, spread_by, top_per_group, union_all
+from waycairn.sources.scratch import staged, staged_with, staged_with_count
 
 # A name is common when more than this many places have it.
 COMMON_PLACES = 32
 # The most names of one place that a task sorts.
 SORTED_NAMES = 1_000_000
+# A tail of up to this many names is short: it has at most 128 sets that begin with its first name.
+SHORT_TAIL = 8
 
 _PAIR = ["place", "size", "other_place", "other_size"]
 
@@ -39,13 +44,14 @@ def similar_places(
     rare = entries.where(~is_common)
     pairs = _meet(rare, rare).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
     if found["common"]:
-        pairs = _with_common_names(staged(pairs), staged(_with_tails(entries.where(is_common), sorted_names)), keep)
+        pairs, tails = staged(pairs), staged(_with_tails(entries.where(is_common), sorted_names))
+        pairs = _counted(union_all([pairs, _common_pairs(pairs, tails, keep, common_places)]), tails)
     return _best(pairs, keep).select("place", "ord", "other_place", "shared", "jaccard")
 
 
-def _meet(seekers: DataFrame, others: DataFrame) -> DataFrame:
-    others = others.select("poi", F.col("place").alias("other_place"), F.col("size").alias("other_size"))
-    return seekers.join(others, "poi").where(F.col("place") != F.col("other_place"))
+def _meet(seekers: DataFrame, others: DataFrame, on: str = "poi") -> DataFrame:
+    others = others.select(on, F.col("place").alias("other_place"), F.col("size").alias("other_size"))
+    return seekers.join(others, on).where(F.col("place") != F.col("other_place"))
 
 
 def _jaccard(shared: Column) -> Column:
@@ -57,36 +63,65 @@ def _best(pairs: DataFrame, keep: int) -> DataFrame:
     return top_per_group(scored, ["place"], [F.desc("jaccard"), F.desc("shared"), "other_place"], keep)
 
 
+def _best_known(pairs: DataFrame, keep: int) -> DataFrame:
+    """Like ``_best``, for pairs that may come several times, each with a lower bound of ``shared``."""
+    return _best(pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), keep)
+
+
+def _stand_ins(rows: DataFrame, alike_in: list[str], keep: int) -> DataFrame:
+    """The best of each kind. That is one more than is kept, as a place may be among them itself."""
+    return staged(top_per_group(rows, alike_in, ["size", "place"], keep + 1))
+
+
 def _with_tails(common: DataFrame, sorted_names: int) -> DataFrame:
-    """Add each name's ``tail``, a 128-bit digest of it and the place's commoner names, and ``tail_size``.
+    """Add ``tail`` as a 128-bit digest, ``tail_size``, and as many ``commoner`` names as a short tail has.
 
     A place with over ``sorted_names`` names is not sorted in one task. Each of its tails counts as
-    unique and as long as can be, which only makes the thinning more careful.
+    unique and as long as can be, which only makes the savings more careful.
     """
     is_huge = F.col("size") > sorted_names
-    by_place = Window.partitionBy("place", F.when(is_huge, F.col("poi")))
-    tail = by_place.orderBy(F.desc("places"), "poi").rowsBetween(Window.unboundedPreceding, 0)
+    commonest_first = Window.partitionBy("place", F.when(is_huge, F.col("poi"))).orderBy(F.desc("places"), "poi")
+    tail = commonest_first.rowsBetween(Window.unboundedPreceding, 0)
     halves = (F.xxhash64(F.lit(half), "poi", F.when(is_huge, F.col("place"))) for half in range(2))
     return common.withColumns(
         {
             "tail": F.struct(*(F.bit_xor(half).over(tail) for half in halves)),
             "tail_size": F.when(is_huge, F.col("size")).otherwise(F.count("*").over(tail)),
+            "commoner": F.collect_list("poi").over(commonest_first.rowsBetween(1 - SHORT_TAIL, -1)),
         }
     )
 
 
-def _with_common_names(rare_pairs: DataFrame, tails: DataFrame, keep: int) -> DataFrame:
-    """Add the pairs that only common names make, and count common names into every ``shared``."""
-    floors = _best(rare_pairs, keep).where(F.col("ord") == keep).select("place", F.col("jaccard").alias("floor"))
-    floor = F.zeroifnull("floor")
+def _common_pairs(rare_pairs: DataFrame, tails: DataFrame, keep: int, common_places: int) -> DataFrame:
+    """Pairs that include every one that is kept although it shares only common names."""
+    stand_ins = _stand_ins(tails, ["tail", "poi"], keep)
+    varied, varied_count = staged_with_count(stand_ins.groupBy("poi").count().where(F.col("count") > common_places))
+    tails, stand_ins = (look_up(rows, varied, {"poi": F.col("poi")}) for rows in (tails, stand_ins))
+    lists_sets = F.col("count").isNotNull() & (F.col("tail_size") == F.size("commoner") + 1)
+    by_sets = [staged(_best_by_sets(tails.where(lists_sets), keep))] if varied_count else []
+
+    last_kept = _best_known(union_all([rare_pairs, *by_sets]), keep).where(F.col("ord") == keep)
+    floors, floor = staged(last_kept.select("place", F.col("jaccard").alias("floor"))), F.zeroifnull("floor")
     seekers = look_up(tails, floors, {"place": F.col("place")}).where(F.col("tail_size") / F.col("size") >= floor)
-    # One more than is kept, because a place may be among the best of its own kind.
-    stand_ins = staged(top_per_group(tails, ["tail", "poi"], ["size", "place"], keep + 1))
-    hopeful = _meet(seekers, stand_ins).where(_jaccard(F.least("tail_size", "other_size")) >= floor)
+    met = _meet(seekers.where(~lists_sets), stand_ins)
+    met = met.union(_meet(seekers.where(lists_sets), stand_ins.where(~lists_sets)))
+    hopeful = met.where(_jaccard(F.least("tail_size", "other_size")) >= floor)
+    return union_all(pairs.select(*_PAIR) for pairs in (hopeful, *by_sets))
 
-    candidates = staged(
-        union_all([rare_pairs, hopeful.select(*_PAIR)]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    )
+
+def _best_by_sets(short_tails: DataFrame, keep: int) -> DataFrame:
+    """Each place's best partners among short tails, with the largest set in which they met as ``shared``."""
+    choices = F.explode(F.sequence(F.lit(0), F.pow(2, F.size("commoner")).cast("int") - 1))
+    chosen = F.filter("commoner", lambda _, bit: F.getbit("choice", bit) == 1)
+    names = F.sort_array(F.array_append(chosen, F.col("poi"))).alias("names")
+    sets = staged(spread_by(short_tails, "place").withColumn("choice", choices).select("place", "size", names))
+    met = _meet(sets, _stand_ins(sets, ["names"], keep), on="names")
+    return _best_known(met.withColumn("shared", F.size("names").cast("bigint")), keep).select(*_PAIR, "shared")
+
+
+def _counted(pairs: DataFrame, tails: DataFrame) -> DataFrame:
+    """Each of ``pairs`` once, with its common names added to the rare ones in ``shared``."""
+    pairs = staged(pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")))
     # Going through the smaller place's names keeps a huge place from being listed once per partner.
     is_smaller, place, other = F.col("size") <= F.col("other_size"), F.col("place"), F.col("other_place")
     roles = {
@@ -95,9 +130,9 @@ def _with_common_names(rare_pairs: DataFrame, tails: DataFrame, keep: int) -> Da
     }
     held = tails.select("place", "poi")
     in_common = (
-        candidates.withColumns(roles)
+        pairs.withColumns(roles)
         .join(held.toDF("smaller", "poi"), "smaller")
         .join(held.toDF("larger", "poi"), ["larger", "poi"], "left_semi")
         .select(*_PAIR, F.lit(1).alias("shared"))
     )
-    return candidates.unionByName(in_common).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    return pairs.unionByName(in_common).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
