@@ -1,7 +1,9 @@
-"""Helpers for the short ordered lists that a plan carries."""
+"""Helpers for the ordered lists that a row carries."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,29 @@ def without(values: Column, unwanted: Column) -> Column:
 def joined(values: Column) -> Column:
     """A list as one cell of a flat report."""
     return F.concat_ws("; ", values)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` or its lambdas mention it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def indexes(count: Column, step: Column | int = 1) -> Column:
+    """0, ``step``, 2 ``step`` and so on below ``count``. Unlike ``sequence``, it may be empty."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array())
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of a list under an associative ``combine(earlier, later)``.
+
+    Appending total after total would copy the list each time. This doubles the reach of every element
+    in each of log(n) sweeps instead (Hillis and Steele, 1986).
+    """
+
+    def sweep(totals: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(
+            totals, lambda total, at: F.when(at >= reach, combine(totals[at - reach], total)).otherwise(total)
+        )
+
+    return bound(values, lambda items: F.aggregate(indexes(F.ceil(F.log2(F.size(items))).cast("int")), items, sweep))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waycairn.operators.components import least_connected, with_component
 from waycairn.operators.curation import SILVER_ARTICLES
 from waycairn.operators.relational import look_up, top_per_group
 from waycairn.sources.scratch import StagedSeries, staged
@@ -48,49 +49,18 @@ def outing_areas(places: DataFrame, links: DataFrame) -> DataFrame:
     """Each place's connected ``area``, named after its least place, and that area's sizes."""
     first_places = staged(links.groupBy("poi").agg(F.min("place").alias("lesser")))
     pointers = look_up(links, first_places, {"poi": F.col("poi")}).select("place", "lesser")
-    stars = _contract(pointers.where(F.col("place") != F.col("lesser")).distinct())
 
     # Every name is counted at its least place, which lies in the same area as all its others.
     own_pois = first_places.groupBy(F.col("lesser").alias("place")).agg(F.count("*").alias("own_pois"))
     members = (
-        places.join(stars, "place", "left")
+        with_component(places, "place", least_connected(pointers))
         .join(own_pois, "place", "left")
-        .select("place", F.coalesce("lesser", "place").alias("area"), F.zeroifnull("own_pois").alias("own_pois"))
+        .select("place", F.col("component").alias("area"), F.zeroifnull("own_pois").alias("own_pois"))
     )
     sizes = members.groupBy("area").agg(F.count("*").alias("area_places"), F.sum("own_pois").alias("area_pois"))
     return look_up(members, sizes, {"area": F.col("area")}).drop("own_pois")
 
 
-def _contract(pointers: DataFrame) -> DataFrame:
-    """Rewire ``place -> lesser`` pointers until each place points at the least of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). It never adds edges and needs about log(n) passes on long chains.
-    """
-    place, lesser, least = F.col("place"), F.col("lesser"), F.col("least")
-    while True:
-        pointers = staged(pointers)
-        roles = F.array(
-            F.struct(place.alias("node"), F.lit(True).alias("points")),
-            F.struct(lesser.alias("node"), F.lit(False).alias("points")),
-        )
-        # In a finished star a place either has one pointer and nothing else, or is only pointed at.
-        unsettled = (F.bool_or("points") & (F.count("*") > 1)).alias("unsettled")
-        if pointers.select(F.inline(roles)).groupBy("node").agg(unsettled).where("unsettled").isEmpty():
-            return pointers
-
-        hopped = look_up(pointers, _least_pointer(pointers), {"node": lesser})
-        hopped = hopped.select("place", F.coalesce(least, lesser).alias("lesser")).distinct()
-        gathered = look_up(hopped, _least_pointer(hopped), {"node": place})
-        pointers = gathered.select(
-            F.when(lesser == least, place).otherwise(lesser).alias("place"), least.alias("lesser")
-        ).distinct()
-
-
-def _least_pointer(pointers: DataFrame) -> DataFrame:
-    return pointers.groupBy(F.col("place").alias("node")).agg(F.min("lesser").alias("least"))
-
-
 def hops_from(origins: DataFrame, places: DataFrame, links: DataFrame) -> DataFrame:
     """Each place's least number of ``hops`` to one of ``origins``, and the least such ``origin``.
 

@@ -9,6 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.sources.files import input_file_count
+from waycairn.sources.scratch import staged_with
+
+# A part of a salted key is worth its copy of the other side only from about this many rows.
+_LEAST_PART_ROWS = 64
+# What a row takes in a broadcast hash table beyond its own values.
+_ROW_OVERHEAD_BYTES = 48
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def look_up(rows: DataFrame, entries: DataFrame, on: Mapping[str, Column]) -> DataFrame:
@@ -25,6 +32,55 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Mapping[str, Column]) -> Da
     return rows.withColumn("entry_key", row_key).join(keyed, "entry_key", "left").drop("entry_key")
 
 
+def salted_join(
+    rows: DataFrame,
+    entries: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``entries`` to ``rows``, dealing each crowded key's rows into parts by their ``spread_by`` column.
+
+    ``sizes`` gives each key's number of rows in ``size``, and defaults to ``entries``. It is read more
+    than once, so stage it. A key is crowded if it would fill a quarter of an average partition. There
+    are thus at most four such keys per shuffle partition, and only their hashes are broadcast.
+    """
+    sizes = entries if sizes is None else sizes
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    part_rows = max(_LEAST_PART_ROWS, (total or 0) // (4 * shuffle_partitions(rows)))
+    if (largest or 0) <= part_rows:
+        return rows.join(entries, list(on), how)
+
+    crowded = (
+        sizes.where(F.col("size") > part_rows)
+        .groupBy(F.xxhash64(*on).alias("key_hash"))
+        .agg(F.ceil(F.max("size") / part_rows).alias("key_parts"))
+    )
+    parts = F.coalesce("key_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("key_hash", F.xxhash64(*on)).join(F.broadcast(crowded), "key_hash", "left")
+        return marked.select(*side.columns, salt.alias("key_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
+    copied = salted(entries, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*on, "key_salt"], how).drop("key_salt")
+
+
+def staged_with_bytes(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage rows of numbers and texts, and return them with the memory that they would take as a broadcast."""
+    values = sum(F.zeroifnull(F.octet_length(rows[name].cast("string"))) + 8 for name in rows.columns)
+    stored, measured = staged_with(rows, size=F.sum(values + _ROW_OVERHEAD_BYTES))
+    return stored, measured["size"] or 0
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stage one side of a join, and have it broadcast if it proves small. Otherwise the join shuffles."""
+    stored, size = staged_with_bytes(rows)
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``ord``.
 
@@ -76,7 +132,12 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would merge such small partitions, but leaves an explicit number alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` has."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

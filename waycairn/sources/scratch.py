@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import atexit
+import functools
+import inspect
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -115,3 +117,20 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         for own_folder in made:
             system, path = files.locate(spark, own_folder)
             system.delete(path, True)
+
+
+def self_cleaning[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function leave only its staged result in the shared folder, and none of its steps.
+
+    Its first argument must be a session or a DataFrame.
+    """
+
+    @functools.wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        first = next(iter(inspect.signature(job).bind(*args, **kwargs).arguments.values()))
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        result_folder = _new_staging_folder(spark)
+        with staging_scope(spark):
+            return _write_and_read(job(*args, **kwargs), result_folder)
+
+    return run
