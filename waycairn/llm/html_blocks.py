@@ -30,7 +30,7 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
-_ARTICLE_NAMES = frozenset("article article-body article-content entry-content post-body post-content story-body".split())
+_ARTICLE_NAMES = frozenset("article article-body article-content entry-content post-body post-content".split())
 # Names that describe a layout or a topic, such as "has-sidebar" or "tag-social", and not the element.
 _DESCRIPTIVE = re.compile(r"(?:^|-)(?:has|with|no|tag|category)-")
 
