@@ -68,8 +68,9 @@ def test_only_exactly_one_json_object_is_accepted(tables):
     # All of these broken payloads are made up for the test.
     broken = ['{"a": 1} thanks', "{'a': 1}", '{"a": 1', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": NaN}', '{"a": 1,}']
     broken += ['{"a": {"b": tru}}', '[{"a": 1}]', "[]", "null", '"text"', "7", "", None, "<html>"]
+    broken += ['{"a":1}],"envelope_closed":true} junk', '{"a":1}],"more":[{"b":2}', '{"a":1},0] junk']
     good = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"any_member": {"x": 1}}']
-    assert applied(tables, "string", broken + good, payloads.is_json_object) == [False] * 16 + [True] * 3
+    assert applied(tables, "string", broken + good, payloads.is_json_object) == [False] * 19 + [True] * 3
 
 
 def test_a_member_of_the_wrong_type_does_not_spoil_the_others(tables):

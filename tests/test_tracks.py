@@ -19,8 +19,12 @@ READABLE = [
     gpx([(1, 2, "high")]),
     gpx([(1, 2, "NaN")]),
     gpx([(1, 2, "12f")]),
+    gpx([(1, 2, "1_000")]),
+    gpx([(" +1. ", ".2e1")]),
 ]
 UNREADABLE = [
+    gpx([("4_0", 2)]),
+    gpx([("٤٠", 2)]),
     "",
     "lat,lon\n1,2",
     "<gpx/>",
@@ -76,12 +80,12 @@ def test_a_folder_is_imported_and_a_file_that_comes_again_is_replaced(spark, tab
     (folder / "june").mkdir(parents=True)
     (folder / "june" / "peña 1.GPX").write_text(gpx([(1, 2), (1, 3)]))
     (folder / "broken.gpx").write_bytes(b"\xff\xfe<gpx")
-    (folder / "empty.gpx").touch()
+    (folder / "june" / "a+b 100%ñ.gpx").touch()
     (folder / "notes.txt").write_text("not a track")
 
     summaries = import_tracks(warehouse, read_gpx_folder(spark, str(folder)))
     counts = by_key(summaries, "gpx_path", "point_count")
-    assert counts == {"june/peña 1.GPX": 2, "broken.gpx": None, "empty.gpx": None}
+    assert counts == {"june/peña 1.GPX": 2, "broken.gpx": None, "june/a+b 100%ñ.gpx": None}
     import_tracks(warehouse, tables("gpx_files", dict(gpx_path="june/peña 1.GPX", gpx_xml=ONE_POINT)))
     assert warehouse.table(TRACK_POINTS).read().count() == 1
 

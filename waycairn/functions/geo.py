@@ -38,6 +38,11 @@ def point(lat: Column, lon: Column, label: Column) -> Column:
     return F.struct(lat.alias("lat"), lon.alias("lon"), label.alias("label"))
 
 
+def flat_point(name: str, prefix: str) -> list[Column]:
+    """The point column ``name`` as ``<prefix>_lat``, ``<prefix>_lon`` and ``<prefix>_label``."""
+    return [F.col(name)[field].alias(f"{prefix}_{field}") for field in ("lat", "lon", "label")]
+
+
 def is_unresolved(location: Column) -> Column:
     """A place name that could not be located is stored at (0, 0)."""
     return (location["lat"] == 0) & (location["lon"] == 0)

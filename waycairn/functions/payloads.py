@@ -19,7 +19,8 @@ def read_json(text: Column, schema: str, pick: Callable[[Column], Column] = lamb
 
     The result is null unless the text is exactly one valid JSON value of the schema's kind (object
     or list). ``from_json`` alone ignores whatever follows the first value, so the text is parsed
-    inside an envelope whose last member is only reached if nothing follows. A member of the wrong
+    inside an envelope whose last member is only reached if nothing follows. A text could close that
+    envelope itself, so it is also skimmed as the first of two items of a list. A member of the wrong
     type reads as null and does not spoil the rest of the document.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}'))
@@ -29,7 +30,8 @@ def read_json(text: Column, schema: str, pick: Callable[[Column], Column] = lamb
 
     def picked(result: Column) -> Column:
         document = F.get(result["values"], 0)
-        alone = result["envelope_closed"] & (F.size(result["values"]) == 1)
+        stays_inside = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+        alone = result["envelope_closed"] & (F.size(result["values"]) == 1) & stays_inside
         well_formed = result["rejected"].isNull() | F.try_parse_json(result["rejected"]).isNotNull()
         return F.when(alone & document.isNotNull() & well_formed, pick(document))
 
@@ -39,3 +41,8 @@ def read_json(text: Column, schema: str, pick: Callable[[Column], Column] = lamb
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one valid JSON object. Never null."""
     return read_json(text, "struct<any_member: string>").isNotNull()
+
+
+def string_in(member: Column) -> Column:
+    """A member that was read as a ``variant``, if it is a string. Read as a string, any value would pass."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -50,3 +50,8 @@ def clock_text(seconds: Column) -> Column:
     return F.format_string(
         "%02d:%02d:%02d", F.floor(seconds / SECONDS_PER_HOUR), F.floor(seconds / 60) % 60, seconds % 60
     )
+
+
+def utc_micros(text: Column) -> Column:
+    """Microseconds since 1970 for ISO text without an offset that is read as UTC, else null."""
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), text.try_cast("timestamp_ntz"))

@@ -23,6 +23,14 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_file_uris(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that ``rows`` are read from, straight from the listing that Spark already holds."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it exists."""
     system, path = locate(spark, location)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-from urllib.parse import unquote, urlsplit
+import re
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waycairn.sources.files import input_file_count, locate
+from waycairn.sources.files import input_file_count, input_file_uris, locate
 
 _POINTS = "array<struct<trk: int, seg: int, pt: int, lat: double, lon: double, ele: double>>"
 _ARROW_POINT = pa.struct(
     dict.fromkeys(("trk", "seg", "pt"), pa.int32()) | dict.fromkeys(("lat", "lon", "ele"), pa.float64())
 )
+# ``float`` alone would also take "1_000" and digits of other scripts.
+_DECIMAL = re.compile(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 
 
 def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +35,10 @@ def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     if files.count() == input_file_count(files):
         return opened
-    prefix = f"{root.toUri().getPath()}/"
-    names = [(unquote(urlsplit(uri).path).removeprefix(prefix), "") for uri in files.inputFiles()]
-    listed = spark.createDataFrame(names, opened.schema)
+    # A plus sign in a path stands for itself, and not for a space as it does in a form.
+    escaped = F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
+    name = F.substr(F.url_decode(escaped), F.lit(len(root.toUri().getPath()) + 2))
+    listed = input_file_uris(files).select(name.alias("gpx_path"), F.lit("").alias("gpx_xml"))
     return opened.union(listed.join(opened, "gpx_path", "left_anti"))
 
 
@@ -84,8 +87,5 @@ def _elevation(point: ElementTree.Element) -> float | None:
 
 
 def _number(text: str | None) -> float | None:
-    try:
-        value = float(text or "")
-    except ValueError:
-        return None
+    value = float(text) if text and _DECIMAL.fullmatch(text) else math.nan
     return value if math.isfinite(value) else None
