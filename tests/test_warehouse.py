@@ -12,8 +12,9 @@ from waycairn.operators.relational import look_up, top_distinct_per_group, top_p
 from waycairn.plans.audit import AUDIT_EVENT
 from waycairn.queries.places import bootstrap_tables
 from waycairn.sources import scratch
+from waycairn.sources.files import locate
 from waycairn.sources.raw import RawTables
-from waycairn.sources.warehouse import TableSpec, Warehouse
+from waycairn.sources.warehouse import KEY_BUCKETS_SETTING, TableSpec, Warehouse
 
 NOTES = TableSpec("note", "id int NOT NULL, text string", key=("id",), checks=("length(text) < 9",))
 
@@ -67,6 +68,33 @@ def test_an_upsert_of_only_new_keys_rewrites_nothing(notes, warehouse):
     assert first_files < set(table.read().inputFiles())
 
 
+def test_an_upsert_rewrites_only_the_bucket_of_a_known_key(spark, notes, warehouse):
+    spec = replace(NOTES, bucketed=True)
+    table, expected = warehouse.table(spec), dict.fromkeys(range(100), "old")
+    table.upsert(notes(*expected.items()))
+    before = set(table.read().inputFiles())
+
+    assert table.upsert(notes((7, "new"), (200, "added"))) == 2
+
+    [rewritten] = {os.path.dirname(path) for path in before - set(table.read().inputFiles())}
+    assert [os.path.basename(folder) for folder in table.superseded_folders()] == [os.path.basename(rewritten)]
+    table.upsert(notes(*((key, "later") for key in range(300, 340))))
+    table.upsert(notes((7, "newer")), keys=notes((7, ""), (8, "")))
+    expected |= {7: "newer", 200: "added", **dict.fromkeys(range(300, 340), "later")}
+    del expected[8]
+    reopened = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location).table(spec)
+    assert tuples(table.read()) == tuples(reopened.read()) == sorted(expected.items())
+
+
+def test_the_number_of_buckets_may_grow(spark, notes, warehouse):
+    spec, grown = replace(NOTES, bucketed=True), spark.newSession()
+    grown.conf.set(KEY_BUCKETS_SETTING, "13")
+    warehouse.table(spec).upsert(notes(*((key, "old") for key in range(30))))
+    table = Warehouse(grown, warehouse.namespace).table(spec)
+    table.upsert(grown.range(20, 60).selectExpr("int(id)", "'new' AS text"))
+    assert tuples(table.read()) == [(key, "old" if key < 20 else "new") for key in range(60)]
+
+
 def test_a_failed_or_empty_replacement_keeps_the_old_rows_even_for_a_new_catalog(spark, notes, warehouse):
     table = warehouse.table(NOTES)
     table.replace(notes((1, "kept")))
@@ -111,6 +139,12 @@ def test_staging_uses_the_shared_folder_and_a_scope_removes_only_its_own(spark,
     assert (os.path.exists(outer), os.path.exists(inner)) == (True, False)
 
 
+def test_what_is_staged_outside_a_scope_goes_when_the_application_ends(spark, notes):
+    folder = scratch.staged(notes((1, "a"))).inputFiles()[0].rpartition("/rows/")[0]
+    system, path = locate(spark, folder.removeprefix("file://"))
+    assert system.cancelDeleteOnExit(path)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock()

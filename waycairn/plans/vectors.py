@@ -16,6 +16,7 @@ COLLECTION = TableSpec(
     lon double, refreshed_at timestamp""",
     key=("point_id",),
     checks=(f"size(vector) = {DIMENSIONS}",),
+    bucketed=True,
 )
 REJECTED_UPSERTS = TableSpec(
     "vector_quarantine", "call_id bigint, point_id string, refreshed_at timestamp, problem string", key=("call_id",)

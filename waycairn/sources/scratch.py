@@ -46,10 +46,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _new_staging_folder(spark: SparkSession) -> str:
+    """A new folder that lasts to the end of the current ``staging_scope``, or else of the application."""
     folder = new_folder(spark, "staged")
     if (made := _staged_in_scope.get()) is not None:
         made.append(folder)
-    return folder
+    else:
+        system, path = files.locate(spark, folder)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+    return f"{folder}/rows"
 
 
 def _write_and_read(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,23 +13,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waycairn.sources import files
-from waycairn.sources.scratch import new_folder
+from waycairn.sources.scratch import new_folder, staged_with, staged_with_count
 
 _log = logging.getLogger(__name__)
 
 _NAMESPACE = re.compile(r"\w+(\.\w+)?", re.ASCII)
-_COMPLETE = "_COMPLETE"
+# A version folder is marked once it holds all rows, or all rows of some buckets.
+_COMPLETE, _PATCH = "_COMPLETE", "_PATCH"
+_BUCKET = "key_bucket"
+KEY_BUCKETS_SETTING = "spark.waycairn.keyBuckets"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. ``NOT NULL`` columns and SQL ``checks`` are enforced on every write."""
+    """What a table holds. ``NOT NULL`` columns and SQL ``checks`` are enforced on every write.
+
+    A ``bucketed`` table is partitioned by a hash of its key, so that an upsert rewrites only the buckets
+    that it touches. ``KEY_BUCKETS_SETTING`` gives their number, and may be raised as the table grows.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     checks: tuple[str, ...] = ()
+    bucketed: bool = False
+
+    @property
+    def partition(self) -> str | None:
+        """The stored column by which files are arranged."""
+        return _BUCKET if self.bucketed else self.partition_by
 
 
 class Warehouse:
@@ -76,12 +90,11 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             self._add_missing_columns()
         else:
-            self._create(max(self._versions(complete=True), default=0))
+            self._create(max(self._versions(_COMPLETE), default=0))
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self._stored().drop(_BUCKET)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return how many. One bad row refuses them all."""
@@ -105,45 +118,87 @@ class Table:
 
     def replace(self, rows: DataFrame, unless_empty: bool = False) -> int:
         """Swap in ``rows`` under the declared schema and return how many they are."""
-        version = max(self._versions(complete=False), default=0) + 1
-        written = Observation()
-        self._conform(rows, self.schema.names, written).write.parquet(
-            self._folder(version), partitionBy=self.spec.partition_by
-        )
-        count = written.get["rows"]
+        version, count = self._write_version(rows)
         if count or not unless_empty:
             self._publish(version)
             _log.info("%s: replaced by version %d with %d rows", self.name, version, count)
         return count
 
-    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Insert rows with a new key and replace those with a known one.
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> int:
+        """Insert rows with a new key and replace those with a known one; return how many rows those are.
 
-        The table is only rewritten if some key is known. Where the rows are costly to compute,
-        ``keys`` may give their keys more cheaply.
+        Nothing is rewritten unless some key is known, and then only its bucket if the table has
+        buckets. Where the rows are costly to compute, ``keys`` may give their keys more cheaply.
         """
-        keys = (rows if keys is None else keys).select(*self.spec.key)
-        if not self.has_files() or self.read().join(keys, keys.columns, "left_semi").isEmpty():
-            self.append(rows)
-        else:
-            others = self.read().join(keys, keys.columns, "left_anti")
-            self.replace(rows.select(*self.schema.names).union(others.select(*self.schema.names)))
+        key = list(self.spec.key)
+        keys = (rows if keys is None else keys).select(*key)
+        if not self.has_files() or (known := self._stored().join(keys, key, "left_semi")).isEmpty():
+            return self.append(rows)
+
+        rows, count = staged_with_count(rows.select(*self.schema.names))
+        others = self._stored().join(keys, key, "left_anti")
+        if not self.spec.bucketed:
+            self.replace(rows.union(others.select(*rows.columns)))
+            return count
+        homes, touched = staged_with(known.select(*key, _BUCKET).distinct(), buckets=F.collect_set(_BUCKET))
+        changed = rows.join(homes.groupBy(*key).agg(F.min(_BUCKET).alias(_BUCKET)), key)
+        neighbours = others.where(F.col(_BUCKET).isin(touched["buckets"])).select(*changed.columns)
+        self._patch(changed.union(neighbours), touched["buckets"])
+        self.append(rows.join(homes, key, "left_anti"))
+        return count
 
     def has_files(self) -> bool:
         """False if nothing was ever written, which is known without running a job."""
-        if self.spec.partition_by:
+        if self.spec.partition:
             return bool(self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1))
         return files.input_file_count(self.read()) > 0
 
     def superseded_folders(self) -> list[str]:
-        """Version folders that the table no longer reads, for a retention job to expire."""
-        current = max(self._versions(complete=True), default=0)
-        return [self._folder(old) for old in sorted(self._versions(complete=False)) if old < current]
+        """Folders that the table no longer reads, for a retention job to expire."""
+        current = max(self._versions(_COMPLETE), default=0)
+        old = [self._folder(version) for version in self._versions() if version < current]
+        return old + [folder for folders in self._bucket_history(current).values() for folder in folders[:-1]]
+
+    def _stored(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _write_version(self, rows: DataFrame) -> tuple[int, int]:
+        """Write rows to a new version folder that nothing reads yet; return its number and theirs."""
+        version, written = max(self._versions(), default=0) + 1, Observation()
+        names = self.schema.names + [_BUCKET] * self.spec.bucketed
+        self._conform(rows, names, written).write.parquet(self._folder(version), partitionBy=self.spec.partition)
+        return version, written.get["rows"]
+
+    def _patch(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make ``rows`` the whole content of ``buckets``. The files of other buckets stay as they are."""
+        version, count = self._write_version(rows)
+        for bucket in buckets:
+            files.make_folder(self.spark, f"{self._folder(version)}/{_BUCKET}={bucket}")
+        files.make_marker(self.spark, f"{self._folder(version)}/{_PATCH}")
+        for bucket in buckets:
+            self._point_at(f"{self._folder(version)}/{_BUCKET}={bucket}")
+        _log.info("%s: rewrote %d buckets with %d rows as version %d", self.name, len(buckets), count, version)
+
+    def _point_at(self, bucket_folder: str) -> None:
+        partition = bucket_folder.rpartition("/")[2]
+        self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({partition}) SET LOCATION {_quoted(bucket_folder)}")
+
+    def _bucket_history(self, since: int) -> dict[str, list[str]]:
+        """The folders that each bucket has had since a complete version, oldest first."""
+        history = defaultdict(list)
+        for version in [since, *(patch for patch in self._versions(_PATCH) if patch > since)]:
+            for folder in files.matching(self.spark, f"{self._folder(version)}/{_BUCKET}=*"):
+                history[folder.rpartition("/")[2]].append(folder)
+        return history
 
     def _conform(self, rows: DataFrame, stored_names: list[str], written: Observation) -> DataFrame:
         given = dict(rows.dtypes)
 
         def typed(name: str) -> Column:
+            if name == _BUCKET:
+                buckets = int(self.spark.conf.get(KEY_BUCKETS_SETTING, "8"))
+                return F.col(name) if name in given else F.pmod(F.hash(*self.spec.key), F.lit(buckets))
             if name not in self.schema.names:
                 return F.lit(None)
             declared = self.schema[name].dataType
@@ -159,15 +214,21 @@ class Table:
         return rows.withColumn(stored_names[0], first).observe(written, F.count("*").alias("rows"))
 
     def _create(self, version: int) -> None:
-        partition, folder = self.spec.partition_by, self._folder(version)
+        partition, folder = self.spec.partition, self._folder(version)
+        columns = f"{self.spec.columns}, {_BUCKET} int" if self.spec.bucketed else self.spec.columns
+        if partition and files.matching(self.spark, f"{folder}/part-*"):
+            raise RuntimeError(f"{folder} was written without partitions; load its rows into a new warehouse")
         files.make_folder(self.spark, folder)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
             f"{f'PARTITIONED BY ({partition})' if partition else ''} "
             f"LOCATION {_quoted(folder)}"
         )
         if partition and files.matching(self.spark, f"{folder}/{partition}=*"):
             self.spark.catalog.recoverPartitions(self.name)
+            for folders in self._bucket_history(version).values():
+                if len(folders) > 1:
+                    self._point_at(folders[-1])
 
     def _add_missing_columns(self) -> None:
         stored = self.read().columns
@@ -179,7 +240,7 @@ class Table:
         files.make_marker(self.spark, f"{self._folder(version)}/{_COMPLETE}")
         same_schema = self.read().schema.simpleString() == self.schema.simpleString()
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self._folder(version))}")
-        if self.spec.partition_by or not same_schema:
+        if self.spec.partition or not same_schema:
             self._redeclare(version)
 
     def _redeclare(self, version: int) -> None:
@@ -188,10 +249,10 @@ class Table:
         self.spark.sql(f"DROP TABLE {self.name}")
         self._create(version)
 
-    def _versions(self, complete: bool) -> list[int]:
-        suffix = f"/{_COMPLETE}" if complete else ""
+    def _versions(self, marker: str | None = None) -> list[int]:
+        suffix = f"/{marker}" if marker else ""
         paths = files.matching(self.spark, f"{self.home}/v[0-9]*{suffix}")
-        return [int(path.removesuffix(suffix).rpartition("/v")[2]) for path in paths]
+        return sorted(int(path.removesuffix(suffix).rpartition("/v")[2]) for path in paths)
 
     def _folder(self, version: int) -> str:
         return f"{self.home}/v{version:06d}"
