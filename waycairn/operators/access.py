@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.arrays import or_no_items, present
 from waycairn.functions.text import mapped
+from waycairn.operators.relational import salted_join
 from waycairn.operators.spatial import within_radius
+from waycairn.sources.scratch import staged
 
 # The values of the map tags ``access`` and ``barrier`` that are worth a note.
 RESTRICTIONS = ("private", "no", "permit")
 BARRIERS = ("gate", "lift_gate", "bollard")
 
+MAP_SOURCE = "OpenStreetMap"
 NONE_FOUND = "none_found"
 UNAVAILABLE = "unavailable"
 TOUCH_KM = 0.1
@@ -50,7 +53,12 @@ def access_notes(codes_per_element: Column) -> Column:
 
     def note(code: Column) -> Column:
         certainty = F.when(code.isin(NONE_FOUND, UNAVAILABLE), "uncertain").otherwise("likely")
-        return F.struct(code.alias("code"), certainty.alias("certainty"), mapped(code, _NOTES).alias("note"))
+        return F.struct(
+            code.alias("code"),
+            certainty.alias("certainty"),
+            mapped(code, _NOTES).alias("note"),
+            F.lit(MAP_SOURCE).alias("source"),
+        )
 
     return F.transform(stated, note)
 
@@ -58,8 +66,8 @@ def access_notes(codes_per_element: Column) -> Column:
 def along_tracks(points: DataFrame, features: DataFrame, touch_km: float = TOUCH_KM) -> DataFrame:
     """Per track and code, how many such features the track touches, where first and how closely.
 
-    Only features that carry a code enter the join, and its pairs are reduced to one row per track
-    and feature before they are shuffled.
+    Only features that carry a code enter the join. A position is searched once, however many tracks
+    pass it or linger there, and meets each feature once, at the feature's nearest vertex.
     """
     kind, tags = F.col("kind"), F.col("tags")
     codes = access_codes(tags["access"], F.when(kind == "node", tags["barrier"]))
@@ -69,8 +77,15 @@ def along_tracks(points: DataFrame, features: DataFrame, touch_km: float = TOUCH
         .withColumn("code", F.explode(codes))
         .select("feature_id", "code", F.inline(positions).alias("at_lat", "at_lon"))
     )
+    visits = points.groupBy("gpx_path", "lat", "lon").agg(F.min("position").alias("position"))
+    spots = staged(visits.groupBy("lat", "lon").agg(F.count("*").alias("size")))
+    touches = (
+        within_radius(obstacles, spots.drop("size"), touch_km)
+        .groupBy("lat", "lon", "code", "feature_id")
+        .agg(F.min("distance_km").alias("distance_km"))
+    )
     return (
-        within_radius(obstacles, points.select("gpx_path", "position", "lat", "lon"), touch_km)
+        salted_join(visits, touches, ["lat", "lon"], spread_by="gpx_path", sizes=spots)
         .groupBy("gpx_path", "code")
         .agg(
             F.count_distinct("feature_id").alias("features"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.operators.audit.verify import rehashed, sealed
-from waycairn.operators.relational import look_up, top_per_group
+from waycairn.operators.relational import look_up_optional, top_per_group
 from waycairn.sources.scratch import staged, staged_with
 
 _PATH = "event_id string, ancestor string, root string, anchored boolean, depth bigint, edits bigint"
@@ -55,7 +55,7 @@ def _first_steps(audit: DataFrame) -> DataFrame:
     )
     link = F.when(F.col("prev_hash") != "", F.col("prev_hash"))
     parent = F.get(F.array_remove("holders", F.col("event_id")), 0)
-    return look_up(rehashed(audit), holders, {"hash": link}).select(
+    return look_up_optional(rehashed(audit), holders, "hash", link, spread_by=F.col("event_id")).select(
         "event_id",
         parent.alias("ancestor"),
         F.when(parent.isNull(), F.col("event_id")).alias("root"),

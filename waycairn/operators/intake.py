@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waycairn.functions.geo import is_unresolved, point
-from waycairn.functions.payloads import read_json
+from waycairn.functions.payloads import read_json, string_in
 from waycairn.functions.text import or_empty, strip
 from waycairn.functions.times import parse_clock_time, parse_date, utc_date
 from waycairn.operators import surroundings
 from waycairn.operators.activities import DEFAULT_ACTIVITY
 from waycairn.operators.completions import Model, with_completion
-from waycairn.operators.relational import first_per_group, look_up, with_computed
+from waycairn.operators.relational import first_per_group, look_up, look_up_optional, with_computed
 from waycairn.operators.spatial import rank_nearby
 from waycairn.operators.tracks import endpoint
 from waycairn.schemas import ACTIVITIES, INTAKE_FIELDS, RAW_SCHEMAS
@@ -55,12 +55,7 @@ def fields_in_reply(reply: Column) -> Column:
     unfenced = F.regexp_replace(F.regexp_replace(strip(reply), _OPENING_FENCE, ""), _CLOSING_FENCE, "")
 
     def only_strings(doc: Column) -> Column:
-        return F.struct(
-            *(
-                F.when(F.schema_of_variant(doc[name]) == "STRING", doc[name].cast("string")).alias(name)
-                for name in INTAKE_FIELDS
-            )
-        )
+        return F.struct(*(string_in(doc[name]).alias(name) for name in INTAKE_FIELDS))
 
     schema = f"struct<{', '.join(f'{name}: variant' for name in INTAKE_FIELDS)}>"
     return read_json(strip(unfenced), schema, only_strings)
@@ -144,7 +139,7 @@ def locate(fields: DataFrame, features: DataFrame, endpoints: DataFrame) -> Data
     over the track, even if it cannot be located.
     """
     entries = gazetteer(features)
-    rows = look_up(fields, endpoints, {"gpx_path": F.col("gpx_path")})
+    rows = look_up_optional(fields, endpoints, "gpx_path", F.col("gpx_path"), spread_by=F.col("form_id"))
     for name in PLACE_FIELDS:
         rows = geocode(rows, F.col(name), entries, f"{name}_match")
 

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.sources.files import input_file_count
-from waycairn.sources.scratch import staged_with
+from waycairn.sources.scratch import staged, staged_with
 
 # A part of a salted key is worth its copy of the other side only from about this many rows.
 _LEAST_PART_ROWS = 64
 # What a row takes in a broadcast hash table beyond its own values.
 _ROW_OVERHEAD_BYTES = 48
 MAX_BROADCAST_BYTES = 32 << 20
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def look_up(rows: DataFrame, entries: DataFrame, on: Mapping[str, Column]) -> DataFrame:
@@ -32,6 +33,28 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Mapping[str, Column]) -> Da
     return rows.withColumn("entry_key", row_key).join(keyed, "entry_key", "left").drop("entry_key")
 
 
+def look_up_optional(rows: DataFrame, entries: DataFrame, key: str, value: Column, spread_by: Column) -> DataFrame:
+    """Like ``look_up``, for a ``value`` that many rows lack. Those match nothing, and are spread over all tasks."""
+    scattered = F.when(value.isNull(), F.xxhash64(spread_by))
+    entries = entries.withColumn("scattered", F.lit(None).cast("long"))
+    return look_up(rows, entries, {key: value, "scattered": scattered})
+
+
+def with_latest_mark(rows: DataFrame, marks: DataFrame, at: Column) -> DataFrame:
+    """Add ``mark``: of the rows ``micros, mark``, the greatest at the last instant up to the row's ``at``.
+
+    Distinct instants are put in order within their day. Only one row per day is ordered as a whole.
+    """
+    instants = union_all([rows.select(F.unix_micros(at).alias("micros")), marks]).groupBy("micros")
+    instants = instants.agg(F.max("mark").alias("mark")).withColumn("day", F.floor(F.col("micros") / _MICROS_PER_DAY))
+    timed = F.when(F.col("mark").isNotNull(), F.struct("micros", "mark"))
+    days = instants.groupBy("day").agg(F.max(timed).alias("last"))
+    carried = F.max("last").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    latest = F.coalesce(F.max(timed).over(Window.partitionBy("day").orderBy("micros")), "carried")
+    marked = instants.join(staged(days.select("day", carried.alias("carried"))), "day")
+    return look_up(rows, marked.select("micros", latest["mark"].alias("mark")), {"micros": F.unix_micros(at)})
+
+
 def salted_join(
     rows: DataFrame,
     entries: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waycairn.functions.geo import distance_km
 from waycairn.functions.numbers import round_exact
 from waycairn.functions.text import non_empty
-from waycairn.operators.relational import look_up
+from waycairn.operators.relational import look_up_optional
 from waycairn.operators.tracks import LOOP_KM
 
 SERVICES = ("route",)
@@ -52,7 +52,7 @@ def with_route(requests: DataFrame, track_summaries: DataFrame) -> DataFrame:
         .otherwise(route(WITHOUT_ROUTING, straight, straight_km < LOOP_KM))
     )
     return (
-        look_up(requests, tracks, {"gpx_path": F.col("gpx_path")})
+        look_up_optional(requests, tracks, "gpx_path", F.col("gpx_path"), spread_by=F.col("plan_id"))
         .withColumn("straight_km", distance_km(F.col("activity_start"), F.col("activity_end")))
         .withColumn("route", chosen)
         .drop("track", "straight_km")

@@ -1,7 +1,7 @@
 """What lies around the start of an outing: articles, heritage, nature, access and terrain.
 
-Every distinct start is searched once, however many plans share it, and each source table is read
-once for all the layers that it holds.
+Every distinct start is searched once, however many plans share it. The layers of one source table
+share their reads: one to count its grid cells and one to join them, and for articles one to fetch texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waycairn.functions.arrays import first_distinct, without
 from waycairn.functions.text import first_non_empty, non_empty, or_empty, strip
 from waycairn.operators.access import access_codes, access_notes
-from waycairn.operators.relational import look_up, union_all
+from waycairn.operators.relational import look_up, look_up_optional, union_all
 from waycairn.operators.replies import ADMIN_PARTS, label_of
 from waycairn.operators.spatial import Layer, as_lists, rank_nearby, summarize_nearby
 from waycairn.sources.scratch import staged
@@ -208,7 +208,8 @@ def around_starts(
     if not only or "articles" in only:
         # Extracts are long, so they are fetched for the kept articles instead of carried by each pair.
         texts = features.where(articles().where).select("feature_id", "tags.extract", "tags.url")
-        hits = hits.join(texts, "feature_id", "left")
+        article_id = F.when(F.col("layer") == "articles", F.col("feature_id"))
+        hits = look_up_optional(hits, texts, "feature_id", article_id, spread_by=F.struct("at_lat", "at_lon"))
     if sightings is not None:
         hits = union_all([hits, rank_nearby(starts, sightings, [occurrences(), observations()])])
     unsearched = {name: F.lit(None).cast(kind) for name, kind in _HIT_TYPES.items() if name not in hits.columns}
@@ -229,6 +230,11 @@ def around_starts(
     )
 
 
+def searched_sightings(sightings: DataFrame) -> DataFrame:
+    """The sightings that planning can use at all."""
+    return sightings.where(occurrences().where | observations().where)
+
+
 def with_surroundings(
     requests: DataFrame, features: DataFrame, sightings: DataFrame | None = None, only: Sequence[str] = ()
 ) -> DataFrame:

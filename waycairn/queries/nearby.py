@@ -72,7 +72,7 @@ def protected_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restrictions and barriers mapped within 1.5 km of each plan's start."""
     notes = access.access_notes(F.col("access.codes"))
-    return _per_plan(spark, data_dir, "geo_features", notes, surroundings.access_features()).drop("note")
+    return _per_plan(spark, data_dir, "geo_features", notes, surroundings.access_features()).drop("note", "source")
 
 
 def likely_species(spark: SparkSession, data_dir: str) -> DataFrame:
