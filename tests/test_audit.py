@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import body_of, by_key, chained, in_time_order, minutes, parsed_payload, tuples
 from waycairn.operators.audit import bodies, chain, lineage, verify
-from waycairn.plans.audit import AuditTrail
+from waycairn.plans.audit import AUDIT_EVENT, AuditTrail, PlanLedger, recover_plans
 from waycairn.queries import audit as queries
 from waycairn.queries.streams import stream_audit_append
 from waycairn.sources.audit_jsonl import read_audit_jsonl, write_audit_jsonl
@@ -180,3 +180,71 @@ def test_walk_needs_no_time_order_and_ends_on_cycles(spark, tables):
         assert tuples(lineage.walk_chains(tables("audit_log", *rows))) == walked(rows)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("depth", [1100, 20_000])
+def test_a_deeply_nested_payload_is_kept_whole(depth):
+    nested = '{"a":[' * depth + "1.0" + "]}" * depth
+    assert bodies.canonical_texts([nested, nested[:-1]]) == [nested.replace(":", ": "), "null"]
+
+
+def test_pending_events_that_are_already_in_the_table_are_sealed_once(tables, warehouse):
+    events = tables.rows("audit_log", *[{}] * 6)
+    sealed = chained(events[:2])
+    warehouse.table(AUDIT_EVENT).append(tables("audit_log", sealed[0], *events[1:], events[5]))
+    trail = AuditTrail(warehouse)
+
+    assert trail.adopt(tables("audit_log", *sealed)) == 1
+    assert [trail.seal(), trail.seal(), AuditTrail(warehouse).seal()] == [4, 0, 0]
+    assert tuples(trail.sealed_here(), *LINK) == links(chained(events[2:], sealed[-1]["hash"]))
+
+
+@pytest.mark.parametrize("leg_events", [100, 3])
+def test_each_plan_continues_from_its_own_stored_head(tables, warehouse, leg_events):
+    events = tables.rows("audit_log", *(dict(plan_id=plan_id) for plan_id in "aaaaabcaaaaabd"))
+    late, first = events[:7], events[7:]
+    ledger = PlanLedger(warehouse)
+
+    counts = [ledger.append(tables("audit_log", *run), leg_events=leg_events) for run in (first, events * 2, events)]
+
+    assert counts == [7, 7, 0]
+    chains = [chained([event for event in first + late if event["plan_id"] == plan_id]) for plan_id in "abcd"]
+    expected = [(*links([e])[0], 1 + (e["ts"] < first[0]["ts"]), e is linked[-1]) for linked in chains for e in linked]
+    assert tuples(ledger.read(), *LINK, "run_no", "is_head") == sorted(expected)
+    ledger.verify()
+
+
+def test_a_ledger_check_finds_edits_gaps_and_forks(tables):
+    sound = chained(tables.rows("audit_log", *[{}] * 7))
+    tampered = [sound[0], {**sound[1], "actor": "other"}, sound[2], sound[4], sound[5], sound[6], sound[6]]
+    schema = f"{AUDIT_EVENT.columns}, seq bigint"
+    names = (*bodies.EVENT_FIELDS, "prev_hash", "hash", "seq")
+    ledger = tables.of(schema, [tuple(map(event.get, names)) for event in tampered])
+    assert tuples(verify.ledger_faults(ledger), "seq") == [(2,), (5,), (7,)]
+
+
+def test_plans_are_recovered_from_their_latest_events_alone(tables, warehouse):
+    spot = {"lat": 1, "lon": 2.5, "label": "Hill"}
+    whole = dict(activity_type="padel", activity_date="2024-02-29", start_time="09:00:30", end_time="10:00:00")
+    whole |= dict.fromkeys(("departure_origin", "activity_start", "activity_end"), spot)
+    garbled = {**whole, "activity_date": "2023-02-29", "start_time": "09:00", "activity_start": {"lat": "x", "lon": 3}}
+    said = [
+        ("a", "submit_inputs", garbled),
+        ("a", "submit_inputs", whole),
+        ("a", "approve", {}),
+        ("a", "pdf_generated", {"pdf_path": "a.pdf"}),
+        ("b", "submit_inputs", whole),
+        ("b", "submit_inputs", garbled),
+        ("c", "reject", {}),
+    ]
+    events = tables.rows("audit_log", *(dict(plan_id=p, action=a, payload=json.dumps(body)) for p, a, body in said))
+    events[-1] = {**chained(events[-1:])[0], "actor": "other"}
+
+    recovered = recover_plans(warehouse, tables("audit_log", *events, *events))
+
+    shown = ("plan_id", F.col("activity_date").cast("string"), "start_time", "activity_start.lat", "activity_start.lon")
+    assert tuples(recovered, *shown, "pdf_path", "complete", "status", "edited") == [
+        ("a", "2024-02-29", 32430, 1.0, 2.5, "a.pdf", True, "approved", False),
+        ("b", None, None, None, 3.0, None, False, "draft", False),
+        ("c", None, None, None, None, None, False, "rejected", True),
+    ]

@@ -4,8 +4,10 @@
 written in Python, on Arrow batches.
 """
 
+import copy
 import json
 import re
+import sys
 from functools import cache
 
 import pandas as pd
@@ -28,7 +30,7 @@ def _write(value: object) -> str:
     if isinstance(value, dict):
         return "{" + ", ".join([f"{_write(key)}: {_write(value[key])}" for key in sorted(value)]) + "}"
     if isinstance(value, list):
-        return "[" + ", ".join(map(_write, value)) + "]"
+        return "[" + ", ".join([_write(item) for item in value]) + "]"
     return json.dumps(value)
 
 
@@ -40,13 +42,30 @@ def canonical_texts(payloads: pd.Series, member: str | None = None) -> list[str]
     """Each JSON text, or one ``member`` of it, in canonical form; ``null`` for what is not JSON."""
     # Numbers are read as bytes, which keeps their spelling and tells them apart from strings.
     decoder = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode, parse_constant=_refuse)
+    deep_decoder = copy.copy(decoder)
+    deep_decoder.scan_once = json.scanner.py_make_scanner(deep_decoder)
+
+    def rewritten(payload: str, reader: json.JSONDecoder) -> str:
+        value = reader.decode(payload)
+        return _write(value.get(member) if member else value)
+
+    def rewritten_at_any_depth(payload: str) -> str:
+        try:
+            return rewritten(payload, decoder)
+        except RecursionError:
+            # The pure Python reader needs no native stack, so only Python's own limit stands in its way.
+            limit = sys.getrecursionlimit()
+            sys.setrecursionlimit(limit + 2 * len(payload))
+            try:
+                return rewritten(payload, deep_decoder)
+            finally:
+                sys.setrecursionlimit(limit)
 
     @cache
     def canonical(payload: str | None) -> str:
         try:
-            value = decoder.decode(payload or "")
-            text = _write(value.get(member) if member else value)
-        except (ValueError, RecursionError):
+            text = rewritten_at_any_depth(payload or "")
+        except ValueError:
             return "null"
         # Half of a surrogate pair has no UTF-8 form, so it stays escaped.
         return text if text.isascii() else _LONE_SURROGATE.sub(lambda half: ascii(half[0])[1:-1], text)

@@ -15,7 +15,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.operators.audit.bodies import distinct_events, event_body
@@ -35,26 +35,32 @@ class Head(NamedTuple):
     seq: int = 0
 
 
-def chain_head(audit: DataFrame) -> Head:
-    """The head of the global chain.
+def chain_heads(audit: DataFrame, chain_by: str | None = None) -> DataFrame:
+    """The head of each chain, as the ``seq`` and ``prev_hash`` with which the ``chain`` goes on.
 
     Late events are chained after newer ones, so where events have a ``seq``, that outranks time.
     """
     seq = F.zeroifnull("seq") if "seq" in audit.columns else F.lit(0)
-    last = F.max(F.struct(seq.alias("seq"), *_ORDER, "hash"))
-    event = audit.where(F.col("hash").isNotNull()).agg(last).first()[0]
-    return Head(event.hash, event.seq) if event else Head()
+    last = F.max(F.struct(seq.cast("bigint").alias("seq"), *_ORDER, F.col("hash").alias("prev_hash")))
+    heads = audit.where(F.col("hash").isNotNull()).groupBy(_chain(chain_by).alias("chain")).agg(last.alias("last"))
+    return heads.select("chain", "last.seq", "last.prev_hash")
+
+
+def chain_head(audit: DataFrame) -> Head:
+    """The head of the global chain."""
+    last = chain_heads(audit).first()
+    return Head(last.prev_hash, last.seq) if last else Head()
 
 
 def link_events(
-    events: DataFrame, chain_by: str | None = None, head: Head = Head(), leg_events: int = LEG_EVENTS
+    events: DataFrame, chain_by: str | None = None, head: Head | DataFrame = Head(), leg_events: int = LEG_EVENTS
 ) -> DataFrame:
     """Chain events in ``(ts, event_id)`` order, per ``chain_by`` or all in one chain; copies count once.
 
-    Every chain continues from ``head``. The result has the events' content, ``seq``, ``prev_hash``,
-    ``hash``, and ``is_head`` for the last event of a chain.
+    Every chain continues from ``head``, or from its own row in a result of ``chain_heads``. The result
+    has the events' content, ``seq``, ``prev_hash``, ``hash``, and ``is_head`` for the last of a chain.
     """
-    chain = F.col(chain_by) if chain_by else F.lit("")
+    chain = _chain(chain_by)
     # Counting copies too can only overstate a length, and it keeps payloads out of this pass.
     long_chains = events.groupBy(chain.alias("chain")).count().where(F.col("count") > leg_events)
     events = distinct_events(events).withColumns({"chain": chain, "body": event_body()})
@@ -71,7 +77,13 @@ def link_events(
     return _link(_starting_at(short, head), ["chain"]).unionByName(legs)
 
 
-def _starting_at(rows: DataFrame, head: Head) -> DataFrame:
+def _chain(chain_by: str | None) -> Column:
+    return F.col(chain_by) if chain_by else F.lit("")
+
+
+def _starting_at(rows: DataFrame, head: Head | DataFrame) -> DataFrame:
+    if isinstance(head, DataFrame):
+        return rows.join(head, "chain", "left").fillna({"seq": 0, "prev_hash": ""})
     return rows.withColumns({"seq": F.lit(head.seq).cast("bigint"), "prev_hash": F.lit(head.hash)})
 
 
@@ -79,7 +91,7 @@ def _next_hash(previous: str, body: str) -> str:
     return hashlib.sha256((previous + body).encode()).hexdigest()
 
 
-def _relay(events: DataFrame, head: Head) -> DataFrame:
+def _relay(events: DataFrame, head: Head | DataFrame) -> DataFrame:
     """Each leg's starting ``seq`` and ``prev_hash``. The n-th legs of all chains are run together."""
     in_order = Window.partitionBy("chain").orderBy("range")
     numbering = {"turn": F.row_number().over(in_order), "next_range": F.lead("range").over(in_order)}

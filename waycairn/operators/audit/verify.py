@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.functions.text import or_empty
@@ -18,15 +18,18 @@ def sealed(audit: DataFrame) -> DataFrame:
     return audit.where(F.col("hash").isNotNull()).withColumn("prev_hash", or_empty(F.col("prev_hash")))
 
 
+def _hash_is_right() -> Column:
+    return F.sha2(F.concat(F.col("prev_hash"), event_body()), 256) == F.col("hash")
+
+
 def rehashed(audit: DataFrame) -> DataFrame:
     """Each sealed event once, with ``hash_ok`` and its number of ``copies``.
 
     Hashes are recomputed before copies are merged, which keeps payloads out of the shuffle.
     """
-    recomputed = F.sha2(F.concat(F.col("prev_hash"), event_body()), 256)
     return (
         sealed(audit)
-        .withColumn("hash_ok", recomputed == F.col("hash"))
+        .withColumn("hash_ok", _hash_is_right())
         .groupBy("event_id", "plan_id", "ts", "prev_hash", "hash", "hash_ok")
         .agg(F.count("*").alias("copies"))
     )
@@ -61,6 +64,19 @@ def verify(audit: DataFrame) -> DataFrame:
     )
 
 
+def ledger_faults(ledger: DataFrame) -> DataFrame:
+    """The ``plan_id, seq`` at which a ledger of one chain per plan has an edit, a gap or a fork.
+
+    Each event is counted at its own position and vouches for the next, so no chain is ever sorted.
+    """
+    own = ledger.select("plan_id", "seq", "prev_hash", F.coalesce(_hash_is_right(), F.lit(False)).alias("hash_ok"))
+    vouched = ledger.select("plan_id", (F.col("seq") + 1).alias("seq"), F.col("hash").alias("expected"))
+    expected = F.when(F.col("seq") == 1, "").otherwise(F.max("expected"))
+    is_sound = (F.count("hash_ok") == 1) & F.bool_and("hash_ok") & F.max("prev_hash").eqNullSafe(expected)
+    positions = union_all([own, vouched]).groupBy("plan_id", "seq")
+    return positions.agg(((F.count("hash_ok") > 0) & ~is_sound).alias("broken")).where("broken").drop("broken")
+
+
 def reconcile(requests: DataFrame, audit: DataFrame, stage_events: DataFrame) -> DataFrame:
     """The plans on which requests, audit trail and event stream disagree, one row per failed check.
 

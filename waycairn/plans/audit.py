@@ -1,4 +1,4 @@
-"""Recording audit events, and sealing them onto the global hash chain.
+"""Recording audit events, sealing them onto hash chains, and recovering plans from them.
 
 Jobs record their events in an outbox, in parallel and in any order. A single sealer then chains
 them, so two writers can never fork the chain.
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.text import content_uuid
 from waycairn.functions.times import iso_instant
-from waycairn.operators.audit.chain import LEG_EVENTS, chain_head, link_events
+from waycairn.operators.audit.chain import LEG_EVENTS, chain_head, chain_heads, link_events
+from waycairn.operators.audit.recovery import recovered_plans
+from waycairn.operators.audit.verify import ledger_faults
+from waycairn.operators.relational import look_up, union_all
+from waycairn.schemas import POINT
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 _EVENT_COLUMNS = """event_id string NOT NULL, ts string NOT NULL, actor string NOT NULL,
@@ -23,6 +27,13 @@ AUDIT_OUTBOX = TableSpec("audit_outbox", _EVENT_COLUMNS, key=("event_id",))
 AUDIT_EVENT = TableSpec("audit_event", f"{_EVENT_COLUMNS}, prev_hash string, hash string", key=("event_id",))
 # The same table once the sealer has added the column that records the order of sealing.
 _SEQUENCED = replace(AUDIT_EVENT, columns=f"{AUDIT_EVENT.columns}, seq bigint")
+PLAN_LEDGER = TableSpec("audit_ledger", f"{_SEQUENCED.columns}, run_no int", key=("event_id",))
+RECOVERED_PLANS = TableSpec(
+    "recovered_plan",
+    f"""plan_id string NOT NULL, activity_type string, activity_date date, start_time int, end_time int,
+    other_characteristics string, gpx_path string, departure_origin {POINT}, activity_start {POINT},
+    activity_end {POINT}, pdf_path string, complete boolean, status string, edited boolean""",
+)
 
 
 def record(
@@ -60,19 +71,22 @@ class AuditTrail:
     def adopt(self, audit: DataFrame) -> int:
         """Store the already sealed events of another log unchanged; return how many were new."""
         events = audit.where(F.col("hash").isNotNull()).distinct()
-        return self.table.insert_new(events.withColumn("seq", F.lit(None)))
+        return self.table.insert_new(events.withColumn("seq", F.lit(None)), among=F.col("hash").isNotNull())
 
     def seal(self, pending: DataFrame | None = None, leg_events: int = LEG_EVENTS) -> int:
-        """Chain the events that are not stored yet onto the head; return how many.
+        """Chain the events that are not sealed yet onto the head; return how many.
 
-        ``pending`` defaults to the outbox. Stored rows are never changed, and few of them are read:
-        copies of an event share its time, and the head is no older than the last one seen here.
+        ``pending`` defaults to the outbox and the table's own rows without a hash. Stored rows are never
+        changed, so such a row stays beside its sealed copy. Few sealed rows are read: copies of an event
+        share its time, and the head is no older than the last one seen here.
         """
-        pending = self.warehouse.table(AUDIT_OUTBOX).read() if pending is None else pending
+        is_sealed = F.col("hash").isNotNull()
+        if pending is None:
+            pending = union_all([self.warehouse.table(AUDIT_OUTBOX).read(), self.table.read().where(~is_sealed)])
         earliest, latest = pending.agg(F.min("ts"), F.max("ts")).first()
         if earliest is None:
             return 0
-        stored = self.table.read()
+        stored = self.table.read().where(is_sealed)
         new = pending.join(stored.where(F.col("ts").between(earliest, latest)), "event_id", "left_anti")
         head = chain_head(stored.where(F.col("seq") >= self._sealed_up_to) if self._sealed_up_to else stored)
         count = self.table.append(link_events(new, head=head, leg_events=leg_events))
@@ -82,3 +96,40 @@ class AuditTrail:
     def sealed_here(self) -> DataFrame:
         """The events that ``seal`` appended, as opposed to adopted ones."""
         return self.table.read().where(F.col("seq").isNotNull())
+
+
+class PlanLedger:
+    """An append-only table with one hash chain per plan, so that all plans are sealed in parallel."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table(PLAN_LEDGER)
+
+    def append(self, offered: DataFrame, run_no: int | None = None, leg_events: int = LEG_EVENTS) -> int:
+        """Chain the offered events that the ledger lacks onto their plans' stored heads; return how many.
+
+        Hashes that the events already have play no role. ``run_no`` defaults to the next one.
+        """
+        stored = self.table.read()
+        run_no = run_no or (stored.agg(F.max("run_no")).first()[0] or 0) + 1
+        new = offered.join(stored, "event_id", "left_anti")
+        linked = link_events(new, "plan_id", chain_heads(stored, "plan_id"), leg_events)
+        return self.table.append(linked.withColumn("run_no", F.lit(run_no)))
+
+    def verify(self) -> None:
+        """Raise unless every stored hash is right and follows from the event before it in its chain."""
+        if fault := ledger_faults(self.table.read()).first():
+            raise RuntimeError(f"the chain of plan {fault.plan_id} is broken at position {fault.seq}")
+
+    def read(self) -> DataFrame:
+        """The stored events, with ``is_head`` for the last of each chain."""
+        stored = self.table.read()
+        lengths = stored.groupBy("plan_id").agg(F.max("seq").alias("length"))
+        marked = look_up(stored, lengths, {"plan_id": F.col("plan_id")})
+        return marked.withColumn("is_head", F.col("seq") == F.col("length")).drop("length")
+
+
+def recover_plans(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
+    """Replace the table of recovered plans by what ``audit`` alone says of each plan, and return it."""
+    recovered = warehouse.table(RECOVERED_PLANS)
+    recovered.replace(recovered_plans(audit))
+    return recovered.read()

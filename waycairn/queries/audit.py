@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waycairn.functions.geo import flat_point
 from waycairn.operators.audit import bodies, chain, lineage, verify
-from waycairn.plans.audit import AuditTrail
+from waycairn.plans.audit import AuditTrail, PlanLedger, recover_plans
 from waycairn.sources.audit_jsonl import read_audit_jsonl, write_audit_jsonl
 from waycairn.sources.raw import RawTables
 from waycairn.sources.scratch import new_folder
@@ -30,6 +31,25 @@ def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail.sealed_here().select("event_id", "seq", "prev_hash", "hash")
 
 
+def audit_append_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verified ledger of one chain per plan, after a run over the sealed events and a run over all."""
+    log, ledger = _log(spark, data_dir), PlanLedger(Warehouse.scratch(spark))
+    ledger.append(log.where(F.col("hash").isNotNull()), run_no=1)
+    ledger.append(log, run_no=2)
+    ledger.verify()
+    return ledger.read().select("event_id", "plan_id", "run_no", "seq", "prev_hash", "hash", "is_head")
+
+
+def recover_plans_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plan's request, status and report path from the trail alone; incomplete and edited ones are marked."""
+    points = {"origin": "departure_origin", "start": "activity_start", "end": "activity_end"}
+    return recover_plans(Warehouse.scratch(spark), _log(spark, data_dir)).select(
+        *("plan_id", "activity_type", "activity_date", "start_time", "end_time", "other_characteristics", "gpx_path"),
+        *(column for prefix, name in points.items() for column in flat_point(name, prefix)),
+        *("pdf_path", "complete", "status", "edited"),
+    )
+
+
 def audit_chain_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trail rebuilt as one hash chain per plan, with each chain's head marked."""
     links = chain.link_events(_log(spark, data_dir), chain_by="plan_id")
