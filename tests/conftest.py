@@ -2,9 +2,11 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Tables
+from waycairn.schemas import RAW_SCHEMAS
 from waycairn.session import build_session
 from waycairn.sources.warehouse import Warehouse
 
@@ -39,6 +41,19 @@ def tables(spark):
     return Tables(spark)
 
 
+@pytest.fixture
+def raw_folder(tables, tmp_path_factory):
+    """Writes the given rows of some raw tables, and all others empty, to a new folder."""
+
+    def write(**rows):
+        folder = tmp_path_factory.mktemp("raw")
+        for table in RAW_SCHEMAS:
+            pq.write_table(tables.arrow(table, *rows.get(table, ())), folder / f"{table}.parquet")
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

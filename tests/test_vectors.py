@@ -3,12 +3,13 @@
 import hashlib
 import os
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, minutes, run_sql, tuples
+from tests.support import RUN_1, RUN_2, RUN_3, articles_payload, by_key, minutes, run_sql, tuples
 from waycairn.operators.vectors import clustering, embeddings, search, text_search
 from waycairn.plans import vectors
 from waycairn.queries import retrieval
@@ -139,13 +140,63 @@ def test_the_index_finds_nine_in_ten_true_neighbours(spark, size):
     assert all(found[pair] == pytest.approx(exact[pair], abs=1e-9) for pair in found.keys() & exact.keys())
 
 
-def test_the_index_opens_more_groups_where_vectors_do_not_cluster(tables):
-    draw = np.random.default_rng(4)
-    points, queries = draw.normal(size=(2500, 48)), draw.normal(size=(400, 48))
+def drawn(shape, count):
+    """Vectors without any structure, in tight themes, or spread over a few hidden dimensions."""
+    structure, draw = np.random.default_rng(4), np.random.default_rng(count)
+    noise = draw.normal(size=(count, 192))
+    if shape == "themes":
+        return structure.normal(size=(25, 192))[draw.integers(0, 25, count)] + 0.2 * noise
+    return draw.normal(size=(count, 10)) @ structure.normal(size=(10, 192)) if shape == "flat" else noise
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The number of groups that the queries open in each pass of a search."""
+    counts = []
+
+    def counting(visits, *arguments, search_groups=search._search_groups):
+        counts.append(visits.count())
+        return search_groups(visits, *arguments)
+
+    monkeypatch.setattr(search, "_search_groups", counting)
+    return counts
+
+
+@pytest.mark.parametrize("shape, most_opened", [("noise", 50), ("themes", 8), ("flat", 30)])
+@pytest.mark.parametrize("query_count", [1, 75, 256, 400])
+def test_recall_holds_for_any_number_of_queries_and_any_shape_of_data(tables, opened, shape, most_opened, query_count):
+    points, queries = drawn(shape, 2500), drawn(shape, query_count)
     best = np.argsort(-unit(queries) @ unit(points).T, axis=1)[:, :5]
     found = tuples(search.indexed_search(frame(tables, "q", queries), frame(tables, "p", points), ["p"]), "q", "p")
-    assert len(found) == best.size
+    assert len(set(found)) == best.size
     assert sum(p in best[q] for q, p in found) >= 0.9 * best.size
+    assert sum(opened) <= most_opened * query_count
+
+
+def test_exact_search_skips_most_groups_of_clustered_points_and_loses_no_tie(tables, opened):
+    points, queries = np.tile(drawn("themes", 1250), (2, 1)), drawn("themes", 120)
+    found = search.exact_search(frame(tables, "q", queries), frame(tables, "p", points), ["p"], tile_vectors=60)
+
+    best = np.argsort(-(unit(queries) @ unit(points).T).round(9), axis=1, kind="stable")[:, :5]
+    assert tuples(found, "q", "ord", "p") == [(q, n + 1, best[q, n]) for q in range(120) for n in range(5)]
+    assert sum(opened) < 0.25 * 120 * 50
+
+
+def test_a_past_search_sees_the_collection_and_payloads_of_its_time(spark, raw_folder):
+    answers = [("Hill", "lake", RUN_1), ("Hill", "peak", RUN_2), ("Dale", "lake", RUN_2), ("Hill", "lake", RUN_3)]
+    instants = [datetime.fromisoformat(f"{run}Z") for run in (RUN_1, RUN_2, RUN_3)]
+    asked = [instants[0] - timedelta(seconds=1), instants[1] - timedelta(microseconds=1), instants[1], minutes(0)]
+    folder = raw_folder(
+        place_responses=[dict(place=at, payload=articles_payload(poi), ingested_at=run) for at, poi, run in answers],
+        vector_calls=[dict(kind="search", query_text="lake", refreshed_at=instant) for instant in asked],
+    )
+    assert tuples(retrieval.serve_place_facts(spark, folder), "call_id", "ord", "doc_text", "pois", "run_ts") == [
+        (1, 1, "Hill: lake", "lake", RUN_1),
+        (2, 1, "Dale: lake", "lake", RUN_2),
+        (2, 2, "Hill: lake, peak", "lake; peak", RUN_2),
+        (3, 1, "Dale: lake", "lake", RUN_3),
+        (3, 2, "Hill: lake, peak", "lake; peak", RUN_3),
+    ]
 
 
 def test_the_stored_points_settle_into_sixteen_themes(spark, data_dir):

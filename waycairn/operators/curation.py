@@ -99,6 +99,23 @@ def gold_places_with_runs(silver: DataFrame) -> DataFrame:
     return _gathered(names, F.min("first").alias("first_run"), F.max("last").alias("last_run"))
 
 
+def gold_versions(silver: DataFrame) -> DataFrame:
+    """Each state of each gold row: its ``pois`` from the run ``refreshed_at`` until ``superseded_at``, if ever."""
+    in_order = Window.partitionBy(*PLACE_KEY).orderBy("refreshed_at")
+    return (
+        silver.groupBy("poi", *PLACE_KEY)
+        .agg(F.min("ingested_at").alias("refreshed_at"))
+        .groupBy(*PLACE_KEY, "refreshed_at")
+        .agg(F.collect_list("poi").alias("added"))
+        .select(
+            *PLACE_KEY,
+            F.sort_array(F.flatten(F.collect_list("added").over(in_order))).alias("pois"),
+            "refreshed_at",
+            F.lead("refreshed_at").over(in_order).alias("superseded_at"),
+        )
+    )
+
+
 def _gathered(names: DataFrame, *extras: Column) -> DataFrame:
     """Repeats are gone before names are gathered, so a popular place's task gets only its result."""
     return names.groupBy(*PLACE_KEY).agg(F.sort_array(F.collect_list("poi")).alias("pois"), *extras)

@@ -1,39 +1,41 @@
-"""The most similar stored points for each query vector, exactly or through an index.
+"""The most similar stored points for each query vector, exactly or nearly so.
 
-Both searches cut their work into tiles of bounded size. A tile is one matrix product in one task,
-and only its best few points per query leave that task. Pairs of a query and a point never become
-rows, and neither side is broadcast.
+The points are split into about sqrt(n) groups (an inverted file). A query first searches its nearest
+groups, which gives it a score to beat. It then opens every other group that may beat that score, so
+each query stops by its own rule: early where vectors cluster, and late where they do not.
+
+All work is cut into tiles of bounded size. A tile is one matrix product in one task, and only its best
+few points per query leave that task. Pairs of a query and a point never become rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waycairn.operators import tiles
-from waycairn.operators.relational import top_per_group
+from waycairn.operators.relational import look_up, top_per_group
 from waycairn.operators.vectors import clustering
-from waycairn.operators.vectors.clustering import Grouping
 from waycairn.operators.vectors.matrices import unit_matrix
+from waycairn.operators.vectors.probing import GroupShapes
 from waycairn.sources.scratch import staged, staged_with_count
 
 # Vectors per side of a tile: 50 MB each at 768 dimensions in double precision.
 TILE_VECTORS = 8192
-# Tiles shrink, but no further than this, while there are too few to occupy all cores.
-_SMALLEST_TILE = 1024
+# A query with the whole number AS_OF meets only points that are valid from, but not until, that time.
+AS_OF, VALIDITY = "as_of", ("valid_from", "valid_until")
 # Scores are ranked at 9 decimals, so that equal vectors tie and the point's key decides.
 _SCORE_STEPS = 1e9
+_UNSEEN = -2.0
 _QUERIES_PER_PRODUCT = 512
-# An indexed search looks at no fewer than this many points per result that is asked for.
+# The first look covers no fewer than this many points per result that is asked for.
 _CANDIDATES_PER_RESULT = 12
-# This many queries are tried against all points, to learn how many groups must be opened.
-_TRIAL_QUERIES = 128
 
 
 def exact_search(
@@ -47,17 +49,21 @@ def exact_search(
 
     Both sides have a ``vector``, and the result has all their other columns. A query's other
     columns must identify it. Ties go to the least ``point_key``.
+
+    Queries that fit in one tile are broadcast, and the points are read once where they lie, which is
+    less work than grouping them. More queries skip the groups that cannot hold a better point. The
+    result is the same either way.
     """
     queries, query_count = staged_with_count(queries)
-    points, point_count = staged_with_count(points)
-    pairs_per_core = query_count * point_count // queries.sparkSession.sparkContext.defaultParallelism
-    side = min(tile_vectors, max(math.isqrt(pairs_per_core), _SMALLEST_TILE))
-    layout = {
-        "cluster_id": F.lit(0),
-        "left_blocks": tiles.block_count(F.lit(query_count), side),
-        "right_blocks": tiles.block_count(F.lit(point_count), side),
-    }
-    return _search_tiles(queries.withColumns(layout), points.withColumns(layout), point_key, keep)
+    if query_count > tile_vectors:
+        return indexed_search(queries, points, point_key, keep, recall=1.0, tile_vectors=tile_vectors)
+    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _tile_matches(shared.value, pa.table(batch), point_key, keep).to_batches()
+
+    return _best(points.mapInArrow(search, _match_schema(queries, points)), queries, point_key, keep)
 
 
 def indexed_search(
@@ -65,113 +71,112 @@ def indexed_search(
     points: DataFrame,
     point_key: Sequence[str],
     keep: int = 5,
-    recall: float = 0.97,
+    recall: float = 0.98,
     tile_vectors: int = TILE_VECTORS,
 ) -> DataFrame:
-    """Like ``exact_search``, but each query only meets the points of its most similar groups.
+    """Like ``exact_search``, but a query leaves groups closed while it still expects to find ``recall``.
 
-    The points are split into about sqrt(n) groups (an inverted file). With many queries, a trial with
-    a few of them shows how many groups must be opened to find ``recall`` of the true neighbours. With
-    few, it is about the square root again. Scores are exact; a neighbour in an unopened group is
-    missed. A large or much-asked group is cut into tiles like any other work.
+    Scores are exact, and a ``recall`` of 1 misses nothing. The rule is the same for one query as for
+    millions. A large or much-asked group is cut into tiles like any other work.
     """
-    queries, query_count = staged_with_count(queries)
     points, point_count = staged_with_count(points)
     if not point_count:
-        return exact_search(queries, points, point_key, keep)
+        return exact_search(queries.limit(0), points, point_key, keep)
+    queries, names = staged(queries), queries.drop("vector").columns
     grouping = clustering.rough_groups(points, min(math.isqrt(point_count), clustering.MAX_GROUPS))
-    if query_count > 2 * _TRIAL_QUERIES:
-        probes = _probes_needed(clustering.sample_vectors(queries, _TRIAL_QUERIES), points, grouping, keep, recall)
-    else:
-        probes = math.isqrt(len(grouping.sizes)) + 2
-    visits = staged(_with_probed_groups(queries, grouping, probes, keep * _CANDIDATES_PER_RESULT))
-    visits = visits.withColumn("cluster_id", F.explode("probed")).drop("probed")
-    group_size = F.lit(grouping.sizes)[F.col("cluster_id")]
-    layout = visits.groupBy("cluster_id").agg(
-        tiles.block_count(F.count("*"), tile_vectors).alias("left_blocks"),
-        tiles.block_count(group_size, tile_vectors).alias("right_blocks"),
-    )
-    members = clustering.with_group(points, grouping).drop("similarity")
-    # The layout has one row per group, and there are at most MAX_GROUPS of them.
-    visits, members = (side.join(F.broadcast(layout), "cluster_id") for side in (visits, members))
-    return _search_tiles(visits, members, point_key, keep)
+    members = staged(clustering.with_group(points, grouping))
+    shapes = GroupShapes.measure(members, grouping)
+
+    def nearest(known: GroupShapes, asked: pa.RecordBatch) -> np.ndarray:
+        return known.nearest(unit_matrix(asked["vector"]), keep * _CANDIDATES_PER_RESULT)
 
+    def promising(known: GroupShapes, asked: pa.RecordBatch) -> np.ndarray:
+        to_beat, spread = asked["to_beat"].fill_null(_UNSEEN).to_numpy(), asked["spread"].fill_null(0).to_numpy()
+        vectors = unit_matrix(asked["vector"])
+        return known.promising(vectors, nearest(known, asked), to_beat, spread, allowed_misses=(1 - recall) * keep)
 
-def _groups_by_similarity(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(queries @ centres.T).round(12), axis=1, kind="stable")
+    def matches_in(visits: DataFrame) -> DataFrame:
+        visits = visits.select(*queries.columns, F.explode("groups").alias("cluster_id"))
+        return _search_groups(visits, members.drop("similarity"), grouping.sizes, point_key, keep, tile_vectors)
 
+    first = staged(matches_in(_with_groups(queries, shapes, nearest)))
+    scores = F.sort_array(F.collect_list("score"), asc=False)
+    standing = first.groupBy(*names).agg(F.get(scores, keep - 1).alias("to_beat"), F.max("spread").alias("spread"))
+    informed = look_up(queries, standing, {name: F.col(name) for name in names})
+    return _best(first.union(matches_in(_with_groups(informed, shapes, promising))), queries, point_key, keep)
 
-def _probes_needed(trial: np.ndarray, points: DataFrame, grouping: Grouping, keep: int, recall: float) -> int:
-    """How many groups the ``trial`` queries have to open to find ``recall`` of their true neighbours."""
-    probes_to_reach = _groups_by_similarity(trial, grouping.centres).argsort(axis=1) + 1
-    shared = points.sparkSession.sparkContext.broadcast((trial, probes_to_reach, grouping.anchors))
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, needed, anchors = shared.value
+def _with_groups(
+    queries: DataFrame, shapes: GroupShapes, choose: Callable[[GroupShapes, pa.RecordBatch], np.ndarray]
+) -> DataFrame:
+    """Stage the queries with the list of ``groups`` that ``choose`` marks for each."""
+    shared = queries.sparkSession.sparkContext.broadcast(vars(shapes))
+
+    def add_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = GroupShapes(**shared.value)
         for batch in batches:
-            stored = unit_matrix(batch["vector"])
-            query_rows, point_rows, scores = _best_in_tile(asked, stored, keep)
-            groups = _groups_by_similarity(stored[point_rows], anchors)[:, 0]
-            yield pa.record_batch({"query": query_rows, "score": scores, "probes": needed[query_rows, groups]})
+            for start in range(0, len(batch), _QUERIES_PER_PRODUCT):
+                asked = batch.slice(start, _QUERIES_PER_PRODUCT)
+                groups = [np.flatnonzero(marks) for marks in choose(known, asked)]
+                yield asked.append_column("groups", pa.array(groups, pa.list_(pa.int32())))
 
-    found = points.select("vector").mapInArrow(neighbours, "query bigint, score double, probes bigint")
-    best = top_per_group(found, ["query"], [_best_first(), "probes"], keep)
-    return math.ceil(best.agg(F.percentile("probes", recall)).first()[0])
+    return staged(queries.mapInArrow(add_groups, f"{queries.schema.toDDL()}, groups array<int>"))
 
 
-def _with_probed_groups(queries: DataFrame, grouping: Grouping, probes: int, min_points: int) -> DataFrame:
-    """Add ``probed``: the best ``probes`` groups, and more while they hold under ``min_points``."""
-    shared = queries.sparkSession.sparkContext.broadcast((grouping.centres, grouping.sizes))
+def _search_groups(
+    visits: DataFrame, members: DataFrame, sizes: np.ndarray, point_key: Sequence[str], keep: int, tile_vectors: int
+) -> DataFrame:
+    """The best matches of each tile of each ``cluster_id`` that is visited. Other groups are not shuffled."""
+    layout = visits.groupBy("cluster_id").agg(
+        tiles.block_count(F.count("*"), tile_vectors).alias("left_blocks"),
+        tiles.block_count(F.lit(sizes)[F.col("cluster_id")], tile_vectors).alias("right_blocks"),
+    )
+    schema = _match_schema(visits.drop("cluster_id"), members.drop("cluster_id"))
+    identity = F.struct(*visits.drop("vector").columns)
+    # The layout has one row per group, and there are at most MAX_GROUPS of them.
+    asked, stored = (side.join(F.broadcast(layout), "cluster_id") for side in (visits, members))
+    tile = ["cluster_id", *tiles.TILE]
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, sizes = shared.value
-        for batch in batches:
-            ranked = _groups_by_similarity(unit_matrix(batch["vector"]), centres)
-            needed = (sizes[ranked].cumsum(axis=1) < min_points).sum(axis=1) + 1
-            probed = [groups[: max(count, probes)].tolist() for groups, count in zip(ranked, needed)]
-            yield batch.append_column("probed", pa.array(probed, pa.list_(pa.int32())))
-
-    return queries.mapInArrow(choose, f"{queries.schema.toDDL()}, probed array<int>")
-
-
-def _search_tiles(queries: DataFrame, points: DataFrame, point_key: Sequence[str], keep: int) -> DataFrame:
-    """Search within each ``cluster_id``, cut as its ``left_blocks`` and ``right_blocks`` say."""
-    layout = ("vector", "cluster_id", "left_blocks", "right_blocks")
-    query_fields, point_fields = (side.drop(*layout).schema for side in (queries, points))
-    query_names, point_names = query_fields.names, point_fields.names
-    in_key_order = [(name, "ascending") for name in point_key]
-
-    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        stored = stored.sort_by(in_key_order)
-        matrices = unit_matrix(asked["vector"]), unit_matrix(stored["vector"])
-        query_rows, point_rows, scores = _best_in_tile(*matrices, keep)
-        matches = {name: asked[name].take(query_rows) for name in query_names}
-        matches |= {name: stored[name].take(point_rows) for name in point_names}
-        return pa.table({**matches, "score": scores})
-
-    tile = ("cluster_id", *tiles.TILE)
-    matches = (
-        tiles.left_tiles(queries, F.struct(*query_names))
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _tile_matches(left.drop_columns(tile), right.drop_columns(tile), point_key, keep)
+
+    return (
+        tiles.left_tiles(asked, identity)
         .groupBy(*tile)
-        .cogroup(tiles.right_tiles(points, F.struct(*point_key)).groupBy(*tile))
-        .applyInArrow(search, StructType([*query_fields, *point_fields]).add("score", "double").toNullable())
+        .cogroup(tiles.right_tiles(stored, F.struct(*point_key)).groupBy(*tile))
+        .applyInArrow(search, schema)
     )
-    return top_per_group(matches, query_names, [_best_first(), *point_key], keep)
 
 
-def _best_first() -> Column:
-    return F.rint(F.col("score") * _SCORE_STEPS).desc()
+def _match_schema(queries: DataFrame, points: DataFrame) -> StructType:
+    fields = [*queries.drop("vector").schema, *points.drop("vector").schema]
+    return StructType(fields).add("score", "double").add("spread", "double").toNullable()
+
+
+def _best(matches: DataFrame, queries: DataFrame, point_key: Sequence[str], keep: int) -> DataFrame:
+    best_first = F.rint(F.col("score") * _SCORE_STEPS).desc()
+    return top_per_group(matches.drop("spread"), queries.drop("vector").columns, [best_first, *point_key], keep)
 
 
-def _best_in_tile(queries: np.ndarray, points: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, point row and score of each query's best points; ties go to the earlier row."""
+def _tile_matches(asked: pa.Table, stored: pa.Table, point_key: Sequence[str], keep: int) -> pa.Table:
+    """Each query's best points in one tile, with the ``spread`` of all its scores there."""
+    stored = stored.sort_by([(name, "ascending") for name in point_key])
+    queries, points = unit_matrix(asked["vector"]), unit_matrix(stored["vector"])
     keep = min(keep, len(points))
     best, scores = np.empty((len(queries), keep), np.int64), np.empty((len(queries), keep))
-    if best.size:
-        for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-            rows = slice(start, start + _QUERIES_PER_PRODUCT)
-            product = queries[rows] @ points.T
-            rank = np.arange(len(points)) - np.rint(product * _SCORE_STEPS) * len(points)
-            best[rows] = np.argpartition(rank, keep - 1, axis=1)[:, :keep]
-            scores[rows] = np.take_along_axis(product, best[rows], axis=1)
-    return np.repeat(np.arange(len(queries)), keep), best.ravel(), scores.ravel()
+    spread = np.empty(len(queries))
+    for start in range(0, len(queries) if keep else 0, _QUERIES_PER_PRODUCT):
+        rows = slice(start, start + _QUERIES_PER_PRODUCT)
+        product = queries[rows] @ points.T
+        spread[rows] = product.std(axis=1)
+        if AS_OF in asked.column_names:
+            as_of, (since, until) = asked[AS_OF].to_numpy()[rows, None], (stored[name].to_numpy() for name in VALIDITY)
+            product[~((since <= as_of) & (as_of < until))] = _UNSEEN
+        rank = np.arange(len(points)) - np.rint(product * _SCORE_STEPS) * len(points)
+        best[rows] = np.argpartition(rank, keep - 1, axis=1)[:, :keep]
+        scores[rows] = np.take_along_axis(product, best[rows], axis=1)
+
+    query_rows, places = np.nonzero(scores > _UNSEEN)
+    sides = asked.drop_columns("vector").take(query_rows), stored.drop_columns("vector").take(best[query_rows, places])
+    columns = {name: side[name] for side in sides for name in side.column_names}
+    return pa.table({**columns, "score": scores[query_rows, places], "spread": spread[query_rows]})

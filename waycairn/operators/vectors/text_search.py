@@ -1,26 +1,63 @@
-"""Free-text search over embedded places."""
+"""Free-text search over embedded places, as they are now or as they were."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waycairn.functions.times import utc_micros
 from waycairn.operators.curation import PLACE_KEY
-from waycairn.operators.relational import look_up
+from waycairn.operators.relational import look_up, with_latest_mark
 from waycairn.operators.vectors.embeddings import QUERY_PREFIX, EncoderLoader, embed
-from waycairn.operators.vectors.search import exact_search
+from waycairn.operators.vectors.search import AS_OF, VALIDITY, exact_search
+from waycairn.sources.scratch import staged
+
+_NEVER = 2**63 - 1
 
 
 def search_places(
     searches: DataFrame, places: DataFrame, keep: int = 5, encoder: EncoderLoader | None = None
 ) -> DataFrame:
-    """Each search with its best places: adds ``ord``, ``place``, ``lat``, ``lon`` and ``score``.
+    """Each search with its best places: adds ``ord``, ``score`` and all that is stored beside the vector.
 
     ``searches`` have a ``query_text``, and ``places`` a ``vector`` from the same encoder. A text is
     encoded and searched once, however often it was asked.
     """
-    text = F.col("query_text")
-    searches = searches.where(text != "")
-    queries = embed(searches.select(text).distinct(), text, QUERY_PREFIX, encoder)
-    matches = exact_search(queries, places.select(*PLACE_KEY, "vector"), PLACE_KEY, keep)
-    return look_up(searches, matches, {"query_text": text}).where(F.col("score") > 0)
+    return _answered(searches, ["query_text"], places, PLACE_KEY, keep, encoder)
+
+
+def search_history(
+    searches: DataFrame, versions: DataFrame, runs: DataFrame, keep: int = 5, encoder: EncoderLoader | None = None
+) -> DataFrame:
+    """Like ``search_places``, over the collection after the last run up to each search's ``asked_at``.
+
+    ``versions`` hold from the run ``refreshed_at`` until ``superseded_at``. ``runs`` lists every
+    ``run_ts``, which is added too. A search from before the first run finds nothing.
+    """
+    marks = runs.select(utc_micros(F.col("run_ts")).alias("micros"), F.col("run_ts").alias("mark")).dropna()
+    dated = with_latest_mark(searches, marks, F.col("asked_at")).withColumnRenamed("mark", "run_ts")
+    dated = staged(dated.dropna(subset=["run_ts"]).withColumn(AS_OF, utc_micros(F.col("run_ts"))))
+    period = utc_micros(F.col("refreshed_at")), F.coalesce(utc_micros(F.col("superseded_at")), F.lit(_NEVER))
+    versions = versions.withColumns(dict(zip(VALIDITY, period)))
+    found = _answered(dated, ["query_text", AS_OF], versions, [*PLACE_KEY, *VALIDITY], keep, encoder)
+    return found.drop(AS_OF, *VALIDITY)
+
+
+def _answered(
+    searches: DataFrame,
+    question: Sequence[str],
+    places: DataFrame,
+    place_key: Sequence[str],
+    keep: int,
+    encoder: EncoderLoader | None,
+) -> DataFrame:
+    searches = searches.where(F.col("query_text") != "")
+    queries = embed(searches.select(*question).distinct(), F.col("query_text"), QUERY_PREFIX, encoder)
+    matches = exact_search(queries, places.select(*place_key, "vector"), place_key, keep)
+    found = look_up(searches, matches, {name: F.col(name) for name in question}).where(F.col("score") > 0)
+    # Payloads are long, so they are fetched for the hits instead of carried through the search.
+    payloads = places.drop("vector")
+    has_payload = len(payloads.columns) > len(place_key)
+    return look_up(found, payloads, {name: F.col(name) for name in place_key}) if has_payload else found

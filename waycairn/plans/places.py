@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.functions.text import content_uuid
-from waycairn.operators import curation, extracts, seeds
+from waycairn.operators import curation, duplicate_places, extracts, seeds
+from waycairn.operators.relational import look_up
 from waycairn.operators.vectors.embeddings import DIMENSIONS, DOCUMENT_PREFIX, EncoderLoader, embed
 from waycairn.plans.audit import AUDIT_EVENT
 from waycairn.schemas import HTTP_OK, RAW_SCHEMAS
@@ -22,6 +23,7 @@ SILVER = TableSpec(
     "silver_place_poi",
     "place string, lat double, lon double, poi string, source string, ingested_at string",
     key=("poi", "place", "ingested_at"),
+    partition_by="ingested_at",
 )
 GOLD = TableSpec("gold_place", "place string, lat double, lon double, pois array<string>")
 PLACE_VECTORS = TableSpec(
@@ -31,6 +33,13 @@ PLACE_VECTORS = TableSpec(
     key=("id",),
     checks=(f"size(vector) = {DIMENSIONS}",),
 )
+PLACE_VECTOR_HISTORY = TableSpec(
+    "place_facts_history",
+    """vector array<double>, place string, lat double, lon double, pois array<string>, text string,
+    refreshed_at string, superseded_at string""",
+    checks=(f"size(vector) = {DIMENSIONS}",),
+)
+MERGED_PLACES = TableSpec("merged_place", GOLD.columns)
 REFRESH_LOG = TableSpec(
     "refresh_run",
     """run_ts string, places bigint, demand_events bigint, bronze_rows bigint, failed_rows bigint,
@@ -103,7 +112,7 @@ class PlacePipeline:
         """
         self.ingest(listed, [curation.ARTICLES], answer, run_ts)
         self.rebuild_silver(self.bronze.read())
-        return self.publish_gold(self.silver.read(), run_ts)
+        return self.publish_gold(self.silver.read(), run_ts)[0]
 
     def refresh(
         self, listed: DataFrame, answer: Answerer, run_ts: str, audit: DataFrame | None = None
@@ -123,7 +132,7 @@ class PlacePipeline:
         this_run = F.col("ingested_at") == run_ts
         landed = self.bronze.read().where(this_run)
         silver_rows = self.silver.insert_new(curation.curate_runs(landed), among=this_run)
-        gold_places = self.publish_gold(self.silver.read(), run_ts)
+        gold_places, vectors = self.publish_gold(self.silver.read(), run_ts)
         summary = RefreshSummary(
             run_ts=run_ts,
             **chosen,
@@ -131,7 +140,7 @@ class PlacePipeline:
             failed_rows=landed.where(F.col("status") != HTTP_OK).count(),
             silver_rows=silver_rows,
             gold_places=gold_places,
-            vectors=gold_places,
+            vectors=vectors,
         )
         figures = (F.lit(value).alias(name) for name, value in summary._asdict().items())
         self.warehouse.table(REFRESH_LOG).append(self.warehouse.spark.range(0, 1, numPartitions=1).select(*figures))
@@ -183,8 +192,8 @@ class PlacePipeline:
         """Replace silver by the article titles in ``bronze``, unless there are none; return how many."""
         return self.silver.replace(curation.curate_articles(bronze), unless_empty=True)
 
-    def publish_gold(self, silver: DataFrame, run_ts: str) -> int:
-        """Replace gold and upsert its vectors; return the number of places.
+    def publish_gold(self, silver: DataFrame, run_ts: str) -> tuple[int, int]:
+        """Replace gold and upsert its vectors; return how many places and how many vectors were written.
 
         A vector's id is derived from its place, so a refresh replaces it instead of adding another.
         """
@@ -196,5 +205,27 @@ class PlacePipeline:
                 "refreshed_at": F.lit(run_ts),
             }
         )
-        self.vectors.upsert(embed(documents, F.col("text"), DOCUMENT_PREFIX, self.encoder), keys=documents)
-        return count
+        embedded = embed(documents, F.col("text"), DOCUMENT_PREFIX, self.encoder)
+        return count, self.vectors.upsert(embedded, keys=documents)
+
+    def publish_history(self, silver: DataFrame) -> DataFrame:
+        """Store a vector with its payload for every state that a gold row has had, and return them.
+
+        A place is embedded again only for the runs that gave it a new name.
+        """
+        documents = curation.gold_versions(silver).withColumn("text", curation.place_document())
+        history = self.warehouse.table(PLACE_VECTOR_HISTORY)
+        history.replace(embed(documents, F.col("text"), DOCUMENT_PREFIX, self.encoder))
+        return history.read()
+
+    def merge_duplicates(self, gold: DataFrame) -> DataFrame:
+        """Store one place per group of duplicates in ``gold``, with all their names.
+
+        Returns each gold row with its group's ``kept`` row, ``members`` and ``merged_poi_count``.
+        """
+        groups = duplicate_places.place_groups(gold)
+        merged = self.warehouse.table(MERGED_PLACES)
+        merged.replace(duplicate_places.pooled(gold, groups))
+        kept = F.struct(*curation.PLACE_KEY).alias("kept")
+        counts = merged.read().select(kept, F.size("pois").cast("bigint").alias("merged_poi_count"))
+        return look_up(groups, counts, {"kept": F.col("kept")})

@@ -11,6 +11,7 @@ from waycairn.operators.relational import spread, union_all
 from waycairn.plans.audit import AUDIT_EVENT
 from waycairn.plans.places import BRONZE, REFRESH_LOG, PlacePipeline, RefreshSummary, bootstrap, captured, extracted
 from waycairn.sources.raw import RawTables
+from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import Warehouse
 
 # The run time that stands in while no answer has been captured yet.
@@ -153,6 +154,14 @@ def weekly_refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.warehouse.table(REFRESH_LOG).read()
 
 
+def merge_duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gold place with the place that it merges into, by a like name and a position nearby."""
+    gold = staged(curation.gold_places(silver_history(spark, data_dir)))
+    kept = (F.col("kept")[name].alias(f"kept_{name}") for name in PLACE_KEY)
+    merged = PlacePipeline(Warehouse.scratch(spark)).merge_duplicates(gold)
+    return merged.select(*PLACE_KEY, *kept, "members", "merged_poi_count")
+
+
 def source_health_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and source, how many calls failed, were unreadable or came back empty."""
     return curation.source_health(spread(RawTables(spark, data_dir).read("place_responses")))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waycairn.functions.arrays import joined
 from waycairn.operators import curation, place_graph, seeds
 from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.relational import spread
 from waycairn.operators.similar_places import similar_places
 from waycairn.operators.vectors import clustering, collection, embeddings, search, text_search
 from waycairn.plans import graph, vectors
+from waycairn.plans.places import PlacePipeline
 from waycairn.queries.places import latest_run, silver_history
 from waycairn.sources.raw import RawTables
 from waycairn.sources.scratch import staged
@@ -23,6 +25,10 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, data_dir).read("vector_calls")
 
 
+def _text_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _calls(spark, data_dir).where(F.col("kind") == "search").select("call_id", "query_text", "refreshed_at")
+
+
 def _place_names(raw: RawTables) -> DataFrame:
     return raw.read("place_responses").select("place").distinct()
 
@@ -44,8 +50,18 @@ def search_places_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five gold places most similar to the text of each search call."""
     gold = curation.gold_places(silver_history(spark, data_dir))
     places = embeddings.embed(gold, curation.place_document(), embeddings.DOCUMENT_PREFIX)
-    searches = _calls(spark, data_dir).where(F.col("kind") == "search").select("call_id", "query_text")
-    return text_search.search_places(searches, places).select("call_id", "ord", *PLACE_KEY, "score")
+    found = text_search.search_places(_text_searches(spark, data_dir), places.drop("pois"))
+    return found.select("call_id", "ord", *PLACE_KEY, "score")
+
+
+def serve_place_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search answered from the collection as it stood at the time, with every hit's whole payload."""
+    history = PlacePipeline(Warehouse.scratch(spark)).publish_history(silver_history(spark, data_dir))
+    runs = RawTables(spark, data_dir).read("place_responses").select(F.col("ingested_at").alias("run_ts")).distinct()
+    searches = _text_searches(spark, data_dir).withColumnRenamed("refreshed_at", "asked_at")
+    payload = F.col("text").alias("doc_text"), joined(F.col("pois")).alias("pois")
+    found = text_search.search_history(searches, history, runs)
+    return found.select("call_id", "ord", "score", *PLACE_KEY, *payload, "run_ts")
 
 
 def vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
