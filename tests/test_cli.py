@@ -31,9 +31,11 @@ def test_place_commands(spark, warehouse, run, rows_in):
     assert run("full-load").endswith("gold places")
     run("backfill")
     assert "failed_rows=0" in run("refresh", "--answers", "extracts", "--run-ts", "2024-03-11T06:00:00")
-    for command in ("merge-graph", "upsert-vectors", "compact-vectors", "stream-gold"):
+    for command in ("merge-graph", "merge-places", "publish-history", "upsert-vectors", "compact-vectors"):
         run(command)
+    run("stream-gold")
     assert all(map(rows_in, ("place_facts", "graph_edge", "vector_point", "gold_place_live", "refresh_run")))
+    assert 0 < rows_in("merged_place") <= rows_in("gold_place") <= rows_in("place_facts_history")
     first = spark.table(f"{warehouse.namespace}.graph_edge").where("rel = 'HAS_POI'").orderBy("target").first()
     assert run("related-pois", first.place).startswith(first.target.strip())
     assert len(run("search", "old bridge").splitlines()) == 5
@@ -48,14 +50,17 @@ def test_planning_commands(spark, small_data_dir, warehouse, run, rows_in, tmp_p
 
     raw_requests = RawTables(spark, small_data_dir).read("plan_requests").count()
     assert rows_in("dossier") == raw_requests + rows_in("plan_request")
-    assert rows_in("report_line") > 0
+    assert rows_in("report") == rows_in("report_queue") > 0
     run("export-dossiers", str(tmp_path / "dossiers"))
     assert spark.read.text(str(tmp_path / "dossiers")).count() == rows_in("dossier")
     assert spark.read.text(str(tmp_path / "export")).count() == rows_in("audit_event") > rows_in("audit_outbox")
     assert run("seal-audit") == "0 events sealed"
     assert run("verify-audit").startswith(f"{rows_in('audit_event')} events")
-    reported = spark.table(f"{warehouse.namespace}.report_line").first().plan_id
+    reported = spark.table(f"{warehouse.namespace}.report").first().plan_id
     assert run("show-report", reported).startswith("Outing report")
+    assert run("rebuild-modified") == f"{rows_in('dossier_revision')} revisions"
+    assert run("extend-ledger") == f"{rows_in('audit_ledger')} events appended"
+    assert run("recover-plans").startswith(f"{rows_in('recovered_plan')} plans")
 
 
 def test_model_commands(tables, run, rows_in, tmp_path, monkeypatch):

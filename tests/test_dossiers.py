@@ -5,12 +5,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, minutes, point, tuples
-from waycairn.operators.audit.verify import verify
+from tests.support import TODAY, by_key, explained, gpx, minutes, point, tuples
+from waycairn.operators.audit.verify import reconcile, verify
 from waycairn.operators.dossiers import Lookups
-from waycairn.operators.tracks import track_summaries
+from waycairn.operators.tracks import summaries_named_by
 from waycairn.plans import planning, review
 from waycairn.plans.audit import AUDIT_OUTBOX, AuditTrail
+from waycairn.queries.planning import forecast_lookup, lookups_in, seasonal_baseline
+from waycairn.sources.raw import RawTables
 
 
 def decision(plan_id, verdict, minute, note=None):
@@ -23,7 +25,7 @@ def lookups(tables):
     tags = {"extract": "Built long ago.", "url": "https://example.org/b"}
     article = dict(kind="article", name="Old Bridge", tags=tags)
     return Lookups(
-        track_summaries=track_summaries(tables("gpx_files")),
+        tracks=tables("gpx_files"),
         service_replies=tables("service_replies"),
         weather_days=tables("weather_days", dict(temp_max_c=31.0, rain_prob_pct=10.0)),
         geo_features=tables("geo_features", article, dict(kind="locality", elevation_m=1800.5)),
@@ -53,7 +55,7 @@ def test_a_plan_goes_from_request_to_an_audited_report(tables, warehouse, lookup
     decisions = [decision("p0", "approve", 1), decision("p1", "approve", 1), decision("p1", "reject", 2)]
     review.apply_decisions(warehouse, requests, tables("stage_events", *decisions))
     for _ in range(2):
-        review.write_reports(warehouse, review.awaiting_report(warehouse))
+        review.write_reports(warehouse, tables("phrases"))
     report = review.read_report(warehouse, "p0").collect()
     sections = "header summary weather checklist safety access narrative sources advisory".split()
     assert list(dict.fromkeys(line.section for line in report)) == sections
@@ -62,14 +64,14 @@ def test_a_plan_goes_from_request_to_an_audited_report(tables, warehouse, lookup
     assert all(text in "".join(line.printed for line in report) for text in ("0 m of ascent", "31.0 °C", "1800 m"))
     assert tuples(review.reviewed_dossiers(warehouse), "plan_id", "status", F.col("pdf_path").isNotNull()) == [
         ("p0", "approved", True),
-        ("p1", "rejected", False),
+        ("p1", "rejected", True),
         ("p2", "draft", False),
     ]
 
     trail = AuditTrail(warehouse)
-    assert trail.seal() == 7
+    assert trail.seal() == 8
     actions = by_key(trail.table.read().groupBy("action").count(), "action", "count")
-    assert actions == {"draft_ready": 3, "approve": 2, "reject": 1, "pdf_generated": 1}
+    assert actions == {"draft_ready": 3, "approve": 2, "reject": 1, "pdf_generated": 2}
     assert set(tuples(verify(trail.table.read()), "hash_ok", "link_ok", "forked")) == {(True, True, False)}
 
 
@@ -90,3 +92,82 @@ def test_decisions_count_once_in_time_order_however_they_arrive(tables, warehous
     assert tuples(warehouse.table(AUDIT_OUTBOX).read(), "action", "actor") == [
         (action, review.DECISION_ACTOR) for action in ("approve", "reject", "share")
     ]
+
+
+def test_approving_again_after_a_change_gives_a_new_whole_report(tables, warehouse, lookups):
+    requests = tables("plan_requests", {})
+    catalogue = tables("phrases", dict(text_key="hiking", texts={"en": "A walk"}))
+    planning.plan_requests(warehouse, requests, lookups, catalogue)
+
+    def decide(*decisions):
+        review.apply_decisions(warehouse, requests, tables("stage_events", *decisions))
+        review.write_reports(warehouse, catalogue)
+
+    decide(decision("p0", "approve", 1))
+    # A stand-in for a language model, made up for the test.
+    planning.write_narratives(warehouse, {"model": lambda *_: "A new story."})
+    for _ in range(2):
+        decide(decision("p0", "reject", 2), decision("p0", "approve", 3))
+
+    first, second = review.numbered_reports(warehouse).orderBy("approval_no").collect()
+    assert (first.is_current, second.is_current) == (False, True)
+    assert [line.content for line in second.lines if line not in first.lines] == ["A new story."]
+    assert [line.section for line in second.lines].count("advisory") == 1
+    assert review.read_report(warehouse, "p0").drop("plan_id", "line_no").collect() == second.lines
+    assert "A walk" in second.lines[0].printed
+    assert second.access_text == "(uncertain) none_found [OpenStreetMap]"
+    assert any(second.access_text in line.printed for line in second.lines)
+    assert tuples(review.reviewed_dossiers(warehouse), "reports", "pdf_path") == [(2, second.pdf_path)]
+
+    outbox = warehouse.table(AUDIT_OUTBOX).read()
+    audited = [json.loads(event.payload)["pdf_path"] for event in outbox.where("action = 'pdf_generated'").collect()]
+    assert sorted(audited) == sorted([first.pdf_path, second.pdf_path])
+    assert ("reported",) not in tuples(reconcile(requests, outbox, tables("stage_events")), "check_name")
+
+
+def test_each_modification_is_a_new_draft_also_when_one_arrives_late(tables, warehouse, lookups):
+    requests = tables("plan_requests", dict(submitted_at=minutes(-30_000), other_characteristics="dog"), {})
+    original = tuples(planning.plan_requests(warehouse, requests, lookups, tables("phrases")))
+    newer = [decision("p0", "modify", 1, " shorter"), decision("p0", "modify", 2, ""), decision("p1", "approve", 1)]
+
+    for arrived in (newer, [*newer, *newer, decision("p0", "modify", -20_000, "flat")]):
+        decisions = review.valid_decisions(requests, tables("stage_events", *arrived))
+        revisions = planning.rebuild_modified(warehouse, requests, decisions, lookups, tables("phrases"))
+
+    shown = ("plan_id", "revision", "inputs.other_characteristics", "weather.tier", "weather.temp_max_c")
+    assert tuples(revisions, *shown) == [
+        ("p0", 1, "dog; flat", "baseline", None),
+        ("p0", 2, "dog; flat;  shorter", "national", 31.0),
+        ("p0", 3, "dog; flat;  shorter", "national", 31.0),
+    ]
+    stored_files = set(revisions.inputFiles())
+    again = planning.rebuild_modified(warehouse, requests, decisions, lookups, tables("phrases"))
+    assert set(again.inputFiles()) == stored_files
+    assert tuples(warehouse.table(planning.DOSSIERS).read()) == original
+    assert tuples(warehouse.table(AUDIT_OUTBOX).read(), "plan_id") == [("p0",)] * 4 + [("p1",)]
+
+
+def test_a_batch_parses_and_aggregates_only_what_its_requests_can_use(spark, tables, raw_folder):
+    last_year = dict(provider="archive", valid_on=TODAY.replace(year=2023))
+    folder = raw_folder(
+        gpx_files=[dict(gpx_xml=gpx([(1, 1), (1, 2)]))] * 3,
+        service_replies=[dict(plan_id=plan_id, service="route") for plan_id in ("p0", "other")],
+        weather_days=[{}, dict(lat=10.05), dict(valid_on=TODAY.replace(day=9)), last_year],
+        sightings=[{}, dict(lat=41.1), dict(lat=-40.78), dict(basis_of_record="FOSSIL")],
+    )
+    batch = tables("plan_requests", dict(gpx_path="t1.gpx"))
+
+    narrowed = lookups_in(RawTables(spark, folder)).prepared().narrowed_to(batch)
+
+    assert tuples(narrowed.service_replies, "plan_id") == [("p0",)]
+    assert tuples(narrowed.weather_days, "reading_id") == [(0,), (3,)]
+    assert tuples(narrowed.sightings, "sighting_id") == [(0,), (1,)]
+    assert "LessThanOrEqual(lat,41.2)" in explained(narrowed.sightings)
+    summaries = summaries_named_by(batch, narrowed.tracks)
+    assert tuples(summaries, "gpx_path") == [("t1.gpx",)]
+    assert explained(summaries).index("ArrowEvalPython") < explained(summaries).index("LeftSemi")
+
+
+def test_the_wanted_providers_reach_the_weather_scan(spark, small_data_dir):
+    assert "EqualTo(provider,archive)" in explained(seasonal_baseline(spark, small_data_dir))
+    assert "In(provider, [forecast,national])" in explained(forecast_lookup(spark, small_data_dir))

@@ -13,6 +13,8 @@ PARTLY_STATED = {
     "gold_publish": "gold_documents",
     "transport_options": "transport_figures",
     "dossier_reports": "report_contents",
+    "approval_reports": "reports_by_approval",
+    "reviewed_dossiers": "dossiers_with_status",
     "stream_publish_stage_events": "progress_messages",
 }
 STATEMENTS = {name: name for name in QUERIES if has_sql(name)} | PARTLY_STATED

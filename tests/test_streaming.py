@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import RUN_1, RUN_2, RUN_3, articles_payload, by_key, chained, minutes, point, tuples
 from waycairn.operators.dossiers import Lookups
 from waycairn.operators.tracks import track_summaries
-from waycairn.plans.audit import AuditTrail
+from waycairn.plans.audit import AUDIT_OUTBOX, AuditTrail
+from waycairn.plans.intake import QUARANTINE, REQUESTS
+from waycairn.plans.planning import DOSSIERS
 from waycairn.sources.raw import RawTables
 from waycairn.sources.warehouse import Table, TableSpec
-from waycairn.streaming import audit, events, places
+from waycairn.streaming import audit, events, places, submissions
 from waycairn.streaming.sinks import LiveTable
 
 
@@ -161,3 +163,24 @@ def test_compaction_drops_only_superseded_rows(tables, warehouse):
         live.upsert(tables.of("name string, score int", rows), batch_id)
     assert tuples(live.read()) == [("a", 2), ("b", 3)]
     assert live.table.read().count() == 3
+
+
+def test_each_form_is_planned_or_quarantined_once_across_a_crash(feed, tables, warehouse):
+    features = tables("geo_features", dict(kind="locality", name="Hill"))
+    lookups = Lookups(*map(tables, ("gpx_files", "service_replies", "weather_days")), features)
+    feed(
+        submissions.plan_submissions,
+        "intake_forms",
+        [dict(form_id=1, form=dict(activity_start="hill")), dict(form_id=2, form=dict(start_time="noon"))],
+        [dict(form_id=3, form=dict(activity_start="Nowhere"), submitted_at=minutes(-9000))],
+        crash_after="dossier",
+        lookups=lookups,
+        catalogue=tables("phrases"),
+    )
+    first, third = "000000000001", "000000000003"
+    assert by_key(warehouse.table(DOSSIERS).read(), "plan_id", "inputs.activity_start.lat") == {first: 40.78, third: 0}
+    assert tuples(warehouse.table(REQUESTS).read(), "plan_id") == [(first,), (third,)]
+    assert tuples(warehouse.table(QUARANTINE).read(), "form_id", "error") == [(2, "start_time")]
+    assert tuples(warehouse.table(AUDIT_OUTBOX).read(), "plan_id", "action") == [
+        (plan_id, action) for plan_id in (first, third) for action in ("draft_ready", "submit_inputs")
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import textwrap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -29,6 +30,7 @@ from waycairn.sources.warehouse import Warehouse
 from waycairn.streaming import audit as audit_streams
 from waycairn.streaming import events as event_streams
 from waycairn.streaming import places as place_streams
+from waycairn.streaming.submissions import plan_submissions
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,18 @@ class Jobs:
         pipeline = self._pipeline(encoder)
         asked = self.raw.spark.range(1).select(F.lit(text).alias("query_text"))
         found = search_places(asked, pipeline.vectors.read(), encoder=pipeline.encoder).orderBy("ord").collect()
-        return "\n".join(f"{row.score:.3f} {row.place} ({row.lat}, {row.lon})" for row in found)
+        hits = (f"{row.score:.3f} ({row.lat}, {row.lon}) {row.text}" for row in found)
+        return "\n".join(textwrap.shorten(hit, 200) for hit in hits)
+
+    def merge_places(self) -> str:
+        """Merge the gold places that have a like name and lie close together."""
+        pipeline = self._pipeline()
+        return f"{pipeline.merge_duplicates(pipeline.gold.read()).select('kept').distinct().count()} merged places"
+
+    def publish_history(self) -> str:
+        """Embed every state that the gold places have had, so that past searches can be answered again."""
+        pipeline = self._pipeline()
+        return f"{pipeline.publish_history(pipeline.silver.read()).count()} versions of places"
 
     def merge_graph(self) -> None:
         """Merge the stored bronze and silver into the place graph."""
@@ -98,8 +111,7 @@ class Jobs:
 
     def plan(self) -> str:
         """Plan the raw and the accepted requests that have no dossier yet."""
-        requests = self.raw.read("plan_requests").unionByName(self.warehouse.table(intake.REQUESTS).read())
-        waiting = requests.join(self.warehouse.table(planning.DOSSIERS).read(), "plan_id", "left_anti")
+        waiting = self._requests().join(self.warehouse.table(planning.DOSSIERS).read(), "plan_id", "left_anti")
         stored = planning.plan_requests(self.warehouse, waiting, self._lookups(), self.raw.read("phrases"))
         return f"{stored.count()} dossiers"
 
@@ -114,11 +126,17 @@ class Jobs:
         review.apply_decisions(self.warehouse, dossiers, self.raw.read("stage_events"))
 
     def write_reports(self) -> None:
-        """Write the queued reports of the plans that are still approved."""
-        review.write_reports(self.warehouse, review.awaiting_report(self.warehouse))
+        """Write a report for each queued approval."""
+        review.write_reports(self.warehouse, self.raw.read("phrases"))
+
+    def rebuild_modified(self) -> str:
+        """Plan a request again, as a new draft, for each applied decision to modify it."""
+        decisions, catalogue = self.warehouse.table(review.DECISION_LOG).read(), self.raw.read("phrases")
+        revisions = planning.rebuild_modified(self.warehouse, self._requests(), decisions, self._lookups(), catalogue)
+        return f"{revisions.count()} revisions"
 
     def show_report(self, plan_id: str) -> str:
-        """Print one plan's report."""
+        """Print one plan's latest report."""
         return "\n".join(line.printed for line in review.read_report(self.warehouse, plan_id).collect())
 
     def export_dossiers(self, destination: str) -> None:
@@ -131,6 +149,20 @@ class Jobs:
         trail.adopt(log)
         return f"{trail.seal(log.where(F.col('hash').isNull())) + trail.seal()} events sealed"
 
+    def extend_ledger(self) -> str:
+        """Append the raw audit log and the outbox to the ledger of one chain per plan, and verify it."""
+        ledger, outbox = audit.PlanLedger(self.warehouse), self.warehouse.table(audit.AUDIT_OUTBOX).read()
+        count = ledger.append(self.raw.read("audit_log").unionByName(outbox, allowMissingColumns=True))
+        ledger.verify()
+        return f"{count} events appended"
+
+    def recover_plans(self) -> str:
+        """Recover every plan's request, status and report path from the stored audit trail."""
+        recovered = audit.recover_plans(self.warehouse, audit.AuditTrail(self.warehouse).table.read())
+        marks = F.count_if(~F.col("complete")), F.count_if("edited")
+        plans, incomplete, edited = recovered.agg(F.count("*"), *marks).first()
+        return f"{plans} plans: {incomplete} incomplete, {edited} edited"
+
     def verify_audit(self) -> str:
         """Check the sealed audit trail for edited events, missing predecessors and forks."""
         checked = verify(audit.AuditTrail(self.warehouse).table.read())
@@ -150,6 +182,11 @@ class Jobs:
         """Plan requests as they arrive, and publish their stage events."""
         return event_streams.publish_progress(self.warehouse, self.raw.stream("plan_requests"), self._lookups(), every)
 
+    def stream_submissions(self, every: str | None) -> StreamingQuery:
+        """Accept and plan forms as they arrive."""
+        forms, catalogue = self.raw.stream("intake_forms"), self.raw.read("phrases")
+        return plan_submissions(self.warehouse, forms, self._lookups(), catalogue, every)
+
     def stream_deliveries(self, every: str | None) -> StreamingQuery:
         """Deliver stage events to the agents that subscribe to them."""
         return event_streams.route_to_agents(self.warehouse, self.raw.stream("stage_events"), every=every)
@@ -176,6 +213,9 @@ class Jobs:
     def _listed(self) -> DataFrame:
         return seeds.listed_places(self.raw.read("geo_features"))
 
+    def _requests(self) -> DataFrame:
+        return self.raw.read("plan_requests").unionByName(self.warehouse.table(intake.REQUESTS).read())
+
     def _lookups(self) -> Lookups:
         tables = map(self.raw.read, ("service_replies", "weather_days", "geo_features", "sightings"))
         return Lookups(self.warehouse.table(intake.TRACK_SUMMARIES).read(), *tables)

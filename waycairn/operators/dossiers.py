@@ -5,7 +5,10 @@ Each step widens the requests with a left join or a column expression, so no loo
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import operator
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,35 +17,81 @@ from waycairn.functions.text import mapped, or_empty
 from waycairn.operators import access, advice, routes, surroundings, transport, weather
 from waycairn.operators.relational import look_up
 from waycairn.operators.replies import with_latest_replies
+from waycairn.operators.tracks import summaries_named_by
+from waycairn.operators.transport_texts import with_wording
 from waycairn.schemas import INTAKE_FIELDS
+from waycairn.sources.scratch import staged
 
 DRAFT = "draft"
 ACCESS_SERVICE = "map_access"
 INPUT_FIELDS = (*INTAKE_FIELDS, "gpx_path")
 
+# Up to this many requests, lookups are narrowed to their keys, whose hashes are broadcast.
+MAX_NARROWING_REQUESTS = 500_000
+# No search for wildlife reaches further north or south of a start than this many degrees.
+_WILDLIFE_REACH_DEG = 0.2
+
 
 @dataclass(frozen=True)
 class Lookups:
-    """The tables that requests are planned against. Without ``sightings`` no species are listed."""
+    """The tables that requests are planned against.
+
+    ``tracks`` are GPX files or their stored summaries. Without ``sightings`` no species are listed.
+    """
 
-    track_summaries: DataFrame
+    tracks: DataFrame
     service_replies: DataFrame
     weather_days: DataFrame
     geo_features: DataFrame
     sightings: DataFrame | None = None
 
+    def prepared(self) -> Lookups:
+        """Lookups for many batches: the usable sightings are staged by latitude, so a batch skips most files."""
+        if self.sightings is None:
+            return self
+        usable = surroundings.searched_sightings(self.sightings)
+        return replace(self, sightings=staged(usable.orderBy("lat")))
+
+    def narrowed_to(self, requests: DataFrame) -> Lookups:
+        """Lookups that plan ``requests`` alike, but parse, aggregate and shuffle only what these can use."""
+        bands = F.collect_set(F.floor("activity_start.lat"))
+        count, bands = requests.agg(F.count("*"), bands).first()
+        if count > MAX_NARROWING_REQUESTS:
+            return self
+
+        def wanted(table: DataFrame, its_key: Iterable[Column], their_key: Iterable[Column]) -> DataFrame:
+            hashes = F.broadcast(requests.select(F.xxhash64(*their_key).alias("wanted_hash")))
+            return table.join(hashes, F.xxhash64(*its_key) == F.col("wanted_hash"), "left_semi")
+
+        return replace(
+            self,
+            service_replies=wanted(self.service_replies, [F.col("plan_id")], [F.col("plan_id")]),
+            weather_days=wanted(self.weather_days, weather.reading_key().values(), weather.request_key().values()),
+            sightings=None if self.sightings is None else self.sightings.where(_near_latitudes(set(bands))),
+        )
+
+
+def _near_latitudes(bands: set[int]) -> Column:
+    """Whether ``lat`` is within reach of one of these whole-degree bands, in a form that a scan can use."""
+    firsts = sorted(band for band in bands if band - 1 not in bands)
+    ends = sorted(band + 1 for band in bands if band + 1 not in bands)
+    spans = (F.col("lat").between(a - _WILDLIFE_REACH_DEG, b + _WILDLIFE_REACH_DEG) for a, b in zip(firsts, ends))
+    return reduce(operator.or_, spans, F.lit(False))
+
 
 def enrich(requests: DataFrame, lookups: Lookups) -> DataFrame:
     """Add the five independent parts of a plan: route, transport, weather, access and culture."""
+    lookups = lookups.narrowed_to(requests)
     plans = with_latest_replies(requests, lookups.service_replies, *routes.SERVICES, *transport.SERVICES)
-    plans = weather.with_weather(routes.with_route(plans, lookups.track_summaries), lookups.weather_days)
+    plans = routes.with_route(plans, summaries_named_by(requests, lookups.tracks))
+    plans = weather.with_weather(plans, lookups.weather_days)
     # The widest columns come last, so that the earlier joins do not shuffle them.
     around = surroundings.around_starts(requests, lookups.geo_features, lookups.sightings)
     return transport.with_transport(look_up(plans, around, surroundings.at(F.col("activity_start"))))
 
 
-def compose(plans: DataFrame) -> DataFrame:
-    """Nest enriched plans that have their ``recommendation``, and optionally a ``narrative``."""
+def compose(plans: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Nest the rows of ``with_recommendation``, which may have a ``narrative``. ``carried`` columns stay."""
     panel = F.col("weather")
     altitude_m = weather.warned_altitude_m(panel, F.col("terrain.elevation_m"))
     described = F.struct(
@@ -61,17 +110,22 @@ def compose(plans: DataFrame) -> DataFrame:
         "access_notes",
         "place_facts",
         "recommendation",
-        "transport",
+        F.transform("transport", with_wording).alias("transport"),
         (or_empty(F.col("narrative")) if "narrative" in plans.columns else F.lit("")).alias("narrative"),
         F.lit(DRAFT).alias("status"),
+        *carried,
     )
 
 
 def draft_dossiers(
-    requests: DataFrame, lookups: Lookups, catalogue: DataFrame, limits: advice.Thresholds = advice.DEFAULTS
+    requests: DataFrame,
+    lookups: Lookups,
+    catalogue: DataFrame,
+    limits: advice.Thresholds = advice.DEFAULTS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One dossier per request, worded from the ``catalogue`` of phrases."""
-    return compose(advice.with_recommendation(enrich(requests, lookups), catalogue, limits))
+    """One dossier per request, worded from the ``catalogue`` of phrases, with its ``carried`` columns."""
+    return compose(advice.with_recommendation(enrich(requests, lookups), catalogue, limits), carried)
 
 
 def stored_access_notes() -> Column:

@@ -7,14 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.functions.arrays import present
+from waycairn.functions.arrays import joined, present
 from waycairn.functions.geo import shown
 from waycairn.functions.numbers import fixed_decimals
 from waycairn.functions.text import mapped, non_empty
 from waycairn.functions.times import clock_text
-from waycairn.operators.relational import numbered_items
+from waycairn.operators.phrases import FALLBACK_LANGUAGE
+from waycairn.operators.relational import look_up, numbered_items
 
-LAST_SECTION = "advisory"
 ADVISORY = (
     "Treat this report as a guide, not a promise of safety. Check the weather and access again "
     "shortly before you go, and decide for yourself on the day."
@@ -58,7 +58,7 @@ def _opening() -> Column:
         F.transform(weather["warnings"], lambda warning: F.concat(F.lit("Note: "), warning)),
     )
     return F.array(
-        _line("header", inputs["activity_type"], "Outing report: %s"),
+        _line("header", inputs["activity_type"], "Outing report: %2$s (%1$s)", F.col("title")),
         _line("summary", inputs["activity_date"].cast("string"), "Day: %s"),
         _line("summary", times, "Hours: %s"),
         _line("summary", shown(inputs["activity_start"]), "From: %s"),
@@ -70,8 +70,12 @@ def _opening() -> Column:
     )
 
 
-def report_lines(dossiers: DataFrame) -> DataFrame:
-    """``plan_id, line_no, section, content, printed``. A section without content is left out."""
+def with_report(dossiers: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add each report's ``title``, its ``access_text`` and its ``lines`` of ``section, content, printed``.
+
+    The title is the activity's English label in the ``catalogue`` of phrases. A section without content
+    is left out.
+    """
 
     def kit(entry: Column) -> Column:
         return _line("checklist", entry["item"], "%2$s: %1$s", mapped(entry["section"], _CHECKLIST_HEADINGS))
@@ -79,8 +83,11 @@ def report_lines(dossiers: DataFrame) -> DataFrame:
     def risk(flag: Column) -> Column:
         return _line("safety", F.format_string("[%S] %s", flag["level"], flag["message"]))
 
+    def cited(note: Column) -> Column:
+        return F.format_string("(%s) %s [%s]", note["certainty"], note["code"], note["source"])
+
     def restriction(note: Column) -> Column:
-        return _line("access", note["code"], "%2$s (%1$s, %3$s)", note["note"], note["certainty"])
+        return _line("access", note["code"], "%2$s %3$s", cited(note), note["note"])
 
     def plain(section: str) -> Callable[[Column], Column]:
         return lambda text: _line(section, text)
@@ -92,6 +99,17 @@ def report_lines(dossiers: DataFrame) -> DataFrame:
         F.transform("access_notes", restriction),
         F.transform(present(non_empty(F.col("narrative"))), plain("narrative")),
         F.transform("place_facts.citations", plain("sources")),
-        F.array(_line(LAST_SECTION, F.lit(""), "%s%s", F.lit(ADVISORY))),
+        F.array(_line("advisory", F.lit(""), "%s%s", F.lit(ADVISORY))),
+    )
+    activity = F.col("inputs.activity_type")
+    labels = catalogue.select("text_key", non_empty(F.col("texts")[FALLBACK_LANGUAGE]).alias("title"))
+    return (
+        look_up(dossiers, labels, {"text_key": activity})
+        .withColumn("title", F.coalesce("title", activity))
+        .withColumns({"access_text": joined(F.transform("access_notes", cited)), "lines": lines})
     )
-    return numbered_items(dossiers, ["plan_id"], lines).withColumnRenamed("ord", "line_no")
+
+
+def numbered_lines(reports: DataFrame) -> DataFrame:
+    """``plan_id, line_no, section, content, printed`` for each line of each report."""
+    return numbered_items(reports, ["plan_id"], "lines").withColumnRenamed("ord", "line_no")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.functions.payloads import read_json
-from waycairn.functions.text import content_uuid, mapped, or_empty
+from waycairn.functions.text import content_uuid, mapped, non_empty, or_empty
 from waycairn.operators.dossiers import DRAFT
 from waycairn.operators.events import plan_events
 from waycairn.operators.relational import with_computed
 from waycairn.schemas import DECISIONS
 
 DECISION_STAGE = "hitl_decision"
-APPROVE = "approve"
+APPROVE, MODIFY = "approve", "modify"
 APPROVED = "approved"
 # The decisions that change a plan's status. Neither is final, so the later one wins.
 STATUS_AFTER = {APPROVE: APPROVED, "reject": "rejected"}
@@ -71,6 +71,24 @@ def review_status(plans: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def revised_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The request as it stands after each decision to modify it, with ``decision_id`` and ``revision`` from 1.
+
+    It counts as submitted at the time of the decision, and the notes so far are added to its free text.
+    """
+    so_far = Window.partitionBy("plan_id").orderBy("ts", "note", "decision_id")
+    revisions = decisions.where(F.col("decision") == MODIFY).select(
+        "plan_id",
+        "decision_id",
+        F.col("ts").alias("modified_at"),
+        F.row_number().over(so_far).alias("revision"),
+        F.collect_list(non_empty(F.col("note"))).over(so_far).alias("notes"),
+    )
+    wishes = F.concat_ws("; ", non_empty(F.col("other_characteristics")), "notes")
+    revised = requests.join(revisions, "plan_id")
+    return revised.withColumns({"submitted_at": F.col("modified_at"), "other_characteristics": wishes}).drop("notes")
+
+
 def status_from_audit(audit: DataFrame) -> DataFrame:
     """Every audited plan's status and the event that decided it. Works on streams too."""
     deciding = F.when(F.col("action").isin(*STATUS_AFTER), F.struct("ts", "event_id", "action"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.geo import distance_km
 from waycairn.functions.numbers import round_exact
-from waycairn.operators.relational import spread
+from waycairn.operators.relational import broadcast_if_small, spread
 from waycairn.sources.gpx import points_in
 
 # Start and end closer than this make a loop.
@@ -59,6 +59,17 @@ def track_summaries(files: DataFrame) -> DataFrame:
     return summarize_points(measured_points(files))
 
 
+def summaries_named_by(rows: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Summaries that cover the ``gpx_path`` of ``rows``.
+
+    ``tracks`` are summaries already, or files. Of files, only those that a row names are parsed.
+    """
+    if "gpx_xml" not in tracks.columns:
+        return tracks
+    named = broadcast_if_small(rows.select("gpx_path").dropna().distinct())
+    return track_summaries(tracks.join(named, "gpx_path", "left_semi"))
+
+
 def summarize_points(points: DataFrame) -> DataFrame:
     """The ``track_summaries`` of files whose ``measured_points`` are already at hand."""
     totals = points.groupBy("gpx_path").agg(

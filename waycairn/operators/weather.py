@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,33 +86,41 @@ def choose_panel(tier: Column, national: Column, forecast: Column, archive: Colu
     return F.coalesce(chosen, panel(NO_WEATHER))
 
 
-def with_readings(requests: DataFrame, weather_days: DataFrame) -> DataFrame:
+def reading_key() -> dict[str, Column]:
+    """The grid cell and day of a row of ``weather_days``. An archive day counts for the same day a year on."""
+    valid_on = F.col("valid_on")
+    day = F.when(F.col("provider") == ARCHIVE, same_day_in(valid_on, 1)).otherwise(valid_on)
+    return {**_cell(F.col("lat"), F.col("lon")), "day": day}
+
+
+def request_key() -> dict[str, Column]:
+    """The ``reading_key`` that a request needs."""
+    return {**_cell(F.col("activity_start.lat"), F.col("activity_start.lon")), "day": F.col("activity_date")}
+
+
+def _cell(lat: Column, lon: Column) -> dict[str, Column]:
+    return {"cell_lat": F.floor(lat * CELLS_PER_DEGREE), "cell_lon": F.floor(lon * CELLS_PER_DEGREE)}
+
+
+def with_readings(requests: DataFrame, weather_days: DataFrame, providers: Sequence[str] = tuple(_TAKEN)) -> DataFrame:
     """Add each provider's latest reading for the start's grid cell and the outing's date.
 
-    The new columns ``national``, ``forecast`` and ``archive`` are null without a reading. Archive
-    days are filed under the day that they are a baseline for, so one join serves all three.
+    Each new column has its provider's name, and is null without a reading. One join serves all
+    ``providers``, and the rows of others are not read.
     """
-    provider, valid_on = F.col("provider"), F.col("valid_on")
-    reading = F.struct("reading_id", *MEASURES, "snow")
+    provider, reading = F.col("provider"), F.struct("reading_id", *MEASURES, "snow")
 
     def latest(name: str) -> Column:
         return F.max_by(reading, F.when(provider == name, F.struct("issued_at", "reading_id"))).alias(name)
 
-    def cell(lat: str, lon: str) -> dict[str, Column]:
-        return {
-            "cell_lat": F.floor(F.col(lat) * CELLS_PER_DEGREE),
-            "cell_lon": F.floor(F.col(lon) * CELLS_PER_DEGREE),
-        }
-
-    day = F.when(provider == ARCHIVE, same_day_in(valid_on, 1)).otherwise(valid_on)
     readings = (
-        weather_days.withColumns({**cell("lat", "lon"), "day": day})
+        weather_days.where(provider.isin(*providers))
+        .withColumns(reading_key())
         .where(F.col("day").isNotNull())
-        .groupBy("cell_lat", "cell_lon", "day")
-        .agg(*map(latest, _TAKEN))
+        .groupBy(*reading_key())
+        .agg(*map(latest, providers))
     )
-    wanted = {**cell("activity_start.lat", "activity_start.lon"), "day": F.col("activity_date")}
-    return look_up(requests, readings, wanted)
+    return look_up(requests, readings, request_key())
 
 
 def panel_from_readings(tier: Column) -> Column:

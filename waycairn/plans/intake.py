@@ -14,11 +14,15 @@ from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 REQUESTS = TableSpec("plan_request", RAW_SCHEMAS["plan_requests"], key=("plan_id",))
-QUARANTINE = TableSpec("intake_quarantine", f"{RAW_SCHEMAS['intake_forms']}, reason string", key=("form_id",))
+ACCEPTED_FORMS = TableSpec("intake_accepted", "form_id bigint, plan_id string, resolved boolean", key=("form_id",))
+QUARANTINE = TableSpec(
+    "intake_quarantine", f"{RAW_SCHEMAS['intake_forms']}, error string, reason string", key=("form_id",)
+)
 TRACK_POINTS = TableSpec(
     "track_point",
     "gpx_path string, position bigint, trk int, seg int, pt int, lat double, lon double, ele double",
     key=("gpx_path",),
+    bucketed=True,
 )
 TRACK_SUMMARIES = TableSpec(
     "track_summary",
@@ -26,6 +30,7 @@ TRACK_SUMMARIES = TableSpec(
     descent_m double, start_lat double, start_lon double, end_lat double, end_lon double,
     is_loop boolean""",
     key=("gpx_path",),
+    bucketed=True,
 )
 
 
@@ -41,24 +46,26 @@ def import_tracks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return summaries.read()
 
 
-def accept_forms(warehouse: Warehouse, forms: DataFrame, features: DataFrame, track_summaries: DataFrame) -> DataFrame:
+def accept_forms(warehouse: Warehouse, forms: DataFrame, features: DataFrame, uploads: DataFrame) -> DataFrame:
     """Store each form as a located request, or quarantine it with the reason.
 
-    Every accepted request is audited. Returns them with their ``form_id`` and ``resolved``.
+    ``uploads`` are GPX files or their stored summaries. Every accepted request is audited. Returns
+    them with their ``form_id`` and ``resolved``.
     """
-    checked = intake.normalize(intake.with_fields(forms))
+    checked = staged(intake.normalize(intake.with_fields(forms)))
     malformed = F.col("error").isNotNull()
     reason = F.concat(F.lit("malformed "), F.col("error"))
     warehouse.table(QUARANTINE).insert_new(checked.where(malformed).withColumn("reason", reason))
 
     requests = warehouse.table(REQUESTS)
-    endpoints = intake.labelled_endpoints(track_summaries, features)
+    endpoints = intake.labelled_endpoints(tracks.summaries_named_by(checked.where(~malformed), uploads), features)
     accepted = staged(
         intake.locate(checked.where(~malformed), features, endpoints)
         .withColumn("plan_id", intake.plan_id_of(F.col("form_id")))
         .select("form_id", *requests.schema.names, "resolved")
     )
     requests.insert_new(accepted)
+    warehouse.table(ACCEPTED_FORMS).insert_new(accepted)
     submitted = accepted.withColumns({name: clock_text(F.col(name)) for name in intake.DEFAULT_TIMES})
     audit.record(warehouse, submitted, "user", F.lit("submit_inputs"), F.col("submitted_at"), F.struct(*INPUT_FIELDS))
     return accepted

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.operators import advice
 from waycairn.operators.completions import Model
 from waycairn.operators.dossiers import DRAFT, Lookups, draft_dossiers
 from waycairn.operators.narratives import narrated
+from waycairn.operators.reviews import revised_requests
 from waycairn.plans import audit
 from waycairn.schemas import POINT
+from waycairn.sources.scratch import staged, staged_with_count
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 DOSSIERS = TableSpec(
@@ -30,7 +32,7 @@ DOSSIERS = TableSpec(
         source: string, temp_min_c: double, temp_max_c: double, wind_kmh: double, gust_kmh: double,
         rain_prob_pct: double, uv_index: double, snow: boolean, is_forecast: boolean, tier: string,
         summary: string, altitude_m: int, warnings: array<string>>,
-    access_notes array<struct<code: string, certainty: string, note: string>>,
+    access_notes array<struct<code: string, certainty: string, note: string, source: string>>,
     place_facts struct<
         admin_text: string, history: string, landscape: string, citations: array<string>,
         pois: array<string>, species: array<string>>,
@@ -43,10 +45,17 @@ DOSSIERS = TableSpec(
         rationale: array<string>>,
     transport array<struct<
         travel_mode: string, distance_km: double, duration_min: double, notes: array<string>,
-        cycle_km: double, cycle_min: double, map_link: string>>,
+        cycle_km: double, cycle_min: double, map_link: string, summary: string, guidance: array<string>>>,
     narrative string,
     status string""",
     key=("plan_id",),
+    bucketed=True,
+)
+REVISIONS = TableSpec(
+    "dossier_revision",
+    f"{DOSSIERS.columns}, decision_id string, revision int, modified_at timestamp",
+    key=("decision_id",),
+    bucketed=True,
 )
 
 
@@ -63,11 +72,35 @@ def plan_requests(
     """
     dossiers = warehouse.table(DOSSIERS)
     dossiers.upsert(draft_dossiers(requests, lookups, catalogue, limits), keys=requests)
-    status = F.struct(F.lit(DRAFT).alias("status"))
-    audit.record(warehouse, dossiers.read(), "system", F.lit("draft_ready"), F.current_timestamp(), status)
+    _record_drafts(warehouse, requests)
     return dossiers.read()
 
 
+def rebuild_modified(
+    warehouse: Warehouse, requests: DataFrame, decisions: DataFrame, lookups: Lookups, catalogue: DataFrame
+) -> DataFrame:
+    """Store and audit a new draft for each of the valid ``decisions`` to modify; return all revisions.
+
+    The original dossier and its status stay. A stored revision is built again only if an earlier
+    decision arrives late, and so changes its number and its notes.
+    """
+    revisions = warehouse.table(REVISIONS)
+    revised = revised_requests(requests, decisions).join(revisions.read(), ["decision_id", "revision"], "left_anti")
+    due, count = staged_with_count(revised)
+    if count:
+        carried = ("decision_id", "revision", "modified_at")
+        drafts = staged(draft_dossiers(due, lookups, catalogue, carried=carried))
+        # Audited first, because a stored revision is never due again.
+        _record_drafts(warehouse, due, F.col("decision_id"))
+        revisions.upsert(drafts)
+    return revisions.read()
+
+
+def _record_drafts(warehouse: Warehouse, drafted: DataFrame, occasion: Column | None = None) -> None:
+    status = F.struct(F.lit(DRAFT).alias("status"))
+    audit.record(warehouse, drafted, "system", F.lit("draft_ready"), F.current_timestamp(), status, occasion)
+
+
 def write_narratives(warehouse: Warehouse, models: Mapping[str, Model]) -> DataFrame:
     """Fill in the missing narratives of the stored dossiers, and return all of them.
 

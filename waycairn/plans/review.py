@@ -1,12 +1,12 @@
-"""Applying decisions to plans, and writing the reports of the approved ones."""
+"""Applying decisions to plans, and writing a report for every approval."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.operators import reviews
-from waycairn.operators.reports import LAST_SECTION, report_lines
+from waycairn.operators.reports import numbered_lines, with_report
 from waycairn.plans import audit
 from waycairn.plans.planning import DOSSIERS
 from waycairn.sources.scratch import staged
@@ -14,6 +14,7 @@ from waycairn.sources.warehouse import TableSpec, Warehouse
 
 DECISION_ACTOR = "reviewer"
 REPORT_SHARDS = 16
+_REPORT_ORDER = ("approved_at", "decision_id")
 
 DECISION_LOG = TableSpec(
     "review_decision",
@@ -30,16 +31,24 @@ PLANS = TableSpec(
     """plan_id string NOT NULL, status string, decided_at timestamp, decisions bigint,
     approvals bigint, last_decision string, last_note string""",
     key=("plan_id",),
+    bucketed=True,
 )
 REPORT_QUEUE = TableSpec("report_queue", "decision_id string, plan_id string, ts timestamp", key=("decision_id",))
+# A report is one row, so it is stored whole or not at all and never mixes with another.
 REPORTS = TableSpec(
-    "report_line",
-    "plan_id string, line_no int, section string, content string, printed string, shard int",
-    key=("plan_id", "line_no"),
+    "report",
+    """decision_id string NOT NULL, plan_id string, approved_at timestamp, pdf_path string, title string,
+    access_text string, lines array<struct<section: string, content: string, printed: string>>, shard int""",
+    key=("decision_id",),
     partition_by="shard",
 )
 
 
+def valid_decisions(plans: DataFrame, stage_events: DataFrame) -> DataFrame:
+    """The decisions that ``apply_decisions`` would log."""
+    return reviews.checked_against(reviews.decisions_in(stage_events), plans).where(F.col("problem").isNull())
+
+
 def apply_decisions(warehouse: Warehouse, plans: DataFrame, stage_events: DataFrame) -> DataFrame:
     """Log, audit and apply the decisions among ``stage_events``; return the stored plan table.
 
@@ -60,56 +69,69 @@ def apply_decisions(warehouse: Warehouse, plans: DataFrame, stage_events: DataFr
     return stored_plans.read()
 
 
-def only_approved(rows: DataFrame, status: DataFrame) -> DataFrame:
-    """The rows whose plan is approved according to ``status``."""
-    return rows.join(status.where(F.col("status") == reviews.APPROVED), "plan_id", "left_semi")
+def write_reports(warehouse: Warehouse, catalogue: DataFrame, approvals: DataFrame | None = None) -> DataFrame:
+    """Write and audit a whole report for each approval that has none yet; return all stored reports.
+
+    ``approvals`` default to the queue. A report shows the dossier as it is stored now, so approving
+    again after a change gives a new report and leaves the earlier one as it was. An approval whose
+    dossier is not stored yet waits for a later run.
+    """
+    reports = warehouse.table(REPORTS)
+    approvals = warehouse.table(REPORT_QUEUE).read() if approvals is None else approvals
+    waiting = approvals.select("decision_id", "plan_id", F.col("ts").alias("approved_at"))
+    waiting = waiting.join(reports.read(), "decision_id", "left_anti")
+    path = F.format_string("%s/shard=%d#%s/%s", F.lit(REPORTS.name), "shard", "plan_id", "decision_id")
+    due = staged(
+        with_report(waiting.join(warehouse.table(DOSSIERS).read(), "plan_id"), catalogue)
+        .withColumn("shard", _shard(F.col("plan_id")))
+        .withColumn("pdf_path", path)
+        .select(*reports.schema.names)
+    )
+    # Audited first, because a stored report is never due again.
+    action, payload = F.lit("pdf_generated"), F.struct("pdf_path")
+    audit.record(warehouse, due, "system", action, F.current_timestamp(), payload, F.col("decision_id"))
+    reports.append(due.sortWithinPartitions("shard", "plan_id"))
+    return reports.read()
 
 
-def awaiting_report(warehouse: Warehouse) -> DataFrame:
-    """The stored dossiers that are queued for a report, still approved, and without a whole one."""
-    finished = warehouse.table(REPORTS).read().where(F.col("section") == LAST_SECTION)
+def numbered_reports(warehouse: Warehouse) -> DataFrame:
+    """The stored reports with ``approval_no`` from 1, and ``is_current`` for the last of an approved plan."""
+    in_order = Window.partitionBy("plan_id").orderBy(*_REPORT_ORDER)
+    is_last = F.lead("decision_id").over(in_order).isNull()
     return (
-        only_approved(warehouse.table(DOSSIERS).read(), warehouse.table(PLANS).read())
-        .join(warehouse.table(REPORT_QUEUE).read(), "plan_id", "left_semi")
-        .join(finished, "plan_id", "left_anti")
+        warehouse.table(REPORTS)
+        .read()
+        .join(warehouse.table(PLANS).read().select("plan_id", "status"), "plan_id", "left")
+        .withColumn("approval_no", F.row_number().over(in_order))
+        .withColumn("is_current", is_last & F.col("status").eqNullSafe(reviews.APPROVED))
     )
 
 
 def reviewed_dossiers(warehouse: Warehouse) -> DataFrame:
-    """The stored dossiers with their current ``status``, and ``pdf_path`` once there is a report.
+    """The stored dossiers with their current ``status``, ``decided_at`` and ``last_decision``.
 
-    Both live in narrow tables of their own, so that a decision never rewrites the wide dossiers.
+    ``reports`` counts a plan's reports, and ``approved_at`` and ``pdf_path`` belong to the latest. All
+    these live in narrow tables of their own, so that a decision never rewrites the wide dossiers.
     """
-    decided = warehouse.table(PLANS).read().select("plan_id", F.col("status").alias("decided"))
+    decided = warehouse.table(PLANS).read()
+    decided = decided.select("plan_id", F.col("status").alias("decided"), "decided_at", "last_decision")
+    latest = F.max(F.struct(*_REPORT_ORDER, "pdf_path")).alias("latest")
+    reported = warehouse.table(REPORTS).read().groupBy("plan_id").agg(F.count("*").alias("reports"), latest)
     return (
         warehouse.table(DOSSIERS)
         .read()
         .join(decided, "plan_id", "left")
-        .join(_report_paths(warehouse), "plan_id", "left")
-        .withColumn("status", F.coalesce("decided", "status"))
+        .join(reported.select("plan_id", "reports", "latest.approved_at", "latest.pdf_path"), "plan_id", "left")
+        .withColumns({"status": F.coalesce("decided", "status"), "reports": F.zeroifnull("reports")})
         .drop("decided")
     )
 
 
-def write_reports(warehouse: Warehouse, dossiers: DataFrame) -> DataFrame:
-    """Write and audit the report of each dossier that has none yet; return all stored lines."""
-    reports = warehouse.table(REPORTS)
-    lines = report_lines(dossiers).withColumn("shard", _shard(F.col("plan_id")))
-    reports.insert_new(lines.sortWithinPartitions("shard", "plan_id", "line_no"))
-    paths = _report_paths(warehouse)
-    audit.record(warehouse, paths, "system", F.lit("pdf_generated"), F.current_timestamp(), F.struct("pdf_path"))
-    return reports.read().drop("shard")
-
-
 def read_report(warehouse: Warehouse, plan_id: str) -> DataFrame:
-    """One plan's report in order. Only its shard is opened."""
+    """The lines of one plan's latest report, in order. Only its shard is opened."""
     wanted = (F.col("shard") == _shard(F.lit(plan_id))) & (F.col("plan_id") == plan_id)
-    return warehouse.table(REPORTS).read().where(wanted).drop("shard").orderBy("line_no")
-
-
-def _report_paths(warehouse: Warehouse) -> DataFrame:
-    path = F.format_string("%s/shard=%d#%s", F.lit(REPORTS.name), "shard", "plan_id")
-    return warehouse.table(REPORTS).read().where(F.col("line_no") == 1).select("plan_id", path.alias("pdf_path"))
+    latest = warehouse.table(REPORTS).read().where(wanted).orderBy(*map(F.desc, _REPORT_ORDER)).limit(1)
+    return numbered_lines(latest).orderBy("line_no")
 
 
 def _shard(plan_id: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waycairn.queries import audit, intake, monitoring, nearby, places, planning, replies, retrieval, streams
+from waycairn.queries import audit, intake, monitoring, nearby, places, planning, replies, retrieval, review, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules that takes just ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in (places, replies, intake, nearby, planning, audit, retrieval, streams, monitoring)
+        for module in (places, replies, intake, nearby, planning, review, audit, retrieval, streams, monitoring)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waycairn.functions.geo import shown
+from waycairn.functions.geo import flat_point, shown
 from waycairn.operators import access, intake, tracks
 from waycairn.plans.intake import accept_forms, import_tracks
 from waycairn.schemas import INTAKE_FIELDS
@@ -24,10 +24,6 @@ def _endpoints(raw: RawTables) -> DataFrame:
     return intake.labelled_endpoints(tracks.track_summaries(raw.read("gpx_files")), raw.read("geo_features"))
 
 
-def _flat(point: str, prefix: str) -> list[Column]:
-    return [F.col(point)[field].alias(f"{prefix}_{field}") for field in ("lat", "lon", "label")]
-
-
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points of all readable GPX files, with their place in the document."""
     return tracks.track_points(RawTables(spark, data_dir).read("gpx_files")).drop("position")
@@ -47,7 +43,7 @@ def track_endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and end of every track, named after the nearest local gazetteer entry."""
     columns = []
     for end in intake.ENDS:
-        columns += [*_flat(f"track_{end}", end), shown(F.col(f"track_{end}"), decimals=4).alias(f"{end}_shown")]
+        columns += [*flat_point(f"track_{end}", end), shown(F.col(f"track_{end}"), decimals=4).alias(f"{end}_shown")]
     return _endpoints(RawTables(spark, data_dir)).select("gpx_path", *columns)
 
 
@@ -85,23 +81,22 @@ def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's start and end, decided between the typed place and the uploaded track."""
     raw = RawTables(spark, data_dir)
     return intake.locate(_fields(raw), raw.read("geo_features"), _endpoints(raw)).select(
-        "form_id", *_flat("activity_start", "start"), "start_from", *_flat("activity_end", "end"), "end_from"
+        "form_id", *flat_point("activity_start", "start"), "start_from", *flat_point("activity_end", "end"), "end_from"
     )
 
 
 def intake_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the intake and return the accepted requests; malformed forms go to quarantine."""
     raw = RawTables(spark, data_dir)
-    summaries = tracks.track_summaries(raw.read("gpx_files"))
-    accepted = accept_forms(Warehouse.scratch(spark), raw.read("intake_forms"), raw.read("geo_features"), summaries)
+    accepted = accept_forms(Warehouse.scratch(spark), *map(raw.read, ("intake_forms", "geo_features", "gpx_files")))
     return accepted.select(
         "form_id",
         "plan_id",
         "lang",
         *_TYPED_FIELDS,
-        *_flat("departure_origin", "origin"),
-        *_flat("activity_start", "start"),
-        *_flat("activity_end", "end"),
+        *flat_point("departure_origin", "origin"),
+        *flat_point("activity_start", "start"),
+        *flat_point("activity_end", "end"),
         "resolved",
         "gpx_path",
     )

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waycairn.functions.arrays import joined
-from waycairn.operators import activities, advice, dossiers, narratives, phrases, reviews, routes, transport, weather
+from waycairn.operators import activities, advice, dossiers, narratives, phrases, routes, transport, weather
 from waycairn.operators.relational import numbered_items
 from waycairn.operators.replies import with_latest_replies
 from waycairn.operators.surroundings import with_surroundings
 from waycairn.operators.tracks import track_summaries
-from waycairn.plans import planning, review
+from waycairn.operators.transport_texts import guidance_lines
+from waycairn.plans import planning
 from waycairn.sources.raw import RawTables
-from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import Warehouse
 
 
 def lookups_in(raw: RawTables) -> dossiers.Lookups:
     """The raw tables that requests are planned against."""
     return dossiers.Lookups(
-        track_summaries=track_summaries(raw.read("gpx_files")),
+        tracks=raw.read("gpx_files"),
         service_replies=raw.read("service_replies"),
         weather_days=raw.read("weather_days"),
         geo_features=raw.read("geo_features"),
@@ -38,6 +36,10 @@ def _with_route(raw: RawTables) -> DataFrame:
     return routes.with_route(_with_replies(raw, *routes.SERVICES), track_summaries(raw.read("gpx_files")))
 
 
+def _with_readings(raw: RawTables, *providers: str) -> DataFrame:
+    return weather.with_readings(raw.read("plan_requests"), raw.read("weather_days"), providers)
+
+
 def _with_weather(raw: RawTables) -> DataFrame:
     return weather.with_weather(raw.read("plan_requests"), raw.read("weather_days"))
 
@@ -75,6 +77,17 @@ def transport_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_items(plans, ["plan_id"], "transport").drop("ord").withColumn("notes", joined(F.col("notes")))
 
 
+def transport_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transport option in the user's language: its summary with ``ord`` 0, and then its notes."""
+    raw = RawTables(spark, data_dir)
+    plans = transport.with_transport(_with_replies(raw, *transport.SERVICES))
+    options = plans.select("plan_id", "lang", F.explode("transport").alias("option"))
+    lines = phrases.with_phrasebook(options, raw.read("phrases")).select(
+        "plan_id", "option.travel_mode", F.posexplode(guidance_lines(F.col("option"))).alias("ord", "line")
+    )
+    return lines.select("plan_id", "travel_mode", "ord", "line.*")
+
+
 def drive_estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving minutes for plans whose routers failed, learned from the routed plans."""
     return transport.calibrated_drive_estimates(_with_replies(RawTables(spark, data_dir), *transport.DRIVE_SERVICES))
@@ -83,13 +96,13 @@ def drive_estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's latest forecast for every plan's start and date."""
     providers = [weather.NATIONAL, weather.FORECAST]
-    readings = _with_weather(RawTables(spark, data_dir)).unpivot("plan_id", providers, "provider", "reading")
-    return readings.select("plan_id", "provider", "reading.*")
+    readings = _with_readings(RawTables(spark, data_dir), *providers)
+    return readings.unpivot("plan_id", providers, "provider", "reading").select("plan_id", "provider", "reading.*")
 
 
 def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather at every plan's start on the same calendar day one year earlier."""
-    return _with_weather(RawTables(spark, data_dir)).select(
+    return _with_readings(RawTables(spark, data_dir), weather.ARCHIVE).select(
         "plan_id",
         weather.same_day_in(F.col("activity_date"), -1).alias("baseline_date"),
         *(f"{weather.ARCHIVE}.{name}" for name in ("reading_id", "temp_min_c", "temp_max_c", "wind_kmh")),
@@ -157,7 +170,7 @@ def grounding_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_notes_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's access notes from its stored map answer, telling a failure from a clear result."""
     plans = _with_replies(RawTables(spark, data_dir), dossiers.ACCESS_SERVICE)
-    return numbered_items(plans, ["plan_id"], dossiers.stored_access_notes()).drop("note")
+    return numbered_items(plans, ["plan_id"], dossiers.stored_access_notes()).drop("note", "source")
 
 
 def replay_plans_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,49 +191,31 @@ def replay_plans_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dossier_overview(*names: str) -> list[Column]:
+    """The named flat columns of a stored dossier, or all of them."""
+    car = F.get("transport", 0)
+    columns = {
+        "route_source": F.col("route.source"),
+        **{name: F.col("route")[name] for name in ("distance_km", "ascent_m", "is_loop")},
+        "weather_source": F.col("weather.source"),
+        **{name: F.col("weather")[name] for name in ("temp_min_c", "temp_max_c", "altitude_m")},
+        **{name: F.col("place_facts")[name] for name in ("history", "landscape")},
+        "litres": F.col("recommendation.litres"),
+        "car_km": car["distance_km"],
+        "car_minutes": car["duration_min"],
+        "access_codes": joined(F.col("access_notes.code")),
+        "pois": joined(F.col("place_facts.pois")),
+        "species": joined(F.col("place_facts.species")),
+        "checklist": joined(F.col("recommendation.checklist.item")),
+        "risk_codes": joined(F.col("recommendation.risk_flags.code")),
+    }
+    return [columns[name].alias(name) for name in names or columns]
+
+
 def plan_outings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan every request from end to end, and return one overview row per stored dossier."""
     raw = RawTables(spark, data_dir)
     stored = planning.plan_requests(
         Warehouse.scratch(spark), raw.read("plan_requests"), lookups_in(raw), raw.read("phrases")
     )
-    car = F.get("transport", 0)
-    return stored.select(
-        "plan_id",
-        "status",
-        F.col("route.source").alias("route_source"),
-        "route.distance_km",
-        "route.ascent_m",
-        "route.is_loop",
-        F.col("weather.source").alias("weather_source"),
-        "weather.temp_min_c",
-        "weather.temp_max_c",
-        "weather.altitude_m",
-        "place_facts.history",
-        "place_facts.landscape",
-        "recommendation.litres",
-        car["distance_km"].alias("car_km"),
-        car["duration_min"].alias("car_minutes"),
-        joined(F.col("access_notes.code")).alias("access_codes"),
-        joined(F.col("place_facts.pois")).alias("pois"),
-        joined(F.col("place_facts.species")).alias("species"),
-        joined(F.col("recommendation.checklist.item")).alias("checklist"),
-        joined(F.col("recommendation.risk_flags.code")).alias("risk_codes"),
-    )
-
-
-def review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all decisions, and return each plan's stored status and review history."""
-    raw = RawTables(spark, data_dir)
-    return review.apply_decisions(Warehouse.scratch(spark), raw.read("plan_requests"), raw.read("stage_events"))
-
-
-def dossier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the approved requests, write their reports, and return the stored lines."""
-    raw = RawTables(spark, data_dir)
-    requests = raw.read("plan_requests")
-    status = reviews.review_status(requests, reviews.decisions_in(raw.read("stage_events")))
-    approved = staged(review.only_approved(requests, status))
-    # A report lists no species, so the largest table need not be read.
-    drafts = dossiers.draft_dossiers(approved, replace(lookups_in(raw), sightings=None), raw.read("phrases"))
-    return review.write_reports(Warehouse.scratch(spark), drafts)
+    return stored.select("plan_id", "status", *dossier_overview())

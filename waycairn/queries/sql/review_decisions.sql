@@ -1,15 +1,9 @@
--- uses: plan_events
-WITH said AS (
-    SELECT plan_id, ts, @json(message) ->> 'decision' AS decision, coalesce(@json(message) ->> 'note', '') AS note
-    FROM (SELECT DISTINCT * FROM plan_events WHERE stage = 'hitl_decision')
-    WHERE decision IN ('approve', 'modify', 'regenerate_section', 'save_draft', 'reject', 'acknowledge', 'share',
-        'schedule_reminder')
-)
+-- uses: valid_decisions
 SELECT plan_id,
     CASE last(decision ORDER BY ts, decision) FILTER (decision IN ('approve', 'reject'))
         WHEN 'approve' THEN 'approved' WHEN 'reject' THEN 'rejected' ELSE 'draft' END AS status,
     max(ts) FILTER (decision IN ('approve', 'reject')) AS decided_at, count(decision) AS decisions,
     count(*) FILTER (decision = 'approve') AS approvals,
     last(decision ORDER BY ts, decision, note) AS last_decision, last(note ORDER BY ts, decision, note) AS last_note
-FROM plan_requests LEFT JOIN said USING (plan_id)
+FROM plan_requests LEFT JOIN valid_decisions USING (plan_id)
 GROUP BY plan_id

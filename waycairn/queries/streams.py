@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from waycairn.functions.arrays import joined
 from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.events import stage_latency
 from waycairn.plans.audit import AuditTrail
+from waycairn.plans.intake import ACCEPTED_FORMS, QUARANTINE
+from waycairn.plans.planning import DOSSIERS
 from waycairn.queries.places import gold_columns
-from waycairn.queries.planning import lookups_in
+from waycairn.queries.planning import dossier_overview, lookups_in
 from waycairn.sources.raw import RawTables
 from waycairn.sources.warehouse import Warehouse
-from waycairn.streaming import audit, events, places
+from waycairn.streaming import audit, events, places, submissions
 from waycairn.streaming.sinks import LiveTable
 
 
@@ -24,6 +28,25 @@ def stream_publish_stage_events(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.table(events.PUBLISHED).read().drop("batch_id")
 
 
+def stream_submissions_to_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, locate, plan and audit each form as it arrives, and return what became of every form."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
+    # These plans are new, so no service has been asked about them.
+    lookups = replace(lookups_in(raw), service_replies=raw.read("service_replies").limit(0))
+    submissions.plan_submissions(warehouse, raw.stream("intake_forms"), lookups, raw.read("phrases")).awaitTermination()
+
+    accepted = warehouse.table(ACCEPTED_FORMS).read().join(warehouse.table(DOSSIERS).read(), "plan_id")
+    drafted = accepted.select(
+        *("form_id", F.lit(None).cast("string").alias("error"), "status", "plan_id"),
+        *("inputs.activity_type", "inputs.activity_date", F.col("inputs.activity_start.label").alias("start_label")),
+        "resolved",
+        *dossier_overview("route_source", "distance_km", "weather_source", "litres", "car_km", "access_codes"),
+        *dossier_overview("pois", "species", "checklist", "risk_codes"),
+    )
+    quarantined = warehouse.table(QUARANTINE).read().select("form_id", "error", F.lit("quarantined").alias("status"))
+    return drafted.unionByName(quarantined, allowMissingColumns=True)
+
+
 def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each stage event to its subscribers, and return all deliveries."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)

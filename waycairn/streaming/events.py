@@ -37,7 +37,7 @@ def publish_progress(
     warehouse: Warehouse, requests: DataFrame, lookups: Lookups, every: str | None = None
 ) -> StreamingQuery:
     """Plan requests as they arrive, and append one event per plan and stage to ``PUBLISHED``."""
-    published = warehouse.table(PUBLISHED)
+    published, lookups = warehouse.table(PUBLISHED), lookups.prepared()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         plans = advice.with_risk_flags(enrich(staged(batch), lookups))
