@@ -58,7 +58,7 @@ def _new_staging_folder(spark: SparkSession) -> str:
 
 
 def _write_and_read(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
