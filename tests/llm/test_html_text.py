@@ -19,7 +19,7 @@ FIRST = " ".join(["The path to the top of the hill is steep and it runs by a woo
 SECOND = " ".join(["Der Weg ist im Winter nicht frei und die Hütte auf dem Berg ist zu."] * 4)
 MIDDLING = "This is one of the lines that are long enough to judge but not to be sure of."
 LINKS = '<div><a href="/a">Home</a> | <a href="/b">Walks in the hills</a></div>'
-KEYWORDS = "boots, tents, maps, poles, stoves, ropes, lamps, socks, jackets, flasks, gloves, hats"
+KEYWORDS = ", ".join(["boots, tents, maps, poles, stoves, ropes, lamps, socks, jackets, flasks, gloves"] * 3)
 
 CASES = {
     "marked furniture goes even if it reads like prose": (
@@ -45,6 +45,14 @@ CASES = {
         f"<article><p>{KEYWORDS}</p>{LINKS}<p>More</p>{LINKS}<p>Yes</p></article><p>{FIRST}</p>",
         f"{KEYWORDS}\nYes",
     ),
+    "a few words without a stop word follow their good neighbours": (
+        f"<p>{FIRST}</p><p>{KEYWORDS[:79]}</p><p>{SECOND}</p>",
+        f"{FIRST}\n{KEYWORDS[:79]}\n{SECOND}",
+    ),
+    "a named container marks the article, and the heading above it belongs to it": (
+        f'<p>{SECOND}</p><div id="content"><p>Posted</p><h1>Title</h1><div class="post_body"><p>Brief.</div></div>',
+        "Title\nBrief.",
+    ),
     "references, white space and inline markup": (
         "<article><p> a&amp;b&nbsp;\n <b>bo</b>ld &lt;i&gt; &#x1F642;<br>on 1 < 2<br> <br>next<li>x<li>y</article>",
         "a&b bold <i> 🙂 on 1 < 2\nnext\nx\ny",

@@ -30,7 +30,9 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
-_ARTICLE_NAMES = frozenset("article article-body article-content entry-content post-body post-content".split())
+# Whole classes and ids that mark an article, or the main part of a page.
+_ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:-(?:body|content|text))?")
+_MAIN_NAME = re.compile(r"content|main|(?:main|page)-content")
 # Names that describe a layout or a topic, such as "has-sidebar" or "tag-social", and not the element.
 _DESCRIPTIVE = re.compile(r"(?:^|-)(?:has|with|no|tag|category)-")
 
@@ -161,4 +163,6 @@ def _zone(outer: int, tag: str, attributes: dict[str, str]) -> int:
     # An article's own header holds its title.
     if marks and not (outer == ARTICLE and marks == {"header"}):
         return FURNITURE
-    return ARTICLE if tag == "article" or _ARTICLE_NAMES.intersection(names) else outer
+    if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
+        return ARTICLE
+    return max(outer, MAIN) if any(map(_MAIN_NAME.fullmatch, names)) else outer

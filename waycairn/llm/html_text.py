@@ -71,7 +71,7 @@ def main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
 
 
 def _judged_alone(block: Column, rules: BlockRules) -> Column:
-    """The first pass. Within a marked article a lack of stop words leaves a block open, as for a table."""
+    """The first pass. A lack of stop words condemns only a long block, and none within a marked article."""
     text, length = block["text"], F.length(block["text"])
     is_unmarked = block["zone"] == UNMARKED
 
@@ -81,7 +81,7 @@ def _judged_alone(block: Column, rules: BlockRules) -> Column:
             stops / F.greatest(F.size(words), F.lit(1)),
             lambda density: F.when((density >= rules.high_stop_density) & (length >= rules.long_length), _GOOD)
             .when(density >= rules.low_stop_density, _NEARLY_GOOD)
-            .when(is_unmarked, _BAD)
+            .when(is_unmarked & (length >= rules.long_length), _BAD)
             .otherwise(_SHORT),
         )
 
@@ -99,7 +99,11 @@ def _article_zone(blocks: Column) -> Column:
 
 
 def _contenders(blocks: Column, zone: Column) -> Column:
-    """The blocks of the article's zone. If none is good, as in a brief article, the best one is made so."""
+    """The blocks of the article's zone, and a heading just above. If none is good, the best one is made so."""
+
+    def belongs(block: Column, at: Column) -> Column:
+        heads_it = block["is_heading"] & (block["label"] != _BAD) & (F.get(blocks, at + 1)["zone"] == zone)
+        return (zone == UNMARKED) | (block["zone"] == zone) | heads_it
 
     def anchored(within: Column) -> Column:
         def merit(block: Column, at: Column) -> Column:
@@ -115,7 +119,7 @@ def _contenders(blocks: Column, zone: Column) -> Column:
 
         return bound(F.array_max(F.transform(within, merit)), promoted)
 
-    return bound(F.filter(blocks, lambda block: (zone == UNMARKED) | (block["zone"] == zone)), anchored)
+    return bound(F.filter(blocks, belongs), anchored)
 
 
 def _with_neighbours_heeded(blocks: Column, is_marked: Column) -> Column:
