@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, PYTHON_OPERATORS, documents, edited, made_up_text, made_up_words
@@ -37,7 +38,8 @@ def test_every_fingerprint_within_the_radius_meets_an_indexed_key(tables):
     assert met.count() == len(pairs)
 
 
-def test_whole_items_of_every_length_are_found_at_every_alignment(tables):
+@pytest.mark.parametrize("max_index_rows", [1_000_000, 3000])
+def test_whole_items_of_every_length_are_found_at_every_alignment(tables, max_index_rows):
     items = [made_up_text(length, f"item {length}") + "x" for length in [*range(1, 70), 300]]
     planted = [(item_id, lead) for item_id in range(len(items)) for lead in range(17)]
     texts = [f"{made_up_text(lead, lead)} {items[item]} {made_up_text(lead % 3, -lead)}" for item, lead in planted]
@@ -46,7 +48,7 @@ def test_whole_items_of_every_length_are_found_at_every_alignment(tables):
     found = benchmark_matches(
         documents(tables, texts + clean, "words", "item_id", "key"),
         tables.of(ITEMS, list(enumerate(items))),
-        Matching(max_index_rows=100_000),
+        Matching(max_index_rows=max_index_rows),
     )
 
     assert tuples(found, "doc_id", "item_id", "similarity") == [(at, item, 1.0) for at, (item, _) in enumerate(planted)]

@@ -37,7 +37,7 @@ class Matching:
     A passage's similarity is the share of the item's distinct shingles that it holds, by weight. A
     shingle weighs by its rarity among the items, so a shared question template counts for little.
     Windows are candidates within ``radius`` of their 64 bits. The index is broadcast in parts of about
-    ``max_index_rows``.
+    ``max_index_rows``, which by default hold some 800,000 words of items.
     """
 
     shingle_words: int = 5
@@ -63,6 +63,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
         _sized_items(benchmark, matching),
         count=F.count("*"),
         words=F.sum("n_words"),
+        windows=F.sum(F.col("n_words") - F.col("width") + 1),
         longest=F.max("n_words"),
         shapes=F.collect_set(F.array("stride", "width")),
     )
@@ -72,13 +73,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     shingles = staged(_weighted_shingles(items, extent["count"], matching))
     windows = _document_windows(_segments(texts, overlap=2 * extent["longest"]), sorted(extent["shapes"]))
-    # An item has no more windows or shingles than words, which bounds both broadcasts.
-    index_rows = extent["words"] * simhash.BLOCKS * len(simhash.key_flips(matching.radius))
-    n_parts = math.ceil(index_rows / matching.max_index_rows)
+    # Either side may flip its keys. The index does while it has room, which spares the documents lookups.
+    flips, n_keys = simhash.key_flips(matching.radius), extent["windows"] * simhash.BLOCKS
+    index_flips, probe_flips = (flips, [0]) if n_keys * len(flips) <= matching.max_index_rows else ([0], flips)
+    probes = _keyed(windows, "bits", probe_flips)
+    # An item has no more shingles than words, and a shingle is about twice as wide as an index row.
+    n_parts = math.ceil(max(n_keys, 2 * extent["words"]) / matching.max_index_rows)
     matches = StagedSeries(docs.sparkSession)
     for part in range(n_parts):
         in_part = F.pmod(F.xxhash64("item_id"), F.lit(n_parts)) == part
-        passages = _candidate_passages(windows, _index(items.where(in_part), matching), matching)
+        passages = _candidate_passages(probes, _index(items.where(in_part), index_flips), matching)
         matches.add(_verified(passages, shingles.where(in_part), matching))
     return matches.read()
 
@@ -119,16 +123,22 @@ def _weighted_shingles(items: DataFrame, n_items: int, matching: Matching) -> Da
     return weighted.join(weighted.groupBy("item_id").agg(F.sum("weight").alias("item_weight")), "item_id")
 
 
-def _index(items: DataFrame, matching: Matching) -> DataFrame:
-    """``key, item_bits, item_id, n_words, offset``: each window of each item under all keys that may find it."""
+def _index(items: DataFrame, flips: list[int]) -> DataFrame:
+    """``key, item_bits, item_id, n_words, offset`` for each window of each item."""
     width = F.col("width")
     windows = items.withColumn("offset", F.explode(indexes(F.col("n_words") - width + 1)))
     window_words = F.slice("words", F.col("offset") + 1, width)
     windows = with_computed(windows, "item_bits", simhash.fingerprint_of_words(window_words))
-    keyed = windows.withColumn("block", F.explode(F.lit(list(range(simhash.BLOCKS)))))
-    keyed = keyed.withColumn("flip", F.explode(F.lit(simhash.key_flips(matching.radius))))
-    key = simhash.block_key(F.col("item_bits"), F.col("block"), width).bitwiseXOR(F.col("flip"))
-    return keyed.select(key.alias("key"), "item_bits", "item_id", "n_words", "offset")
+    return _keyed(windows, "item_bits", flips).select("key", "item_bits", "item_id", "n_words", "offset")
+
+
+def _keyed(windows: DataFrame, bits: str, flips: list[int]) -> DataFrame:
+    """Each window under the ``key`` of each block of its fingerprint, with each of the flips."""
+    variant, mask = F.col("variant"), (1 << simhash.BLOCK_BITS) - 1
+    variants = [block << simhash.BLOCK_BITS | flip for block in range(simhash.BLOCKS) for flip in flips]
+    key = simhash.block_key(F.col(bits), F.shiftright(variant, simhash.BLOCK_BITS), F.col("width"))
+    varied = windows.withColumn("variant", F.explode(F.lit(variants)))
+    return varied.withColumn("key", key.bitwiseXOR(variant.bitwiseAND(mask)))
 
 
 def _segments(texts: DataFrame, overlap: int) -> DataFrame:
@@ -186,10 +196,8 @@ def _paired_tallies(tallies: Column) -> Column:
     return F.transform(indexes(F.size(tallies) - 1, 2), pair)
 
 
-def _candidate_passages(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+def _candidate_passages(probes: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
     """The ``passage`` around each place where an item may start, with room for inserted words."""
-    probes = windows.withColumn("block", F.explode(F.lit(list(range(simhash.BLOCKS)))))
-    probes = probes.withColumn("key", simhash.block_key(F.col("bits"), F.col("block"), F.col("width")))
     distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits")))
     hits = probes.join(F.broadcast(index), "key").where(distance <= matching.radius)
 
