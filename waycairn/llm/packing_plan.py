@@ -44,11 +44,11 @@ def solve_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Combinations of up to three lengths that fill the window, and non-negative repeat counts for them.
 
     A combination is a row of three lengths, with 0 for none. The counts minimise the squared difference
-    from the histogram, where a length weighs as much as it is long, since short pieces are easy to
-    place later. Of the millions of combinations few are used. So each sweep goes through them all to
-    admit the promising ones, and projected gradient steps then adjust only those admitted.
+    from the histogram, measured in tokens, since short pieces are easy to place later. Of the millions
+    of combinations few are used. So each sweep goes through them all to admit the promising ones, and
+    projected gradient steps then adjust only those admitted.
     """
-    weights = np.arange(len(histogram), dtype=float)
+    weights = np.arange(len(histogram), dtype=float) ** 2
     admitted: Counter[tuple[int, int, int]] = Counter()
     combinations, repeats = np.empty((0, 3), int), np.empty(0)
     for _ in range(_SWEEPS):
