@@ -9,6 +9,9 @@ go together, judged by their least text, and rows without one stay until packing
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from waycairn.llm.packing import packed_sequences
 from waycairn.llm.quality import fit_quality_model, quality_scores
 from waycairn.llm.queries import SEQUENCE_TOKENS, training_vocabulary
 from waycairn.llm.secret_scan import with_secrets_redacted
+from waycairn.session import build_session
 from waycairn.sources.scratch import self_cleaning
 
 
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = self_cleaning(stage)(spark, docs, sf_dir)
     return last_stage(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session(), options.corpus).write.parquet(options.destination)
+
+
+if __name__ == "__main__":
+    main()
