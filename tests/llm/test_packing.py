@@ -1,6 +1,7 @@
 """Packing plans, and the round trip from documents through sequences."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,8 +15,9 @@ from tokenizers import Tokenizer
 from tests.llm.support import DOCUMENTS, documents, made_up_text
 from tests.support import tuples
 from waycairn.llm import queries
-from waycairn.llm.packing import Vocabulary, packed_sequences
+from waycairn.llm.packing import packed_sequences
 from waycairn.llm.packing_plan import plan_patterns, solve_repeats
+from waycairn.llm.tokens import Vocabulary, tokenized
 
 
 def plain_ids(vocabulary, texts):
@@ -42,9 +44,9 @@ def test_least_squares_finds_a_perfect_mix_that_longest_first_misses():
     assert sum(pattern.repeats for pattern in plan_patterns(histogram)) == 200
 
 
-@pytest.mark.parametrize("file, drops_white_space", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_sequences_unpack_to_the_ids_of_the_whole_texts(tables, file, drops_white_space):
-    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], file), 2, drops_white_space)
+@pytest.mark.parametrize("file, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_sequences_unpack_to_the_ids_of_the_whole_texts(tables, file, by_words):
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], file), 2, by_words)
     texts = [None, "", " \n", "It's  ΟΔΟΣ\x0b1234 e\u0301 \u0301x\xa0y\x1cz 🙂 <|endoftext|>"]
     texts += [made_up_text(seed % 23, seed) for seed in range(300)] + ["the same short text"] * 150
     texts += [made_up_text(5000, "long")]
@@ -64,6 +66,18 @@ def test_sequences_unpack_to_the_ids_of_the_whole_texts(tables, file, drops_whit
     assert list(unpacked.values()) == plain_ids(vocabulary, texts)
 
 
+def test_word_by_word_gives_the_tokenizers_own_ids_and_is_refused_where_it_would_not(tables):
+    rng, vocabulary = random.Random(0), queries.training_vocabulary()
+    bits = [*map(chr, range(0x180)), *"  \n's.,aeiJ" * 30, "\u030c", "Σ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(bits, k=200)) for _ in range(1000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for _, ids in tuples(tokenized(documents(tables, texts), vocabulary))]
+    assert found == plain_ids(vocabulary, texts)
+
+    spaced = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2, by_words=True)
+    with pytest.raises(ValueError, match="word by word"):
+        tokenized(documents(tables, texts), spaced)
+
+
 def test_repeated_and_missing_ids_and_an_empty_table(tables):
     vocabulary = queries.training_vocabulary()
     rows = tables.of(DOCUMENTS, [(1, None), (1, None), (None, "left out")])

@@ -2,71 +2,28 @@
 
 A document is cut only where it is longer than the window. Spark counts the pieces of each length,
 ``packing_plan`` turns that histogram into patterns, and each piece then finds its slot from its rank
-among the pieces of its length. Token ids travel as little-endian unsigned 32-bit numbers in a binary
-column, which is compact and can be cut and joined without Python.
+among the pieces of its length.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from waycairn.functions.arrays import bound, indexes
 from waycairn.llm.batches import arrow_schema, map_rows, table_of
-from waycairn.llm.corpus import texts_of
 from waycairn.llm.packing_plan import Pattern, plan_patterns
-from waycairn.llm.words import WordCache
+from waycairn.llm.tokens import TOKEN, Vocabulary, tokenized
 from waycairn.operators.relational import shuffle_partitions
 from waycairn.sources.scratch import staged
 
-TOKEN = np.dtype("<u4")
 _SLOTS = "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A ``tokenizers`` file on the submitting machine, and the id that ends every document.
-
-    Set ``drops_white_space`` only if no token of it holds or depends on white space. Each distinct
-    word is then encoded once per task, which gives the same ids many times faster.
-    """
-
-    path: str
-    end_id: int
-    drops_white_space: bool = False
-
-
-def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, ids`` for the whole of each ``text``, followed by the end id.
-
-    A null or empty text gives the end id alone. Rows without an id are left out, the least text stands
-    for an id that is repeated, and other columns are ignored.
-    """
-    definition = Path(vocabulary.path).read_text(encoding="utf-8")
-    ending = np.array(vocabulary.end_id, TOKEN).tobytes()
-
-    def start_task() -> Callable[[int, bytes], tuple]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(text: bytes) -> bytes:
-            encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-            return np.array(encoding.ids, TOKEN).tobytes()
-
-        encode_text = WordCache(encode).encode_words if vocabulary.drops_white_space else encode
-        return lambda doc_id, text: (doc_id, encode_text(text) + ending)
-
-    return map_rows(texts_of(docs), start_task, "doc_id long, ids binary")
-
-
 def cut_to_window(documents: DataFrame, window: int) -> DataFrame:
     """Cut ``tokenized`` documents into whole windows and a rest: ``doc_id, start, length, doc_tokens, ids``."""
     size = TOKEN.itemsize

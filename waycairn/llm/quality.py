@@ -40,7 +40,7 @@ class NGrams:
 
     def extractor(self) -> Callable[[bytes], np.ndarray]:
         """A function from a whole text to its distinct features. It caches words, so keep it for a task."""
-        cache = WordCache(_word_and_shape)
+        cache = WordCache(lambda word, _: _word_and_shape(word))
         word_runs = [odd_multipliers(n, f"{n} words") for n in range(1, self.words + 1)]
         shape_runs = [odd_multipliers(n, f"{n} shapes") for n in range(1, self.shapes + 1)]
         repeat_shape = word_hashes([b"the same again"])[0]

@@ -12,10 +12,11 @@ from waycairn.llm.decontamination import benchmark_matches
 from waycairn.llm.embedding_dedup import RangeJoin, embedding_duplicates
 from waycairn.llm.html_text import main_text
 from waycairn.llm.near_dedup import Similarity, near_duplicates
-from waycairn.llm.packing import Vocabulary, cut_to_window, placed_in_sequences, tokenized
+from waycairn.llm.packing import cut_to_window, placed_in_sequences
 from waycairn.llm.quality import fit_quality_model, quality_scores
 from waycairn.llm.secret_scan import ENTROPY, KNOWN_PATTERNS, secret_spans
 from waycairn.llm.substring_dedup import without_repeated_passages
+from waycairn.llm.tokens import Vocabulary, tokenized
 from waycairn.llm.url_filter import ALLOW, BLOCK, UNWANTED_HOSTS, Rule, judged_urls, rule_table
 
 SEQUENCE_TOKENS = 4096
@@ -32,7 +33,7 @@ SITE_RULES = (
 def training_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The vocabulary that sequences are packed with; its folder defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return Vocabulary(os.path.join(folder, "word_bpe_49k.json"), end_id=2, drops_white_space=True)
+    return Vocabulary(os.path.join(folder, "word_bpe_49k.json"), end_id=2, by_words=True)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 class WordCache(dict):
-    """Remembers the bytes that a costly function makes of each word, and starts afresh when it is full."""
+    """Remembers the bytes that a costly function makes of each word, and starts afresh when it is full.
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
+    The function also gets the cache, so that it can put a word together from known parts.
+    """
+
+    def __init__(self, encode: Callable[[bytes, WordCache], bytes]):
         super().__init__()
         self._encode = encode
         self._size = 0
@@ -47,7 +50,7 @@ class WordCache(dict):
         if self._size > _CACHE_BYTES:
             self.clear()
             self._size = 0
-        self[word] = encoded = self._encode(word)
+        self[word] = encoded = self._encode(word, self)
         self._size += len(word) + len(encoded) + _CACHE_ENTRY_BYTES
         return encoded
 
