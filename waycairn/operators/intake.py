@@ -138,10 +138,12 @@ def locate(fields: DataFrame, features: DataFrame, endpoints: DataFrame) -> Data
     In a conversation an uploaded track always decides start and end. On a form, a typed place wins
     over the track, even if it cannot be located.
     """
-    entries = gazetteer(features)
+    # The three names are located as narrow rows, so the wide forms pass through one join for them all.
+    typed = fields.unpivot("form_id", list(PLACE_FIELDS), "field", "name")
+    matches = geocode(typed, F.col("name"), gazetteer(features), "found").groupBy("form_id")
+    by_field = (F.max(F.when(F.col("field") == name, F.col("found"))).alias(f"{name}_match") for name in PLACE_FIELDS)
     rows = look_up_optional(fields, endpoints, "gpx_path", F.col("gpx_path"), spread_by=F.col("form_id"))
-    for name in PLACE_FIELDS:
-        rows = geocode(rows, F.col(name), entries, f"{name}_match")
+    rows = rows.join(matches.agg(*by_field), "form_id", "left")
 
     def left_blank(name: str) -> Column:
         return _is_typed_form() & (strip(F.col(name)) == "")

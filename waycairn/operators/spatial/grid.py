@@ -33,6 +33,8 @@ SPLIT = 8
 MAX_DEPTH = 8
 # No more probes than this are broadcast, which is about 40 MB.
 BROADCAST_PROBES = 500_000
+# Bare cell numbers are several times narrower.
+BROADCAST_CELLS = 2_000_000
 
 
 class Crowding(NamedTuple):
@@ -122,6 +124,7 @@ class Census(NamedTuple):
         crowded_cells: How many cells are crowded.
         oversized_cells: How many are oversized.
         probe_rows: How many probes there are in all cells.
+        probed_cells: How many cells have a probe.
     """
 
     layout: DataFrame
@@ -129,13 +132,19 @@ class Census(NamedTuple):
     crowded_cells: int
     oversized_cells: int
     probe_rows: int
+    probed_cells: int
 
     def join(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
         """Join counted probes and candidates on ``cell``.
 
         Spark's size estimates do not see that points were repeated, so the count picks the strategy.
+        Probes that are too many to broadcast may still lie in few cells. Only those cells are then shuffled.
         """
-        return probes.hint("broadcast" if self.probe_rows <= BROADCAST_PROBES else "merge").join(candidates, "cell")
+        if self.probe_rows <= BROADCAST_PROBES:
+            return F.broadcast(probes).join(candidates, "cell")
+        if self.probed_cells <= BROADCAST_CELLS:
+            candidates = inside(candidates, F.broadcast(probes.select("cell").distinct()))
+        return probes.hint("merge").join(candidates, "cell")
 
 
 def take_census(probes: DataFrame, candidates: DataFrame, crowding: Crowding) -> Census:
@@ -155,6 +164,7 @@ def take_census(probes: DataFrame, candidates: DataFrame, crowding: Crowding) ->
             F.count_if(is_crowded).alias("crowded_cells"),
             F.count_if(is_crowded & is_oversized).alias("oversized_cells"),
             F.zeroifnull(F.sum("probes")).alias("probe_rows"),
+            F.count_if(F.col("probes") > 0).alias("probed_cells"),
         )
     )
     layout = staged(cells.where(is_crowded).select("cell", "left_blocks", "right_blocks"))
