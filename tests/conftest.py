@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,8 @@ from waycairn.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and off the full hour, to show that no result depends on the time zone.
@@ -36,6 +38,29 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def started_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Gives ``work(name)`` for this case of a test, having started it for all selected cases, a few at a time.
+
+    One small query leaves most cores idle.
+    """
+
+    def result_of(work):
+        test = request.function
+        if test not in started_cases:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(5) as pool:
+                started_cases[test] = {name: pool.submit(work, name) for name in names}
+        return started_cases[test].pop(request.getfixturevalue("name")).result()
+
+    return result_of
+
+
 @pytest.fixture
 def tables(spark):
     return Tables(spark)

@@ -1,8 +1,6 @@
 """Builders for small raw tables, and plain-Python versions of shared formulas."""
 
-import contextlib
 import hashlib
-import io
 import json
 import math
 from dataclasses import dataclass
@@ -129,9 +127,8 @@ def run_sql(statement, data_dir):
 
 
 def explained(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The formatted plan. ``explain`` only prints it, which tests on several threads cannot tell apart."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def haversine(a, b):

@@ -20,14 +20,15 @@ def odd_dir():
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_dirty_tables(spark, odd_dir, name):
-    rows = tuples(QUERIES[name](spark, odd_dir))
+def test_query_on_dirty_tables(spark, odd_dir, side_by_side, name):
+    rows = side_by_side(lambda query: tuples(QUERIES[query](spark, odd_dir)))
     assert rows
     if has_sql(name):
         assert_same_rows(rows, tuples(run_sql(sql_for(name), odd_dir)))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, raw_folder, name):
+def test_query_on_empty_tables(spark, raw_folder, side_by_side, name):
+    folder = raw_folder()
     expected = {"bootstrap_tables": 5, "weekly_refresh_summary": 1}.get(name, 0)
-    assert len(QUERIES[name](spark, raw_folder()).collect()) == expected
+    assert len(side_by_side(lambda query: QUERIES[query](spark, folder).collect())) == expected

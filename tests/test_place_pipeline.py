@@ -107,7 +107,8 @@ def test_a_full_load_can_be_repeated_and_an_empty_result_leaves_silver_alone(tab
 
     assert pipeline.rebuild_silver(tables("place_responses", dict(payload="{}"))) == 0
     assert tuples(pipeline.silver.read(), "place", "poi") == [("Hill", "Near")]
-    assert pipeline.publish_gold(pipeline.silver.read().limit(0), RUN_2) == pipeline.gold.read().count() == 0
+    assert pipeline.publish_gold(pipeline.silver.read().limit(0), RUN_2) == (0, 0)
+    assert pipeline.gold.read().count() == 0
 
 
 def test_a_backfill_completes_missing_and_half_written_runs(tables, pipeline):

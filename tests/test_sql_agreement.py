@@ -21,12 +21,15 @@ STATEMENTS = {name: name for name in QUERIES if has_sql(name)} | PARTLY_STATED
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement_without_cross_joins(spark, data_dir, name):
-    expected = run_sql(sql_for(STATEMENTS[name]), data_dir)
-    rows = QUERIES[name](spark, data_dir)
-
-    assert expected.num_rows > 0
-    assert len(rows.columns) == expected.num_columns + (name in PARTLY_STATED)
-    assert_same_rows(tuples(rows, *expected.column_names), tuples(expected))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-        assert operator not in explained(rows)
+def test_query_matches_its_statement_without_cross_joins(spark, data_dir, side_by_side, name):
+    def compare(query):
+        expected = run_sql(sql_for(STATEMENTS[query]), data_dir)
+        rows = QUERIES[query](spark, data_dir)
+
+        assert expected.num_rows > 0
+        assert len(rows.columns) == expected.num_columns + (query in PARTLY_STATED)
+        assert_same_rows(tuples(rows, *expected.column_names), tuples(expected))
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
+            assert operator not in explained(rows)
+
+    side_by_side(compare)
