@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waycairn.sources.files import input_file_count
+from waycairn.sources.files import input_bytes, input_file_count
 from waycairn.sources.scratch import staged, staged_with
 
 # A part of a salted key is worth its copy of the other side only from about this many rows.
@@ -16,6 +17,7 @@ _LEAST_PART_ROWS = 64
 # What a row takes in a broadcast hash table beyond its own values.
 _ROW_OVERHEAD_BYTES = 48
 MAX_BROADCAST_BYTES = 32 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -67,7 +69,7 @@ def salted_join(
 
     ``sizes`` gives each key's number of rows in ``size``, and defaults to ``entries``. It is read more
     than once, so stage it. A key is crowded if it would fill a quarter of an average partition. There
-    are thus at most four such keys per shuffle partition, and only their hashes are broadcast.
+    are thus at most four such keys per shuffle partition, and only their hashes enter the plan.
     """
     sizes = entries if sizes is None else sizes
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
@@ -75,18 +77,17 @@ def salted_join(
     if (largest or 0) <= part_rows:
         return rows.join(entries, list(on), how)
 
-    crowded = (
-        sizes.where(F.col("size") > part_rows)
-        .groupBy(F.xxhash64(*on).alias("key_hash"))
-        .agg(F.ceil(F.max("size") / part_rows).alias("key_parts"))
-    )
-    parts = F.coalesce("key_parts", F.lit(1))
+    crowded = sizes.where(F.col("size") > part_rows).select(F.xxhash64(*on), F.ceil(F.log2(F.col("size") / part_rows)))
+    by_doublings = defaultdict(list)
+    for key_hash, doublings in crowded.collect():
+        by_doublings[doublings].append(f"{key_hash}L")
+    cases = (f"WHEN key_hash IN ({', '.join(hashes)}) THEN {1 << n}" for n, hashes in by_doublings.items())
+    parts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("key_hash", F.xxhash64(*on)).join(F.broadcast(crowded), "key_hash", "left")
-        return marked.select(*side.columns, salt.alias("key_salt"))
+        return side.withColumn("key_hash", F.xxhash64(*on)).select(*side.columns, salt.alias("key_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
+    dealt = salted(rows, F.pmod(F.hash(spread_by), parts))
     copied = salted(entries, F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied, [*on, "key_salt"], how).drop("key_salt")
 
@@ -143,9 +144,9 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores, ahead of costly parsing."""
+    """Deal out rows that come from a few small files, ahead of costly parsing. Spark splits large files itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < input_file_count(rows) < cores:
+    if rows.isStreaming or not 0 < input_file_count(rows) < cores or input_bytes(rows) > cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores)
 

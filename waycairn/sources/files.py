@@ -23,6 +23,12 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are read from, as Spark knows it without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def input_file_uris(rows: DataFrame) -> DataFrame:
     """The ``uri`` of each file that ``rows`` are read from, straight from the listing that Spark already holds."""
     spark = rows.sparkSession
