@@ -72,12 +72,14 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     originals = staged(originals.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size")))
 
     members = staged(_bucket_members(originals, similarity))
-    wanted = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    candidates = staged(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"))
+    # Most documents share no bucket, and neither their sketches nor their texts are shuffled again.
+    wanted = broadcast_if_small(members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct())
+    wanted_sketches = originals.select("doc_id", "n_shingles", "registers").join(wanted, "doc_id", "left_semi")
+    wanted_texts = staged(texts.join(wanted, "doc_id", "left_semi"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        with_sketches = _joined_by_document(tiles, originals.select("doc_id", "n_shingles", "registers"))
-        return _confirmed(_joined_by_document(_plausible(with_sketches, similarity), candidates), similarity)
+        plausible = _plausible(_joined_by_document(tiles, wanted_sketches), similarity)
+        return _confirmed(_joined_by_document(plausible, wanted_texts), similarity)
 
     components = least_connected(links_in(_leader_tiles(members, similarity)))
     late_links, n_late_links = staged_with_count(links_in(_unsettled_tiles(members, components, similarity)))
@@ -122,7 +124,7 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     keys = [F.xxhash64(F.lit(band), values) for band, values in enumerate(bands)]
     banded = originals.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = staged(buckets.where(F.col("size") > 1))
+    shared = broadcast_if_small(buckets.where(F.col("size") > 1))
     return salted_join(banded, shared, ["bucket"], spread_by="doc_id").where(F.col("doc_id") != F.col("leader"))
 
 
