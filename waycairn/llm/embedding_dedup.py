@@ -26,13 +26,12 @@ from waycairn.functions.arrays import indexes
 from waycairn.llm.corpus import one_row_per_id
 from waycairn.llm.tiles import GUEST, LINKED, OPEN, TILE, dealt_to_tiles, merge_labels, tile_sides
 from waycairn.operators.components import least_connected, with_component
-from waycairn.operators.relational import salted_join, spread_by
+from waycairn.operators.relational import broadcast_if_small, salted_join, spread_by
 from waycairn.sources.scratch import self_cleaning, staged
 
 # Far more than rounding can change a distance, so that no bound is passed by accident.
 _MARGIN = 1e-6
 _SAMPLE_PER_PIVOT = 16
-_POINT = "space string, point long, size long, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -67,13 +66,15 @@ def embedding_duplicates(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -
     """
     vectors = _in_spaces(embeddings)
     usable = vectors.where(F.col("space").isNotNull())
-    points = staged(usable.groupBy("space", "vector").agg(F.min("vec_id").alias("point"), F.count("*").alias("size")))
+    usable = usable.withColumn("digest", F.unhex(F.sha2(F.concat(F.col("vector").cast("string"), "space"), 256)))
+    copies = usable.groupBy("space", "vector", "digest")
+    points = staged(copies.agg(F.min("vec_id").alias("point"), F.count("*").alias("size")))
 
     found = staged(_neighbours(staged(_in_cells(points, join)), join))
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
     components = least_connected(found.select("point", "peer"))
-    judged = with_component(points.join(degrees, "point", "left"), "point", components)
-    linked = salted_join(usable, judged, ["space", "vector"], spread_by="vec_id", sizes=points).select(
+    judged = with_component(points.drop("space", "vector").join(degrees, "point", "left"), "point", components)
+    linked = salted_join(usable, judged, ["digest"], spread_by="vec_id", sizes=points).select(
         "vec_id", (F.zeroifnull("links") + F.col("size") - 1).alias("n_links"), F.col("component").alias("component_id")
     )
     alone = vectors.where(F.col("space").isNull()).select("vec_id", F.lit(0), "vec_id")
@@ -83,7 +84,7 @@ def embedding_duplicates(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -
 def _in_spaces(embeddings: DataFrame) -> DataFrame:
     """``vec_id, vector, space``: only vectors of one space may link, and those that cannot link have none."""
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding", "label"), "vec_id")
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     has_direction = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     space = F.concat(F.size(vector).cast("string"), F.lit(" "), F.col("label").cast("string"))
     return rows.select("vec_id", vector.alias("vector"), F.when(has_direction, space).alias("space"))
@@ -91,7 +92,7 @@ def _in_spaces(embeddings: DataFrame) -> DataFrame:
 
 def _in_cells(points: DataFrame, join: RangeJoin) -> DataFrame:
     """Each point with the ``cell`` and ``role`` of its home, and again for each cell where it is a guest."""
-    spaces = staged(points.groupBy("space").agg(F.count("*").alias("size")))
+    spaces = broadcast_if_small(points.groupBy("space").agg(F.count("*").alias("size")))
     counted = salted_join(points, spaces.toDF("space", "n_points"), ["space"], spread_by="point", sizes=spaces)
     n_points, draw = F.col("n_points"), F.xxhash64(F.lit("pivot"), "point")
     n_pivots = F.least(F.ceil(F.sqrt(n_points) * join.pivot_factor), F.lit(join.max_pivots))
@@ -119,7 +120,7 @@ def _in_cells(points: DataFrame, join: RangeJoin) -> DataFrame:
     )
     shards = counted.select("space", "point", "size", "vector", F.pmod(F.xxhash64("point"), n_shards).alias("shard"))
     together = shards.groupBy("space", "shard").cogroup(pivots.groupBy("space", "shard"))
-    return together.applyInArrow(assign, f"{_POINT}, cell long, role long")
+    return together.applyInArrow(assign, f"{shards.drop('shard').schema.toNullable().toDDL()}, cell long, role long")
 
 
 def _spaced_pivots(sample: np.ndarray, count: int, radius: float) -> np.ndarray:
@@ -157,16 +158,19 @@ def _placements(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[n
 def _neighbours(placed: DataFrame, join: RangeJoin) -> DataFrame:
     """``point, links, peer``: the weight of some of a point's neighbours, and a point that it reaches."""
     role = F.col("role")
+    # A core of a few points saves less than its own tiles cost, so they are compared like the others.
+    n_linked = F.when(F.count_if(role == LINKED) > join.block_rows / 8, F.count_if(role == LINKED)).otherwise(0)
     cells = placed.groupBy("space", "cell").agg(
         F.count("*").alias("size"),
-        F.count_if(role == LINKED).alias("n_linked"),
-        F.count_if(role == OPEN).alias("n_open"),
+        n_linked.alias("n_linked"),
+        (F.count_if(role != GUEST) - n_linked).alias("n_open"),
         F.count_if(role == GUEST).alias("n_guests"),
         F.sum(F.when(role == LINKED, F.col("size"))).alias("core_weight"),
         F.min(F.when(role == LINKED, F.col("point"))).alias("core_point"),
     )
-    cells = staged(cells)
+    cells = broadcast_if_small(cells)
     members = salted_join(placed, cells.drop("size"), ["space", "cell"], spread_by="point", sizes=cells)
+    members = members.withColumn("role", F.when((role == LINKED) & (F.col("n_linked") == 0), OPEN).otherwise(role))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_neighbours(tile, join.threshold)
@@ -194,8 +198,8 @@ def _tile_neighbours(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _vectors(points: pa.Table) -> np.ndarray:
-    """The vectors as a matrix. Scaling each by a power of two is exact, and keeps its squares in range."""
-    matrix = points["vector"].combine_chunks().flatten().to_numpy().reshape(points.num_rows, -1)
+    """The vectors in double precision. Scaling each by a power of two is exact, and keeps its squares in range."""
+    matrix = points["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(points.num_rows, -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
