@@ -166,7 +166,7 @@ def _sections(turns: DataFrame, template: Template, budget: Budget) -> DataFrame
         "conv_id",
         "turn",
         # Turns without a number make up the last section.
-        F.coalesce(F.floor(turn / budget.section_turns).cast("double"), F.lit(float("inf"))).alias("section"),
+        F.coalesce(F.floor(turn / budget.section_turns), F.lit(2**63 - 1)).alias("section"),
         or_empty(F.col("role")).alias("role"),
         or_empty(F.col("text")).alias("text"),
     )
