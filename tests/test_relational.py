@@ -12,6 +12,8 @@ from waycairn.functions.arrays import running
 from waycairn.operators import relational
 from waycairn.operators.components import least_connected
 from waycairn.operators.duplicate_places import place_groups
+from waycairn.operators.spatial import grid
+from waycairn.queries.nearby import nearby_articles
 
 
 @pytest.fixture
@@ -62,6 +64,16 @@ def test_only_a_side_that_measures_small_is_broadcast(unadaptive, monkeypatch):
     assert "Broadcast" in plan(1) and "Broadcast" not in plan(1000)
 
 
+@pytest.mark.parametrize("broadcast_cells", [0, 1_000_000])
+def test_a_spatial_join_finds_the_same_without_broadcasting_probes(spark, small_data_dir, monkeypatch, broadcast_cells):
+    expected = tuples(nearby_articles(spark, small_data_dir))
+    monkeypatch.setattr(grid, "BROADCAST_PROBES", 0)
+    monkeypatch.setattr(grid, "BROADCAST_CELLS", broadcast_cells)
+    shuffled = nearby_articles(spark, small_data_dir)
+    assert tuples(shuffled) == expected
+    assert ("LeftSemi" in explained(shuffled)) == bool(broadcast_cells)
+
+
 def test_running_totals(tables):
     lists = [list(range(3, 3 + size)) for size in range(35)]
     totals = tables.of("items array<int>", [(items,) for items in lists]).select(running(F.col("items"), operator.add))
