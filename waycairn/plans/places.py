@@ -186,7 +186,7 @@ class PlacePipeline:
 
     def catch_up_silver(self) -> int:
         """Append the pairs of all bronze runs that silver lacks; return how many."""
-        return self.silver.insert_new(curation.curate_runs(self.bronze.read()))
+        return self.silver.insert_new(curation.curate_runs(self.bronze.read()).hint("rebalance", "ingested_at"))
 
     def rebuild_silver(self, bronze: DataFrame) -> int:
         """Replace silver by the article titles in ``bronze``, unless there are none; return how many."""

@@ -21,6 +21,7 @@ _NAMESPACE = re.compile(r"\w+(\.\w+)?", re.ASCII)
 # A version folder is marked once it holds all rows, or all rows of some buckets.
 _COMPLETE, _PATCH = "_COMPLETE", "_PATCH"
 _BUCKET = "key_bucket"
+_FEW_BUCKETS = 8
 KEY_BUCKETS_SETTING = "spark.waycairn.keyBuckets"
 
 
@@ -193,11 +194,10 @@ class Table:
         return history
 
     def _conform(self, rows: DataFrame, stored_names: list[str], written: Observation) -> DataFrame:
-        given = dict(rows.dtypes)
+        given, buckets = dict(rows.dtypes), int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(_FEW_BUCKETS)))
 
         def typed(name: str) -> Column:
             if name == _BUCKET:
-                buckets = int(self.spark.conf.get(KEY_BUCKETS_SETTING, "8"))
                 return F.col(name) if name in given else F.pmod(F.hash(*self.spec.key), F.lit(buckets))
             if name not in self.schema.names:
                 return F.lit(None)
@@ -206,6 +206,9 @@ class Table:
             return F.col(name) if given.get(name) == declared.simpleString() else F.col(name).cast(declared)
 
         rows = rows.select([typed(name).alias(name) for name in stored_names])
+        if _BUCKET in stored_names and buckets > _FEW_BUCKETS:
+            # Otherwise every task would write a small file into every bucket.
+            rows = rows.hint("rebalance", _BUCKET)
         required = [f"{field.name} IS NOT NULL" for field in self.schema if not field.nullable]
         first = F.col(stored_names[0])
         for check in (*required, *self.spec.checks):
