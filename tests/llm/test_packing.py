@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import DOCUMENTS, documents, made_up_text
 from tests.support import tuples
 from waycairn.llm import queries
+from waycairn.llm.batches import slices_by_size
 from waycairn.llm.packing import packed_sequences
 from waycairn.llm.packing_plan import plan_patterns, solve_repeats
 from waycairn.llm.tokens import Vocabulary, tokenized
@@ -78,6 +80,23 @@ def test_word_by_word_gives_the_tokenizers_own_ids_and_is_refused_where_it_would
         tokenized(documents(tables, texts), spaced)
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # Corrupted on purpose; made up for this test.
+    text, vocabulary = b"caf\xe9, Good\xff words. \xc3", queries.training_vocabulary()
+    docs = spark.sql(f"SELECT 1 AS doc_id, CAST(X'{text.hex()}' AS string) AS text")
+    found = np.frombuffer(tokenized(docs, vocabulary).first().ids, "<u4").tolist()
+    assert [found] == plain_ids(vocabulary, [text.decode(errors="replace")])
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text(max_size=30), max_size=20))
+def test_slices_hold_every_row_in_order_and_few_bytes(texts):
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    slices = [rows["text"].to_pylist() for rows in slices_by_size(batch, "text", 16)]
+    assert sum(slices, []) == texts and all(slices)
+    assert all(len("".join(filter(None, others)).encode()) < 16 for _, *others in slices)
+
+
 def test_repeated_and_missing_ids_and_an_empty_table(tables):
     vocabulary = queries.training_vocabulary()
     rows = tables.of(DOCUMENTS, [(1, None), (1, None), (None, "left out")])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +28,14 @@ def table_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
 
 def utf8_values(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Each text as its UTF-8 bytes."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def slices_by_size(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose texts in ``column``, the first aside, hold less than ``size`` bytes."""
+    ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
+    firsts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    return (batch.slice(first, end - first) for first, end in pairwise([*firsts, batch.num_rows]))
 
 
 def matrix_of(packed: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:

@@ -6,18 +6,20 @@ and joined without Python.
 
 from __future__ import annotations
 
-import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from waycairn.llm.batches import map_rows
+from waycairn.llm.batches import slices_by_size, utf8_values
 from waycairn.llm.corpus import texts_of
 from waycairn.llm.words import WordCache
 
@@ -25,8 +27,13 @@ TOKEN = np.dtype("<u4")
 
 # Latin-1 letters, which normalise alike whatever letter stands beside them.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{re.escape(punctuation)}]*+)")
-_PROBE = f" Two  words,\nÜber\tit's ÑANDÚ!? a1 {_LETTERS}{punctuation} ".encode()
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[[:punct:]]*)$"
+_PROBE = f" Two  words,\nÜber\tit's ÑANDÚ!? a1 {_LETTERS}{punctuation} "
+# Encoding takes about ten times the memory of the texts that are encoded together.
+_TEXT_BYTES_AT_ONCE = 4 << 20
+
+# From texts to the packed ids of each.
+_Encoder = Callable[[pa.Array], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -51,15 +58,18 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
     ending = _packed([vocabulary.end_id])
     encoder_of = _word_encoder if vocabulary.by_words else _text_encoder
-    tokenizer = _loaded(definition)
-    if encoder_of(tokenizer)(_PROBE) != _text_encoder(tokenizer)(_PROBE):
+    tokenizer, probe = _loaded(definition), pa.array([_PROBE])
+    if encoder_of(tokenizer)(probe) != _text_encoder(tokenizer)(probe):
         raise ValueError(f"{vocabulary.path} cannot be applied word by word")
 
-    def start_task() -> Callable[[int, bytes], tuple]:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder_of(_loaded(definition))
-        return lambda doc_id, text: (doc_id, encode(text) + ending)
+        for batch in batches:
+            for rows in slices_by_size(batch, "text", _TEXT_BYTES_AT_ONCE):
+                ids = pc.binary_join_element_wise(encode(rows["text"]), ending, b"")
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
-    return map_rows(texts_of(docs), start_task, "doc_id long, ids binary")
+    return texts_of(docs).mapInArrow(encode_batches, "doc_id long, ids binary")
 
 
 def _loaded(definition: str) -> Tokenizer:
@@ -73,26 +83,45 @@ def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    return lambda text: _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _ids_of(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _one_by_one(encode: Callable[[bytes], bytes]) -> _Encoder:
+    return lambda texts: pa.array(list(map(encode, utf8_values(texts))), pa.binary())
+
+
+def _once_each(encode: _Encoder, texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """Encodes through a cache of words.
+def _text_encoder(tokenizer: Tokenizer) -> _Encoder:
+    return _one_by_one(partial(_ids_of, tokenizer))
 
-    Most new words are a known one with a capital or a comma, and are put together from the cache. A run
-    of plain letters goes straight to the tokenizer's model, since preparing it would cost as much again.
+
+def _word_encoder(tokenizer: Tokenizer) -> _Encoder:
+    """Lets Arrow cut the texts into words and join their ids, so that Python sees only distinct parts of words.
+
+    Most words are plain letters and perhaps a comma. Their letters go straight to the tokenizer's model,
+    since preparing them would cost as much again. Marks and all other words take the whole tokenizer.
     """
-    encode_text, model = _text_encoder(tokenizer), tokenizer.model
+    model = tokenizer.model
     prepared = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
 
-    def encode_word(word: bytes, cache: WordCache) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            return encode_text(word)
-        letters, marks = plain.groups()
-        if marks or not letters.islower():
-            return cache[letters.lower().encode()] + cache[marks.encode()]
-        return _packed([token.id for token in model.tokenize(letters.translate(prepared))])
+    def ids_of_letters(letters: bytes) -> bytes:
+        return _packed([token.id for token in model.tokenize(letters.decode().translate(prepared))])
+
+    encode_letters = _one_by_one(WordCache(ids_of_letters).__getitem__)
+    encode_rest = _one_by_one(WordCache(partial(_ids_of, tokenizer)).__getitem__)
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        heads = _once_each(encode_letters, pc.utf8_lower(letters.fill_null("")))
+        return pc.binary_join_element_wise(heads, _once_each(encode_rest, pc.coalesce(marks, words)), b"")
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, _once_each(encode_words, words.values)), b"")
 
-    return WordCache(encode_word).encode_words
+    return encode_texts
