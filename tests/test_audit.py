@@ -9,14 +9,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import body_of, by_key, chained, in_time_order, minutes, parsed_payload, tuples
 from waycairn.operators.audit import bodies, chain, lineage, verify
-from waycairn.plans.audit import AUDIT_EVENT, AuditTrail, PlanLedger, recover_plans
+from waycairn.plans.audit import AUDIT_EVENT, AUDIT_OUTBOX, AuditTrail, PlanLedger, recover_plans
 from waycairn.queries import audit as queries
 from waycairn.queries.streams import stream_audit_append
 from waycairn.sources.audit_jsonl import read_audit_jsonl, write_audit_jsonl
+from waycairn.streaming.audit import drain_outbox
 
 LINK = ("event_id", "seq", "prev_hash", "hash")
 AWKWARD_PAYLOADS = {
@@ -118,6 +120,34 @@ def test_late_events_join_the_end_and_reruns_append_nothing(tables, warehouse):
     assert tuples(trail.table.read(), *LINK) == links(chained([first, late, last]))
 
 
+def test_the_outbox_is_read_from_where_the_last_drain_ended(tables, warehouse):
+    events = tables.rows("audit_log", *[{}] * 6)
+    late, first, last = events[:1], events[1:4], events[4:]
+    outbox, offered = warehouse.table(AUDIT_OUTBOX), []
+
+    class Watched(AuditTrail):
+        def seal(self, pending):
+            offered.append(pending.count())
+            return super().seal(pending)
+
+    class Crashing(AuditTrail):
+        def seal(self, pending):
+            super().seal(pending.orderBy("ts").limit(1))
+            raise OSError("lost the store")
+
+    assert drain_outbox(Watched(warehouse)) == 0
+    for recorded in (first, late):
+        outbox.append(tables("audit_log", *recorded))
+        assert drain_outbox(Watched(warehouse)) == len(recorded)
+    outbox.append(tables("audit_log", *last))
+    with pytest.raises(StreamingQueryException, match="lost the store"):
+        drain_outbox(Crashing(warehouse))
+
+    assert [drain_outbox(Watched(warehouse)) for _ in range(2)] == [1, 0]
+    assert offered == [3, 1, 2]
+    assert tuples(AuditTrail(warehouse).table.read(), *LINK) == links(chained(first + late + last))
+
+
 def test_each_plan_has_its_own_chain(spark, data_dir, log):
     assert tuples(queries.audit_chain_per_plan(spark, data_dir), *LINK, "is_head") == chains_per_plan(log)
 

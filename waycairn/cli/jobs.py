@@ -144,10 +144,11 @@ class Jobs:
         review.reviewed_dossiers(self.warehouse).write.json(destination)
 
     def seal_audit(self) -> str:
-        """Take over the raw audit log, and seal its pending events and the outbox."""
+        """Take over the raw audit log, and seal its pending events and what is new in the outbox."""
         trail, log = audit.AuditTrail(self.warehouse), self.raw.read("audit_log")
         trail.adopt(log)
-        return f"{trail.seal(log.where(F.col('hash').isNull())) + trail.seal()} events sealed"
+        count = trail.seal(log.where(F.col("hash").isNull())) + trail.seal(trail.unsealed())
+        return f"{count + audit_streams.drain_outbox(trail)} events sealed"
 
     def extend_ledger(self) -> str:
         """Append the raw audit log and the outbox to the ledger of one chain per plan, and verify it."""

@@ -80,19 +80,22 @@ class AuditTrail:
         changed, so such a row stays beside its sealed copy. Few sealed rows are read: copies of an event
         share its time, and the head is no older than the last one seen here.
         """
-        is_sealed = F.col("hash").isNotNull()
         if pending is None:
-            pending = union_all([self.warehouse.table(AUDIT_OUTBOX).read(), self.table.read().where(~is_sealed)])
+            pending = union_all([self.warehouse.table(AUDIT_OUTBOX).read(), self.unsealed()])
         earliest, latest = pending.agg(F.min("ts"), F.max("ts")).first()
         if earliest is None:
             return 0
-        stored = self.table.read().where(is_sealed)
+        stored = self.table.read().where(F.col("hash").isNotNull())
         new = pending.join(stored.where(F.col("ts").between(earliest, latest)), "event_id", "left_anti")
         head = chain_head(stored.where(F.col("seq") >= self._sealed_up_to) if self._sealed_up_to else stored)
         count = self.table.append(link_events(new, head=head, leg_events=leg_events))
         self._sealed_up_to = head.seq + count
         return count
 
+    def unsealed(self) -> DataFrame:
+        """The rows that were loaded into the table without a hash."""
+        return self.table.read().where(F.col("hash").isNull())
+
     def sealed_here(self) -> DataFrame:
         """The events that ``seal`` appended, as opposed to adopted ones."""
         return self.table.read().where(F.col("seq").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waycairn.operators.reviews import status_from_audit
-from waycairn.plans.audit import AuditTrail
+from waycairn.plans.audit import AUDIT_OUTBOX, AuditTrail
 from waycairn.sources.warehouse import TableSpec, Warehouse
 from waycairn.streaming.sinks import LiveTable, for_each_batch
 
@@ -26,6 +26,19 @@ def seal_arrivals(warehouse: Warehouse, audit: DataFrame, every: str | None = No
     return for_each_batch(pending, lambda batch, _batch_id: trail.seal(batch), trail.table.home, every)
 
 
+def drain_outbox(trail: AuditTrail) -> int:
+    """Seal the events that jobs have recorded since the last call; return how many.
+
+    A stream's checkpoint remembers which of the outbox's files are done, so the work follows the new
+    events and not the history. A call that fails leaves its files to the next. Nothing is deleted.
+    """
+    outbox, counts = trail.warehouse.table(AUDIT_OUTBOX), []
+    recorded = trail.warehouse.spark.readStream.table(outbox.name)
+    stream = for_each_batch(recorded, lambda batch, _batch_id: counts.append(trail.seal(batch)), outbox.home, None)
+    stream.awaitTermination()
+    return sum(counts)
+
+
 def track_status(warehouse: Warehouse, audit: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the live table ``PLAN_STATUS``. A late decision counts by its own time."""
     return LiveTable(warehouse, PLAN_STATUS).follow(status_from_audit(audit), every)
