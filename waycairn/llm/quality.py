@@ -28,6 +28,7 @@ from waycairn.sources.scratch import staging_scope
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
 # Turns the margin of a support vector, 1, into a score of about 0.95.
 _SCORE_SLOPE = 3.0
+_CACHE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class NGrams:
 
     def extractor(self) -> Callable[[bytes], np.ndarray]:
         """A function from a whole text to its distinct features. It caches words, so keep it for a task."""
-        cache = WordCache(_word_and_shape)
+        cache = WordCache(_word_and_shape, _CACHE_BYTES)
         word_runs = [odd_multipliers(n, f"{n} words") for n in range(1, self.words + 1)]
         shape_runs = [odd_multipliers(n, f"{n} shapes") for n in range(1, self.shapes + 1)]
         repeat_shape = word_hashes([b"the same again"])[0]
@@ -102,9 +103,10 @@ def fit_quality_model(
         ratios = _log_count_ratios(_with_features(labelled, ngrams), ngrams, training.smoothing)
 
         def fit(sample: pa.Table) -> pa.Table:
-            sample = sample.sort_by("draw")
-            examples = [features.values.to_numpy() for features in sample["features"]]
-            signs = np.where(sample["good"].to_numpy(), 1.0, -1.0)
+            # The examples are views of the sample; sorting the table itself would copy all features twice.
+            order = np.argsort(sample["draw"].to_numpy(), kind="stable")
+            examples = [sample["features"][row].values.to_numpy() for row in order.tolist()]
+            signs = np.where(sample["good"].to_numpy()[order], 1.0, -1.0)
             weights, bias = dual_coordinate_descent(examples, signs, ratios, training)
             return pa.table({"weights": [weights.tobytes()], "bias": [bias]})
 

@@ -30,7 +30,8 @@ _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x10
 _PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[[:punct:]]*)$"
 _PROBE = f" Two  words,\nÜber\tit's ÑANDÚ!? a1 {_LETTERS}{punctuation} "
 # Encoding takes about ten times the memory of the texts that are encoded together.
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_LETTERS_CACHE_BYTES, _REST_CACHE_BYTES = 64 << 20, 16 << 20
 
 # From texts to the packed ids of each.
 _Encoder = Callable[[pa.Array], pa.Array]
@@ -68,6 +69,8 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for rows in slices_by_size(batch, "text", _TEXT_BYTES_AT_ONCE):
                 ids = pc.binary_join_element_wise(encode(rows["text"]), ending, b"")
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+        # Spark reuses this process for other work, and Arrow would hold on to the freed memory.
+        pa.default_memory_pool().release_unused()
 
     return texts_of(docs).mapInArrow(encode_batches, "doc_id long, ids binary")
 
@@ -112,8 +115,8 @@ def _word_encoder(tokenizer: Tokenizer) -> _Encoder:
     def ids_of_letters(letters: bytes) -> bytes:
         return _packed([token.id for token in model.tokenize(letters.decode().translate(prepared))])
 
-    encode_letters = _one_by_one(WordCache(ids_of_letters).__getitem__)
-    encode_rest = _one_by_one(WordCache(partial(_ids_of, tokenizer)).__getitem__)
+    encode_letters = _one_by_one(WordCache(ids_of_letters, _LETTERS_CACHE_BYTES).__getitem__)
+    encode_rest = _one_by_one(WordCache(partial(_ids_of, tokenizer), _REST_CACHE_BYTES).__getitem__)
 
     def encode_words(words: pa.Array) -> pa.Array:
         letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()

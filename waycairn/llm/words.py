@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-_CACHE_BYTES = 96 << 20
 _CACHE_ENTRY_BYTES = 150
 
 
@@ -36,15 +35,16 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 class WordCache(dict):
-    """Remembers the bytes that a costly function makes of each word, and starts afresh when it is full."""
+    """Remembers the bytes that a costly function makes of each word, and starts afresh at ``max_bytes``."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
+    def __init__(self, encode: Callable[[bytes], bytes], max_bytes: int):
         super().__init__()
         self._encode = encode
+        self._max_bytes = max_bytes
         self._size = 0
 
     def __missing__(self, word: bytes) -> bytes:
-        if self._size > _CACHE_BYTES:
+        if self._size > self._max_bytes:
             self.clear()
             self._size = 0
         self[word] = encoded = self._encode(word)
