@@ -1,14 +1,25 @@
 """The quality classifier: its solver, its held-out accuracy and odd input."""
 
+from itertools import groupby
+
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, documents, made_up_text, made_up_words
 from tests.support import by_key, tuples
 from waycairn.llm import queries
 from waycairn.llm.corpus import read_table
-from waycairn.llm.quality import NGrams, Training, dual_coordinate_descent, fit_quality_model, quality_scores
+from waycairn.llm.quality import (
+    NGrams,
+    Training,
+    dual_coordinate_descent,
+    fit_quality_model,
+    quality_scores,
+    word_shapes,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -22,6 +33,28 @@ def spoiled(seed):
 TEXTS = [made_up_text(40, seed) if seed % 2 else spoiled(seed) for seed in range(240)]
 
 
+def test_shapes_name_the_kinds_of_characters_in_any_script():
+    shapes = word_shapes(" Über,\t ΟΔΟΣ!!!\n3.14 山道 👍👍 ")
+    assert [shape.decode() for shape in shapes] == ["Aa,", "A!", "0.0", "a", "👍"]
+
+
+@settings(deadline=None, database=None)
+@given(st.text())
+def test_the_shapes_of_a_whole_text_are_those_of_its_words(text):
+    def kind(c):
+        return "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+
+    words = map(bytes.decode, text.encode().split())
+    assert word_shapes(text) == ["".join(run for run, _ in groupby(word, kind)).encode() for word in words]
+
+
+@settings(deadline=None, database=None)
+@given(st.binary())
+def test_broken_utf8_counts_as_replacement_characters(text):
+    features_of = NGrams().extractor()
+    assert np.array_equal(features_of(text), features_of(text.decode(errors="replace").encode()))
+
+
 def test_the_solver_reaches_the_minimum_of_the_hinge_loss():
     rng = np.random.default_rng(0)
     examples, ratios = [np.flatnonzero(rng.random(12) < 0.4) for _ in range(60)], rng.normal(size=12)

@@ -10,9 +10,10 @@ one before it has a shape of its own. Shapes carry over to words and languages t
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,13 @@ from pyspark.sql import functions as F
 
 from waycairn.llm.batches import map_rows
 from waycairn.llm.corpus import texts_of
-from waycairn.llm.words import WordCache, odd_multipliers, run_hashes, sorted_distinct, word_hashes
+from waycairn.llm.words import odd_multipliers, run_hashes, sorted_distinct, without_runs, word_hashes
 from waycairn.operators.relational import broadcast_if_small
 from waycairn.sources.scratch import staging_scope
 
-_RUN = re.compile(r"(.)\1+", re.DOTALL)
+_CODE_POINT = np.dtype("<u4")
 # Turns the margin of a support vector, 1, into a score of about 0.95.
 _SCORE_SLOPE = 3.0
-_CACHE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,14 @@ class NGrams:
     bits: int = 20
 
     def extractor(self) -> Callable[[bytes], np.ndarray]:
-        """A function from a whole text to its distinct features. It caches words, so keep it for a task."""
-        cache = WordCache(_word_and_shape, _CACHE_BYTES)
+        """A function from a whole text to its distinct features."""
         word_runs = [odd_multipliers(n, f"{n} words") for n in range(1, self.words + 1)]
         shape_runs = [odd_multipliers(n, f"{n} shapes") for n in range(1, self.shapes + 1)]
         repeat_shape = word_hashes([b"the same again"])[0]
 
         def features_of(text: bytes) -> np.ndarray:
-            words, shapes = np.frombuffer(cache.encode_words(text), np.uint64).reshape(-1, 2).T.copy()
+            decoded = text.decode(errors="replace")
+            words, shapes = word_hashes(decoded.lower().encode().split()), word_hashes(word_shapes(decoded))
             shapes[1:][words[1:] == words[:-1]] = repeat_shape
             hashes = [run_hashes(words, run) for run in word_runs] + [run_hashes(shapes, run) for run in shape_runs]
             return sorted_distinct((np.concatenate(hashes) >> np.uint64(64 - self.bits)).astype(np.int32))
@@ -161,11 +161,18 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
-def _word_and_shape(word: bytes) -> bytes:
-    """The hashes of a word in lower case and of its shape, in which a run of like characters is one."""
-    text = word.decode(errors="replace")
-    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in text)
-    return word_hashes([text.lower().encode(), _RUN.sub(r"\1", kinds).encode()]).tobytes()
+def word_shapes(text: str) -> list[bytes]:
+    """The shape of each word: the kinds of its characters, where a run of one kind counts once."""
+    kinds = _character_kinds().take(np.frombuffer(text.encode("utf-32-le"), _CODE_POINT))
+    return without_runs(kinds).tobytes().decode("utf-32-le").encode().split()
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """By code point: ``A`` for a capital, ``a`` for another letter, ``0`` for a digit, else the character itself."""
+    codes = np.arange(sys.maxunicode + 1, dtype=_CODE_POINT)
+    tests = (np.strings.isupper, np.strings.isalpha, np.strings.isdigit)
+    return np.select([test(codes.view("<U1")) for test in tests], np.array(list(b"Aa0"), _CODE_POINT), codes)
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:

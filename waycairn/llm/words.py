@@ -28,10 +28,14 @@ def run_hashes(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return np.correlate(hashes, multipliers) if 0 < len(multipliers) <= len(hashes) else hashes[:0]
 
 
+def without_runs(values: np.ndarray) -> np.ndarray:
+    """The values that differ from the one before them."""
+    return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """Like ``numpy.unique``, which is several times slower on short lists of integers."""
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    return without_runs(np.sort(values))
 
 
 class WordCache(dict):
@@ -50,7 +54,3 @@ class WordCache(dict):
         self[word] = encoded = self._encode(word)
         self._size += len(word) + len(encoded) + _CACHE_ENTRY_BYTES
         return encoded
-
-    def encode_words(self, text: bytes) -> bytes:
-        """The encodings of all words of the text, one after the other."""
-        return b"".join(map(self.__getitem__, text.split()))
