@@ -38,6 +38,31 @@ def slices_by_size(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa
     return (batch.slice(first, end - first) for first, end in pairwise([*firsts, batch.num_rows]))
 
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and for each the number of its text. ASCII white space parts them."""
+    pieces = pc.ascii_split_whitespace(texts)
+    words = pieces.flatten()
+    is_word = pc.not_equal(words, "")
+    return words.filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``size`` consecutive numbers from each start, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The places at which some column differs from the place before, the first included."""
+    changes = np.ones(len(columns[0]), bool)
+    changes[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return np.flatnonzero(changes)
+
+
+def lists_of(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.ListArray:
+    """The values cut into lists that begin at ``starts``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+
+
 def matrix_of(packed: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
     """Binary values of one length as the rows of a matrix."""
     return np.frombuffer(b"".join(packed.to_pylist()), dtype).reshape(len(packed), -1)
