@@ -5,9 +5,12 @@ Nothing else in the library depends on this package.
 Cleaning
     ``url_filter``, ``html_text``, ``quality``, ``secret_scan`` and ``decontamination``.
 Removing repeats
-    ``near_dedup`` for documents, ``substring_dedup`` for passages, ``embedding_dedup`` for vectors.
+    ``near_dedup`` for documents, ``substring_dedup`` for passages, ``periodic_runs`` for loops within a text,
+    ``embedding_dedup`` for vectors.
+Searching
+    ``lexical_index`` and ``lexical_search``.
 Shaping for training
-    ``chat`` and ``packing``.
+    ``curriculum``, ``chat`` and ``packing``.
 
 ``queries`` applies each of them to a folder of tables.
 """

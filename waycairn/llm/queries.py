@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waycairn.llm.corpus import read_table
+from waycairn.llm.curriculum import Budget, in_rotation, plan_mix
 from waycairn.llm.decontamination import benchmark_matches
 from waycairn.llm.embedding_dedup import RangeJoin, embedding_duplicates
 from waycairn.llm.html_text import main_text
+from waycairn.llm.lexical_search import ranked_documents
 from waycairn.llm.near_dedup import Similarity, near_duplicates
 from waycairn.llm.packing import cut_to_window, placed_in_sequences
 from waycairn.llm.quality import fit_quality_model, quality_scores
@@ -18,6 +20,7 @@ from waycairn.llm.secret_scan import ENTROPY, KNOWN_PATTERNS, secret_spans
 from waycairn.llm.substring_dedup import without_repeated_passages
 from waycairn.llm.tokens import Vocabulary, tokenized
 from waycairn.llm.url_filter import ALLOW, BLOCK, UNWANTED_HOSTS, Rule, judged_urls, rule_table
+from waycairn.operators.relational import look_up
 
 SEQUENCE_TOKENS = 4096
 # The crawl's site policy.
@@ -28,6 +31,8 @@ SITE_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+# Weights at the start, middle and end of training, with means of 5, 2 and 1. The mix evens out as it goes.
+SOURCE_SCHEDULES = ((6, 5.25, 3.5), (1.5, 2, 2.5), (0.5, 0.75, 2))
 
 
 def training_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -117,3 +122,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     return main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that score highest by BM25 for each benchmark item."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), keep=20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the corpus's own size takes, and where in training the first is."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = plan_mix(docs, in_rotation(*SOURCE_SCHEDULES), Budget(share=1.0, max_epochs=3))
+    taken = mix.order.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.min("offset").alias("first_offset"))
+    return (
+        look_up(mix.documents, mix.sources, {"source": F.col("source")})
+        .join(taken, "doc_id", "left")
+        .select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "first_offset")
+    )
