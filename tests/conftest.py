@@ -9,6 +9,7 @@ import pytest
 from tests.support import Tables
 from waycairn.schemas import RAW_SCHEMAS
 from waycairn.session import build_session
+from waycairn.sources.raw import RawTables
 from waycairn.sources.warehouse import Warehouse
 
 
@@ -79,6 +80,19 @@ def raw_folder(tables, tmp_path_factory):
     return write
 
 
+@pytest.fixture
+def land(spark, tables, tmp_path):
+    """Adds rows to a raw table as one more file, and gives the table as a stream."""
+
+    def add_file(table, *rows):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(tables.arrow(table, *rows), folder / f"{len(os.listdir(folder))}.parquet")
+        return RawTables(spark, str(tmp_path)).stream(table)
+
+    return add_file
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

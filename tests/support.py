@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waycairn.schemas import RAW_SCHEMAS
+from waycairn.sources.warehouse import Table
 
 NOON = datetime(2024, 2, 1, 12, tzinfo=UTC)
 TODAY = date(2024, 2, 1)
@@ -132,6 +133,41 @@ def explained(rows):
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def scanned(rows):
+    """Run a query; return the files that its Parquet scans opened, and how many rows they gave before any filter."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    opened, count, waiting = set(), 0, [execution.executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec":
+            count += node.metrics().apply("numOutputRows").value()
+            opened |= {file.urlEncodedPath() for part in node.inputRDD().partitions() for file in part.files()}
+        else:
+            waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return opened, count
+
+
+@contextmanager
+def crashing_at(table_name, written=True):
+    """Make the next append to a table fail, after its rows are ``written`` or before, and expect that failure."""
+
+    def append_and_crash(self, rows, append=Table.append):
+        count = append(self, rows) if written or self.spec.name != table_name else 0
+        if self.spec.name == table_name:
+            raise RuntimeError("crash made up for the test")
+        return count
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="crash made up"):
+        patch.setattr(Table, "append", append_and_crash)
+        yield
+
+
 @contextmanager
 def settings(spark, changed):
     """Run a block under other session settings."""
