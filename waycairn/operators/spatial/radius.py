@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waycairn.functions.geo import EARTH_RADIUS_KM
 from waycairn.operators import tiles
 from waycairn.operators.relational import spread_by, union_all
 from waycairn.operators.spatial import grid
@@ -15,57 +17,101 @@ from waycairn.operators.spatial.grid import POINT_KEY, TILE_KEY, Crowding
 from waycairn.sources.scratch import staged
 
 
+class Region(NamedTuple):
+    """What counts as near a search point.
+
+    Attributes:
+        reach_km: Nothing in the region is farther away.
+        holds: Whether a candidate is in it.
+        covers: True only if all of a visited part is in it.
+        touches: False only if nothing of a visited part is in it.
+    """
+
+    reach_km: float
+    holds: Column
+    covers: Column
+    touches: Column
+
+    @staticmethod
+    def circle(radius_km: float) -> Region:
+        """All within a distance."""
+        covers, touches = grid.greatest_distance_km() <= radius_km, grid.least_distance_km() <= radius_km
+        return Region(radius_km, grid.pair_in_range(F.lit(radius_km)), covers, touches)
+
+    @staticmethod
+    def box(degrees: float) -> Region:
+        """All whose coordinates each differ by at most ``degrees``. A box does not wrap at the antimeridian."""
+
+        def admits(low: str, high: str) -> Column:
+            lat, lon = (
+                (F.col(low + axis) >= F.col(centre) - degrees) & (F.col(high + axis) <= F.col(centre) + degrees)
+                for axis, centre in zip(("lat", "lon"), POINT_KEY)
+            )
+            return lat & lon
+
+        reach_km = math.radians(degrees) * EARTH_RADIUS_KM * math.sqrt(2)
+        return Region(reach_km, admits("", ""), admits("min_", "max_"), admits("max_", "min_"))
+
+
 def within_radius(points: DataFrame, rows: DataFrame, radius_km: float, crowding: Crowding = Crowding()) -> DataFrame:
     """Every pair of a point (``at_lat``, ``at_lon``) and a row (``lat``, ``lon``) in range.
 
     The result has the columns of both sides, which must not share a name, and ``distance_km``.
-    Points are repeated for eight cells, so they should be the smaller side. A crowded cell is small
-    in bytes but large in pairs, which adaptive execution does not notice, so it is joined in tiles.
+    Points are repeated for eight cells, so they should be the smaller side.
+    """
+    pairs = pairs_in_cells(*_gridded(points, rows, radius_km), crowding)
+    in_range = pairs.where(grid.pair_in_range(F.lit(radius_km)))
+    return in_range.select(*points.columns, *rows.columns, grid.pair_distance_km().alias("distance_km"))
+
+
+def pairs_in_cells(probes: DataFrame, candidates: DataFrame, crowding: Crowding = Crowding()) -> DataFrame:
+    """Join narrow probes and candidates on ``cell``, the only column that they share.
+
+    A crowded cell is small in bytes but large in pairs, which adaptive execution does not notice, so it
+    is joined in tiles.
     """
-    probes, candidates = _gridded(points, rows, radius_km)
     side = math.isqrt(crowding.pairs)
     census = grid.take_census(probes, candidates, crowding._replace(tile_probes=side, tile_candidates=side))
     if census.crowded_cells:
-        left = tiles.left_tiles(probes.join(census.layout, "cell"), F.struct(*points.columns))
-        right = tiles.right_tiles(candidates.join(census.layout, "cell"), F.struct(*rows.columns))
+        left = tiles.left_tiles(probes.join(census.layout, "cell"), F.struct(*probes.columns))
+        right = tiles.right_tiles(candidates.join(census.layout, "cell"), F.struct(*candidates.columns))
         tiled = spread_by(left, *TILE_KEY).hint("merge").join(spread_by(right, *TILE_KEY), list(TILE_KEY))
         ordinary = census.join(grid.outside(probes, census.layout), grid.outside(candidates, census.layout))
-        pairs = ordinary.unionByName(tiled.drop(*tiles.TILE))
-    else:
-        pairs = census.join(probes, candidates)
-    in_range = pairs.where(grid.pair_in_range(F.lit(radius_km)))
-    return in_range.select(*points.columns, *rows.columns, grid.pair_distance_km().alias("distance_km"))
+        return ordinary.unionByName(tiled.drop(*tiles.TILE))
+    return census.join(probes, candidates)
 
 
 def summarize_nearby(
     points: DataFrame,
     rows: DataFrame,
-    radius_km: float,
+    within: float | Region,
     summaries: Sequence[Column],
     merges: Sequence[Column],
     crowding: Crowding = Crowding(),
 ) -> DataFrame:
-    """Aggregate the rows in range of each distinct point; a point without any has no row.
+    """Aggregate the rows ``within`` a region, or so many kilometres, of each distinct point that has any.
 
     ``summaries`` aggregate rows, and ``merges`` combine such summaries. Crowded cells are cut into
     parts. Those wholly inside a point's circle hand over one ready summary, and only the ones on its
     rim are opened, or cut again.
     """
+    region = within if isinstance(within, Region) else Region.circle(within)
+    radius_km = region.reach_km
 
     def summed(pairs: DataFrame) -> DataFrame:
-        return pairs.where(grid.pair_in_range(F.lit(radius_km))).groupBy(*POINT_KEY).agg(*summaries)
+        return pairs.where(region.holds).groupBy(*POINT_KEY).agg(*summaries)
 
     def partial_summaries(probes: DataFrame, candidates: DataFrame, depth: int) -> list[DataFrame]:
         census = grid.take_census(probes, candidates, crowding._replace(tile_probes=1, tile_candidates=1))
         if not census.oversized_cells or depth == grid.MAX_DEPTH:
             return [summed(census.join(probes, candidates))]
 
-        cut, covered = census.layout.where(census.is_oversized), grid.greatest_distance_km() <= radius_km
+        cut, covered = census.layout.where(census.is_oversized), region.covers
         uncut = summed(census.join(grid.outside(probes, cut), grid.outside(candidates, cut)))
         members = staged(grid.inside(candidates, cut).withColumn("part", _cell(radius_km, depth + 1)))
         parts = staged(grid.parts_of(members, *summaries))
         visits = grid.visit(spread_by(grid.inside(probes, cut), *POINT_KEY), parts)
-        on_rim = staged(visits.where(~covered & (grid.least_distance_km() <= radius_km)).select(*probes.columns))
+        on_rim = staged(visits.where(~covered & region.touches).select(*probes.columns))
         by_part = members.drop("cell").withColumnRenamed("part", "cell")
         return [uncut, visits.where(covered).select(*uncut.columns), *partial_summaries(on_rim, by_part, depth + 1)]
 

@@ -20,21 +20,31 @@ LOOP_KM = 0.3
 STEP_MEASURES = ("length_m", "climb_m", "drop_m")
 
 
+def _paired_points(files: DataFrame) -> DataFrame:
+    """A ``pair`` of each ``point`` and the ``previous`` one of its file, and its ``index`` from 0."""
+    parsed = spread(files.select("gpx_path", "gpx_xml")).withColumn("points", points_in(F.col("gpx_xml")))
+    shifted = F.slice(F.array_prepend("points", F.lit(None)), 1, F.array_size("points"))
+    pairs = F.arrays_zip(F.col("points").alias("point"), shifted.alias("previous"))
+    return parsed.select("gpx_path", F.posexplode_outer(pairs).alias("index", "pair"))
+
+
+def step_ends(files: DataFrame) -> DataFrame:
+    """Each step within a segment, from ``previous`` to ``point``, which has this ``position`` in the file."""
+    steps = _paired_points(files).where(F.col("pair.point.pt") > 0)
+    return steps.select("gpx_path", (F.col("index") + 1).alias("position"), "pair.*")
+
+
 def measured_points(files: DataFrame) -> DataFrame:
     """Each point with its ``position`` from 1 in the file, and the step that leads to it.
 
     The step is the metres covered, climbed and dropped since the segment's previous point; unknown
     heights count as flat. An unreadable file keeps one row of nulls.
     """
-    parsed = spread(files.select("gpx_path", "gpx_xml")).withColumn("points", points_in(F.col("gpx_xml")))
-    shifted = F.slice(F.array_prepend("points", F.lit(None)), 1, F.array_size("points"))
-    pairs = F.arrays_zip(F.col("points").alias("point"), shifted.alias("previous"))
-
     point = F.col("pair.point")
     previous = F.when(point["pt"] > 0, F.col("pair.previous"))
     flat = distance_km(previous, point) * 1000
     rise = F.coalesce(point["ele"] - previous["ele"], F.lit(0.0))
-    return parsed.select("gpx_path", F.posexplode_outer(pairs).alias("index", "pair")).select(
+    return _paired_points(files).select(
         "gpx_path",
         (F.col("index") + 1).cast("bigint").alias("position"),
         "pair.point.*",

@@ -19,8 +19,11 @@ _SHORTHANDS = {
     "km": """(2 * 6371 * asin(least(1, sqrt(pow(sin(radians({1}.lat - {0}.lat) / 2), 2)
         + cos(radians({0}.lat)) * cos(radians({1}.lat))
         * pow(sin(radians({1}.lon - {0}.lon) / 2), 2)))))""",
+    "bearing": """atan2(sin(radians({1}.lon - {0}.lon)) * cos(radians({1}.lat)), sin(radians({1}.lat - {0}.lat))
+        + 2 * sin(radians({0}.lat)) * cos(radians({1}.lat)) * pow(sin(radians({1}.lon - {0}.lon) / 2), 2))""",
     "rounded": "printf('%.{1}f', ({0})::DOUBLE)::DOUBLE",
     "json": "(CASE WHEN json_valid({0}) THEN {0} END)::JSON",
+    "member": "(CASE WHEN json_type({0}, '$.{1}') SIMILAR TO '{2}' THEN {0} ->> '$.{1}' END)",
     "stripped": r"regexp_replace({0}, '^[\t-\r\x{{85}}\pZ]+|[\t-\r\x{{85}}\pZ]+$', '', 'g')",
 }
 
