@@ -17,6 +17,7 @@ from waycairn.operators.activities import DEFAULT_ACTIVITY
 from waycairn.operators.completions import Model, with_completion
 from waycairn.operators.relational import first_per_group, look_up, look_up_optional, with_computed
 from waycairn.operators.spatial import rank_nearby
+from waycairn.operators.spelling import NameIndex
 from waycairn.operators.tracks import endpoint
 from waycairn.schemas import ACTIVITIES, INTAKE_FIELDS, RAW_SCHEMAS
 from waycairn.sources.scratch import staged
@@ -91,14 +92,21 @@ def _name_key(name: Column) -> Column:
     return F.lower(strip(name))
 
 
+def typed_names(fields: DataFrame) -> DataFrame:
+    """Each distinct place name of the submissions as ``label``, and its number of ``uses``."""
+    labels = fields.select(F.explode(F.array(*PLACE_FIELDS)).alias("label"))
+    return labels.groupBy("label").agg(F.count("*").alias("uses"))
+
+
+def gazetteer_entries(features: DataFrame) -> DataFrame:
+    """The localities and municipalities that have a position."""
+    return features.where(F.col("kind").isin("locality", "municipality")).dropna(subset=["lat", "lon"])
+
+
 def gazetteer(features: DataFrame) -> DataFrame:
     """The most important located entry (``match``) for each name, ignoring case and outer spaces."""
-    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    entries = (
-        features.where(F.col("kind").isin("locality", "municipality") & located)
-        .withColumn("name_key", _name_key(F.col("name")))
-        .where(F.col("name_key") != "")
-    )
+    entries = gazetteer_entries(features).withColumn("name_key", _name_key(F.col("name")))
+    entries = entries.where(F.col("name_key") != "")
     best = first_per_group(entries, ["name_key"], [F.desc_nulls_last("importance"), "feature_id"])
     return best.select("name_key", F.struct("feature_id", "lat", "lon").alias("match"))
 
@@ -110,6 +118,13 @@ def geocode(rows: DataFrame, text: Column, entries: DataFrame, into: str) -> Dat
     return matched.withColumn(into, F.coalesce("match", miss)).drop("match")
 
 
+def _second_try(matches: DataFrame, names: NameIndex) -> DataFrame:
+    """Search the index for each ``name`` that was not ``found``."""
+    matches, is_found = staged(matches), F.col("found.feature_id").isNotNull()
+    rescued = names.locate(matches.where(~is_found).drop("found"), F.col("name"), "found")
+    return matches.where(is_found).unionByName(rescued.withColumn("found", F.col("found").dropFields("edits")))
+
+
 def labelled_endpoints(track_summaries: DataFrame, features: DataFrame) -> DataFrame:
     """``track_start`` and ``track_end`` of each readable file, named after the nearest locality.
 
@@ -132,15 +147,17 @@ def labelled_endpoints(track_summaries: DataFrame, features: DataFrame) -> DataF
     return tracks.select("gpx_path", "track_start", "track_end")
 
 
-def locate(fields: DataFrame, features: DataFrame, endpoints: DataFrame) -> DataFrame:
+def locate(fields: DataFrame, features: DataFrame, endpoints: DataFrame, names: NameIndex | None = None) -> DataFrame:
     """Turn the three place names into points, and say in ``start_from`` and ``end_from`` how.
 
     In a conversation an uploaded track always decides start and end. On a form, a typed place wins
-    over the track, even if it cannot be located.
+    over the track, even if it cannot be located. With an index of ``names``, those that the gazetteer
+    lacks as they are typed get its closest spelling.
     """
     # The three names are located as narrow rows, so the wide forms pass through one join for them all.
     typed = fields.unpivot("form_id", list(PLACE_FIELDS), "field", "name")
-    matches = geocode(typed, F.col("name"), gazetteer(features), "found").groupBy("form_id")
+    matches = geocode(typed, F.col("name"), gazetteer(features), "found")
+    matches = (matches if names is None else _second_try(matches, names)).groupBy("form_id")
     by_field = (F.max(F.when(F.col("field") == name, F.col("found"))).alias(f"{name}_match") for name in PLACE_FIELDS)
     rows = look_up_optional(fields, endpoints, "gpx_path", F.col("gpx_path"), spread_by=F.col("form_id"))
     rows = rows.join(matches.agg(*by_field), "form_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waycairn.functions.times import clock_text
 from waycairn.operators import intake, tracks
 from waycairn.operators.dossiers import INPUT_FIELDS
+from waycairn.operators.spelling import NameIndex
 from waycairn.plans import audit
 from waycairn.schemas import RAW_SCHEMAS
 from waycairn.sources.scratch import staged
@@ -46,11 +47,13 @@ def import_tracks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return summaries.read()
 
 
-def accept_forms(warehouse: Warehouse, forms: DataFrame, features: DataFrame, uploads: DataFrame) -> DataFrame:
+def accept_forms(
+    warehouse: Warehouse, forms: DataFrame, features: DataFrame, uploads: DataFrame, names: NameIndex | None = None
+) -> DataFrame:
     """Store each form as a located request, or quarantine it with the reason.
 
     ``uploads`` are GPX files or their stored summaries. Every accepted request is audited. Returns
-    them with their ``form_id`` and ``resolved``.
+    them with their ``form_id`` and ``resolved``. An index of ``names`` forgives misspelt places.
     """
     checked = staged(intake.normalize(intake.with_fields(forms)))
     malformed = F.col("error").isNotNull()
@@ -60,7 +63,7 @@ def accept_forms(warehouse: Warehouse, forms: DataFrame, features: DataFrame, up
     requests = warehouse.table(REQUESTS)
     endpoints = intake.labelled_endpoints(tracks.summaries_named_by(checked.where(~malformed), uploads), features)
     accepted = staged(
-        intake.locate(checked.where(~malformed), features, endpoints)
+        intake.locate(checked.where(~malformed), features, endpoints, names)
         .withColumn("plan_id", intake.plan_id_of(F.col("form_id")))
         .select("form_id", *requests.schema.names, "resolved")
     )

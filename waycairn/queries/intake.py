@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waycairn.functions.geo import flat_point, shown
-from waycairn.operators import access, intake, tracks
+from waycairn.operators import access, intake, map_shapes, tracks
+from waycairn.operators.spelling import NameIndex
 from waycairn.plans.intake import accept_forms, import_tracks
 from waycairn.schemas import INTAKE_FIELDS
 from waycairn.sources.raw import RawTables
@@ -54,6 +55,12 @@ def access_along_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.along_tracks(staged(points), raw.read("geo_features"))
 
 
+def tracks_through_protected_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many kilometres of each recorded track run inside each reserve or park, and the track's whole length."""
+    raw = RawTables(spark, data_dir)
+    return map_shapes.protected_stretches(raw.read("gpx_files"), raw.read("geo_features"))
+
+
 def intake_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight request fields of each typed form or model reply, as text."""
     return _fields(RawTables(spark, data_dir)).select("form_id", "parsed", *INTAKE_FIELDS)
@@ -67,16 +74,19 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct typed place name, how often it is used, and its best gazetteer match."""
     raw = RawTables(spark, data_dir)
-    names = (
-        _fields(raw)
-        .select(F.explode(F.array(*intake.PLACE_FIELDS)).alias("label"))
-        .groupBy("label")
-        .agg(F.count("*").alias("uses"))
-    )
+    names = intake.typed_names(_fields(raw))
     located = intake.geocode(names, F.col("label"), intake.gazetteer(raw.read("geo_features")), "found")
     return located.select("label", "uses", "found.*")
 
 
+def rescued_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed place names that the gazetteer lacks as they are, each with its closest entry if there is one."""
+    raw = RawTables(spark, data_dir)
+    missed = geocode_names(spark, data_dir).where(F.col("feature_id").isNull()).select("label", "uses")
+    index = NameIndex(intake.gazetteer_entries(raw.read("geo_features")))
+    return index.locate(missed, F.col("label"), "found").select("label", "uses", "found.*")
+
+
 def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's start and end, decided between the typed place and the uploaded track."""
     raw = RawTables(spark, data_dir)
