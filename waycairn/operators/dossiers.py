@@ -17,6 +17,7 @@ from waycairn.functions.text import mapped, or_empty
 from waycairn.operators import access, advice, routes, surroundings, transport, weather
 from waycairn.operators.relational import look_up
 from waycairn.operators.replies import with_latest_replies
+from waycairn.operators.spatial import curve
 from waycairn.operators.tracks import summaries_named_by
 from waycairn.operators.transport_texts import with_wording
 from waycairn.schemas import INTAKE_FIELDS
@@ -30,6 +31,10 @@ INPUT_FIELDS = (*INTAKE_FIELDS, "gpx_path")
 MAX_NARROWING_REQUESTS = 500_000
 # No search for wildlife reaches further north or south of a start than this many degrees.
 _WILDLIFE_REACH_DEG = 0.2
+# The column by which a prepared lookup is sorted.
+_SORT_KEY = "sort_key"
+# Replies are looked for by all but this many bits of their plan's hash, which leaves 65,536 values.
+_IGNORED_HASH_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -46,11 +51,23 @@ class Lookups:
     sightings: DataFrame | None = None
 
     def prepared(self) -> Lookups:
-        """Lookups for many batches: the usable sightings are staged by latitude, so a batch skips most files."""
-        if self.sightings is None:
-            return self
-        usable = surroundings.searched_sightings(self.sightings)
-        return replace(self, sightings=staged(usable.orderBy("lat")))
+        """Lookups for many batches, staged in an order that lets the scans of a small batch skip most rows.
+
+        Features and weather follow a space-filling curve, replies their plan, and sightings their latitude.
+        """
+
+        def sorted_by(table: DataFrame, key: Column, row_id: str) -> DataFrame:
+            return staged(table.withColumn(_SORT_KEY, key).orderBy(_SORT_KEY, row_id))
+
+        replies = self.service_replies.where(F.col("service").isin(*routes.SERVICES, *transport.SERVICES))
+        usable = None if self.sightings is None else surroundings.searched_sightings(self.sightings)
+        return replace(
+            self,
+            service_replies=sorted_by(replies, F.xxhash64("plan_id"), "reply_id"),
+            weather_days=sorted_by(self.weather_days, curve.curve_key(F.col("lat"), F.col("lon")), "reading_id"),
+            geo_features=sorted_by(self.geo_features, curve.feature_key(), "feature_id"),
+            sightings=None if usable is None else staged(usable.orderBy("lat")),
+        )
 
     def narrowed_to(self, requests: DataFrame) -> Lookups:
         """Lookups that plan ``requests`` alike, but parse, aggregate and shuffle only what these can use."""
@@ -58,18 +75,32 @@ class Lookups:
         count, bands = requests.agg(F.count("*"), bands).first()
         if count > MAX_NARROWING_REQUESTS:
             return self
+        read = self._pruned_to(requests) if _SORT_KEY in self.geo_features.columns else self
 
         def wanted(table: DataFrame, its_key: Iterable[Column], their_key: Iterable[Column]) -> DataFrame:
             hashes = F.broadcast(requests.select(F.xxhash64(*their_key).alias("wanted_hash")))
             return table.join(hashes, F.xxhash64(*its_key) == F.col("wanted_hash"), "left_semi")
 
         return replace(
-            self,
-            service_replies=wanted(self.service_replies, [F.col("plan_id")], [F.col("plan_id")]),
-            weather_days=wanted(self.weather_days, weather.reading_key().values(), weather.request_key().values()),
+            read,
+            service_replies=wanted(read.service_replies, [F.col("plan_id")], [F.col("plan_id")]),
+            weather_days=wanted(read.weather_days, weather.reading_key().values(), weather.request_key().values()),
             sightings=None if self.sightings is None else self.sightings.where(_near_latitudes(set(bands))),
         )
 
+    def _pruned_to(self, requests: DataFrame) -> Lookups:
+        """Prepared lookups whose scans are given the ranges of their order that ``requests`` need."""
+        starts = requests.withColumns(surroundings.at(F.col("activity_start")))
+        near = curve.ranges_around(starts, surroundings.municipality().reach_km + curve.SPRAWL_KM)
+        (plans,) = requests.agg(F.collect_set(F.shiftright(F.xxhash64("plan_id"), _IGNORED_HASH_BITS))).first()
+        about_plans = curve.KeyRanges.of_cells(plans, _IGNORED_HASH_BITS)
+        return replace(
+            self,
+            service_replies=self.service_replies.where(about_plans.may_hold(_SORT_KEY)),
+            weather_days=self.weather_days.where(near.may_hold(_SORT_KEY)),
+            geo_features=self.geo_features.where(near.may_hold(_SORT_KEY)),
+        )
+
 
 def _near_latitudes(bands: set[int]) -> Column:
     """Whether ``lat`` is within reach of one of these whole-degree bands, in a form that a scan can use."""

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waycairn.functions.arrays import joined
-from waycairn.operators import access, seeds, surroundings
+from waycairn.operators import access, map_shapes, seeds, surroundings
 from waycairn.operators.relational import look_up, numbered_items
 from waycairn.operators.spatial import Layer, within_radius
+from waycairn.plans.lookup_store import LookupStore
 from waycairn.sources.raw import RawTables
+from waycairn.sources.warehouse import Warehouse
 
 LOOKUP_RADIUS_KM = 8.0
+# The first harvest holds the sightings from before this day.
+FIRST_HARVEST_END = date(2024, 1, 1)
 
 
 def _per_plan(spark: SparkSession, data_dir: str, table: str, items: Column, *layers: Layer) -> DataFrame:
@@ -75,6 +81,12 @@ def access_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_plan(spark, data_dir, "geo_features", notes, surroundings.access_features()).drop("note", "source")
 
 
+def ways_and_areas_in_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's 30 nearest restricted ways within 1.5 km and 15 nearest reserves within 8 km, by whole shapes."""
+    raw = RawTables(spark, data_dir)
+    return map_shapes.ways_and_areas(raw.read("plan_requests"), raw.read("geo_features"))
+
+
 def likely_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 15 species that a visitor may meet, merged from both wildlife sources."""
     species = surroundings.likely_species(F.col("occurrences.label"), F.col("observations.label"))
@@ -96,3 +108,12 @@ def plan_place_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     facts = plans.select("plan_id", "place_facts.*").drop("pois", "species")
     return facts.withColumn("citations", joined(F.col("citations")))
+
+
+def serve_lookups_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an early harvest and then a whole one, and count what the store holds around each plan's start."""
+    raw, store = RawTables(spark, data_dir), LookupStore(Warehouse.scratch(spark))
+    features, sightings = raw.read("geo_features"), raw.read("sightings")
+    store.load(features, sightings.where(F.col("observed_on") < FIRST_HARVEST_END), load_no=1)
+    store.load(features, sightings, load_no=2)
+    return store.holdings(raw.read("plan_requests"), new_from_load=2)
