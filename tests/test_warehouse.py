@@ -86,6 +86,19 @@ def test_an_upsert_rewrites_only_the_bucket_of_a_known_key(spark, notes, warehou
     assert tuples(table.read()) == tuples(reopened.read()) == sorted(expected.items())
 
 
+def test_a_few_keys_rewrite_a_small_share_of_a_large_table(spark, warehouse):
+    table = warehouse.table(replace(NOTES, bucketed=True))
+    table.upsert(spark.range(20_000).selectExpr("id", "'old' AS text"))
+    before = set(table.read().inputFiles())
+
+    table.upsert(spark.range(19_970, 20_500).selectExpr("id", "'new' AS text"))
+
+    after = set(table.read().inputFiles())
+    assert len(before - after) <= 30 < len(before) / 4
+    assert len(after - before) < 40
+    assert tuples(table.read()) == [(key, "old" if key < 19_970 else "new") for key in range(20_500)]
+
+
 def test_the_number_of_buckets_may_grow(spark, notes, warehouse):
     spec, grown = replace(NOTES, bucketed=True), spark.newSession()
     grown.conf.set(KEY_BUCKETS_SETTING, "13")

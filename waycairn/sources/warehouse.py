@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 import uuid
 from collections import defaultdict
@@ -21,7 +22,9 @@ _NAMESPACE = re.compile(r"\w+(\.\w+)?", re.ASCII)
 # A version folder is marked once it holds all rows, or all rows of some buckets.
 _COMPLETE, _PATCH = "_COMPLETE", "_PATCH"
 _BUCKET = "key_bucket"
-_FEW_BUCKETS = 8
+# Up to this many keys, rewriting all of them is quicker than keeping them apart.
+_UNDIVIDED_KEYS = 5_000
+_MAX_BUCKETS = 20_000
 KEY_BUCKETS_SETTING = "spark.waycairn.keyBuckets"
 
 
@@ -30,7 +33,8 @@ class TableSpec:
     """What a table holds. ``NOT NULL`` columns and SQL ``checks`` are enforced on every write.
 
     A ``bucketed`` table is partitioned by a hash of its key, so that an upsert rewrites only the buckets
-    that it touches. ``KEY_BUCKETS_SETTING`` gives their number, and may be raised as the table grows.
+    that it touches. Their number grows with the square root of the table's size, unless
+    ``KEY_BUCKETS_SETTING`` fixes it. A key stays in the bucket in which it was first stored.
     """
 
     name: str
@@ -99,6 +103,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return how many. One bad row refuses them all."""
+        rows = self._in_buckets(rows, keys=rows)
         # A stream's batches belong to a session of their own, which may remember an older version.
         session, written = rows.sparkSession, Observation()
         session.catalog.refreshTable(self.name)
@@ -119,7 +124,7 @@ class Table:
 
     def replace(self, rows: DataFrame, unless_empty: bool = False) -> int:
         """Swap in ``rows`` under the declared schema and return how many they are."""
-        version, count = self._write_version(rows)
+        version, count = self._write_version(self._in_buckets(rows, keys=rows, beside_stored=False))
         if count or not unless_empty:
             self._publish(version)
             _log.info("%s: replaced by version %d with %d rows", self.name, version, count)
@@ -134,7 +139,7 @@ class Table:
         key = list(self.spec.key)
         keys = (rows if keys is None else keys).select(*key)
         if not self.has_files() or (known := self._stored().join(keys, key, "left_semi")).isEmpty():
-            return self.append(rows)
+            return self.append(self._in_buckets(rows, keys))
 
         rows, count = staged_with_count(rows.select(*self.schema.names))
         others = self._stored().join(keys, key, "left_anti")
@@ -144,7 +149,7 @@ class Table:
         homes, touched = staged_with(known.select(*key, _BUCKET).distinct(), buckets=F.collect_set(_BUCKET))
         changed = rows.join(homes.groupBy(*key).agg(F.min(_BUCKET).alias(_BUCKET)), key)
         neighbours = others.where(F.col(_BUCKET).isin(touched["buckets"])).select(*changed.columns)
-        self._patch(changed.union(neighbours), touched["buckets"])
+        self._patch(changed.union(neighbours).hint("rebalance", _BUCKET), touched["buckets"])
         self.append(rows.join(homes, key, "left_anti"))
         return count
 
@@ -164,6 +169,18 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def _in_buckets(self, rows: DataFrame, keys: DataFrame, beside_stored: bool = True) -> DataFrame:
+        """Give new rows their bucket. A small write takes only a few of a large table's, and so writes few files."""
+        if not self.spec.bucketed or _BUCKET in rows.columns:
+            return rows
+        fixed = int(self.spark.conf.get(KEY_BUCKETS_SETTING, "0"))
+        new, stored = keys.count(), self.read().count() if beside_stored and self.has_files() else 0
+        taken, available = (fixed or _buckets_for(count) for count in (new, stored + new))
+        nth = F.pmod(F.xxhash64(*self.spec.key), F.lit(taken)) + F.hash(F.lit(stored))
+        dealt = rows.withColumn(_BUCKET, F.pmod(nth, F.lit(available)).cast("int"))
+        # Otherwise every task would write a small file into every bucket.
+        return dealt.hint("rebalance", _BUCKET) if taken > 1 else dealt
+
     def _write_version(self, rows: DataFrame) -> tuple[int, int]:
         """Write rows to a new version folder that nothing reads yet; return its number and theirs."""
         version, written = max(self._versions(), default=0) + 1, Observation()
@@ -194,11 +211,11 @@ class Table:
         return history
 
     def _conform(self, rows: DataFrame, stored_names: list[str], written: Observation) -> DataFrame:
-        given, buckets = dict(rows.dtypes), int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(_FEW_BUCKETS)))
+        given = dict(rows.dtypes)
 
         def typed(name: str) -> Column:
             if name == _BUCKET:
-                return F.col(name) if name in given else F.pmod(F.hash(*self.spec.key), F.lit(buckets))
+                return F.col(name)
             if name not in self.schema.names:
                 return F.lit(None)
             declared = self.schema[name].dataType
@@ -206,9 +223,6 @@ class Table:
             return F.col(name) if given.get(name) == declared.simpleString() else F.col(name).cast(declared)
 
         rows = rows.select([typed(name).alias(name) for name in stored_names])
-        if _BUCKET in stored_names and buckets > _FEW_BUCKETS:
-            # Otherwise every task would write a small file into every bucket.
-            rows = rows.hint("rebalance", _BUCKET)
         required = [f"{field.name} IS NOT NULL" for field in self.schema if not field.nullable]
         first = F.col(stored_names[0])
         for check in (*required, *self.spec.checks):
@@ -261,6 +275,10 @@ class Table:
         return f"{self.home}/v{version:06d}"
 
 
+def _buckets_for(keys: int) -> int:
+    return 1 if keys <= _UNDIVIDED_KEYS else min(math.isqrt(keys), _MAX_BUCKETS)
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
