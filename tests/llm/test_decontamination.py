@@ -1,6 +1,8 @@
 """SimHash, its index, and planted benchmark items."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +76,47 @@ def test_a_template_that_all_items_share_weighs_little(tables):
     assert tuples(benchmark_matches(docs, tables.of(ITEMS, items))) == [(1, 3, 1.0, 0)]
 
 
+def exhaustive_matches(texts, items, matching):
+    """Every document against every item. Each document here holds at most one passage, so it is compared whole."""
+
+    def shingles(words):
+        return set(zip(*(words[at:] for at in range(matching.shingle_words))))
+
+    sets = list(map(shingles, items))
+    uses = Counter(shingle for own in sets for shingle in own)
+    weight = {shingle: math.ceil(1000 * math.log1p(len(items) / count)) for shingle, count in uses.items()}.get
+    similarities = {
+        (doc_id, item_id): sum(map(weight, own & held)) / sum(map(weight, own))
+        for doc_id, held in enumerate(map(shingles, texts))
+        for item_id, own in enumerate(sets)
+    }
+    return {(*pair, share) for pair, share in similarities.items() if share >= matching.threshold}
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(shingle_words=3, threshold=0.5)])
+def test_unbroken_runs_equal_an_exhaustive_search_and_few_edited_ones_are_missed(tables, matching):
+    rng, sizes = random.Random(1), [(0, 25), (0, 150), (30, 50), (40, 42), (120, 30)]
+    items = [made_up_words(shared, shared) + made_up_words(own, rng.random()) for shared, own in sizes * 30]
+    runs = [item[rng.randrange(len(item) // 2) : len(item) - rng.randrange(4)] for item in items * 6]
+    passages = runs + [edited(item, rng.randint(1, 3), rng.random()) for item in items * 2]
+    texts = [made_up_words(rng.randrange(40), rng.random()) + passage + ["end"] for passage in passages]
+
+    benchmark = tables.of(ITEMS, list(enumerate(map(" ".join, items))))
+    matches = benchmark_matches(documents(tables, map(" ".join, texts)), benchmark, matching)
+    found = set(tuples(matches, "doc_id", "item_id", "similarity"))
+
+    expected = exhaustive_matches(texts, items, matching)
+    unbroken = {match for match in expected if match[0] < len(runs)}
+    assert len(unbroken) > 300 and unbroken <= found <= expected
+    assert len(found - unbroken) >= 0.9 * len(expected - unbroken)
+
+
+def test_an_item_is_found_inside_text_without_spaces(tables):
+    item = "山上的湖水在冬天会结冰吗"
+    docs = documents(tables, [f"他问我{item}我说不知道", item[::-1]])
+    assert tuples(benchmark_matches(docs, tables.of(ITEMS, [(1, item)]))) == [(0, 1, 1.0, 3)]
+
+
 def test_long_texts_odd_rows_and_empty_tables(tables):
     item = made_up_text(40, "item")
     rows = [(lead, f"{made_up_text(lead, lead)} {item} {item}") for lead in (4050, 4070, 4095, 50_000)]

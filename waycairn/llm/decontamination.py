@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with Spark's own functions only.
 
-1. Each item gets a window size from a ladder, close to its own length. Its windows at *every* offset
-   are fingerprinted, so documents need windows only every few words: wherever the item starts, one
-   of them coincides with one of the item's.
+1. Each item gets a window size from a ladder, close to the length of its shortest part that counts as
+   a match. Its windows at *every* offset are fingerprinted, so documents need windows only every few
+   words: wherever that part starts, one of them coincides with one of the item's.
 2. The items' fingerprints are indexed by Hamming blocks. The lookup finds every document window
    within the radius of one, so a window with an edited word is usually found too.
 3. Each hit tells where the item would start. The passage there is compared with the whole item by
@@ -16,18 +16,20 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.functions.arrays import bound, indexes
 from waycairn.llm import simhash
 from waycairn.llm.corpus import one_row_per_id, texts_of
 from waycairn.operators.relational import salted_join, with_computed
-from waycairn.sources.scratch import StagedSeries, self_cleaning, staged, staged_with
+from waycairn.sources.scratch import StagedSeries, self_cleaning, staged, staged_with, staged_with_count
 
 # A window is up to four strides, and a stride is a power of two up to 16 words.
 _MAX_STRIDES, _MAX_STRIDE = 4, 16
 _SEGMENT_WORDS = 4096
+# Hiragana, katakana and Chinese characters.
+_UNSPACED_SCRIPTS = r"[\u3041-\u30FF\u3400-\u9FFF]"
 
 
 @dataclass(frozen=True)
@@ -50,28 +52,28 @@ class Matching:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``doc_id, item_id, similarity, first_word`` for each item ``item_id, text`` that a document holds.
 
-    Words are runs of letters and digits, compared without case. The best passage is reported, the
-    first on a tie, and ``first_word`` is about where it starts. A passage that has the threshold's share
-    of the item in one unbroken run is always found. One with edits inside is found if a window stays
-    within the radius, which is likely but not certain.
+    Words are runs of letters and digits, or single Chinese and Japanese characters, compared without
+    case. The best passage is reported, the first on a tie, and ``first_word`` is about where the item
+    would start. A passage that has the threshold's share of the item's weight in one unbroken run is always
+    found. One with edits inside is found if a window stays within the radius, which is likely but not certain.
 
     Null and wordless texts match nothing. An item shorter than a shingle must occur whole. Rows without
     an id are left out, the least text stands for an id that is repeated, and other columns are ignored.
+    If either table is empty, so is the result.
     """
-    texts = texts_of(docs)
+    items, n_items = staged_with_count(_worded_items(benchmark))
+    if not n_items:
+        no_score = (F.lit(0.0).alias("similarity"), F.lit(0).alias("first_word"))
+        return items.select(F.lit(0).cast("long").alias("doc_id"), "item_id", *no_score)
+
+    texts, shingles = texts_of(docs), staged(_weighted_shingles(items, n_items, matching))
     items, extent = staged_with(
-        _sized_items(benchmark, matching),
-        count=F.count("*"),
+        _with_window_size(items, shingles, matching),
         words=F.sum("n_words"),
         windows=F.sum(F.col("n_words") - F.col("width") + 1),
         longest=F.max("n_words"),
         shapes=F.collect_set(F.array("stride", "width")),
     )
-    if not extent["count"]:
-        no_score = (F.lit(0.0).alias("similarity"), F.lit(0).alias("first_word"))
-        return items.select(F.lit(0).cast("long").alias("doc_id"), "item_id", *no_score)
-
-    shingles = staged(_weighted_shingles(items, extent["count"], matching))
     windows = _document_windows(_segments(texts, overlap=2 * extent["longest"]), sorted(extent["shapes"]))
     # Either side may flip its keys. The index does while it has room, which spares the documents lookups.
     flips, n_keys = simhash.key_flips(matching.radius), extent["windows"] * simhash.BLOCKS
@@ -88,29 +90,59 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _words(text: Column) -> Column:
+    spaced = F.regexp_replace(text, _UNSPACED_SCRIPTS, " $0 ")
     # Upper case, because it also makes "ß" equal to the "SS" of a shouted copy.
-    return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.upper(spaced), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(words: Column, matching: Matching) -> Column:
+def _shingles_in_order(words: Column, matching: Matching) -> Column:
     width = F.least(F.col("n_words"), F.lit(matching.shingle_words))
     starts = indexes(F.size(words) - width + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, width), " ")))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, width), " "))
 
 
-def _sized_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``item_id, words, n_words``, and the ``stride`` and ``width`` of the windows that look for the item.
+def _shingles(words: Column, matching: Matching) -> Column:
+    return F.array_distinct(_shingles_in_order(words, matching))
 
-    The width is the greatest on the ladder that fits, at any alignment, into the shortest unbroken run
-    of the item that reaches the threshold.
-    """
+
+def _worded_items(benchmark: DataFrame) -> DataFrame:
     items = one_row_per_id(benchmark.select("item_id", "text"), "item_id")
     items = items.select("item_id", _words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
-    n_words, tail = F.col("n_words"), matching.shingle_words - 1
-    run = F.least(n_words, F.ceil((n_words - tail) * matching.threshold) + tail)
+    return items.where(F.col("n_words") > 0)
+
+
+def _with_window_size(items: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
+    """Add the ``stride`` and ``width`` of the windows that look for each item.
+
+    The width is the greatest on the ladder that fits, at any alignment, into the shortest unbroken run of
+    the item that reaches the threshold by weight. Behind a shared prompt that is a small part of the item.
+    """
+    placed = items.select("item_id", F.posexplode(_shingles_in_order(F.col("words"), matching)).alias("at", "shingle"))
+    through = F.sum("weight").over(Window.partitionBy("item_id").orderBy("at"))
+    totals = (
+        placed.join(shingles, ["item_id", "shingle"])
+        .withColumn("through", through)
+        .groupBy("item_id", "item_weight")
+        .agg(F.array_prepend(F.sort_array(F.collect_list("through")), F.lit(0).cast("long")).alias("totals"))
+    )
+    shortest = F.least("n_words", _most_shingles_below(matching.threshold) + matching.shingle_words)
+    run = F.col("run")
     stride = F.least(F.pow(2, F.floor(F.log2(F.greatest((run + 1) / 3, F.lit(1))))), F.lit(_MAX_STRIDE)).cast("int")
     width = stride * F.least(F.floor((run + 1) / stride) - 1, F.lit(_MAX_STRIDES)).cast("int")
-    return items.where(n_words > 0).withColumns({"stride": stride, "width": width})
+    measured = with_computed(items.join(totals, "item_id"), "run", shortest)
+    return measured.select(*items.columns, stride.alias("stride"), width.alias("width"))
+
+
+def _most_shingles_below(threshold: float) -> Column:
+    """The greatest number of consecutive shingles that nowhere reaches the threshold, by bisection on ``totals``."""
+    totals, item_weight = F.col("totals"), F.col("item_weight")
+
+    def with_bit_if_below(count: Column, bit: Column) -> Column:
+        tried = count + F.call_function("shiftleft", F.lit(1), bit)
+        weights = F.transform(indexes(F.size(totals) - tried), lambda first: totals[first + tried] - totals[first])
+        return F.when(F.array_max(weights) / item_weight < threshold, tried).otherwise(count)
+
+    return F.aggregate(F.sequence(F.lit(29), F.lit(0)), F.lit(0), with_bit_if_below)
 
 
 def _weighted_shingles(items: DataFrame, n_items: int, matching: Matching) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waycairn.llm.corpus import read_table
 from waycairn.llm.curriculum import Budget, in_rotation, plan_mix
-from waycairn.llm.decontamination import benchmark_matches
+from waycairn.llm.decontamination import Matching, benchmark_matches
 from waycairn.llm.embedding_dedup import RangeJoin, embedding_duplicates
 from waycairn.llm.html_text import main_text
 from waycairn.llm.lexical_search import ranked_documents
@@ -67,6 +67,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and item of which it holds half or more, by three-word shingles: whole, in part or edited."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return benchmark_matches(docs, items, Matching(shingle_words=3, threshold=0.5))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: four-word shingles at a Jaccard similarity of 0.8 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, threshold=0.8))
