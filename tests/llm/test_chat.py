@@ -2,13 +2,16 @@
 
 import hashlib
 import random
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tests.llm.support import PYTHON_OPERATORS
+from tests.llm.support import PYTHON_OPERATORS, documents, made_up_text
 from tests.support import explained, tuples
 from waycairn.llm.chat import Budget, Template, chat_windows, read_back
+from waycairn.llm.queries import training_vocabulary
 
 TURNS = "conv_id long, turn long, role string, text string"
 PLAIN = Template("<b", "<s", "<e", reserved=())
@@ -51,12 +54,12 @@ def test_windows_retain_the_system_turn_repeat_history_and_mask_it(tables):
 
 def test_history_and_the_system_turn_cross_sections(tables):
     rows = [(1, at, "assistant" if at else "system", str(at)) for at in range(8)]
-    windows = chat_windows(tables.of(TURNS, rows), PLAIN, Budget(history_turns=1, section_turns=4))
+    windows = chat_windows(tables.of(TURNS, rows), PLAIN, Budget(history_turns=1, section_tokens=20))
     held = windows.orderBy("position").select(PLAIN.parsed(F.col("text"))["text"], "n_repeated").collect()
     assert [tuple(row) for row in held] == [(list("0123"), 0), (list("034567"), 2)]
 
 
-@pytest.mark.parametrize("budget", [Budget(), Budget(tokens=60, history_turns=3, history_tokens=25, section_turns=7)])
+@pytest.mark.parametrize("budget", [Budget(), Budget(tokens=60, history_turns=3, history_tokens=25, section_tokens=90)])
 def test_every_turn_and_answer_reads_back_once_whatever_the_texts_hold(tables, budget):
     rng, template = random.Random(0), Template()
     bits = [*template.controls, "\\", "\\\\", "<", "<\\/s>", "/s>", "[", "\n", "\r", "ok ", "🙂", "$1"]
@@ -76,6 +79,51 @@ def test_every_turn_and_answer_reads_back_once_whatever_the_texts_hold(tables, b
     assert windows.where((F.col("n_tokens") > budget.tokens) & (n_new > 1)).isEmpty()
 
 
+def plain_windows(rows, budget):
+    """One conversation's windows as ``(turns, n_repeated)``, filled turn by turn."""
+    turns = [(role, text) for *_, role, text in sorted((n is None, n or 0, role, text) for _, n, role, text in rows)]
+    tokens = [len(text.encode()) + 4 for _, text in turns]
+    sections = [before // budget.section_tokens for before in accumulate(tokens, initial=0)]
+    system, windows = [at for at, (role, _) in enumerate(turns) if role == "system"][:1], []
+
+    def size(numbers):
+        return sum(tokens[at] for at in numbers)
+
+    for at in range(len(turns)):
+        if at and sections[at] == sections[at - 1] and size([*windows[-1][0], at]) <= budget.tokens:
+            windows[-1][0].append(at)
+            continue
+        for start in range(max(at - budget.history_turns, 0), at + 1):
+            held = [first for first in system if first < start] + list(range(start, at + 1))
+            if size(range(start, at)) <= budget.history_tokens and size(held) <= budget.tokens:
+                break
+        windows.append((held, len(held) - 1))
+    return [([turns[at] for at in held], n_repeated) for held, n_repeated in windows]
+
+
+@pytest.mark.parametrize("budget", [Budget(), Budget(70, 3, 40, section_tokens=200), Budget(70, section_tokens=9)])
+def test_windows_equal_a_plain_loop_however_the_turns_are_numbered(tables, budget):
+    rng = random.Random(1)
+    numberings = [lambda at: 1010 + 10 * at, lambda at: 2000 * at, lambda at: at // 700, lambda _: None]
+    conversations = [
+        [(conv_id, -1, "system", "Be brief")]
+        + [(conv_id, number(at), ("user", "assistant")[at % 2], "é" * rng.randrange(12)) for at in range(count)]
+        for conv_id, (number, count) in enumerate(product(numberings, (4, 3000)))
+    ]
+    windows = chat_windows(tables.of(TURNS, sum(conversations, [])), PLAIN, budget).orderBy("conv_id", "position")
+    found = windows.select(PLAIN.parsed(F.col("text")), "n_repeated").collect()
+
+    assert found == [window for rows in conversations for window in plain_windows(rows, budget)]
+    assert all(turns[0] == ("system", "Be brief") for turns, _ in found)
+
+
+def test_the_default_count_is_never_below_the_tokenizers(tables):
+    tokenizer = Tokenizer.from_file(training_vocabulary().path)
+    texts = ["山上的湖水" * 50, "🙂🙃", "zqxj 0123456789", "\n\n\t  a", made_up_text(300, 1), ""]
+    counted = tuples(documents(tables, texts), "text", Budget().count_tokens(F.col("text")))
+    assert all(count >= len(tokenizer.encode(text, add_special_tokens=False)) for text, count in counted)
+
+
 def test_an_empty_table_gives_no_rows(tables):
     assert tuples(read_back(chat_windows(tables.of(TURNS, [])))) == []
 

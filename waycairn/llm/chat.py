@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.arrays import bound, running
 from waycairn.functions.text import or_empty
-from waycairn.operators.relational import first_per_group, look_up, with_computed
+from waycairn.operators.ordering import with_preceding_sums
+from waycairn.operators.relational import look_up, union_all, with_computed
+from waycairn.sources.scratch import staged, staged_with_count
 
 SYSTEM, ASSISTANT = "system", "assistant"
-# Why a turn is in a section: as the conversation's system turn, as history from before it, or as its own.
-_RETAINED, _CARRIED, _OWN = 0, 1, 2
 # Three markers and the role.
 _TOKENS_PER_TURN = 4
 
@@ -70,24 +70,24 @@ class Template:
         return F.zip_with(roles, texts, lambda role, text: F.struct(role.alias("role"), text.alias("text")))
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A stand-in for a subword tokenizer: a token per four letters or digits of a word, and per other sign."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
+def most_tokens(text: Column) -> Column:
+    """No byte-level tokenizer gives a text more tokens than it has bytes. A closer count fills windows better."""
+    return F.octet_length(text)
 
 
 @dataclass(frozen=True)
 class Budget:
     """The size of a window, and how much of it history may take.
 
-    So that no task holds an endless conversation, its turns are handled in sections of
-    ``section_turns`` turn numbers. A new section starts a new window, with the usual history.
+    So that no task holds an endless conversation, a window also ends where the conversation's tokens so
+    far pass a multiple of ``section_tokens``. The next one has the system turn and history like any other.
     """
 
     tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    section_turns: int = 1024
-    count_tokens: Callable[[Column], Column] = estimated_tokens
+    section_tokens: int = 1 << 18
+    count_tokens: Callable[[Column], Column] = most_tokens
 
 
 def chat_windows(turns: DataFrame, template: Template = Template(), budget: Budget = Budget()) -> DataFrame:
@@ -100,10 +100,10 @@ def chat_windows(turns: DataFrame, template: Template = Template(), budget: Budg
     No turn is cut. One that does not fit beside the system turn gets a window of its own, which is
     marked ``over_budget``. A null role or text is empty. Turns are ordered by number, null last, then by
     role and text, and a repeated row is a turn of its own. Rows without ``conv_id`` are left out, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives no windows.
     """
     sections = _sections(turns, template, budget)
-    spans = sections.select("conv_id", "section", "part", F.posexplode(_spans(budget)).alias("window", "span"))
+    spans = sections.select("conv_id", "section", F.posexplode(_spans(budget)).alias("window", "span"))
     lengths = F.transform("span.turns", lambda turn: F.length(turn["text"]))
     spans = with_computed(spans, "ends", running(lengths, operator.add))
 
@@ -115,7 +115,7 @@ def chat_windows(turns: DataFrame, template: Template = Template(), budget: Budg
     n_tokens = F.aggregate("span.turns", F.lit(0).cast("long"), lambda total, turn: total + turn["tokens"])
     return spans.select(
         "conv_id",
-        F.struct("section", "part", "window").alias("position"),
+        F.struct("section", "window").alias("position"),
         F.array_join("span.turns.text", "").alias("text"),
         F.array_compact(F.transform("span.turns", loss_span)).alias("loss_spans"),
         "span.n_repeated",
@@ -159,52 +159,56 @@ def read_back(windows: DataFrame, template: Template = Template()) -> DataFrame:
     )
 
 
-def _sections(turns: DataFrame, template: Template, budget: Budget) -> DataFrame:
-    """One row per section with its formatted ``turns`` in order, each with the tokens ``through`` its end."""
-    turn, section = F.col("turn"), F.col("section")
+def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Each turn with its ``tokens`` in its own ``section``, and again wherever a later section needs it as context."""
     rows = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        "turn",
-        # Turns without a number make up the last section.
-        F.coalesce(F.floor(turn / budget.section_turns), F.lit(2**63 - 1)).alias("section"),
-        or_empty(F.col("role")).alias("role"),
-        or_empty(F.col("text")).alias("text"),
+        "conv_id", "turn", or_empty(F.col("role")).alias("role"), or_empty(F.col("text")).alias("text")
     )
-    in_order = [F.asc_nulls_last("turn"), "role", "text"]
-    ends_section = F.pmod(turn, F.lit(budget.section_turns)) >= budget.section_turns - budget.history_turns
-    origins = F.when(ends_section, F.lit([_OWN, _CARRIED])).otherwise(F.lit([_OWN]))
-    placed = rows.withColumn("origin", F.explode(origins))
-    placed = placed.withColumn("section", F.when(F.col("origin") == _OWN, section).otherwise(section + 1))
-
-    system_turns = first_per_group(rows.where(F.col("role") == SYSTEM), ["conv_id"], in_order)
-    retained = look_up(
-        rows.select("conv_id", "section").distinct(),
-        system_turns.withColumnRenamed("section", "home"),
-        {"conv_id": F.col("conv_id")},
-    )
-    retained = retained.where(F.col("home") < section).drop("home").withColumn("origin", F.lit(_RETAINED))
-
-    in_section = Window.partitionBy("conv_id", "section").orderBy(*in_order, "origin")
-    so_far = in_section.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Only rows that share turn numbers can overfill a section. They are split into parts.
-    part = F.floor((F.row_number().over(so_far) - 1) / (2 * budget.section_turns + budget.history_turns))
-    measured = (
-        placed.unionByName(retained)
-        .withColumn("tokens", (budget.count_tokens(F.col("text")) + _TOKENS_PER_TURN).cast("long"))
-        .withColumns({"through": F.sum("tokens").over(so_far), "part": part})
-        .withColumn("text", template.escaped(F.col("text")))
+    rows = rows.withColumn("tokens", (budget.count_tokens(F.col("text")) + _TOKENS_PER_TURN).cast("long"))
+    lengths = rows.groupBy("conv_id").agg(F.sum("tokens").alias("length"))
+    long_ones, n_long = staged_with_count(lengths.where(F.col("length") > budget.section_tokens))
+    undivided = {"section": F.lit(0).cast("long"), "is_own": F.lit(True)}
+    if not n_long:
+        return rows.withColumns(undivided)
+
+    # Numbering the rows lets even equal ones be sorted into different ranges.
+    long = staged(rows.join(long_ones, "conv_id", "left_semi").withColumn("row_no", F.monotonically_increasing_id()))
+    ranked = with_preceding_sums(long, ["conv_id"], [*_in_order(), "row_no"], rank=F.lit(1), before=F.col("tokens"))
+    ranked = staged(ranked.withColumn("section", F.floor(F.col("before") / budget.section_tokens)))
+    firsts = ranked.groupBy("conv_id", "section").agg(F.min("rank").alias("first"))
+    system = ranked.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(F.min("rank").alias("system"))
+    context = F.array_union(F.sequence(F.col("first") - budget.history_turns, "first"), F.array("system"))
+    needed = look_up(firsts, system, {"conv_id": F.col("conv_id")}).withColumn("rank", F.explode(context))
+    carried = needed.where(F.col("rank") < F.col("first")).join(ranked.drop("section"), ["conv_id", "rank"])
+    parts = (
+        rows.join(long_ones, "conv_id", "left_anti").withColumns(undivided),
+        ranked.withColumn("is_own", F.lit(True)),
+        carried.withColumn("is_own", F.lit(False)),
     )
+    return union_all(part.select(*rows.columns, *undivided) for part in parts)
+
+
+def _in_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _sections(turns: DataFrame, template: Template, budget: Budget) -> DataFrame:
+    """One row per section with its formatted ``turns`` in order, each with the tokens ``through`` its end."""
+    in_section = Window.partitionBy("conv_id", "section").orderBy("is_own", *_in_order())
+    through = F.sum("tokens").over(in_section.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    measured = _in_sections(turns, budget).withColumn("through", through)
+    measured = measured.withColumn("text", template.escaped(F.col("text")))
     opening = F.concat(F.lit(template.begin), template.escaped(F.col("role")), F.lit(template.separator))
     formatted = F.struct(
         "through",
         "tokens",
-        "origin",
+        "is_own",
         (F.col("role") == SYSTEM).alias("is_system"),
         (F.col("role") == ASSISTANT).alias("is_answer"),
         F.length("text").alias("n_chars"),
         F.concat(opening, "text", F.lit(template.end)).alias("text"),
     )
-    return measured.groupBy("conv_id", "section", "part").agg(F.sort_array(F.collect_list(formatted)).alias("turns"))
+    return measured.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list(formatted)).alias("turns"))
 
 
 def _spans(budget: Budget) -> Column:
@@ -237,7 +241,7 @@ def _spans(budget: Budget) -> Column:
 
         def place(spans: Column, index: Column) -> Column:
             fits_last = turns[index]["through"] <= F.try_element_at(spans, F.lit(-1))["reach"]
-            stays = (turns[index]["origin"] != _OWN) | fits_last
+            stays = ~turns[index]["is_own"] | fits_last
             return F.when(stays, spans).otherwise(F.concat(spans, F.array(opened_at(index))))
 
         def filled(span: Column, following: Column) -> Column:
