@@ -3,16 +3,18 @@
 import html
 import re
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.support import by_key, tuples
+from tests.support import Tables, by_key, tuples
 from waycairn.llm import queries
 from waycairn.llm.corpus import read_table
 from waycairn.llm.html_blocks import page_blocks
-from waycairn.llm.html_text import main_text
+from waycairn.llm.html_text import BlockRules, main_text
 
 PAGES = "page_id long, url string, html string"
 FIRST = " ".join(["The path to the top of the hill is steep and it runs by a wood."] * 4)
@@ -20,8 +22,47 @@ SECOND = " ".join(["Der Weg ist im Winter nicht frei und die Hütte auf dem Berg
 MIDDLING = "This is one of the lines that are long enough to judge but not to be sure of."
 LINKS = '<div><a href="/a">Home</a> | <a href="/b">Walks in the hills</a></div>'
 KEYWORDS = ", ".join(["boots, tents, maps, poles, stoves, ropes, lamps, socks, jackets, flasks, gloves"] * 3)
+POLISH = " ".join(["Szlak prowadzi przez gęsty las, potem wzdłuż potoku aż pod szczyt góry."] * 4)
+RUSSIAN = " ".join(["Тропа ведёт через густой лес и выходит к озеру у подножия горы."] * 4)
 
 CASES = {
+    **{
+        f"a wrapper named {name} hides nothing, but the sidebar in it goes": (
+            f'<div class="cookie-bar">{SECOND}</div><div class="{name}"><{tag}><p>{FIRST}</p><p>End.</p></{tag}>'
+            f'<div class="sidebar"><p>{MIDDLING}</p></div></div>',
+            f"{FIRST}\nEnd.",
+        )
+        for name, tag in (("content-sidebar-wrap", "article"), ("layout sidebar-right", "article"), ("modal", "main"))
+    },
+    "a teaser does not displace the prose": (
+        f"<main><p>{FIRST}</p><article>Read this too</article><p>{SECOND}</p></main>",
+        f"{FIRST}\n{SECOND}",
+    ),
+    "a form around named content": (f'<form>{LINKS}<div id="content"><p>{FIRST}</p></div></form>', FIRST),
+    "a form around bare prose": (f"<form>{LINKS}<p>{FIRST}</p></form>", FIRST),
+    "prose in languages without listed stop words": (
+        f"{LINKS}<div><p>{POLISH}</p><p>Koniec.</p></div>{LINKS}<p>{RUSSIAN}</p>",
+        f"{POLISH}\nKoniec.\n{RUSSIAN}",
+    ),
+    "a section named after its subject stays, and one named after its form goes": (
+        f'<article><p>{FIRST}<section id="related-work"><h2>Related work</h2><p>Little.</section>'
+        f'<div class="related-posts">{MIDDLING}</div></article>',
+        f"{FIRST}\nRelated work\nLittle.",
+    ),
+    "a linked title and a sentence around a link": (
+        f'<article><h1><a href="/a">Title</a></h1><p>{FIRST}<p>See <a href="/b">the whole report</a>.</article>',
+        f"Title\n{FIRST}\nSee the whole report.",
+    ),
+    "the header of the main part": (f"<main><header><h1>Title</h1></header><p>{FIRST}</main>", f"Title\n{FIRST}"),
+    "comments under a name or a count": (
+        f'<p>{FIRST}</p><div id="disqus_thread">{SECOND}</div><div><h3>3 comments</h3><p>{SECOND}</div><p>{FIRST}',
+        f"{FIRST}\n{FIRST}",
+    ),
+    "an unmarked article starts at its title": (
+        f"{LINKS}<div>{MIDDLING}</div><h1>Title</h1><p>Brief.</p>{LINKS}",
+        "Title\nBrief.",
+    ),
+    "a padded reference": (f"<p>&#{'0' * 200}65;&#{'9' * 200};", "A\ufffd"),
     "marked furniture goes even if it reads like prose": (
         f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{FIRST}</div><main>
         <article class="post tag-social"><header><h1>Title</h1></header><p>{FIRST}<div class="ad-slot">Buy</div><p>End.
@@ -72,9 +113,40 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("page, expected", CASES.values(), ids=CASES)
-def test_main_text(tables, page, expected):
-    assert tuples(main_text(tables.of(PAGES, [(1, "u", page)]))) == [(1, "u", expected)]
+@pytest.fixture(scope="module")
+def extracted(spark):
+    pages = Tables(spark).of(PAGES, [(1, name, page) for name, (page, _) in CASES.items()])
+    return by_key(main_text(pages), "url", "text")
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_main_text(extracted, name):
+    assert extracted[name] == CASES[name][1]
+
+
+def test_every_order_of_plain_blocks_equals_a_plain_second_pass(tables):
+    texts = {"good": FIRST, "nearly": MIDDLING, "short": "So.", "bad": KEYWORDS}
+    pages = [kinds for kinds in product(texts, repeat=5) if "good" in kinds]
+
+    def is_kept(kinds, at):
+        ways = kinds[at::-1], kinds[at:]
+        sides = (next((kind for kind in way if kind in ("good", "bad")), "bad") for way in ways)
+        return list(sides).count("good") >= (1 if kinds[at] == "nearly" else 2)
+
+    rows = [(n, "", "".join(f"<div><p>{texts[kind]}</p></div>" for kind in kinds)) for n, kinds in enumerate(pages)]
+    expected = ["\n".join(texts[kind] for at, kind in enumerate(kinds) if is_kept(kinds, at)) for kinds in pages]
+    assert by_key(main_text(tables.of(PAGES, rows)), "page_id", "text") == dict(enumerate(expected))
+
+
+def test_the_block_rules_alone_find_the_stored_articles(spark, data_dir):
+    pages = read_table(spark, data_dir, "pages")
+    renamed = F.regexp_replace("html", r"<(/?)(?:article|main|nav|footer|header|aside|div)\b[^>]*>", "<$1div>")
+    bare = pages.withColumn("html", renamed)
+    no_rules = BlockRules(short_length=0, long_length=0, high_stop_density=0, max_link_density=1)
+
+    expected = set(tuples(main_text(pages)))
+    assert len(expected & set(tuples(main_text(bare)))) >= 0.99 * len(expected)
+    assert not expected & set(tuples(main_text(bare, no_rules)))
 
 
 def test_odd_rows_and_an_empty_table(tables):

@@ -7,9 +7,13 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-BLOCKS = "array<struct<text string, link_chars int, zone int, is_heading boolean, parent int>>"
+BLOCKS = "array<struct<text string, link_chars int, zone int, heading int, parent int>>"
 # Where a block lies: in page furniture, in no marked part, in the main part, or in an article.
 FURNITURE, UNMARKED, MAIN, ARTICLE = -1, 0, 1, 2
+# A form, or an element whose name suggests furniture. Either may also be wrapped around the whole content.
+_SUSPECT = -2
+# Unless content is marked inside it, a suspect element needs this many characters to count as such a wrapper.
+_LEAST_WRAPPED_CHARS = 200
 
 # HTML elements by how they are laid out.
 _INLINE = frozenset(
@@ -19,16 +23,30 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes script style textarea title".split())
 _UNSEEN = frozenset("audio button canvas datalist noscript object select svg template video".split())
+_HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 # Elements whose end tag may be left out, and the open elements that they then close.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    _COMMENT_WORDS,
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup related share sharing sidebar "
+    "social subscribe widget".split(),
+)
+# Words that tell the form or the place of such a part.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container content entry form icons inline inner left links "
+    "list main page panel post posts right section signup site slot stories this tools top wrap wrapper".split()
+)
+# What stands above readers' comments.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|one) (?:comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?):?"
+    r"|comments \(\d+\)|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
 # Whole classes and ids that mark an article, or the main part of a page.
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:-(?:body|content|text))?")
@@ -45,18 +63,24 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|_+")
+_ZERO_PADDING = re.compile(r"(?<=&#)0+(?=[0-9])")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits. ``container`` and ``parent`` number the blocks around it."""
+    """An open element, with what it inherits.
+
+    ``container`` and ``parent`` number the blocks around it, and ``suspect`` the innermost suspect element.
+    It ``is_vouched_for`` if markup within that one calls it content.
+    """
 
     tag: str = ""
     zone: int = UNMARKED
-    in_form: bool = False
+    suspect: int = 0
+    is_vouched_for: bool = False
     hidden: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: int = 0
     container: int = 0
     parent: int = 0
 
@@ -76,17 +100,30 @@ def page_blocks(html: str) -> list[tuple]:
             page.open(tag, markup["attributes"], at)
     page.add_text(html[at:])
     page.end_block()
-    return page.blocks
+    return page.blocks()
 
 
 class _Page:
     """The open elements and the text since the last block ended."""
 
     def __init__(self):
-        self.blocks: list[tuple] = []
+        self._blocks: list[tuple[str, int, _Element]] = []
+        self._suspect_around: dict[int, int] = {}
         self._stack, self._open_tags = [_Element()], Counter()
         self._parts: list[tuple[str, _Element]] = []
         self._after_break = False
+        self._thread: int | None = None
+
+    def blocks(self) -> list[tuple]:
+        """The finished blocks. Suspect elements are furniture, except those around the bulk of the page's text."""
+        wrappers, suspect = {0}, self._holder_of_content()
+        while suspect:
+            wrappers.add(suspect)
+            suspect = self._suspect_around[suspect]
+        return [
+            (text, link_chars, owner.zone if owner.suspect in wrappers else FURNITURE, owner.heading, owner.parent)
+            for text, link_chars, owner in self._blocks
+        ]
 
     def open(self, tag: str, attributes: str, number: int) -> None:
         if tag == "br" and not self._after_break:
@@ -101,21 +138,23 @@ class _Page:
         if self._stack[-1].tag in _CLOSES.get(tag, ()):
             self.close(self._stack[-1].tag)
         if tag not in _VOID and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
+            self._suspect_around[number] = self._stack[-1].suspect
             self._stack.append(_opened(self._stack[-1], tag, attributes, number))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         while self._open_tags[tag]:
-            closed = self._stack.pop().tag
-            self._open_tags[closed] -= 1
-            if closed not in _INLINE:
+            closed = self._stack.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag not in _INLINE:
                 self.end_block()
-            if closed == tag:
+                self._thread = None if closed.container == self._thread else self._thread
+            if closed.tag == tag:
                 break
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].hidden:
-            decoded = unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+            decoded = unescape(_HUGE_REFERENCE.sub("�", _ZERO_PADDING.sub("", text))) if "&" in text else text
             self._parts.append((decoded, self._stack[-1]))
             self._after_break &= text.isspace()
 
@@ -130,39 +169,62 @@ class _Page:
             parts = [(text, element) for text, element in parts if element.zone != FURNITURE]
         link_chars = sum(len(" ".join(text.split())) for text, element in parts if element.in_link)
         text = " ".join("".join(text for text, _ in parts).split())
-        zone = FURNITURE if owner.in_form else owner.zone
-        self.blocks.append((text, link_chars, zone, owner.in_heading, owner.parent))
+        # A thread of comments runs from its heading to the end of the element around that.
+        if self._thread is None and owner.heading > 1 and not link_chars and _COMMENTS_HEADING.fullmatch(text):
+            self._thread = owner.parent
+        self._blocks.append((text, link_chars, owner if self._thread is None else owner._replace(zone=FURNITURE)))
+
+    def _holder_of_content(self) -> int:
+        """The suspect element that has the most text outside links, or 0 if the rest of the page has a fair share."""
+        chars, vouched = Counter({0: 0}), Counter()
+        for text, link_chars, owner in self._blocks:
+            if owner.zone != FURNITURE:
+                if owner.heading == 1 and owner.is_vouched_for:
+                    return owner.suspect
+                chars[owner.suspect] += len(text) - link_chars
+                vouched[owner.suspect] += (len(text) - link_chars) * owner.is_vouched_for
+        rivals = [rival for rival in chars if not rival or vouched[rival] or chars[rival] >= _LEAST_WRAPPED_CHARS]
+        # Marked content counts tenfold, and what is under no suspicion fourfold.
+        return max(rivals, key=lambda suspect: (chars[suspect] + 9 * vouched[suspect]) * (1 if suspect else 4))
 
 
 def _opened(outer: _Element, tag: str, attribute_text: str, number: int) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     hides = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    is_block = tag not in _INLINE
+    is_block, mark = tag not in _INLINE, _mark(outer.zone, tag, attributes)
     return _Element(
         tag=tag,
-        zone=_zone(outer.zone, tag, attributes),
-        # Some sites wrap the whole page in a form, so an article within one is not part of it.
-        in_form=tag == "form" or outer.in_form and tag not in ("article", "main"),
+        zone=FURNITURE if mark == FURNITURE else max(outer.zone, mark) if mark > UNMARKED else outer.zone,
+        suspect=number if mark == _SUSPECT else outer.suspect,
+        is_vouched_for=mark > UNMARKED or outer.is_vouched_for and mark == UNMARKED,
         hidden=outer.hidden or tag in _UNSEEN or bool(hides),
         in_link=outer.in_link or tag == "a" and "href" in attributes,
-        in_heading=outer.in_heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
+        heading=_HEADINGS.get(tag, outer.heading),
         container=number if is_block else outer.container,
         parent=outer.container if is_block else outer.parent,
     )
 
 
-def _zone(outer: int, tag: str, attributes: dict[str, str]) -> int:
-    """The zone of an element's content, given the zone around it."""
+def _mark(outer: int, tag: str, attributes: dict[str, str]) -> int:
+    """The zone that an element's own markup claims, or ``_SUSPECT``, given the zone around it."""
     if tag == "main" or attributes.get("role") == "main":
-        return max(outer, MAIN)
+        return MAIN
     if outer == FURNITURE or tag in ("html", "body"):
-        return outer
+        return UNMARKED
     naming = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
     names = [name for name in _WORD_BREAK.sub("-", naming).lower().split() if not _DESCRIPTIVE.search(name)]
-    marks = {word for name in names for word in name.split("-")} & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    # An article's own header holds its title.
-    if marks and not (outer == ARTICLE and marks == {"header"}):
+    signs = {tag} & _FURNITURE_TAGS
+    for words in (set(re.findall("[a-z]+", name)) for name in names):
+        # Within the content, a name such as "related-work" tells a section's subject.
+        names_subject = outer > UNMARKED and not words <= _FURNITURE_WORDS | _LAYOUT_WORDS
+        signs |= words & (_ADVERT_WORDS | _COMMENT_WORDS if names_subject else _FURNITURE_WORDS)
+    if outer > UNMARKED:
+        # The content's own header holds its title.
+        signs.discard("header")
+    if signs and (tag in signs or tag in _INLINE or signs & _COMMENT_WORDS):
         return FURNITURE
+    if signs or tag == "form":
+        return _SUSPECT
     if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
         return ARTICLE
-    return max(outer, MAIN) if any(map(_MAIN_NAME.fullmatch, names)) else outer
+    return MAIN if any(map(_MAIN_NAME.fullmatch, names)) else UNMARKED

@@ -5,6 +5,7 @@ second lets the ambiguous blocks inherit from their nearest decided neighbours,
 boilerplate come in runs (Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora", 2011).
 
 Reader comments and cookie notices read like prose, so markup that names a part of the page is heeded too.
+It cannot hide the bulk of the text, though, nor put a teaser in its place.
 Python only cuts the page into blocks. Both passes are column expressions, and nothing is shuffled.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.arrays import bound, running
 from waycairn.llm.batches import map_rows
-from waycairn.llm.html_blocks import BLOCKS, FURNITURE, UNMARKED, page_blocks
+from waycairn.llm.html_blocks import ARTICLE, BLOCKS, FURNITURE, MAIN, UNMARKED, page_blocks
 from waycairn.operators.relational import spread, with_computed
 
 # The commonest function words of English, German, French and Spanish.
@@ -34,6 +35,10 @@ STOP_WORDS = frozenset(
     """.split()
 )
 _BAD, _SHORT, _NEARLY_GOOD, _GOOD = range(4)
+_SENTENCE_END = r"(?:[.!?…](?!\w)|[。！？।؟])[\"'»”)]*"
+_SEPARATOR = "[,;|/·•]"
+# A marked article is a teaser if it is no longer than this share of the prose outside it.
+_TEASER_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -54,70 +59,112 @@ def main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds in page order. A page that is null, empty or all boilerplate gives the empty
     text. Unclosed and cut-off markup is read as far as it goes. Rows are handled one by one, also if
-    their ids are null or repeated, and other columns are ignored.
+    their ids are null or repeated, and other columns are ignored. An empty table gives no rows.
     """
 
     def start_task() -> Callable[[int, bytes, bytes], tuple]:
         return lambda page_id, url, html: (page_id, url, page_blocks((html or b"").decode(errors="replace")))
 
+    def labelled(block: Column, at: Column) -> Column:
+        return block.withField("label", _judged_alone(block, rules)).withField("at", at)
+
     raw = spread(pages.select(F.col("page_id").cast("long"), "url", "html"))
     cut = map_rows(raw, start_task, f"page_id long, url binary, blocks {BLOCKS}")
-    labelled = F.transform("blocks", lambda block: block.withField("label", _judged_alone(block, rules)))
-    judged = with_computed(cut, "blocks", labelled)
-    judged = with_computed(judged, "zone", _article_zone(F.col("blocks")))
-    judged = with_computed(judged, "blocks", _contenders(F.col("blocks"), F.col("zone")))
-    kept = _with_neighbours_heeded(F.col("blocks"), is_marked=F.col("zone") > UNMARKED)
+    blocks, title, zone = F.col("blocks"), F.col("title"), F.col("zone")
+    judged = with_computed(cut, "blocks", F.transform(blocks, labelled))
+    judged = with_computed(judged, "title", _title(blocks))
+    judged = with_computed(judged, "zone", _article_zone(blocks, title))
+    judged = with_computed(judged, "blocks", _contenders(blocks, title, zone, rules))
+    kept = _with_neighbours_heeded(blocks, is_marked=zone > UNMARKED)
     return judged.select("page_id", F.col("url").cast("string"), F.array_join(kept["text"], "\n").alias("text"))
 
 
 def _judged_alone(block: Column, rules: BlockRules) -> Column:
-    """The first pass. A lack of stop words condemns only a long block, and none within a marked article."""
+    """The first pass. A long block without stop words may be in another language, so only a list is condemned."""
     text, length = block["text"], F.length(block["text"])
-    is_unmarked = block["zone"] == UNMARKED
+    is_unmarked, is_long = block["zone"] == UNMARKED, length >= rules.long_length
 
     def by_stop_words(words: Column) -> Column:
         stops = F.size(F.filter(words, lambda word: word.isin(*sorted(rules.stop_words))))
+        is_list = ~text.rlike(_SENTENCE_END) & (F.regexp_count(text, F.lit(_SEPARATOR)) * 3 > F.size(words))
         return bound(
             stops / F.greatest(F.size(words), F.lit(1)),
-            lambda density: F.when((density >= rules.high_stop_density) & (length >= rules.long_length), _GOOD)
-            .when(density >= rules.low_stop_density, _NEARLY_GOOD)
-            .when(is_unmarked & (length >= rules.long_length), _BAD)
+            lambda density: F.when((density >= rules.high_stop_density) & is_long, _GOOD)
+            .when((density >= rules.low_stop_density) | is_long & ~is_list, _NEARLY_GOOD)
+            .when(is_unmarked & is_long, _BAD)
             .otherwise(_SHORT),
         )
 
+    # A title, or a sentence around a link, is not a menu entry.
+    is_sentence = text.rlike(rf"{_SENTENCE_END}\z") & (~is_unmarked | (block["link_chars"] < length))
+    may_belong = is_sentence | (block["heading"] == 1) | ~is_unmarked & (block["heading"] > 0)
     return (
-        F.when((block["zone"] == FURNITURE) | (block["link_chars"] > length * rules.max_link_density), _BAD)
-        .when(is_unmarked & text.contains("©") & (length < rules.long_length), _BAD)
+        F.when(block["zone"] == FURNITURE, _BAD)
+        .when(block["link_chars"] > length * rules.max_link_density, F.when(may_belong, _SHORT).otherwise(_BAD))
+        .when(is_unmarked & (text.startswith("©") | text.contains("©") & ~is_long), _BAD)
         .when(length < rules.short_length, _SHORT)
         .otherwise(bound(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0), by_stop_words))
     )
 
 
-def _article_zone(blocks: Column) -> Column:
-    """The most exact zone in which the page has anything but boilerplate."""
-    return F.coalesce(F.array_max(F.filter(blocks, lambda block: block["label"] != _BAD)["zone"]), F.lit(UNMARKED))
+def _title(blocks: Column) -> Column:
+    """The number of the first main heading that has text below it and at most one block of prose above; else -1."""
+    heads_text = F.transform(
+        blocks,
+        lambda block, at: (block["heading"] == 1) & (block["label"] != _BAD) & (F.get(blocks, at + 1)["label"] != _BAD),
+    )
+
+    def if_on_top(at: Column) -> Column:
+        prose_above = F.filter(blocks, lambda block, number: (number < at) & (block["label"] >= _NEARLY_GOOD))
+        return F.when(F.size(prose_above) <= 1, at).otherwise(-1)
+
+    return bound(F.array_position(heads_text, True) - 1, if_on_top)
+
+
+def _article_zone(blocks: Column, title: Column) -> Column:
+    """The most exact zone with any text, unless the prose outside it makes that a mere teaser."""
 
+    def chars(is_counted: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.filter(blocks, is_counted), F.lit(0), lambda total, block: total + F.length(block["text"]))
 
-def _contenders(blocks: Column, zone: Column) -> Column:
-    """The blocks of the article's zone, and a heading just above. If none is good, the best one is made so."""
+    def holds_article(zone: int) -> Column:
+        inside = chars(lambda block, _: (block["zone"] >= zone) & (block["label"] != _BAD))
+        outside = chars(lambda block, at: (block["zone"] < zone) & (block["label"] >= _NEARLY_GOOD) & (at > title))
+        return inside > outside * _TEASER_SHARE
 
-    def belongs(block: Column, at: Column) -> Column:
-        heads_it = block["is_heading"] & (block["label"] != _BAD) & (F.get(blocks, at + 1)["zone"] == zone)
-        return (zone == UNMARKED) | (block["zone"] == zone) | heads_it
+    return F.when(holds_article(ARTICLE), ARTICLE).when(holds_article(MAIN), MAIN).otherwise(UNMARKED)
+
+
+def _contenders(blocks: Column, title: Column, zone: Column, rules: BlockRules) -> Column:
+    """The blocks of the article's zone and a heading just above, with enough good ones for the others to follow.
+
+    The title is good, and what is unmarked and undecided above it is not. If stop words vouch for no
+    block, as in a language that the list lacks, the best block and all long ones are good.
+    """
+
+    def belongs(block: Column) -> Column:
+        heads_it = (block["heading"] > 0) & (block["label"] != _BAD) & (F.get(blocks, block["at"] + 1)["zone"] == zone)
+        is_teaser = (block["zone"] > zone) & (block["label"] == _SHORT) & (block["at"] != title)
+        return ((zone == UNMARKED) | (block["zone"] >= zone) | heads_it) & ~is_teaser
 
     def anchored(within: Column) -> Column:
-        def merit(block: Column, at: Column) -> Column:
-            return F.struct(block["label"].alias("label"), F.length(block["text"]), (-at).alias("earliness"))
-
-        def promoted(best: Column) -> Column:
-            return F.transform(
-                within,
-                lambda block, at: F.when(
-                    (at == -best["earliness"]) & (best["label"] != _BAD), block.withField("label", F.lit(_GOOD))
-                ).otherwise(block),
+        def merit(block: Column) -> Column:
+            return F.struct(block["label"].alias("label"), F.length(block["text"]), (-block["at"]).alias("earliness"))
+
+        def label(block: Column, best: Column) -> Column:
+            is_long = (block["label"] == _NEARLY_GOOD) & (F.length(block["text"]) >= rules.long_length)
+            return (
+                F.when(block["label"].isin(_BAD, _GOOD), block["label"])
+                .when(block["at"] == title, _GOOD)
+                .when((block["at"] < title) & (block["zone"] == UNMARKED), _BAD)
+                .when((best["label"] != _GOOD) & (is_long | (block["at"] == -best["earliness"])), _GOOD)
+                .otherwise(block["label"])
             )
 
-        return bound(F.array_max(F.transform(within, merit)), promoted)
+        def relabelled(best: Column) -> Column:
+            return F.transform(within, lambda block: block.withField("label", label(block, best)))
+
+        return bound(F.array_max(F.transform(within, merit)), relabelled)
 
     return bound(F.filter(blocks, belongs), anchored)
 
@@ -141,7 +188,7 @@ def _with_neighbours_heeded(blocks: Column, is_marked: Column) -> Column:
         easily = is_marked | (block["label"] == _NEARLY_GOOD)
         return (
             good_before & (good_after | easily | before["parent"].eqNullSafe(block["parent"]))
-            | good_after & (easily | block["is_heading"] | after["parent"].eqNullSafe(block["parent"]))
+            | good_after & (easily | (block["heading"] > 0) | after["parent"].eqNullSafe(block["parent"]))
         )
 
     # A decided block is its own nearest decided block on both sides, and so keeps its label.
