@@ -63,7 +63,7 @@ def exact_search(
         for batch in batches:
             yield from _tile_matches(shared.value, pa.table(batch), point_key, keep).to_batches()
 
-    return _best(points.mapInArrow(search, _match_schema(queries, points)), queries, point_key, keep)
+    return best_matches(points.mapInArrow(search, _match_schema(queries, points)), queries, point_key, keep)
 
 
 def indexed_search(
@@ -97,13 +97,14 @@ def indexed_search(
 
     def matches_in(visits: DataFrame) -> DataFrame:
         visits = visits.select(*queries.columns, F.explode("groups").alias("cluster_id"))
-        return _search_groups(visits, members.drop("similarity"), grouping.sizes, point_key, keep, tile_vectors)
+        return search_groups(visits, members.drop("similarity"), grouping.sizes, point_key, keep, tile_vectors)
 
     first = staged(matches_in(_with_groups(queries, shapes, nearest)))
     scores = F.sort_array(F.collect_list("score"), asc=False)
     standing = first.groupBy(*names).agg(F.get(scores, keep - 1).alias("to_beat"), F.max("spread").alias("spread"))
     informed = look_up(queries, standing, {name: F.col(name) for name in names})
-    return _best(first.union(matches_in(_with_groups(informed, shapes, promising))), queries, point_key, keep)
+    further = matches_in(_with_groups(informed, shapes, promising))
+    return best_matches(first.union(further), queries, point_key, keep)
 
 
 def _with_groups(
@@ -123,7 +124,7 @@ def _with_groups(
     return staged(queries.mapInArrow(add_groups, f"{queries.schema.toDDL()}, groups array<int>"))
 
 
-def _search_groups(
+def search_groups(
     visits: DataFrame, members: DataFrame, sizes: np.ndarray, point_key: Sequence[str], keep: int, tile_vectors: int
 ) -> DataFrame:
     """The best matches of each tile of each ``cluster_id`` that is visited. Other groups are not shuffled."""
@@ -153,7 +154,8 @@ def _match_schema(queries: DataFrame, points: DataFrame) -> StructType:
     return StructType(fields).add("score", "double").add("spread", "double").toNullable()
 
 
-def _best(matches: DataFrame, queries: DataFrame, point_key: Sequence[str], keep: int) -> DataFrame:
+def best_matches(matches: DataFrame, queries: DataFrame, point_key: Sequence[str], keep: int) -> DataFrame:
+    """The best of the tiles' matches for each of ``queries``, numbered in ``ord``."""
     best_first = F.rint(F.col("score") * _SCORE_STEPS).desc()
     return top_per_group(matches.drop("spread"), queries.drop("vector").columns, [best_first, *point_key], keep)
 
