@@ -10,8 +10,8 @@ from waycairn.operators import curation, place_graph, seeds
 from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.relational import spread
 from waycairn.operators.similar_places import similar_places
-from waycairn.operators.vectors import clustering, collection, embeddings, search, text_search
-from waycairn.plans import graph, vectors
+from waycairn.operators.vectors import clustering, collection, embeddings, search, text_search, word_search
+from waycairn.plans import graph, vector_store, vectors, word_index
 from waycairn.plans.places import PlacePipeline
 from waycairn.queries.places import latest_run, silver_history
 from waycairn.sources.raw import RawTables
@@ -54,6 +54,14 @@ def search_places_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("call_id", "ord", *PLACE_KEY, "score")
 
 
+def search_places_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of ``search_places_by_text``, from a stored index of posting lists instead of dense vectors."""
+    warehouse = Warehouse.scratch(spark)
+    word_index.publish_word_index(warehouse, curation.gold_places(silver_history(spark, data_dir)))
+    found = word_search.search_words(_text_searches(spark, data_dir), word_index.stored_word_index(warehouse))
+    return found.select("call_id", "ord", *PLACE_KEY, "score")
+
+
 def serve_place_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search answered from the collection as it stood at the time, with every hit's whole payload."""
     history = PlacePipeline(Warehouse.scratch(spark)).publish_history(silver_history(spark, data_dir))
@@ -74,6 +82,11 @@ def vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.withColumn("vector_dim", F.size("vector")).drop("vector")
 
 
+def serve_vector_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all refreshes into an indexed store, answering each search with five points as they were stored then."""
+    return vector_store.serve_calls(Warehouse.scratch(spark), _calls(spark, data_dir))
+
+
 def vector_collection_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the collection, and report per point whether it stays and how far it had drifted."""
     warehouse = Warehouse.scratch(spark)
