@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waycairn.functions.geo import flat_point
 from waycairn.operators.audit import bodies, chain, lineage, verify
 from waycairn.plans.audit import AuditTrail, PlanLedger, recover_plans
+from waycairn.plans.checkpoints import Checkpoints
 from waycairn.sources.audit_jsonl import read_audit_jsonl, write_audit_jsonl
 from waycairn.sources.raw import RawTables
 from waycairn.sources.scratch import new_folder
@@ -61,6 +62,13 @@ def audit_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify.verify(_log(spark, data_dir))
 
 
+def audit_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit the trail to a root hash with a proof per plan, and hold a copy of only its sealed events against it."""
+    log, checkpoints = _log(spark, data_dir), Checkpoints(Warehouse.scratch(spark))
+    checked = checkpoints.check(checkpoints.take(log), log.where(F.col("hash").isNotNull()))
+    return checked.withColumn("proof", F.array_join("proof", ";")).drop("continued")
+
+
 def audit_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sealed event's place in its chain, and whether its whole history is intact."""
     return lineage.walk_chains(_log(spark, data_dir))
