@@ -100,6 +100,6 @@ def event_body() -> Column:
     return json_object(*BODY_FIELDS)
 
 
-def distinct_events(audit: DataFrame) -> DataFrame:
-    """The content of each event once; a retried insert repeats the whole row."""
-    return audit.select(*EVENT_FIELDS).distinct()
+def distinct_events(audit: DataFrame, *further: str) -> DataFrame:
+    """The content of each event once, with any ``further`` columns; a retried insert repeats the whole row."""
+    return audit.select(*dict.fromkeys([*EVENT_FIELDS, *further])).distinct()

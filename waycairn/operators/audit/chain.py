@@ -53,9 +53,13 @@ def chain_head(audit: DataFrame) -> Head:
 
 
 def link_events(
-    events: DataFrame, chain_by: str | None = None, head: Head | DataFrame = Head(), leg_events: int = LEG_EVENTS
+    events: DataFrame,
+    chain_by: str | None = None,
+    head: Head | DataFrame = Head(),
+    leg_events: int = LEG_EVENTS,
+    order: Sequence[str] = _ORDER,
 ) -> DataFrame:
-    """Chain events in ``(ts, event_id)`` order, per ``chain_by`` or all in one chain; copies count once.
+    """Chain events by the columns ``order``, per ``chain_by`` or all in one chain; copies count once.
 
     Every chain continues from ``head``, or from its own row in a result of ``chain_heads``. The result
     has the events' content, ``seq``, ``prev_hash``, ``hash``, and ``is_head`` for the last of a chain.
@@ -63,18 +67,18 @@ def link_events(
     chain = _chain(chain_by)
     # Counting copies too can only overstate a length, and it keeps payloads out of this pass.
     long_chains = events.groupBy(chain.alias("chain")).count().where(F.col("count") > leg_events)
-    events = distinct_events(events).withColumns({"chain": chain, "body": event_body()})
+    events = distinct_events(events, *order).withColumns({"chain": chain, "body": event_body()})
     if long_chains.isEmpty():
-        return _link(_starting_at(events, head), ["chain"])
+        return _link(_starting_at(events, head), ["chain"], order)
 
     long_chains, total = staged_with(long_chains, events=F.sum("count"))
     events = staged(events)
     short, long = (events.join(long_chains, "chain", how) for how in ("left_anti", "left_semi"))
-    long = long.repartitionByRange(math.ceil(total["events"] / leg_events), "chain", *_ORDER)
+    long = long.repartitionByRange(math.ceil(total["events"] / leg_events), "chain", *order)
     long = staged(long.withColumn("range", F.spark_partition_id()), "range")
-    legs = _link(long.join(_relay(long, head), _LEG), _LEG)
+    legs = _link(long.join(_relay(long, head, order), _LEG), _LEG, order)
     legs = legs.withColumn("is_head", F.col("is_head") & F.col("next_range").isNull()).drop("next_range")
-    return _link(_starting_at(short, head), ["chain"]).unionByName(legs)
+    return _link(_starting_at(short, head), ["chain"], order).unionByName(legs)
 
 
 def _chain(chain_by: str | None) -> Column:
@@ -91,7 +95,7 @@ def _next_hash(previous: str, body: str) -> str:
     return hashlib.sha256((previous + body).encode()).hexdigest()
 
 
-def _relay(events: DataFrame, head: Head | DataFrame) -> DataFrame:
+def _relay(events: DataFrame, head: Head | DataFrame, order: Sequence[str]) -> DataFrame:
     """Each leg's starting ``seq`` and ``prev_hash``. The n-th legs of all chains are run together."""
     in_order = Window.partitionBy("chain").orderBy("range")
     numbering = {"turn": F.row_number().over(in_order), "next_range": F.lead("range").over(in_order)}
@@ -105,16 +109,16 @@ def _relay(events: DataFrame, head: Head | DataFrame) -> DataFrame:
         handed_over = (
             events.where(F.col("range").isin(ranges))
             .join(running.where(hands_over), _LEG)
-            .select("chain", "next_range", "seq", "prev_hash", *_ORDER, "body")
+            .select("chain", "next_range", "seq", "prev_hash", *order, "body")
             .groupBy("chain")
-            .applyInArrow(_hand_over, "chain string, range int, seq bigint, prev_hash string")
+            .applyInArrow(lambda leg: _hand_over(leg, order), "chain string, range int, seq bigint, prev_hash string")
         )
         running = starts.add(legs.join(handed_over, _LEG))
     return starts.read().drop("turn")
 
 
-def _hand_over(leg: pa.Table) -> pa.Table:
-    bodies = leg.select([*_ORDER, "body"]).sort_by([(name, "ascending") for name in _ORDER])["body"]
+def _hand_over(leg: pa.Table, order: Sequence[str]) -> pa.Table:
+    bodies = leg.select([*order, "body"]).sort_by([(name, "ascending") for name in order])["body"]
     return pa.table(
         {
             "chain": leg["chain"][:1],
@@ -125,7 +129,7 @@ def _hand_over(leg: pa.Table) -> pa.Table:
     )
 
 
-def _link(events: DataFrame, stretch: Sequence[str]) -> DataFrame:
+def _link(events: DataFrame, stretch: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Link the events of each ``stretch``, which all carry its starting ``seq`` and ``prev_hash``."""
     passed_on = events.drop(*stretch, "body", "seq", "prev_hash").columns
     schema = events.select(*passed_on, "seq", "prev_hash").schema.add("hash", "string").add("is_head", "boolean")
@@ -145,5 +149,5 @@ def _link(events: DataFrame, stretch: Sequence[str]) -> DataFrame:
             added = dict(zip(("seq", "prev_hash", "hash", "is_head"), zip(*links)))
             yield pa.record_batch({name: batch[name] for name in passed_on} | added)
 
-    is_last = F.lead("event_id").over(Window.partitionBy(*stretch).orderBy(*_ORDER)).isNull()
-    return events.withColumn("is_head", is_last).sortWithinPartitions(*stretch, *_ORDER).mapInArrow(link_sorted, schema)
+    is_last = F.lead("event_id").over(Window.partitionBy(*stretch).orderBy(*order)).isNull()
+    return events.withColumn("is_head", is_last).sortWithinPartitions(*stretch, *order).mapInArrow(link_sorted, schema)

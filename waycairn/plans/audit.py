@@ -104,8 +104,8 @@ class AuditTrail:
 class PlanLedger:
     """An append-only table with one hash chain per plan, so that all plans are sealed in parallel."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(PLAN_LEDGER)
+    def __init__(self, warehouse: Warehouse, spec: TableSpec = PLAN_LEDGER):
+        self.table = warehouse.table(spec)
 
     def append(self, offered: DataFrame, run_no: int | None = None, leg_events: int = LEG_EVENTS) -> int:
         """Chain the offered events that the ledger lacks onto their plans' stored heads; return how many.
