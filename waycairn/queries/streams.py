@@ -18,7 +18,10 @@ from waycairn.queries.planning import dossier_overview, lookups_in
 from waycairn.sources.raw import RawTables
 from waycairn.sources.warehouse import Warehouse
 from waycairn.streaming import audit, events, places, submissions
+from waycairn.streaming.composer import DossierComposer
+from waycairn.streaming.governance import GovernanceAgent
 from waycairn.streaming.sinks import LiveTable
+from waycairn.streaming.stalls import StallMonitor
 
 
 def stream_publish_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,22 @@ def stream_plan_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.readiness_table(warehouse).read().withColumn("missing_stages", joined(F.col("missing_stages")))
 
 
+def stream_stalled_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans that were not composed within a minute of their first event, and the stages that they waited for."""
+    monitor = StallMonitor(Warehouse.scratch(spark), limit_seconds=60)
+    monitor.watch(RawTables(spark, data_dir).stream("stage_events")).awaitTermination()
+    monitor.finish()
+    return monitor.stalled().withColumn("waiting_for", joined(F.col("waiting_for")))
+
+
+def stream_dossiers_from_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's draft from the parts published within 40 seconds of its request, with fallbacks for the rest."""
+    composer = DossierComposer(Warehouse.scratch(spark), wait_seconds=40)
+    composer.compose(RawTables(spark, data_dir).stream("stage_events")).awaitTermination()
+    composer.finish()
+    return composer.drafts().withColumn("missing_parts", joined(F.col("missing_parts")))
+
+
 def stream_stage_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly deliveries, distinct events and unreadable messages per stage."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
@@ -88,6 +107,15 @@ def stream_audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail.sealed_here().select("event_id", "plan_id", "action", "ts", "seq", "prev_hash", "hash")
 
 
+def stream_decisions_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal each valid review decision onto its plan's hash chain as it arrives, and return the ledger."""
+    raw = RawTables(spark, data_dir)
+    agent = GovernanceAgent(Warehouse.scratch(spark), raw.read("plan_requests"))
+    agent.follow(raw.stream("stage_events")).awaitTermination()
+    note = F.from_json("payload", "note string")["note"].alias("note")
+    return agent.chains.read().select("plan_id", "ts", "action", note, "actor", "event_id", "seq", "prev_hash", "hash")
+
+
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw answers into gold as they land, and return the resulting places."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)

@@ -27,7 +27,7 @@ def start(writer: DataStreamWriter, home: str, every: str | None) -> StreamingQu
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], home: str, every: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], home: str, every: str | None, mode: str = "update"
 ) -> StreamingQuery:
     """Start a stream that hands each batch's new or changed rows, and its number, to ``handle``."""
 
@@ -35,7 +35,7 @@ def for_each_batch(
         with staging_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy), home, every)
+    return start(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), home, every)
 
 
 class LiveTable:
