@@ -63,6 +63,25 @@ def test_planning_commands(spark, small_data_dir, warehouse, run, rows_in, tmp_p
     assert run("recover-plans").startswith(f"{rows_in('recovered_plan')} plans")
 
 
+def test_index_commands(run, rows_in, tmp_path):
+    run("backfill")
+    assert run("index-words") == f"{rows_in('gold_place')} places indexed"
+    assert len(run("search-words", "old bridge").splitlines()) == 5
+    assert run("load-lookups", "--load-no", "1") != run("load-lookups", "--load-no", "2") == "0 new records"
+    run("export-holdings", str(tmp_path / "holdings"), "--load-no", "1")
+    assert run("accept-forms", "--forgive-typos") == f"{rows_in('plan_request')} accepted requests"
+    assert run("serve-vectors") == f"{rows_in('vector_answer')} stored answers"
+
+
+def test_deadline_and_checkpoint_commands(run, rows_in):
+    assert run("stream-stalls", "--seconds", "8", "--finish") == f"{rows_in('stall_report')} stalled plans"
+    assert run("stream-drafts", "--seconds", "40") != "0 drafts"
+    run("stream-decisions")
+    assert rows_in("decision_ledger") == rows_in("audit_announcement") > 0
+    run("seal-audit")
+    assert run("check-checkpoint", run("take-checkpoint")) == f"{rows_in('audit_checkpoint_head')} intact"
+
+
 def test_model_commands(tables, run, rows_in, tmp_path, monkeypatch):
     # A stand-in for a language model, made up for the test.
     monkeypatch.setattr("waycairn.cli.jobs.ChatModel", lambda *_: lambda *_: '{"activity_type": "padel"}')

@@ -15,9 +15,13 @@ from waycairn.operators import extracts, place_graph, seeds
 from waycairn.operators.audit.verify import verify
 from waycairn.operators.completions import Model
 from waycairn.operators.dossiers import Lookups
-from waycairn.operators.intake import forms_from_descriptions
+from waycairn.operators.intake import forms_from_descriptions, gazetteer_entries
+from waycairn.operators.spelling import NameIndex
 from waycairn.operators.vectors.text_search import search_places
-from waycairn.plans import audit, graph, intake, places, planning, review, vectors
+from waycairn.operators.vectors.word_search import search_words
+from waycairn.plans import audit, graph, intake, places, planning, review, vector_store, vectors, word_index
+from waycairn.plans.checkpoints import Checkpoints
+from waycairn.plans.lookup_store import LookupStore
 from waycairn.queries.places import latest_run
 from waycairn.schemas import DESCRIPTIONS
 from waycairn.sources.audit_jsonl import write_audit_jsonl
@@ -30,6 +34,9 @@ from waycairn.sources.warehouse import Warehouse
 from waycairn.streaming import audit as audit_streams
 from waycairn.streaming import events as event_streams
 from waycairn.streaming import places as place_streams
+from waycairn.streaming.composer import DossierComposer
+from waycairn.streaming.governance import GovernanceAgent
+from waycairn.streaming.stalls import StallMonitor
 from waycairn.streaming.submissions import plan_submissions
 
 
@@ -67,6 +74,16 @@ class Jobs:
         hits = (f"{row.score:.3f} ({row.lat}, {row.lon}) {row.text}" for row in found)
         return "\n".join(textwrap.shorten(hit, 200) for hit in hits)
 
+    def index_words(self) -> str:
+        """Store the posting lists of the gold places."""
+        return f"{word_index.publish_word_index(self.warehouse, self._pipeline().gold.read())} places indexed"
+
+    def search_words(self, text: str) -> str:
+        """Find the places most similar to a text in the stored posting lists."""
+        asked = self.raw.spark.range(1).select(F.lit(text).alias("query_text"))
+        found = search_words(asked, word_index.stored_word_index(self.warehouse)).orderBy("ord").collect()
+        return "\n".join(f"{row.score:.3f} ({row.lat}, {row.lon}) {row.place!r}" for row in found)
+
     def merge_places(self) -> str:
         """Merge the gold places that have a like name and lie close together."""
         pipeline = self._pipeline()
@@ -95,14 +112,27 @@ class Jobs:
         """Keep only each place's newest vector."""
         vectors.compact(self.warehouse)
 
+    def serve_vectors(self) -> str:
+        """Apply the vector calls to the indexed store, and store the answers to their searches."""
+        return f"{vector_store.serve_calls(self.warehouse, self.raw.read('vector_calls')).count()} stored answers"
+
+    def load_lookups(self, load_no: int) -> str:
+        """Add the unseen features and sightings to the store that is read by location."""
+        harvest = self.raw.read("geo_features"), self.raw.read("sightings")
+        return f"{LookupStore(self.warehouse).load(*harvest, load_no)} new records"
+
+    def export_holdings(self, destination: str, load_no: int) -> None:
+        """Write what the lookup store holds around each plan's start, and how much of it came with a load or later."""
+        LookupStore(self.warehouse).holdings(self._requests(), load_no).write.parquet(destination)
+
     def import_tracks(self, folder: str | None) -> str:
         """Import GPX files."""
         files = read_gpx_folder(self.raw.spark, folder) if folder else self.raw.read("gpx_files")
         return f"{intake.import_tracks(self.warehouse, files).where('NOT readable').count()} unreadable files"
 
-    def accept_forms(self) -> str:
+    def accept_forms(self, forgive_typos: bool) -> str:
         """Turn forms into requests, using the imported tracks."""
-        return self._accept(self.raw.read("intake_forms"))
+        return self._accept(self.raw.read("intake_forms"), forgive_typos)
 
     def accept_descriptions(self, source: str, models: Sequence[Sequence[str]]) -> str:
         """Have a language model read free-text descriptions, and turn them into requests."""
@@ -171,6 +201,16 @@ class Jobs:
         events, edited, orphaned, forked = checked.agg(F.count("*"), *map(F.count_if, faults)).first()
         return f"{events} events: {edited} edited, {orphaned} without their predecessor, {forked} on a fork"
 
+    def take_checkpoint(self) -> str | None:
+        """Commit the stored audit trail to a root hash, and print it."""
+        return Checkpoints(self.warehouse).take(audit.AuditTrail(self.warehouse).table.read())
+
+    def check_checkpoint(self, root: str) -> str:
+        """Hold the stored audit trail against a checkpoint."""
+        checked = Checkpoints(self.warehouse).check(root, audit.AuditTrail(self.warehouse).table.read())
+        verdict = F.when(F.col("continued"), "continued").otherwise(F.col("verdict"))
+        return ", ".join(f"{count} {name}" for name, count in sorted(checked.groupBy(verdict).count().collect()))
+
     def export_audit(self, destination: str) -> None:
         """Export the sealed audit trail as JSON lines."""
         write_audit_jsonl(audit.AuditTrail(self.warehouse).table.read(), destination)
@@ -196,6 +236,26 @@ class Jobs:
         """Track which plans are ready for their next step."""
         return event_streams.track_readiness(self.warehouse, self.raw.stream("stage_events"), every=every)
 
+    def stream_stalls(self, seconds: int, every: str | None, finish: bool) -> str:
+        """Report the plans that are not composed in time."""
+        monitor = StallMonitor(self.warehouse, seconds)
+        monitor.watch(self.raw.stream("stage_events"), every).awaitTermination()
+        if finish:
+            monitor.finish()
+        return f"{monitor.stalled().count()} stalled plans"
+
+    def stream_drafts(self, seconds: int, every: str | None, finish: bool) -> str:
+        """Compose drafts from the parts that agents publish, waiting only so long for each."""
+        composer = DossierComposer(self.warehouse, seconds)
+        composer.compose(self.raw.stream("stage_events"), every).awaitTermination()
+        if finish:
+            composer.finish()
+        return f"{composer.drafts().count()} drafts"
+
+    def stream_decisions(self, every: str | None) -> StreamingQuery:
+        """Seal review decisions onto their plans' hash chains as they arrive."""
+        return GovernanceAgent(self.warehouse, self._requests()).follow(self.raw.stream("stage_events"), every)
+
     def stream_health(self, every: str | None) -> StreamingQuery:
         """Count stage events by the hour."""
         return event_streams.monitor_stages(self.warehouse, self.raw.stream("stage_events"), every)
@@ -221,9 +281,10 @@ class Jobs:
         tables = map(self.raw.read, ("service_replies", "weather_days", "geo_features", "sightings"))
         return Lookups(self.warehouse.table(intake.TRACK_SUMMARIES).read(), *tables)
 
-    def _accept(self, forms: DataFrame) -> str:
-        summaries = self.warehouse.table(intake.TRACK_SUMMARIES).read()
-        accepted = intake.accept_forms(self.warehouse, forms, self.raw.read("geo_features"), summaries)
+    def _accept(self, forms: DataFrame, forgive_typos: bool = False) -> str:
+        features, summaries = self.raw.read("geo_features"), self.warehouse.table(intake.TRACK_SUMMARIES).read()
+        names = NameIndex(gazetteer_entries(features)) if forgive_typos else None
+        accepted = intake.accept_forms(self.warehouse, forms, features, summaries, names)
         return f"{accepted.count()} accepted requests"
 
     def _answerer(

@@ -36,6 +36,11 @@ _ARGUMENTS = {
             "help": "a chat model, and the environment variable that holds its key; repeat it to add fallbacks",
         },
     ),
+    "forgive_typos": ("--forgive-typos", {"action": "store_true", "help": "locate misspelt place names too"}),
+    "load_no": ("--load-no", {"type": int, "required": True, "help": "the number of the harvest"}),
+    "seconds": ("--seconds", {"type": int, "required": True, "help": "how long a plan may take"}),
+    "finish": ("--finish", {"action": "store_true", "help": "no more events will come, so settle the open plans"}),
+    "root": ("root", {"help": "the root hash that take-checkpoint printed"}),
     "source": ("source", {"help": "a folder of Parquet files"}),
     "destination": ("destination", {"help": "a folder that does not exist yet"}),
     "place": ("place", {}),
