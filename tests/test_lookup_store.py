@@ -25,7 +25,8 @@ def all_over_europe(tables, table, count, **columns):
 
 def test_ranges_hold_every_position_in_reach(tables):
     rng = random.Random(1)
-    starts = [*CENTRES, (-90.0, 0.0), (89.6, -180.0), *((rng.uniform(-89, 89), rng.uniform(-180, 180)) for _ in range(60))]
+    starts = [*CENTRES, (-90.0, 0.0), (89.6, -180.0)]
+    starts += [(rng.uniform(-89, 89), rng.uniform(-180, 180)) for _ in range(60)]
     spots = [scattered(rng, start, 300 ** rng.random()) for start in starts for _ in range(150)] + [(90.0, 180.0)]
     ranges = curve.ranges_around(tables.of(POINTS, starts), 30)
     keyed = tables.of("lat double, lon double", spots).withColumn("key", curve.curve_key(F.col("lat"), F.col("lon")))
@@ -36,7 +37,8 @@ def test_ranges_hold_every_position_in_reach(tables):
 
 
 def test_an_outline_that_strays_is_read_by_every_search(tables):
-    shapes = [(1.0, 1.0), (1.01, 1.0)], [(1.0, 1.0), (3.0, 1.0)], [(None, None), (1.0, 1.0)], [(1.0, None)], [(1.0, 1.0)]
+    home = 1.0, 1.0
+    shapes = [home, (1.01, 1.0)], [home, (3.0, 1.0)], [(None, None), home], [(1.0, None)], [home]
     keys = by_key(tables("geo_features", *map(feature, shapes)), "feature_id", curve.feature_key())
     assert list(keys.values()) == [keys[4], curve.EVERYWHERE, curve.EVERYWHERE, curve.NOWHERE, keys[0]]
 
@@ -56,7 +58,8 @@ def test_holdings_equal_brute_force_in_crowded_cells_and_after_a_broken_load(tab
 
     def expected(start):
         seen = [n for n, spot in enumerate(spots) if n % 2 and haversine(start, spot) <= 10]
-        boxed = [n for n, spot in enumerate(spots) if not n % 2 and all(a - 0.1 <= b <= a + 0.1 for a, b in zip(start, spot))]
+        in_box = [all(a - 0.1 <= b <= a + 0.1 for a, b in zip(start, spot)) for spot in spots]
+        boxed = [n for n in range(0, len(spots), 2) if in_box[n]]
         articles = sum(haversine(start, spot) <= 8 for spot in spots)
         return articles, 0, len(seen), len(boxed), sum(n % 3 > 0 for n in seen + boxed)
 

@@ -174,7 +174,8 @@ def test_stretches_equal_brute_force_when_cells_are_tiled(tables):
     files = tables("gpx_files", *(dict(gpx_xml=gpx(path)) for path in paths))
 
     found = map_shapes.protected_stretches(files, features, Crowding(pairs=400))
-    lengths = [(f"t{n}.gpx", key, km_inside(pairwise(path), ring)) for n, path in enumerate(paths) for key, ring in shapes]
+    named = {f"t{number}.gpx": list(pairwise(path)) for number, path in enumerate(paths)}
+    lengths = [(name, key, km_inside(steps, ring)) for name, steps in named.items() for key, ring in shapes]
     assert_same_rows(tuples(found, "gpx_path", "feature_id", "inside_km"), [row for row in lengths if row[2] >= 0.001])
 
 
@@ -188,7 +189,8 @@ def test_the_stored_tracks_equal_brute_force(spark, data_dir):
     expected = []
     for key, vertices in areas:
         reach = max(haversine(vertices[0], vertex) for vertex in vertices) + lengths
-        near = [steps[at] for at in np.flatnonzero(6371 * np.linalg.norm(starts - vector(vertices[0]), axis=1) <= reach)]
+        away = 6371 * np.linalg.norm(starts - vector(vertices[0]), axis=1)
+        near = [steps[at] for at in np.flatnonzero(away <= reach)]
         for path in {step[0] for step in near}:
             expected.append((path, key, km_inside([step[1:] for step in near if step[0] == path], vertices)))
     found = tuples(tracks_through_protected_areas(spark, data_dir), "gpx_path", "feature_id", "inside_km")

@@ -43,7 +43,7 @@ def best_entries(texts, entries):
 
 
 def index_of(tables, *entries):
-    rows = (dict(kind="locality", **entry) if isinstance(entry, dict) else dict(kind="locality", name=entry) for entry in entries)
+    rows = (dict(kind="locality") | (entry if isinstance(entry, dict) else dict(name=entry)) for entry in entries)
     return NameIndex(intake.gazetteer_entries(tables("geo_features", *rows)))
 
 
@@ -91,7 +91,8 @@ def test_fewer_edits_beat_importance_and_short_texts_must_be_exact(tables):
 
 
 def test_the_intake_can_forgive_a_slip(tables, warehouse):
-    features = tables("geo_features", dict(kind="locality", name="Cercedilla"), dict(kind="locality", name="Ávila", lat=1))
+    entries = dict(kind="locality", name="Cercedilla"), dict(kind="locality", name="Ávila", lat=1)
+    features = tables("geo_features", *entries)
     forms = tables("intake_forms", dict(form=dict(activity_start="Cercedila", activity_end="ávila")))
     accepted = accept_forms(warehouse, forms, features, tables("gpx_files"), NameIndex(features))
     assert tuples(accepted, "activity_start.lat", "activity_start.label", "activity_end.lat", "resolved") == [

@@ -78,7 +78,7 @@ def angle_over(chord: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Arc:
-    """The shortest way from ``start`` to ``end``. It turns about the unit vector ``axis``, which is zero for a point."""
+    """The shortest way from ``start`` to ``end``, which turns about the unit vector ``axis`` (zero for a point)."""
 
     start: Vector
     end: Vector

@@ -29,7 +29,7 @@ def nearest_shapes(
     closed: bool = False,
     crowding: Crowding = Crowding(),
 ) -> DataFrame:
-    """For each distinct point (``at_lat``, ``at_lon``), ``shape_id``, ``distance_km`` and ``ord`` of its nearest shapes.
+    """``shape_id``, ``distance_km`` and ``ord`` of the nearest shapes of each distinct point (``at_lat``, ``at_lon``).
 
     If ``closed``, shapes of three or more vertices are rings, at distance 0 from all that they enclose.
     Distances are compared to the millimetre, the radius is inclusive, and ties go to the least id.
@@ -40,7 +40,8 @@ def nearest_shapes(
         distances = distances.unionByName(Rings(shapes, crowding).around(points).withColumn("distance_km", F.lit(0.0)))
     nearest = distances.groupBy(*POINT_KEY, "shape_id").agg(F.min("distance_km").alias("distance_km"))
     rounded = millimetres(F.col("distance_km"))
-    return top_per_group(nearest.where(rounded <= millimetres(F.lit(radius_km))), POINT_KEY, [rounded, "shape_id"], keep)
+    in_range = nearest.where(rounded <= millimetres(F.lit(radius_km)))
+    return top_per_group(in_range, POINT_KEY, [rounded, "shape_id"], keep)
 
 
 def outline_distances(

@@ -29,7 +29,7 @@ _CHOICE = 64
 
 
 def folded(text: Column) -> Column:
-    """The text in lower case, without accents, and with one space for each run of other things than letters and digits."""
+    """The text in lower case and without accents, with single spaces between its runs of letters and digits."""
 
     @F.arrow_udf("string")
     def decomposed(texts: pa.Array) -> pa.Array:
@@ -91,7 +91,8 @@ class NameIndex:
         lacking = F.bit_count(F.col("typed_bits").bitwiseAND(F.bitwise_not("gram_bits")))
         likely = pairs.where(can_align & (lacking <= _GRAM * F.col("allowed")))
         measured = with_computed(likely, "edits", F.levenshtein("typed", "spelling", self._max_edits))
-        return measured.where(F.col("edits").between(0, F.col("allowed"))).select("typed", "spelling", "edits").distinct()
+        matches = measured.where(F.col("edits").between(0, F.col("allowed")))
+        return matches.select("typed", "spelling", "edits").distinct()
 
 
 def _precedence() -> list[Column]:
