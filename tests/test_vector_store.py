@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import by_key, crashing_at, minutes, scanned, tuples
+from waycairn.operators.vectors.coded_search import Tile
 from waycairn.operators.vectors.matrices import unit_rows
 from waycairn.operators.vectors.quantizer import Quantizer
 from waycairn.plans.vector_store import VectorStore, serve_calls
@@ -72,8 +73,9 @@ def test_a_later_session_searches_a_part_of_the_index_and_upserts_only_append(sp
     assert [store.upsert(tables("vector_calls", *calls)) for calls in (few, few, unheard_of, few)] == [30, 0, 600, 0]
     assert before < set(store.index.lists.read().inputFiles())
     asked = searches(np.vstack([around(themes[:20], 30, rng), around(themes[20:], 30, rng)]), refresh=2)
-    answers = store.search(tables("vector_calls", *asked), tile_codes=100)
-    assert recall_of(answers, first + few + unheard_of + asked) > 0.95
+    for tile in (Tile(), Tile(queries=4, points=100)):
+        answers = store.search(tables("vector_calls", *asked), tile=tile)
+        assert recall_of(answers, first + few + unheard_of + asked) > 0.95
 
 
 @pytest.mark.parametrize("free_directions", [6, 768])
@@ -88,7 +90,8 @@ def test_recall_without_clusters_and_with_a_third_of_copies(tables, warehouse, f
 def test_small_collections_rejected_upserts_and_a_restart(tables, warehouse):
     a, b, c = np.eye(3, 768)[:, None]
     calls = searches(a, 0) + upserts(np.vstack([a, b]), 0, 1) + searches(np.vstack([a, 0 * a]), 1)
-    calls += upserts(np.vstack([c, 0 * c]), 0, 2) + upserts(a[:, :5], 2, 3) + searches(a + c, 4) + upserts(b, 7, 5)
+    calls += upserts(np.vstack([c, 0 * c]), 0, 2) + upserts(a[:, :5], 2, 3) + searches(0 * a, 3)
+    calls += searches(a + c, 4) + upserts(b, 7, 5)
     given = tables("vector_calls", *calls)
     with crashing_at("vector_index", written=False):
         serve_calls(warehouse, given)

@@ -7,47 +7,59 @@ and they are scored exactly. Nothing is learnt here, and pairs of a query and a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from waycairn.operators import tiles
 from waycairn.operators.relational import top_per_group
-from waycairn.operators.vectors import search
 from waycairn.operators.vectors.matrices import unit_matrix
-from waycairn.operators.vectors.quantizer import Quantizer
+from waycairn.operators.vectors.quantizer import Quantizer, SharedQuantizer
+from waycairn.operators.vectors.search import best_matches, match_schema, tile_matches
 from waycairn.sources.scratch import staged, staged_with
 
+LIST = "cluster_id"
 # Gives the current points of the named lists, with the columns that ``with_codes`` adds.
-OpenLists = Callable[[Sequence[int]], DataFrame]
+OpenLists = Callable[[list[int]], DataFrame]
+# Works on some queries and some points of a list that they all visit.
+Work = Callable[[pa.Table, pa.Table], pa.Table]
 
-# A tile's estimates take 64 MB.
-TILE_QUERIES, TILE_CODES = 512, 32_768
 _ROWS_AT_ONCE = 2048
 # A point is read if its estimate misses the score to beat by less than this many standard errors.
 _DOUBT = 3.0
-# In any case a tile offers this many points per wanted result, where its best one is in doubt.
+# Where any point is read for a query, so are this many of the next best per wanted result.
 _OFFERED_PER_RESULT = 4
 
 
-def with_codes(points: DataFrame, quantizer: Broadcast[Quantizer]) -> DataFrame:
-    """Add the list of each ``vector`` as ``cluster_id``, its ``code``, and that code's ``error``."""
+class Tile(NamedTuple):
+    """How many queries and points one task compares. No more queries than that are ever broadcast."""
+
+    queries: int = 1024
+    points: int = 8192
+
+
+def with_codes(points: DataFrame, quantizer: SharedQuantizer) -> DataFrame:
+    """Add the ``LIST`` of each ``vector``, its ``code``, and that code's ``error``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_slices(batches):
             lists, codes, errors = quantizer.value.encode(unit_matrix(rows["vector"]))
             added = lists.astype(np.int32), [code.tobytes() for code in codes], errors.astype(np.float32)
-            yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "cluster_id", "code", "error"])
+            yield pa.record_batch([*rows.columns, *added], [*rows.column_names, LIST, "code", "error"])
 
-    return points.mapInArrow(encode, f"{points.schema.toDDL()}, cluster_id int, code binary, error float")
+    return points.mapInArrow(encode, f"{points.schema.toDDL()}, {LIST} int, code binary, error float")
 
 
 def search_lists(
-    queries: DataFrame, open_lists: OpenLists, quantizer: Broadcast[Quantizer], keep: int, tile_codes: int = TILE_CODES
+    queries: DataFrame, open_lists: OpenLists, quantizer: SharedQuantizer, keep: int, tile: Tile = Tile()
 ) -> DataFrame:
     """For each query (``search_id``, ``vector``), ``keep`` close points with their exact ``score`` and ``ord``."""
 
@@ -56,41 +68,42 @@ def search_lists(
         return np.hstack([vectors @ _decoded(rows, quantizer.value).T for rows in _in_slices(coded.to_batches())])
 
     def best_estimates(asked: pa.Table, coded: pa.Table) -> pa.Table:
-        count = min(keep, len(coded)) if len(asked) else 0
-        best = np.partition(estimates(asked, coded), -count)[:, -count:] if count else np.empty(0, np.float32)
+        count = min(keep, len(coded))
+        best = np.partition(estimates(asked, coded), -count)[:, -count:]
         return pa.table({"search_id": np.repeat(asked["search_id"].to_numpy(), count), "to_beat": best.ravel()})
 
     def contenders(asked: pa.Table, coded: pa.Table) -> pa.Table:
-        wanted = np.zeros(len(coded), bool)
-        if len(asked) and len(coded):
-            errors = coded["error"].to_numpy() / quantizer.value.centres.shape[1] ** 0.5
-            wanted = _contending(estimates(asked, coded), errors, asked["to_beat"].to_numpy(), keep)
-        return coded.select(["cluster_id", "point_id"]).filter(wanted)
+        errors = coded["error"].to_numpy() / quantizer.value.centres.shape[1] ** 0.5
+        wanted = _contending(estimates(asked, coded), errors, asked["to_beat"].to_numpy(), keep)
+        return coded.select([LIST, "point_id"]).filter(wanted)
+
+    def exact_matches(asked: pa.Table, points: pa.Table) -> pa.Table:
+        return tile_matches(asked.select(["search_id", "vector"]), points.drop_columns(LIST), ["point_id"], keep)
 
+    def codes_in(lists: list[int]) -> DataFrame:
+        return open_lists(lists).select(LIST, "point_id", "code", "error")
+
+    informed = queries.withColumn("to_beat", F.lit(-1.0))
     if len(quantizer.value.centres) > 1:
-        visits, lists = _visits(queries, quantizer)
-        first_look = _in_tiles(visits, open_lists(lists), tile_codes, best_estimates, "search_id long, to_beat float")
+        first_look = _visiting(queries, quantizer, tile)(codes_in, best_estimates, "search_id long, to_beat float")
         last_kept = top_per_group(first_look, ["search_id"], [F.desc("to_beat")], keep).where(F.col("ord") == keep)
-        queries = staged(queries.join(last_kept.drop("ord"), "search_id", "left").fillna(-1.0, ["to_beat"]))
-    else:
-        queries = queries.withColumn("to_beat", F.lit(-1.0))
+        informed = staged(queries.join(last_kept.drop("ord"), "search_id", "left").fillna(-1.0, ["to_beat"]))
+    visit = _visiting(informed, quantizer, tile)
+    shortlist = visit(codes_in, contenders, f"{LIST} int, point_id string")
+    shortlist, found = staged_with(shortlist, lists=F.collect_set(LIST))
 
-    visits, lists = _visits(queries, quantizer)
-    shortlist = staged(_in_tiles(visits, open_lists(lists), tile_codes, contenders, "cluster_id int, point_id string"))
-    counts = dict(shortlist.groupBy("cluster_id").count().collect())
-    sizes = np.array([counts.get(number, 0) for number in range(len(quantizer.value.centres))])
-    points = open_lists(list(counts)).join(shortlist, "point_id", "left_semi").drop("code", "error")
-    matches = search.search_groups(visits.drop("to_beat"), points, sizes, ["point_id"], keep, search.TILE_VECTORS)
-    return search.best_matches(matches, queries.drop("to_beat"), ["point_id"], keep)
+    points = open_lists(list(found["lists"])).join(shortlist, "point_id", "left_semi").drop("code", "error")
+    matches = visit(lambda _lists: points, exact_matches, match_schema(queries, points.drop(LIST)).toDDL())
+    return best_matches(matches, queries, ["point_id"], keep)
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
 
 
 def _decoded(rows: pa.RecordBatch, quantizer: Quantizer) -> np.ndarray:
     codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    return quantizer.decode(rows["cluster_id"].to_numpy(), codes)
+    return quantizer.decode(rows[LIST].to_numpy(), codes)
 
 
 def _contending(estimates: np.ndarray, errors: np.ndarray, to_beat: np.ndarray, keep: int) -> np.ndarray:
@@ -102,32 +115,63 @@ def _contending(estimates: np.ndarray, errors: np.ndarray, to_beat: np.ndarray,
     return (in_doubt | is_offered).any(axis=0)
 
 
-def _visits(queries: DataFrame, quantizer: Broadcast[Quantizer]) -> tuple[DataFrame, list[int]]:
-    """Each query once per list that it opens, and those lists: its own, or with a score ``to_beat`` all in reach."""
+def _lists_visited(queries: pa.Table | pa.RecordBatch, quantizer: Quantizer) -> np.ndarray:
+    """Marks, per query, its own list or, if it has a score ``to_beat``, all lists in reach."""
+    vectors = unit_matrix(queries["vector"]).reshape(-1, quantizer.centres.shape[1])
+    if "to_beat" in queries.column_names:
+        return quantizer.lists_in_reach(vectors, queries["to_beat"].to_numpy())
+    return quantizer.nearest_lists(vectors)[:, None] == np.arange(len(quantizer.centres))
+
+
+def _visiting(
+    queries: DataFrame, quantizer: SharedQuantizer, tile: Tile
+) -> Callable[[OpenLists, Work, str], DataFrame]:
+    """A way to bring the queries and the points of their lists together, chosen by the number of queries."""
+    few = queries.limit(tile.queries + 1).toArrow()
+    if len(few) > tile.queries:
+        return partial(_in_tiles, *_routed(queries, quantizer), tile)
+    return partial(_in_place, queries.sparkSession.sparkContext.broadcast((few, _lists_visited(few, quantizer.value))))
+
+
+def _in_place(shared: Broadcast, open_lists: OpenLists, work: Work, schema: str) -> DataFrame:
+    """Send a few queries to where their lists are read, so that no point is shuffled."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, visited = shared.value
+        for batch in batches:
+            lists = batch[LIST].to_numpy()
+            for number in np.unique(lists):
+                members = pa.table(batch.filter(lists == number))
+                yield from work(queries.filter(visited[:, number]), members).to_batches()
+
+    return open_lists(np.flatnonzero(shared.value[1].any(axis=0)).tolist()).mapInArrow(scan, schema)
+
+
+def _routed(queries: DataFrame, quantizer: SharedQuantizer) -> tuple[DataFrame, list[int]]:
+    """Each query once per list that it visits, and those lists."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_slices(batches):
-            vectors = unit_matrix(rows["vector"])
-            if "to_beat" in rows.column_names:
-                asking, lists = np.nonzero(quantizer.value.lists_in_reach(vectors, rows["to_beat"].to_numpy()))
-            else:
-                asking, lists = np.arange(len(rows)), quantizer.value.nearest_lists(vectors)
-            yield pa.record_batch({"search_id": rows["search_id"].take(asking), "cluster_id": lists.astype(np.int32)})
+            asking, lists = np.nonzero(_lists_visited(rows, quantizer.value))
+            yield pa.record_batch({"search_id": rows["search_id"].take(asking), LIST: lists.astype(np.int32)})
 
-    routes = queries.mapInArrow(route, "search_id long, cluster_id int")
-    routes, opened = staged_with(routes, lists=F.collect_set("cluster_id"))
-    return queries.join(routes, "search_id"), list(opened["lists"])
+    routes, found = staged_with(queries.mapInArrow(route, f"search_id long, {LIST} int"), lists=F.collect_set(LIST))
+    return queries.join(routes, "search_id"), list(found["lists"])
 
 
 def _in_tiles(
-    visits: DataFrame, points: DataFrame, tile_codes: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    visits: DataFrame, lists: list[int], tile: Tile, open_lists: OpenLists, work: Work, schema: str
 ) -> DataFrame:
-    """Apply ``work`` to blocks of each list's visitors and codes, so that a large or popular list takes many tasks."""
-    asked = visits.groupBy("cluster_id").agg(tiles.block_count(F.count("*"), TILE_QUERIES).alias("left_blocks"))
-    stored = points.groupBy("cluster_id").agg(tiles.block_count(F.count("*"), tile_codes).alias("right_blocks"))
+    """Pair blocks of each list's visitors and points, so that a large or popular list takes many tasks."""
+    points, nothing = open_lists(lists), to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def if_both_sides(queries: pa.Table, members: pa.Table) -> pa.Table:
+        return work(queries, members.drop_columns(list(tiles.TILE))) if len(queries) and len(members) else nothing
+
+    asked = visits.groupBy(LIST).agg(tiles.block_count(F.count("*"), tile.queries).alias("left_blocks"))
+    stored = points.groupBy(LIST).agg(tiles.block_count(F.count("*"), tile.points).alias("right_blocks"))
     # One row per list, and the number of lists is bounded.
-    layout, tile = F.broadcast(asked.join(stored, "cluster_id")), ["cluster_id", *tiles.TILE]
-    left = tiles.left_tiles(visits.join(layout, "cluster_id"), F.col("search_id"))
-    coded = points.select("cluster_id", "point_id", "code", "error")
-    right = tiles.right_tiles(coded.join(layout, "cluster_id"), F.col("point_id"))
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(work, schema)
+    layout, key = F.broadcast(asked.join(stored, LIST)), [LIST, *tiles.TILE]
+    left = tiles.left_tiles(visits.join(layout, LIST), F.col("search_id"))
+    right = tiles.right_tiles(points.join(layout, LIST).select(*points.columns, *layout.columns[1:]), F.col("point_id"))
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(if_both_sides, schema)

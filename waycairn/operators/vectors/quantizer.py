@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from waycairn.operators.vectors import clustering
 
@@ -85,6 +85,18 @@ class Quantizer:
         return lead * cosine <= self.reach * separation * np.sqrt(1 - cosine**2)
 
 
+class SharedQuantizer:
+    """A broadcast quantizer. Only its arrays travel, so executors need no copy of this package."""
+
+    def __init__(self, spark: SparkSession, quantizer: Quantizer):
+        self._fields = spark.sparkContext.broadcast(vars(quantizer))
+
+    @property
+    def value(self) -> Quantizer:
+        """The quantizer."""
+        return Quantizer(**self._fields.value)
+
+
 def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     # Rounding hides the last bits, which can differ with a row's position in its batch.
     return (vectors @ centres.T).round(12).argmax(axis=1)

@@ -61,9 +61,9 @@ def exact_search(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _tile_matches(shared.value, pa.table(batch), point_key, keep).to_batches()
+            yield from tile_matches(shared.value, pa.table(batch), point_key, keep).to_batches()
 
-    return best_matches(points.mapInArrow(search, _match_schema(queries, points)), queries, point_key, keep)
+    return best_matches(points.mapInArrow(search, match_schema(queries, points)), queries, point_key, keep)
 
 
 def indexed_search(
@@ -97,7 +97,7 @@ def indexed_search(
 
     def matches_in(visits: DataFrame) -> DataFrame:
         visits = visits.select(*queries.columns, F.explode("groups").alias("cluster_id"))
-        return search_groups(visits, members.drop("similarity"), grouping.sizes, point_key, keep, tile_vectors)
+        return _search_groups(visits, members.drop("similarity"), grouping.sizes, point_key, keep, tile_vectors)
 
     first = staged(matches_in(_with_groups(queries, shapes, nearest)))
     scores = F.sort_array(F.collect_list("score"), asc=False)
@@ -124,7 +124,7 @@ def _with_groups(
     return staged(queries.mapInArrow(add_groups, f"{queries.schema.toDDL()}, groups array<int>"))
 
 
-def search_groups(
+def _search_groups(
     visits: DataFrame, members: DataFrame, sizes: np.ndarray, point_key: Sequence[str], keep: int, tile_vectors: int
 ) -> DataFrame:
     """The best matches of each tile of each ``cluster_id`` that is visited. Other groups are not shuffled."""
@@ -132,14 +132,14 @@ def search_groups(
         tiles.block_count(F.count("*"), tile_vectors).alias("left_blocks"),
         tiles.block_count(F.lit(sizes)[F.col("cluster_id")], tile_vectors).alias("right_blocks"),
     )
-    schema = _match_schema(visits.drop("cluster_id"), members.drop("cluster_id"))
+    schema = match_schema(visits.drop("cluster_id"), members.drop("cluster_id"))
     identity = F.struct(*visits.drop("vector").columns)
     # The layout has one row per group, and there are at most MAX_GROUPS of them.
     asked, stored = (side.join(F.broadcast(layout), "cluster_id") for side in (visits, members))
     tile = ["cluster_id", *tiles.TILE]
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _tile_matches(left.drop_columns(tile), right.drop_columns(tile), point_key, keep)
+        return tile_matches(left.drop_columns(tile), right.drop_columns(tile), point_key, keep)
 
     return (
         tiles.left_tiles(asked, identity)
@@ -149,7 +149,8 @@ def search_groups(
     )
 
 
-def _match_schema(queries: DataFrame, points: DataFrame) -> StructType:
+def match_schema(queries: DataFrame, points: DataFrame) -> StructType:
+    """The columns of ``tile_matches``."""
     fields = [*queries.drop("vector").schema, *points.drop("vector").schema]
     return StructType(fields).add("score", "double").add("spread", "double").toNullable()
 
@@ -160,7 +161,7 @@ def best_matches(matches: DataFrame, queries: DataFrame, point_key: Sequence[str
     return top_per_group(matches.drop("spread"), queries.drop("vector").columns, [best_first, *point_key], keep)
 
 
-def _tile_matches(asked: pa.Table, stored: pa.Table, point_key: Sequence[str], keep: int) -> pa.Table:
+def tile_matches(asked: pa.Table, stored: pa.Table, point_key: Sequence[str], keep: int) -> pa.Table:
     """Each query's best points in one tile, with the ``spread`` of all its scores there."""
     stored = stored.sort_by([(name, "ascending") for name in point_key])
     queries, points = unit_matrix(asked["vector"]), unit_matrix(stored["vector"])

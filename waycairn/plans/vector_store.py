@@ -10,14 +10,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.relational import union_all
 from waycairn.operators.vectors import coded_search, collection
-from waycairn.operators.vectors.quantizer import Quantizer
+from waycairn.operators.vectors.quantizer import Quantizer, SharedQuantizer
 from waycairn.plans.vectors import COLLECTION, REJECTED_UPSERTS
 from waycairn.sources.scratch import staged_with, staged_with_count, staging_scope
 from waycairn.sources.warehouse import Table, TableSpec, Warehouse
@@ -40,7 +39,7 @@ class Generation(NamedTuple):
 
     number: int
     learnt_from: int
-    quantizer: Broadcast[Quantizer]
+    quantizer: SharedQuantizer
     lists: Table
 
 
@@ -56,7 +55,7 @@ class VectorStore:
     def points(self, lists: list[int] | None = None) -> DataFrame:
         """The current points, optionally only from the partitions of some lists."""
         if self.index is None:
-            return self._warehouse.spark.createDataFrame([], _lists_spec(0).columns).drop("retires")
+            return self._warehouse.spark.createDataFrame([], _lists_spec(0).columns).limit(0).drop("retires")
         rows = self.index.lists.read()
         rows = rows if lists is None else rows.where(F.col("cluster_id").isin(lists))
         return rows.where(~F.col("retires")).join(rows.where("retires"), "call_id", "left_anti").drop("retires")
@@ -89,16 +88,16 @@ class VectorStore:
             self._learn(self.points().join(retired, "call_id", "left_anti").select(*_POINT).union(written))
         return counted["written"]
 
-    def search(self, calls: DataFrame, keep: int = 5, tile_codes: int = coded_search.TILE_CODES) -> DataFrame:
+    def search(self, calls: DataFrame, keep: int = 5, tile: coded_search.Tile = coded_search.Tile()) -> DataFrame:
         """The rows of ``ANSWERS`` for the usable searches among ``calls``: close points, with their true scores."""
         if self.index is None:
-            return calls.sparkSession.createDataFrame([], ANSWERS.columns)
+            return calls.sparkSession.createDataFrame([], ANSWERS.columns).limit(0)
         queries = collection.searches(calls).select(F.col("call_id").alias("search_id"), "vector")
 
         def open_lists(lists: list[int]) -> DataFrame:
             return self.points(lists).drop("refreshed_at").withColumnRenamed("call_id", "upsert_call_id")
 
-        found = coded_search.search_lists(queries, open_lists, self.index.quantizer, keep, tile_codes)
+        found = coded_search.search_lists(queries, open_lists, self.index.quantizer, keep, tile)
         answer = "ord", "point_id", "upsert_call_id", *PLACE_KEY, "score"
         return found.select(F.col("search_id").alias("call_id"), *answer)
 
@@ -113,7 +112,7 @@ class VectorStore:
         self.index = index
 
     def _generation(self, number: int, learnt_from: int, quantizer: Quantizer) -> Generation:
-        shared = self._warehouse.spark.sparkContext.broadcast(quantizer)
+        shared = SharedQuantizer(self._warehouse.spark, quantizer)
         return Generation(number, learnt_from, shared, self._warehouse.table(_lists_spec(number)))
 
     @staticmethod
