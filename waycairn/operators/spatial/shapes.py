@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waycairn.functions.geo import EARTH_RADIUS_KM, millimetres
 from waycairn.functions.sphere import Vector, vector_columns
-from waycairn.operators.relational import look_up, spread_by, top_per_group, union_all
+from waycairn.operators.relational import look_up, spread_by, top_per_group, union_all, with_computed
 from waycairn.operators.spatial import arcs, grid
 from waycairn.operators.spatial.arcs import own_arc
 from waycairn.operators.spatial.grid import POINT_KEY, Crowding
@@ -53,6 +53,7 @@ def outline_distances(
     spots = points.select(*POINT_KEY).withColumns(Vector.at(*map(F.col, POINT_KEY)).stored_as("spot"))
     spots = arcs.in_own_cell(spots, spot, grid_km)
     drawn = arcs.in_cells_around(arcs.in_pieces(outlines, piece_km).drop("piece"), arcs.middle_of(arc), grid_km)
+    drawn, limit_km = drawn.withColumn("limit_km", F.lit(radius_km + grid.SLACK_KM)), F.col("limit_km")
     # Cutting pays where a cell has more points than it will have parts, and far more arcs than a point keeps.
     crowding = crowding._replace(tile_probes=2 * grid.SPLIT, tile_candidates=keep)
 
@@ -64,16 +65,20 @@ def outline_distances(
         cut = census.layout.where(census.is_oversized)
         pairs.append(census.join(grid.outside(spots, cut), grid.outside(drawn, cut)))
         members = staged(arcs.in_own_cell(grid.inside(spots, cut), spot, grid_km, depth, name="part"))
-        drawn = staged(_needed_by_parts(members, grid.inside(drawn, cut), radius_km, keep))
+        drawn = staged(_needed_by_parts(members, grid.inside(drawn, cut), keep))
         spots = members.drop("cell").withColumnRenamed("part", "cell")
 
-    could_reach = (spot - arcs.middle_of(arc)).length() * EARTH_RADIUS_KM <= grid_km + grid.SLACK_KM
+    could_reach = (spot - arcs.middle_of(arc)).length() * EARTH_RADIUS_KM <= limit_km + piece_km / 2
     close = union_all([*pairs, census.join(spots, drawn)]).where(could_reach)
-    return close.select(*POINT_KEY, "shape_id", (arc.angle_to(spot) * EARTH_RADIUS_KM).alias("distance_km"))
+    measured = with_computed(close, "distance_km", arc.angle_to(spot) * EARTH_RADIUS_KM)
+    return measured.where(F.col("distance_km") <= limit_km).select(*POINT_KEY, "shape_id", "distance_km")
 
 
-def _needed_by_parts(members: DataFrame, drawn: DataFrame, radius_km: float, keep: int) -> DataFrame:
-    """Move each arc into those parts of its cell in which it can be the nearest arc of a kept shape."""
+def _needed_by_parts(members: DataFrame, drawn: DataFrame, keep: int) -> DataFrame:
+    """Move each arc into those parts of its cell in which it can be the nearest arc of a kept shape.
+
+    ``limit_km`` becomes the farthest that a kept shape can be from any point of the part.
+    """
     spot, low, high = map(Vector.named, ("spot", "low", "high"))
     box = Vector(*map(F.min, spot)).stored_as("low") | Vector(*map(F.max, spot)).stored_as("high")
     half_diagonal = (high - low).length() / 2
@@ -91,5 +96,5 @@ def _needed_by_parts(members: DataFrame, drawn: DataFrame, radius_km: float, kee
     by_shape = visits.groupBy("cell", "shape_id").agg(F.min(away).alias("last_kept_km"))
     last_kept = top_per_group(by_shape, ["cell"], ["last_kept_km"], keep).where(F.col("ord") == keep)
     judged = look_up(visits, staged(last_kept.select("cell", "last_kept_km")), {"cell": F.col("cell")})
-    needed = away <= F.least(F.col("last_kept_km") + part_km, F.lit(radius_km)) + part_km
-    return judged.where(needed).select(*drawn.columns)
+    narrowed = judged.withColumn("limit_km", F.least(F.col("last_kept_km") + part_km, "limit_km"))
+    return narrowed.where(away <= F.col("limit_km") + part_km).select(*drawn.columns)
