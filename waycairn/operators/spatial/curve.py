@@ -25,8 +25,9 @@ SPRAWL_KM = 10.0
 _KEY_BITS = 24
 # Searches cover cells of about 10 km. There are 4 million of them, which bounds what a search collects.
 _CELL_BITS = 11
-# A scan is given at most this many ranges. Where there are more, the smallest gaps are read too.
-_MAX_PUSHED_RANGES = 48
+# A scan is given at most this many ranges, and reads the smallest gaps too. With a few times more, the code
+# that Spark generates for the condition is too large for the JVM to compile.
+_MAX_PUSHED_RANGES = 16
 
 
 @dataclass(frozen=True)

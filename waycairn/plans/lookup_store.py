@@ -79,7 +79,7 @@ class LookupStore:
         features, sightings = self.features.within(ranges), self.sightings.within(ranges)
 
         def counted(rows: DataFrame, region: Region, **kinds: Column) -> DataFrame:
-            marked = rows.select("lat", "lon", *(kind.alias(name) for name, kind in kinds.items()))
+            marked = staged(rows.select("lat", "lon", *(kind.alias(name) for name, kind in kinds.items())))
             counts, totals = ([add(name).alias(name) for name in kinds] for add in (F.count_if, F.sum))
             return summarize_nearby(starts, marked, region, counts, totals, crowding)
 

@@ -97,7 +97,7 @@ class FilteredTable:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of the rows for each key that is not stored. Filters only choose the files; the keys there decide."""
         key = list(self.table.spec.key)
-        return rows.dropDuplicates(key).join(self.read(self.segments_with(rows)), key, "left_anti")
+        return rows.join(self.read(self.segments_with(rows)), key, "left_anti").dropDuplicates(key)
 
     def insert_new(self, rows: DataFrame, load_no: int) -> int:
         """Append the ``unseen`` rows, which makes a repeated load harmless; return how many."""
