@@ -29,7 +29,9 @@ from waycairn.sources.scratch import StagedSeries, self_cleaning, staged, staged
 _MAX_STRIDES, _MAX_STRIDE = 4, 16
 _SEGMENT_WORDS = 4096
 # Hiragana, katakana and Chinese characters.
-_UNSPACED_SCRIPTS = r"[\u3041-\u30FF\u3400-\u9FFF]"
+_UNSPACED_SCRIPTS = r"\u3041-\u30FF\u3400-\u9FFF"
+# The first alternative only spares plain words the slower second one.
+_WORD = r"[A-Z]++(?![^ .,])|[\p{L}\p{M}\p{N}&&[^" + _UNSPACED_SCRIPTS + r"]]+|\p{L}"
 
 
 @dataclass(frozen=True)
@@ -90,9 +92,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _words(text: Column) -> Column:
-    spaced = F.regexp_replace(text, _UNSPACED_SCRIPTS, " $0 ")
     # Upper case, because it also makes "ß" equal to the "SS" of a shouted copy.
-    return F.regexp_extract_all(F.upper(spaced), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.upper(text), F.lit(_WORD), 0)
 
 
 def _shingles_in_order(words: Column, matching: Matching) -> Column:
@@ -189,10 +190,10 @@ def _segments(texts: DataFrame, overlap: int) -> DataFrame:
 def _document_windows(segments: DataFrame, shapes: list[list[int]]) -> DataFrame:
     """Each segment with the ``position``, ``width`` and fingerprint ``bits`` of each of its windows.
 
-    Words are tallied once, in runs of the least stride. Longer strides add up pairs of those tallies,
+    Words are tallied once, in short runs. Longer strides add up pairs of those tallies,
     and a window adds up the tallies of its strides.
     """
-    stride, longest = shapes[0][0], shapes[-1][0]
+    stride, longest = min(shapes[0][0], simhash.FEW_WORDS), shapes[-1][0]
     tallied = with_computed(segments, f"tallies_{stride}", _word_tallies(F.col("words"), stride))
     while stride < longest:
         tallied = with_computed(tallied, f"tallies_{2 * stride}", _paired_tallies(F.col(f"tallies_{stride}")))
@@ -215,7 +216,7 @@ def _document_windows(segments: DataFrame, shapes: list[list[int]]) -> DataFrame
 def _word_tallies(words: Column, stride: int) -> Column:
     def tally(first: Column) -> Column:
         hashes = F.array(*(F.xxhash64(words[first + i]) for i in range(stride)))
-        return bound(hashes, lambda known: simhash.tally_of([known[i] for i in range(stride)]))
+        return bound(hashes, lambda known: simhash.tally_of_few([known[i] for i in range(stride)]))
 
     return F.transform(indexes(F.size(words) - stride + 1, stride), tally)
 

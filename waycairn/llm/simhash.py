@@ -14,9 +14,13 @@ from itertools import combinations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waycairn.functions.arrays import bound
+
 BLOCKS, BLOCK_BITS = 4, 16
 _LANES = tuple(f"lane_{shift}" for shift in range(8))
 _LOW_BITS = 0x0101010101010101
+# The counts of this many words fit in half a byte, the highest one of a signed long included.
+FEW_WORDS = 4
 
 
 def tally_of(hashes: Sequence[Column]) -> Column:
@@ -25,6 +29,17 @@ def tally_of(hashes: Sequence[Column]) -> Column:
     return F.struct(*(_total(votes).alias(name) for name, votes in zip(_LANES, lanes)))
 
 
+def tally_of_few(hashes: Sequence[Column]) -> Column:
+    """The ``tally_of`` up to ``FEW_WORDS`` hashes. Counting in half-bytes first takes half as many additions."""
+    votes = ([F.shiftright(value, shift).bitwiseAND(0x11 * _LOW_BITS) for value in hashes] for shift in range(4))
+
+    def widened(counts: Column) -> Column:
+        lanes = [counts[shift] for shift in range(4)] + [F.shiftright(counts[shift], 4) for shift in range(4)]
+        return F.struct(*(lane.bitwiseAND(0x0F * _LOW_BITS).alias(name) for name, lane in zip(_LANES, lanes)))
+
+    return bound(F.array(*map(_total, votes)), widened)
+
+
 def sum_of_tallies(tallies: Sequence[Column]) -> Column:
     """The votes of all words of the tallies."""
     return F.struct(*(_total([tally[name] for tally in tallies]).alias(name) for name in _LANES))
