@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import chained, crashing_at, in_time_order, minutes, tuples
+from tests.support import chained, crashing_at, in_time_order, minutes, run_sql, tuples
 from waycairn.operators.audit import merkle
 from waycairn.plans.checkpoints import Checkpoints
 from waycairn.queries.audit import audit_checkpoint
+from waycairn.queries.sql_forms import sql_for
+from waycairn.queries.streams import stream_decisions_to_ledger
 from waycairn.streaming.governance import GovernanceAgent
 
 
@@ -111,3 +113,13 @@ def test_decisions_are_sealed_and_announced_once_and_late_ones_join_the_end(tabl
     topic = F.concat(F.lit("outing/plan/"), "plan_id", F.lit("/audit"))
     assert tuples(agent().announcements.read(), "topic", "event_id") == tuples(agent().chains.read(), topic, "event_id")
     assert tuples(agent().invalid.read(), "problem") == [("unknown decision",), ("unknown plan",)]
+
+
+def test_the_stored_decisions_make_one_sound_chain_per_plan(spark, data_dir):
+    valid = set(tuples(run_sql(sql_for("valid_decisions"), data_dir)))
+    ledger = stream_decisions_to_ledger(spark, data_dir).orderBy("plan_id", "seq").collect()
+
+    assert [row[:4] for row in ledger] == sorted((plan_id, ts.isoformat(), *said) for plan_id, ts, *said in valid)
+    for _, links in groupby(ledger, lambda row: row.plan_id):
+        chain = [link.asDict() | {"payload": json.dumps({"note": link.note})} for link in links]
+        assert chain == chained(chain)

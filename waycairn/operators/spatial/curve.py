@@ -75,7 +75,7 @@ def feature_key() -> Column:
 def ranges_around(points: DataFrame, reach_km: float) -> KeyRanges:
     """Ranges with ``EVERYWHERE`` and the key of each position in reach of a point (``at_lat``, ``at_lon``)."""
     side, reach = 1 << _CELL_BITS, reach_km / EARTH_RADIUS_KM + 1e-9
-    cells = points.select(*_grid_indexes(F.col("at_lat"), F.col("at_lon"), _CELL_BITS)).distinct().toArrow()
+    cells = points.select(*_grid_indexes(F.col("at_lat"), F.col("at_lon"), _CELL_BITS)).distinct().toArrow().drop_null()
     occupied, covered = np.zeros((2, side, side), bool)
     occupied[tuple(indexes.to_numpy() for indexes in cells.columns)] = True
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.functions.times import clock_text
@@ -11,7 +11,7 @@ from waycairn.operators.dossiers import INPUT_FIELDS
 from waycairn.operators.spelling import NameIndex
 from waycairn.plans import audit
 from waycairn.schemas import RAW_SCHEMAS
-from waycairn.sources.scratch import staged
+from waycairn.sources.scratch import staged, staged_with
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 REQUESTS = TableSpec("plan_request", RAW_SCHEMAS["plan_requests"], key=("plan_id",))
@@ -55,20 +55,27 @@ def accept_forms(
     ``uploads`` are GPX files or their stored summaries. Every accepted request is audited. Returns
     them with their ``form_id`` and ``resolved``. An index of ``names`` forgives misspelt places.
     """
-    checked = staged(intake.normalize(intake.with_fields(forms)))
+    checked, among_forms = _staged_with_span(intake.normalize(intake.with_fields(forms)), "form_id")
     malformed = F.col("error").isNotNull()
     reason = F.concat(F.lit("malformed "), F.col("error"))
-    warehouse.table(QUARANTINE).insert_new(checked.where(malformed).withColumn("reason", reason))
+    warehouse.table(QUARANTINE).insert_new(checked.where(malformed).withColumn("reason", reason), among_forms)
 
     requests = warehouse.table(REQUESTS)
     endpoints = intake.labelled_endpoints(tracks.summaries_named_by(checked.where(~malformed), uploads), features)
-    accepted = staged(
+    accepted, among_plans = _staged_with_span(
         intake.locate(checked.where(~malformed), features, endpoints, names)
         .withColumn("plan_id", intake.plan_id_of(F.col("form_id")))
-        .select("form_id", *requests.schema.names, "resolved")
+        .select("form_id", *requests.schema.names, "resolved"),
+        "plan_id",
     )
-    requests.insert_new(accepted)
-    warehouse.table(ACCEPTED_FORMS).insert_new(accepted)
+    requests.insert_new(accepted, among_plans)
+    warehouse.table(ACCEPTED_FORMS).insert_new(accepted, among_forms)
     submitted = accepted.withColumns({name: clock_text(F.col(name)) for name in intake.DEFAULT_TIMES})
     audit.record(warehouse, submitted, "user", F.lit("submit_inputs"), F.col("submitted_at"), F.struct(*INPUT_FIELDS))
     return accepted
+
+
+def _staged_with_span(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """Stage rows, with a condition for the span of their keys. Ids grow with time, so it rules out most history."""
+    stored, span = staged_with(rows, least=F.min(key), greatest=F.max(key))
+    return stored, F.col(key).between(span["least"], span["greatest"])

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from waycairn.operators.dossiers import Lookups
+from waycairn.operators.intake import gazetteer_entries
 from waycairn.plans.intake import ACCEPTED_FORMS, accept_forms
 from waycairn.plans.planning import plan_requests
+from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import Warehouse
 from waycairn.streaming.sinks import for_each_batch
 
@@ -20,10 +22,10 @@ def plan_submissions(
     All ids follow from the form's, and every write is keyed by one. A batch that is replayed after a
     stop at any point therefore loses and repeats nothing.
     """
-    lookups = lookups.prepared()
+    gazetteer, lookups = staged(gazetteer_entries(lookups.geo_features)), lookups.prepared()
 
     def plan(batch: DataFrame, _batch_id: int) -> None:
-        accepted = accept_forms(warehouse, batch, lookups.geo_features, lookups.tracks)
+        accepted = accept_forms(warehouse, batch, gazetteer, lookups.tracks)
         plan_requests(warehouse, accepted, lookups, catalogue)
 
     return for_each_batch(forms, plan, warehouse.table(ACCEPTED_FORMS).home, every)
