@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Less than this angle, a few micrometres on Earth, may be rounding.
+_NOISE = 1e-12
+
 
 @dataclass(frozen=True, eq=False)
 class Vector:
@@ -99,6 +102,11 @@ class Arc:
         across = F.asin(F.least(F.abs(self.axis.dot(from_start)), F.lit(1.0)))
         return F.when(is_abeam, across).otherwise(angle_over(F.least(from_start.length(), from_end.length())))
 
+    def gap_to(self, other: Arc) -> Column:
+        """The least angle between two short arcs on the same side of the globe; 0 if they cross."""
+        from_ends = (one.angle_to(end) for one, its in ((self, other), (other, self)) for end in (its.start, its.end))
+        return F.when(self._parts_ends_of(other) & other._parts_ends_of(self), 0.0).otherwise(F.least(*from_ends))
+
     def meets_after(self, first: Vector, last: Vector, tolerance: float) -> Column:
         """After which angle the arc's great circle meets the short arc from ``first`` to ``last``; else null."""
         side, other_side = (self.axis.dot(end - self.start) for end in (first, last))
@@ -112,3 +120,7 @@ class Arc:
 
     def _heading(self) -> Vector:
         return self.axis.cross(self.start)
+
+    def _parts_ends_of(self, other: Arc) -> Column:
+        sides = [self.axis.dot(end - self.start) for end in (other.start, other.end)]
+        return (F.least(*sides) < -_NOISE) & (F.greatest(*sides) > _NOISE)

@@ -63,20 +63,21 @@ def access_notes(codes_per_element: Column) -> Column:
     return F.transform(stated, note)
 
 
+def coded_features(features: DataFrame) -> DataFrame:
+    """The nodes and ways that are worth a note, once for each ``code``. Only a node can be a barrier."""
+    kind, tags = F.col("kind"), F.col("tags")
+    codes = access_codes(tags["access"], F.when(kind == "node", tags["barrier"]))
+    return features.where(kind.isin("node", "way")).withColumn("code", F.explode(codes))
+
+
 def along_tracks(points: DataFrame, features: DataFrame, touch_km: float = TOUCH_KM) -> DataFrame:
     """Per track and code, how many such features the track touches, where first and how closely.
 
     Only features that carry a code enter the join. A position is searched once, however many tracks
     pass it or linger there, and meets each feature once, at the feature's nearest vertex.
     """
-    kind, tags = F.col("kind"), F.col("tags")
-    codes = access_codes(tags["access"], F.when(kind == "node", tags["barrier"]))
     positions = F.concat(F.array(F.struct("lat", "lon")), or_no_items(F.col("outline")))
-    obstacles = (
-        features.where(kind.isin("node", "way"))
-        .withColumn("code", F.explode(codes))
-        .select("feature_id", "code", F.inline(positions).alias("at_lat", "at_lon"))
-    )
+    obstacles = coded_features(features).select("feature_id", "code", F.inline(positions).alias("at_lat", "at_lon"))
     visits = points.groupBy("gpx_path", "lat", "lon").agg(F.min("position").alias("position"))
     spots = staged(visits.groupBy("lat", "lon").agg(F.count("*").alias("size")))
     touches = (

@@ -42,6 +42,7 @@ class Lookups:
     """The tables that requests are planned against.
 
     ``tracks`` are GPX files or their stored summaries. Without ``sightings`` no species are listed.
+    With ``whole_shapes``, a road that passes a start or a park around it counts even if no vertex is near.
     """
 
     tracks: DataFrame
@@ -49,6 +50,7 @@ class Lookups:
     weather_days: DataFrame
     geo_features: DataFrame
     sightings: DataFrame | None = None
+    whole_shapes: bool = False
 
     def prepared(self) -> Lookups:
         """Lookups for many batches, staged in an order that lets the scans of a small batch skip most rows.
@@ -117,7 +119,9 @@ def enrich(requests: DataFrame, lookups: Lookups) -> DataFrame:
     plans = routes.with_route(plans, summaries_named_by(requests, lookups.tracks))
     plans = weather.with_weather(plans, lookups.weather_days)
     # The widest columns come last, so that the earlier joins do not shuffle them.
-    around = surroundings.around_starts(requests, lookups.geo_features, lookups.sightings)
+    around = surroundings.around_starts(
+        requests, lookups.geo_features, lookups.sightings, whole_shapes=lookups.whole_shapes
+    )
     return transport.with_transport(look_up(plans, around, surroundings.at(F.col("activity_start"))))
 
 

@@ -5,14 +5,17 @@ A road can pass a start, and a park can surround it, although none of their vert
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.functions.arrays import or_no_items
-from waycairn.functions.geo import EARTH_RADIUS_KM
-from waycairn.operators import surroundings, tracks
+from waycairn.functions.geo import EARTH_RADIUS_KM, millimetres
+from waycairn.operators import access, surroundings, tracks
 from waycairn.operators.relational import look_up, union_all
-from waycairn.operators.spatial import Crowding, Rings, arcs, nearest_shapes
+from waycairn.operators.spatial import Crowding, Rings, arcs
+from waycairn.operators.spatial.lines import steps_near_lines
+from waycairn.operators.surroundings import shapes_of
 from waycairn.sources.scratch import staged
 
 ACCESS, AREA = "access", "area"
@@ -20,14 +23,6 @@ ACCESS, AREA = "access", "area"
 LEAST_INSIDE_KM = 0.001
 
 
-def shapes_of(features: DataFrame) -> DataFrame:
-    """Each feature that has any position as a shape: its own point, if it is complete, and then its outline."""
-    positions = F.concat(F.array(F.struct("lat", "lon")), or_no_items(F.col("outline")))
-    vertices = F.filter(positions, lambda vertex: vertex["lat"].isNotNull() & vertex["lon"].isNotNull())
-    shapes = features.select(F.col("feature_id").alias("shape_id"), vertices.alias("vertices"))
-    return shapes.where(F.size("vertices") > 0)
-
-
 def ways_and_areas(requests: DataFrame, features: DataFrame, crowding: Crowding = Crowding()) -> DataFrame:
     """Per plan and ``lookup``, the nearest features with their ``name``, ``access``, ``barrier`` and ``distance_km``.
 
@@ -36,20 +31,40 @@ def ways_and_areas(requests: DataFrame, features: DataFrame, crowding: Crowding
     """
     starts = surroundings.distinct_starts(requests)
     layers = {ACCESS: surroundings.access_features(), AREA: surroundings.protected_areas()}
+    fields = {path.rpartition(".")[2]: F.col(path) for path in ("feature_id", "name", "tags.access", "tags.barrier")}
 
     def found_by(lookup: str) -> DataFrame:
-        layer = layers[lookup]
-        shapes = shapes_of(features.where(layer.where))
-        hits = nearest_shapes(starts, shapes, layer.radius_km, layer.keep, closed=lookup == AREA, crowding=crowding)
-        return hits.withColumn("lookup", F.lit(lookup)).withColumnRenamed("shape_id", "feature_id")
-
-    candidates = features.where(layers[ACCESS].where | layers[AREA].where)
-    described = candidates.select("feature_id", "name", "tags.access", "tags.barrier")
-    hits = look_up(union_all(map(found_by, layers)), described, {"feature_id": F.col("feature_id")})
+        hits = surroundings.rank_by_shape(starts, features, replace(layers[lookup], fields=fields), crowding)
+        return hits.withColumn("lookup", F.lit(lookup))
+
+    hits = union_all(map(found_by, layers))
     return (
         look_up(requests.select("plan_id", "activity_start"), hits, surroundings.at(F.col("activity_start")))
         .where(F.col("ord").isNotNull())
-        .select("plan_id", "lookup", "ord", *described.columns, "distance_km")
+        .select("plan_id", "lookup", "ord", *fields, "distance_km")
+    )
+
+
+def restrictions_along(files: DataFrame, features: DataFrame, touch_km: float = access.TOUCH_KM) -> DataFrame:
+    """Per GPX file and access ``code``, the ``features`` whose line comes within ``touch_km`` of the track's line.
+
+    ``crossed`` counts those that the track meets. ``first_point`` is the position by which it has first come
+    near any, and ``nearest_km`` how near it gets. The gap between two segments is no part of a track.
+    """
+    coded = access.coded_features(features)
+    near = steps_near_lines(tracks.ground_covered(files), shapes_of(coded), touch_km)
+    by_feature = near.groupBy("gpx_path", "shape_id").agg(
+        F.min("position").alias("position"), F.min("distance_km").alias("distance_km")
+    )
+    return (
+        look_up(by_feature, coded.select("feature_id", "code"), {"feature_id": F.col("shape_id")})
+        .groupBy("gpx_path", "code")
+        .agg(
+            F.count("*").alias("features"),
+            F.count_if(millimetres(F.col("distance_km")) == 0).alias("crossed"),
+            F.min("position").alias("first_point"),
+            F.min("distance_km").alias("nearest_km"),
+        )
     )
 
 

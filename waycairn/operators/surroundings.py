@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.functions.arrays import first_distinct, without
+from waycairn.functions.arrays import first_distinct, or_no_items, without
 from waycairn.functions.text import first_non_empty, non_empty, or_empty, strip
 from waycairn.operators.access import access_codes, access_notes
 from waycairn.operators.relational import look_up, look_up_optional, union_all
 from waycairn.operators.replies import ADMIN_PARTS, label_of
-from waycairn.operators.spatial import Layer, as_lists, rank_nearby, summarize_nearby
+from waycairn.operators.spatial import Crowding, Layer, as_lists, nearest_shapes, rank_nearby, summarize_nearby
 from waycairn.sources.scratch import staged
 
 # The knowledge-base types that count as heritage.
@@ -143,6 +143,31 @@ def lists_nearby(points: DataFrame, rows: DataFrame, *layers: Layer) -> DataFram
     return as_lists(points, rank_nearby(points, rows, layers), {layer.name: layer.fields for layer in layers})
 
 
+def shapes_of(features: DataFrame) -> DataFrame:
+    """Each feature that has any position as a shape: its own point, if it is complete, and then its outline."""
+    positions = F.concat(F.array(F.struct("lat", "lon")), or_no_items(F.col("outline")))
+    vertices = F.filter(positions, lambda vertex: vertex["lat"].isNotNull() & vertex["lon"].isNotNull())
+    shapes = features.select(F.col("feature_id").alias("shape_id"), vertices.alias("vertices"))
+    return shapes.where(F.size("vertices") > 0)
+
+
+def rank_by_shape(points: DataFrame, features: DataFrame, layer: Layer, crowding: Crowding = Crowding()) -> DataFrame:
+    """Like ``rank_nearby`` for one layer of outlines, but a way is a whole line and an area all that it encloses."""
+    members, closed = features.where(layer.where), layer.name == protected_areas().name
+    hits = nearest_shapes(points, shapes_of(members), layer.radius_km, layer.keep, closed, crowding)
+    hits = hits.withColumnRenamed("shape_id", "feature_id").withColumn("layer", F.lit(layer.name))
+    described = members.select(*(value.alias(name) for name, value in layer.fields.items()))
+    return look_up(hits, described, {"feature_id": F.col("feature_id")})
+
+
+def _map_hits(starts: DataFrame, features: DataFrame, layers: Sequence[Layer], whole_shapes: bool) -> DataFrame:
+    shaped = [layer for layer in layers if whole_shapes and layer.outline is not None]
+    hits = [rank_by_shape(starts, features, layer) for layer in shaped]
+    if others := [layer for layer in layers if layer not in shaped]:
+        hits.append(rank_nearby(starts, features, others))
+    return union_all(hits)
+
+
 def named_areas(areas: Column) -> Column:
     """The first area of each non-empty name."""
 
@@ -195,16 +220,21 @@ def place_story(nearby_articles: Column, admin_text: Column) -> list[Column]:
 
 
 def around_starts(
-    requests: DataFrame, features: DataFrame, sightings: DataFrame | None = None, only: Sequence[str] = ()
+    requests: DataFrame,
+    features: DataFrame,
+    sightings: DataFrame | None = None,
+    only: Sequence[str] = (),
+    whole_shapes: bool = False,
 ) -> DataFrame:
     """``place_facts``, ``access_notes`` and ``terrain`` for each distinct start of ``requests``.
 
     Layers that a caller does not need can be left unsearched, and then count as empty: wildlife by
-    giving no ``sightings``, and map layers by naming the wanted ones in ``only``.
+    giving no ``sightings``, and map layers by naming the wanted ones in ``only``. Ways and areas are as
+    near as their nearest vertex, or with ``whole_shapes`` as any point on or in them.
     """
     starts = distinct_starts(requests)
     on_map = [articles(), heritage(), protected_areas(), access_features(), municipality(), elevation()]
-    hits = rank_nearby(starts, features, [layer for layer in on_map if not only or layer.name in only])
+    hits = _map_hits(starts, features, [layer for layer in on_map if not only or layer.name in only], whole_shapes)
     if not only or "articles" in only:
         # Extracts are long, so they are fetched for the kept articles instead of carried by each pair.
         texts = features.where(articles().where).select("feature_id", "tags.extract", "tags.url")

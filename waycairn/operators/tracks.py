@@ -34,6 +34,16 @@ def step_ends(files: DataFrame) -> DataFrame:
     return steps.select("gpx_path", (F.col("index") + 1).alias("position"), "pair.*")
 
 
+def ground_covered(files: DataFrame) -> DataFrame:
+    """Like ``step_ends``, and the first point of each segment is a step of no length, so that lone points count."""
+    point = F.col("pair.point")
+    previous = F.when(point["pt"] > 0, F.col("pair.previous")).otherwise(point)
+    position = (F.col("index") + 1).cast("bigint")
+    return _paired_points(files).where(point.isNotNull()).select(
+        "gpx_path", position.alias("position"), previous.alias("previous"), point.alias("point")
+    )
+
+
 def measured_points(files: DataFrame) -> DataFrame:
     """Each point with its ``position`` from 1 in the file, and the step that leads to it.
 

@@ -55,6 +55,12 @@ def access_along_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.along_tracks(staged(points), raw.read("geo_features"))
 
 
+def access_along_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restrictions and barriers that each track crosses or passes within 100 m, also between its points."""
+    raw = RawTables(spark, data_dir)
+    return map_shapes.restrictions_along(raw.read("gpx_files"), raw.read("geo_features"))
+
+
 def tracks_through_protected_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kilometres of each recorded track run inside each reserve or park, and the track's whole length."""
     raw = RawTables(spark, data_dir)

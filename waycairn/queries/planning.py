@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,10 +214,19 @@ def dossier_overview(*names: str) -> list[Column]:
     return [columns[name].alias(name) for name in names or columns]
 
 
+def _planned(raw: RawTables, lookups: dossiers.Lookups) -> DataFrame:
+    warehouse = Warehouse.scratch(raw.spark)
+    stored = planning.plan_requests(warehouse, raw.read("plan_requests"), lookups, raw.read("phrases"))
+    return stored.select("plan_id", "status", *dossier_overview())
+
+
 def plan_outings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan every request from end to end, and return one overview row per stored dossier."""
     raw = RawTables(spark, data_dir)
-    stored = planning.plan_requests(
-        Warehouse.scratch(spark), raw.read("plan_requests"), lookups_in(raw), raw.read("phrases")
-    )
-    return stored.select("plan_id", "status", *dossier_overview())
+    return _planned(raw, lookups_in(raw))
+
+
+def plan_outings_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``plan_outings``, with the roads that pass each start and the parks around it, however far their corners."""
+    raw = RawTables(spark, data_dir)
+    return _planned(raw, replace(lookups_in(raw), whole_shapes=True))
