@@ -139,10 +139,10 @@ class Jobs:
         descriptions = self.raw.spark.read.schema(DESCRIPTIONS).parquet(source)
         return self._accept(forms_from_descriptions(descriptions, _chat_models(models)))
 
-    def plan(self) -> str:
+    def plan(self, whole_shapes: bool) -> str:
         """Plan the raw and the accepted requests that have no dossier yet."""
         waiting = self._requests().join(self.warehouse.table(planning.DOSSIERS).read(), "plan_id", "left_anti")
-        stored = planning.plan_requests(self.warehouse, waiting, self._lookups(), self.raw.read("phrases"))
+        stored = planning.plan_requests(self.warehouse, waiting, self._lookups(whole_shapes), self.raw.read("phrases"))
         return f"{stored.count()} dossiers"
 
     def write_narratives(self, models: Sequence[Sequence[str]]) -> str:
@@ -159,10 +159,11 @@ class Jobs:
         """Write a report for each queued approval."""
         review.write_reports(self.warehouse, self.raw.read("phrases"))
 
-    def rebuild_modified(self) -> str:
+    def rebuild_modified(self, whole_shapes: bool) -> str:
         """Plan a request again, as a new draft, for each applied decision to modify it."""
         decisions, catalogue = self.warehouse.table(review.DECISION_LOG).read(), self.raw.read("phrases")
-        revisions = planning.rebuild_modified(self.warehouse, self._requests(), decisions, self._lookups(), catalogue)
+        lookups = self._lookups(whole_shapes)
+        revisions = planning.rebuild_modified(self.warehouse, self._requests(), decisions, lookups, catalogue)
         return f"{revisions.count()} revisions"
 
     def show_report(self, plan_id: str) -> str:
@@ -223,10 +224,10 @@ class Jobs:
         """Plan requests as they arrive, and publish their stage events."""
         return event_streams.publish_progress(self.warehouse, self.raw.stream("plan_requests"), self._lookups(), every)
 
-    def stream_submissions(self, every: str | None) -> StreamingQuery:
+    def stream_submissions(self, every: str | None, forgive_typos: bool, whole_shapes: bool) -> StreamingQuery:
         """Accept and plan forms as they arrive."""
         forms, catalogue = self.raw.stream("intake_forms"), self.raw.read("phrases")
-        return plan_submissions(self.warehouse, forms, self._lookups(), catalogue, every)
+        return plan_submissions(self.warehouse, forms, self._lookups(whole_shapes), catalogue, every, forgive_typos)
 
     def stream_deliveries(self, every: str | None) -> StreamingQuery:
         """Deliver stage events to the agents that subscribe to them."""
@@ -277,9 +278,9 @@ class Jobs:
     def _requests(self) -> DataFrame:
         return self.raw.read("plan_requests").unionByName(self.warehouse.table(intake.REQUESTS).read())
 
-    def _lookups(self) -> Lookups:
+    def _lookups(self, whole_shapes: bool = False) -> Lookups:
         tables = map(self.raw.read, ("service_replies", "weather_days", "geo_features", "sightings"))
-        return Lookups(self.warehouse.table(intake.TRACK_SUMMARIES).read(), *tables)
+        return Lookups(self.warehouse.table(intake.TRACK_SUMMARIES).read(), *tables, whole_shapes=whole_shapes)
 
     def _accept(self, forms: DataFrame, forgive_typos: bool = False) -> str:
         features, summaries = self.raw.read("geo_features"), self.warehouse.table(intake.TRACK_SUMMARIES).read()

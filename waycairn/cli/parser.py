@@ -37,6 +37,7 @@ _ARGUMENTS = {
         },
     ),
     "forgive_typos": ("--forgive-typos", {"action": "store_true", "help": "locate misspelt place names too"}),
+    "whole_shapes": ("--whole-shapes", {"action": "store_true", "help": "count roads and parks without a near vertex"}),
     "load_no": ("--load-no", {"type": int, "required": True, "help": "the number of the harvest"}),
     "seconds": ("--seconds", {"type": int, "required": True, "help": "how long a plan may take"}),
     "finish": ("--finish", {"action": "store_true", "help": "no more events will come, so settle the open plans"}),

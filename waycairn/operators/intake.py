@@ -88,7 +88,8 @@ def normalize(fields: DataFrame) -> DataFrame:
     return fields.withColumns({"activity_type": known_activity, **typed}).withColumn("error", error)
 
 
-def _name_key(name: Column) -> Column:
+def name_key(name: Column) -> Column:
+    """What a typed name and a gazetteer entry must share to match exactly."""
     return F.lower(strip(name))
 
 
@@ -105,7 +106,7 @@ def gazetteer_entries(features: DataFrame) -> DataFrame:
 
 def gazetteer(features: DataFrame) -> DataFrame:
     """The most important located entry (``match``) for each name, ignoring case and outer spaces."""
-    entries = gazetteer_entries(features).withColumn("name_key", _name_key(F.col("name")))
+    entries = gazetteer_entries(features).withColumn("name_key", name_key(F.col("name")))
     entries = entries.where(F.col("name_key") != "")
     best = first_per_group(entries, ["name_key"], [F.desc_nulls_last("importance"), "feature_id"])
     return best.select("name_key", F.struct("feature_id", "lat", "lon").alias("match"))
@@ -114,7 +115,7 @@ def gazetteer(features: DataFrame) -> DataFrame:
 def geocode(rows: DataFrame, text: Column, entries: DataFrame, into: str) -> DataFrame:
     """Add the struct ``into``: ``feature_id``, ``lat`` and ``lon``, or null and (0, 0) on a miss."""
     miss = F.struct(F.lit(None).alias("feature_id"), F.lit(0.0).alias("lat"), F.lit(0.0).alias("lon"))
-    matched = look_up(rows, entries, {"name_key": _name_key(text)})
+    matched = look_up(rows, entries, {"name_key": name_key(text)})
     return matched.withColumn(into, F.coalesce("match", miss)).drop("match")
 
 

@@ -48,6 +48,7 @@ def record(
     """Put one event per row, which has a ``plan_id``, into the outbox; return how many were new.
 
     An event's id follows from its plan, action and ``occasion``, so a rerun records nothing twice.
+    Only stored events within the span of these plans' ids can share one, so the others are not read.
     """
     events = rows.select(
         content_uuid(F.col("plan_id"), action, F.lit(occasion)).alias("event_id"),
@@ -57,7 +58,11 @@ def record(
         "plan_id",
         F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"),
     )
-    return warehouse.table(AUDIT_OUTBOX).insert_new(events)
+    outbox = warehouse.table(AUDIT_OUTBOX)
+    if not outbox.has_files():
+        return outbox.append(events)
+    least, greatest = rows.agg(F.min("plan_id"), F.max("plan_id")).first()
+    return outbox.insert_new(events, among=F.col("plan_id").between(least, greatest))
 
 
 class AuditTrail:

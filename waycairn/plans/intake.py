@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waycairn.functions.times import clock_text
 from waycairn.operators import intake, tracks
 from waycairn.operators.dossiers import INPUT_FIELDS
+from waycairn.operators.gazetteers import SortedGazetteer
 from waycairn.operators.spelling import NameIndex
 from waycairn.plans import audit
 from waycairn.schemas import RAW_SCHEMAS
@@ -48,7 +49,11 @@ def import_tracks(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def accept_forms(
-    warehouse: Warehouse, forms: DataFrame, features: DataFrame, uploads: DataFrame, names: NameIndex | None = None
+    warehouse: Warehouse,
+    forms: DataFrame,
+    features: DataFrame | SortedGazetteer,
+    uploads: DataFrame,
+    names: NameIndex | None = None,
 ) -> DataFrame:
     """Store each form as a located request, or quarantine it with the reason.
 
@@ -61,9 +66,8 @@ def accept_forms(
     warehouse.table(QUARANTINE).insert_new(checked.where(malformed).withColumn("reason", reason), among_forms)
 
     requests = warehouse.table(REQUESTS)
-    endpoints = intake.labelled_endpoints(tracks.summaries_named_by(checked.where(~malformed), uploads), features)
     accepted, among_plans = _staged_with_span(
-        intake.locate(checked.where(~malformed), features, endpoints, names)
+        _located(checked.where(~malformed), features, uploads, names)
         .withColumn("plan_id", intake.plan_id_of(F.col("form_id")))
         .select("form_id", *requests.schema.names, "resolved"),
         "plan_id",
@@ -75,6 +79,16 @@ def accept_forms(
     return accepted
 
 
+def _located(
+    fields: DataFrame, features: DataFrame | SortedGazetteer, uploads: DataFrame, names: NameIndex | None
+) -> DataFrame:
+    summaries, named, near = tracks.summaries_named_by(fields, uploads), features, features
+    if isinstance(features, SortedGazetteer):
+        summaries = staged(summaries)
+        named, near = features.named_in(fields), features.around(summaries)
+    return intake.locate(fields, named, intake.labelled_endpoints(summaries, near), names)
+
+
 def _staged_with_span(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """Stage rows, with a condition for the span of their keys. Ids grow with time, so it rules out most history."""
     stored, span = staged_with(rows, least=F.min(key), greatest=F.max(key))

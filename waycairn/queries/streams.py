@@ -33,10 +33,19 @@ def stream_publish_stage_events(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_submissions_to_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, locate, plan and audit each form as it arrives, and return what became of every form."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
+    return _submitted(RawTables(spark, data_dir))
+
+
+def stream_forgiving_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``stream_submissions_to_dossiers``, but a misspelt place is planned for at its closest spelling."""
+    return _submitted(RawTables(spark, data_dir), forgive_typos=True)
+
+
+def _submitted(raw: RawTables, forgive_typos: bool = False) -> DataFrame:
+    warehouse, forms, catalogue = Warehouse.scratch(raw.spark), raw.stream("intake_forms"), raw.read("phrases")
     # These plans are new, so no service has been asked about them.
     lookups = replace(lookups_in(raw), service_replies=raw.read("service_replies").limit(0))
-    submissions.plan_submissions(warehouse, raw.stream("intake_forms"), lookups, raw.read("phrases")).awaitTermination()
+    submissions.plan_submissions(warehouse, forms, lookups, catalogue, forgive_typos=forgive_typos).awaitTermination()
 
     accepted = warehouse.table(ACCEPTED_FORMS).read().join(warehouse.table(DOSSIERS).read(), "plan_id")
     drafted = accepted.select(

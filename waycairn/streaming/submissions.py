@@ -6,26 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from waycairn.operators.dossiers import Lookups
+from waycairn.operators.gazetteers import SortedGazetteer
 from waycairn.operators.intake import gazetteer_entries
+from waycairn.operators.spelling import NameIndex
 from waycairn.plans.intake import ACCEPTED_FORMS, accept_forms
 from waycairn.plans.planning import plan_requests
-from waycairn.sources.scratch import staged
 from waycairn.sources.warehouse import Warehouse
 from waycairn.streaming.sinks import for_each_batch
 
 
 def plan_submissions(
-    warehouse: Warehouse, forms: DataFrame, lookups: Lookups, catalogue: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    forms: DataFrame,
+    lookups: Lookups,
+    catalogue: DataFrame,
+    every: str | None = None,
+    forgive_typos: bool = False,
 ) -> StreamingQuery:
     """Quarantine each malformed form, and store and audit a request and a dossier for every other.
 
     All ids follow from the form's, and every write is keyed by one. A batch that is replayed after a
-    stop at any point therefore loses and repeats nothing.
+    stop at any point therefore loses and repeats nothing. With ``forgive_typos``, a place name that the
+    gazetteer lacks gets its closest spelling, from an index that is built once for all batches.
     """
-    gazetteer, lookups = staged(gazetteer_entries(lookups.geo_features)), lookups.prepared()
+    names = NameIndex(gazetteer_entries(lookups.geo_features)) if forgive_typos else None
+    gazetteer, lookups = SortedGazetteer(lookups.geo_features), lookups.prepared()
 
     def plan(batch: DataFrame, _batch_id: int) -> None:
-        accepted = accept_forms(warehouse, batch, gazetteer, lookups.tracks)
+        accepted = accept_forms(warehouse, batch, gazetteer, lookups.tracks, names)
         plan_requests(warehouse, accepted, lookups, catalogue)
 
     return for_each_batch(forms, plan, warehouse.table(ACCEPTED_FORMS).home, every)
