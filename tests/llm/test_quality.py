@@ -84,6 +84,26 @@ def test_ratios_cover_all_labels_while_the_fit_takes_a_sample_and_generalises(ta
     assert by_key(quality_scores(docs, model), "doc_id", "predicted") == {at: at % 2 for at in range(240)}
 
 
+def test_scores_equal_those_of_a_plain_dense_model(tables):
+    texts, n_labelled, ngrams = TEXTS[:60], 40, NGrams(bits=10)
+    # Every seventh label is wrong, so that some examples violate the margin.
+    good = np.array([(at % 2 == 1) != (at % 7 == 0) for at in range(n_labelled)])
+    holds = np.array([np.isin(np.arange(1 << 10), ngrams.extractor()(text.encode())) for text in texts])
+    in_good, in_bad = (holds[:n_labelled][chosen].sum(axis=0) + 1 for chosen in (good, ~good))
+    scaled = holds * np.log(in_good / in_good.sum() / (in_bad / in_bad.sum()))
+    matrix = np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(len(texts))])
+    signed = matrix[:n_labelled] * np.where(good, 1, -1)[:, None]
+    gram, duals = signed @ signed.T, np.zeros(n_labelled)
+    for _ in range(50_000):
+        duals = np.clip(duals + (1 - gram @ duals) / np.trace(gram), 0, 1)
+
+    docs, labels = documents(tables, texts), tables.of(LABELS, enumerate(good.astype(int).tolist()))
+    model = fit_quality_model(docs, labels, ngrams, Training(cost=1.0, max_epochs=3000, tolerance=1e-6))
+
+    expected = 1 / (1 + np.exp(-3 * matrix @ (duals @ signed)))
+    assert by_key(quality_scores(docs, model), "doc_id", "score") == pytest.approx(dict(enumerate(expected)), abs=1e-4)
+
+
 def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(tables):
     model = fit_quality_model(documents(tables, TEXTS), tables.of(LABELS, [(at, at % 2) for at in range(240)]))
     long = made_up_text(100_000, "long")

@@ -63,7 +63,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Words end at ASCII white space, and A to Z count as lower case. A text with fewer words than a
     shingle has all of them as its one shingle; a null or blank text has none and links with nothing.
     Sets hold the 64-bit hash of every shingle of the whole text. Rows without an id are left out, the
-    least text stands for an id that is repeated, and other columns are ignored.
+    least text stands for an id that is repeated, and other columns are ignored. An empty table gives no rows.
     """
     texts = texts_of(docs)
     sketches = staged(_sketched(texts, similarity))

@@ -122,7 +122,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Only the text enters the score. A null or blank text has no features and gets the score of the bias.
     Rows without an id are left out, the least text stands for an id that is repeated, and other columns
-    are ignored.
+    are ignored. An empty table gives no rows.
     """
 
     def start_task() -> Callable[[int, bytes], tuple]:

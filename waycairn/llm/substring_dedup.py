@@ -63,7 +63,8 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 50, sketch: C
     ``n_words``, ``n_removed``, and the ``removed`` ranges of word positions, ends excluded.
 
     A null text counts as empty, and a text shorter than a window stays whole. Rows without an id are
-    left out, the least text stands for an id that is repeated, and other columns are ignored.
+    left out, the least text stands for an id that is repeated, and other columns are ignored. An empty
+    table gives no rows.
     """
     texts = texts_of(docs)
     corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -62,7 +62,8 @@ def judged_urls(
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the path
     goes on up to ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``. Rows that are
     equal in id and URL give one row, a null id is an id like any other, and other columns are ignored.
-    A rule without a verdict or host is ignored; a null path is empty and a null priority is 0.
+    A rule without a verdict or host is ignored; a null path is empty and a null priority is 0. An empty
+    table of pages gives no rows.
     """
     url = or_empty(F.col("url"))
     addresses = pages.select(
