@@ -62,7 +62,8 @@ def embedding_duplicates(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or
     non-finite element. Vectors of different lengths never link. Rows without an id are left out, the
-    least of the rows that share an id stands for it, and other columns are ignored.
+    least of the rows that share an id stands for it, and other columns are ignored. An empty table
+    gives no rows.
     """
     vectors = _in_spaces(embeddings)
     usable = vectors.where(F.col("space").isNotNull())
@@ -116,13 +117,20 @@ def _in_cells(points: DataFrame, join: RangeJoin) -> DataFrame:
         .select("space", "vector", draw.alias("draw"), n_pivots.alias("n_pivots"), n_shards.alias("n_shards"))
         .groupBy("space")
         .applyInArrow(choose, "space string, n_shards long, pivots binary")
-        .select("space", F.explode(indexes(F.col("n_shards"))).alias("shard"), "pivots")
     )
     shards = counted.select("space", "point", "size", "vector", F.pmod(F.xxhash64("point"), n_shards).alias("shard"))
-    together = shards.groupBy("space", "shard").cogroup(pivots.groupBy("space", "shard"))
+    together = shards.groupBy("space", "shard").cogroup(_for_each_shard(pivots).groupBy("space", "shard"))
     return together.applyInArrow(assign, f"{shards.drop('shard').schema.toNullable().toDDL()}, cell long, role long")
 
 
+def _for_each_shard(pivots: DataFrame) -> DataFrame:
+    """Copy a space's pivots to its n shards through √n relays, so that no task writes all the copies."""
+    n_shards, relay = F.col("n_shards"), F.col("relay")
+    n_relays = F.ceil(F.sqrt(n_shards))
+    relays = spread_by(pivots.withColumn("relay", F.explode(indexes(n_relays))), "space", "relay")
+    return relays.select("space", F.explode(F.sequence(relay, n_shards - 1, n_relays)).alias("shard"), "pivots")
+
+
 def _spaced_pivots(sample: np.ndarray, count: int, radius: float) -> np.ndarray:
     """Up to ``count`` pivots, each in the middle of the sampled points near it and none near another.
 
