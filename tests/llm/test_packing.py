@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,28 @@ def test_least_squares_finds_a_perfect_mix_that_longest_first_misses():
     assert sum(pattern.repeats for pattern in plan_patterns(histogram)) == 200
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_the_working_set_comes_as_close_as_least_squares_over_all_combinations(seed):
+    window = 20 + seed
+    lengths = np.arange(window + 1)
+    histogram = np.random.default_rng(seed).integers(1, 1000, window + 1) * (lengths > 0)
+
+    def tokens_by_length(combinations):
+        return np.array([np.bincount(combination, minlength=window + 1) * lengths for combination in combinations])
+
+    every = tokens_by_length([c for c in combinations_with_replacement(lengths, 3) if sum(c) == window])
+    best, missing = np.zeros(len(every)), (histogram * lengths).astype(float)
+    for _ in range(1500):
+        for at, tokens in enumerate(every):
+            change = max(tokens @ missing / (tokens @ tokens), -best[at])
+            best[at] += change
+            missing -= change * tokens
+
+    combinations, repeats = solve_repeats(histogram)
+    error = np.linalg.norm(histogram * lengths - repeats @ tokens_by_length(combinations))
+    assert error == pytest.approx(np.linalg.norm(missing), rel=1e-3)
+
+
 @pytest.mark.parametrize("file, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_sequences_unpack_to_the_ids_of_the_whole_texts(tables, file, by_words):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], file), 2, by_words)

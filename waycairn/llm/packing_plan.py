@@ -90,12 +90,14 @@ def _improving_steps(
 
 
 def _descend(combinations: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Projected gradient steps, each so short for shared lengths that the error can only fall."""
+    """Projected gradient steps with Nesterov's momentum, shortened for shared lengths so that they converge."""
     sharing = _pieces_used(combinations, np.ones(len(repeats)), len(histogram))
     step = 1 / (weights * sharing)[combinations].sum(axis=1)
-    for _ in range(_STEPS_PER_SWEEP):
-        missing = histogram - _pieces_used(combinations, repeats, len(histogram))
-        repeats = np.maximum(repeats + step * (weights * missing)[combinations].sum(axis=1), 0)
+    ahead = repeats
+    for done in range(_STEPS_PER_SWEEP):
+        missing = histogram - _pieces_used(combinations, ahead, len(histogram))
+        moved = np.maximum(ahead + step * (weights * missing)[combinations].sum(axis=1), 0)
+        ahead, repeats = moved + (moved - repeats) * done / (done + 3), moved
     return repeats
 
 
