@@ -71,6 +71,19 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _write_and_read(rows, _new_staging_folder(rows.sparkSession), *partition_by)
 
 
+def staged_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Stage ``rows`` as a bucketed table, so that grouping or joining them by ``key`` never shuffles them.
+
+    Nor does the write, which makes a file per task and bucket. Choose a key of which a task holds few values.
+    """
+    spark, name = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=_new_staging_folder(spark), compression="zstd")
+    stored = spark.table(name)
+    # The table is external, so its files stay, and the frame has already learnt their layout.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def staged_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Stage ``rows`` and return them with aggregates that are measured during the write."""
     observation = Observation()
