@@ -1,13 +1,13 @@
 """Repeated passages against counting every window."""
 
+import re
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from tests.llm.support import DOCUMENTS, documents, made_up_text, stated
-from tests.support import tuples
-from waycairn.llm import queries, substring_dedup
+from tests.support import explained, tuples
+from waycairn.llm import queries
 from waycairn.llm.substring_dedup import CountMin, without_repeated_passages
 
 
@@ -21,7 +21,7 @@ def brute_force(texts, width):
 
 
 @pytest.mark.parametrize(
-    "sketch", [CountMin(), CountMin(block_bytes=20_000, slice_bytes=9_000), CountMin(depth=1, cells_per_entry=0.01)]
+    "sketch", [CountMin(), CountMin(block_bytes=20_000, fan_out=4), CountMin(depth=1, cells_per_byte=0.001)]
 )
 def test_the_same_words_go_however_the_sketch_is_shaped(tables, sketch):
     passage, too_short = made_up_text(12, "shared"), made_up_text(7, "short")
@@ -45,11 +45,10 @@ def test_white_space_stays_and_ranges_are_reported(tables):
     ]
 
 
-def test_the_sketch_keeps_every_repeat_and_few_single_entries():
-    singles = np.random.default_rng(0).choice(2**32, 100_000, replace=False).astype(np.uint32)
-    repeated = substring_dedup._estimated_repeated(np.concatenate([singles, singles[:500]]), CountMin())
-    assert repeated[:500].all() and repeated[-500:].all()
-    assert repeated[500:-500].mean() < 0.02
+def test_no_text_is_shuffled(tables):
+    plan = explained(without_repeated_passages(documents(tables, [made_up_text(60, seed % 9) for seed in range(30)])))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("text" in columns for columns in shuffled)
 
 
 def test_an_empty_table_gives_no_rows(tables):

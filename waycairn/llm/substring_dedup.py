@@ -2,15 +2,14 @@
 
 Most windows of words occur once, and grouping them all would shuffle several times the corpus.
 
-1. Documents are hashed into blocks. Each block sketches its windows, and counts no higher than two.
-2. The block sketches are merged into one count-min sketch. It is cut by hash into slices, whose number
-   grows with the corpus, so it never fills up and is never broadcast. Each slice answers each block
-   with one bit per entry: whether the window's estimate is two or more.
+1. The documents of each partition are stored in blocks where they lie. No text is shuffled, then or later.
+2. Each block counts its windows into a sketch, and the sketches are merged (``count_min``). Their width
+   grows with the corpus, so the sum never fills up. A block gets back only the counters that it touched.
 3. A count-min sketch never underestimates, so the suspects include every repeated window. Only they
    are grouped exactly, which clears those that occur once.
 4. Each block removes the words that its remaining suspects cover.
 
-A passage in a third of all documents adds two entries per block to the sketch, and one row per task to
+A passage in a third of all documents takes the same counters everywhere, and adds one row per task to
 the grouping. Nothing is ever joined on a window.
 """
 
@@ -20,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +28,31 @@ from pyspark.sql import functions as F
 
 from waycairn.llm.batches import arrow_schema, table_of, utf8_values
 from waycairn.llm.corpus import texts_of
+from waycairn.llm.count_min import MESSAGE, Butterfly, Counters, Shape
 from waycairn.llm.words import odd_multipliers, run_hashes, word_hashes
-from waycairn.operators.relational import shuffle_partitions, spread_by
+from waycairn.operators.relational import shuffle_partitions
+from waycairn.sources.scratch import staged_in_buckets
 
-_HALF = np.uint64(32)
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
-_PACKET = "block long, slice long, entries binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
+_BLOCKS_PER_BUCKET = 8
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
 class CountMin:
     """The shape of the sketch. It decides how much is shuffled, and never what is removed.
 
-    The sketch has ``depth`` rows of ``cells_per_entry`` cells for each entry, which by default lets
-    about one in a hundred single windows through. A task holds a block of about ``block_bytes`` of
-    text, or the slice that stands for about ``slice_bytes`` of it.
+    The sketch has ``depth`` rows of ``cells_per_byte`` counters for each byte of the corpus, which by
+    default lets under one in a hundred single windows of prose through. A task holds a block of about
+    ``block_bytes`` of text, or adds up one range of the sketches of at most ``fan_out`` others.
     """
 
-    depth: int = 3
-    cells_per_entry: float = 4.0
+    depth: int = 2
+    cells_per_byte: float = 2.0
     block_bytes: int = 4 << 20
-    slice_bytes: int = 8 << 20
+    fan_out: int = 1024
 
 
 def without_repeated_passages(docs: DataFrame, window_words: int = 50, sketch: CountMin = CountMin()) -> DataFrame:
@@ -66,45 +69,32 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 50, sketch: C
     left out, the least text stands for an id that is repeated, and other columns are ignored. An empty
     table gives no rows.
     """
-    texts = texts_of(docs)
-    corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(math.ceil(corpus_bytes / sketch.block_bytes), shuffle_partitions(docs))
-    n_slices = max(math.ceil(corpus_bytes / sketch.slice_bytes), shuffle_partitions(docs))
-    multipliers = odd_multipliers(window_words, "window")
-    packet_schema, result_schema = arrow_schema(_PACKET), arrow_schema(_RESULT)
+    in_blocks, n_blocks, corpus_bytes = _with_block(texts_of(docs), sketch.block_bytes)
+    shape = Shape(sketch.depth, int(corpus_bytes * sketch.cells_per_byte) + 1)
+    butterfly = Butterfly(shape, n_blocks, sketch.fan_out)
+    multipliers, result_schema = odd_multipliers(window_words, "window"), arrow_schema(_RESULT)
 
     def sketch_block(key: tuple, documents: pa.Table) -> pa.Table:
-        entries = _Block(documents, multipliers).entries()
-        slices, firsts = np.unique(_scaled(entries, n_slices), return_index=True)
-        parts = np.split(entries.astype(np.uint32), firsts[1:])
-        return table_of([(key[0].as_py(), at, part.tobytes()) for at, part in zip(slices, parts)], packet_schema)
-
-    def merge_slice(packets: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part, np.uint32) for part in packets["entries"].to_pylist()]
-        counts = [len(part) for part in parts]
-        repeated = np.split(_estimated_repeated(np.concatenate(parts), sketch), np.cumsum(counts)[:-1])
-        bits = [np.packbits(part).tobytes() for part in repeated]
-        return pa.table({"block": packets["block"], "slice": packets["slice"], "n_bits": counts, "bits": bits})
+        return butterfly.send(_Block(documents, multipliers).sketch(shape), key[0].as_py())
 
     def list_suspects(key: tuple, documents: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(documents, multipliers)
-        suspected = block.suspected(answers)
+        suspected = block.suspected(shape, answers)
         high, low = np.frombuffer(b"".join(block.digests(suspected)), np.int64).reshape(-1, 2).T
         window = np.flatnonzero(suspected)
         return pa.table({"high": high, "low": low, "place": key[0].as_py() + n_blocks * window})
 
     def cut_block(documents: pa.Table, findings: pa.Table) -> pa.Table:
         block = _Block(documents, multipliers)
-        repeated = block.suspected(findings.drop_columns("place").drop_null())
+        repeated = block.suspected(shape, findings.drop_columns("place").drop_null())
         repeated[findings["place"].drop_null().to_numpy() // n_blocks] = False
         return table_of(list(block.without(repeated)), result_schema)
 
-    # All three passes read this one shuffle. A window's ``place`` is its block and its number there.
-    in_blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    blocks = spread_by(in_blocks, "block").groupBy("block")
-    packets = spread_by(blocks.applyInArrow(sketch_block, _PACKET), "slice")
-    answers = packets.groupBy("slice").applyInArrow(merge_slice, "block long, slice long, n_bits long, bits binary")
-    answers = spread_by(answers, "block")
+    # All three passes read this one table. A window's ``place`` is its block and its number there.
+    n_buckets = min(max(n_blocks // _BLOCKS_PER_BUCKET, shuffle_partitions(docs)), _MAX_BUCKETS)
+    blocks = staged_in_buckets(in_blocks, "block", n_buckets).groupBy("block")
+    answers = butterfly.replies(blocks.applyInArrow(sketch_block, MESSAGE)).withColumnRenamed("node", "block")
+    answers = answers.repartition(n_buckets, "block")
     cleared = (
         blocks.cogroup(answers.groupBy("block"))
         .applyInArrow(list_suspects, "high long, low long, place long")
@@ -117,19 +107,19 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 50, sketch: C
     return blocks.cogroup(findings.groupBy("block")).applyInArrow(cut_block, _RESULT)
 
 
-def _scaled(hashes: np.ndarray, count: int) -> np.ndarray:
-    """The upper halves of 64-bit hashes, scaled to whole numbers below ``count`` in the same order."""
-    return ((hashes >> _HALF) * np.uint64(count) >> _HALF).view(np.int64)
-
-
-def _estimated_repeated(entries: np.ndarray, sketch: CountMin) -> np.ndarray:
-    """Add all blocks' entries into one slice of the sketch, and mark those whose least count is two or more."""
-    width = math.ceil(len(entries) * sketch.cells_per_entry)
-    repeated = np.ones(len(entries), bool)
-    for multiplier in odd_multipliers(sketch.depth, "count-min row"):
-        cells = _scaled(entries * multiplier, width)
-        repeated &= (np.bincount(cells) > 1)[cells]
-    return repeated
+def _with_block(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
+    """Deal each partition's texts into blocks of its own. Also returns the number of blocks and of bytes."""
+    partition = F.spark_partition_id().cast("long")
+    sizes = texts.select(partition.alias("partition"), F.octet_length("text").alias("size")).groupBy("partition")
+    # One row per partition.
+    sizes = dict(sizes.sum("size").collect())
+    shares = [math.ceil(sizes.get(number, 0) / block_bytes) or 1 for number in range(max(sizes, default=0) + 1)]
+    firsts = F.from_json(F.lit(str([0, *accumulate(shares)])), "array<long>")
+    # Should Spark partition the rows otherwise next time, the blocks are only less even.
+    own = F.col("partition").cast("int")
+    block = firsts[own] + F.pmod(F.xxhash64("doc_id"), firsts[own + 1] - firsts[own])
+    dealt = texts.withColumn("partition", partition % len(shares)).select("doc_id", "text", block.alias("block"))
+    return dealt, sum(shares), sum(sizes.values())
 
 
 class _Block:
@@ -145,19 +135,13 @@ class _Block:
         self._window_ends = np.cumsum([len(hashes) for hashes in windows])
         self._hashes = np.concatenate(windows)
 
-    def entries(self) -> np.ndarray:
-        """The block's sketch in sparse form: its window hashes in order, each at most twice."""
-        ordered = np.sort(self._hashes)
-        return ordered[_first_two(ordered)]
+    def sketch(self, shape: Shape) -> Counters:
+        """The count-min sketch of the block's own windows."""
+        return shape.sketch(self._hashes)
 
-    def suspected(self, answers: pa.Table) -> np.ndarray:
+    def suspected(self, shape: Shape, answers: pa.Table) -> np.ndarray:
         """For each window, whether the merged sketch estimates it as repeated."""
-        order = np.argsort(self._hashes)
-        was_sent = _first_two(self._hashes[order])
-        suspected = np.zeros(len(order), bool)
-        if answers.num_rows:
-            suspected[order] = _unpacked(answers)[np.cumsum(was_sent) - 1]
-        return suspected
+        return shape.estimated_repeated(self.sketch(shape).raised_by(answers), self._hashes)
 
     def digests(self, chosen: np.ndarray) -> Iterator[bytes]:
         """The digest of the words of each chosen window."""
@@ -181,19 +165,6 @@ class _Block:
         return np.split(marks, self._window_ends[:-1])
 
 
-def _first_two(ordered: np.ndarray) -> np.ndarray:
-    """Marks the first two of each run of equal values."""
-    marks = np.ones(len(ordered), bool)
-    marks[2:] = ordered[2:] != ordered[:-2]
-    return marks
-
-
-def _unpacked(answers: pa.Table) -> np.ndarray:
-    """The bits that all slices sent to a block, in the order of the block's entries."""
-    rows = answers.sort_by("slice").to_pylist()
-    return np.concatenate([np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=row["n_bits"]) for row in rows])
-
-
 def _word_starts(text: bytes) -> np.ndarray:
     """The byte at which each word starts, and then the length of the text."""
     is_space = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
