@@ -17,7 +17,7 @@ from waycairn.operators.activities import DEFAULT_ACTIVITY
 from waycairn.operators.completions import Model, with_completion
 from waycairn.operators.relational import first_per_group, look_up, look_up_optional, with_computed
 from waycairn.operators.spatial import rank_nearby
-from waycairn.operators.spelling import NameIndex
+from waycairn.operators.spelling import NameSearch
 from waycairn.operators.tracks import endpoint
 from waycairn.schemas import ACTIVITIES, INTAKE_FIELDS, RAW_SCHEMAS
 from waycairn.sources.scratch import staged
@@ -119,7 +119,7 @@ def geocode(rows: DataFrame, text: Column, entries: DataFrame, into: str) -> Dat
     return matched.withColumn(into, F.coalesce("match", miss)).drop("match")
 
 
-def _second_try(matches: DataFrame, names: NameIndex) -> DataFrame:
+def _second_try(matches: DataFrame, names: NameSearch) -> DataFrame:
     """Search the index for each ``name`` that was not ``found``."""
     matches, is_found = staged(matches), F.col("found.feature_id").isNotNull()
     rescued = names.locate(matches.where(~is_found).drop("found"), F.col("name"), "found")
@@ -148,7 +148,7 @@ def labelled_endpoints(track_summaries: DataFrame, features: DataFrame) -> DataF
     return tracks.select("gpx_path", "track_start", "track_end")
 
 
-def locate(fields: DataFrame, features: DataFrame, endpoints: DataFrame, names: NameIndex | None = None) -> DataFrame:
+def locate(fields: DataFrame, features: DataFrame, endpoints: DataFrame, names: NameSearch | None = None) -> DataFrame:
     """Turn the three place names into points, and say in ``start_from`` and ``end_from`` how.
 
     In a conversation an uploaded track always decides start and end. On a form, a typed place wins

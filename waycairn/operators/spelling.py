@@ -8,6 +8,8 @@ and the rest get an edit distance. All that happens inside the join, so only tru
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -39,17 +41,44 @@ def folded(text: Column) -> Column:
     return F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
 
 
-class NameIndex:
-    """A gazetteer of ``feature_id, name, lat, lon, importance``, staged for any number of searches."""
+def spelt_entries(entries: DataFrame) -> DataFrame:
+    """Of the rows ``feature_id, name, lat, lon, importance``, the best for each folded ``spelling`` of a name."""
+    spelt = with_computed(entries, "spelling", folded(F.col("name"))).where(F.col("spelling") != "")
+    return best_of_spelling(spelt.select("spelling", "feature_id", "lat", "lon", "importance"))
 
-    def __init__(self, entries: DataFrame, max_edits: int = MAX_EDITS):
-        self._max_edits = max_edits
-        spelt = with_computed(entries, "spelling", folded(F.col("name"))).where(F.col("spelling") != "")
-        spelt = spelt.select("spelling", "feature_id", "lat", "lon", "importance")
-        self._entries = staged(first_per_group(spelt, ["spelling"], _precedence()))
-        postings = _with_trigrams(self._entries.select("spelling"), "spelling", _CHOICE + max_edits)
-        self._postings = postings.withColumn("length", F.length("spelling"))
-        self._sizes = staged(self._postings.groupBy("gram", "length").agg(F.count("*").alias("size")))
+
+def best_of_spelling(spelt: DataFrame) -> DataFrame:
+    """The most important entry of each spelling, and then that of the least id."""
+    return first_per_group(spelt, ["spelling"], _precedence())
+
+
+def trigram_postings(spelt: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``spelling`` under its ``length`` and each ``gram`` by which a search could find it."""
+    postings = _with_trigrams(spelt.select("spelling"), "spelling", _CHOICE + max_edits)
+    return postings.withColumn("length", F.length("spelling"))
+
+
+def list_sizes(postings: DataFrame) -> DataFrame:
+    """The ``size`` of the posting list of each ``gram`` and ``length``."""
+    return postings.groupBy("gram", "length").agg(F.count("*").alias("size"))
+
+
+class NameSearch(ABC):
+    """Forgiving search in a gazetteer. A subclass says where its entries and posting lists are."""
+
+    max_edits = MAX_EDITS
+
+    @abstractmethod
+    def entries_for(self, spellings: DataFrame) -> DataFrame:
+        """The best entries of some spellings, among them every known ``spelling`` of these rows."""
+
+    @abstractmethod
+    def postings_for(self, grams: DataFrame) -> DataFrame:
+        """Some postings, among them all of every ``gram`` of these rows."""
+
+    @abstractmethod
+    def sizes(self) -> DataFrame:
+        """The stored ``list_sizes``."""
 
     def locate(self, rows: DataFrame, text: Column, into: str) -> DataFrame:
         """Add the struct ``into``: the best entry's ``feature_id``, its ``edits``, and its ``lat`` and ``lon``.
@@ -60,9 +89,10 @@ class NameIndex:
         rows = staged(rows.withColumn("typed", folded(text)))
         texts = rows.select("typed").where(F.col("typed") != "").distinct()
         is_spelt_right = F.col("typed") == F.col("spelling")
-        exact = texts.join(self._entries, is_spelt_right).withColumn("edits", F.lit(0))
-        close = self.within_edits(staged(texts.join(self._entries, is_spelt_right, "left_anti")))
-        close = look_up(close, self._entries, {"spelling": F.col("spelling")})
+        entries = self.entries_for(texts.toDF("spelling"))
+        exact = texts.join(entries, is_spelt_right).withColumn("edits", F.lit(0))
+        close = staged(self.within_edits(staged(texts.join(entries, is_spelt_right, "left_anti"))))
+        close = look_up(close, self.entries_for(close), {"spelling": F.col("spelling")}).dropna(subset="feature_id")
         best = exact.unionByName(first_per_group(close, ["typed"], ["edits", *_precedence()]))
 
         matches = best.select("typed", F.struct("feature_id", "edits", "lat", "lon").alias(into))
@@ -71,10 +101,11 @@ class NameIndex:
 
     def within_edits(self, texts: DataFrame) -> DataFrame:
         """Every ``spelling`` within the allowed ``edits`` of each of the distinct, folded texts ``typed``."""
-        allowed = F.least(F.floor(F.length("typed") / LETTERS_PER_EDIT), F.lit(self._max_edits)).cast("int")
-        frequencies = self._sizes.groupBy("gram").agg(F.sum("size").alias("frequency"))
+        allowed = F.least(F.floor(F.length("typed") / LETTERS_PER_EDIT), F.lit(self.max_edits)).cast("int")
+        sizes = self.sizes()
+        frequencies = sizes.groupBy("gram").agg(F.sum("size").alias("frequency"))
         grams = look_up(_with_trigrams(texts, "typed", _CHOICE), frequencies, {"gram": F.col("gram")})
-        rarest = top_per_group(grams, ["typed"], [F.asc_nulls_first("frequency"), "at"], _GRAM * self._max_edits + 1)
+        rarest = top_per_group(grams, ["typed"], [F.asc_nulls_first("frequency"), "at"], _GRAM * self.max_edits + 1)
         probes = rarest.where((F.col("ord") <= _GRAM * allowed + 1) & F.col("frequency").isNotNull()).select(
             "typed",
             "gram",
@@ -83,18 +114,37 @@ class NameIndex:
             F.col("gram_bits").alias("typed_bits"),
             F.explode(F.sequence(-allowed, allowed)).alias("longer_by"),
         )
-        probes = probes.withColumn("length", F.length("typed") + F.col("longer_by"))
-        pairs = salted_join(self._postings, probes, ["gram", "length"], spread_by="spelling", sizes=self._sizes)
+        probes = staged(probes.withColumn("length", F.length("typed") + F.col("longer_by")))
+        pairs = salted_join(self.postings_for(probes), probes, ["gram", "length"], spread_by="spelling", sizes=sizes)
 
         shift = F.col("at") - F.col("typed_at")
         can_align = F.abs(shift) + F.abs(F.col("longer_by") - shift) <= F.col("allowed")
         lacking = F.bit_count(F.col("typed_bits").bitwiseAND(F.bitwise_not("gram_bits")))
         likely = pairs.where(can_align & (lacking <= _GRAM * F.col("allowed")))
-        measured = with_computed(likely, "edits", F.levenshtein("typed", "spelling", self._max_edits))
+        measured = with_computed(likely, "edits", F.levenshtein("typed", "spelling", self.max_edits))
         matches = measured.where(F.col("edits").between(0, F.col("allowed")))
         return matches.select("typed", "spelling", "edits").distinct()
 
 
+class NameIndex(NameSearch):
+    """A gazetteer of ``feature_id, name, lat, lon, importance``, staged for searches that each read all of it."""
+
+    def __init__(self, entries: DataFrame, max_edits: int = MAX_EDITS):
+        self.max_edits = max_edits
+        self._entries = staged(spelt_entries(entries))
+        self._postings = trigram_postings(self._entries, max_edits)
+        self._sizes = staged(list_sizes(self._postings))
+
+    def entries_for(self, spellings: DataFrame) -> DataFrame:
+        return self._entries
+
+    def postings_for(self, grams: DataFrame) -> DataFrame:
+        return self._postings
+
+    def sizes(self) -> DataFrame:
+        return self._sizes
+
+
 def _precedence() -> list[Column]:
     return [F.desc_nulls_last("importance"), F.asc("feature_id")]
 

@@ -9,7 +9,7 @@ from waycairn.functions.times import clock_text
 from waycairn.operators import intake, tracks
 from waycairn.operators.dossiers import INPUT_FIELDS
 from waycairn.operators.gazetteers import SortedGazetteer
-from waycairn.operators.spelling import NameIndex
+from waycairn.operators.spelling import NameSearch
 from waycairn.plans import audit
 from waycairn.schemas import RAW_SCHEMAS
 from waycairn.sources.scratch import staged, staged_with
@@ -53,7 +53,7 @@ def accept_forms(
     forms: DataFrame,
     features: DataFrame | SortedGazetteer,
     uploads: DataFrame,
-    names: NameIndex | None = None,
+    names: NameSearch | None = None,
 ) -> DataFrame:
     """Store each form as a located request, or quarantine it with the reason.
 
@@ -80,7 +80,7 @@ def accept_forms(
 
 
 def _located(
-    fields: DataFrame, features: DataFrame | SortedGazetteer, uploads: DataFrame, names: NameIndex | None
+    fields: DataFrame, features: DataFrame | SortedGazetteer, uploads: DataFrame, names: NameSearch | None
 ) -> DataFrame:
     summaries, named, near = tracks.summaries_named_by(fields, uploads), features, features
     if isinstance(features, SortedGazetteer):

@@ -9,6 +9,7 @@ from waycairn.functions.geo import flat_point, shown
 from waycairn.operators import access, intake, map_shapes, tracks
 from waycairn.operators.spelling import NameIndex
 from waycairn.plans.intake import accept_forms, import_tracks
+from waycairn.plans.name_store import NameStore
 from waycairn.schemas import INTAKE_FIELDS
 from waycairn.sources.raw import RawTables
 from waycairn.sources.scratch import staged
@@ -93,6 +94,15 @@ def rescued_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.locate(missed, F.col("label"), "found").select("label", "uses", "found.*")
 
 
+def serve_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed place name at its closest entry, in a store that took the municipalities and then all entries."""
+    raw, store = RawTables(spark, data_dir), NameStore(Warehouse.scratch(spark))
+    features = raw.read("geo_features")
+    for load_no, harvest in enumerate([features.where(F.col("kind") == "municipality"), features], start=1):
+        store.load(intake.gazetteer_entries(harvest), load_no)
+    return store.locate(intake.typed_names(_fields(raw)), F.col("label"), "found").select("label", "uses", "found.*")
+
+
 def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission's start and end, decided between the typed place and the uploaded track."""
     raw = RawTables(spark, data_dir)

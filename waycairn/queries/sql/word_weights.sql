@@ -1,14 +1,12 @@
 -- uses: gold_documents
--- The default encoding of every document and search text. DuckDB lower-cases letter by letter, so
--- the Greek final sigma and the dotted capital I are handled first.
+-- The default encoding of every document and search text.
 WITH texts AS (
     SELECT 'search_document: ' || doc_text AS words FROM gold_documents
     UNION
     SELECT 'search_query: ' || query_text FROM vector_calls WHERE kind = 'search' AND query_text <> ''
 ),
 tokens AS (
-    SELECT md5(words) AS digest, unnest(regexp_extract_all(lower(regexp_replace(
-        replace(words, 'İ', 'i' || chr(775)), '([\p{Lu}\p{Ll}])Σ(\PL|$)', '\1ς\2', 'g')), '[\pL\pN]+')) AS token
+    SELECT md5(words) AS digest, unnest(regexp_extract_all(@lowered(words), '[\pL\pN]+')) AS token
     FROM texts
 ),
 counts AS (SELECT digest, (('0x' || md5(token)[:8])::BIGINT % 768)::INT AS slot, count(*) AS n FROM tokens GROUP BY ALL)

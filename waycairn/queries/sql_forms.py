@@ -14,6 +14,9 @@ _FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _CALL = re.compile(r"@(\w+)\(([^()@]*)\)")
 
+# DuckDB lower-cases letter by letter, so the Greek final sigma and the dotted capital I are handled first.
+_LOWERED = r"""lower(regexp_replace(
+    replace({0}, 'İ', 'i' || chr(775)), '([\p{{Lu}}\p{{Ll}}])Σ(\PL|$)', '\1ς\2', 'g'))"""
 # Shorthands, called as @name(a, b); arguments hold neither commas nor parentheses.
 _SHORTHANDS = {
     "km": """(2 * 6371 * asin(least(1, sqrt(pow(sin(radians({1}.lat - {0}.lat) / 2), 2)
@@ -21,6 +24,8 @@ _SHORTHANDS = {
         * pow(sin(radians({1}.lon - {0}.lon) / 2), 2)))))""",
     "bearing": """atan2(sin(radians({1}.lon - {0}.lon)) * cos(radians({1}.lat)), sin(radians({1}.lat - {0}.lat))
         + 2 * sin(radians({0}.lat)) * cos(radians({1}.lat)) * pow(sin(radians({1}.lon - {0}.lon) / 2), 2))""",
+    "lowered": _LOWERED,
+    "folded": rf"trim(regexp_replace(strip_accents({_LOWERED}), '[^\pL\pN]+', ' ', 'g'))",
     "rounded": "printf('%.{1}f', ({0})::DOUBLE)::DOUBLE",
     "json": "(CASE WHEN json_valid({0}) THEN {0} END)::JSON",
     "member": "(CASE WHEN json_type({0}, '$.{1}') SIMILAR TO '{2}' THEN {0} ->> '$.{1}' END)",

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from waycairn.operators.dossiers import Lookups
 from waycairn.operators.gazetteers import SortedGazetteer
 from waycairn.operators.intake import gazetteer_entries
-from waycairn.operators.spelling import NameIndex
 from waycairn.plans.intake import ACCEPTED_FORMS, accept_forms
+from waycairn.plans.name_store import NameStore
 from waycairn.plans.planning import plan_requests
 from waycairn.sources.warehouse import Warehouse
 from waycairn.streaming.sinks import for_each_batch
@@ -27,9 +27,12 @@ def plan_submissions(
 
     All ids follow from the form's, and every write is keyed by one. A batch that is replayed after a
     stop at any point therefore loses and repeats nothing. With ``forgive_typos``, a place name that the
-    gazetteer lacks gets its closest spelling, from an index that is built once for all batches.
+    gazetteer lacks gets its closest spelling, from an index of which a batch opens only the parts that it needs.
     """
-    names = NameIndex(gazetteer_entries(lookups.geo_features)) if forgive_typos else None
+    names = None
+    if forgive_typos:
+        names = NameStore(Warehouse.scratch(warehouse.spark))
+        names.load(gazetteer_entries(lookups.geo_features), load_no=1)
     gazetteer, lookups = SortedGazetteer(lookups.geo_features), lookups.prepared()
 
     def plan(batch: DataFrame, _batch_id: int) -> None:
