@@ -1,14 +1,15 @@
 """Search over posting lists against search over dense vectors. The places are made up for the tests."""
 
 import random
+from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, explained, tuples
-from waycairn.operators.curation import PLACE_KEY, place_document
+from tests.support import RUN_1, RUN_2, RUN_3, assert_same_rows, explained, tuples
+from waycairn.operators.curation import PLACE_KEY, gold_versions, place_document
 from waycairn.operators.vectors import embeddings, word_search
-from waycairn.operators.vectors.text_search import search_places
-from waycairn.plans.word_index import publish_word_index, stored_word_index
+from waycairn.operators.vectors.text_search import search_history, search_places, with_last_run
+from waycairn.plans.word_index import publish_word_history, publish_word_index, stored_word_history, stored_word_index
 
 GOLD = "place string, lat double, lon double, pois array<string>"
 
@@ -34,3 +35,28 @@ def test_postings_give_the_dense_answers_from_a_fraction_of_the_pairs(tables, wa
     assert "Arrow" not in explained(found) and "In(slot" in explained(found)
     scored = word_search.contenders(word_search.weighted_queries(asked), index, keep).distinct().count()
     assert scored < len(places) * len(texts) * (0.3 if keep < word_search.LEADERS else 1)
+
+
+def test_past_searches_get_the_dense_answers_of_their_time(tables, warehouse):
+    rng, idle_run = random.Random(2), "2024-01-29T06:00:00"
+    gained = [(n, run) for n in range(600) for run in (RUN_1, RUN_2, RUN_3) if rng.random() < 0.6]
+    names = [(f"p{n}", 1.0, 2.0, poi, run) for n, run in gained for poi in words(rng, rng.randint(1, 15))]
+    # The first twins change, so later searches need twins that were spare at first.
+    names += [("twin", float(n), 0.0, "twin peaks", RUN_1) for n in range(300)]
+    names += [("twin", float(n), 0.0, "old mill", RUN_2) for n in range(30)]
+    silver = tables.of("place string, lat double, lon double, poi string, ingested_at string", names)
+    runs = tables.of("run_ts string", [(run,) for run in (RUN_1, RUN_2, RUN_3, idle_run)])
+    texts = [" ".join(words(rng, rng.randint(1, 4))) for _ in range(20)] + ["twin", "mill", "unheard", "", None]
+    calls = [(text, datetime(2024, 1, day, 6, tzinfo=UTC)) for text in texts for day in (1, 8, 15, 16, 22, 30)]
+    asked = tables.of("call_id int, query_text string, asked_at timestamp", [(n, *c) for n, c in enumerate(calls)])
+    first_runs = {tuple(name): run for *name, run in reversed(names)}
+    assert publish_word_history(warehouse, silver) == len({(name[:3], run) for name, run in first_runs.items()})
+    index = stored_word_history(warehouse)
+
+    found = word_search.search_past_words(asked, index, runs)
+
+    versions = embeddings.embed(gold_versions(silver), place_document(), embeddings.DOCUMENT_PREFIX)
+    columns = "call_id", "ord", *PLACE_KEY, "score", "pois", "run_ts"
+    assert_same_rows(tuples(found, *columns), tuples(search_history(asked, versions, runs), *columns))
+    queries = word_search.weighted_queries(with_last_run(asked.where("query_text <> ''"), runs))
+    assert word_search.contenders(queries, index, 5).distinct().count() < 0.3 * queries.count() * 900

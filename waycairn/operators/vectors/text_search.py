@@ -36,13 +36,21 @@ def search_history(
     ``versions`` hold from the run ``refreshed_at`` until ``superseded_at``. ``runs`` lists every
     ``run_ts``, which is added too. A search from before the first run finds nothing.
     """
+    dated, key = with_last_run(searches, runs), [*PLACE_KEY, *VALIDITY]
+    return _answered(dated, ["query_text", AS_OF], with_validity(versions), key, keep, encoder).drop(AS_OF, *VALIDITY)
+
+
+def with_last_run(searches: DataFrame, runs: DataFrame) -> DataFrame:
+    """The searches that follow a run, staged with the last ``run_ts`` up to their ``asked_at``, also as ``AS_OF``."""
     marks = runs.select(utc_micros(F.col("run_ts")).alias("micros"), F.col("run_ts").alias("mark")).dropna()
     dated = with_latest_mark(searches, marks, F.col("asked_at")).withColumnRenamed("mark", "run_ts")
-    dated = staged(dated.dropna(subset=["run_ts"]).withColumn(AS_OF, utc_micros(F.col("run_ts"))))
+    return staged(dated.dropna(subset=["run_ts"]).withColumn(AS_OF, utc_micros(F.col("run_ts"))))
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Add ``VALIDITY``: the instants of ``refreshed_at`` and ``superseded_at``."""
     period = utc_micros(F.col("refreshed_at")), F.coalesce(utc_micros(F.col("superseded_at")), F.lit(_NEVER))
-    versions = versions.withColumns(dict(zip(VALIDITY, period)))
-    found = _answered(dated, ["query_text", AS_OF], versions, [*PLACE_KEY, *VALIDITY], keep, encoder)
-    return found.drop(AS_OF, *VALIDITY)
+    return versions.withColumns(dict(zip(VALIDITY, period)))
 
 
 def _answered(

@@ -4,6 +4,9 @@ A query first scores the few places that weigh its words most, which gives it a
 commonest words are then set aside for as long as they cannot reach that score together, even at their top
 weights (Turtle and Flood, 1995). Of the next word only the postings that make up the difference are read,
 and of the rarer ones all. A word that every place has thus costs little, and the result is exact.
+
+An index may also hold every version of the places, each posted once with the period in which it held. A
+search of the past then takes its score to beat from versions of its own time, and passes over the others.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 from waycairn.operators.curation import PLACE_KEY, place_document
 from waycairn.operators.relational import look_up, salted_join, top_per_group
 from waycairn.operators.vectors.embeddings import DOCUMENT_PREFIX, QUERY_PREFIX, with_word_weights
+from waycairn.operators.vectors.search import AS_OF, VALIDITY
+from waycairn.operators.vectors.text_search import with_last_run, with_validity
 from waycairn.sources.scratch import staged, staged_with
 
 # How many of its heaviest places a word remembers.
@@ -36,12 +41,15 @@ class WordIndex(NamedTuple):
             words as ``LEADERS`` earlier ones, and so matters only to a search for more than that many.
         bands: The ``size`` of each band of each slot.
         leaders: Per slot, its ``size``, its ``top_weight`` and the numbers of its ``leaders``.
+        run_leaders: Only for versions, whose places and postings also have their ``VALIDITY``. Per ``slot``,
+            the ``place_no`` of the heaviest versions that began with the run ``AS_OF``.
     """
 
     places: DataFrame
     postings: DataFrame
     bands: DataFrame
     leaders: DataFrame
+    run_leaders: DataFrame | None = None
 
 
 def weighted_places(gold: DataFrame) -> DataFrame:
@@ -51,12 +59,21 @@ def weighted_places(gold: DataFrame) -> DataFrame:
     return numbered.select("place_no", *PLACE_KEY, "weights")
 
 
+def weighted_versions(versions: DataFrame) -> DataFrame:
+    """The ``places`` of an index of ``curation.gold_versions``, with their payload."""
+    documents = with_validity(versions).withColumn("text", place_document())
+    weighted = with_word_weights(documents, F.col("text"), DOCUMENT_PREFIX)
+    number = F.xxhash64(*PLACE_KEY, "refreshed_at")
+    return weighted.withColumns({"place_no": number, "weights": F.map_from_entries("weights")})
+
+
 def index_of(places: DataFrame) -> WordIndex:
-    """The whole index that follows from stored ``weighted_places``."""
-    firsts = top_per_group(places.withColumn("words", F.map_entries("weights")), ["words"], PLACE_KEY, LEADERS)
+    """The whole index that follows from stored ``weighted_places`` or ``weighted_versions``."""
+    period, worded = _present(places, *VALIDITY), places.withColumn("words", F.map_entries("weights"))
+    firsts = top_per_group(worded, ["words", *period], PLACE_KEY, LEADERS)
     postings = (
         places.join(firsts.select("place_no", "ord"), "place_no", "left")
-        .select("place_no", F.col("ord").isNull().alias("spare"), F.explode("weights").alias("slot", "weight"))
+        .select("place_no", *period, F.col("ord").isNull().alias("spare"), F.explode("weights").alias("slot", "weight"))
         .withColumn("band", _band(F.col("weight")))
     )
     postings = staged(postings)
@@ -67,6 +84,7 @@ def index_of(places: DataFrame) -> WordIndex:
         postings.orderBy("slot", "band", "place_no"),
         postings.groupBy("slot", "band").agg(F.count("*").alias("size")),
         leaders.join(postings.groupBy("slot").agg(F.count("*").alias("size")), "slot"),
+        _run_leaders(postings) if period else None,
     )
 
 
@@ -79,21 +97,38 @@ def search_words(searches: DataFrame, index: WordIndex, keep: int = 5) -> DataFr
     searches = searches.where(F.col("query_text") != "")
     queries = weighted_queries(searches)
     best = _best(contenders(queries, index, keep), queries, index, keep).drop("query_no")
-    return look_up(searches, best, {"query_text": F.col("query_text")}).where(F.col("ord").isNotNull())
+    question = {name: F.col(name) for name in _present(searches, "query_text", AS_OF)}
+    return look_up(searches, best, question).where(F.col("ord").isNotNull())
+
+
+def search_past_words(searches: DataFrame, index: WordIndex, runs: DataFrame, keep: int = 5) -> DataFrame:
+    """Like ``search_words``, among the versions that held after the last of ``runs`` up to each ``asked_at``.
+
+    Adds that ``run_ts`` and each hit's stored ``pois`` and ``text``. The hits equal those of
+    ``text_search.search_history``, so a search from before the first run finds nothing.
+    """
+    found, key = search_words(with_last_run(searches, runs), index, keep), [*PLACE_KEY, *VALIDITY]
+    payloads = index.places.select(*key, "pois", "text")
+    return look_up(found, payloads, {name: F.col(name) for name in key}).drop(AS_OF, *VALIDITY)
 
 
 def weighted_queries(searches: DataFrame) -> DataFrame:
-    """Each distinct ``query_text`` with a ``query_no`` and the slots and weights of its ``words``."""
-    weighted = with_word_weights(searches.select("query_text").distinct(), F.col("query_text"), QUERY_PREFIX)
+    """Each distinct ``query_text``, per time if it has one, with a ``query_no`` and its weighted ``words``."""
+    questions = searches.select(_present(searches, "query_text", AS_OF)).distinct()
+    weighted = with_word_weights(questions, F.col("query_text"), QUERY_PREFIX)
     numbered = weighted.withColumn("query_no", F.monotonically_increasing_id())
     return staged(numbered.withColumnRenamed("weights", "words"))
 
 
 def contenders(queries: DataFrame, index: WordIndex, keep: int) -> DataFrame:
     """``query_no`` and ``place_no`` of every place that could be among a query's best."""
+    dated = _present(queries, AS_OF)
     # The leaders have one bounded row per slot.
-    words = queries.select("query_no", F.inline("words")).join(F.broadcast(index.leaders), "slot")
-    leading = _best(words.select("query_no", F.explode("leaders").alias("place_no")), queries, index, keep)
+    words = queries.select("query_no", *dated, F.inline("words")).join(F.broadcast(index.leaders), "slot")
+    tried = words.select("query_no", F.explode("leaders").alias("place_no"))
+    if dated:
+        tried = tried.union(words.join(index.run_leaders, ["slot", AS_OF]).select(*tried.columns))
+    leading = _best(tried, queries, index, keep)
     last_kept = leading.where(F.col("ord") == keep)
     to_beat = last_kept.select("query_no", (F.col("score") - 2 * _SCORE_STEP).alias("to_beat"))
 
@@ -107,10 +142,26 @@ def contenders(queries: DataFrame, index: WordIndex, keep: int) -> DataFrame:
         slots=F.collect_set("slot"),
     )
     bands = F.explode(F.sequence(_band(F.col("floor")), _band(F.col("top_weight"))))
-    probes = floors.select("query_no", "slot", "floor", bands.alias("band"))
+    probes = floors.select("query_no", *dated, "slot", "floor", bands.alias("band"))
     postings = index.postings.where(F.col("slot").isin(list(asked["slots"])) & (~F.col("spare") | (keep > LEADERS)))
     met = salted_join(postings, probes, ["slot", "band"], spread_by="place_no", sizes=index.bands)
-    return met.where(F.col("weight") >= F.col("floor")).select("query_no", "place_no")
+    return _holding(met).where(F.col("weight") >= F.col("floor")).select("query_no", "place_no")
+
+
+def _present(rows: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in rows.columns]
+
+
+def _holding(pairs: DataFrame) -> DataFrame:
+    """The pairs whose version held at the time of their query, if that has one."""
+    begins, ends = map(F.col, VALIDITY)
+    return pairs.where((begins <= F.col(AS_OF)) & (F.col(AS_OF) < ends)) if AS_OF in pairs.columns else pairs
+
+
+def _run_leaders(postings: DataFrame) -> DataFrame:
+    begun = postings.withColumnRenamed(VALIDITY[0], AS_OF)
+    heaviest = top_per_group(begun, ["slot", AS_OF], [F.desc("weight"), "place_no"], LEADERS)
+    return heaviest.select("slot", AS_OF, "place_no")
 
 
 def _band(weight: Column) -> Column:
@@ -125,5 +176,6 @@ def _best(pairs: DataFrame, queries: DataFrame, index: WordIndex, keep: int) ->
 
     asked = look_up(pairs.distinct().join(queries, "query_no"), index.places, {"place_no": F.col("place_no")})
     score = F.aggregate("words", F.lit(0.0), with_word)
-    scored = asked.select("query_no", "query_text", *PLACE_KEY, score.alias("score"))
+    times = _present(asked, AS_OF, *VALIDITY)
+    scored = _holding(asked).select("query_no", "query_text", *PLACE_KEY, *times, score.alias("score"))
     return top_per_group(scored, ["query_no"], [F.rint(F.col("score") / _SCORE_STEP).desc(), *PLACE_KEY], keep)

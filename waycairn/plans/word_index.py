@@ -1,10 +1,11 @@
-"""Keeping the word index of the gold places in the warehouse."""
+"""Keeping the word indexes of the gold places, as they are and as they were, in the warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from waycairn.operators.vectors.word_search import WordIndex, index_of, weighted_places
+from waycairn.operators.curation import gold_versions
+from waycairn.operators.vectors.word_search import WordIndex, index_of, weighted_places, weighted_versions
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 PLACE_WORDS = TableSpec(
@@ -14,17 +15,42 @@ POSTINGS = TableSpec("word_posting", "slot int, band int, weight double, place_n
 BANDS = TableSpec("word_band", "slot int, band int, size bigint")
 LEADERS = TableSpec("word_leaders", "slot int, size bigint, top_weight double, leaders array<bigint>")
 
+_PERIOD = "valid_from bigint, valid_until bigint"
+_PAYLOAD = "pois array<string>, text string, refreshed_at string"
+# The tables of an index, in the order of its fields.
+_CURRENT = (PLACE_WORDS, POSTINGS, BANDS, LEADERS)
+_HISTORY = (
+    TableSpec("past_place_words", f"{PLACE_WORDS.columns}, {_PERIOD}, {_PAYLOAD}"),
+    TableSpec("past_word_posting", f"{POSTINGS.columns}, {_PERIOD}"),
+    TableSpec("past_word_band", BANDS.columns),
+    TableSpec("past_word_leaders", LEADERS.columns),
+    TableSpec("past_word_run_leaders", "slot int, as_of bigint, place_no bigint"),
+)
+
 
 def publish_word_index(warehouse: Warehouse, gold: DataFrame) -> int:
     """Replace the index by that of ``gold``; return the number of places. After a failure, run it again."""
-    places = warehouse.table(PLACE_WORDS)
-    count = places.replace(weighted_places(gold))
-    index = index_of(places.read())
-    for spec, rows in ((POSTINGS, index.postings), (BANDS, index.bands), (LEADERS, index.leaders)):
-        warehouse.table(spec).replace(rows)
-    return count
+    return _publish(warehouse, _CURRENT, weighted_places(gold))
+
+
+def publish_word_history(warehouse: Warehouse, silver: DataFrame) -> int:
+    """Replace the index of every state that a gold row has had; return their number. After a failure, run it again."""
+    return _publish(warehouse, _HISTORY, weighted_versions(gold_versions(silver)))
 
 
 def stored_word_index(warehouse: Warehouse) -> WordIndex:
     """The index as it was last published."""
-    return WordIndex(*(warehouse.table(spec).read() for spec in (PLACE_WORDS, POSTINGS, BANDS, LEADERS)))
+    return WordIndex(*(warehouse.table(spec).read() for spec in _CURRENT))
+
+
+def stored_word_history(warehouse: Warehouse) -> WordIndex:
+    """The index of all versions as it was last published."""
+    return WordIndex(*(warehouse.table(spec).read() for spec in _HISTORY))
+
+
+def _publish(warehouse: Warehouse, specs: tuple[TableSpec, ...], weighted: DataFrame) -> int:
+    places, *derived = map(warehouse.table, specs)
+    count = places.replace(weighted)
+    for table, rows in zip(derived, index_of(places.read())[1:]):
+        table.replace(rows)
+    return count

@@ -29,6 +29,19 @@ def _text_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _calls(spark, data_dir).where(F.col("kind") == "search").select("call_id", "query_text", "refreshed_at")
 
 
+def _logged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _text_searches(spark, data_dir).withColumnRenamed("refreshed_at", "asked_at")
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RawTables(spark, data_dir).read("place_responses").select(F.col("ingested_at").alias("run_ts")).distinct()
+
+
+def _served(hits: DataFrame) -> DataFrame:
+    payload = F.col("text").alias("doc_text"), joined(F.col("pois")).alias("pois")
+    return hits.select("call_id", "ord", "score", *PLACE_KEY, *payload, "run_ts")
+
+
 def _place_names(raw: RawTables) -> DataFrame:
     return raw.read("place_responses").select("place").distinct()
 
@@ -65,11 +78,16 @@ def search_places_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_place_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search answered from the collection as it stood at the time, with every hit's whole payload."""
     history = PlacePipeline(Warehouse.scratch(spark)).publish_history(silver_history(spark, data_dir))
-    runs = RawTables(spark, data_dir).read("place_responses").select(F.col("ingested_at").alias("run_ts")).distinct()
-    searches = _text_searches(spark, data_dir).withColumnRenamed("refreshed_at", "asked_at")
-    payload = F.col("text").alias("doc_text"), joined(F.col("pois")).alias("pois")
-    found = text_search.search_history(searches, history, runs)
-    return found.select("call_id", "ord", "score", *PLACE_KEY, *payload, "run_ts")
+    found = text_search.search_history(_logged_searches(spark, data_dir), history, _runs(spark, data_dir))
+    return _served(found)
+
+
+def serve_place_facts_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of ``serve_place_facts``, from stored posting lists of all versions instead of dense vectors."""
+    warehouse = Warehouse.scratch(spark)
+    word_index.publish_word_history(warehouse, silver_history(spark, data_dir))
+    index = word_index.stored_word_history(warehouse)
+    return _served(word_search.search_past_words(_logged_searches(spark, data_dir), index, _runs(spark, data_dir)))
 
 
 def vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
