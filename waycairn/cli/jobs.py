@@ -18,10 +18,11 @@ from waycairn.operators.dossiers import Lookups
 from waycairn.operators.intake import forms_from_descriptions, gazetteer_entries
 from waycairn.operators.spelling import NameIndex
 from waycairn.operators.vectors.text_search import search_places
-from waycairn.operators.vectors.word_search import search_words
+from waycairn.operators.vectors.word_search import search_past_words, search_words
 from waycairn.plans import audit, graph, intake, places, planning, review, vector_store, vectors, word_index
 from waycairn.plans.checkpoints import Checkpoints
 from waycairn.plans.lookup_store import LookupStore
+from waycairn.plans.name_store import NameStore
 from waycairn.queries.places import latest_run
 from waycairn.schemas import DESCRIPTIONS
 from waycairn.sources.audit_jsonl import write_audit_jsonl
@@ -84,6 +85,17 @@ class Jobs:
         found = search_words(asked, word_index.stored_word_index(self.warehouse)).orderBy("ord").collect()
         return "\n".join(f"{row.score:.3f} ({row.lat}, {row.lon}) {row.place!r}" for row in found)
 
+    def index_word_history(self) -> str:
+        """Store the posting lists of every state that the gold places have had."""
+        return f"{word_index.publish_word_history(self.warehouse, self._pipeline().silver.read())} versions indexed"
+
+    def replay_searches(self, destination: str) -> None:
+        """Write what each logged search found at its time, from the stored posting lists of all versions."""
+        calls = self.raw.read("vector_calls").where(F.col("kind") == "search")
+        asked = calls.select("call_id", "query_text", F.col("refreshed_at").alias("asked_at"))
+        runs = self._pipeline().bronze.read().select(F.col("ingested_at").alias("run_ts")).distinct()
+        search_past_words(asked, word_index.stored_word_history(self.warehouse), runs).write.parquet(destination)
+
     def merge_places(self) -> str:
         """Merge the gold places that have a like name and lie close together."""
         pipeline = self._pipeline()
@@ -121,6 +133,19 @@ class Jobs:
         harvest = self.raw.read("geo_features"), self.raw.read("sightings")
         return f"{LookupStore(self.warehouse).load(*harvest, load_no)} new records"
 
+    def load_names(self, load_no: int) -> str:
+        """Add the unseen gazetteer entries to the store that forgives typos."""
+        entries = gazetteer_entries(self.raw.read("geo_features"))
+        return f"{NameStore(self.warehouse).load(entries, load_no)} new entries"
+
+    def locate(self, text: str) -> str:
+        """Find the stored gazetteer entry that is closest to a typed name."""
+        asked = self.raw.spark.range(1).select(F.lit(text).alias("name"))
+        found = NameStore(self.warehouse).locate(asked, F.col("name"), "found").first().found
+        if found.feature_id is None:
+            return "no entry is close"
+        return f"feature {found.feature_id} at ({found.lat}, {found.lon}), edits: {found.edits}"
+
     def export_holdings(self, destination: str, load_no: int) -> None:
         """Write what the lookup store holds around each plan's start, and how much of it came with a load or later."""
         LookupStore(self.warehouse).holdings(self._requests(), load_no).write.parquet(destination)
