@@ -80,6 +80,15 @@ def test_strata_that_cannot_reach_the_best_scores_are_not_visited(tables):
     assert (list(doc_ids), strata.visited) == ([0, 1, 2], 5)
 
 
+def test_a_floor_spares_strata_and_keeps_the_documents_that_tie_with_it(tables):
+    index = build_index(documents(tables, ["needle " + "hay " * 20 * length for length in range(40)]).coalesce(1))
+    lists, query = index.postings.where("term = 'needle'").toArrow(), (np.array([0]), np.array([1000]), 20)
+    _, scores = Strata(lists, index.scoring).best(*query)
+    for floor, wanted in ((scores[1], [0, 1]), (scores[0] + 1, [])):
+        strata = Strata(lists, index.scoring)
+        assert (list(strata.best(*query, floor)[0]), strata.visited) == (wanted, len(wanted))
+
+
 def test_terms_end_at_ascii_marks_and_fold_only_ascii_letters(tables):
     texts = ["Émile_ZOLA's 2nd\x00café", "émile zola", "ÉMILE—zola", "x" * 100_000, "x " * 300_000, "…", None, "", "?!"]
     queries = ["Émile", "émile", "ZOLA zola 2ND", "x", "…", "x" * 100_000, "unheard", "", None]

@@ -3,21 +3,27 @@
 A *tile* is one shard of the index and one block of queries, and gets only the postings that the block
 asks for. In it a query bounds the scores of each stratum, visits the strata from the highest bound down,
 and stops where no bound reaches its best scores so far. The tiles' best documents are then merged.
+
+Of n shards, about the square root of n go first, as *scouts*. Their merged results give each query a
+floor that its last place cannot fall below. The other shards start from that floor, so they visit only the
+strata that can reach it, and the hits to be merged grow with the square root of the corpus.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waycairn.llm.batches import arrow_schema, ranges, run_starts
 from waycairn.llm.corpus import one_row_per_id
 from waycairn.llm.lexical_index import Bm25, LexicalIndex, build_index, terms_in
 from waycairn.operators.relational import broadcast_if_small, look_up, spread_by, top_per_group
-from waycairn.sources.scratch import self_cleaning, staged_with_count
+from waycairn.sources.scratch import self_cleaning, staged, staged_with_count
 
 # About this many pairs of a query and one of its terms make a block.
 BLOCK_TERMS = 200_000
@@ -40,31 +46,47 @@ def search(index: LexicalIndex, queries: DataFrame, keep: int = 20, block_terms:
     an id are left out, those that share one count as their least text, and other columns are ignored.
     """
     asked, n_asked = staged_with_count(_query_terms(queries))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_asked // block_terms + 1)))
+    n_blocks = n_asked // block_terms + 1
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
     postings = index.postings.join(broadcast_if_small(asked.select("term", "block").distinct()), "term")
 
     rarity = F.floor(1000 * F.log(F.lit(2.0 * index.n_docs + 2) / (2 * F.sum("df") + 1)))
     rarities = postings.groupBy("term", "block").agg(rarity.alias("rarity"))
     weighted = look_up(asked, rarities, {name: F.col(name) for name in ("term", "block")})
     weighted = weighted.select("block", "item_id", "term", (F.col("count") * F.col("rarity")).alias("weight"))
-    tiles = spread_by(postings.select(*_TILE).distinct(), *_TILE)
-    visitors = tiles.join(broadcast_if_small(weighted.where(F.col("weight") > 0)), "block")
-    scoring, schema = index.scoring, arrow_schema(_HITS)
+    weighted = staged(weighted.where(F.col("weight") > 0))
+    tiles, n_tiles = staged_with_count(postings.select(*_TILE).distinct())
+    is_scout = F.pmod(F.xxhash64("shard"), F.lit(math.isqrt(n_tiles // n_blocks) or 1)) == 0
+
+    def hits_in(shards: Column, terms: DataFrame) -> DataFrame:
+        visitors = spread_by(tiles.where(shards), *_TILE).join(broadcast_if_small(terms), "block")
+        return _tile_hits(postings.where(shards), visitors, index.scoring, keep)
+
+    def best_of(hits: DataFrame) -> DataFrame:
+        return top_per_group(hits, ["item_id"], [F.desc("score"), "doc_id"], keep)
+
+    scouted = staged(best_of(hits_in(is_scout, weighted.withColumn("floor", F.lit(1)))))
+    floors = scouted.where(F.col("ord") == keep).select("item_id", F.col("score").alias("floor"))
+    others = hits_in(~is_scout, weighted.join(floors, "item_id", "left").fillna(1, "floor"))
+    best = best_of(others.unionByName(scouted.drop("ord")))
+    return best.select("item_id", F.col("ord").alias("rank"), "doc_id", "score")
+
+
+def _tile_hits(postings: DataFrame, visitors: DataFrame, scoring: Bm25, keep: int) -> DataFrame:
+    """Each tile's best documents for each query among its ``visitors``, as far as they reach the query's ``floor``."""
+    schema = arrow_schema(_HITS)
 
     def search_tile(lists: pa.Table, terms: pa.Table) -> pa.Table:
         terms = terms.append_column("list", pc.index_in(terms["term"], lists["term"])).drop_null().sort_by("item_id")
-        items, rows, weights = (terms[name].to_numpy() for name in ("item_id", "list", "weight"))
+        items, rows, weights, floors = (terms[name].to_numpy() for name in ("item_id", "list", "weight", "floor"))
         strata, hits = Strata(lists, scoring), [schema.empty_table()]
         for query in np.split(np.arange(len(items)), run_starts(items))[1:]:
-            doc_ids, scores = strata.best(rows[query], weights[query], keep)
+            doc_ids, scores = strata.best(rows[query], weights[query], keep, int(floors[query[0]]))
             hits.append(pa.table([np.full(len(scores), items[query[0]]), doc_ids, scores], schema=schema))
         return pa.concat_tables(hits).combine_chunks()
 
-    # Both sides derive from the postings, so one needs key columns of its own.
-    visitors = visitors.select(*(F.col(name).alias(name) for name in visitors.columns))
     paired = spread_by(postings, *_TILE).groupBy(*_TILE).cogroup(visitors.groupBy(*_TILE))
-    best = top_per_group(paired.applyInArrow(search_tile, _HITS), ["item_id"], [F.desc("score"), "doc_id"], keep)
-    return best.select("item_id", F.col("ord").alias("rank"), "doc_id", "score")
+    return paired.applyInArrow(search_tile, _HITS)
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -88,22 +110,22 @@ class Strata:
         self._doc, self._doc_ids = docs.indices.to_numpy(), docs.dictionary.to_numpy()
         self.visited = 0
 
-    def best(self, rows: np.ndarray, weights: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best documents for the terms in ``rows``."""
+    def best(self, rows: np.ndarray, weights: np.ndarray, keep: int, floor: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best documents for the terms in ``rows``, of those that reach ``floor``."""
         groups = ranges(self._first_group[rows], self._n_groups[rows])
         gains, stratum = np.repeat(weights, self._n_groups[rows]) * self._impact[groups], self._stratum[groups]
         bounds = np.zeros(len(self._normalisers), np.int64)
         np.add.at(bounds, stratum, gains * self._gains_most[groups])
         turn = np.argsort(np.argsort(-bounds))[stratum]
 
-        scores, to_reach, done = np.zeros(max(len(self._doc_ids), keep), np.int64), 1, 0
+        scores, to_reach, done = np.zeros(max(len(self._doc_ids), keep), np.int64), floor, 0
         while done < (promising := np.count_nonzero(bounds >= to_reach)):
             # Visiting more strata each time keeps the number of steps logarithmic.
             upto = min(4 * done + 1, promising)
             now = (done <= turn) & (turn < upto)
             sizes = self._size[groups[now]]
             np.add.at(scores, self._doc[ranges(self._first_posting[groups[now]], sizes)], np.repeat(gains[now], sizes))
-            to_reach, done = max(np.partition(scores, -keep)[-keep], 1), upto
+            to_reach, done = max(np.partition(scores, -keep)[-keep], floor), upto
         self.visited += done
 
         found = np.flatnonzero(scores >= to_reach)
