@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import by_key, settings, tuples
-from waycairn.llm.curriculum import Budget, in_rotation, mixed_texts, plan_mix
+from waycairn.llm.curriculum import Budget, in_rotation, mixed_texts, plan_mix, words_by_phase
 from waycairn.llm.queries import source_mix
 
 DOCS = "doc_id long, text string, source string"
@@ -62,6 +62,10 @@ def test_a_mix_follows_its_schedules(spark, tables):
         assert [row.epoch for row in copies] == sorted(row.epoch for row in copies)
         assert all(row.words == row.size for row in copies[:-1])
 
+    stream = [row.source for row in order for _ in range(row.words)]
+    by_phase = {(phase, source): words for phase, source, words in words_by_phase(mix, 25).collect()}
+    assert by_phase == Counter((word // 25, source) for word, source in enumerate(stream))
+
 
 def test_a_plan_depends_on_the_seed_but_not_on_the_layout(tables):
     def planned(rows, parts, seed):

@@ -106,6 +106,19 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     return mix.order.join(_distinct(docs).drop("source"), "doc_id").withColumn("text", text).orderBy("ordinal")
 
 
+def words_by_phase(mix: Mix, phase_words: int) -> DataFrame:
+    """The ``words`` that each ``source`` has in each ``phase`` of training, to see the curriculum that came out.
+
+    Phases count from 0 and have ``phase_words`` words, the last perhaps fewer. A copy that crosses their
+    ends counts in each with its part. A source has no row for a phase without it, and an empty mix has none.
+    """
+    first, end, phase = F.col("offset"), F.col("offset") + F.col("words"), F.col("phase")
+    crossed = F.sequence(*(F.call_function("div", word, F.lit(phase_words)) for word in (first, end - 1)))
+    inside = F.least(end, (phase + 1) * phase_words) - F.greatest(first, phase * phase_words)
+    parts = mix.order.withColumn("phase", F.explode(crossed))
+    return parts.groupBy("phase", "source").agg(F.sum(inside).alias("words"))
+
+
 def _distinct(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text", "source"), "doc_id")
 
