@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import blake2b
 from itertools import accumulate
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.llm.batches import arrow_schema, table_of, utf8_values
+from waycairn.llm.batches import arrow_schema, ranges, table_of, utf8_values, words_of
 from waycairn.llm.corpus import texts_of
 from waycairn.llm.count_min import MESSAGE, Butterfly, Counters, Shape
 from waycairn.llm.words import odd_multipliers, run_hashes, word_hashes
@@ -72,39 +73,41 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 50, sketch: C
     in_blocks, n_blocks, corpus_bytes = _with_block(texts_of(docs), sketch.block_bytes)
     shape = Shape(sketch.depth, int(corpus_bytes * sketch.cells_per_byte) + 1)
     butterfly = Butterfly(shape, n_blocks, sketch.fan_out)
-    multipliers, result_schema = odd_multipliers(window_words, "window"), arrow_schema(_RESULT)
+    result_schema = arrow_schema(_RESULT)
 
     def sketch_block(key: tuple, documents: pa.Table) -> pa.Table:
-        return butterfly.send(_Block(documents, multipliers).sketch(shape), key[0].as_py())
+        return butterfly.send(shape.sketch(_Block(documents, window_words).hashes), key[0].as_py())
 
     def list_suspects(key: tuple, documents: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(documents, multipliers)
-        suspected = block.suspected(shape, answers)
+        block = _Block(documents, window_words)
+        suspected = shape.estimated_repeated(shape.sketch(block.hashes).raised_by(answers), block.hashes)
+        changes = np.diff(suspected, prepend=False, append=False)
+        places, edges = (key[0].as_py() + n_blocks * np.flatnonzero(marks) for marks in (suspected, changes))
         high, low = np.frombuffer(b"".join(block.digests(suspected)), np.int64).reshape(-1, 2).T
-        window = np.flatnonzero(suspected)
-        return pa.table({"high": high, "low": low, "place": key[0].as_py() + n_blocks * window})
-
-    def cut_block(documents: pa.Table, findings: pa.Table) -> pa.Table:
-        block = _Block(documents, multipliers)
-        repeated = block.suspected(shape, findings.drop_columns("place").drop_null())
-        repeated[findings["place"].drop_null().to_numpy() // n_blocks] = False
+        # The edges of the runs of suspects get keys of their own, so they pass the grouping like single windows.
+        outline = pa.table({"high": edges, "low": pa.nulls(len(edges), pa.int64()), "place": edges})
+        return pa.concat_tables([pa.table({"high": high, "low": low, "place": places}), outline])
+
+    def cut_block(documents: pa.Table, singles: pa.Table) -> pa.Table:
+        block = _Block(documents, window_words)
+        windows, is_edge = singles["place"].to_numpy() // n_blocks, singles["is_edge"].to_numpy()
+        repeated = np.cumsum(np.bincount(windows[is_edge], minlength=block.n_windows + 1))[:-1] % 2 == 1
+        repeated[windows[~is_edge]] = False
         return table_of(list(block.without(repeated)), result_schema)
 
     # All three passes read this one table. A window's ``place`` is its block and its number there.
     n_buckets = min(max(n_blocks // _BLOCKS_PER_BUCKET, shuffle_partitions(docs)), _MAX_BUCKETS)
     blocks = staged_in_buckets(in_blocks, "block", n_buckets).groupBy("block")
-    answers = butterfly.replies(blocks.applyInArrow(sketch_block, MESSAGE)).withColumnRenamed("node", "block")
-    answers = answers.repartition(n_buckets, "block")
-    cleared = (
-        blocks.cogroup(answers.groupBy("block"))
+    answers = butterfly.replies(blocks.applyInArrow(sketch_block, MESSAGE))
+    singles = (
+        blocks.cogroup(answers.groupBy("node"))
         .applyInArrow(list_suspects, "high long, low long, place long")
         .groupBy("high", "low")
         .agg(F.count("*").alias("occurrences"), F.min("place").alias("place"))
         .where(F.col("occurrences") == 1)
-        .select((F.col("place") % n_blocks).alias("block"), "place")
+        .select((F.col("place") % n_blocks).alias("block"), "place", F.col("low").isNull().alias("is_edge"))
     )
-    findings = answers.unionByName(cleared, allowMissingColumns=True)
-    return blocks.cogroup(findings.groupBy("block")).applyInArrow(cut_block, _RESULT)
+    return blocks.cogroup(singles.groupBy("block")).applyInArrow(cut_block, _RESULT)
 
 
 def _with_block(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
@@ -125,23 +128,22 @@ def _with_block(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int
 class _Block:
     """The documents of one block and their windows, numbered alike in every pass and every retry."""
 
-    def __init__(self, documents: pa.Table, multipliers: np.ndarray):
+    def __init__(self, documents: pa.Table, width: int):
         documents = documents.sort_by("doc_id")
         self._ids, self._texts = documents["doc_id"].to_pylist(), utf8_values(documents["text"])
-        self._width = len(multipliers)
-        words = [word_hashes(text.split()) for text in self._texts]
-        windows = [run_hashes(hashes, multipliers) for hashes in words]
-        self._word_counts = [len(hashes) for hashes in words]
-        self._window_ends = np.cumsum([len(hashes) for hashes in windows])
-        self._hashes = np.concatenate(windows)
-
-    def sketch(self, shape: Shape) -> Counters:
-        """The count-min sketch of the block's own windows."""
-        return shape.sketch(self._hashes)
-
-    def suspected(self, shape: Shape, answers: pa.Table) -> np.ndarray:
-        """For each window, whether the merged sketch estimates it as repeated."""
-        return shape.estimated_repeated(self.sketch(shape).raised_by(answers), self._hashes)
+        self._width = width
+        self._words, owners = words_of(documents["text"].combine_chunks())
+        self._word_counts = np.bincount(owners, minlength=len(documents))
+        self._window_counts = np.maximum(self._word_counts - width + 1, 0)
+        self.n_windows = self._window_counts.sum()
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each window. Each distinct word is hashed once."""
+        coded = self._words.dictionary_encode()
+        words = word_hashes(utf8_values(coded.dictionary))[coded.indices.to_numpy()]
+        within_documents = ranges(np.cumsum(self._word_counts) - self._word_counts, self._window_counts)
+        return run_hashes(words, odd_multipliers(self._width, "window"))[within_documents]
 
     def digests(self, chosen: np.ndarray) -> Iterator[bytes]:
         """The digest of the words of each chosen window."""
@@ -155,14 +157,14 @@ class _Block:
     def without(self, repeated: np.ndarray) -> Iterator[tuple]:
         """Each document's result once the words under the repeated windows are gone."""
         for doc_id, text, n_words, marks in zip(self._ids, self._texts, self._word_counts, self._by_document(repeated)):
-            ranges = _covered_ranges(np.flatnonzero(marks), self._width) if marks.any() else []
-            if ranges:
-                bounds = [0, *_word_starts(text)[np.ravel(ranges)], len(text)]
+            gone = _covered_ranges(np.flatnonzero(marks), self._width) if marks.any() else []
+            if gone:
+                bounds = [0, *_word_starts(text)[np.ravel(gone)], len(text)]
                 text = b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-            yield doc_id, text.decode(errors="replace"), n_words, sum(end - start for start, end in ranges), ranges
+            yield doc_id, text.decode(errors="replace"), n_words, sum(end - start for start, end in gone), gone
 
     def _by_document(self, marks: np.ndarray) -> list[np.ndarray]:
-        return np.split(marks, self._window_ends[:-1])
+        return np.split(marks, np.cumsum(self._window_counts)[:-1])
 
 
 def _word_starts(text: bytes) -> np.ndarray:
