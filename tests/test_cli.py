@@ -73,6 +73,19 @@ def test_index_commands(run, rows_in, tmp_path):
     assert run("serve-vectors") == f"{rows_in('vector_answer')} stored answers"
 
 
+def test_name_commands(spark, warehouse, run, rows_in):
+    assert run("load-names", "--load-no", "1") == f"{rows_in('name_entry')} new entries"
+    stored = spark.table(f"{warehouse.namespace}.name_entry").where("length(spelling) > 8").first()
+    assert run("locate", f"{stored.spelling.upper()}7").endswith("edits: 1")
+
+
+def test_word_history_commands(spark, run, rows_in, tmp_path):
+    run("backfill")
+    assert run("index-word-history") == f"{rows_in('past_place_words')} versions indexed"
+    run("replay-searches", str(tmp_path / "hits"))
+    assert {row.ord for row in spark.read.parquet(str(tmp_path / "hits")).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_deadline_and_checkpoint_commands(run, rows_in):
     assert run("stream-stalls", "--seconds", "8", "--finish") == f"{rows_in('stall_report')} stalled plans"
     assert run("stream-drafts", "--seconds", "40") != "0 drafts"
