@@ -60,3 +60,16 @@ def test_past_searches_get_the_dense_answers_of_their_time(tables, warehouse):
     assert_same_rows(tuples(found, *columns), tuples(search_history(asked, versions, runs), *columns))
     queries = word_search.weighted_queries(with_last_run(asked.where("query_text <> ''"), runs))
     assert word_search.contenders(queries, index, 5).distinct().count() < 0.3 * queries.count() * 900
+
+
+def common_words(rng):
+    return " ".join(f"w{rank}" for rank in rng.sample(range(5, 99), 5))
+
+
+def test_few_places_are_scored_per_search_however_many_share_its_words(tables, warehouse):
+    rng = random.Random(3)
+    places = [(f"p{n}", 1.0, 2.0, words(rng, rng.randint(3, 80))) for n in range(3000)]
+    asked = tables.of("query_text string", [(common_words(rng),) for _ in range(20)])
+    publish_word_index(warehouse, tables.of(GOLD, places))
+    scored = word_search.contenders(word_search.weighted_queries(asked), stored_word_index(warehouse), 5)
+    assert 20 * 5 <= scored.distinct().count() < 20 * 40

@@ -1,9 +1,10 @@
 """Free-text search over posting lists, for the default encoder, whose vectors are nearly all zeros.
 
-A query first scores the few places that weigh its words most, which gives it a score to beat. Its
-commonest words are then set aside for as long as they cannot reach that score together, even at their top
-weights (Turtle and Flood, 1995). Of the next word only the postings that make up the difference are read,
-and of the rarer ones all. A word that every place has thus costs little, and the result is exact.
+A query first scores the few places that weigh its words most, which gives it a score to beat. A place
+scores at most its heaviest weight among the shared words, times the query's weights of those words. So
+only the top of each posting list is read. Most words of a place have its least weight, so two bits per
+slot bound a score closely within the join: whether the place has the word, and whether it weighs more.
+Only pairs that can still reach the score become rows and are scored. The result is exact.
 
 An index may also hold every version of the places, each posted once with the period in which it held. A
 search of the past then takes its score to beat from versions of its own time, and passes over the others.
@@ -16,9 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waycairn.operators import tiles
 from waycairn.operators.curation import PLACE_KEY, place_document
-from waycairn.operators.relational import look_up, salted_join, top_per_group
-from waycairn.operators.vectors.embeddings import DOCUMENT_PREFIX, QUERY_PREFIX, with_word_weights
+from waycairn.operators.relational import look_up, spread_by, top_per_group
+from waycairn.operators.vectors.embeddings import DIMENSIONS, DOCUMENT_PREFIX, QUERY_PREFIX, with_word_weights
 from waycairn.operators.vectors.search import AS_OF, VALIDITY
 from waycairn.operators.vectors.text_search import with_last_run, with_validity
 from waycairn.sources.scratch import staged, staged_with
@@ -29,6 +31,10 @@ LEADERS = 16
 _BANDS = 64
 # Scores are ranked at 9 decimals.
 _SCORE_STEP = 1e-9
+# Queries, and postings, per side of a tile.
+_TILE_ROWS = 2048
+# A set of slots takes this many 64-bit numbers.
+_MASKS = -(-DIMENSIONS // 64)
 
 
 class WordIndex(NamedTuple):
@@ -70,7 +76,9 @@ def weighted_versions(versions: DataFrame) -> DataFrame:
 def index_of(places: DataFrame) -> WordIndex:
     """The whole index that follows from stored ``weighted_places`` or ``weighted_versions``."""
     period, worded = _present(places, *VALIDITY), places.withColumn("words", F.map_entries("weights"))
-    firsts = top_per_group(worded, ["words", *period], PLACE_KEY, LEADERS)
+    # Sorting by the hash first spares nearly all comparisons of whole word lists.
+    hashed = worded.withColumn("words_hash", F.xxhash64("words"))
+    firsts = top_per_group(hashed, ["words_hash", "words", *period], PLACE_KEY, LEADERS)
     postings = (
         places.join(firsts.select("place_no", "ord"), "place_no", "left")
         .select("place_no", *period, F.col("ord").isNull().alias("spare"), F.explode("weights").alias("slot", "weight"))
@@ -132,20 +140,80 @@ def contenders(queries: DataFrame, index: WordIndex, keep: int) -> DataFrame:
     last_kept = leading.where(F.col("ord") == keep)
     to_beat = last_kept.select("query_no", (F.col("score") - 2 * _SCORE_STEP).alias("to_beat"))
 
-    commoner = Window.partitionBy("query_no").orderBy(F.desc("size"), "slot").rowsBetween(Window.unboundedPreceding, -1)
-    granted = F.coalesce(F.sum(F.col("weight") * F.col("top_weight")).over(commoner), F.lit(0.0))
-    floors, asked = staged_with(
-        words.drop("leaders")
-        .join(to_beat, "query_no", "left")
-        .withColumn("floor", F.greatest((F.zeroifnull("to_beat") - granted) / F.col("weight"), F.lit(0.0)))
-        .where(F.col("top_weight") >= F.col("floor")),
-        slots=F.collect_set("slot"),
-    )
-    bands = F.explode(F.sequence(_band(F.col("floor")), _band(F.col("top_weight"))))
-    probes = floors.select("query_no", *dated, "slot", "floor", bands.alias("band"))
+    floors, asked = staged_with(_floors(words.join(to_beat, "query_no", "left")), slots=F.collect_set("slot"))
+    tiers = F.explode(F.sequence(_tier(_band(F.col("floor"))), _tier(_band(F.col("top_weight")))))
+    probes = floors.withColumn("tier", tiers)
     postings = index.postings.where(F.col("slot").isin(list(asked["slots"])) & (~F.col("spare") | (keep > LEADERS)))
-    met = salted_join(postings, probes, ["slot", "band"], spread_by="place_no", sizes=index.bands)
-    return _holding(met).where(F.col("weight") >= F.col("floor")).select("query_no", "place_no")
+
+    def asked_among(mask: str) -> Column:
+        """No less than the query's weights of the words in one of the place's masks."""
+        shared = sum(F.bit_count(F.col(f"asked_{part}").bitwiseAND(F.col(f"{mask}_{part}"))) for part in range(_MASKS))
+        return shared * F.col("lightest") + F.col("excess")
+
+    weight, base = F.col("weight"), F.least("base", "weight")
+    at_most = base * asked_among("held") + (weight - base) * asked_among("heavy")
+    met = _holding(_in_tiles(probes, postings, index))
+    return met.where((weight >= F.col("floor")) & (at_most >= F.col("to_beat"))).select("query_no", "place_no")
+
+
+def _floors(words: DataFrame) -> DataFrame:
+    """Per word of a query, the ``floor`` from which on its postings are read, by whether a posting ``is_heavy``.
+
+    A place is found through the heaviest word that it shares. If all those have its least weight, the
+    rarest of them is enough, so a word that every place has costs little.
+    """
+    query, weight = Window.partitionBy("query_no"), F.col("weight")
+    to_beat = F.greatest(F.zeroifnull("to_beat"), F.lit(0.0))
+    total, lightest = F.sum(weight).over(query), F.min(weight).over(query)
+    with_commoner = F.sum(weight).over(query.orderBy(F.desc("size"), "slot"))
+    bounded = words.select(
+        *_present(words, "query_no", AS_OF, "slot", "top_weight"),
+        *(_slot_mask(F.col("slot"), part).over(query).alias(f"asked_{part}") for part in range(_MASKS)),
+        to_beat.alias("to_beat"),
+        lightest.alias("lightest"),
+        (total - lightest * F.count("*").over(query)).alias("excess"),
+        F.create_map(F.lit(True), to_beat / total, F.lit(False), to_beat / with_commoner).alias("floors"),
+    )
+    floors = bounded.select("*", F.explode("floors").alias("is_heavy", "floor")).drop("floors")
+    return floors.where(F.col("top_weight") >= F.col("floor"))
+
+
+def _in_tiles(probes: DataFrame, postings: DataFrame, index: WordIndex) -> DataFrame:
+    """Each probe with the postings of its ``slot`` and ``tier``, and with the ``_masks`` of their places."""
+    key, tier = ["slot", "tier"], _tier(F.col("band"))
+    asked = probes.groupBy(*key).agg(tiles.block_count(F.count("*"), _TILE_ROWS).alias("left_blocks"))
+    bands = index.bands.withColumn("tier", tier)
+    stored = bands.groupBy(*key).agg(tiles.block_count(F.sum("size"), _TILE_ROWS).alias("right_blocks"))
+    # One row per slot and tier, and both are bounded.
+    layout = F.broadcast(asked.join(stored, key))
+    opened = postings.withColumn("tier", tier).join(layout, key).join(_masks(index.places), "place_no")
+    tile = [*key, "is_heavy", *tiles.TILE]
+    left = tiles.left_tiles(probes.join(layout, key), F.col("query_no"))
+    right = tiles.right_tiles(opened.withColumn("is_heavy", F.col("weight") > F.col("least")), F.col("place_no"))
+    return spread_by(left, *tile).join(spread_by(right, *tile).hint("merge"), tile)
+
+
+def _masks(places: DataFrame) -> DataFrame:
+    """Per ``place_no``, its least weight as ``base``, the slots that are ``held``, and the ``heavy`` ones above it.
+
+    Of places whose numbers collide, ``base`` is the greatest such weight and ``least`` the smallest.
+    """
+    based = places.withColumn("base", F.array_min(F.map_values("weights")))
+    words = based.select("place_no", "base", F.explode("weights").alias("slot", "weight"))
+    slots = {"held": F.col("slot"), "heavy": F.when(F.col("weight") > F.col("base"), F.col("slot"))}
+    masks = (_slot_mask(slot, part).alias(f"{name}_{part}") for name, slot in slots.items() for part in range(_MASKS))
+    return words.groupBy("place_no").agg(F.max("base").alias("base"), F.min("base").alias("least"), *masks)
+
+
+def _slot_mask(slot: Column, part: int) -> Column:
+    """Gathers a group's values of ``slot`` that fall into the ``part``-th 64, one bit each."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    return F.bit_or(F.when(F.shiftright(slot, 6) == part, bit).otherwise(0))
+
+
+def _tier(band: Column) -> Column:
+    """Heavy bands hold few postings, so they are joined several at a time: four tiers to a doubling."""
+    return F.floor(4 * F.log2(band + 1)).cast("int")
 
 
 def _present(rows: DataFrame, *names: str) -> list[str]:
