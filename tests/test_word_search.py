@@ -73,3 +73,19 @@ def test_few_places_are_scored_per_search_however_many_share_its_words(tables, w
     publish_word_index(warehouse, tables.of(GOLD, places))
     scored = word_search.contenders(word_search.weighted_queries(asked), stored_word_index(warehouse), 5)
     assert 20 * 5 <= scored.distinct().count() < 20 * 40
+
+
+def test_few_versions_are_scored_per_past_search_and_tiles_lose_none(tables, warehouse, monkeypatch):
+    rng, runs = random.Random(4), (RUN_1, RUN_2)
+    names = [(f"p{n}", 1.0, 2.0, poi, run) for n in range(1500) for run in runs for poi in words(rng, 3 + n % 40)]
+    silver = tables.of("place string, lat double, lon double, poi string, ingested_at string", names)
+    publish_word_history(warehouse, silver)
+    calls = [(common_words(rng), datetime.fromisoformat(f"{run}Z")) for run in runs * 10]
+    asked = tables.of("query_text string, asked_at timestamp", calls)
+    queries = word_search.weighted_queries(with_last_run(asked, tables.of("run_ts string", [(run,) for run in runs])))
+
+    scored = tuples(word_search.contenders(queries, stored_word_history(warehouse), 5).distinct())
+
+    assert 20 * 5 <= len(scored) < 20 * 40
+    monkeypatch.setattr(word_search, "_TILE_ROWS", 7)
+    assert tuples(word_search.contenders(queries, stored_word_history(warehouse), 5).distinct()) == scored
