@@ -2,9 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+# Vectors that a task works on at a time: 6 MB at 768 dimensions in double precision.
+SLICE_VECTORS = 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run within the block hand Python one slice at a time. Spark's default suits narrow rows."""
+    before = spark.conf.get(_BATCH_SETTING)
+    if 0 < int(before) <= SLICE_VECTORS:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, SLICE_VECTORS)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_VECTORS) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches``, at most ``rows`` at a time."""
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ The points are split into about sqrt(n) groups (an inverted file). A query first
 groups, which gives it a score to beat. It then opens every other group that may beat that score, so
 each query stops by its own rule: early where vectors cluster, and late where they do not.
 
-All work is cut into tiles of bounded size. A tile is one matrix product in one task, and only its best
+All work is cut into tiles of bounded size. One task multiplies a tile piece by piece, and only its best
 few points per query leave that task. Pairs of a query and a point never become rows.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from waycairn.operators import tiles
 from waycairn.operators.relational import look_up, top_per_group
 from waycairn.operators.vectors import clustering
-from waycairn.operators.vectors.matrices import unit_matrix
+from waycairn.operators.vectors.matrices import SLICE_VECTORS, in_slices, small_batches, unit_matrix
 from waycairn.operators.vectors.probing import GroupShapes
 from waycairn.sources.scratch import staged, staged_with_count
 
@@ -34,6 +34,8 @@ AS_OF, VALIDITY = "as_of", ("valid_from", "valid_until")
 _SCORE_STEPS = 1e9
 _UNSEEN = -2.0
 _QUERIES_PER_PRODUCT = 512
+# 2 MB of scores, of which ranking makes a few copies.
+_SCORES_PER_PRODUCT = 1 << 18
 # The first look covers no fewer than this many points per result that is asked for.
 _CANDIDATES_PER_RESULT = 12
 
@@ -57,13 +59,30 @@ def exact_search(
     queries, query_count = staged_with_count(queries)
     if query_count > tile_vectors:
         return indexed_search(queries, points, point_key, keep, recall=1.0, tile_vectors=tile_vectors)
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    shared = queries.sparkSession.sparkContext.broadcast(_packed_slices(queries.toArrow()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from tile_matches(shared.value, pa.table(batch), point_key, keep).to_batches()
+        standings = np.full((len(shared.value), SLICE_VECTORS, keep), _UNSEEN)
+        for stored in in_slices(batches):
+            for packed, standing in zip(shared.value, standings):
+                asked = pa.ipc.open_stream(packed).read_all()
+                yield from tile_matches(asked, pa.table(stored), point_key, keep, standing[: len(asked)]).to_batches()
+
+    with small_batches(queries.sparkSession):
+        matches = points.mapInArrow(search, match_schema(queries, points))
+        return staged(best_matches(matches, queries, point_key, keep))
+
+
+def _packed_slices(queries: pa.Table) -> list[bytes]:
+    """The queries as compressed slices, so that a task need hold only one of them in full."""
 
-    return best_matches(points.mapInArrow(search, match_schema(queries, points)), queries, point_key, keep)
+    def packed(rows: pa.Table) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(rows.combine_chunks())
+        return sink.getvalue().to_pybytes()
+
+    return [packed(queries.slice(first, SLICE_VECTORS)) for first in range(0, len(queries), SLICE_VECTORS)]
 
 
 def indexed_search(
@@ -161,16 +180,23 @@ def best_matches(matches: DataFrame, queries: DataFrame, point_key: Sequence[str
     return top_per_group(matches.drop("spread"), queries.drop("vector").columns, [best_first, *point_key], keep)
 
 
-def tile_matches(asked: pa.Table, stored: pa.Table, point_key: Sequence[str], keep: int) -> pa.Table:
-    """Each query's best points in one tile, with the ``spread`` of all its scores there."""
+def tile_matches(
+    asked: pa.Table, stored: pa.Table, point_key: Sequence[str], keep: int, standing: np.ndarray | None = None
+) -> pa.Table:
+    """Each query's best points in one tile, with the ``spread`` of all its scores there.
+
+    ``standing`` may hold each query's best scores in earlier tiles. It is brought up to date, and points
+    that rank below all of them are left out.
+    """
     stored = stored.sort_by([(name, "ascending") for name in point_key])
-    queries, points = unit_matrix(asked["vector"]), unit_matrix(stored["vector"])
+    points = unit_matrix(stored["vector"])
     keep = min(keep, len(points))
-    best, scores = np.empty((len(queries), keep), np.int64), np.empty((len(queries), keep))
-    spread = np.empty(len(queries))
-    for start in range(0, len(queries) if keep else 0, _QUERIES_PER_PRODUCT):
-        rows = slice(start, start + _QUERIES_PER_PRODUCT)
-        product = queries[rows] @ points.T
+    best, scores = np.empty((len(asked), keep), np.int64), np.empty((len(asked), keep))
+    spread = np.empty(len(asked))
+    step = min(_QUERIES_PER_PRODUCT, math.ceil(_SCORES_PER_PRODUCT / max(len(points), 1)))
+    for start in range(0, len(asked) if keep else 0, step):
+        rows = slice(start, start + step)
+        product = unit_matrix(asked["vector"][rows]) @ points.T
         spread[rows] = product.std(axis=1)
         if AS_OF in asked.column_names:
             as_of, (since, until) = asked[AS_OF].to_numpy()[rows, None], (stored[name].to_numpy() for name in VALIDITY)
@@ -179,7 +205,11 @@ def tile_matches(asked: pa.Table, stored: pa.Table, point_key: Sequence[str], ke
         best[rows] = np.argpartition(rank, keep - 1, axis=1)[:, :keep]
         scores[rows] = np.take_along_axis(product, best[rows], axis=1)
 
-    query_rows, places = np.nonzero(scores > _UNSEEN)
+    wanted = scores > _UNSEEN
+    if standing is not None:
+        standing[:] = np.sort(np.hstack([standing, scores]))[:, keep:]
+        wanted &= np.rint(scores * _SCORE_STEPS) >= np.rint(standing[:, :1] * _SCORE_STEPS)
+    query_rows, places = np.nonzero(wanted)
     sides = asked.drop_columns("vector").take(query_rows), stored.drop_columns("vector").take(best[query_rows, places])
     columns = {name: side[name] for side in sides for name in side.column_names}
     return pa.table({**columns, "score": scores[query_rows, places], "spread": spread[query_rows]})
