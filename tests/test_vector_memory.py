@@ -44,3 +44,9 @@ def test_past_searches_read_versions_in_slices_and_keep_ties_from_later_ones(tab
     versions, runs = embedded_places(tables).withColumns(period), tables.of("run_ts string", [(RUN_1,)])
     found = text_search.search_history(asked, versions, runs)
     assert tuples(found, "ord", "lat") == [(n, (n - 2500) / 100) for n in range(1, 6)]
+
+
+def test_many_texts_are_searched_in_slices(tables, small_matrices_only):
+    asked = tables.of("query_text string", [(f"lake {n}",) for n in range(1100)])
+    found = text_search.search_places(asked, embedded_places(tables))
+    assert tuples(found.groupBy("ord", "lat").count()) == [(n, (n - 2500) / 100, 1100) for n in range(1, 6)]
