@@ -50,3 +50,17 @@ def test_many_texts_are_searched_in_slices(tables, small_matrices_only):
     asked = tables.of("query_text string", [(f"lake {n}",) for n in range(1100)])
     found = text_search.search_places(asked, embedded_places(tables))
     assert tuples(found.groupBy("ord", "lat").count()) == [(n, (n - 2500) / 100, 1100) for n in range(1, 6)]
+
+
+def drawn(tables, key, count):
+    matrix = matrices.unit_rows(np.random.default_rng(count).normal(size=(count, 8)))
+    return matrix, tables.of(f"{key} int, vector array<double>", enumerate(matrix.tolist())).coalesce(1)
+
+
+def test_exact_search_in_slices_equals_comparing_all_pairs(spark, tables, small_matrices_only):
+    (queries, asked), (points, stored) = drawn(tables, "q", 1100), drawn(tables, "p", 2050)
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    best = np.argsort(-(queries @ points.T).round(9), axis=1, kind="stable")[:, :5]
+    found = search.exact_search(asked, stored, ["p"])
+    assert tuples(found, "q", "ord", "p") == [(q, n + 1, best[q, n]) for q in range(1100) for n in range(5)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows
