@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ _POINTS = "array<struct<trk: int, seg: int, pt: int, lat: double, lon: double, e
 _ARROW_POINT = pa.struct(
     dict.fromkeys(("trk", "seg", "pt"), pa.int32()) | dict.fromkeys(("lat", "lon", "ele"), pa.float64())
 )
+# Points are handed back once this many are read, which take 3 MB as Python objects.
+_POINTS_AT_ONCE = 16_384
 # ``float`` alone would also take "1_000" and digits of other scripts.
 _DECIMAL = re.compile(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 
@@ -51,12 +54,18 @@ def points_in(document: Column) -> Column:
     ``from_xml`` is no use here. Its time grows with the square of a segment's length, and it accepts
     anything after the root element.
     """
-
-    @F.arrow_udf(_POINTS)
-    def read_documents(documents: pa.Array) -> pa.Array:
-        return pa.array([_read_points(text.as_py() or "") for text in documents], pa.list_(_ARROW_POINT))
-
-    return read_documents(document)
+    return F.arrow_udf(_read_documents, _POINTS)(document)
+
+
+def _read_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for documents in batches:
+        waiting, count = [], 0
+        for number, text in enumerate(documents, 1):
+            waiting.append(_read_points(text.as_py() or ""))
+            count += len(waiting[-1] or ())
+            if count >= _POINTS_AT_ONCE or number == len(documents):
+                yield pa.array(waiting, pa.list_(_ARROW_POINT))
+                waiting, count = [], 0
 
 
 def _read_points(document: str) -> list[tuple] | None:
