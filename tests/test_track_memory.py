@@ -31,3 +31,9 @@ def recordings(tables, monkeypatch):
 def test_points_are_handed_back_in_parts_and_stay_with_their_file(recordings):
     counts = tracks.track_points(recordings).groupBy("gpx_path", "lat").count()
     assert set(tuples(counts)) == {(f"{n}.gpx", n, 2000) for n in range(60)}
+
+
+def test_summaries_for_routes_need_only_a_few_files_at_a_time(recordings):
+    summaries = tracks.summaries_named_by(recordings.select("gpx_path"), recordings)
+    found = tuples(summaries, "gpx_path", "point_count", "start_lat", "end_lon")
+    assert set(found) == {(f"{n}.gpx", 2000, n, 1.999) for n in range(60)}
