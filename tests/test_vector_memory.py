@@ -64,3 +64,10 @@ def test_exact_search_in_slices_equals_comparing_all_pairs(spark, tables, small_
     found = search.exact_search(asked, stored, ["p"])
     assert tuples(found, "q", "ord", "p") == [(q, n + 1, best[q, n]) for q in range(1100) for n in range(5)]
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows
+
+
+def test_the_index_is_learnt_and_filled_in_slices(tables, small_matrices_only):
+    (queries, asked), (points, stored) = drawn(tables, "q", 50), drawn(tables, "p", 2500)
+    best = np.argsort(-queries @ points.T, axis=1)[:, :5]
+    found = tuples(search.indexed_search(asked, stored, ["p"]), "q", "p")
+    assert len(found) == best.size and sum(p in best[q] for q, p in found) >= 0.9 * best.size

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.operators.vectors.matrices import unit_matrix, unit_rows
+from waycairn.operators.vectors.matrices import in_slices, small_batches, unit_matrix, unit_rows
 
 # 25 MB of centres at 768 dimensions.
 MAX_GROUPS = 4096
@@ -77,7 +77,7 @@ def with_group(points: DataFrame, grouping: Grouping) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors, centres = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             vectors = unit_matrix(batch["vector"])
             groups = _most_similar(vectors @ anchors.T)
             batch = batch.append_column("cluster_id", pa.array(groups, pa.int32()))
@@ -135,7 +135,7 @@ def _regroup(points: DataFrame, anchors: np.ndarray, previous: Grouping | None =
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, earlier = shared.value
         totals = np.zeros(shape, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             vectors = unit_matrix(batch["vector"])
             similarities = vectors @ current.T
             groups = _most_similar(similarities)
@@ -150,7 +150,8 @@ def _regroup(points: DataFrame, anchors: np.ndarray, previous: Grouping | None =
 
     exact_total = F.sum(F.col("total").cast("decimal(28)")).cast("double").alias("total")
     tallies = points.select("vector").mapInArrow(tally, "slot bigint, total bigint")
-    sums = tallies.groupBy("slot").agg(exact_total).toArrow()
+    with small_batches(points.sparkSession):
+        sums = tallies.groupBy("slot").agg(exact_total).toArrow()
     totals = np.zeros(shape)
     totals.flat[sums["slot"].to_numpy()] = sums["total"].to_numpy()
     used = totals[:, -2] > 0

@@ -103,7 +103,8 @@ def indexed_search(
         return exact_search(queries.limit(0), points, point_key, keep)
     queries, names = staged(queries), queries.drop("vector").columns
     grouping = clustering.rough_groups(points, min(math.isqrt(point_count), clustering.MAX_GROUPS))
-    members = staged(clustering.with_group(points, grouping))
+    with small_batches(points.sparkSession):
+        members = staged(clustering.with_group(points, grouping))
     shapes = GroupShapes.measure(members, grouping)
 
     def nearest(known: GroupShapes, asked: pa.RecordBatch) -> np.ndarray:
@@ -134,13 +135,12 @@ def _with_groups(
 
     def add_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = GroupShapes(**shared.value)
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_PER_PRODUCT):
-                asked = batch.slice(start, _QUERIES_PER_PRODUCT)
-                groups = [np.flatnonzero(marks) for marks in choose(known, asked)]
-                yield asked.append_column("groups", pa.array(groups, pa.list_(pa.int32())))
+        for asked in in_slices(batches, _QUERIES_PER_PRODUCT):
+            groups = [np.flatnonzero(marks) for marks in choose(known, asked)]
+            yield asked.append_column("groups", pa.array(groups, pa.list_(pa.int32())))
 
-    return staged(queries.mapInArrow(add_groups, f"{queries.schema.toDDL()}, groups array<int>"))
+    with small_batches(queries.sparkSession):
+        return staged(queries.mapInArrow(add_groups, f"{queries.schema.toDDL()}, groups array<int>"))
 
 
 def _search_groups(
