@@ -104,3 +104,16 @@ def test_small_collections_rejected_upserts_and_a_restart(tables, warehouse):
 def test_the_stored_calls_are_answered_from_the_collection_of_their_time(spark, data_dir):
     calls = pq.read_table(f"{data_dir}/vector_calls.parquet").to_pylist()
     assert recall_of(serve_vector_calls(spark, data_dir), calls) > 0.95
+
+
+def test_an_upsert_and_a_search_each_list_the_stored_files_once(tables, warehouse, monkeypatch):
+    rng = np.random.default_rng(3)
+    themes = unit_rows(rng.normal(size=(4, 768)))
+    first, again = upserts(around(themes, 600, rng)), upserts(around(themes, 200, rng), refresh=1)
+    asked, store, listings = searches(around(themes, 10, rng), refresh=1), VectorStore(warehouse), []
+    store.upsert(staged(tables("vector_calls", *first)))
+    monkeypatch.setattr(store.index.lists, "read", lambda read=store.index.lists.read: listings.append(1) or read())
+
+    assert store.upsert(tables("vector_calls", *again)) == 200
+    assert recall_of(store.search(tables("vector_calls", *asked)), first + again + asked) > 0.95
+    assert len(listings) == 2

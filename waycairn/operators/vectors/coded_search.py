@@ -20,14 +20,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waycairn.operators import tiles
-from waycairn.operators.relational import top_per_group
+from waycairn.operators.relational import top_per_group, union_all
 from waycairn.operators.vectors.matrices import unit_matrix
 from waycairn.operators.vectors.quantizer import Quantizer, SharedQuantizer
 from waycairn.operators.vectors.search import best_matches, match_schema, tile_matches
 from waycairn.sources.scratch import staged, staged_with
 
 LIST = "cluster_id"
-# Gives the current points of the named lists, with the columns that ``with_codes`` adds.
+# What tells one stored version of a point from all others.
+VERSION = ("point_id", "upsert_call_id")
+# Gives points of the named lists, with their ``VERSION`` and the columns that ``with_codes`` adds.
 OpenLists = Callable[[list[int]], DataFrame]
 # Works on some queries and some points of a list that they all visit.
 Work = Callable[[pa.Table, pa.Table], pa.Table]
@@ -59,9 +61,18 @@ def with_codes(points: DataFrame, quantizer: SharedQuantizer) -> DataFrame:
 
 
 def search_lists(
-    queries: DataFrame, open_lists: OpenLists, quantizer: SharedQuantizer, keep: int, tile: Tile = Tile()
+    queries: DataFrame,
+    open_lists: OpenLists,
+    quantizer: SharedQuantizer,
+    keep: int,
+    tile: Tile = Tile(),
+    open_versions: OpenLists | None = None,
 ) -> DataFrame:
-    """For each query (``search_id``, ``vector``), ``keep`` close points with their exact ``score`` and ``ord``."""
+    """For each query (``search_id``, ``vector``), ``keep`` close points with their exact ``score`` and ``ord``.
+
+    ``open_lists`` gives the current points. The vectors of the chosen ones come from ``open_versions``, if
+    given, which may save itself the work of leaving out replaced versions.
+    """
 
     def estimates(asked: pa.Table, coded: pa.Table) -> np.ndarray:
         vectors = unit_matrix(asked["vector"]).astype(np.float32)
@@ -75,28 +86,41 @@ def search_lists(
     def contenders(asked: pa.Table, coded: pa.Table) -> pa.Table:
         errors = coded["error"].to_numpy() / quantizer.value.centres.shape[1] ** 0.5
         wanted = _contending(estimates(asked, coded), errors, asked["to_beat"].to_numpy(), keep)
-        return coded.select([LIST, "point_id"]).filter(wanted)
+        return coded.select([LIST, *VERSION]).filter(wanted)
 
     def exact_matches(asked: pa.Table, points: pa.Table) -> pa.Table:
         return tile_matches(asked.select(["search_id", "vector"]), points.drop_columns(LIST), ["point_id"], keep)
 
-    def codes_in(lists: list[int]) -> DataFrame:
-        return open_lists(lists).select(LIST, "point_id", "code", "error")
-
+    codes_in = _codes_read_once(open_lists)
     informed = queries.withColumn("to_beat", F.lit(-1.0))
     if len(quantizer.value.centres) > 1:
         first_look = _visiting(queries, quantizer, tile)(codes_in, best_estimates, "search_id long, to_beat float")
         last_kept = top_per_group(first_look, ["search_id"], [F.desc("to_beat")], keep).where(F.col("ord") == keep)
         informed = staged(queries.join(last_kept.drop("ord"), "search_id", "left").fillna(-1.0, ["to_beat"]))
     visit = _visiting(informed, quantizer, tile)
-    shortlist = visit(codes_in, contenders, f"{LIST} int, point_id string")
+    shortlist = visit(codes_in, contenders, f"{LIST} int, point_id string, upsert_call_id bigint")
     shortlist, found = staged_with(shortlist, lists=F.collect_set(LIST))
 
-    points = open_lists(list(found["lists"])).join(shortlist, "point_id", "left_semi").drop("code", "error")
+    versions = (open_versions or open_lists)(list(found["lists"]))
+    points = versions.join(shortlist, list(VERSION), "left_semi").drop("code", "error")
     matches = visit(lambda _lists: points, exact_matches, match_schema(queries, points.drop(LIST)).toDDL())
     return best_matches(matches, queries, ["point_id"], keep)
 
 
+def _codes_read_once(open_lists: OpenLists) -> OpenLists:
+    """Gives the codes of lists. A list lies in a small file per upsert, so it is staged when first asked for."""
+    opened: set[int] = set()
+    parts: list[DataFrame] = []
+
+    def codes_in(lists: list[int]) -> DataFrame:
+        if (new := sorted(set(lists) - opened)) or not parts:
+            parts.append(staged(open_lists(new).select(LIST, *VERSION, "code", "error")))
+            opened.update(new)
+        return union_all(parts).where(F.col(LIST).isin(lists))
+
+    return codes_in
+
+
 def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
 

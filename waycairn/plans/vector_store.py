@@ -7,6 +7,8 @@ severalfold, the index is learnt anew and the current points move to a table of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -54,11 +56,8 @@ class VectorStore:
 
     def points(self, lists: list[int] | None = None) -> DataFrame:
         """The current points, optionally only from the partitions of some lists."""
-        if self.index is None:
-            return self._warehouse.spark.createDataFrame([], _lists_spec(0).columns).limit(0).drop("retires")
-        rows = self.index.lists.read()
-        rows = rows if lists is None else rows.where(F.col("cluster_id").isin(lists))
-        return rows.where(~F.col("retires")).join(rows.where("retires"), "call_id", "left_anti").drop("retires")
+        rows = self._rows()
+        return _current(rows if lists is None else rows.where(F.col("cluster_id").isin(lists)))
 
     def upsert(self, calls: DataFrame) -> int:
         """Apply the valid upserts among ``calls`` and set the others aside; return how many points changed.
@@ -66,9 +65,13 @@ class VectorStore:
         The newest write of an id wins, so a repeat changes nothing, and it completes a write that broke off.
         """
         self._rejected.insert_new(collection.checked_upserts(calls).where(F.col("problem").isNotNull()))
-        incoming, retires = collection.current_points(calls), F.col("retires")
-        versions = self.points().select("point_id", "call_id", "refreshed_at", "cluster_id")
-        known = versions.join(calls.select("point_id").distinct(), "point_id", "left_semi")
+        rows, incoming, retires = self._rows(), collection.current_points(calls), F.col("retires")
+        known = (
+            rows.join(calls.select("point_id").distinct(), "point_id", "left_semi")
+            .groupBy("point_id", "call_id", "refreshed_at", "cluster_id")
+            .agg(F.bool_or(retires).alias("retires"))
+            .where(~retires)
+        )
         newest_first = Window.partitionBy("point_id").orderBy(F.desc("refreshed_at"), F.desc("call_id"), retires.desc())
         changes, counted = staged_with(
             union_all([incoming, known])
@@ -81,11 +84,11 @@ class VectorStore:
         if not counted["changes"]:
             return 0
         written, retired = changes.where(~retires).select(*_POINT), changes.where(retires)
-        if self.index and self.index.lists.read().count() + counted["changes"] <= GROWTH * self.index.learnt_from:
+        if self.index and rows.count() + counted["changes"] <= GROWTH * self.index.learnt_from:
             appended = union_all([self._coded(written, self.index), retired])
             self.index.lists.append(appended.hint("rebalance", "cluster_id"))
         else:
-            self._learn(self.points().join(retired, "call_id", "left_anti").select(*_POINT).union(written))
+            self._learn(_current(rows).join(retired, "call_id", "left_anti").select(*_POINT).union(written))
         return counted["written"]
 
     def search(self, calls: DataFrame, keep: int = 5, tile: coded_search.Tile = coded_search.Tile()) -> DataFrame:
@@ -93,14 +96,22 @@ class VectorStore:
         if self.index is None:
             return calls.sparkSession.createDataFrame([], ANSWERS.columns).limit(0)
         queries = collection.searches(calls).select(F.col("call_id").alias("search_id"), "vector")
+        rows = self._rows().drop("refreshed_at")
 
-        def open_lists(lists: list[int]) -> DataFrame:
-            return self.points(lists).drop("refreshed_at").withColumnRenamed("call_id", "upsert_call_id")
+        def opened(choose: Callable[[DataFrame], DataFrame], lists: list[int]) -> DataFrame:
+            return choose(rows.where(F.col("cluster_id").isin(lists))).withColumnRenamed("call_id", "upsert_call_id")
 
-        found = coded_search.search_lists(queries, open_lists, self.index.quantizer, keep, tile)
+        current, written = partial(opened, _current), partial(opened, _written)
+        found = coded_search.search_lists(queries, current, self.index.quantizer, keep, tile, written)
         answer = "ord", "point_id", "upsert_call_id", *PLACE_KEY, "score"
         return found.select(F.col("search_id").alias("call_id"), *answer)
 
+    def _rows(self) -> DataFrame:
+        """All versions and the rows that retire them. Each call has Spark list the files of the lists anew."""
+        if self.index is None:
+            return self._warehouse.spark.createDataFrame([], _lists_spec(0).columns).limit(0)
+        return self.index.lists.read()
+
     def _learn(self, points: DataFrame) -> None:
         """Index ``points`` as the next generation. It counts only once its row is written, which comes last."""
         points, count = staged_with_count(points)
@@ -120,6 +131,14 @@ class VectorStore:
         return coded_search.with_codes(points, index.quantizer).withColumn("retires", F.lit(False))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("retires")).drop("retires")
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    return _written(rows).join(rows.where("retires"), "call_id", "left_anti")
+
+
 def _lists_spec(generation: int) -> TableSpec:
     columns = f"{COLLECTION.columns}, code binary, error float, retires boolean, cluster_id int"
     return TableSpec(f"vector_list_{generation}", columns, partition_by="cluster_id")
