@@ -1,6 +1,7 @@
 """Search over posting lists against search over dense vectors. The places are made up for the tests."""
 
 import random
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pytest
@@ -75,6 +76,36 @@ def test_few_places_are_scored_per_search_however_many_share_its_words(tables, w
     assert 20 * 5 <= scored.distinct().count() < 20 * 40
 
 
+def test_the_index_ranks_only_top_bands_and_crowded_twins(tables, warehouse, monkeypatch):
+    rng, runs, ranked = random.Random(5), (RUN_1, RUN_2), []
+    vocabulary = [f"w{n}" for n in range(20)]
+    texts = (" ".join(rng.choices(vocabulary, k=rng.randint(10, 90))) for _ in range(2000))
+    names = [(f"p{n}", 1.0, 2.0, next(texts), run) for n in range(1000) for run in runs]
+    names += [("twin", float(n), 0.0, "twin peaks", RUN_1) for n in range(40)]
+
+    def counted(rows, *args, top_per_group=word_search.top_per_group):
+        ranked.append(rows.count())
+        return top_per_group(rows, *args)
+
+    monkeypatch.setattr(word_search, "top_per_group", counted)
+    silver = tables.of("place string, lat double, lon double, poi string, ingested_at string", names)
+    publish_word_history(warehouse, silver)
+    index = stored_word_history(warehouse)
+
+    postings = index.postings.collect()
+    assert ranked[0] == 40 and max(ranked) < len(postings) / 4
+    spare = index.postings.where("spare").select("place_no").distinct().join(index.places, "place_no")
+    assert tuples(spare, "place", "lat") == [("twin", n) for n in range(word_search.LEADERS, 40)]
+    by_slot, by_run = defaultdict(list), defaultdict(list)
+    for posting in sorted(postings, key=lambda row: (-row.weight, row.place_no)):
+        by_slot[posting.slot].append(posting.place_no)
+        by_run[posting.slot, posting.valid_from].append(posting.place_no)
+    leaders = {row.slot: (row.size, set(row.leaders)) for row in index.leaders.collect()}
+    assert leaders == {slot: (len(held), set(held[: word_search.LEADERS])) for slot, held in by_slot.items()}
+    run_leaders = {(*key, place_no) for key, held in by_run.items() for place_no in held[: word_search.LEADERS]}
+    assert set(tuples(index.run_leaders, "slot", "as_of", "place_no")) == run_leaders
+
+
 def test_few_versions_are_scored_per_past_search_and_tiles_lose_none(tables, warehouse, monkeypatch):
     rng, runs = random.Random(4), (RUN_1, RUN_2)
     names = [(f"p{n}", 1.0, 2.0, poi, run) for n in range(1500) for run in runs for poi in words(rng, 3 + n % 40)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from waycairn.operators import tiles
 from waycairn.operators.curation import PLACE_KEY, place_document
-from waycairn.operators.relational import look_up, spread_by, top_per_group
+from waycairn.operators.relational import broadcast_if_small, look_up, spread_by, top_per_group
 from waycairn.operators.vectors.embeddings import DIMENSIONS, DOCUMENT_PREFIX, QUERY_PREFIX, with_word_weights
 from waycairn.operators.vectors.search import AS_OF, VALIDITY
 from waycairn.operators.vectors.text_search import with_last_run, with_validity
@@ -75,27 +75,56 @@ def weighted_versions(versions: DataFrame) -> DataFrame:
 
 def index_of(places: DataFrame) -> WordIndex:
     """The whole index that follows from stored ``weighted_places`` or ``weighted_versions``."""
-    period, worded = _present(places, *VALIDITY), places.withColumn("words", F.map_entries("weights"))
-    # Sorting by the hash first spares nearly all comparisons of whole word lists.
-    hashed = worded.withColumn("words_hash", F.xxhash64("words"))
-    firsts = top_per_group(hashed, ["words_hash", "words", *period], PLACE_KEY, LEADERS)
-    postings = (
-        places.join(firsts.select("place_no", "ord"), "place_no", "left")
-        .select("place_no", *period, F.col("ord").isNull().alias("spare"), F.explode("weights").alias("slot", "weight"))
-        .withColumn("band", _band(F.col("weight")))
-    )
-    postings = staged(postings)
-    leading = top_per_group(postings, ["slot"], [F.desc("weight"), "place_no"], LEADERS).groupBy("slot")
+    period = _present(places, *VALIDITY)
+    marked = _with_spare(places, period)
+    words = marked.select("place_no", *period, "spare", F.explode("weights").alias("slot", "weight"))
+    postings = staged(words.withColumn("band", _band(F.col("weight"))))
+    # A slot's heaviest versions are among the heaviest of the runs with which they began.
+    lists = ["slot", *period[:1]]
+    sizes = staged(postings.groupBy(*lists, "band").agg(F.count("*").alias("size")))
+    heaviest = staged(_heaviest(_top_bands(postings, sizes, lists), lists))
+    leading = _heaviest(heaviest, ["slot"]).groupBy("slot")
     leaders = leading.agg(F.max("weight").alias("top_weight"), F.collect_list("place_no").alias("leaders"))
     return WordIndex(
         places,
-        postings.orderBy("slot", "band", "place_no"),
-        postings.groupBy("slot", "band").agg(F.count("*").alias("size")),
-        leaders.join(postings.groupBy("slot").agg(F.count("*").alias("size")), "slot"),
-        _run_leaders(postings) if period else None,
+        postings.orderBy(_storage_order()),
+        sizes.groupBy("slot", "band").agg(F.sum("size").alias("size")),
+        leaders.join(sizes.groupBy("slot").agg(F.sum("size").alias("size")), "slot"),
+        heaviest.select("slot", F.col(VALIDITY[0]).alias(AS_OF), "place_no") if period else None,
     )
 
 
+def _with_spare(places: DataFrame, period: list[str]) -> DataFrame:
+    """Add ``spare``. Word lists are shuffled and compared only where more than ``LEADERS`` share a hash."""
+    words = F.map_entries("weights")
+    hashed = places.withColumn("words_hash", F.xxhash64(words, *period))
+    crowds = hashed.groupBy("words_hash").agg((F.count("*") > LEADERS).alias("crowded")).where("crowded")
+    marked = hashed.join(broadcast_if_small(crowds), "words_hash", "left")
+    twins = marked.where("crowded").withColumn("words", words)
+    firsts = top_per_group(twins, ["words_hash", "words", *period], PLACE_KEY, LEADERS).select("place_no", "ord")
+    ranked = marked.join(broadcast_if_small(firsts), "place_no", "left")
+    return ranked.withColumn("spare", F.col("crowded").isNotNull() & F.col("ord").isNull())
+
+
+def _top_bands(postings: DataFrame, sizes: DataFrame, lists: list[str]) -> DataFrame:
+    """The postings in as many of each list's top bands as hold its leaders, so that the others need no sorting."""
+    above = F.sum("size").over(Window.partitionBy(*lists).orderBy(F.desc("band"))) - F.col("size")
+    needed = sizes.withColumn("above", above).where(F.col("above") < LEADERS)
+    lowest = needed.groupBy(F.xxhash64(*lists).alias("list_no")).agg(F.min("band").alias("lowest_band"))
+    marked = postings.withColumn("list_no", F.xxhash64(*lists)).join(broadcast_if_small(lowest), "list_no")
+    return marked.where(F.col("band") >= F.col("lowest_band")).select(*lists, "weight", "place_no")
+
+
+def _heaviest(postings: DataFrame, lists: list[str]) -> DataFrame:
+    return top_per_group(postings, lists, [F.desc("weight"), "place_no"], LEADERS)
+
+
+def _storage_order() -> Column:
+    """Slot, band and the top of ``place_no`` in one number, which sorts without comparing rows."""
+    band_no = F.col("slot").cast("long") * (_BANDS + 1) + F.col("band")
+    return F.shiftleft(band_no, 16) + F.shiftrightunsigned("place_no", 48)
+
+
 def search_words(searches: DataFrame, index: WordIndex, keep: int = 5) -> DataFrame:
     """Each search with its best places: adds ``ord``, the place's key and a ``score`` above 0.
 
@@ -226,12 +255,6 @@ def _holding(pairs: DataFrame) -> DataFrame:
     return pairs.where((begins <= F.col(AS_OF)) & (F.col(AS_OF) < ends)) if AS_OF in pairs.columns else pairs
 
 
-def _run_leaders(postings: DataFrame) -> DataFrame:
-    begun = postings.withColumnRenamed(VALIDITY[0], AS_OF)
-    heaviest = top_per_group(begun, ["slot", AS_OF], [F.desc("weight"), "place_no"], LEADERS)
-    return heaviest.select("slot", AS_OF, "place_no")
-
-
 def _band(weight: Column) -> Column:
     return F.floor(weight * _BANDS).cast("int")
 
