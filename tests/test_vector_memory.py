@@ -52,8 +52,8 @@ def test_many_texts_are_searched_in_slices(tables, small_matrices_only):
     assert tuples(found.groupBy("ord", "lat").count()) == [(n, (n - 2500) / 100, 1100) for n in range(1, 6)]
 
 
-def drawn(tables, key, count):
-    matrix = matrices.unit_rows(np.random.default_rng(count).normal(size=(count, 8)))
+def drawn(tables, key, count, dimensions=8):
+    matrix = matrices.unit_rows(np.random.default_rng(count).normal(size=(count, dimensions)))
     return matrix, tables.of(f"{key} int, vector array<double>", enumerate(matrix.tolist())).coalesce(1)
 
 
@@ -71,3 +71,17 @@ def test_the_index_is_learnt_and_filled_in_slices(tables, small_matrices_only):
     best = np.argsort(-queries @ points.T, axis=1)[:, :5]
     found = tuples(search.indexed_search(asked, stored, ["p"]), "q", "p")
     assert len(found) == best.size and sum(p in best[q] for q, p in found) >= 0.9 * best.size
+
+
+def test_exact_queries_that_rule_out_no_group_are_not_copied_to_each(tables, small_matrices_only, monkeypatch):
+    (queries, asked), (points, stored), copies = drawn(tables, "q", 300, 64), drawn(tables, "p", 2500, 64), []
+
+    def counted(visits, *args, search_groups=search._search_groups):
+        copies.append(visits.count())
+        return search_groups(visits, *args)
+
+    monkeypatch.setattr(search, "_search_groups", counted)
+    best = np.argsort(-(queries @ points.T).round(9), axis=1, kind="stable")[:, :5]
+    found = search.exact_search(asked, stored, ["p"], tile_vectors=100)
+    assert tuples(found, "q", "ord", "p") == [(q, n + 1, best[q, n]) for q in range(300) for n in range(5)]
+    assert sum(copies) < 300 * 5

@@ -11,20 +11,21 @@ few points per query leave that task. Pairs of a query and a point never become
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waycairn.operators import tiles
-from waycairn.operators.relational import look_up, top_per_group
+from waycairn.operators.relational import look_up, spread_by, top_per_group
 from waycairn.operators.vectors import clustering
 from waycairn.operators.vectors.matrices import SLICE_VECTORS, in_slices, small_batches, unit_matrix
 from waycairn.operators.vectors.probing import GroupShapes
-from waycairn.sources.scratch import staged, staged_with_count
+from waycairn.sources.scratch import staged, staged_with, staged_with_count
 
 # Vectors per side of a tile: 50 MB each at 768 dimensions in double precision.
 TILE_VECTORS = 8192
@@ -38,6 +39,8 @@ _QUERIES_PER_PRODUCT = 512
 _SCORES_PER_PRODUCT = 1 << 18
 # The first look covers no fewer than this many points per result that is asked for.
 _CANDIDATES_PER_RESULT = 12
+# An exact query that would open more than this share of the groups is compared with all points.
+_WIDE_SHARE = 1 / 8
 
 
 def exact_search(
@@ -62,19 +65,15 @@ def exact_search(
     shared = queries.sparkSession.sparkContext.broadcast(_packed_slices(queries.toArrow()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        standings = np.full((len(shared.value), SLICE_VECTORS, keep), _UNSEEN)
-        for stored in in_slices(batches):
-            for packed, standing in zip(shared.value, standings):
-                asked = pa.ipc.open_stream(packed).read_all()
-                yield from tile_matches(asked, pa.table(stored), point_key, keep, standing[: len(asked)]).to_batches()
+        return _sliced_matches(shared.value, batches, point_key, keep)
 
     with small_batches(queries.sparkSession):
         matches = points.mapInArrow(search, match_schema(queries, points))
         return staged(best_matches(matches, queries, point_key, keep))
 
 
-def _packed_slices(queries: pa.Table) -> list[bytes]:
-    """The queries as compressed slices, so that a task need hold only one of them in full."""
+def _packed_slices(vectors: pa.Table) -> list[bytes]:
+    """The rows as compressed slices, so that a task need hold only one of them in full."""
 
     def packed(rows: pa.Table) -> bytes:
         sink = pa.BufferOutputStream()
@@ -82,7 +81,54 @@ def _packed_slices(queries: pa.Table) -> list[bytes]:
             writer.write_table(rows.combine_chunks())
         return sink.getvalue().to_pybytes()
 
-    return [packed(queries.slice(first, SLICE_VECTORS)) for first in range(0, len(queries), SLICE_VECTORS)]
+    return [packed(vectors.slice(first, SLICE_VECTORS)) for first in range(0, len(vectors), SLICE_VECTORS)]
+
+
+def _sliced_matches(
+    queries: Sequence[bytes], points: Iterable[pa.RecordBatch], point_key: Sequence[str], keep: int
+) -> Iterator[pa.RecordBatch]:
+    """The matches of ``_packed_slices`` of queries among ``points``, from one slice of each side at a time."""
+    standings = np.full((len(queries), SLICE_VECTORS, keep), _UNSEEN)
+    for stored in in_slices(points):
+        for packed, standing in zip(queries, standings):
+            asked = pa.ipc.open_stream(packed).read_all()
+            yield from tile_matches(asked, pa.table(stored), point_key, keep, standing[: len(asked)]).to_batches()
+
+
+def _staged_slices(vectors: DataFrame, tile_vectors: int) -> tuple[DataFrame, int]:
+    """Stage the rows as ``packed`` slices with a ``slice_no``; also return how many blocks they fill."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches, min(tile_vectors, SLICE_VECTORS)):
+            yield pa.record_batch({"packed": _packed_slices(pa.table(rows)), "size": [len(rows)]})
+
+    slices = vectors.mapInArrow(pack, "packed binary, size bigint")
+    numbered = slices.withColumn("slice_no", F.monotonically_increasing_id())
+    with small_batches(vectors.sparkSession):
+        stored, measured = staged_with(numbered, count=F.sum("size"))
+    return stored.drop("size"), math.ceil((measured["count"] or 0) / tile_vectors)
+
+
+def _search_all(
+    queries: DataFrame, points: DataFrame, point_key: Sequence[str], keep: int, tile_vectors: int
+) -> DataFrame:
+    """The best matches of each tile of all queries and all points. Both travel as compressed slices."""
+    asked, left_blocks = _staged_slices(queries, tile_vectors)
+    schema = match_schema(queries, points)
+    if not left_blocks:
+        return queries.sparkSession.createDataFrame([], schema)
+    stored, right_blocks = _staged_slices(points, tile_vectors)
+    layout = {"left_blocks": F.lit(left_blocks).cast("long"), "right_blocks": F.lit(right_blocks).cast("long")}
+    columns = to_arrow_schema(schema)
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        batches = (batch for packed in right["packed"] for batch in pa.ipc.open_stream(packed.as_buffer()))
+        found = list(_sliced_matches(left["packed"].to_pylist(), batches, point_key, keep))
+        return pa.Table.from_batches(found) if found else columns.empty_table()
+
+    left = spread_by(tiles.left_tiles(asked.withColumns(layout), F.col("slice_no")), *tiles.TILE)
+    right = spread_by(tiles.right_tiles(stored.withColumns(layout), F.col("slice_no")), *tiles.TILE)
+    return left.groupBy(*tiles.TILE).cogroup(right.groupBy(*tiles.TILE)).applyInArrow(search, schema)
 
 
 def indexed_search(
@@ -97,6 +143,9 @@ def indexed_search(
 
     Scores are exact, and a ``recall`` of 1 misses nothing. The rule is the same for one query as for
     millions. A large or much-asked group is cut into tiles like any other work.
+
+    A query is copied to each group that it opens. If it must miss nothing and can rule out too few groups,
+    as is usual for texts, it meets all points in plain tiles instead, which takes far fewer copies.
     """
     points, point_count = staged_with_count(points)
     if not point_count:
@@ -123,8 +172,16 @@ def indexed_search(
     scores = F.sort_array(F.collect_list("score"), asc=False)
     standing = first.groupBy(*names).agg(F.get(scores, keep - 1).alias("to_beat"), F.max("spread").alias("spread"))
     informed = look_up(queries, standing, {name: F.col(name) for name in names})
-    further = matches_in(_with_groups(informed, shapes, promising))
-    return best_matches(first.union(further), queries, point_key, keep)
+    further = _with_groups(informed, shapes, promising)
+    if recall < 1:
+        return best_matches(first.union(matches_in(further)), queries, point_key, keep)
+
+    is_wide = F.size("groups") > _WIDE_SHARE * len(grouping.sizes)
+    near = best_matches(first.union(matches_in(further.where(~is_wide))), queries, point_key, keep)
+    narrow = look_up(near, further.select(*names, is_wide.alias("is_wide")), {name: F.col(name) for name in names})
+    wide = _search_all(further.where(is_wide).select(*queries.columns), points, point_key, keep, tile_vectors)
+    found = narrow.where(~F.col("is_wide")).select(*near.columns).union(best_matches(wide, queries, point_key, keep))
+    return staged(found)
 
 
 def _with_groups(
