@@ -1,5 +1,8 @@
 """Parsing must not hold the points of a whole batch of files. The recordings are made up for the tests."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 import pytest
 
 from tests.support import gpx, tuples
@@ -37,3 +40,20 @@ def test_summaries_for_routes_need_only_a_few_files_at_a_time(recordings):
     summaries = tracks.summaries_named_by(recordings.select("gpx_path"), recordings)
     found = tuples(summaries, "gpx_path", "point_count", "start_lat", "end_lon")
     assert set(found) == {(f"{n}.gpx", 2000, n, 1.999) for n in range(60)}
+
+
+def test_summaries_hand_the_parser_a_few_megabytes_of_files_at_a_time(spark, tables, monkeypatch):
+    read_documents, setting = gpx_source._read_documents, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for documents in batches:
+            if documents.nbytes > 4e6:
+                raise ValueError(f"{documents.nbytes} bytes at once")
+            yield from read_documents([documents])
+
+    monkeypatch.setattr(gpx_source, "_read_documents", checked)
+    padded = [(f"{n}.gpx", gpx([(n, 1), (n, 2)]) + " " * 200_000) for n in range(60)]
+    files, batch_bytes = tables.of("gpx_path string, gpx_xml string", padded).coalesce(1), spark.conf.get(setting)
+    found = tuples(tracks.track_summaries(files), "gpx_path", "point_count", "start_lat")
+    assert set(found) == {(f"{n}.gpx", 2, n) for n in range(60)}
+    assert spark.conf.get(setting) == batch_bytes

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from waycairn.functions.geo import distance_km
 from waycairn.functions.numbers import round_exact
 from waycairn.operators.relational import broadcast_if_small, spread
-from waycairn.sources.gpx import points_in
+from waycairn.sources.gpx import few_documents_at_once, points_in
+from waycairn.sources.scratch import staged
 
 # Start and end closer than this make a loop.
 LOOP_KM = 0.3
@@ -75,8 +76,9 @@ def track_steps(files: DataFrame) -> DataFrame:
 
 
 def track_summaries(files: DataFrame) -> DataFrame:
-    """One row per file: whether it is ``readable`` and, if so, its figures and endpoints."""
-    return summarize_points(measured_points(files))
+    """One row per file, staged: whether it is ``readable`` and, if so, its figures and endpoints."""
+    with few_documents_at_once(files.sparkSession):
+        return staged(summarize_points(measured_points(files)))
 
 
 def summaries_named_by(rows: DataFrame, tracks: DataFrame) -> DataFrame:

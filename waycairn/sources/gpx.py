@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ _ARROW_POINT = pa.struct(
 )
 # Points are handed back once this many are read, which take 3 MB as Python objects.
 _POINTS_AT_ONCE = 16_384
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 # ``float`` alone would also take "1_000" and digits of other scripts.
 _DECIMAL = re.compile(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 
@@ -45,6 +47,20 @@ def read_gpx_folder(spark: SparkSession, folder: str) -> DataFrame:
     return opened.union(listed.join(opened, "gpx_path", "left_anti"))
 
 
+@contextmanager
+def few_documents_at_once(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run within the block hand the parser about 2 MB at a time, and not Spark's 64 MB."""
+    before = spark.conf.get(_BATCH_SETTING)
+    if before == _BATCH_BYTES:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def points_in(document: Column) -> Column:
     """The track points of a document in order, or null if it is unreadable.
 
