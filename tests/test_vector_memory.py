@@ -38,6 +38,21 @@ def test_a_tile_is_multiplied_in_a_few_megabytes():
     assert peak < 20e6
 
 
+def test_a_full_tile_holds_one_copy_of_its_points():
+    rng = np.random.default_rng(2)
+    queries, points = (matrices.unit_rows(rng.normal(size=(count, 768))) for count in (20, search.TILE_VECTORS))
+    keys = rng.permutation(len(points))
+    asked = pa.table({"q": range(20), "vector": list(queries)})
+    stored = pa.table({"p": keys, "vector": list(points)})
+    tracemalloc.start()
+    found = search.tile_matches(asked, stored, ["p"], 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    best = keys[np.argsort(-queries @ points.T, axis=1)[:, :5]]
+    assert {(row["q"], row["p"]) for row in found.to_pylist()} == {(q, p) for q in range(20) for p in best[q]}
+    assert peak < 1.5 * points.nbytes
+
+
 def test_past_searches_read_versions_in_slices_and_keep_ties_from_later_ones(tables, small_matrices_only):
     period = {"refreshed_at": F.lit(RUN_1), "superseded_at": F.lit(None).cast("string")}
     asked = tables.of("query_text string, asked_at timestamp", [("lake", minutes(0))])

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -245,8 +246,7 @@ def tile_matches(
     ``standing`` may hold each query's best scores in earlier tiles. It is brought up to date, and points
     that rank below all of them are left out.
     """
-    stored = stored.sort_by([(name, "ascending") for name in point_key])
-    points = unit_matrix(stored["vector"])
+    stored, points = _in_key_order(stored, point_key)
     keep = min(keep, len(points))
     best, scores = np.empty((len(asked), keep), np.int64), np.empty((len(asked), keep))
     spread = np.empty(len(asked))
@@ -267,6 +267,16 @@ def tile_matches(
         standing[:] = np.sort(np.hstack([standing, scores]))[:, keep:]
         wanted &= np.rint(scores * _SCORE_STEPS) >= np.rint(standing[:, :1] * _SCORE_STEPS)
     query_rows, places = np.nonzero(wanted)
-    sides = asked.drop_columns("vector").take(query_rows), stored.drop_columns("vector").take(best[query_rows, places])
+    sides = asked.drop_columns("vector").take(query_rows), stored.take(best[query_rows, places])
     columns = {name: side[name] for side in sides for name in side.column_names}
     return pa.table({**columns, "score": scores[query_rows, places], "spread": spread[query_rows]})
+
+
+def _in_key_order(stored: pa.Table, point_key: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """The points' other columns and their unit matrix. That is filled by slices, as the one copy of the vectors."""
+    order = pc.sort_indices(stored, [(name, "ascending") for name in point_key])
+    vectors, places = stored["vector"], np.argsort(order.to_numpy())
+    points = np.empty((len(stored), len(vectors[0]) if len(stored) else 0))
+    for first in range(0, len(stored), SLICE_VECTORS):
+        points[places[first : first + SLICE_VECTORS]] = unit_matrix(vectors.slice(first, SLICE_VECTORS))
+    return stored.drop_columns("vector").take(order), points
