@@ -139,3 +139,20 @@ def test_the_layout_is_gapless_nearly_full_and_has_the_right_checksums(spark, da
 
     assert covered == {doc_id: len(tokens) for doc_id, tokens in ids.items()}
     assert max(filled.values()) == 4096 and filled.total() > 0.99 * 4096 * len(filled)
+
+
+def test_only_the_executors_load_the_tokenizer(tables, monkeypatch):
+    vocabulary, texts, own_process = queries.training_vocabulary(), [made_up_text(20, 0)], os.getpid()
+
+    class OnlyInWorkers:
+        @staticmethod
+        def from_str(definition):
+            if os.getpid() == own_process:
+                raise MemoryError("the submitting process loaded a tokenizer")
+            return Tokenizer.from_str(definition)
+
+    monkeypatch.setattr("waycairn.llm.tokens.Tokenizer", OnlyInWorkers)
+
+    [(ids,)] = tuples(tokenized(documents(tables, texts), vocabulary), "ids")
+
+    assert [np.frombuffer(ids, "<u4").tolist()] == plain_ids(vocabulary, texts)

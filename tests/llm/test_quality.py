@@ -1,5 +1,6 @@
 """The quality classifier: its solver, its held-out accuracy and odd input."""
 
+import tracemalloc
 from itertools import groupby
 
 import numpy as np
@@ -84,6 +85,28 @@ def test_ratios_cover_all_labels_while_the_fit_takes_a_sample_and_generalises(ta
     assert by_key(quality_scores(docs, model), "doc_id", "predicted") == {at: at % 2 for at in range(240)}
 
 
+def test_the_driver_holds_little_more_than_one_copy_of_the_model(tables):
+    docs, labels = documents(tables, TEXTS[:4]), tables.of(LABELS, [(at, at % 2) for at in range(4)])
+    ngrams = NGrams(bits=22)
+
+    tracemalloc.start()
+    try:
+        model = fit_quality_model(docs, labels, ngrams)
+        scores = quality_scores(docs, model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 1.5 * (model.ratios.nbytes + model.weights.nbytes)
+    # So few texts leave some blocks of features without any count.
+    counts = np.ones((2, 1 << 22))
+    for at in range(4):
+        counts[at % 2, ngrams.extractor()(TEXTS[at].encode())] += 1
+    bad, good = np.log(counts / counts.sum(axis=1, keepdims=True))
+    assert np.array_equal(model.ratios, (good - bad).astype(np.float32))
+    assert by_key(scores, "doc_id", "predicted") == {at: at % 2 for at in range(4)}
+
+
 def test_scores_equal_those_of_a_plain_dense_model(tables):
     texts, n_labelled, ngrams = TEXTS[:60], 40, NGrams(bits=10)
     # Every seventh label is wrong, so that some examples violate the margin.

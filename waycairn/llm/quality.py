@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waycairn.llm.batches import map_rows
+from waycairn.llm.batches import arrow_schema, map_rows
 from waycairn.llm.corpus import texts_of
 from waycairn.llm.words import odd_multipliers, run_hashes, sorted_distinct, without_runs, word_hashes
 from waycairn.operators.relational import broadcast_if_small
-from waycairn.sources.scratch import staging_scope
+from waycairn.sources.scratch import staged_with, staging_scope
 
 _CODE_POINT = np.dtype("<u4")
 # Turns the margin of a support vector, 1, into a score of about 0.95.
 _SCORE_SLOPE = 3.0
+_FEATURES_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -101,20 +102,22 @@ def fit_quality_model(
         labelled = texts_of(docs).join(broadcast_if_small(known), "doc_id")
         labelled = labelled.select(F.xxhash64("doc_id").alias("draw"), "good", "text")
         ratios = _log_count_ratios(_with_features(labelled, ngrams), ngrams, training.smoothing)
+        shared_ratios = docs.sparkSession.sparkContext.broadcast(ratios)
 
         def fit(sample: pa.Table) -> pa.Table:
             # The examples are views of the sample; sorting the table itself would copy all features twice.
             order = np.argsort(sample["draw"].to_numpy(), kind="stable")
             examples = [sample["features"][row].values.to_numpy() for row in order.tolist()]
             signs = np.where(sample["good"].to_numpy()[order], 1.0, -1.0)
-            weights, bias = dual_coordinate_descent(examples, signs, ratios, training)
+            weights, bias = dual_coordinate_descent(examples, signs, shared_ratios.value, training)
             return pa.table({"weights": [weights.tobytes()], "bias": [bias]})
 
         sample = _with_features(_bounded_sample(labelled, training), ngrams)
-        fitted = sample.groupBy().applyInArrow(fit, "weights binary, bias double").collect()
-    if not fitted:
+        fitted = sample.groupBy().applyInArrow(fit, "weights binary, bias double").toArrow()
+        shared_ratios.destroy()
+    if not fitted.num_rows:
         return QualityModel(ngrams, ratios, np.zeros(len(ratios)), 0.0)
-    return QualityModel(ngrams, ratios, np.frombuffer(fitted[0]["weights"]), fitted[0]["bias"])
+    return QualityModel(ngrams, ratios, np.frombuffer(fitted["weights"][0].as_buffer()), fitted["bias"][0].as_py())
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -124,10 +127,13 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     Rows without an id are left out, the least text stands for an id that is repeated, and other columns
     are ignored. An empty table gives no rows.
     """
+    # Arrays in the task's closure would be copied whole, on the driver and again in every worker.
+    arrays = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights))
+    ngrams, bias = model.ngrams, model.bias
 
     def start_task() -> Callable[[int, bytes], tuple]:
-        features_of = model.ngrams.extractor()
-        return lambda doc_id, text: (doc_id, model.score(features_of(text)))
+        features_of, score = ngrams.extractor(), QualityModel(ngrams, *arrays.value, bias).score
+        return lambda doc_id, text: (doc_id, score(features_of(text)))
 
     scores = map_rows(texts_of(docs), start_task, "doc_id long, score double")
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -190,20 +196,36 @@ def _with_features(labelled: DataFrame, ngrams: NGrams) -> DataFrame:
 
 
 def _log_count_ratios(examples: DataFrame, ngrams: NGrams, smoothing: float) -> np.ndarray:
-    """Per feature, the logarithm of its share among good texts over its share among bad ones."""
+    """Per feature, the logarithm of its share among good texts over its share among bad ones.
+
+    The counts are five times the size of the ratios, so only finished blocks of ratios go to the driver.
+    """
     counted = (
         examples.select("good", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-        .toArrow()
     )
-
-    def log_shares(label: str) -> np.ndarray:
-        counts = np.full(1 << ngrams.bits, float(smoothing))
-        counts[counted["feature"].to_numpy()] += counted[label].to_numpy()
-        return np.log(counts / counts.sum())
-
-    return (log_shares("good") - log_shares("bad")).astype(np.float32)
+    counted, totals = staged_with(counted, good=F.sum("good"), bad=F.sum("bad"))
+    n_features = 1 << ngrams.bits
+    block_size = min(n_features, _FEATURES_PER_BLOCK)
+
+    def ratios_in(block: pa.Table) -> np.ndarray:
+        def log_shares(label: str) -> np.ndarray:
+            counts = np.full(block_size, float(smoothing))
+            counts[block["feature"].to_numpy() % block_size] += block[label].to_numpy()
+            return np.log(counts / ((totals[label] or 0) + smoothing * n_features))
+
+        return (log_shares("good") - log_shares("bad")).astype(np.float32)
+
+    def packed(key: tuple, block: pa.Table) -> pa.Table:
+        return pa.table({"block": [key[0].as_py()], "ratios": [ratios_in(block).tobytes()]})
+
+    blocks = counted.withColumn("block", F.floor(F.col("feature") / block_size)).groupBy("block")
+    unseen = ratios_in(arrow_schema("feature int, good long, bad long").empty_table())
+    ratios = np.tile(unseen, (n_features // block_size, 1))
+    for block, values in blocks.applyInArrow(packed, "block long, ratios binary").collect():
+        ratios[block] = np.frombuffer(values, np.float32)
+    return ratios.ravel()
 
 
 def _bounded_sample(labelled: DataFrame, training: Training) -> DataFrame:

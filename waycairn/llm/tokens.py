@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from waycairn.llm.batches import slices_by_size, utf8_values
+from waycairn.llm.batches import map_rows, slices_by_size, utf8_values
 from waycairn.llm.corpus import texts_of
 from waycairn.llm.words import WordCache
 
@@ -56,15 +56,21 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text gives the end id alone. Rows without an id are left out, the least text stands
     for an id that is repeated, and other columns are ignored.
     """
-    definition = Path(vocabulary.path).read_text(encoding="utf-8")
+    spark = docs.sparkSession
+    definition = spark.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
     ending = _packed([vocabulary.end_id])
     encoder_of = _word_encoder if vocabulary.by_words else _text_encoder
-    tokenizer, probe = _loaded(definition), pa.array([_PROBE])
-    if encoder_of(tokenizer)(probe) != _text_encoder(tokenizer)(probe):
+
+    def start_probe() -> Callable[[int], tuple]:
+        tokenizer, probe = _loaded(definition.value), pa.array([_PROBE])
+        return lambda _: (encoder_of(tokenizer)(probe) == _text_encoder(tokenizer)(probe),)
+
+    # A loaded tokenizer takes over twenty times the size of its file, which the driver would never get back.
+    if not map_rows(spark.range(1, numPartitions=1), start_probe, "agrees boolean").collect()[0]["agrees"]:
         raise ValueError(f"{vocabulary.path} cannot be applied word by word")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder_of(_loaded(definition))
+        encode = encoder_of(_loaded(definition.value))
         for batch in batches:
             for rows in slices_by_size(batch, "text", _TEXT_BYTES_AT_ONCE):
                 ids = pc.binary_join_element_wise(encode(rows["text"]), ending, b"")
