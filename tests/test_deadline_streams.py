@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from tests.support import NOON, by_key, crashing_at, tuples
 from waycairn.operators import deadlines
+from waycairn.streaming import stalls
 from waycairn.streaming.composer import DossierComposer
 from waycairn.streaming.stalls import StallMonitor
 
@@ -65,6 +66,32 @@ def test_a_stalled_plan_is_reported_once_and_only_open_plans_stay_in_the_state(w
     ]
 
 
+def test_plans_share_rows_of_state_but_leave_it_one_by_one(warehouse, land, monkeypatch):
+    monitor, plans = StallMonitor(warehouse, limit_seconds=1000, patience_seconds=0), range(900)
+    opening = land("stage_events", *(event(f"p{number}", "request", number) for number in plans))
+    assert 0 < rows_of_state(monitor.watch(opening)) < len(plans) / 5
+
+    # A resumed stream must look for its plans in the shards that it started with.
+    monkeypatch.setattr(stalls, "_SHARDS_PER_PARTITION", 3)
+    closing = [event(f"p{number}", "compose", number + 1) for number in plans[::2]] + [event("p899", "route", 1450)]
+    monitor.watch(land("stage_events", *closing)).awaitTermination()
+    judged = {f"p{number}": number % 2 == 1 for number in plans if number % 2 == 0 or number < 450}
+    assert tuples(monitor.journal.results.table.read(), "plan_id", "stalled") == sorted(judged.items())
+    assert tuples(monitor.reports.read(), "plan_id") == sorted((f"p{number}",) for number in plans[1:450:2])
+    assert monitor.late_steps.read().isEmpty()
+
+
+def test_repeats_and_events_without_a_topic_or_time_hide_no_late_step(warehouse, land):
+    monitor = StallMonitor(warehouse, limit_seconds=10, patience_seconds=5)
+    opening = [event("open", "request", 100)] * 2 + [event("", "route", 100), dict(topic=None, ts=at(100))]
+    assert rows_of_state(monitor.watch(land("stage_events", *opening))) == 1
+
+    untimed = event("untimed", "route", 0) | dict(ts=None), event("untimed", "request", 101)
+    assert rows_of_state(monitor.watch(land("stage_events", *untimed, event("late", "route", 0)))) == 1
+    assert tuples(monitor.late_steps.read(), "plan_id") == [("late",)]
+    assert by_key(monitor.reports.read(), "plan_id", "opened_at") == {"late": at(0), "untimed": at(101)}
+
+
 def test_a_draft_is_stored_when_complete_or_given_up_and_mended_by_a_late_part(warehouse, land):
     def composer():
         return DossierComposer(warehouse, wait_seconds=10, patience_seconds=5)

Follow stalled plans a shard at a time instead of one by one

Symptom: stream_stalled_plans spent most of its CPU in Python, although a plan has only a few events.
Evidence: On 356,129 events, 110.1 of 128.3 CPU seconds were Python, in the two stateful stages, where Spark builds pandas frames for every plan.
Fix: The state is keyed by shard (16 per shuffle partition) and plans still close one by one; the join that finds late events runs only if the state refused one. A checkpoint with a row of state per plan cannot be resumed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1516 -> 866 s, shuffle 0.50 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.59 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7725 -> 1725 s, shuffle 3.06 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.19 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1893 -> 918 s, shuffle 0.51 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.59 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from waycairn.operators import deadlines
-from waycairn.operators.relational import look_up, union_all
+from waycairn.operators.relational import look_up, shuffle_partitions, union_all
+from waycairn.sources import files
 from waycairn.sources.scratch import staged_with, staged_with_count, staging_scope
 from waycairn.sources.warehouse import TableSpec, Warehouse
 from waycairn.streaming.journal import PlanJournal
@@ -27,15 +28,20 @@ REPORTS = TableSpec("stall_report", f"{_STALL}, batch_id bigint", key=("plan_id"
 LATE_STEPS = TableSpec("late_stage_event", f"{_STEP}, batch_id bigint", key=("plan_id", "stage", "ts"))
 
 _NEVER = 2**62
+# Enough to load the partitions evenly, and for a task to hold only a small share of its plans at a time.
+_SHARDS_PER_PARTITION = 16
 
 
 class StallMonitor:
     """Watches that each plan is composed within ``limit_seconds`` of its first event.
 
-    A plan has two numbers of state and a timer. It leaves the state when it is composed, or when the
+    A plan has two numbers of state. It leaves the state when it is composed, or when the
     events' own time has passed its deadline by ``patience_seconds``. If it is stalled then, it is added to
     ``REPORTS``, once and for good. An event that is too late for the state goes to ``LATE_STEPS``, and
     corrects the plan's outcome at once.
+
+    Spark spends milliseconds on each key of state that it hands to Python, far more than a plan's few
+    events need. The key is therefore a shard of plans, whose timer is that of its oldest open plan.
     """
 
     def __init__(self, warehouse: Warehouse, limit_seconds: int = 60, patience_seconds: int = 60):
@@ -45,22 +51,24 @@ class StallMonitor:
 
     def watch(self, stage_events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it."""
-        steps, micros = deadlines.progress_steps(stage_events), F.unix_micros("ts")
+        steps, home = deadlines.progress_steps(stage_events), self.journal.results.table.home
+        shard = F.pmod(F.xxhash64("plan_id"), F.lit(_shard_count(steps, home)))
+        # A step without a time makes its plan due at once.
+        micros = F.coalesce(F.unix_micros("ts"), F.lit(-_NEVER))
         composed = F.when(F.col("stage") == deadlines.COMPOSE, micros).otherwise(_NEVER)
         # The watermark trails by the limit too, so a plan is due when it passes the plan's first event.
         signals = (
             steps.withWatermark("ts", f"{self._limit_seconds + self._patience_seconds} seconds")
-            .select("plan_id", "ts", micros.alias("micros"), composed.alias("composed"))
-            .groupBy("plan_id")
+            .select(shard.alias("shard"), "plan_id", "ts", micros.alias("micros"), composed.alias("composed"))
+            .groupBy("shard")
             .applyInPandasWithState(
-                partial(_follow_plan, self._limit_seconds * 1_000_000),
+                partial(_follow_plans, self._limit_seconds * 1_000_000),
                 outputStructType="plan_id string, taken_from long, closed boolean",
-                stateStructType="opened long, composed long",
+                stateStructType="plan_ids array<string>, opened array<long>, composed array<long>",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
         )
-        home = self.journal.results.table.home
         return for_each_batch(union_all([steps, signals]), self._take, home, every, mode="append")
 
     def finish(self) -> None:
@@ -75,11 +83,19 @@ class StallMonitor:
         return self.journal.results.read().where("stalled").drop("stalled")
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        batch, seen = staged_with(batch, steps=F.count("stage"), closed=F.count_if("closed"))
+        batch, seen = staged_with(
+            batch,
+            steps=F.count("stage"),
+            closed=F.count_if("closed"),
+            earliest=F.min(F.unix_micros("ts")),
+            earliest_taken=F.min("taken_from"),
+        )
         steps = batch.where(F.col("stage").isNotNull()).select("plan_id", "stage", "ts")
         due, late_count = batch.where("closed").select("plan_id"), 0
         if seen["steps"]:
             self.journal.record(steps, batch_id)
+        # All plans share the watermark, so no step is late if the state took the earliest.
+        if seen["steps"] and seen["earliest"] != seen["earliest_taken"]:
             taken = batch.where(F.col("stage").isNull()).groupBy("plan_id").agg(F.min("taken_from").alias("since"))
             is_late = F.unix_micros("ts") < F.coalesce("since", F.lit(_NEVER))
             late, late_count = staged_with_count(look_up(steps, taken, {"plan_id": F.col("plan_id")}).where(is_late))
@@ -98,18 +114,41 @@ class StallMonitor:
         self.journal.results.upsert(judged, batch_id)
 
 
-def _follow_plan(limit: int, key: tuple, steps: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Tell from which microsecond on the batch's steps were in time for the state, and whether the plan is closed."""
-    taken_from, (opened, composed) = _NEVER, state.getOption or (_NEVER, _NEVER)
+def _shard_count(steps: DataFrame, home: str) -> int:
+    """How many shards the stream has. Like Spark's partitions of state, they are fixed when it first starts."""
+    if noted := files.matching(steps.sparkSession, f"{home}/_SHARDS_*"):
+        return int(noted[0].rpartition("_")[2])
+    count = _SHARDS_PER_PARTITION * shuffle_partitions(steps)
+    files.make_marker(steps.sparkSession, f"{home}/_SHARDS_{count}")
+    return count
+
+
+def _follow_plans(limit: int, _key: tuple, steps: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One row for each plan of a shard that has new steps or is due.
+
+    It tells from which microsecond on the batch's steps were in time for the state, and whether the plan is closed.
+    """
+    plan_ids, *times = state.getOption or ([], [], [])
+    opened, composed = (dict(zip(plan_ids, micros)) for micros in times)
+    taken_from = {}
     for rows in steps:
-        taken_from = int(rows["micros"].to_numpy("int64").min(initial=taken_from))
-        composed = int(rows["composed"].to_numpy("int64").min(initial=composed))
-    opened = min(opened, taken_from)
-    timer_ms = opened // 1000 + 1
-    closed = composed <= opened + limit or timer_ms < state.getCurrentWatermarkMs()
-    if closed:
-        state.remove()
+        for plan_id, micros, composed_at in zip(*(rows[name].tolist() for name in ("plan_id", "micros", "composed"))):
+            taken_from[plan_id] = min(micros, taken_from.get(plan_id, _NEVER))
+            composed[plan_id] = min(composed_at, composed.get(plan_id, _NEVER))
+    for plan_id, micros in taken_from.items():
+        opened[plan_id] = min(micros, opened.get(plan_id, _NEVER))
+
+    signals, timers, watermark_ms = [], {}, state.getCurrentWatermarkMs()
+    for plan_id, opened_at in opened.items():
+        timer_ms = opened_at // 1000 + 1
+        closed = composed[plan_id] <= opened_at + limit or timer_ms < watermark_ms
+        if not closed:
+            timers[plan_id] = timer_ms
+        if closed or plan_id in taken_from:
+            signals.append((plan_id, taken_from.get(plan_id, _NEVER), closed))
+    if timers:
+        state.update((list(timers), [opened[plan_id] for plan_id in timers], [composed[plan_id] for plan_id in timers]))
+        state.setTimeoutTimestamp(min(timers.values()))
     else:
-        state.update((opened, composed))
-        state.setTimeoutTimestamp(timer_ms)
-    yield pd.DataFrame({"plan_id": list(key), "taken_from": [taken_from], "closed": [closed]})
+        state.remove()
+    yield pd.DataFrame(signals, columns=["plan_id", "taken_from", "closed"])
