@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import by_key, crashing_at, explained, haversine, point, scanned, tuples
@@ -11,6 +13,7 @@ from tests.test_shapes import CENTRES, POINTS, feature, scattered
 from waycairn.operators.dossiers import Lookups
 from waycairn.operators.spatial import Crowding, curve
 from waycairn.plans.lookup_store import LookupStore
+from waycairn.sources import key_filters
 
 OBSERVED = dict(source="inaturalist", quality_grade="research")
 
@@ -23,6 +26,19 @@ def all_over_europe(tables, table, count, **columns):
     return numbered.withColumns(spread | columns)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that the test writes, staged results included."""
+    plans = []
+
+    def noting_writer(writer, rows, start=DataFrameWriter.__init__):
+        plans.append(explained(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_writer)
+    return plans
+
+
 def test_ranges_hold_every_position_in_reach(tables):
     rng = random.Random(1)
     starts = [*CENTRES, (-90.0, 0.0), (89.6, -180.0)]
@@ -79,6 +95,38 @@ def test_a_search_around_one_place_opens_few_sorted_files(tables, warehouse):
     assert all(np.all(np.diff(pq.read_table(file, columns=["curve_key"])[0]) >= 0) for file in opened)
 
 
+def test_a_large_load_is_staged_once_and_only_a_small_one_asks_the_filters(
+    tables, warehouse, written_plans, monkeypatch
+):
+    monkeypatch.setattr(key_filters, "MAX_ASKED_KEYS", 100)
+    stored = LookupStore(warehouse).sightings
+    stored.load(all_over_europe(tables, "sightings", 200), load_no=1)
+
+    written_plans.clear()
+    assert stored.load(all_over_europe(tables, "sightings", 3000), load_no=2) == 2800
+    assert len(written_plans) == len(["new records", "extents", "filters", "segments"])
+    assert not any("rangepartitioning" in plan for plan in written_plans)
+    few, many = (all_over_europe(tables, "sightings", count) for count in (100, 101))
+    assert len(stored.records.segments_with(few, few_copies=True)) == 1
+    assert stored.records.segments_with(many, few_copies=True) is None
+
+
+def test_segments_stay_even_and_within_their_extents_with_a_hot_spot_and_odd_records(tables, warehouse):
+    stored = LookupStore(warehouse).sightings
+    assert stored.load(tables("sightings"), load_no=1) == 0
+
+    records = [dict(lat=89.0, lon=179.0) if n % 3 == 0 else dict(lat=n / 100, lon=-n / 50) for n in range(6000)]
+    records += [dict(lat=None), dict(lat=90.0, lon=180.0), dict(sighting_id=None), dict(sighting_id=None)]
+    offered = tables("sightings", *records)
+    assert stored.load(offered.union(offered), load_no=2) == 6003
+
+    filed = stored.records.table.read().join(stored.extents.read(), key_filters.SEGMENT)
+    inside = filed.where("curve_key BETWEEN first_key AND last_key")
+    sizes = by_key(inside.groupBy(key_filters.SEGMENT).count(), key_filters.SEGMENT, "count").values()
+    assert (sum(sizes), len(sizes)) == (6003, key_filters.segments_for(6003))
+    assert max(sizes) < 1.25 * sum(sizes) / len(sizes)
+
+
 def test_the_scans_of_a_small_batch_skip_most_of_prepared_lookups(tables):
     about_plans = dict(plan_id=F.format_string("p%d", "reply_id"), service=F.lit("route"))
     lookups = Lookups(

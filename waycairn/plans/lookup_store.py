Load the lookup store in fewer passes over a harvest

Symptom: serve_lookups_by_location read 17.5 million rows for 1.5 million rows of input.
Evidence: A load read its new records five times, for a range sample, a range shuffle into a second staged copy, extents, filters and the write. A large harvest was also scanned whole just to learn that it is too large for the Bloom filters.
Fix: Segments and their extents come from quantiles of the curve key, so the range shuffle, the second copy and the extents pass are gone, and the size test stops reading once it has its answer.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1398 -> 1135 s, shuffle 5.74 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 406 -> 372 MB; at 6 GB of input CPU 5142 -> 4336 s, shuffle 34.93 -> 26.76 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 13.72 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1498 -> 978 s, shuffle 5.69 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 372 -> 406 MB.

@@ -7,6 +7,10 @@ skips pages within them. A load opens only the segments whose Bloom filter admit
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +20,15 @@ from waycairn.operators.spatial import Crowding, Region, curve, summarize_nearby
 from waycairn.operators.spatial.grid import POINT_KEY
 from waycairn.schemas import RAW_SCHEMAS
 from waycairn.sources.key_filters import SEGMENT, FilteredTable, segment_of, segments_for
-from waycairn.sources.scratch import staged, staged_with_count
+from waycairn.sources.scratch import staged, staged_with
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 _ADDED = "load_no int, curve_key bigint"
 FEATURES = TableSpec("lookup_feature", f"{RAW_SCHEMAS['geo_features']}, {_ADDED}", key=("feature_id",))
 SIGHTINGS = TableSpec("lookup_sighting", f"{RAW_SCHEMAS['sightings']}, {_ADDED}", key=("sighting_id",))
 HOLDINGS = ("articles", "heritage", "observations", "occurrences", "new_sightings")
+# A double holds a key's 48 bits exactly with a fraction of five more.
+_PARTS_PER_SPOT = 32
 
 
 class LocatedTable:
@@ -37,17 +43,23 @@ class LocatedTable:
 
     def load(self, offered: DataFrame, load_no: int) -> int:
         """Append the records whose id is not stored, copies once; return how many. No stored file changes."""
-        new = self.records.unseen(offered).withColumns({"load_no": F.lit(load_no), "curve_key": self._curve_key})
-        new, count = staged_with_count(new)
-        if not count:
+        new = self.records.unseen(offered, few_copies=True)
+        new = new.withColumns({"load_no": F.lit(load_no), "curve_key": self._curve_key})
+        new, found = staged_with(new, count=F.count("*"), first_key=F.min("curve_key"), last_key=F.max("curve_key"))
+        if not found["count"]:
             return 0
         # The id lets a cut fall between records that share one spot.
-        along_curve = new.repartitionByRange(segments_for(count), "curve_key", *self.records.table.spec.key)
-        cut = staged(along_curve.withColumn(SEGMENT, segment_of(load_no, F.spark_partition_id())))
+        part = F.pmod(F.hash(*self.records.table.spec.key), F.lit(_PARTS_PER_SPOT))
+        placed = new.withColumn("along", F.col("curve_key") + part / _PARTS_PER_SPOT)
+        starts = sorted({found["first_key"], *_even_cuts(placed, "along", segments_for(found["count"]))})
+        cut = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="along", outputCol="bucket").transform(placed)
+        segment = segment_of(load_no, F.col("bucket") - 1)
+
         # Extents go first, so that a load which breaks off leaves no record where searches would miss it.
-        ends = F.min("curve_key").alias("first_key"), F.max("curve_key").alias("last_key")
-        self.extents.append(cut.groupBy(SEGMENT).agg(*ends))
-        return self.records.append_segments(cut, "curve_key")
+        keys = [*map(math.floor, starts), found["last_key"]]
+        extents = pa.table({"bucket": range(1, len(keys)), "first_key": keys[:-1], "last_key": keys[1:]})
+        self.extents.append(new.sparkSession.createDataFrame(extents).withColumn(SEGMENT, segment).coalesce(1))
+        return self.records.append_segments(cut.withColumn(SEGMENT, segment), "curve_key")
 
     def within(self, ranges: curve.KeyRanges) -> DataFrame:
         """The records in some ranges of the curve, and perhaps a few between them."""
@@ -93,3 +105,9 @@ class LookupStore:
         per_start = union_all(parts).groupBy(*POINT_KEY).agg(*(F.sum(name).alias(name) for name in HOLDINGS))
         per_plan = look_up(requests, per_start, surroundings.at(F.col("activity_start")))
         return per_plan.select("plan_id", *HOLDINGS).fillna(0)
+
+
+def _even_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
+    """The values of a column that divide the rows into ``parts`` of about equal size."""
+    shares = [nth / parts for nth in range(1, parts)]
+    return rows.approxQuantile(column, shares, relativeError=0.05 / parts) if shares else []

@@ -75,10 +75,15 @@ class FilteredTable:
         first, last = (segment_of(load_no, F.lit(nth)) for nth in (0, _SEGMENTS_PER_LOAD - 1))
         return self.table.read().where(F.col(SEGMENT).between(first, last)).drop(SEGMENT)
 
-    def segments_with(self, keys: DataFrame) -> list[int] | None:
-        """The segments that may hold one of ``keys``, or None if those are too many to rule any out."""
+    def segments_with(self, keys: DataFrame, few_copies: bool = False) -> list[int] | None:
+        """The segments that may hold one of ``keys``, or None if those are too many to rule any out.
+
+        With ``few_copies``, too many rows count as too many keys, which Spark can tell without a whole pass.
+        """
         if not self.filters.has_files():
             return []
+        if few_copies and keys.select().offset(MAX_ASKED_KEYS).take(1):
+            return None
         hashes, count = staged_with_count(keys.select(self._key_hash()).distinct())
         if count > MAX_ASKED_KEYS:
             return None
@@ -94,10 +99,10 @@ class FilteredTable:
         """The stored rows that equal a row of ``keys`` in the filtered columns."""
         return self.read(self.segments_with(keys)).join(keys.select(*self._by).distinct(), self._by, "left_semi")
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
+    def unseen(self, rows: DataFrame, few_copies: bool = False) -> DataFrame:
         """One of the rows for each key that is not stored. Filters only choose the files; the keys there decide."""
         key = list(self.table.spec.key)
-        return rows.join(self.read(self.segments_with(rows)), key, "left_anti").dropDuplicates(key)
+        return rows.join(self.read(self.segments_with(rows, few_copies)), key, "left_anti").dropDuplicates(key)
 
     def insert_new(self, rows: DataFrame, load_no: int) -> int:
         """Append the ``unseen`` rows, which makes a repeated load harmless; return how many."""
