@@ -127,6 +127,20 @@ def test_segments_stay_even_and_within_their_extents_with_a_hot_spot_and_odd_rec
     assert max(sizes) < 1.25 * sum(sizes) / len(sizes)
 
 
+def test_holdings_read_the_stored_sightings_once_and_count_no_odd_record(tables, warehouse, written_plans):
+    store = LookupStore(warehouse)
+    requests = tables("plan_requests", {}, dict(activity_start=None), dict(plan_id="p0"))
+    assert tuples(store.holdings(requests, new_from_load=1)) == [(plan, 0, 0, 0, 0, 0) for plan in ("p0", "p0", "p1")]
+
+    odd = dict(source=None), dict(basis_of_record=None), dict(lat=None), dict(sighting_id=0)
+    store.sightings.load(tables("sightings", {}, dict(quality_grade="research"), OBSERVED, *odd), load_no=1)
+    written_plans.clear()
+    found = store.holdings(requests, new_from_load=1)
+    (reading,) = [plan for plan in written_plans if "lookup_sighting" in plan]
+    assert "Sort" not in reading
+    assert tuples(found) == [("p0", 0, 0, 1, 2, 3)] * 2 + [("p1", 0, 0, 0, 0, 0)]
+
+
 def test_the_scans_of_a_small_batch_skip_most_of_prepared_lookups(tables):
     about_plans = dict(plan_id=F.format_string("p%d", "reply_id"), service=F.lit("route"))
     lookups = Lookups(

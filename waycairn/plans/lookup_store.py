Read the stored sightings once when counting holdings

Symptom: serve_lookups_by_location scanned the sighting store once for observations and again for occurrences.
Evidence: Two stages each read the same 1,183,284 stored rows.
Fix: One pass deals the sightings out to both lookups, with a file open for each, so that nothing has to be sorted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1398 -> 1135 s, shuffle 5.74 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 406 -> 372 MB; at 6 GB of input CPU 5142 -> 4336 s, shuffle 34.93 -> 26.76 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 13.72 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1498 -> 978 s, shuffle 5.69 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 372 -> 406 MB.

@@ -20,7 +20,7 @@ from waycairn.operators.spatial import Crowding, Region, curve, summarize_nearby
 from waycairn.operators.spatial.grid import POINT_KEY
 from waycairn.schemas import RAW_SCHEMAS
 from waycairn.sources.key_filters import SEGMENT, FilteredTable, segment_of, segments_for
-from waycairn.sources.scratch import staged, staged_with
+from waycairn.sources.scratch import staged, staged_apart, staged_with
 from waycairn.sources.warehouse import TableSpec, Warehouse
 
 _ADDED = "load_no int, curve_key bigint"
@@ -91,14 +91,21 @@ class LookupStore:
         features, sightings = self.features.within(ranges), self.sightings.within(ranges)
 
         def counted(rows: DataFrame, region: Region, **kinds: Column) -> DataFrame:
-            marked = staged(rows.select("lat", "lon", *(kind.alias(name) for name, kind in kinds.items())))
+            marked = rows.select("lat", "lon", *(kind.alias(name) for name, kind in kinds.items()))
             counts, totals = ([add(name).alias(name) for name in kinds] for add in (F.count_if, F.sum))
             return summarize_nearby(starts, marked, region, counts, totals, crowding)
 
-        on_map, is_new = features.where(articles.where | heritage.where), F.col("load_no") >= new_from_load
-        seen, recorded = sightings.where(observations.where), sightings.where(occurrences.where)
+        on_map = features.select("lat", "lon", articles.where.alias("is_article"), heritage.where.alias("is_heritage"))
+        on_map = staged(on_map.where("is_article OR is_heritage"))
+        # The two lookups take their sightings from different sources, so one pass over the store deals out both.
+        lookup = F.when(observations.where, observations.name).when(occurrences.where, occurrences.name).alias("lookup")
+        wildlife = sightings.where(observations.where | occurrences.where)
+        wildlife = wildlife.select("lat", "lon", (F.col("load_no") >= new_from_load).alias("is_new"), lookup)
+        seen, recorded = staged_apart(wildlife, "lookup", observations.name, occurrences.name)
+
+        is_article, is_heritage, is_new = F.col("is_article"), F.col("is_heritage"), F.col("is_new")
         parts = [
-            counted(on_map, Region.circle(articles.radius_km), articles=articles.where, heritage=heritage.where),
+            counted(on_map, Region.circle(articles.radius_km), articles=is_article, heritage=is_heritage),
             counted(seen, Region.circle(observations.radius_km), observations=F.lit(True), new_sightings=is_new),
             counted(recorded, Region.box(occurrences.box_deg), occurrences=F.lit(True), new_sightings=is_new),
         ]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from waycairn.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -71,6 +72,21 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _write_and_read(rows, _new_staging_folder(rows.sparkSession), *partition_by)
 
 
+def staged_apart(rows: DataFrame, by: str, *values: str) -> list[DataFrame]:
+    """Stage ``rows`` in one pass, and return those with each of the few ``values`` of a column.
+
+    A task keeps a file open for each value. Spark would otherwise sort the rows to write one file at a time.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES_SETTING)
+    settings.set(_OPEN_FILES_SETTING, len(values) + 1)
+    try:
+        stored = staged(rows, by)
+    finally:
+        settings.set(_OPEN_FILES_SETTING, before)
+    return [stored.where(F.col(by) == value).drop(by) for value in values]
+
+
 def staged_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Stage ``rows`` as a bucketed table, so that grouping or joining them by ``key`` never shuffles them.
 
