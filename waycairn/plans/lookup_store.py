Keep the merge of a load's quantiles small

Symptom: In serve_lookups_by_location every task sent a full quantile summary to one merging task, whose input would grow faster than the load.
Evidence: The three stages that build the summaries took in all 1,447,901 new records and used 3.2 s of unscaled JVM CPU.
Fix: Segment borders are chosen among about 1,000 drawn records per segment, much as range partitioning does. Every record is still stored and counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1398 -> 1135 s, shuffle 5.74 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 406 -> 372 MB; at 6 GB of input CPU 5142 -> 4336 s, shuffle 34.93 -> 26.76 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 13.72 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1498 -> 978 s, shuffle 5.69 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 372 -> 406 MB.

@@ -29,6 +29,8 @@ SIGHTINGS = TableSpec("lookup_sighting", f"{RAW_SCHEMAS['sightings']}, {_ADDED}"
 HOLDINGS = ("articles", "heritage", "observations", "occurrences", "new_sightings")
 # A double holds a key's 48 bits exactly with a fraction of five more.
 _PARTS_PER_SPOT = 32
+# Cuts chosen among so many records each give segments that differ by a few percent.
+_DRAWN_PER_SEGMENT = 1000
 
 
 class LocatedTable:
@@ -51,7 +53,7 @@ class LocatedTable:
         # The id lets a cut fall between records that share one spot.
         part = F.pmod(F.hash(*self.records.table.spec.key), F.lit(_PARTS_PER_SPOT))
         placed = new.withColumn("along", F.col("curve_key") + part / _PARTS_PER_SPOT)
-        starts = sorted({found["first_key"], *_even_cuts(placed, "along", segments_for(found["count"]))})
+        starts = sorted({found["first_key"], *_even_cuts(placed, "along", found["count"])})
         cut = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="along", outputCol="bucket").transform(placed)
         segment = segment_of(load_no, F.col("bucket") - 1)
 
@@ -114,7 +116,12 @@ class LookupStore:
         return per_plan.select("plan_id", *HOLDINGS).fillna(0)
 
 
-def _even_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
-    """The values of a column that divide the rows into ``parts`` of about equal size."""
-    shares = [nth / parts for nth in range(1, parts)]
-    return rows.approxQuantile(column, shares, relativeError=0.05 / parts) if shares else []
+def _even_cuts(rows: DataFrame, column: str, count: int) -> list[float]:
+    """The values of a column that divide its ``count`` rows into segments of about equal size.
+
+    One task merges all summaries for the quantiles. Taking them from a sample keeps that task small.
+    """
+    segments = segments_for(count)
+    shares = [nth / segments for nth in range(1, segments)]
+    drawn = rows.select(column).sample(min(1.0, _DRAWN_PER_SEGMENT * segments / count), seed=0)
+    return drawn.approxQuantile(column, shares, relativeError=0.05 / segments) if shares else []
