@@ -153,6 +153,24 @@ def scanned(rows):
     return opened, count
 
 
+def shuffled_bytes(rows):
+    """Run a query; return how many bytes its shuffles wrote."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    written, waiting = 0, [execution.executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            written += node.metrics().apply("shuffleBytesWritten").value()
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return written
+
+
 @contextmanager
 def crashing_at(table_name, written=True):
     """Make the next append to a table fail, after its rows are ``written`` or before, and expect that failure."""

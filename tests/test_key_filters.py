@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import crashing_at, scanned, tuples
 from waycairn.sources import key_filters
-from waycairn.sources.key_filters import FilteredTable, bloom_filters, merged_filters
+from waycairn.sources.key_filters import FilteredTable, bloom_filters, merged_filters, possibly_among
 from waycairn.sources.warehouse import TableSpec
 
 NOTES = TableSpec("note", "id bigint, text string", key=("id",))
@@ -21,6 +21,15 @@ def test_merged_filters_are_the_filter_of_the_union(spark):
     assert tuples(merged_filters(halves)) == tuples(bloom_filters(hashes))
 
 
+def test_a_broadcast_filter_denies_no_key_even_when_overfull(spark, monkeypatch):
+    rows, keys = notes(spark, 3000), spark.range(0, 3000, 10).selectExpr("int(id) AS id")
+    wanted = set(tuples(notes(spark, 0, 3000, 10)))
+    assert set(tuples(possibly_among(rows, keys))) == wanted
+
+    monkeypatch.setattr(key_filters, "_BROADCAST_BLOCKS", 4)
+    assert set(tuples(possibly_among(rows, keys))) > wanted
+
+
 def test_a_small_load_opens_only_the_segments_of_its_known_keys(spark, warehouse):
     stored = FilteredTable(warehouse, NOTES)
     assert stored.insert_new(notes(spark, 100_000), load_no=1) == 100_000

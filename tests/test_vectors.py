@@ -9,7 +9,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RUN_1, RUN_2, RUN_3, articles_payload, by_key, minutes, run_sql, tuples
+from tests.support import (
+    RUN_1,
+    RUN_2,
+    RUN_3,
+    articles_payload,
+    by_key,
+    minutes,
+    run_sql,
+    settings,
+    shuffled_bytes,
+    tuples,
+)
 from waycairn.operators.vectors import clustering, embeddings, search, text_search
 from waycairn.plans import vectors
 from waycairn.queries import retrieval
@@ -199,6 +210,30 @@ def test_a_past_search_sees_the_collection_and_payloads_of_its_time(spark, raw_f
     ]
 
 
+def test_only_the_payloads_of_hits_are_shuffled(spark, tables):
+    rng = np.random.default_rng(3)
+    stored = [(f"place{number}", 1.0, 2.0, rng.bytes(2000)) for number in range(500)]
+    places = tables.of("place string, lat double, lon double, photo binary", stored)
+    places = embeddings.embed(places, F.col("place"), embeddings.DOCUMENT_PREFIX)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = text_search.search_places(tables.of("query_text string", [("place7",)]), places)
+        assert 0 < shuffled_bytes(found) < 500 * 2000 / 20
+    assert stored[7] in tuples(found, "place", "lat", "lon", "photo")
+
+
+def test_hits_with_null_or_repeated_keys_keep_their_payloads(tables):
+    stored = [(None, None, None, "lake"), ("Hill", -0.0, None, "peak"), *[("Dale", 1.0, 2.0, "mill")] * 2]
+    places = tables.of("place string, lat double, lon double, text string", [*stored, ("Moor", 3.0, 4.0, None)])
+    places = embeddings.embed(places, F.col("text"), embeddings.DOCUMENT_PREFIX)
+    searches = tables.of("call_id int, query_text string", [(0, "lake"), (1, "peak"), (1, "mill"), (2, None), (3, "")])
+
+    found = text_search.search_places(searches, places, keep=1)
+    expected = [(0, None, "lake"), (1, "Dale", "mill"), (1, "Dale", "mill"), (1, "Hill", "peak")]
+    assert tuples(found, "call_id", "place", "text") == expected
+    assert tuples(text_search.search_places(searches, places.limit(0))) == []
+
+
 def test_the_stored_points_settle_into_sixteen_themes(spark, data_dir):
     stored = {row["point_id"]: row["vector"] for row in run_sql(sql_for("stored_points"), data_dir).to_pylist()}
     ids, groups, similarities = zip(*tuples(retrieval.vector_clusters(spark, data_dir).drop("place")))

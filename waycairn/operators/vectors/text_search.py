@@ -12,6 +12,7 @@ from waycairn.operators.curation import PLACE_KEY
 from waycairn.operators.relational import look_up, with_latest_mark
 from waycairn.operators.vectors.embeddings import QUERY_PREFIX, EncoderLoader, embed
 from waycairn.operators.vectors.search import AS_OF, VALIDITY, exact_search
+from waycairn.sources.key_filters import possibly_among
 from waycairn.sources.scratch import staged
 
 _NEVER = 2**63 - 1
@@ -67,5 +68,7 @@ def _answered(
     found = look_up(searches, matches, {name: F.col(name) for name in question}).where(F.col("score") > 0)
     # Payloads are long, so they are fetched for the hits instead of carried through the search.
     payloads = places.drop("vector")
-    has_payload = len(payloads.columns) > len(place_key)
-    return look_up(found, payloads, {name: F.col(name) for name in place_key}) if has_payload else found
+    if len(payloads.columns) == len(place_key):
+        return found
+    hits = matches.where(F.col("score") > 0).select(*place_key)
+    return look_up(found, possibly_among(payloads, hits), {name: F.col(name) for name in place_key})

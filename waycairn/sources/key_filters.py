@@ -26,6 +26,8 @@ _SEGMENTS_PER_LOAD = 1 << 20
 _KEYS_PER_BLOCK = 8
 _WORDS = [f"word_{number}" for number in range(4)]
 _BITS_PER_WORD = 4
+# A broadcast filter has at most so many rows, about 15 MB. Beyond two million keys its false alarms grow instead.
+_BROADCAST_BLOCKS = 1 << 18
 
 
 def segments_for(rows: int) -> int:
@@ -48,6 +50,19 @@ def merged_filters(filters: DataFrame) -> DataFrame:
     return filters.groupBy(SEGMENT, "blocks", "block").agg(*(F.bit_or(word).alias(word) for word in _WORDS))
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in its columns, and perhaps some others, found without shuffling ``rows``.
+
+    Only a filter of bounded size is broadcast, however many keys there are. Null keys match each other.
+    """
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    hashed = key_hash.alias("key_hash"), F.lit(_BROADCAST_BLOCKS).alias("blocks")
+    blocks = bloom_filters(keys.select(F.lit(0).alias(SEGMENT), *hashed)).select("block", *_WORDS).alias("held")
+    asked = rows.select(F.struct("*").alias("row"), *hashed).select("row", *_block_and_bits()).alias("asked")
+    admits = ["held.block = asked.block", *(f"(held.{word} & asked.{word}) = asked.{word}" for word in _WORDS)]
+    return asked.join(F.broadcast(blocks), [*map(F.expr, admits)], "left_semi").select("row.*")
+
+
 def _block_and_bits() -> list[Column]:
     def bits(word: str) -> Column:
         places = (f"int(shiftright(xxhash64(key_hash, '{word}'), {6 * nth}) & 63)" for nth in range(_BITS_PER_WORD))
